@@ -1,0 +1,15 @@
+"""Submit independent Spark actions side by side, so that the tail of one does not idle the cluster."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run the actions under the caller's job group and return their results, or raise the first error."""
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
