@@ -19,7 +19,9 @@ from guildbook.sources import tables
 from guildbook.sources.store import Changes, Store
 
 UPLOAD_RUNS = tables.Table("upload_runs", {"run_id": "bigint", "upload_id": "bigint"})
-_LOGGED_RECORDS = tables.Table("logged_records", {"record_id": "bigint", **tables.PROCESSING_LOG.columns})
+_LOGGED_RECORDS = tables.Table(
+    "logged_records", {"record_id": "bigint", "processing_stage": "string"} | tables.PROCESSING_LOG.columns
+)
 
 
 def load_members(store: Store, records: DataFrame, now: datetime | None = None) -> Store:

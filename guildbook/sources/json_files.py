@@ -1,6 +1,7 @@
 """JSON Lines folders for other systems to read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _FORMATS = {"dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -11,6 +12,11 @@ def write_json(rows: DataFrame, path: str) -> None:
     rows.write.options(ignoreNullFields=False, **_FORMATS).json(path)
 
 
+def json_lines(rows: DataFrame) -> DataFrame:
+    """Each row as the line that ``write_json`` would write for it."""
+    return rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", **_FORMATS}).alias("line"))
+
+
 def read_json(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
     """Read such folders with a declared schema; a damaged line raises instead of becoming nulls."""
     return spark.read.schema(schema).options(mode="FAILFAST", **_FORMATS).json(paths)
