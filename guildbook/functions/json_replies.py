@@ -11,6 +11,16 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _FULL_SCORE = 100.0
 
+# The members of an answer with their SQL types, and what strict JSON of each type looks like.
+ANSWER_TYPES = {"persona": "string", "skills": "array<string>", "confidence_score": "double", "reasoning": "string"}
+_GAP = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_JSON_OF_TYPE = {
+    "string": _STRING,
+    "array<string>": rf"\[{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}{_STRING}{_GAP})*+)?\]",
+    "double": r"-?(?:0|[1-9][0-9]{0,8})(?:\.[0-9]{1,20})?",
+}
+
 
 def fence_kind(reply: Column) -> Column:
     """``json`` for a reply with a code fence tagged so, ``plain`` for any other fence, else ``none``."""
@@ -27,6 +37,16 @@ def json_block(reply: Column) -> Column:
     return strip(fenced.otherwise(reply))
 
 
+def regular_answer(text: Column) -> Column:
+    """A struct of ``ANSWER_TYPES`` if the text is an object with only those members, rightly typed; else null.
+
+    Most replies are, and are read in this one pass. The functions below tell what is odd about the rest.
+    """
+    member = "|".join(f'"{name}"{_GAP}:{_GAP}{_JSON_OF_TYPE[kind]}' for name, kind in ANSWER_TYPES.items())
+    is_regular = text.rlike(rf"\A\{{(?:{_GAP}(?:{member}){_GAP}(?:,(?!\z)|\}}\z))++\z")
+    return F.when(is_regular, F.from_json(text, ", ".join(f"{name} {kind}" for name, kind in ANSWER_TYPES.items())))
+
+
 def is_strict_json(text: Column) -> Column:
     """Whether the text is exactly one JSON value.
 
@@ -38,28 +58,33 @@ def is_strict_json(text: Column) -> Column:
     return F.array_size(alone).eqNullSafe(1) & with_second.eqNullSafe(2)
 
 
-def json_members(text: Column, names: list[str]) -> Column:
-    """A struct of the named members of a JSON object as variants; of a repeated key the last value counts."""
-    return F.from_json(text, ", ".join(f"{name} variant" for name in names), _STRICT)
+def tagged_members(text: Column) -> Column:
+    """The members of an answer in a strict JSON object, as a struct of *tagged* texts; null where absent.
+
+    Spark's JSON reader blurs types: it reads ``85`` and ``"85"`` alike, and ``null`` as absent. So each
+    scalar is first rewritten as a string that shows its type, ``"85"`` as ``":85"`` and ``85`` as ``"85:"``.
+    Arrays and objects stay JSON text. Of a repeated key the last value counts.
+    """
+    tagged = F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"|([-+.\w]++)', '"$2:$1"')
+    members = F.from_json(tagged, ", ".join(f"`:{name}` string" for name in ANSWER_TYPES))
+    return members.cast(f"struct<{', '.join(f'{name}: string' for name in ANSWER_TYPES)}>")
 
 
-def as_string(value: Column) -> Column:
-    """A variant that is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def as_string(tagged: Column) -> Column:
+    """A tagged value that is a JSON string, else null."""
+    return F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
 
 
-def as_strings(value: Column) -> Column:
-    """A variant that is a JSON array of nothing but strings, else null."""
-    items = value.try_cast("array<string>")
-    only_strings = F.schema_of_variant(value).isin("ARRAY<STRING>", "ARRAY<VOID>")
-    return F.when(only_strings & F.forall(items, lambda item: item.isNotNull()), items)
+def as_strings(tagged: Column) -> Column:
+    """A tagged value that is a JSON array of nothing but strings, else null."""
+    items = F.transform(F.from_json(F.when(tagged.startswith("["), tagged), "array<string>"), as_string)
+    return F.when(F.forall(items, lambda item: item.isNotNull()), items)
 
 
-def as_number(value: Column) -> Column:
-    """A variant that is a JSON number or a string holding a decimal number, else null."""
-    text = strip(as_string(value))
-    is_number = F.schema_of_variant(value).rlike("^(?:BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.cast("double")).when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+def as_number(tagged: Column) -> Column:
+    """A tagged value that is a JSON number or a string holding a decimal number, else null."""
+    text = F.coalesce(strip(as_string(tagged)), F.substring_index(tagged, ":", 1))
+    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def scale_confidence(score: Column) -> Column:

@@ -20,7 +20,7 @@ from guildbook import vocabulary
 from guildbook.concurrency import side_by_side
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.ingest import ingest_csv
-from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order
+from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, with_member_ids
 from guildbook.operators import audits, merges, search, statistics
 from guildbook.operators.enrichment import Enricher
 from guildbook.sources import tables
@@ -71,10 +71,10 @@ class _OpenRun:
         store = store.commit(Changes(append={tables.ENRICHMENT_RUNS: opened}, marks={_OPEN_RUN: mark}))
         return cls(run_id, Update(store, now))
 
-    def enrich(self, enricher: Enricher, records: DataFrame) -> DataFrame:
-        """The enriched records under this run's version. The replies are kept beside the store."""
-        journal = f"{self.update.store.path}/replies/run-{self.run_id}"
-        return enricher.enrich(records, journal).withColumn("enrichment_version", F.lit(self.run_id).cast("bigint"))
+    @property
+    def journal(self) -> str:
+        """Where the model's replies are kept."""
+        return f"{self.update.store.path}/replies/run-{self.run_id}"
 
     def finish(
         self, enriched: DataFrame, stages: Sequence[str], also: Changes = Changes(), done_mark: str | None = None
@@ -125,12 +125,13 @@ def enrich_uploads(
 
     records = loaded.records.withColumn("record_id", F.struct("file_id", "row_index"))
     run = _OpenRun.start(store, f"load {input_path}", enricher, now)
-    enriched, (members, member_changes) = side_by_side(
+    enriched, (member_ids, member_changes) = side_by_side(
         spark,
-        lambda: run.enrich(enricher, records.select("record_id", "member_name", "bio_or_comment")),
+        lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment"), run.journal),
         lambda: run.update.members(merges.latest_per_name(records)),
     )
-    return run.finish(in_record_order(enriched, members), BOTH_STAGES, member_changes, done_mark)
+    enriched = in_record_order(with_member_ids(enriched, records, member_ids), run.run_id)
+    return run.finish(enriched, BOTH_STAGES, member_changes, done_mark)
 
 
 def reenrich_doubtful(
@@ -149,7 +150,7 @@ def reenrich_doubtful(
         "confidence_score AS old_confidence",
     )
     run = _OpenRun.start(store, f"below {threshold}", enricher, resolve_now(now))
-    enriched = in_record_order(run.enrich(enricher, checkpoint(queue)))
+    enriched = in_record_order(enricher.enrich(checkpoint(queue), run.journal), run.run_id)
     run.finish(enriched, [vocabulary.ENRICHMENT])
     return enriched.selectExpr(
         "member_id",
@@ -167,8 +168,8 @@ def resume_stopped_runs(store: Store, enricher: Enricher, now: datetime | None =
     The results are stored under the stopped run's own version. Returns one row per member enriched.
     """
     enricher.model.check()
-    pending = audits.unreached_members(store).selectExpr("*", "member_id AS record_id", "run_id AS enrichment_version")
-    enriched = in_record_order(enricher.enrich(checkpoint(pending)))
+    pending = audits.unreached_members(store).selectExpr("*", "member_id AS record_id")
+    enriched = in_record_order(enricher.enrich(checkpoint(pending)), F.col("run_id"))
     stopped = store.runs.where(F.col("status") == vocabulary.IN_PROGRESS).select("run_id")
     first_stopped = stopped.agg(F.min("run_id")).first()[0]
     if first_stopped is not None:

@@ -7,11 +7,10 @@ points to are written with it, so no id is left dangling.
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from guildbook.concurrency import side_by_side
 from guildbook.functions.dates import resolve_now
-from guildbook.jobs.updates import Update, in_record_order
+from guildbook.jobs.updates import Update, in_record_order, with_member_ids
 from guildbook.operators import merges
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.ordering import with_position
@@ -88,10 +87,9 @@ def record_upload_runs(store: Store, records: DataFrame, enricher: Enricher, now
 def _enrich_members(update: Update, records: DataFrame, enricher: Enricher) -> tuple[DataFrame, Changes]:
     """The enriched records under the next version, and the upsert that gives them their member ids."""
     enricher.model.check()
-    enriched, (members, changes) = side_by_side(
+    enriched, (member_ids, changes) = side_by_side(
         records.sparkSession,
         lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment")),
         lambda: update.members(merges.latest_per_name(records)),
     )
-    versioned = enriched.withColumn("enrichment_version", F.lit(update.next_run_id).cast("bigint"))
-    return in_record_order(versioned, members), changes
+    return in_record_order(with_member_ids(enriched, records, member_ids), update.next_run_id), changes

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from guildbook import vocabulary
@@ -36,11 +36,15 @@ def highest_ids(store: Store) -> Row:
     return Row(**{name: max(stored[name], retired[name]) for name in _ID_COLUMNS})
 
 
-def in_record_order(enriched: DataFrame, members: DataFrame | None = None) -> DataFrame:
-    """Give enriched records their ``record_no`` and, by name from ``members``, their ``member_id``."""
-    if members is not None:
-        enriched = lookup(enriched, members.select("member_name", "member_id"), "member_name", spread_by="record_id")
-    return with_position(enriched.drop("raw_response"), ["record_id"], "record_no")
+def with_member_ids(enriched: DataFrame, records: DataFrame, member_ids: DataFrame) -> DataFrame:
+    """Give the enriched form of ``records`` its ``member_id``, by name."""
+    return lookup(enriched, member_ids, "member_name", spread_by="record_id", keys=records)
+
+
+def in_record_order(enriched: DataFrame, version: int | Column) -> DataFrame:
+    """Make enriched records ready for storing: computed once, with ``enrichment_version`` and ``record_no``."""
+    versioned = enriched.drop("raw_response").withColumn("enrichment_version", F.lit(version).cast("bigint"))
+    return with_position(versioned, ["record_id"], "record_no")
 
 
 @dataclass(frozen=True)
@@ -59,9 +63,14 @@ class Update:
         return self.highest.run_id + 1
 
     def members(self, latest: DataFrame) -> tuple[DataFrame, Changes]:
-        """Upsert the result of ``merges.latest_per_name``; also returns the member rows it touches."""
+        """Upsert the result of ``merges.latest_per_name``; also returns the names and ids that it touches.
+
+        Those are written down, so that a small batch is seen to be small and the stored rows are not shuffled.
+        """
         touched = merges.upserted_members(self.store.members, latest, self.highest.member_id, self.now)
-        return touched, Changes(replace={tables.MEMBERS: replace_by_key(self.store.members, touched, ["member_id"])})
+        ids = stage(touched.select("member_name", "member_id"))
+        untouched = self.store.members.join(ids, "member_id", "left_anti")
+        return ids, Changes(replace={tables.MEMBERS: untouched.unionByName(touched)})
 
     def skills(self, enriched: DataFrame) -> Changes:
         """Add the skill names that the dictionary lacks."""
@@ -74,7 +83,7 @@ class Update:
         The links of a new version are appended. The table is rewritten only if stored links may
         share a version with the records, of which ``lowest_version`` is the lowest.
         """
-        unseen = stage(self.skills(enriched).append[tables.SKILLS])
+        unseen = stage(merges.unseen_skills(self.store.skills, enriched, self.highest.skill_id, self.now))
         links = merges.skill_links(enriched, self.store.skills.unionByName(unseen), self.now)
         if lowest_version > self.highest.enrichment_version:
             return Changes(append={tables.SKILLS: unseen, tables.MEMBER_SKILLS: links})

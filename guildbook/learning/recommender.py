@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.learning.features import HOLD_OUT_EVERY, is_held_out
-from guildbook.operators.joins import lookup, union_all
+from guildbook.operators.joins import lookup, shuffle_width
 from guildbook.operators.ordering import top_per_key, with_position
 from guildbook.operators.profiles import named_links
 from guildbook.operators.skill_reports import shared_combinations, skill_holders
@@ -13,6 +13,8 @@ from guildbook.sources.store import Store
 
 # Added to a skill's holders when its rules are weighed, so that a rare skill's coincidences count for little.
 _DOUBT = 10
+# Scores are added up as whole numbers, so that the order of addition cannot change a ranking.
+_POINTS = 10**9
 
 
 def visible_skill_sets(store: Store) -> DataFrame:
@@ -36,43 +38,40 @@ def recommend_skills(sets: DataFrame, per_member: int = 5, min_confidence: float
 
     The model is a table of association rules: for two skills, the share of the first one's holders who
     also have the second, where that reaches ``min_confidence``. A skill's score is the sum of the rules
-    that lead to it from the member's skills. The most popular skills fill any places left, scoring
-    below every rule.
+    that lead to it from the member's skills. The most popular skills get a bonus smaller than any
+    rule, so they fill the places that the rules leave open.
     """
     sets = checkpoint(sets)
-    holders = skill_holders(sets)
-    holdings = sets.selectExpr("member_id", "explode(skills) AS skill_name")
-    by_rule = lookup(holdings, _rules(sets, holders, min_confidence), "skill_name", spread_by="member_id")
-
-    # The member's own skills may be the most popular ones, so that many more are offered.
-    popular = with_position(holders, [F.desc("holders"), "skill_name"], "rank").drop("holders")
-    ranks = sets.selectExpr("member_id", f"explode(sequence(1L, array_size(skills) + {per_member})) AS rank")
-    by_popularity = lookup(ranks, popular, "rank", spread_by="member_id")
-
+    # The member's own skills may be the most popular ones, so that many more ranks are asked for.
+    ranks = f"transform(sequence(1, array_size(skills) + {per_member}), rank -> 'rank ' || rank)"
+    triggers = sets.repartition(shuffle_width(sets), "member_id").selectExpr(
+        "member_id", f"explode(transform(skills, name -> 'skill ' || name) || {ranks}) AS trigger"
+    )
     scored = (
-        union_all(
-            [
-                by_rule.selectExpr("member_id", "implied AS skill_name", "confidence"),
-                by_popularity,
-                holdings.withColumn("owned", F.lit(True)),
-            ]
-        )
-        .repartition("member_id")
+        lookup(triggers, _rules(sets, min_confidence), "trigger", spread_by="member_id")
         .groupBy("member_id", "skill_name")
-        .agg(F.coalesce(F.sum("confidence"), min_confidence / (F.min("rank") + 1)).alias("score"), F.max("owned").alias("owned"))
-        .where("owned IS NULL")
+        .agg(F.sum("points").alias("points"), F.bool_or("owned").alias("owned"))
+        .where("NOT owned")
     )
-    best = top_per_key(scored, ["member_id"], [F.desc("score"), "skill_name"], per_member)
-    return best.select("member_id", "position", "skill_name", "score")
+    best = top_per_key(scored, ["member_id"], [F.desc("points"), "skill_name"], per_member)
+    return best.selectExpr("member_id", "position", "skill_name", f"points / {_POINTS} AS score")
 
 
-def _rules(sets: DataFrame, holders: DataFrame, min_confidence: float) -> DataFrame:
+def _rules(sets: DataFrame, min_confidence: float) -> DataFrame:
+    """What each ``trigger``, a skill or a rank of popularity, adds to a skill. A skill marks itself as ``owned``."""
+    holders = skill_holders(sets)
     (pairs,) = shared_combinations(sets, holders, min_members=2, max_size=2)
     both_ways = pairs.selectExpr(
         "stack(2, skills[0], skills[1], skills[1], skills[0]) AS (skill_name, implied)", "member_count"
     )
-    return stage(
+    associated = (
         lookup(both_ways, holders, "skill_name", spread_by="implied")
-        .selectExpr("skill_name", "implied", f"member_count / (holders + {_DOUBT}) AS confidence")
-        .where(F.col("confidence") >= min_confidence)
+        .selectExpr("'skill ' || skill_name", "implied", f"member_count / (holders + {_DOUBT}) AS share", "false")
+        .where(F.col("share") >= min_confidence)
+    )
+    popular = with_position(holders, [F.desc("holders"), "skill_name"]).selectExpr(
+        "'rank ' || position", "skill_name", f"double({min_confidence}) / (position + 1)", "false"
     )
+    owned = holders.selectExpr("'skill ' || skill_name AS trigger", "skill_name", "0D AS share", "true AS owned")
+    rules = owned.union(associated).union(popular)
+    return stage(rules.selectExpr("trigger", "skill_name", f"bigint(share * {_POINTS}) AS points", "owned"))

@@ -19,6 +19,9 @@ MISSING_BIO = "Missing bio/comment"
 NO_DATE_CELL = "nan"
 NORMALIZED = "normalized"
 
+# The verdicts on a CSV row, or on a file that has none.
+ACCEPTED, REJECTED, EMPTY, UNREADABLE = "accepted", "rejected", "empty", "unreadable"
+
 
 def _missing_cell_error() -> Column:
     no_name, no_bio = (value_of(F.col(name)).isNull() for name in ("member_name", "bio_or_comment"))
@@ -30,39 +33,40 @@ def validate(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("error", _missing_cell_error())
 
 
-def validate_csv_rows(rows: DataFrame) -> DataFrame:
-    """Like ``validate``, but a row with more fields than its header is rejected first."""
-    return rows.withColumn("error", F.when(F.col("too_long"), TOO_MANY_FIELDS).otherwise(_missing_cell_error()))
-
-
-def normalize(validated: DataFrame, keep: list[str], now: datetime | None = None) -> DataFrame:
-    """The accepted rows as clean records, led by the columns in ``keep``."""
+def _clean_columns(now: datetime | None) -> dict[str, Column]:
     date_cell = F.col("last_active_date")
-    return validated.where("error IS NULL").select(
-        *keep,
-        normalize_name(F.col("member_name")).alias("member_name"),
-        strip(F.col("bio_or_comment")).alias("bio_or_comment"),
-        normalize_date(date_cell).alias("last_active_date"),
-        F.coalesce(value_of(date_cell), F.lit(NO_DATE_CELL)).alias("raw_date"),
-        F.lit(resolve_now(now)).alias("ingestion_timestamp"),
-        F.lit(NORMALIZED).alias("processing_status"),
-    )
+    return {
+        "member_name": normalize_name(F.col("member_name")),
+        "bio_or_comment": strip(F.col("bio_or_comment")),
+        "last_active_date": normalize_date(date_cell),
+        "raw_date": F.coalesce(value_of(date_cell), F.lit(NO_DATE_CELL)),
+        "ingestion_timestamp": F.lit(resolve_now(now)),
+        "processing_status": F.lit(NORMALIZED),
+    }
 
 
 def clean_profiles(profiles: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The clean records of a ``raw_profiles`` table, with their ``record_id`` and ``upload_id``."""
-    return normalize(validate(profiles), ["record_id", "upload_id"], now)
-
+    """The accepted rows of a ``raw_profiles`` table as clean records, with their ``record_id`` and ``upload_id``."""
+    columns = (value.alias(name) for name, value in _clean_columns(now).items())
+    return validate(profiles).where("error IS NULL").select("record_id", "upload_id", *columns)
 
-def clean_csv_rows(validated: DataFrame, now: datetime | None = None) -> DataFrame:
-    """The clean records of validated CSV rows. ``raw_date`` is empty where the file has no date column."""
-    records = normalize(validated, ["file_id", "row_index", "has_date_column"], now)
-    return records.withColumn("raw_date", F.expr("if(has_date_column, raw_date, '')")).drop("has_date_column")
 
+def judge_csv_rows(cells: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Clean the rows of ``csv_records.read_cells`` and give each a ``verdict``, in one pass.
 
-def rejected_csv_rows(validated: DataFrame) -> DataFrame:
-    """The rejected CSV rows with their file, place, reason and every field as typed."""
-    return validated.where("error IS NOT NULL").select("file_id", "file_name", "row_index", "error", "raw_data")
+    An accepted row is a clean record, whose ``raw_date`` is empty if its file has no date column. A
+    rejected one has its ``error`` and ``raw_data``. The other verdicts stand for files without records.
+    """
+    error = F.when(F.col("too_long"), TOO_MANY_FIELDS).when(F.col("row_index").isNotNull(), _missing_cell_error())
+    verdict = (
+        F.when(~F.col("readable"), UNREADABLE)
+        .when(F.col("row_index").isNull(), EMPTY)
+        .when(F.col("error").isNull(), ACCEPTED)
+        .otherwise(REJECTED)
+    )
+    columns = _clean_columns(now) | {"verdict": verdict, "raw_data": F.expr("if(error IS NULL, NULL, raw_data)")}
+    columns["raw_date"] = F.when(F.col("has_date_column"), columns["raw_date"]).otherwise("")
+    return cells.withColumn("error", error).withColumns(columns).drop("readable", "too_long", "has_date_column")
 
 
 def rejected_profiles(profiles: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Ask a model about bios, with retries and fallbacks."""
 
 import logging
-import time
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +56,7 @@ class Enricher:
             if not failures:
                 break
             logger.info("Attempt %d for %d bios, of which %d were rate-limited", attempt, failures, throttled)
-            time.sleep(self.policy.retry_wait + (self.policy.rate_limit_wait if throttled else 0))
+            sleep(self.policy.retry_wait + (self.policy.rate_limit_wait if throttled else 0))
             finished.append(judged.where(~failed))
             judged = self._attempt(judged.where(failed).select("bio_text"), attempt, journal)
         return union_all([*finished, judged])

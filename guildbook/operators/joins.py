@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MOST_SALTS = 1_000
+_SAMPLED_SHARE = 0.02
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -24,21 +25,26 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+def lookup(
+    facts: DataFrame, table: DataFrame, on: str, how: str = "inner", *, spread_by: str, keys: DataFrame | None = None
+) -> DataFrame:
     """Join ``facts``, where some keys may be very common, to a ``table`` with few rows per key.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast, and the facts stay where
-    they are. Beyond that, one pass over the key column finds the common keys; their facts are dealt
+    they are. Beyond that, the join is salted: a sample shows the common keys, their facts are dealt
     over many tasks by a hash of ``spread_by``, and only their table rows are repeated for each task.
+    The sample decides only where rows go, never which rows come out.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the facts are costly to compute,
+    ``keys`` names cheaper rows with the same keys to draw the sample from.
     """
     if estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
         return facts.join(F.broadcast(table), on, how)
 
     salts = min(shuffle_width(facts), _MOST_SALTS)
     key_hash = F.xxhash64(on)
-    common = facts.select(key_hash.alias("key")).freqItems(["key"], support=0.5 / salts).first()[0]
+    sampled = (facts if keys is None else keys).sample(_SAMPLED_SHARE, seed=0).select(key_hash.alias("key"))
+    common = sampled.freqItems(["key"], support=0.5 / salts).first()[0]
     is_common = key_hash.isin(common)
     dealt = facts.withColumn("_salt", F.when(is_common, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_common, salts - 1).otherwise(0))))

@@ -15,6 +15,7 @@ from guildbook import vocabulary
 from guildbook.functions.text import normalize_skills
 from guildbook.operators.joins import lookup
 from guildbook.operators.ordering import with_position
+from guildbook.sources.scratch import stage
 from guildbook.sources.tables import MEMBERS, SKILLS
 
 LINK_KEY = ["member_id", "skill_id", "enrichment_version"]
@@ -95,13 +96,12 @@ def unseen_skills(skills: DataFrame, enriched: DataFrame, highest_id: int, now:
 
 def skill_links(enriched: DataFrame, dictionary: DataFrame, now: datetime) -> DataFrame:
     """One link per member, skill and version, with the confidence of the last record that names the skill."""
-    named = (
-        _skill_mentions(enriched)
-        .groupBy("member_id", "skill_name", "enrichment_version")
-        .agg(F.max_by("confidence_score", "record_no").alias("confidence"))
+    ids = dictionary.select("skill_name", "skill_id")
+    return (
+        lookup(_skill_mentions(enriched), ids, "skill_name", spread_by="record_no")
+        .groupBy(*LINK_KEY)
+        .agg(F.max_by("confidence_score", "record_no").alias("confidence"), F.lit(now).alias("created_at"))
     )
-    resolved = lookup(named, dictionary.select("skill_name", "skill_id"), "skill_name", spread_by="member_id")
-    return resolved.select(*LINK_KEY, "confidence", F.lit(now).alias("created_at"))
 
 
 def classifications(enriched: DataFrame, highest_id: int, now: datetime) -> DataFrame:
@@ -119,11 +119,14 @@ def classifications(enriched: DataFrame, highest_id: int, now: datetime) -> Data
 
 def extend_history(history: DataFrame, added: DataFrame) -> DataFrame:
     """The history with the added rows. Of a member who gains one, only the highest ``persona_id`` is current."""
-    rows = history.unionByName(added.withColumn("is_added", F.lit(True)), allowMissingColumns=True)
-    newest = (
-        rows.where("is_added OR is_current")
+    rows = history.unionByName(added, allowMissingColumns=True)
+    # Only a stream's late record can be outranked by a stored row; otherwise this filter skips every file.
+    rivals = history.where(F.col("is_current") & (F.col("persona_id") > added.agg(F.min("persona_id")).scalar()))
+    newest = stage(
+        added.selectExpr("member_id", "persona_id", "true AS is_added")
+        .union(rivals.selectExpr("member_id", "persona_id", "false"))
         .groupBy("member_id")
-        .agg(F.max("persona_id").alias("newest_id"), F.max("is_added").alias("is_touched"))
+        .agg(F.max("persona_id").alias("newest_id"), F.bool_or("is_added").alias("is_touched"))
         .where("is_touched")
     )
     return (

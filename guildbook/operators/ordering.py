@@ -25,44 +25,41 @@ _ROW_IN_SLICE = f"(_slot & {2**33 - 1})"
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
-def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """The checkpoint pins the sampled range bounds, so every later read sees the same slices."""
-    placed = rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id())
-    return checkpoint(placed).withColumn("_slice", F.expr(_SLICE))
+def _sort_into_slices(rows: DataFrame, order: Order) -> tuple[DataFrame, int]:
+    """The sorted rows and the number of slices. The checkpoint pins the sampled range bounds for later reads."""
+    placed = checkpoint(rows.orderBy(*order).withColumn("_slot", F.monotonically_increasing_id()))
+    return placed.withColumn("_slice", F.expr(_SLICE)), placed.rdd.getNumPartitions()
 
 
 class _KeyedSlices:
     """Rows sorted by key and order, with a window inside each slice and one across a key's slices."""
 
     def __init__(self, rows: DataFrame, key: str, order: Order):
+        sliced, slices = _sort_into_slices(rows, [key, *order])
         self.key = key
-        self.rows = _sort_into_slices(rows, [key, *order])
+        self.rows = sliced.repartitionById(max(slices, 1), "_slice")
         self.inside = Window.partitionBy(key, "_slice").orderBy("_slot")
         self.across = Window.partitionBy(key).orderBy("_slice")
+        # Only a key that opens a slice can have been cut, so this broadcast has at most one row per slice.
+        cut_keys = sliced.where(f"_slice > 0 AND {_ROW_IN_SLICE} = 0").select(key)
+        self.cut_rows = sliced.join(F.broadcast(cut_keys), key, "left_semi") if slices > 1 else sliced.limit(0)
 
-    def carry(self, rows: DataFrame, summary: list[Column], carried: list[Column]) -> DataFrame:
-        """Add the ``carried`` columns, computed from a ``summary`` of each key and slice.
+    def carry(self, rows: DataFrame, cut_rows: DataFrame, summary: list[Column], carried: list[Column]) -> DataFrame:
+        """Add to ``rows`` the ``carried`` columns, computed from a ``summary`` of ``cut_rows`` per key and slice.
 
-        Only a key that opens a slice can have been cut, so the others get nulls, and neither
-        broadcast holds more than two rows per slice.
+        A slice holds at most two cut keys, which bounds the broadcast. Whole keys get nulls.
         """
-        cut_keys = self.rows.where(f"_slice > 0 AND {_ROW_IN_SLICE} = 0").select(self.key)
-        carries = (
-            rows.join(F.broadcast(cut_keys), self.key, "left_semi")
-            .groupBy(self.key, "_slice")
-            .agg(*summary)
-            .select(self.key, "_slice", *carried)
-        )
+        carries = cut_rows.groupBy(self.key, "_slice").agg(*summary).select(self.key, "_slice", *carried)
         return rows.join(F.broadcast(carries), [self.key, "_slice"], "left")
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "position", first: int = 1) -> DataFrame:
     """Sort the rows and number them from ``first``. One count per slice is collected."""
-    slices = _sort_into_slices(rows, order)
-    sizes = dict(slices.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
+    sliced, slices = _sort_into_slices(rows, order)
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if slices > 1 else {}
+    starts = accumulate((sizes.get(index, 0) for index in range(slices - 1)), initial=first)
     position = f"from_json('{json.dumps(list(starts))}', 'array<bigint>')[_slice] + {_ROW_IN_SLICE}"
-    return slices.withColumn(name, F.expr(position)).drop("_slot", "_slice")
+    return sliced.withColumn(name, F.expr(position)).drop("_slot", "_slice")
 
 
 def with_position_in(rows: DataFrame, key: str, order: Order, name: str = "position", first: int = 1) -> DataFrame:
@@ -70,6 +67,7 @@ def with_position_in(rows: DataFrame, key: str, order: Order, name: str = "posit
     slices = _KeyedSlices(rows, key, order)
     carried = slices.carry(
         slices.rows,
+        slices.cut_rows,
         summary=[F.count("*").alias("size")],
         carried=[F.sum("size").over(slices.across.rowsBetween(*_EARLIER)).alias("_earlier")],
     )
@@ -83,6 +81,7 @@ def with_last_seen(rows: DataFrame, key: str, order: Order, value: str, name: st
     last_value = F.last(value, ignorenulls=True)
     carried = slices.carry(
         slices.rows,
+        slices.cut_rows,
         summary=[F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_slot"))).alias(value)],
         carried=[last_value.over(slices.across.rowsBetween(*_EARLIER)).alias("_earlier")],
     )
@@ -120,13 +119,15 @@ def stretches(rows: DataFrame, key: str, order: Order, label: str) -> DataFrame:
     slices = _KeyedSlices(rows, key, order)
     row = F.struct(*(column for column in rows.columns if column not in (key, label)))
     opens = ~F.lag(label).over(slices.inside).eqNullSafe(F.col(label))
-    pieces = slices.rows.withColumns(
-        {"_row": row, "_next": F.lead(row).over(slices.inside), "_opens": opens.cast("int")}
-    ).withColumn("_piece", F.sum("_opens").over(slices.inside))
+    marks = {"_row": row, "_next": F.lead(row).over(slices.inside), "_opens": opens.cast("int")}
+
+    def in_pieces(sliced: DataFrame) -> DataFrame:
+        return sliced.withColumns(marks).withColumn("_piece", F.sum("_opens").over(slices.inside))
 
     continues = F.lag("last_label").over(slices.across).eqNullSafe(F.col("first_label")).cast("int")
     carried = slices.carry(
-        pieces,
+        in_pieces(slices.rows),
+        in_pieces(slices.cut_rows),
         summary=[
             F.max("_piece").alias("pieces"),
             F.min_by(label, "_slot").alias("first_label"),

@@ -1,5 +1,8 @@
 """Turn a model's raw replies into typed answers, and report on them."""
 
+from collections.abc import Callable
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from guildbook import vocabulary
 from guildbook.functions import json_replies
 from guildbook.functions.text import normalize_skills
 
-ANSWER_FIELDS = ["persona", "skills", "confidence_score", "reasoning"]
+ANSWER_FIELDS = list(json_replies.ANSWER_TYPES)
 
 
 def was_answered() -> Column:
@@ -20,11 +23,6 @@ def distinct_calls(replies: DataFrame) -> DataFrame:
     return replies.dropDuplicates(["reply_id"])
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, which stops Spark from copying them into later filters."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
-
-
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Judge each row's ``http_status`` and ``reply_text``, adding ``outcome`` and the typed answer.
 
@@ -32,43 +30,59 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     or a score that is no number); ``unstorable`` (persona or skills of the wrong type); ``ok``. Only
     ``ok`` fills the answer, where absent keys take defaults. ``given_score`` is the score before scaling.
     """
-    text, members = F.col("_text"), F.col("_members")
-    blocks = _computed_once(replies, _text=F.when(was_answered(), json_replies.json_block(F.col("reply_text"))))
-    parsed = _computed_once(
-        blocks,
-        _is_json=json_replies.is_strict_json(text),
-        _keys=F.json_object_keys(text),
-        _members=json_replies.json_members(text, ANSWER_FIELDS),
-    )
+    kept = [F.col(name) for name in replies.columns]
+    for step in (*_reading_steps(), *_judging_steps()):
+        replies = replies.select(*kept, *step)
+    return replies
 
-    def read(name: str, convert, default: Column) -> Column:
-        return F.when(F.array_contains("_keys", name), convert(members[name])).otherwise(default)
 
-    typed = _computed_once(
-        parsed,
-        _persona=read("persona", json_replies.as_string, F.lit(vocabulary.UNKNOWN_PERSONA)),
-        _skills=read("skills", json_replies.as_strings, F.array()),
-        _score=read("confidence_score", json_replies.as_number, F.lit(0.0)),
-        _reasoning=read("reasoning", json_replies.as_string, F.lit("")),
-    )
-    outcome = (
+@cache
+def _reading_steps() -> list[list[Column | str]]:
+    """Projections that lead from a reply to any ``_failure`` and the answer's members, null where mistyped."""
+    text, regular, irregular = F.col("_text"), F.col("_regular"), F.col("_irregular")
+    failure = (
         F.when(text.isNull(), vocabulary.CALL_FAILED)
-        .when(~F.col("_is_json"), vocabulary.INVALID_JSON)
-        .when(F.expr("_keys IS NULL OR _score IS NULL"), vocabulary.BAD_SHAPE)
-        .when(F.expr("_persona IS NULL OR _skills IS NULL"), vocabulary.UNSTORABLE)
-        .otherwise(vocabulary.OK)
+        .when(regular.isNotNull(), None)
+        .when(~json_replies.is_strict_json(text), vocabulary.INVALID_JSON)
+        .when(~text.startswith("{"), vocabulary.BAD_SHAPE)
     )
-    answer = {
-        "persona": F.col("_persona"),
-        "skills": F.col("_skills"),
-        "given_score": F.col("_score"),
-        "confidence_score": json_replies.scale_confidence(F.col("_score")),
-        "reasoning": F.col("_reasoning"),
-    }
-    is_ok = F.col("outcome") == vocabulary.OK
-    return typed.withColumn("outcome", outcome).select(
-        *replies.columns, "outcome", *(F.when(is_ok, value).alias(name) for name, value in answer.items())
+    other_object = F.when(F.expr("_regular IS NULL AND _failure IS NULL"), json_replies.tagged_members(text))
+
+    def member(name: str, convert: Callable[[Column], Column], default: Column) -> Column:
+        if_regular = F.when(irregular[name].isNull(), F.coalesce(regular[name], default))
+        return if_regular.otherwise(convert(irregular[name])).alias(name)
+
+    read = F.struct(
+        "_failure",
+        member("persona", json_replies.as_string, F.lit(vocabulary.UNKNOWN_PERSONA)),
+        member("skills", json_replies.as_strings, F.array()),
+        member("confidence_score", json_replies.as_number, F.lit(0.0)),
+        member("reasoning", json_replies.as_string, F.lit("")),
     )
+    return [
+        [F.when(was_answered(), json_replies.json_block(F.col("reply_text"))).alias("_text")],
+        [text, json_replies.regular_answer(text).alias("_regular")],
+        [text, regular, failure.alias("_failure")],
+        [regular, "_failure", other_object.alias("_irregular")],
+        # A generator, so that Spark does not copy all this parsing into the filters that follow.
+        [F.inline(F.array(read))],
+    ]
+
+
+@cache
+def _judging_steps() -> list[list[Column | str]]:
+    """Projections that name the outcome and keep the answer only if that is ``ok``."""
+    score = F.col("confidence_score")
+    mistyped = F.when(score.isNull(), vocabulary.BAD_SHAPE).when(
+        F.expr("persona IS NULL OR skills IS NULL"), vocabulary.UNSTORABLE
+    )
+    answer = {name: F.col(name) for name in ANSWER_FIELDS}
+    answer |= {"confidence_score": json_replies.scale_confidence(score), "given_score": score}
+    is_ok = F.col("outcome") == vocabulary.OK
+    return [
+        [F.coalesce("_failure", mistyped.otherwise(vocabulary.OK)).alias("outcome"), *ANSWER_FIELDS],
+        ["outcome", *(F.when(is_ok, value).alias(name) for name, value in answer.items())],
+    ]
 
 
 def reply_skills(replies: DataFrame) -> DataFrame:

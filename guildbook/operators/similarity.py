@@ -19,6 +19,9 @@ from guildbook.operators.skill_reports import skill_holders
 from guildbook.sources.scratch import checkpoint, stage
 from guildbook.sources.store import Store
 
+# Measuring costs more than growing, and smaller combinations seldom settle enough.
+_FIRST_MEASURED_DEPTH = 3
+
 
 def similar_mentors(store: Store, per_mentor: int = 5, quality: float = 0.9) -> DataFrame:
     """``nearest_sets`` among the current mentors who have any skill."""
@@ -37,13 +40,14 @@ def nearest_sets(sets: DataFrame, limit: int, quality: float) -> DataFrame:
     pairs = [_meet_leaders(whole_sets, leaders)]
     # Those who are not leaders of their own whole set already have all their stand-ins.
     growing = leaders.selectExpr("explode(leaders) AS member_id", "0L AS combination", "0 AS passed")
-    best = None
     for depth in count(1):
         holders = checkpoint(_grow(growing, members))
         leaders = _leaders(holders, limit)
         pairs.append(_meet_leaders(holders, leaders))
         crowded = leaders.where(F.array_size("leaders") > limit + 1).select("combination")
         growing = lookup(holders.where("passed < size"), crowded, "combination", spread_by="member_id")
+        if depth < _FIRST_MEASURED_DEPTH:
+            continue
         best = checkpoint(_best_pairs(union_all(pairs), members, limit))
         pairs = [best.select("member_id", "other_id")]
         found, possible = _found_and_possible(best, growing, depth, limit)

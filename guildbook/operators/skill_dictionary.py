@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from guildbook.functions.text import fingerprint
 from guildbook.operators.components import with_component
-from guildbook.operators.joins import lookup
+from guildbook.operators.joins import lookup, shuffle_width
 from guildbook.operators.ordering import with_position
 from guildbook.operators.profiles import stored_skill_sets
 from guildbook.operators.replies import reply_skills
 from guildbook.sources.scratch import checkpoint, stage
 from guildbook.sources.store import Store
 
-_CATEGORIES_PER_ROW = 16
+_CATEGORIES_PER_PAGE = 16
 _TIE_TOLERANCE = 1e-9
 
 
@@ -75,39 +75,42 @@ def suggest_categories(store: Store, passes: int = 10) -> DataFrame:
 def _propagate(member_sets: DataFrame, known: DataFrame, passes: int) -> DataFrame:
     """``skill_name, category, score`` after the passes.
 
-    Members with the same skills are handled as one, and a row holds the scores of several categories
-    side by side, so that a pass shuffles about one row per distinct skill set.
+    A row holds a *page* of several categories' scores side by side. The holdings stay cached and
+    partitioned by skill set, so a pass shuffles only the partial sums of each skill.
     """
     categories = with_position(known.select("category").distinct(), ["category"], "number", first=0)
-    width = max(1, min(categories.count(), _CATEGORIES_PER_ROW))
+    total = max(categories.count(), 1)
+    width = min(total, _CATEGORIES_PER_PAGE)
     slots = [f"score_{slot}" for slot in range(width)]
     ones = (f"double(pmod(number, {width}) = {slot}) AS {name}" for slot, name in enumerate(slots))
-    seeds = stage(known.join(categories, "category").selectExpr("skill_name", f"number DIV {width} AS page", *ones))
+    key = f"struct(skill_name, number DIV {width} AS page) AS key"
+    scores = seeds = stage(known.join(categories, "category").selectExpr(key, *ones))
+
+    holdings = (
+        _weighted_holdings(member_sets, known)
+        .selectExpr("*", f"explode(sequence(0L, {(total - 1) // width})) AS page")
+        .selectExpr("set_id", "page", "struct(skill_name, page) AS key", "weight")
+        .repartition(shuffle_width(member_sets), "set_id")
+        .persist()
+    )
+    in_set = [f"weight * sum({name}) OVER (PARTITION BY set_id, page) AS {name}" for name in slots]
+    over_holders = [F.sum(name).alias(name) for name in slots]
+    try:
+        for _ in range(passes):
+            shares = lookup(holdings, scores, "key", "left", spread_by="set_id").selectExpr("key", "weight", *in_set)
+            scores = seeds.union(stage(shares.where("weight IS NOT NULL").groupBy("key").agg(*over_holders)))
+    finally:
+        holdings.unpersist()
+    numbered = scores.selectExpr("key.*", f"posexplode(array({', '.join(slots)})) AS (slot, score)")
+    numbered = numbered.selectExpr("skill_name", f"page * {width} + slot AS number", "score")
+    return lookup(numbered, categories, "number", spread_by="skill_name").drop("number")
+
 
+def _weighted_holdings(member_sets: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per distinct skill set and skill. ``weight`` does both means at once, and is null for a known skill."""
     sets = member_sets.groupBy("skills").agg(F.min("member_id").alias("set_id"), F.count("*").alias("members"))
-    holdings = sets.selectExpr("set_id", "members", "array_size(skills) AS size", "explode(skills) AS skill_name")
-    holdings = checkpoint(holdings)
+    holdings = checkpoint(sets).selectExpr("*", "explode(skills) AS skill_name")
     reach = holdings.groupBy("skill_name").agg(F.sum("members").alias("holders")).join(known, "skill_name", "left_anti")
-    weighted = checkpoint(
-        lookup(holdings, stage(reach), "skill_name", "left", spread_by="set_id").selectExpr(
-            "set_id", "skill_name", "members / size / holders AS weight"
-        )
+    return lookup(holdings, stage(reach), "skill_name", "left", spread_by="set_id").selectExpr(
+        "set_id", "skill_name", "members / array_size(skills) / holders AS weight"
     )
-
-    scores = seeds
-    for _ in range(passes):
-        per_set = (
-            lookup(weighted.drop("weight"), scores, "skill_name", spread_by="set_id")
-            .groupBy("set_id", "page")
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in slots))
-        )
-        learned = (
-            weighted.where("weight IS NOT NULL")
-            .join(per_set, "set_id")
-            .groupBy("skill_name", "page")
-            .agg(*(F.expr(f"sum({name} * weight) AS {name}") for name in slots))
-        )
-        scores = seeds.union(stage(learned))
-    numbered = scores.selectExpr("skill_name", "page", f"posexplode(array({', '.join(slots)})) AS (slot, score)")
-    numbered = numbered.selectExpr("skill_name", f"page * {width} + slot AS number", "score")
-    return lookup(numbered, categories, "number", spread_by="skill_name").drop("number")

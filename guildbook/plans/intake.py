@@ -20,7 +20,7 @@ def _file_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile cells of all uploaded files as one table of text, whatever each file's header looks like."""
-    cells = csv_records.read_cells(_file_parts(spark, data_dir))
+    cells = csv_records.read_cells(_file_parts(spark, data_dir)).where("row_index IS NOT NULL")
     return cells.select("file_id", "row_index", *csv_records.PROFILE_COLUMNS, "too_long")
 
 

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from guildbook.jobs import runs, submissions, upkeep
 from guildbook.operators import profiles, statistics

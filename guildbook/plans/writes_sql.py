@@ -71,6 +71,10 @@ UNION ALL (SELECT 'skill', skill_name, count(DISTINCT member_name) AS links, NUL
            FROM record_skills GROUP BY skill_name ORDER BY links DESC, skill_name LIMIT 10)"""
 
 RERUN_UPLOADS = f"""{_UPLOADED},
+replaced_links AS (
+    FROM member_skills JOIN members USING (member_id) JOIN skills USING (skill_id)
+    SEMI JOIN record_skills USING (member_name, skill_name) WHERE enrichment_version = {_VERSION}
+),
 growth(table_name, given, once, per_run) AS (
     SELECT 'members', count(*), (SELECT count(*) FROM merged_members) - count(*), 0 FROM members
     UNION ALL
@@ -78,7 +82,8 @@ growth(table_name, given, once, per_run) AS (
            (SELECT count(DISTINCT skill_name) FROM record_skills ANTI JOIN skills s USING (skill_name)), 0
     FROM skills
     UNION ALL
-    SELECT 'member_skills', count(*), 0, (SELECT count(DISTINCT (member_name, skill_name)) FROM record_skills)
+    SELECT 'member_skills', count(*), -(SELECT count(*) FROM replaced_links),
+           (SELECT count(DISTINCT (member_name, skill_name)) FROM record_skills)
     FROM member_skills
     UNION ALL SELECT 'member_personas', count(*), 0, (SELECT count(*) FROM added) FROM member_personas
     UNION ALL SELECT 'enrichment_runs', count(*), 0, (SELECT least(count(*), 1) FROM records) FROM enrichment_runs

@@ -33,7 +33,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stage(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and reopen it.
 
     Unlike a checkpoint, the table can be read by column and has a measured size, which
@@ -41,5 +41,5 @@ def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Names and schemas of the input tables and of the six stored tables. Nothing is ever inferred."""
+"""Names and schemas of the inputs, of a CSV load's outputs and of the six stored tables. Nothing is ever inferred."""
 
 from dataclasses import dataclass
 
@@ -83,6 +83,31 @@ SAVED_SEARCHES = Table(
     },
 )
 
+CLEAN_RECORDS = Table(
+    "clean_records",
+    {
+        "file_id": "bigint",
+        "row_index": "bigint",
+        "member_name": "string",
+        "bio_or_comment": "string",
+        "last_active_date": "date",
+        "raw_date": "string",
+        "ingestion_timestamp": "timestamp",
+        "processing_status": "string",
+    },
+)
+REJECTED_ROWS = Table(
+    "rejected_rows",
+    {
+        "file_id": "bigint",
+        "file_name": "string",
+        "row_index": "bigint",
+        "error": "string",
+        "raw_data": "map<string, string>",
+    },
+    format="json",
+)
+
 MEMBERS = Table(
     "members",
     {
@@ -148,4 +173,5 @@ PROCESSING_LOG = Table(
     },
 )
 
+INPUT_TABLES = (CSV_UPLOADS, RAW_PROFILES, MODEL_REPLIES, PROMPT_CONFIGS, SAVED_SEARCHES)
 STORED_TABLES = (MEMBERS, SKILLS, MEMBER_SKILLS, MEMBER_PERSONAS, ENRICHMENT_RUNS, PROCESSING_LOG)

@@ -8,34 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.concurrency import side_by_side
 from guildbook.functions.dates import resolve_now
-from guildbook.jobs.updates import Update, in_record_order
-from guildbook.operators import cleaning, csv_records, merges
+from guildbook.jobs.ingest import with_verdict, write_judged_rows
+from guildbook.jobs.updates import Update, in_record_order, with_member_ids
+from guildbook.operators import cleaning, merges
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.joins import replace_by_key, union_all
 from guildbook.sources import tables
 from guildbook.sources.scratch import checkpoint
 from guildbook.sources.store import Changes, Store
-from guildbook.sources.tables import Table
+from guildbook.sources.tables import CLEAN_RECORDS, REJECTED_ROWS, Table
 from guildbook.sources.uploads import archive_blocks
 from guildbook.streaming.sink import into_store
 
-_CSV_ROW = {"file_id": "bigint", "row_index": "bigint"}
 RECEIVED_FILES = Table("received_files", {"file_id": "bigint", "file_name": "string", "readable": "boolean"})
-CLEAN_RECORDS = Table(
-    "clean_records",
-    _CSV_ROW
-    | {
-        "member_name": "string",
-        "bio_or_comment": "string",
-        "last_active_date": "date",
-        "raw_date": "string",
-        "ingestion_timestamp": "timestamp",
-        "processing_status": "string",
-    },
-)
-REJECTED_ROWS = Table(
-    "rejected_rows", _CSV_ROW | {"file_name": "string", "error": "string", "raw_data": "map<string, string>"}, "json"
-)
 REJECTED_PROFILES = Table("rejected_profiles", tables.RAW_PROFILES.columns | {"error": "string"}, "json")
 LAST_RECORDS = Table("last_records", {"member_name": "string", "last_record_id": "bigint"})
 
@@ -44,14 +29,13 @@ def ingest_uploads(uploads: DataFrame, store_path: str, now: datetime | None = N
     """Append each arriving ``csv_uploads`` row's records to ``CLEAN_RECORDS`` or ``REJECTED_ROWS``."""
 
     def apply_batch(_store: Store, batch: DataFrame) -> Changes:
-        parts = checkpoint(csv_records.split_files(archive_blocks(batch)))
-        rows = cleaning.validate_csv_rows(csv_records.read_cells(parts))
-        files = csv_records.describe_files(parts).withColumn("readable", F.col("header").isNotNull())
+        rows = write_judged_rows(archive_blocks(batch), now=now)
+        files = rows.select("file_id", "file_name", (F.col("verdict") != cleaning.UNREADABLE).alias("readable"))
         return Changes(
             append={
-                CLEAN_RECORDS: cleaning.clean_csv_rows(rows, now),
-                REJECTED_ROWS: cleaning.rejected_csv_rows(rows),
-                RECEIVED_FILES: files,
+                CLEAN_RECORDS: with_verdict(rows, cleaning.ACCEPTED),
+                REJECTED_ROWS: with_verdict(rows, cleaning.REJECTED),
+                RECEIVED_FILES: files.distinct(),
             }
         )
 
@@ -116,7 +100,7 @@ def _run(update: Update, records: DataFrame, enricher: Enricher) -> Changes:
         lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment")),
         lambda: _merge_members(update, records),
     )
-    enriched = in_record_order(enriched.withColumn("enrichment_version", F.lit(run_id).cast("bigint")), member_ids)
+    enriched = in_record_order(with_member_ids(enriched, records, member_ids), run_id)
     tallies = enriched.agg(F.lit(run_id).alias("run_id"), *merges.outcome_tallies())
     opened = merges.opened_runs(tallies.select("run_id"), enricher.model.name, enricher.prompt.version, update.now)
     personas, links = side_by_side(
@@ -140,4 +124,4 @@ def _merge_members(update: Update, records: DataFrame) -> tuple[DataFrame, Chang
     touched, changes = update.members(newer)
     passed_over = update.store.members.join(latest.where("record_id <= last_record_id"), "member_name", "left_semi")
     now_seen = replace_by_key(seen, newer.selectExpr("member_name", "record_id AS last_record_id"), ["member_name"])
-    return touched.unionByName(passed_over), changes | Changes(replace={LAST_RECORDS: now_seen})
+    return touched.union(passed_over.select(*touched.columns)), changes | Changes(replace={LAST_RECORDS: now_seen})

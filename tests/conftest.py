@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from guildbook import build_session
-from tests.support import LARGE_CLUSTER, settings
+from tests.awkward_tables import write_awkward_tables
+from tests.support import LARGE_CLUSTER, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,9 +25,29 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request) -> str:
+    """Each kind of table folder in turn."""
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

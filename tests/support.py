@@ -1,22 +1,26 @@
 """Helpers for building small tables and comparing results."""
 
 import inspect
+import json
 import math
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildbook.sources import tables
+from guildbook.sources.store import Store
 from guildbook.sources.tables import Table
 
-ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, Table)]
+ALL_TABLES = (*tables.INPUT_TABLES, *tables.STORED_TABLES)
 
 LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -48,6 +52,23 @@ def settings(spark: SparkSession, changed: dict[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def stop_at_commit(number: int, published: bool = False):
+    """Expect the job inside to die at its n-th commit, with the files written and the version published or not."""
+    publish, commits = Store._publish, count(1)
+
+    def failing(store: Store) -> Store:
+        if next(commits) != number:
+            return publish(store)
+        if published:
+            publish(store)
+        raise RuntimeError("power cut")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        patch.setattr(Store, "_publish", failing)
+        yield
+
+
 def at(text: str) -> datetime:
     """A UTC instant from ISO text."""
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
@@ -97,6 +118,14 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sql_tuples(sql: str, data_dir: str) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in run_sql(sql, data_dir).columns)))
+
+
+def read_json_lines(folder: Path) -> list[dict]:
+    return [json.loads(line) for part in sorted(folder.glob("*.json")) for line in part.read_bytes().splitlines()]
+
+
 def queries_in(module) -> dict[str, Callable]:
     """The public functions that a module of ready-made queries defines."""
     functions = inspect.getmembers(module, inspect.isfunction)

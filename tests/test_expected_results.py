@@ -1,22 +1,40 @@
 """Every ready-made query that has SQL beside it returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same_rows, queries_in, run_sql
+from tests.support import LARGE_CLUSTER, assert_same_rows, queries_in, run_sql, settings
 
-CASES = [
-    pytest.param(query, sql, id=name)
+CASES = {
+    name: (query, sql)
     for module in ("intake", "enrichment", "writes", "search", "views", "reports", "skills", "streams")
     for name, query in queries_in(import_module(f"guildbook.plans.{module}")).items()
     if (sql := getattr(import_module(f"guildbook.plans.{module}_sql"), name.upper(), None))
-]
+}
 
 
-@pytest.mark.parametrize("query, sql", CASES)
-def test_on_sample_tables(spark, data_root, query, sql):
-    data_dir = str(data_root / "sf0.01")
-    expected = run_sql(sql, data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def outcomes(request, spark):
+    """The result of each selected query and of its SQL on one set of tables, several computed at a time.
+
+    The awkward tables are run the way large ones would be, in a time zone far from UTC.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    changed = LARGE_CLUSTER | {"spark.sql.session.timeZone": "Pacific/Honolulu"} if request.param == "awkward" else {}
+
+    def compute(name: str):
+        query, sql = CASES[name]
+        expected = run_sql(sql, data_dir)
+        assert expected.num_rows > 0 or request.param == "empty", "these tables do not exercise the query"
+        return query(spark, data_dir).toArrow(), expected
+
+    chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with settings(spark, changed), ThreadPoolExecutor(6) as pool:
+        return {case["name"]: pool.submit(compute, case["name"]) for case in chosen if case["outcomes"] == request.param}
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_query_matches_its_sql(outcomes, name):
+    assert_same_rows(*outcomes[name].result())
