@@ -1,7 +1,7 @@
 """Learn from stored classifications to predict, from a bio alone, its persona and the confidence in it."""
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -28,14 +28,15 @@ def _term_features() -> HashingTF:
 
 
 def learn_personas(store: Store, model_path: str) -> DataFrame:
-    """Train naive Bayes on the listed personas, save it to a new folder, and score every member with the saved model."""
+    """Fit a logistic regression to the listed personas, save it to a new folder, and score all members from there."""
     persona = F.col("persona_type")
     examples = _examples(store, F.when(persona.isin(*vocabulary.LISTED_PERSONAS), persona))
     training = examples.where(_TRAINING_ROW).withColumnRenamed("label", "persona")
     if training.isEmpty():
         return examples.drop("terms").selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
     classes = StringIndexer(inputCol="persona", outputCol="class", stringOrderType="alphabetAsc")
-    Pipeline(stages=[classes, _term_features(), NaiveBayes(labelCol="class")]).fit(training).save(model_path)
+    classifier = LogisticRegression(labelCol="class", maxIter=12, regParam=0.005, standardization=False)
+    Pipeline(stages=[classes, _term_features(), classifier]).fit(training).save(model_path)
     return _classify(examples, model_path)
 
 
