@@ -5,8 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.concurrency import side_by_side
 from guildbook.operators import profiles, search, statistics
+from guildbook.parallelism import side_by_side
 from guildbook.sources.json_files import export_json, write_json
 from guildbook.sources.store import Store
 

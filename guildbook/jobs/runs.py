@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildbook import vocabulary
-from guildbook.concurrency import side_by_side
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.ingest import ingest_csv
 from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, with_member_ids
 from guildbook.operators import audits, merges, search, statistics
 from guildbook.operators.enrichment import Enricher
+from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.scratch import checkpoint
 from guildbook.sources.store import Changes, Store
@@ -65,8 +65,7 @@ class _OpenRun:
             return cls(last_id, Update(store, datetime.fromisoformat(mark["started_at"])))
 
         run_id = last_id + 1
-        ids = store.spark.range(run_id, run_id + 1, numPartitions=1).toDF("run_id")
-        opened = merges.opened_runs(ids, enricher.model.name, enricher.prompt.version, now)
+        opened = merges.opened_runs(_run_id_row(store.spark, run_id), enricher.model.name, enricher.prompt.version, now)
         mark = {"identity": identity, "run_id": run_id, "started_at": now.isoformat()}
         store = store.commit(Changes(append={tables.ENRICHMENT_RUNS: opened}, marks={_OPEN_RUN: mark}))
         return cls(run_id, Update(store, now))
@@ -81,8 +80,9 @@ class _OpenRun:
     ) -> RunReport:
         """Commit the records' personas, skills and log rows together with the closed ledger row."""
         store = self.update.store
-        counts = enriched.agg(*merges.outcome_tallies()).first().asDict() | {"run_id": self.run_id}
-        tallies = store.spark.range(1, numPartitions=1).selectExpr(*(f"{n}L AS {name}" for name, n in counts.items()))
+        counts = enriched.agg(*merges.outcome_tallies()).first().asDict()
+        tallies = _run_id_row(store.spark, self.run_id).withColumns({name: F.lit(counts[name]) for name in counts})
+        counts["run_id"] = self.run_id
         marks = Changes(marks={_OPEN_RUN: None} | ({done_mark: counts} if done_mark else {}))
         changes = _enrichment_changes(self.update, enriched, self.run_id, stages) | self.update.ledger(tallies)
         report = RunReport(store.commit(changes | also | marks), **counts)
@@ -90,6 +90,10 @@ class _OpenRun:
         return report
 
 
+def _run_id_row(spark: SparkSession, run_id: int) -> DataFrame:
+    return spark.range(run_id, run_id + 1, numPartitions=1).toDF("run_id")
+
+
 def _enrichment_changes(update: Update, enriched: DataFrame, lowest_version: int, stages: Sequence[str]) -> Changes:
     log = update.log(enriched, stages)
     personas, links = side_by_side(

@@ -8,12 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from guildbook.concurrency import side_by_side
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.updates import Update, in_record_order, with_member_ids
 from guildbook.operators import merges
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.ordering import with_position
+from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.store import Changes, Store
 

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildbook.concurrency import side_by_side
 from guildbook.jobs.updates import RETIRED_IDS, highest_ids
 from guildbook.operators import audits
 from guildbook.operators.joins import lookup, union_all
+from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store

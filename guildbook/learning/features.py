@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from guildbook.operators.joins import spread
+from guildbook.parallelism import spread
 
 HOLD_OUT_EVERY = 5
 

@@ -35,7 +35,7 @@ def learn_personas(store: Store, model_path: str) -> DataFrame:
     if training.isEmpty():
         return examples.drop("terms").selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
     classes = StringIndexer(inputCol="persona", outputCol="class", stringOrderType="alphabetAsc")
-    classifier = LogisticRegression(labelCol="class", maxIter=12, regParam=0.005, standardization=False)
+    classifier = LogisticRegression(labelCol="class", maxIter=12, regParam=0.002, standardization=False)
     Pipeline(stages=[classes, _term_features(), classifier]).fit(training).save(model_path)
     return _classify(examples, model_path)
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.learning.features import HOLD_OUT_EVERY, is_held_out
-from guildbook.operators.joins import lookup, shuffle_width
+from guildbook.operators.joins import lookup
 from guildbook.operators.ordering import top_per_key, with_position
 from guildbook.operators.profiles import named_links
 from guildbook.operators.skill_reports import shared_combinations, skill_holders
+from guildbook.parallelism import shuffle_width
 from guildbook.sources.scratch import checkpoint, stage
 from guildbook.sources.store import Store
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guildbook.parallelism import shuffle_width
+
 _MOST_SALTS = 1_000
 _SAMPLED_SHARE = 0.02
 
@@ -15,11 +17,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of tasks that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size for ``rows``: measured for a written table, and a high guess for the result of a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -54,9 +51,3 @@ def lookup(
 def replace_by_key(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
     """``stored`` with the ``changed`` rows inserted, each in place of the stored row with its key."""
     return stored.join(changed.select(*key), key, "left_anti").unionByName(changed.select(*stored.columns))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan over all cores before costly work on each row; a scan that is wide enough is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

@@ -48,9 +48,17 @@ def latest_per_name(records: DataFrame) -> DataFrame:
     )
 
 
+def by_name(members: DataFrame, *columns: str) -> DataFrame:
+    """``member_id`` and ``columns`` for each name. Should imported tables hold a name twice, its lowest id counts."""
+    return members.groupBy("member_name").agg(
+        F.min("member_id").alias("member_id"), *(F.min_by(name, "member_id").alias(name) for name in columns)
+    )
+
+
 def preview_upsert(members: DataFrame, records: DataFrame) -> DataFrame:
     """For each name, whether a load would insert, update or leave it, and whether it would lose a newer date."""
-    stored = members.selectExpr("member_name", "member_id", "bio_or_comment AS old_bio", "last_active_date AS old_date")
+    renamed = {"bio_or_comment": "old_bio", "last_active_date": "old_date"}
+    stored = by_name(members, *renamed).withColumnsRenamed(renamed)
     return (
         latest_per_name(records)
         .join(stored, "member_name", "left")
@@ -73,7 +81,7 @@ def upserted_members(members: DataFrame, latest: DataFrame, highest_id: int, now
     A known name keeps its id and ``created_at``. New names get ids above ``highest_id`` in the order
     in which they first appear.
     """
-    matched = latest.join(members.select("member_name", "member_id", "created_at"), "member_name", "left")
+    matched = latest.join(by_name(members, "created_at"), "member_name", "left")
     numbered = with_position(matched, [F.asc_nulls_first("member_id"), "first_record_id"], "new_id", highest_id + 1)
     stamped = {
         "member_id": F.coalesce("member_id", "new_id"),
@@ -96,7 +104,7 @@ def unseen_skills(skills: DataFrame, enriched: DataFrame, highest_id: int, now:
 
 def skill_links(enriched: DataFrame, dictionary: DataFrame, now: datetime) -> DataFrame:
     """One link per member, skill and version, with the confidence of the last record that names the skill."""
-    ids = dictionary.select("skill_name", "skill_id")
+    ids = dictionary.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
     return (
         lookup(_skill_mentions(enriched), ids, "skill_name", spread_by="record_no")
         .groupBy(*LINK_KEY)

@@ -37,12 +37,14 @@ class _KeyedSlices:
     def __init__(self, rows: DataFrame, key: str, order: Order):
         sliced, slices = _sort_into_slices(rows, [key, *order])
         self.key = key
-        self.rows = sliced.repartitionById(max(slices, 1), "_slice")
         self.inside = Window.partitionBy(key, "_slice").orderBy("_slot")
         self.across = Window.partitionBy(key).orderBy("_slice")
-        # Only a key that opens a slice can have been cut, so this broadcast has at most one row per slice.
-        cut_keys = sliced.where(f"_slice > 0 AND {_ROW_IN_SLICE} = 0").select(key)
-        self.cut_rows = sliced.join(F.broadcast(cut_keys), key, "left_semi") if slices > 1 else sliced.limit(0)
+        self.rows, self.cut_rows = sliced, sliced.limit(0)
+        if slices > 1:
+            self.rows = sliced.repartitionById(slices, "_slice")
+            # Only a key that opens a slice can have been cut, so this broadcast has at most one row per slice.
+            cut_keys = sliced.where(f"_slice > 0 AND {_ROW_IN_SLICE} = 0").select(key)
+            self.cut_rows = sliced.join(F.broadcast(cut_keys), key, "left_semi")
 
     def carry(self, rows: DataFrame, cut_rows: DataFrame, summary: list[Column], carried: list[Column]) -> DataFrame:
         """Add to ``rows`` the ``carried`` columns, computed from a ``summary`` of ``cut_rows`` per key and slice.

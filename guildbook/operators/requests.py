@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from guildbook.functions.prompts import fill_template, is_valid_template, template_pieces
 from guildbook.models import DEFAULT_PROMPT
-from guildbook.operators.joins import shuffle_width
+from guildbook.parallelism import shuffle_width
 
 logger = logging.getLogger(__name__)
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from guildbook.functions.text import fingerprint
 from guildbook.operators.components import with_component
-from guildbook.operators.joins import lookup, shuffle_width
+from guildbook.operators.joins import lookup
 from guildbook.operators.ordering import with_position
 from guildbook.operators.profiles import stored_skill_sets
 from guildbook.operators.replies import reply_skills
+from guildbook.parallelism import shuffle_width
 from guildbook.sources.scratch import checkpoint, stage
 from guildbook.sources.store import Store
 

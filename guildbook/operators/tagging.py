@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.functions.text import LETTER_OR_DIGIT
-from guildbook.operators.joins import lookup, spread
+from guildbook.operators.joins import lookup
 from guildbook.operators.profiles import named_links
+from guildbook.parallelism import spread
 from guildbook.sources.store import Store
 
 
@@ -34,7 +35,8 @@ def skills_in_bios(members: DataFrame, skills: DataFrame) -> DataFrame:
     places = (
         spread(members.select("member_id", "bio_or_comment"))
         .select("member_id", _segments(F.lower("bio_or_comment")).alias("segments"))
-        .select("*", F.posexplode("segments").alias("place", "segment"))
+        # For a plain explode Spark adds a filter on the array, which would cut up every bio again.
+        .select("*", F.posexplode_outer("segments").alias("place", "segment"))
         .select(
             "member_id",
             _without_last_character(F.col("segment")).alias("word"),

@@ -24,7 +24,7 @@ def _caught_up(
 ) -> Store:
     store_path = store_path or scratch_path(spark, "store")
     catch_up(job(read_stream(spark, source, source.path_in(data_dir)), store_path))
-    return Store.open(spark, store_path)
+    return Store.open(spark, store_path, missing_ok=True)
 
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildbook.concurrency import side_by_side
+from guildbook.parallelism import side_by_side
 from guildbook.sources import filesystem, tables
 from guildbook.sources.json_files import read_json, write_json
 from guildbook.sources.tables import Table
@@ -59,15 +59,18 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, missing_ok: bool = False) -> Store:
-        """The newest version at ``path``. A plain folder of ``NAME.parquet`` tables counts as version 0."""
+        """The newest version at ``path``. A plain folder of ``NAME.parquet`` tables counts as version 0.
+
+        If there is neither, raises ``FileNotFoundError``, or with ``missing_ok`` gives an empty store.
+        """
         path = filesystem.qualified(spark, path)
-        if not missing_ok:
-            filesystem.require(spark, path)
         version = _newest_version(spark, path)
         if version:
             listing = json.loads(filesystem.read_text(spark, _version_file(path, version)))
             return cls(spark, path, version, listing["folders"], listing["marks"])
         present = [table for table in tables.STORED_TABLES if filesystem.exists(spark, table.path_in(path))]
+        if not present and not missing_ok:
+            raise FileNotFoundError(f"No store at {path}")
         return cls(spark, path, 0, {table.name: [table.path_in(".")] for table in present}, {})
 
     def read(self, table: Table) -> DataFrame:

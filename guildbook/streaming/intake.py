@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from guildbook.concurrency import side_by_side
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.ingest import with_verdict, write_judged_rows
 from guildbook.jobs.updates import Update, in_record_order, with_member_ids
 from guildbook.operators import cleaning, merges
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.joins import replace_by_key, union_all
+from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.scratch import checkpoint
 from guildbook.sources.store import Changes, Store
@@ -101,7 +101,7 @@ def _run(update: Update, records: DataFrame, enricher: Enricher) -> Changes:
         lambda: _merge_members(update, records),
     )
     enriched = in_record_order(with_member_ids(enriched, records, member_ids), run_id)
-    tallies = enriched.agg(F.lit(run_id).alias("run_id"), *merges.outcome_tallies())
+    tallies = enriched.groupBy(F.col("enrichment_version").alias("run_id")).agg(*merges.outcome_tallies())
     opened = merges.opened_runs(tallies.select("run_id"), enricher.model.name, enricher.prompt.version, update.now)
     personas, links = side_by_side(
         spark,
@@ -122,6 +122,7 @@ def _merge_members(update: Update, records: DataFrame) -> tuple[DataFrame, Chang
     latest = checkpoint(merges.latest_per_name(records).join(seen, "member_name", "left"))
     newer = latest.where("last_record_id IS NULL OR record_id > last_record_id")
     touched, changes = update.members(newer)
-    passed_over = update.store.members.join(latest.where("record_id <= last_record_id"), "member_name", "left_semi")
+    late = latest.where("record_id <= last_record_id")
+    passed_over = merges.by_name(update.store.members).join(late, "member_name", "left_semi")
     now_seen = replace_by_key(seen, newer.selectExpr("member_name", "record_id AS last_record_id"), ["member_name"])
-    return touched.union(passed_over.select(*touched.columns)), changes | Changes(replace={LAST_RECORDS: now_seen})
+    return touched.unionByName(passed_over), changes | Changes(replace={LAST_RECORDS: now_seen})

@@ -101,7 +101,7 @@ def test_no_table_is_made_without_a_valid_row_or_a_model(spark, load, tmp_path):
     assert [total for (total,) in tuples_of(report.summary(), "total")] == [0, 0, 0, 0]
     with pytest.raises(ModelUnavailable):
         load("Ann,first,\n", enricher=Enricher(KeywordModel(skills=())))
-    assert Store.open(spark, str(tmp_path / "store")).folders == {}
+    assert Store.open(spark, str(tmp_path / "store"), missing_ok=True).folders == {}
 
 
 def test_resuming_closes_stopped_runs_and_leaves_nothing_to_do(spark, awkward_dir):

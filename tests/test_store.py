@@ -21,6 +21,8 @@ def store(spark, tmp_path) -> Store:
 def test_an_absent_store_is_an_error_unless_allowed(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store.open(spark, str(tmp_path / "absent"))
+    with pytest.raises(FileNotFoundError):
+        Store.open(spark, str(tmp_path))
     members = Store.open(spark, str(tmp_path / "absent"), missing_ok=True).members
     assert members.isEmpty() and dict(members.dtypes) == tables.MEMBERS.columns
 
