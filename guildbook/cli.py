@@ -16,6 +16,7 @@ from guildbook.operators import csv_records, profiles, search, statistics
 from guildbook.operators.enrichment import Enricher
 from guildbook.session import build_session
 from guildbook.sources.json_files import json_lines, write_json
+from guildbook.sources.scratch import temporary_scratch
 from guildbook.sources.store import Store
 from guildbook.sources.tables import MODEL_REPLIES
 from guildbook.sources.uploads import read_uploads
@@ -28,17 +29,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("guildbook").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = args.command(build_session(), args)
+        with temporary_scratch(spark):
+            result = args.command(spark, args)
+            if result is not None:
+                _deliver(result, args.output)
     except (FileNotFoundError, ModelUnavailable) as error:
         print(f"guildbook: {error}", file=sys.stderr)
         return 1
-    if result is not None and args.output:
-        write_json(result, args.output)
-    elif result is not None:
+    return 0
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        write_json(result, output)
+    else:
         for (line,) in json_lines(result).toLocalIterator():
             print(line)
-    return 0
 
 
 def _enricher(spark: SparkSession, args: Namespace) -> Enricher:

@@ -84,7 +84,7 @@ class _OpenRun:
         tallies = _run_id_row(store.spark, self.run_id).withColumns({name: F.lit(counts[name]) for name in counts})
         counts["run_id"] = self.run_id
         marks = Changes(marks={_OPEN_RUN: None} | ({done_mark: counts} if done_mark else {}))
-        changes = _enrichment_changes(self.update, enriched, self.run_id, stages) | self.update.ledger(tallies)
+        changes = self.update.enrichments(enriched, self.run_id, stages) | self.update.ledger(tallies)
         report = RunReport(store.commit(changes | also | marks), **counts)
         logger.info("Run %d enriched %d records; %d failed", report.run_id, report.enriched, report.failed)
         return report
@@ -94,14 +94,6 @@ def _run_id_row(spark: SparkSession, run_id: int) -> DataFrame:
     return spark.range(run_id, run_id + 1, numPartitions=1).toDF("run_id")
 
 
-def _enrichment_changes(update: Update, enriched: DataFrame, lowest_version: int, stages: Sequence[str]) -> Changes:
-    log = update.log(enriched, stages)
-    personas, links = side_by_side(
-        enriched.sparkSession, lambda: update.personas(enriched), lambda: update.links(enriched, lowest_version)
-    )
-    return log | personas | links
-
-
 def enrich_uploads(
     spark: SparkSession,
     input_path: str,
@@ -180,7 +172,7 @@ def resume_stopped_runs(store: Store, enricher: Enricher, now: datetime | None =
         update = Update(store, resolve_now(now))
         rows, ledger = side_by_side(
             store.spark,
-            lambda: _enrichment_changes(update, enriched, first_stopped, [vocabulary.ENRICHMENT]),
+            lambda: update.enrichments(enriched, first_stopped, [vocabulary.ENRICHMENT]),
             lambda: update.ledger(_final_tallies(store, stopped, enriched)),
         )
         store.commit(rows | ledger)

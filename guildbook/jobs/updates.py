@@ -15,25 +15,27 @@ from guildbook import vocabulary
 from guildbook.operators import merges
 from guildbook.operators.joins import lookup, replace_by_key, union_all
 from guildbook.operators.ordering import with_position
+from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
 
 BOTH_STAGES = (vocabulary.INGESTION, vocabulary.ENRICHMENT)
-RETIRED_IDS = "retired_ids"
+_HIGHEST_IDS = "highest_ids"
 _ID_COLUMNS = ["member_id", "skill_id", "persona_id", "log_id", "run_id", "enrichment_version"]
 
 
 def highest_ids(store: Store) -> Row:
-    """The highest value of each id column in any table, 0 where there is none.
+    """The highest value that each id column has had in any table, 0 where there is none.
 
     Ids that only orphaned or purged rows have used count too, so nothing new ever inherits them.
+    Folders that an earlier job has noted (see ``Update.noted_ids``) are not scanned again.
     """
-    frames = [store.read(table) for table in tables.STORED_TABLES]
-    ids = union_all(rows.select(*(name for name in rows.columns if name in _ID_COLUMNS)) for rows in frames)
-    stored = ids.selectExpr(*(f"coalesce(max({name}), 0) AS {name}" for name in _ID_COLUMNS)).first().asDict()
-    retired = store.marks.get(RETIRED_IDS, stored)
-    return Row(**{name: max(stored[name], retired[name]) for name in _ID_COLUMNS})
+    noted = store.marks.get(_HIGHEST_IDS, {"ids": {}, "folders": []})
+    unseen = [store.read_except(table, set(noted["folders"])) for table in tables.STORED_TABLES]
+    ids = union_all(rows.select(*(name for name in rows.columns if name in _ID_COLUMNS)) for rows in unseen)
+    highest = (f"coalesce(greatest(max({name}), {noted['ids'].get(name, 'NULL')}), 0) AS {name}" for name in _ID_COLUMNS)
+    return ids.selectExpr(*highest).first()
 
 
 def with_member_ids(enriched: DataFrame, records: DataFrame, member_ids: DataFrame) -> DataFrame:
@@ -62,6 +64,11 @@ class Update:
     def next_run_id(self) -> int:
         return self.highest.run_id + 1
 
+    def noted_ids(self) -> Changes:
+        """Remember the highest ids of this version, and the folders that they were taken from."""
+        folders = [folder for folders in self.store.folders.values() for folder in folders]
+        return Changes(marks={_HIGHEST_IDS: {"ids": self.highest.asDict(), "folders": folders}})
+
     def members(self, latest: DataFrame) -> tuple[DataFrame, Changes]:
         """Upsert the result of ``merges.latest_per_name``; also returns the names and ids that it touches.
 
@@ -90,19 +97,31 @@ class Update:
         merged = replace_by_key(self.store.links, stage(links), merges.LINK_KEY)
         return Changes(append={tables.SKILLS: unseen}, replace={tables.MEMBER_SKILLS: merged})
 
-    def personas(self, enriched: DataFrame, id_offset: int | None = None) -> Changes:
+    def personas(self, enriched: DataFrame, persona_id: Column | None = None) -> Changes:
         """Add the records' classifications and move the current flags. Superseded history is not rewritten.
 
-        A new row's id is its ``record_no`` plus ``id_offset``, by default the highest stored id.
+        Unless ``persona_id`` says otherwise, the new ids go on from the stored ones in record order.
         """
-        added = merges.classifications(enriched, self.highest.persona_id if id_offset is None else id_offset, self.now)
-        history = merges.extend_history(self.store.read_live(tables.MEMBER_PERSONAS), added)
-        return Changes(revise={tables.MEMBER_PERSONAS: history})
+        if persona_id is None:
+            persona_id = F.col("record_no") + self.highest.persona_id
+        added = merges.classifications(enriched, persona_id, self.now)
+        history = merges.extend_history(self.store.read(tables.MEMBER_PERSONAS, [tables.LIVE]), added)
+        return Changes(revise={tables.MEMBER_PERSONAS: ([tables.LIVE], history)})
 
     def log(self, enriched: DataFrame, stages: Sequence[str] = BOTH_STAGES) -> Changes:
         """Add one audit row per record and stage."""
         return Changes(append={tables.PROCESSING_LOG: merges.log_entries(enriched, stages, self.highest.log_id, self.now)})
 
+    def enrichments(
+        self, enriched: DataFrame, lowest_version: int, stages: Sequence[str], persona_id: Column | None = None
+    ) -> Changes:
+        """All that a run stores for its enriched records: personas, skills, links and audit rows."""
+        log = self.log(enriched, stages)
+        personas, links = side_by_side(
+            self.store.spark, lambda: self.personas(enriched, persona_id), lambda: self.links(enriched, lowest_version)
+        )
+        return personas | links | log | self.noted_ids()
+
     def ledger(self, tallies: DataFrame) -> Changes:
         """Complete the runs in ``tallies`` (``run_id, enriched, failed``)."""
         return Changes(replace={tables.ENRICHMENT_RUNS: merges.close_runs(self.store.runs, tallies)})

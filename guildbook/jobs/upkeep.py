@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildbook.jobs.updates import RETIRED_IDS, highest_ids
+from guildbook.functions.dates import resolve_now
+from guildbook.jobs.updates import Update
 from guildbook.operators import audits
 from guildbook.operators.joins import lookup, union_all
 from guildbook.parallelism import side_by_side
@@ -37,10 +38,10 @@ def purge_inactive(store: Store, cutoff: date) -> DataFrame:
     Earlier versions of the store keep their files.
     """
     inactive = F.col("last_active_date") < cutoff
-    leaving, retired = side_by_side(
+    leaving, noted_ids = side_by_side(
         store.spark,
         lambda: stage(store.members.where(inactive).select("member_id", "last_active_date")),
-        lambda: highest_ids(store).asDict(),
+        Update(store, resolve_now(None)).noted_ids,
     )
 
     def owned_rows(table: tables.Table, how: str) -> DataFrame:
@@ -49,7 +50,7 @@ def purge_inactive(store: Store, cutoff: date) -> DataFrame:
 
     kept = {table: owned_rows(table, "left_anti") for table in _OWNED_BY_MEMBER}
     kept[tables.MEMBERS] = store.members.where(~inactive.eqNullSafe(True))
-    store.commit(Changes(replace=kept, marks={RETIRED_IDS: retired}))
+    store.commit(Changes(replace=kept) | noted_ids)
 
     counts = list(_OWNED_BY_MEMBER.values())
     deleted = union_all(

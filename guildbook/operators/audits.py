@@ -8,6 +8,7 @@ from guildbook.operators.joins import lookup, union_all
 from guildbook.operators.merges import LINK_KEY
 from guildbook.operators.ordering import as_of_join, stretches
 from guildbook.operators.profiles import current_personas
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
 INTEGRITY_CHECKS = (
@@ -21,9 +22,9 @@ INTEGRITY_CHECKS = (
 )
 
 
-def is_logged(stage: str, status: str | None = None) -> Column:
+def is_logged(processing_stage: str, status: str | None = None) -> Column:
     """The audit row is of this stage and, if given, this status."""
-    in_stage = F.col("processing_stage") == stage
+    in_stage = F.col("processing_stage") == processing_stage
     return in_stage if status is None else in_stage & (F.col("status") == status)
 
 
@@ -96,12 +97,26 @@ def count_violations(violations: DataFrame) -> DataFrame:
 
 
 def logged_enrichments(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """Successes and errors logged per ``run_id``. The log names no run: a row counts for the last one begun."""
-    entries = log.where(is_logged(vocabulary.ENRICHMENT)).select("log_id", "logged_at", "status")
-    placed = as_of_join(entries, runs.selectExpr("run_id", "run_timestamp AS logged_at"), "logged_at", tie="run_id")
-    return placed.groupBy("matched.run_id").agg(
-        F.count_if(F.col("status") == vocabulary.SUCCESS).alias("logged_success"),
-        F.count_if(F.col("status") == vocabulary.ERROR).alias("logged_errors"),
+    """Successes and errors logged per ``run_id``. The log names no run: a row counts for the last one begun.
+
+    All rows of a minute in which no run begins belong to one run, so they are added up before they are placed.
+    """
+    starts = runs.selectExpr("run_id", "unix_micros(run_timestamp) AS time")
+    entries = log.where(is_logged(vocabulary.ENRICHMENT)).selectExpr("log_id", "status", "unix_micros(logged_at) AS time")
+    minute = "time - pmod(time, 60000000) AS minute"
+    divided = starts.selectExpr(minute, "true AS is_divided").distinct()
+    counts = (
+        lookup(entries.selectExpr("*", minute), divided, "minute", "left", spread_by="log_id")
+        .groupBy(F.expr("if(is_divided, time, minute) AS time"))
+        .agg(
+            F.count_if(F.col("status") == vocabulary.SUCCESS).alias("successes"),
+            F.count_if(F.col("status") == vocabulary.ERROR).alias("errors"),
+        )
+    )
+    return (
+        as_of_join(counts, starts, "time", tie="run_id")
+        .groupBy("matched.run_id")
+        .agg(F.sum("successes").alias("logged_success"), F.sum("errors").alias("logged_errors"))
     )
 
 
@@ -151,6 +166,8 @@ def failure_streaks(log: DataFrame, min_failures: int = 2) -> DataFrame:
     entries = log.where(is_logged(vocabulary.ENRICHMENT) & F.col("member_id").isNotNull()).select(
         "member_id", "log_id", "logged_at", "error_message", (F.col("status") == vocabulary.ERROR).alias("failed")
     )
+    troubled = stage(entries.where("failed").groupBy("member_id").count().where(F.col("count") >= min_failures))
+    entries = lookup(entries, troubled, "member_id", "left_semi", spread_by="log_id")
     return (
         stretches(entries, "member_id", ["log_id"], "failed")
         .where(F.col("failed") & (F.col("length") >= min_failures))

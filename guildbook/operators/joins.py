@@ -17,9 +17,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size for ``rows``: measured for a written table, and a high guess for the result of a join."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark's size is measured for a written table, and a very high guess for the result of a join.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup(
@@ -35,7 +39,7 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. If the facts are costly to compute,
     ``keys`` names cheaper rows with the same keys to draw the sample from.
     """
-    if estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
 
     salts = min(shuffle_width(facts), _MOST_SALTS)

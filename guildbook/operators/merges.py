@@ -112,10 +112,10 @@ def skill_links(enriched: DataFrame, dictionary: DataFrame, now: datetime) -> Da
     )
 
 
-def classifications(enriched: DataFrame, highest_id: int, now: datetime) -> DataFrame:
-    """One persona row, not yet flagged, per enriched record; the ids rise in record order."""
+def classifications(enriched: DataFrame, persona_id: Column, now: datetime) -> DataFrame:
+    """One persona row, not yet flagged, per enriched record."""
     return enriched.where(is_storable()).select(
-        (F.col("record_no") + highest_id).alias("persona_id"),
+        persona_id.alias("persona_id"),
         "member_id",
         F.col("persona").alias("persona_type"),
         "confidence_score",

@@ -1,15 +1,43 @@
 """The joins that most questions start from: members with their current persona and their skills."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildbook.operators.joins import lookup
+from guildbook.operators.joins import fits_broadcast, lookup
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
 _PERSONA_COLUMNS = ["persona_type", "confidence_score", "reasoning", "enrichment_version"]
 
 
-def current_personas(store: Store) -> DataFrame:
+@dataclass(frozen=True)
+class Cohort:
+    """The profile tables of a store, cut down to some of its members."""
+
+    members: DataFrame
+    flagged_personas: DataFrame
+    links: DataFrame
+    skills: DataFrame
+
+
+def narrowed(store: Store, candidates: DataFrame) -> Store | Cohort:
+    """Tables that hold at least the members in ``candidates``, for a search to apply its filters to.
+
+    If the candidates are few enough to broadcast, everyone else's rows are dropped as they are scanned,
+    and a selective search shuffles next to nothing. Otherwise, or if the store is small, it is used whole.
+    """
+    if fits_broadcast(store.members):
+        return store
+    ids = stage(candidates.select("member_id"))
+    if not fits_broadcast(ids):
+        return store
+    per_member = (store.members, store.flagged_personas, store.links)
+    return Cohort(*(rows.join(F.broadcast(ids), "member_id", "left_semi") for rows in per_member), store.skills)
+
+
+def current_personas(store: Store | Cohort) -> DataFrame:
     """One row per ``member_id`` with a persona flagged as current; of several, the last written."""
     return store.flagged_personas.groupBy("member_id").agg(
         F.expr("max(persona_id) AS persona_id"),
@@ -18,7 +46,7 @@ def current_personas(store: Store) -> DataFrame:
     )
 
 
-def classified_members(store: Store) -> DataFrame:
+def classified_members(store: Store | Cohort) -> DataFrame:
     """The stored members who have a current persona, with that persona."""
     return store.members.join(current_personas(store), "member_id")
 
@@ -39,13 +67,13 @@ def stored_skill_sets(store: Store) -> DataFrame:
     return skill_sets(store.links, store.skills).join(store.members.select("member_id"), "member_id")
 
 
-def with_skills(profiles: DataFrame, store: Store, per_version: bool = False) -> DataFrame:
+def with_skills(profiles: DataFrame, store: Store | Cohort, per_version: bool = False) -> DataFrame:
     """Add ``skills``, empty if there are none: those of all versions, or only of the profile's own version."""
     sets = skill_sets(store.links, store.skills, per_version)
     return profiles.join(sets, sets.columns[:-1], "left").withColumn("skills", F.expr("coalesce(skills, array())"))
 
 
-def with_skill_text(profiles: DataFrame, store: Store) -> DataFrame:
+def with_skill_text(profiles: DataFrame, store: Store | Cohort) -> DataFrame:
     """Add ``skills`` as text that names a skill once per version, and ``skill_count``, the names in it.
 
     Repeats are counted before the shuffle and spelled out only in the final text.

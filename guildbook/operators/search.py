@@ -11,8 +11,7 @@ from guildbook.functions import filters
 from guildbook.functions.dates import days_since, resolve_now, whole_days_since
 from guildbook.functions.ranking import ScoreWeights, ranking_score
 from guildbook.operators.ordering import with_position
-from guildbook.operators.profiles import classified_members, skill_sets, with_skill_text, with_skills
-from guildbook.sources.scratch import stage
+from guildbook.operators.profiles import Cohort, classified_members, narrowed, skill_sets, with_skill_text, with_skills
 from guildbook.sources.store import Store
 
 PROFILE = ["member_id", "member_name", "bio_or_comment", "last_active_date", "persona_type", "confidence_score"]
@@ -32,7 +31,10 @@ def with_ranking_score(profiles: DataFrame, now: datetime | None, weights: Score
 
 
 def scored_mentors(
-    store: Store, now: datetime | None = None, current_skills_only: bool = False, weights: ScoreWeights = ScoreWeights()
+    store: Store | Cohort,
+    now: datetime | None = None,
+    current_skills_only: bool = False,
+    weights: ScoreWeights = ScoreWeights(),
 ) -> DataFrame:
     """Every current mentor's profile with ``skills``, ``days_since_active`` and ``ranking_score``, unsorted."""
     mentors = classified_members(store).where(filters.has_persona(vocabulary.MENTOR, 0.0))
@@ -57,12 +59,15 @@ def find_mentors(
     accumulate over all enrichments unless ``current_skills_only`` is set.
     """
     now = resolve_now(now)
+    in_place = filters.mentions_place(filters.place_pattern(F.lit(location))) if location else F.lit(True)
+    is_recent = filters.active_since_day(F.lit(recency_days), now) if recency_days else F.lit(True)
+    if required_skills:
+        store = narrowed(store, _skill_matches(store, required_skills, match_all=True))
+    elif location or recency_days:
+        store = narrowed(store, store.members.where(is_recent & in_place))
+
     mentors = scored_mentors(store, now, current_skills_only, weights)
-    mentors = mentors.where(F.col("confidence_score") >= min_confidence)
-    if location:
-        mentors = mentors.where(filters.mentions_place(filters.place_pattern(F.lit(location))))
-    if recency_days:
-        mentors = mentors.where(filters.active_since_day(F.lit(recency_days), now))
+    mentors = mentors.where((F.col("confidence_score") >= min_confidence) & is_recent & in_place)
     if required_skills:
         mentors = mentors.where(filters.has_all_skills(filters.requested_skills(F.lit(list(required_skills)))))
     return with_position(mentors, best_first())
@@ -104,30 +109,36 @@ def mentor_leaderboard(
 def members_by_persona(store: Store, persona: str, limit: int = 10) -> DataFrame:
     """The most confidently classified members of one persona, with their skills. A negative limit means all."""
     order = [F.desc("confidence_score"), "member_id"]
-    members = classified_members(store).where(filters.has_persona(persona)).select(*PROFILE, "reasoning")
-    if limit < 0:
-        return with_position(with_skills(members, store), order)
-    chosen = stage(members.orderBy(*order).limit(limit))
-    skills = skill_sets(store.links.join(chosen, "member_id", "left_semi"), store.skills)
-    listed = chosen.join(skills, "member_id", "left").withColumn("skills", F.expr("coalesce(skills, array())"))
-    return with_position(listed, order)
 
+    def chosen(among: Store | Cohort) -> DataFrame:
+        members = classified_members(among).where(filters.has_persona(persona)).select(*PROFILE, "reasoning")
+        return members if limit < 0 else members.orderBy(*order).limit(limit)
 
-def requested_dictionary(store: Store, names: Sequence[str]) -> DataFrame:
+    cohort = narrowed(store, chosen(store))
+    return with_position(with_skills(chosen(cohort), cohort), order)
+
+
+def requested_dictionary(store: Store | Cohort, names: Sequence[str]) -> DataFrame:
     """The dictionary rows for the requested names, which are lower-cased but not trimmed."""
     return store.skills.where(F.col("skill_name").isin([name.lower() for name in names]))
 
 
+def _skill_matches(store: Store | Cohort, names: Sequence[str], match_all: bool) -> DataFrame:
+    """Each ``member_id`` with any or all of the requested skills, and the ``skills`` that matched."""
+    matches = skill_sets(store.links, requested_dictionary(store, names))
+    return matches.where(F.array_size("skills") == len({name.lower() for name in names})) if match_all else matches
+
+
 def members_by_skills(store: Store, skills: Sequence[str], match_all: bool = True) -> DataFrame:
     """The classified members with all, or any, of the skills, listing only the skills that matched.
 
     With ``match_all`` the most confident come first; otherwise those with most ``matching_skills``.
     """
-    matches = skill_sets(store.links, requested_dictionary(store, skills))
-    found = classified_members(store).select(*PROFILE).join(matches, "member_id")
+    cohort = narrowed(store, _skill_matches(store, skills, match_all))
+    found = classified_members(cohort).select(*PROFILE).join(_skill_matches(cohort, skills, match_all), "member_id")
     order = [F.desc("confidence_score"), "member_id"]
     if match_all:
-        return with_position(found.where(F.array_size("skills") == len({name.lower() for name in skills})), order)
+        return with_position(found, order)
     counted = found.withColumn("matching_skills", F.array_size("skills").cast("bigint"))
     return with_position(counted, [F.desc("matching_skills"), *order])
 

@@ -1,6 +1,8 @@
 """Small-file helpers on whichever Hadoop file system a path names (HDFS, object store or local disk)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +30,23 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"No such file or folder: {path}")
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries."""
+    fs, location = _locate(spark, folder)
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(location))
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name in ``parent``, and remove that folder alone on leaving."""
+    fs, location = _locate(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
+    fs.mkdirs(location)
+    try:
+        yield location.toString()
+    finally:
+        fs.delete(location, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     fs, location = _locate(spark, path)

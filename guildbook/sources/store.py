@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
@@ -20,22 +21,19 @@ from guildbook.sources import filesystem, tables
 from guildbook.sources.json_files import read_json, write_json
 from guildbook.sources.tables import Table
 
-_SETTLED = "settled=true"
-_LIVE = "settled=false"
-
 
 @dataclass(frozen=True)
 class Changes:
     """What one commit does.
 
-    ``append`` adds rows, ``replace`` swaps whole tables, and ``revise`` swaps only the rows that
-    ``Store.read_live`` returns. ``marks`` are small notes of progress, published with the rows,
-    by which a restarted job knows what it has already done.
+    ``append`` adds rows and ``replace`` swaps whole tables. ``revise`` names some parts of a table and
+    swaps only what ``Store.read`` returns for them. ``marks`` are small notes of progress, published
+    with the rows, by which a restarted job knows what it has already done.
     """
 
     append: dict[Table, DataFrame] = field(default_factory=dict)
     replace: dict[Table, DataFrame] = field(default_factory=dict)
-    revise: dict[Table, DataFrame] = field(default_factory=dict)
+    revise: dict[Table, tuple[Collection[str], DataFrame]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
     def __or__(self, other: Changes) -> Changes:
@@ -73,13 +71,13 @@ class Store:
             raise FileNotFoundError(f"No store at {path}")
         return cls(spark, path, 0, {table.name: [table.path_in(".")] for table in present}, {})
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of a table."""
-        return self._load(table, self.folders.get(table.name, []))
+    def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows of a table, or those in some of its parts. Imported rows, not yet in parts, are always included."""
+        return self._load(table, [folder for folder in self.folders.get(table.name, []) if _may_hold(folder, parts)])
 
-    def read_live(self, table: Table) -> DataFrame:
-        """The rows of a table, less those already set apart as settled."""
-        return self._load(table, [name for name in self.folders.get(table.name, []) if not name.endswith(_SETTLED)])
+    def read_except(self, table: Table, known_folders: Collection[str]) -> DataFrame:
+        """The rows of a table that lie outside the given ``folders``, which were taken from an earlier version."""
+        return self._load(table, [folder for folder in self.folders.get(table.name, []) if folder not in known_folders])
 
     @property
     def members(self) -> DataFrame:
@@ -100,7 +98,7 @@ class Store:
     @property
     def flagged_personas(self) -> DataFrame:
         """The persona rows flagged as current, read without opening the superseded history."""
-        return self.read_live(tables.MEMBER_PERSONAS).where("is_current")
+        return self.read(tables.MEMBER_PERSONAS, [tables.LIVE]).where("is_current")
 
     @property
     def runs(self) -> DataFrame:
@@ -118,9 +116,10 @@ class Store:
         folders = dict(self.folders)
         for table in changes.replace:
             folders[table.name] = []
-        for table in changes.revise:
-            folders[table.name] = [name for name in folders.get(table.name, []) if name.endswith(_SETTLED)]
-        outputs = [*changes.replace.items(), *changes.revise.items(), *changes.append.items()]
+        outputs = [*changes.replace.items(), *changes.append.items()]
+        for table, (parts, rows) in changes.revise.items():
+            folders[table.name] = [folder for folder in folders.get(table.name, []) if not _may_hold(folder, parts)]
+            outputs.append((table, rows))
         written = side_by_side(self.spark, *(partial(self._write, table, rows) for table, rows in outputs))
         for (table, _), new_folders in zip(outputs, written):
             folders[table.name] = folders.get(table.name, []) + new_folders
@@ -144,16 +143,14 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"./{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows = table.conform(rows)
-        if table.settled_when:
-            rows = rows.withColumn("settled", F.expr(table.settled_when))
-            rows.write.partitionBy("settled").parquet(self._locate(folder))
-            parts = (f"{folder}/{_SETTLED}", f"{folder}/{_LIVE}")
-            return [part for part in parts if filesystem.exists(self.spark, self._locate(part))]
+        path, rows = self._locate(folder), table.conform(rows)
+        if table.part:
+            rows.withColumn("part", F.expr(table.part)).write.partitionBy("part").parquet(path)
+            return [f"{folder}/{name}" for name in filesystem.names_in(self.spark, path) if name.startswith("part=")]
         if table.format == "json":
-            write_json(rows, self._locate(folder))
+            write_json(rows, path)
         else:
-            rows.write.parquet(self._locate(folder))
+            rows.write.parquet(path)
         return [folder]
 
     def _publish(self) -> Store:
@@ -162,6 +159,11 @@ class Store:
         return self
 
 
+def _may_hold(folder: str, parts: Collection[str] | None) -> bool:
+    name = folder.rpartition("/")[2]
+    return parts is None or not name.startswith("part=") or name.removeprefix("part=") in parts
+
+
 def _version_file(path: str, version: int) -> str:
     return f"{path}/_versions/{version:08d}.json"
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 class Table:
     """A table's name, its columns with their SQL types, and how it is laid out on disk.
 
-    ``settled_when`` is a SQL condition for rows that will never change again. The store keeps
-    such rows apart, so that updates and reads of the live rows need not touch them.
+    ``part`` is a SQL expression by which the store partitions the table, so that a job can read and
+    rewrite some parts without touching the others.
     """
 
     name: str
     columns: dict[str, str]
     format: str = "parquet"
-    settled_when: str | None = None
+    part: str | None = None
 
     @property
     def schema(self) -> str:
@@ -134,6 +134,8 @@ MEMBER_SKILLS = Table(
         "created_at": "timestamp",
     },
 )
+# The part of the persona history that can still change: all rows that have not been superseded.
+LIVE = "live"
 MEMBER_PERSONAS = Table(
     "member_personas",
     {
@@ -146,7 +148,7 @@ MEMBER_PERSONAS = Table(
         "is_current": "boolean",
         "created_at": "timestamp",
     },
-    settled_when="is_current IS FALSE",
+    part=f"if(is_current IS FALSE, 'superseded', '{LIVE}')",
 )
 ENRICHMENT_RUNS = Table(
     "enrichment_runs",

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.ingest import with_verdict, write_judged_rows
-from guildbook.jobs.updates import Update, in_record_order, with_member_ids
+from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, with_member_ids
 from guildbook.operators import cleaning, merges
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.joins import replace_by_key, union_all
@@ -67,7 +67,7 @@ def upsert_members(profiles: DataFrame, store_path: str, now: datetime | None =
     def apply_batch(store: Store, batch: DataFrame) -> Changes:
         update = Update(store, resolve_now(now))
         _, changes = _merge_members(update, cleaning.clean_profiles(batch, update.now))
-        return changes | _quarantine(batch)
+        return changes | _quarantine(batch) | update.noted_ids()
 
     return into_store(profiles, store_path, "members", apply_batch)
 
@@ -94,22 +94,17 @@ def enrich_profiles(
 
 
 def _run(update: Update, records: DataFrame, enricher: Enricher) -> Changes:
-    spark, run_id = records.sparkSession, update.next_run_id
+    run_id = update.next_run_id
     enriched, (member_ids, member_changes) = side_by_side(
-        spark,
+        records.sparkSession,
         lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment")),
         lambda: _merge_members(update, records),
     )
     enriched = in_record_order(with_member_ids(enriched, records, member_ids), run_id)
     tallies = enriched.groupBy(F.col("enrichment_version").alias("run_id")).agg(*merges.outcome_tallies())
     opened = merges.opened_runs(tallies.select("run_id"), enricher.model.name, enricher.prompt.version, update.now)
-    personas, links = side_by_side(
-        spark,
-        lambda: update.personas(enriched.withColumn("record_no", F.col("record_id")), id_offset=0),
-        lambda: update.links(enriched, run_id),
-    )
     ledger = Changes(append={tables.ENRICHMENT_RUNS: merges.close_runs(opened, tallies)})
-    return member_changes | personas | links | update.log(enriched) | ledger
+    return member_changes | update.enrichments(enriched, run_id, BOTH_STAGES, persona_id=F.col("record_id")) | ledger
 
 
 def _quarantine(profiles: DataFrame) -> Changes:

@@ -16,6 +16,9 @@ from guildbook.sources.store import Changes, Store
 from guildbook.sources.tables import Table
 from guildbook.streaming.sink import into_store
 
+_MICROSECOND = timedelta(microseconds=1)
+_PERIOD_MICROS = timedelta(days=30) // _MICROSECOND
+
 DAILY_ERROR_RATES = Table(
     "daily_error_rates",
     {"log_date": "date", "processing_stage": "string", "log_rows": "bigint", "errors": "bigint", "error_rate": "double"},
@@ -31,7 +34,11 @@ REVIEW_QUEUE = Table(
     },
 )
 _LOG_ENTRY = {"log_id": "bigint", "member_id": "bigint", "logged_micros": "bigint"}
-ENRICHMENT_LAG = Table("enrichment_lag", _LOG_ENTRY | {"enrichment_status": "string", "lag_micros": "bigint"})
+ENRICHMENT_LAG = Table(
+    "enrichment_lag",
+    _LOG_ENTRY | {"enrichment_status": "string", "lag_micros": "bigint"},
+    part=f"(logged_micros - pmod(logged_micros, {_PERIOD_MICROS})) DIV {_PERIOD_MICROS}",
+)
 _ENRICHMENTS_SEEN = Table("enrichments_seen", _LOG_ENTRY | {"status": "string"})
 RATE_LIMIT_BURSTS = Table(
     "rate_limit_bursts",
@@ -44,8 +51,6 @@ RATE_LIMIT_BURSTS = Table(
     },
 )
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def error_rates(log: DataFrame, store_path: str) -> DataStreamWriter:
     """Keep ``DAILY_ERROR_RATES`` up to date. The state is one row per UTC day and stage."""
@@ -80,7 +85,8 @@ def review_queue(personas: DataFrame, store_path: str, threshold: float = vocabu
 def enrichment_lag(log: DataFrame, store_path: str, within: timedelta = timedelta(hours=1)) -> DataStreamWriter:
     """Keep in ``ENRICHMENT_LAG`` every loaded record with the member's next enrichment, if that came soon enough.
 
-    Either row may arrive first. A batch matches again only the records in the stretch of time it touches.
+    Either row may arrive first. A batch matches again only the records in the stretch of time that it
+    touches, and rewrites only the periods of the table that they lie in.
     """
     reach = within // _MICROSECOND
     is_load = is_logged(vocabulary.INGESTION, vocabulary.SUCCESS)
@@ -92,7 +98,8 @@ def enrichment_lag(log: DataFrame, store_path: str, within: timedelta = timedelt
         earliest, latest = batch.agg(F.min("logged_micros"), F.max("logged_micros")).first()
         if earliest is None:
             return Changes()
-        time, stored = F.col("logged_micros"), store.read(ENRICHMENT_LAG)
+        periods = [str(period) for period in range((earliest - reach) // _PERIOD_MICROS, latest // _PERIOD_MICROS + 1)]
+        time, stored = F.col("logged_micros"), store.read(ENRICHMENT_LAG, periods)
         reopened = time.between(earliest - reach, latest)
         loads = stored.where(reopened).select(*_LOG_ENTRY).union(batch.where("is_load").select(*_LOG_ENTRY))
         arrived = _ENRICHMENTS_SEEN.conform(batch.where("NOT is_load"))
@@ -102,7 +109,7 @@ def enrichment_lag(log: DataFrame, store_path: str, within: timedelta = timedelt
             *_LOG_ENTRY, F.when(lag <= reach, F.col("matched.status")), F.when(lag <= reach, lag)
         )
         lags = stored.where(~reopened).union(matched)
-        return Changes(append={_ENRICHMENTS_SEEN: arrived}, replace={ENRICHMENT_LAG: lags})
+        return Changes(append={_ENRICHMENTS_SEEN: arrived}, revise={ENRICHMENT_LAG: (periods, lags)})
 
     return into_store(entries, store_path, "enrichment_lag", apply_batch)
 

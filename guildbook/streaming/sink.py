@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.sources import filesystem
-from guildbook.sources.scratch import scratch_path
+from guildbook.sources.scratch import scratch_path, temporary_scratch
 from guildbook.sources.store import Changes, Store
 from guildbook.sources.tables import Table
 
@@ -37,6 +37,7 @@ def into_store(
     spark = stream.sparkSession
     mark = f"stream:{name}"
 
+    @temporary_scratch(spark)
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         # Written first, so that stateful operators run once per batch, even one that is then skipped.
         path = scratch_path(spark, name)

@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from guildbook.sources import scratch, tables
+from guildbook.parallelism import side_by_side
+from guildbook.sources import filesystem, scratch, tables
 from guildbook.sources.store import Changes, Store
 from tests.support import at, frame, tuples_of
 
@@ -58,19 +59,28 @@ def test_a_copy_changes_on_its_own(spark, store, tmp_path):
 def test_superseded_personas_are_neither_read_nor_rewritten(spark, store):
     def personas(*flags: tuple[int, bool | None]):
         rows = [(key, 1, "Passive", 0.5, None, 1, flag, at("2025-01-01")) for key, flag in flags]
-        return Changes(revise={tables.MEMBER_PERSONAS: frame(spark, tables.MEMBER_PERSONAS, rows)})
+        return Changes(revise={tables.MEMBER_PERSONAS: ([tables.LIVE], frame(spark, tables.MEMBER_PERSONAS, rows))})
 
     first = store.commit(personas((1, False), (2, True), (3, None)))
-    assert tuples_of(first.read_live(tables.MEMBER_PERSONAS), "persona_id") == [(2,), (3,)]
+    assert tuples_of(first.read(tables.MEMBER_PERSONAS, [tables.LIVE]), "persona_id") == [(2,), (3,)]
     second = first.commit(personas((2, False), (3, False), (4, True)))
     assert tuples_of(second.personas, "persona_id", "is_current") == [(1, False), (2, False), (3, False), (4, True)]
-    assert all("settled=false" in file for file in second.flagged_personas.inputFiles())
+    assert all("part=live" in file for file in second.flagged_personas.inputFiles())
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in scratch.stage(spark.range(1)).inputFiles())
 
 
+def test_temporary_scratch_removes_only_what_was_made_inside_it(spark, tmp_path):
+    kept = [scratch.stage(spark.range(1))]
+    with scratch.temporary_scratch(spark):
+        (files,) = side_by_side(spark, lambda: scratch.stage(spark.range(1)).inputFiles())
+        kept.append(scratch.stage(spark.range(1), str(tmp_path / "output")))
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert [rows.count() for rows in kept] == [1, 1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
