@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from guildbook.functions.text import WHITE_SPACE_RUN, strip
+from guildbook.functions.text import SPACE
 
 # The ways members type a date, in the order in which they are tried.
 DATE_FORMATS = ("%Y-%m-%d", "%d/%m/%y", "%Y/%m/%d", "%d-%m-%Y", "%Y.%m.%d", "%b %d %Y", "%d-%m-%y")
@@ -19,7 +19,7 @@ _FIELD_PATTERNS = {
     "%m": "([0-9]{1,2})",
     "%b": "([A-Za-z]{3})",
     "%d": "([0-9]{1,2})",
-    " ": WHITE_SPACE_RUN,
+    " ": f"{SPACE}++",
 }
 _FIRST_SHORT_YEAR_OF_1900S = "69"
 _SECONDS_PER_DAY = 86_400
@@ -32,18 +32,22 @@ def normalize_date(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Colum
     Spark's own date patterns are too lenient for this (they read ``75`` as 2075 and accept
     year 0000), so each format becomes a regular expression that rewrites the cell to ISO form.
     """
-    text = strip(cell)
-    return F.coalesce(*(_read_as(text, date_format) for date_format in formats))
+    return F.coalesce(*(_read_as(cell, date_format) for date_format in formats))
 
 
-def _read_as(text: Column, date_format: str) -> Column:
+def _read_as(cell: Column, date_format: str) -> Column:
     tokens = re.findall("%.|.", date_format)
-    pattern = r"\A" + "".join(_FIELD_PATTERNS.get(token, re.escape(token)) for token in tokens) + r"\z"
-    names = [token for token in tokens if token.startswith("%")]
-    field = {name: F.regexp_extract(text, pattern, group) for group, name in enumerate(names, start=1)}
-    year = field["%Y"] if "%Y" in field else _with_century(field["%y"])
-    month = field["%m"] if "%m" in field else F.find_in_set(F.lower(field["%b"]), F.lit(_MONTHS)).cast("string")
-    return F.when(text.rlike(pattern), F.concat_ws("-", year, month, field["%d"]).try_cast("date"))
+    shape = "".join(_FIELD_PATTERNS.get(token, re.escape(token)) for token in tokens)
+    pattern = rf"\A{SPACE}*+{shape}{SPACE}*+\z"
+    group = {token: number for number, token in enumerate(re.findall("%.", date_format), start=1)}
+    if "%Y" in group and "%m" in group:
+        iso = F.regexp_replace(cell, pattern, f"${group['%Y']}-${group['%m']}-${group['%d']}")
+    else:
+        field = {token: F.regexp_extract(cell, pattern, number) for token, number in group.items()}
+        year = field["%Y"] if "%Y" in field else _with_century(field["%y"])
+        month = field["%m"] if "%m" in field else F.find_in_set(F.lower(field["%b"]), F.lit(_MONTHS)).cast("string")
+        iso = F.concat_ws("-", year, month, field["%d"])
+    return F.when(cell.rlike(pattern), iso.try_cast("date"))
 
 
 def _with_century(short_year: Column) -> Column:

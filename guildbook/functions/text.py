@@ -26,11 +26,12 @@ MISSING_TOKENS = (
     "null",
 )
 
-# Unicode white space, the last of which is U+3000, and the separators U+001C to U+001F.
+# Unicode white space, which ends at U+3000, and the separators U+001C to U+001F: spelled out, and as a pattern.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-WHITE_SPACE_RUN = f"[{WHITE_SPACE}]+"
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+_PLAIN_WORDS = r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z"
 _CASED_LETTERS = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 
 
@@ -47,12 +48,12 @@ def strip(text: Column) -> Column:
 def normalize_name(name: Column) -> Column:
     """The one spelling that identifies a member: single spaces, and a capital after every uncased character.
 
-    ``initcap`` capitalises only after a space. So the real spaces are parked as tabs while each
-    run of letters gets a temporary space of its own, which turns ``o'neil`` into ``O'Neil``.
+    ``initcap`` capitalises only after a space, which will do for plain words. In other names the real spaces
+    are parked as tabs while each run of letters gets a space of its own, which turns ``o'neil`` into ``O'Neil``.
     """
-    parked = F.regexp_replace(strip(name), WHITE_SPACE_RUN, "\t")
+    parked = F.regexp_replace(strip(name), f"{SPACE}+", "\t")
     capitalised = F.initcap(F.regexp_replace(parked, _CASED_LETTERS, " $0"))
-    return F.translate(capitalised, "\t ", " ")
+    return F.when(name.rlike(_PLAIN_WORDS), F.initcap(name)).otherwise(F.translate(capitalised, "\t ", " "))
 
 
 def normalize_skill(skill: Column) -> Column:
