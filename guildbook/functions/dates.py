@@ -27,31 +27,25 @@ MICROS_PER_SECOND = 1_000_000
 
 
 def normalize_date(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The day named by the first format that fits the whole trimmed cell, else null.
+    """The day that the trimmed cell names in the first format whose shape it has; null if there is no such day.
 
-    Spark's own date patterns are too lenient for this (they read ``75`` as 2075 and accept
-    year 0000), so each format becomes a regular expression that rewrites the cell to ISO form.
+    Spark's own date patterns are too lenient for this (they read ``75`` as 2075 and accept year 0000),
+    so one regular expression for all formats picks out the year, month and day.
     """
-    return F.coalesce(*(_read_as(cell, date_format) for date_format in formats))
-
-
-def _read_as(cell: Column, date_format: str) -> Column:
-    tokens = re.findall("%.|.", date_format)
-    shape = "".join(_FIELD_PATTERNS.get(token, re.escape(token)) for token in tokens)
-    pattern = rf"\A{SPACE}*+{shape}{SPACE}*+\z"
-    group = {token: number for number, token in enumerate(re.findall("%.", date_format), start=1)}
-    if "%Y" in group and "%m" in group:
-        iso = F.regexp_replace(cell, pattern, f"${group['%Y']}-${group['%m']}-${group['%d']}")
-    else:
-        field = {token: F.regexp_extract(cell, pattern, number) for token, number in group.items()}
-        year = field["%Y"] if "%Y" in field else _with_century(field["%y"])
-        month = field["%m"] if "%m" in field else F.find_in_set(F.lower(field["%b"]), F.lit(_MONTHS)).cast("string")
-        iso = F.concat_ws("-", year, month, field["%d"])
-    return F.when(cell.rlike(pattern), iso.try_cast("date"))
-
-
-def _with_century(short_year: Column) -> Column:
-    return F.concat(F.when(short_year >= _FIRST_SHORT_YEAR_OF_1900S, "19").otherwise("20"), short_year)
+    typed = _year_month_day(cell, formats)
+    year, month, day = typed[0], typed[1], typed[2]
+    century = F.when(F.length(year) != 2, "").when(year >= _FIRST_SHORT_YEAR_OF_1900S, "19").otherwise("20")
+    month = F.when(F.length(month) == 3, F.find_in_set(F.lower(month), F.lit(_MONTHS)).cast("string")).otherwise(month)
+    return F.concat_ws("-", F.concat(century, year), month, day).try_cast("date")
+
+
+def _year_month_day(cell: Column, formats: Sequence[str]) -> Column:
+    """The three fields as typed. The groups of the formats that do not fit are empty, and so are all if none fits."""
+    shapes = (re.sub("%.|.", lambda token: _FIELD_PATTERNS.get(token[0], re.escape(token[0])), form) for form in formats)
+    pattern = rf"(?s)\A(?:{SPACE}*+(?:{'|'.join(shapes)}){SPACE}*+|.*)\z"
+    groups = list(enumerate(re.findall("%(.)", "".join(formats)), start=1))
+    fields = ("".join(f"${number}" for number, letter in groups if letter in letters) for letters in ("Yy", "mb", "d"))
+    return F.split(F.regexp_replace(cell, pattern, "-".join(fields)), "-")
 
 
 def resolve_now(now: datetime | None) -> datetime:
