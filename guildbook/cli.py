@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from guildbook import vocabulary
 from guildbook.jobs import exports, ingest, runs, upkeep
 from guildbook.models import DEFAULT_PROMPT, CallPolicy, KeywordModel, ModelUnavailable, ReplayModel, hosted_model
+from guildbook.models.base import LIVE_WAVE_SIZE
 from guildbook.models.prompt import prompt_from_file
 from guildbook.operators import csv_records, profiles, search, statistics
 from guildbook.operators.enrichment import Enricher
@@ -55,7 +56,9 @@ def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
     else:
         model = hosted_model(*args.hosted) if args.hosted else KeywordModel()
     prompt = prompt_from_file(spark, args.prompt) if args.prompt else DEFAULT_PROMPT
-    return Enricher(model, prompt, CallPolicy(attempts=args.attempts, pause=args.pause, workers=args.workers))
+    wave_size = LIVE_WAVE_SIZE if args.hosted else None
+    policy = CallPolicy(attempts=args.attempts, pause=args.pause, workers=args.workers, wave_size=wave_size)
+    return Enricher(model, prompt, policy)
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -63,6 +66,12 @@ def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     return csv_records.check_columns(csv_records.split_files(read_uploads(spark, args.input)))
 
 
+def _preflight(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make sure that the prompt loads and the model answers, and list the files that a run would stumble on."""
+    _enricher(spark, args).model.check()
+    return _check(spark, args).where("status != 'ok'")
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean CSV files into a folder of records, rejects and unreadable files."""
     ingest.ingest_csv(spark, args.input, args.folder, args.now)
@@ -170,6 +179,7 @@ def _parser() -> ArgumentParser:
         return sub
 
     command(_check, "input")
+    with_model(command(_preflight, "input"))
     command(_ingest, "input", "folder")
     with_model(command(_run, "input", "store")).add_argument("--load-key", help="skip the load if a run used this key")
     with_model(command(_resume, "store"))

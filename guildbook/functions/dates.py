@@ -41,7 +41,9 @@ def normalize_date(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Colum
 
 def _year_month_day(cell: Column, formats: Sequence[str]) -> Column:
     """The three fields as typed. The groups of the formats that do not fit are empty, and so are all if none fits."""
-    shapes = (re.sub("%.|.", lambda token: _FIELD_PATTERNS.get(token[0], re.escape(token[0])), form) for form in formats)
+    shapes = (
+        re.sub("%.|.", lambda token: _FIELD_PATTERNS.get(token[0], re.escape(token[0])), form) for form in formats
+    )
     pattern = rf"(?s)\A(?:{SPACE}*+(?:{'|'.join(shapes)}){SPACE}*+|.*)\z"
     groups = list(enumerate(re.findall("%(.)", "".join(formats)), start=1))
     fields = ("".join(f"${number}" for number, letter in groups if letter in letters) for letters in ("Yy", "mb", "d"))

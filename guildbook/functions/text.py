@@ -1,5 +1,7 @@
 """Cleaning of typed text: missing cells, white space, member names and skill names."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,9 +37,9 @@ _PLAIN_WORDS = r"\A[A-Za-z]++(?: [A-Za-z]++)*+\z"
 _CASED_LETTERS = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]+"
 
 
-def value_of(cell: Column) -> Column:
+def value_of(cell: Column, missing_tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """The cell, or null if it is exactly one of the missing tokens."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+    return F.when(~cell.isin(*missing_tokens), cell)
 
 
 def strip(text: Column) -> Column:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from guildbook.models import DEFAULT_PROMPT, CallPolicy, Model, Prompt
+from guildbook.models.base import LIVE_WAVE_SIZE
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.merges import is_storable
 from guildbook.sources.scratch import stage
 
-PACED = CallPolicy(pause=1.0)
+PACED = CallPolicy(pause=1.0, wave_size=LIVE_WAVE_SIZE)
 
 
 def enrich_batch(

@@ -1,14 +1,16 @@
 """Apply submitted profiles to the store one table at a time, as when a table is backfilled or rebuilt.
 
-Each job takes the clean records of ``cleaning.clean_profiles``. Members and skills that the table
+``records`` are the clean records of ``cleaning.clean_profiles``. Members and skills that the table
 points to are written with it, so no id is left dangling.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from guildbook.functions.dates import resolve_now
+from guildbook.functions.text import normalize_skill
 from guildbook.jobs.updates import Update, in_record_order, with_member_ids
 from guildbook.operators import merges
 from guildbook.operators.enrichment import Enricher
@@ -29,11 +31,18 @@ def load_members(store: Store, records: DataFrame, now: datetime | None = None)
     return store.commit(changes)
 
 
+def add_skills(store: Store, skills: DataFrame, now: datetime | None = None) -> Store:
+    """Add rows with a ``skill_name`` and optionally a ``category`` to the dictionary. Stored skills never change."""
+    names = skills.withColumn("skill_name", normalize_skill(F.col("skill_name"))).where("skill_name != ''")
+    _, changes = Update(store, resolve_now(now)).skills(names)
+    return store.commit(changes)
+
+
 def extend_dictionary(store: Store, records: DataFrame, enricher: Enricher, now: datetime | None = None) -> Store:
-    """Add the skill names that enrichment finds for the first time. Stored skills never change."""
+    """Add the skill names that enrichment finds for the first time."""
     enricher.model.check()
     enriched = enricher.enrich(records.select("record_id", "bio_or_comment"))
-    return store.commit(Update(store, resolve_now(now)).skills(enriched))
+    return add_skills(store, merges.skill_mentions(enriched), now)
 
 
 def append_history(store: Store, records: DataFrame, enricher: Enricher, now: datetime | None = None) -> Store:

@@ -34,8 +34,8 @@ def highest_ids(store: Store) -> Row:
     noted = store.marks.get(_HIGHEST_IDS, {"ids": {}, "folders": []})
     unseen = [store.read_except(table, set(noted["folders"])) for table in tables.STORED_TABLES]
     ids = union_all(rows.select(*(name for name in rows.columns if name in _ID_COLUMNS)) for rows in unseen)
-    highest = (f"coalesce(greatest(max({name}), {noted['ids'].get(name, 'NULL')}), 0) AS {name}" for name in _ID_COLUMNS)
-    return ids.selectExpr(*highest).first()
+    highest = (F.greatest(F.max(name), F.lit(noted["ids"].get(name))).alias(name) for name in _ID_COLUMNS)
+    return ids.agg(*highest).fillna(0).first()
 
 
 def with_member_ids(enriched: DataFrame, records: DataFrame, member_ids: DataFrame) -> DataFrame:
@@ -79,10 +79,10 @@ class Update:
         untouched = self.store.members.join(ids, "member_id", "left_anti")
         return ids, Changes(replace={tables.MEMBERS: untouched.unionByName(touched)})
 
-    def skills(self, enriched: DataFrame) -> Changes:
-        """Add the skill names that the dictionary lacks."""
-        unseen = merges.unseen_skills(self.store.skills, enriched, self.highest.skill_id, self.now)
-        return Changes(append={tables.SKILLS: unseen})
+    def skills(self, mentions: DataFrame) -> tuple[DataFrame, Changes]:
+        """Add the mentioned skill names that the dictionary lacks; also returns the extended dictionary."""
+        unseen = stage(merges.unseen_skills(self.store.skills, mentions, self.highest.skill_id, self.now))
+        return self.store.skills.unionByName(unseen), Changes(append={tables.SKILLS: unseen})
 
     def links(self, enriched: DataFrame, lowest_version: int) -> Changes:
         """Add the records' skill links and any new skills.
@@ -90,12 +90,12 @@ class Update:
         The links of a new version are appended. The table is rewritten only if stored links may
         share a version with the records, of which ``lowest_version`` is the lowest.
         """
-        unseen = stage(merges.unseen_skills(self.store.skills, enriched, self.highest.skill_id, self.now))
-        links = merges.skill_links(enriched, self.store.skills.unionByName(unseen), self.now)
+        dictionary, new_skills = self.skills(merges.skill_mentions(enriched))
+        links = merges.skill_links(enriched, dictionary, self.now)
         if lowest_version > self.highest.enrichment_version:
-            return Changes(append={tables.SKILLS: unseen, tables.MEMBER_SKILLS: links})
+            return new_skills | Changes(append={tables.MEMBER_SKILLS: links})
         merged = replace_by_key(self.store.links, stage(links), merges.LINK_KEY)
-        return Changes(append={tables.SKILLS: unseen}, replace={tables.MEMBER_SKILLS: merged})
+        return new_skills | Changes(replace={tables.MEMBER_SKILLS: merged})
 
     def personas(self, enriched: DataFrame, persona_id: Column | None = None) -> Changes:
         """Add the records' classifications and move the current flags. Superseded history is not rewritten.
@@ -110,7 +110,8 @@ class Update:
 
     def log(self, enriched: DataFrame, stages: Sequence[str] = BOTH_STAGES) -> Changes:
         """Add one audit row per record and stage."""
-        return Changes(append={tables.PROCESSING_LOG: merges.log_entries(enriched, stages, self.highest.log_id, self.now)})
+        entries = merges.log_entries(enriched, stages, self.highest.log_id, self.now)
+        return Changes(append={tables.PROCESSING_LOG: entries})
 
     def enrichments(
         self, enriched: DataFrame, lowest_version: int, stages: Sequence[str], persona_id: Column | None = None

@@ -15,6 +15,8 @@ from guildbook.sources.scratch import checkpoint
 from guildbook.sources.store import Store
 
 _HASHED_TERMS = 1 << 15
+# Later digits depend on the order in which tasks happen to finish.
+_DIGITS = 6
 _TRAINING_ROW = "label IS NOT NULL AND NOT held_out"
 
 
@@ -50,7 +52,7 @@ def _classify(examples: DataFrame, model_path: str) -> DataFrame:
     return classifier.transform(features.transform(examples)).select(
         *examples.drop("terms").columns,
         F.get(F.lit(classes.labels), F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("probability"),
+        F.round(F.array_max(vector_to_array("probability")), _DIGITS).alias("probability"),
     )
 
 
@@ -67,6 +69,6 @@ def learn_confidence(store: Store) -> DataFrame:
     else:
         regression = LinearRegression(solver="l-bfgs", maxIter=20, regParam=0.002, standardization=False)
         scored = regression.fit(training).transform(examples)
-        scored = scored.withColumn("predicted", F.expr("least(1D, greatest(0D, prediction))"))
+        scored = scored.withColumn("predicted", F.round(F.expr("least(1D, greatest(0D, prediction))"), _DIGITS))
     likely_review = F.col("predicted") < vocabulary.REVIEW_THRESHOLD
     return scored.select("member_id", "held_out", "label", "predicted", likely_review.alias("likely_review"))

@@ -43,36 +43,37 @@ def recommend_skills(sets: DataFrame, per_member: int = 5, min_confidence: float
     rule, so they fill the places that the rules leave open.
     """
     sets = checkpoint(sets)
+    skills = stage(with_position(skill_holders(sets), [F.desc("holders"), "skill_name"], "rank"))
     # The member's own skills may be the most popular ones, so that many more ranks are asked for.
     ranks = f"transform(sequence(1, array_size(skills) + {per_member}), rank -> 'rank ' || rank)"
     triggers = sets.repartition(shuffle_width(sets), "member_id").selectExpr(
         "member_id", f"explode(transform(skills, name -> 'skill ' || name) || {ranks}) AS trigger"
     )
     scored = (
-        lookup(triggers, _rules(sets, min_confidence), "trigger", spread_by="member_id")
-        .groupBy("member_id", "skill_name")
+        lookup(triggers, _rules(sets, skills, min_confidence), "trigger", spread_by="member_id")
+        .groupBy("member_id", "rank")
         .agg(F.sum("points").alias("points"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")
     )
-    best = top_per_key(scored, ["member_id"], [F.desc("points"), "skill_name"], per_member)
-    return best.selectExpr("member_id", "position", "skill_name", f"points / {_POINTS} AS score")
+    best = top_per_key(scored, ["member_id"], [F.desc("points"), "rank"], per_member)
+    named = lookup(best, skills, "rank", spread_by="member_id")
+    return named.selectExpr("member_id", "position", "skill_name", f"points / {_POINTS} AS score")
 
 
-def _rules(sets: DataFrame, min_confidence: float) -> DataFrame:
-    """What each ``trigger``, a skill or a rank of popularity, adds to a skill. A skill marks itself as ``owned``."""
-    holders = skill_holders(sets)
-    (pairs,) = shared_combinations(sets, holders, min_members=2, max_size=2)
-    both_ways = pairs.selectExpr(
-        "stack(2, skills[0], skills[1], skills[1], skills[0]) AS (skill_name, implied)", "member_count"
-    )
+def _rules(sets: DataFrame, skills: DataFrame, min_confidence: float) -> DataFrame:
+    """The points that each ``trigger``, a skill or a place in popularity, gives to the skill of some ``rank``.
+
+    A skill also triggers itself, marked as ``owned``.
+    """
+    (pairs,) = shared_combinations(sets, skills, min_members=2, max_size=2)
+    both_ways = "stack(2, skills[0], skills[1], skills[1], skills[0]) AS (given, skill_name)"
+    pairs = lookup(pairs.selectExpr(both_ways, "member_count"), skills.drop("holders"), "skill_name", spread_by="given")
     associated = (
-        lookup(both_ways, holders, "skill_name", spread_by="implied")
-        .selectExpr("'skill ' || skill_name", "implied", f"member_count / (holders + {_DOUBT}) AS share", "false")
+        lookup(pairs, skills.selectExpr("skill_name AS given", "holders"), "given", spread_by="rank")
+        .selectExpr("'skill ' || given", "rank", f"member_count / (holders + {_DOUBT}) AS share", "false")
         .where(F.col("share") >= min_confidence)
     )
-    popular = with_position(holders, [F.desc("holders"), "skill_name"]).selectExpr(
-        "'rank ' || position", "skill_name", f"double({min_confidence}) / (position + 1)", "false"
-    )
-    owned = holders.selectExpr("'skill ' || skill_name AS trigger", "skill_name", "0D AS share", "true AS owned")
+    popular = skills.selectExpr("'rank ' || rank", "rank", f"double({min_confidence}) / (rank + 1)", "false")
+    owned = skills.selectExpr("'skill ' || skill_name AS trigger", "rank", "0D AS share", "true AS owned")
     rules = owned.union(associated).union(popular)
-    return stage(rules.selectExpr("trigger", "skill_name", f"bigint(share * {_POINTS}) AS points", "owned"))
+    return stage(rules.selectExpr("trigger", "rank", f"bigint(share * {_POINTS}) AS points", "owned"))

@@ -42,7 +42,9 @@ def segment_members(store: Store, segments: int = 10, seed: int = 1) -> DataFram
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
     """For unit vectors the squared distance is 1 - 2 x·mean + |mean|², which needs only the member's own skills."""
-    cells = assigned.selectExpr("member_id", "segment", "bigint(size(skills)) AS skill_count", "explode(skills) AS name")
+    cells = assigned.selectExpr(
+        "member_id", "segment", "bigint(size(skills)) AS skill_count", "explode(skills) AS name"
+    )
     cells = cells.selectExpr("member_id", "skill_count", "struct(segment, name) AS cell")
     # A member's cells carry 1 / skill_count each, so over a segment these add up to its members.
     means = stage(

@@ -5,6 +5,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
+LIVE_WAVE_SIZE = 100_000
+
 
 class ModelUnavailable(RuntimeError):
     """The model cannot be set up, so no record should be sent to it."""
@@ -17,6 +19,9 @@ class CallPolicy:
     ``retry_wait`` passes between two attempts, and ``rate_limit_wait`` on top of it if a call was
     rate-limited. At most ``workers`` calls are in flight (by default one per core), and each worker
     rests for ``pause`` between its calls, so the total rate stays below ``workers / pause``.
+
+    With ``wave_size``, the replies are saved after about that many calls. That bounds the calls which
+    a lost executor or a stopped job has to make again.
     """
 
     attempts: int = 3
@@ -24,10 +29,11 @@ class CallPolicy:
     rate_limit_wait: float = 2.0
     pause: float = 0.0
     workers: int | None = None
+    wave_size: int | None = None
 
     def __post_init__(self):
-        if self.attempts < 1 or (self.workers is not None and self.workers < 1):
-            raise ValueError("attempts and workers must be at least 1")
+        if any(count is not None and count < 1 for count in (self.attempts, self.workers, self.wave_size)):
+            raise ValueError("attempts, workers and wave_size must be at least 1")
         if min(self.retry_wait, self.rate_limit_wait, self.pause) < 0:
             raise ValueError("waits must not be negative")
 

@@ -25,7 +25,7 @@ class KeywordModel:
     """Lists the ``skills`` that a bio names and picks the persona with the most ``cues`` in it.
 
     Both are given in lower case. A bio without any cue is passive, and confidence grows with the
-    evidence found. This exercises the data flow; it does not judge text as a language model does.
+    evidence found. This exercises the data flow; it does not read text as a language model does.
     """
 
     skills: Sequence[str] = STARTER_SKILLS

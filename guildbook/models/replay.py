@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from guildbook.models.base import CallPolicy, ModelUnavailable
 from guildbook.models.calls import call_each
+from guildbook.operators.joins import prefiltered
 
 _RECORDED_COLUMNS = {"reply_id", "bio_text", "attempt", "http_status", "reply_text"}
 
@@ -31,7 +32,8 @@ class ReplayModel:
         dry run keeps the schedule of the real one.
         """
         earliest = (
-            self.recorded.where(F.col("attempt") == attempt)
+            prefiltered(self.recorded, requests, "bio_text")
+            .where(F.col("attempt") == attempt)
             .groupBy("bio_text")
             .agg(F.expr("min_by(struct(http_status, reply_text), reply_id) AS reply"))
             .select("bio_text", "reply.*")

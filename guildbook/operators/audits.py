@@ -102,7 +102,9 @@ def logged_enrichments(log: DataFrame, runs: DataFrame) -> DataFrame:
     All rows of a minute in which no run begins belong to one run, so they are added up before they are placed.
     """
     starts = runs.selectExpr("run_id", "unix_micros(run_timestamp) AS time")
-    entries = log.where(is_logged(vocabulary.ENRICHMENT)).selectExpr("log_id", "status", "unix_micros(logged_at) AS time")
+    entries = log.where(is_logged(vocabulary.ENRICHMENT)).selectExpr(
+        "log_id", "status", "unix_micros(logged_at) AS time"
+    )
     minute = "time - pmod(time, 60000000) AS minute"
     divided = starts.selectExpr(minute, "true AS is_divided").distinct()
     counts = (

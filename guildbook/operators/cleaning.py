@@ -51,7 +51,7 @@ def clean_profiles(profiles: DataFrame, now: datetime | None = None) -> DataFram
     return validate(profiles).where("error IS NULL").select("record_id", "upload_id", *columns)
 
 
-def judge_csv_rows(cells: DataFrame, now: datetime | None = None) -> DataFrame:
+def clean_csv_rows(cells: DataFrame, now: datetime | None = None) -> DataFrame:
     """Clean the rows of ``csv_records.read_cells`` and give each a ``verdict``, in one pass.
 
     An accepted row is a clean record, whose ``raw_date`` is empty if its file has no date column. A

@@ -1,6 +1,8 @@
 """Ask a model about bios, with retries and fallbacks."""
 
 import logging
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from time import sleep
 
@@ -8,18 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildbook import vocabulary
+from guildbook.functions.json_replies import ANSWER_TYPES
 from guildbook.functions.text import fingerprint, strip
 from guildbook.models import DEFAULT_PROMPT, CallPolicy, Model, Prompt
 from guildbook.operators.joins import lookup, union_all
-from guildbook.operators.replies import ANSWER_FIELDS, parse_replies
+from guildbook.operators.replies import parse_replies
 from guildbook.sources import filesystem
 from guildbook.sources.scratch import scratch_path, stage
+from guildbook.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
 # The reasoning stored with the fallback for a reply that is not JSON.
 UNPARSED_REASONING = "Failed to parse AI response"
 
+_CALL = {"bio_key": "binary", "bio_text": "string", "attempts": "int", "http_status": "int", "reply_text": "string"}
+_JOURNAL = Table("journal", _CALL | {"outcome": "string"} | ANSWER_TYPES)
+
 
 @dataclass(frozen=True)
 class Enricher:
@@ -46,41 +53,44 @@ class Enricher:
         return lookup(keyed, _with_fallbacks(answers), "bio_key", "left", spread_by="record_id").drop("bio_key")
 
     def _answers(self, pending: DataFrame, journal: str) -> DataFrame:
-        """The last judged reply for each bio."""
+        """The last parsed reply for each bio."""
         failed = F.col("outcome").isin(*vocabulary.RETRIED_OUTCOMES)
         rate_limited = F.col("http_status") == vocabulary.HTTP_RATE_LIMITED
         finished = []
-        judged = self._attempt(pending, 1, journal)
+        parsed = self._attempt(pending, 1, journal)
         for attempt in range(2, self.policy.attempts + 1):
-            failures, throttled = judged.where(failed).agg(F.count("*"), F.count_if(rate_limited)).first()
+            failures, throttled = parsed.where(failed).agg(F.count("*"), F.count_if(rate_limited)).first()
             if not failures:
                 break
             logger.info("Attempt %d for %d bios, of which %d were rate-limited", attempt, failures, throttled)
             sleep(self.policy.retry_wait + (self.policy.rate_limit_wait if throttled else 0))
-            finished.append(judged.where(~failed))
-            judged = self._attempt(judged.where(failed).select("bio_text"), attempt, journal)
-        return union_all([*finished, judged])
+            finished.append(parsed.where(~failed))
+            parsed = self._attempt(parsed.where(failed).select("bio_text"), attempt, journal)
+        return union_all([*finished, parsed])
 
     def _attempt(self, bios: DataFrame, attempt: int, journal: str) -> DataFrame:
+        """The parsed replies of one attempt, read from the journal once the missing ones have been added to it."""
         spark, path = bios.sparkSession, f"{journal}/attempt-{attempt}"
-        judged = self._ask(bios, attempt)
-        if not filesystem.exists(spark, path):
-            return stage(judged, path)
-        reader = spark.read.schema(judged.schema)
-        self._ask(bios.join(reader.parquet(path), "bio_text", "left_anti"), attempt).write.parquet(path, "append")
-        return reader.parquet(path).join(bios, "bio_text", "left_semi")
-
-    def _ask(self, bios: DataFrame, attempt: int) -> DataFrame:
-        replies = self.model.answer(self.prompt.requests(bios), attempt, self.policy)
-        return parse_replies(replies).select(
-            fingerprint(F.col("bio_text")).alias("bio_key"),
-            "bio_text",
-            F.lit(attempt).alias("attempts"),
-            "http_status",
-            "reply_text",
-            "outcome",
-            *ANSWER_FIELDS,
-        )
+        reader = spark.read.schema(_JOURNAL.schema)
+        restarted = filesystem.exists(spark, path)
+        unasked = bios.join(reader.parquet(path), "bio_text", "left_anti") if restarted else bios
+        labels = {"bio_key": fingerprint(F.col("bio_text")), "attempts": F.lit(attempt)}
+        for wave in _waves(unasked, self.policy.wave_size):
+            replies = self.model.answer(self.prompt.requests(wave), attempt, self.policy)
+            _JOURNAL.conform(parse_replies(replies).withColumns(labels)).write.parquet(path, mode="append")
+        return reader.parquet(path).join(bios, "bio_text", "left_semi") if restarted else reader.parquet(path)
+
+
+def _waves(bios: DataFrame, wave_size: int | None) -> Iterator[DataFrame]:
+    """The bios in portions of about ``wave_size``."""
+    count = math.ceil(bios.count() / wave_size) if wave_size else 1
+    if count <= 1:
+        yield bios
+        return
+    dealt = bios.withColumn("wave", F.pmod(F.hash("bio_text"), F.lit(count))).repartition("wave")
+    waiting = stage(dealt, partition_by="wave")
+    for wave in range(count):
+        yield waiting.where(F.col("wave") == wave).drop("wave")
 
 
 def _with_fallbacks(answers: DataFrame) -> DataFrame:

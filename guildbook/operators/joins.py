@@ -26,6 +26,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def prefiltered(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Large ``rows`` without the keys that a small ``wanted`` lacks, to spare a later join their shuffle.
+
+    If ``wanted`` is too large to broadcast, or the rows are small anyway, they are returned unchanged.
+    """
+    keys = wanted.select(on)
+    return rows if fits_broadcast(rows) or not fits_broadcast(keys) else rows.join(F.broadcast(keys), on, "left_semi")
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, on: str, how: str = "inner", *, spread_by: str, keys: DataFrame | None = None
 ) -> DataFrame:

@@ -85,7 +85,9 @@ def assign_mentors(store: Store) -> DataFrame:
             "seeker_id",
             "left",
         )
-        .selectExpr("seeker_id", "mentor_id", "coalesce(array_size(array_intersect(skills, offered)), 0L) AS shared_skills")
+        .selectExpr(
+            "seeker_id", "mentor_id", "coalesce(array_size(array_intersect(skills, offered)), 0L) AS shared_skills"
+        )
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from guildbook import vocabulary
 from guildbook.functions.text import normalize_skills
-from guildbook.operators.joins import lookup
+from guildbook.operators.joins import lookup, prefiltered
 from guildbook.operators.ordering import with_position
 from guildbook.sources.scratch import stage
 from guildbook.sources.tables import MEMBERS, SKILLS
@@ -58,7 +58,7 @@ def by_name(members: DataFrame, *columns: str) -> DataFrame:
 def preview_upsert(members: DataFrame, records: DataFrame) -> DataFrame:
     """For each name, whether a load would insert, update or leave it, and whether it would lose a newer date."""
     renamed = {"bio_or_comment": "old_bio", "last_active_date": "old_date"}
-    stored = by_name(members, *renamed).withColumnsRenamed(renamed)
+    stored = by_name(prefiltered(members, records, "member_name"), *renamed).withColumnsRenamed(renamed)
     return (
         latest_per_name(records)
         .join(stored, "member_name", "left")
@@ -81,7 +81,8 @@ def upserted_members(members: DataFrame, latest: DataFrame, highest_id: int, now
     A known name keeps its id and ``created_at``. New names get ids above ``highest_id`` in the order
     in which they first appear.
     """
-    matched = latest.join(by_name(members, "created_at"), "member_name", "left")
+    known = by_name(prefiltered(members, latest, "member_name"), "created_at")
+    matched = latest.join(known, "member_name", "left")
     numbered = with_position(matched, [F.asc_nulls_first("member_id"), "first_record_id"], "new_id", highest_id + 1)
     stamped = {
         "member_id": F.coalesce("member_id", "new_id"),
@@ -91,22 +92,24 @@ def upserted_members(members: DataFrame, latest: DataFrame, highest_id: int, now
     return MEMBERS.conform(numbered.withColumns(stamped))
 
 
-def _skill_mentions(enriched: DataFrame) -> DataFrame:
+def skill_mentions(enriched: DataFrame) -> DataFrame:
+    """One row for each clean ``skill_name`` in each record."""
     return enriched.withColumn("skill_name", F.explode(normalize_skills(F.col("skills"))))
 
 
-def unseen_skills(skills: DataFrame, enriched: DataFrame, highest_id: int, now: datetime) -> DataFrame:
-    """Dictionary rows for the skill names that the records use and ``skills`` lacks."""
-    names = _skill_mentions(enriched).select("skill_name").distinct().join(skills, "skill_name", "left_anti")
+def unseen_skills(skills: DataFrame, mentions: DataFrame, highest_id: int, now: datetime) -> DataFrame:
+    """Dictionary rows for each mentioned ``skill_name`` that ``skills`` lacks, with its ``category`` if given."""
+    category = F.min("category") if "category" in mentions.columns else F.lit(None)
+    names = mentions.groupBy("skill_name").agg(category.alias("category")).join(skills, "skill_name", "left_anti")
     numbered = with_position(names, ["skill_name"], "skill_id", highest_id + 1)
-    return SKILLS.conform(numbered.withColumns({"category": F.lit(None), "created_at": F.lit(now)}))
+    return SKILLS.conform(numbered.withColumn("created_at", F.lit(now)))
 
 
 def skill_links(enriched: DataFrame, dictionary: DataFrame, now: datetime) -> DataFrame:
     """One link per member, skill and version, with the confidence of the last record that names the skill."""
     ids = dictionary.groupBy("skill_name").agg(F.min("skill_id").alias("skill_id"))
     return (
-        lookup(_skill_mentions(enriched), ids, "skill_name", spread_by="record_no")
+        lookup(skill_mentions(enriched), ids, "skill_name", spread_by="record_no")
         .groupBy(*LINK_KEY)
         .agg(F.max_by("confidence_score", "record_no").alias("confidence"), F.lit(now).alias("created_at"))
     )

@@ -83,7 +83,9 @@ def with_skill_text(profiles: DataFrame, store: Store | Cohort) -> DataFrame:
         .groupBy("member_id", "skill_name")
         .agg(F.expr("CAST(count(*) AS INT) AS versions"))
         .groupBy("member_id")
-        .agg(F.expr("sort_array(collect_list(struct(skill_name, versions))) AS tally"), F.sum("versions").alias("links"))
+        .agg(
+            F.expr("sort_array(collect_list(struct(skill_name, versions))) AS tally"), F.sum("versions").alias("links")
+        )
     )
     return profiles.join(tallies, "member_id", "left").selectExpr(
         *profiles.columns,

@@ -24,14 +24,14 @@ def distinct_calls(replies: DataFrame) -> DataFrame:
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Judge each row's ``http_status`` and ``reply_text``, adding ``outcome`` and the typed answer.
+    """Read each row's ``http_status`` and ``reply_text``, adding ``outcome`` and the typed answer.
 
     The outcome is the first that applies: ``call_failed``; ``invalid_json``; ``bad_shape`` (no object,
     or a score that is no number); ``unstorable`` (persona or skills of the wrong type); ``ok``. Only
     ``ok`` fills the answer, where absent keys take defaults. ``given_score`` is the score before scaling.
     """
     kept = [F.col(name) for name in replies.columns]
-    for step in (*_reading_steps(), *_judging_steps()):
+    for step in (*_reading_steps(), *_outcome_steps()):
         replies = replies.select(*kept, *step)
     return replies
 
@@ -70,7 +70,7 @@ def _reading_steps() -> list[list[Column | str]]:
 
 
 @cache
-def _judging_steps() -> list[list[Column | str]]:
+def _outcome_steps() -> list[list[Column | str]]:
     """Projections that name the outcome and keep the answer only if that is ``ok``."""
     score = F.col("confidence_score")
     mistyped = F.when(score.isNull(), vocabulary.BAD_SHAPE).when(

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.operators.joins import lookup, union_all
-from guildbook.operators.ordering import top_per_key
+from guildbook.operators.ordering import top_per_key, with_position
 from guildbook.operators.search import scored_mentors
 from guildbook.operators.skill_reports import skill_holders
+from guildbook.parallelism import shuffle_width
 from guildbook.sources.scratch import checkpoint, stage
 from guildbook.sources.store import Store
 
@@ -56,25 +57,24 @@ def nearest_sets(sets: DataFrame, limit: int, quality: float) -> DataFrame:
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Putting rare skills first makes combinations run out of holders early."""
+    """The sets as sorted numbers, rare skills first, which makes combinations run out of holders early."""
+    numbers = stage(with_position(skill_holders(sets), ["holders", "skill_name"], "number"))
     holdings = sets.select("member_id", F.explode("skills").alias("skill_name"))
-    ordered = "sort_array(collect_list(struct(holders, skill_name))).skill_name AS skills"
-    counted = lookup(holdings, skill_holders(sets), "skill_name", spread_by="member_id")
-    return stage(counted.groupBy("member_id").agg(F.expr(ordered)))
+    numbered = lookup(holdings, numbers, "skill_name", spread_by="member_id")
+    return stage(numbered.groupBy("member_id").agg(F.expr("sort_array(collect_list(number)) AS skills")))
 
 
 def _grow(growing: DataFrame, members: DataFrame) -> DataFrame:
-    """Extend each combination by each of the member's skills beyond the ones it has ``passed``."""
+    """Extend each combination, which is known by a hash, by each of the member's skills that it has not ``passed``."""
     return (
         lookup(growing, members, "member_id", spread_by="combination")
+        .selectExpr("*", "posexplode(slice(skills, passed + 1, array_size(skills))) AS (skipped, skill)")
         .selectExpr(
             "member_id",
-            "combination",
-            "passed",
             "array_size(skills) AS size",
-            "posexplode(slice(skills, passed + 1, array_size(skills))) AS (skipped, skill)",
+            "xxhash64(combination, skill) AS combination",
+            "passed + skipped + 1 AS passed",
         )
-        .selectExpr("member_id", "size", "xxhash64(combination, skill) AS combination", "passed + skipped + 1 AS passed")
     )
 
 
@@ -90,11 +90,13 @@ def _meet_leaders(holders: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _best_pairs(pairs: DataFrame, members: DataFrame, limit: int) -> DataFrame:
-    pairs = lookup(pairs.distinct(), members.toDF("other_id", "other_skills"), "other_id", spread_by="member_id")
-    measured = lookup(pairs, members, "member_id", spread_by="other_id").selectExpr(
-        "member_id",
-        "other_id",
-        "array_size(array_intersect(skills, other_skills)) / array_size(array_union(skills, other_skills)) AS similarity",
+    """Measure each distinct pair exactly and keep every member's best."""
+    pairs = pairs.repartition(shuffle_width(pairs), "member_id").distinct()
+    pairs = lookup(pairs, members.toDF("other_id", "other_skills"), "other_id", spread_by="member_id")
+    measured = (
+        lookup(pairs, members, "member_id", spread_by="other_id")
+        .withColumn("shared", F.array_size(F.array_intersect("skills", "other_skills")))
+        .selectExpr("member_id", "other_id", "shared / (size(skills) + size(other_skills) - shared) AS similarity")
     )
     return top_per_key(measured, ["member_id"], [F.desc("similarity"), "other_id"], limit)
 
@@ -108,11 +110,8 @@ def _found_and_possible(best: DataFrame, growing: DataFrame, depth: int, limit:
     return (
         union_all([best.select("member_id", "similarity"), hopes])
         .groupBy("member_id")
-        .agg(F.collect_list("similarity").alias("found"), F.expr("coalesce(max(hope), 0D) AS hope"))
-        .selectExpr(
-            "aggregate(found, 0D, (total, each) -> total + each) AS found",
-            f"aggregate(found, ({limit} - size(found)) * hope, (total, each) -> total + greatest(each, hope)) AS possible",
-        )
-        .selectExpr("coalesce(sum(found), 0D)", "coalesce(sum(possible), 0D)")
+        .agg(F.collect_list("similarity").alias("all_found"), F.max("hope").alias("hope"))
+        .selectExpr("hope", f"explode(transform(sequence(0, {limit - 1}), place -> get(all_found, place))) AS found")
+        .selectExpr("coalesce(sum(found), 0D)", "coalesce(sum(greatest(found, hope)), 0D)")
         .first()
     )

@@ -84,7 +84,8 @@ def store_statistics(store: Store) -> DataFrame:
 
 def _largest_first(counts: DataFrame, name: str, count: str) -> Column:
     ordered = f"sort_array(collect_list(struct(-{count} AS negated, {name} AS name)))"
-    return counts.selectExpr(f"transform({ordered}, item -> struct(item.name AS name, -item.negated AS count))").scalar()
+    listed = f"transform({ordered}, item -> struct(item.name AS name, -item.negated AS count))"
+    return counts.selectExpr(listed).scalar()
 
 
 def run_summary(store: Store, enriched: int, failed: int) -> DataFrame:
@@ -97,7 +98,9 @@ def run_summary(store: Store, enriched: int, failed: int) -> DataFrame:
         "'persona' AS section", "persona_type AS name", "member_count AS total", "mean_confidence"
     )
     skills = top_skills(store).selectExpr("'skill' AS section", "skill_name AS name", "links AS total")
-    review = doubtful_total(store).selectExpr("'review' AS section", "'low_confidence' AS name", "low_confidence AS total")
+    review = doubtful_total(store).selectExpr(
+        "'review' AS section", "'low_confidence' AS name", "low_confidence AS total"
+    )
     return union_all([records, personas, skills, review])
 
 

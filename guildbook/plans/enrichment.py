@@ -10,6 +10,7 @@ from guildbook import vocabulary
 from guildbook.functions import json_replies
 from guildbook.jobs.batch import enrich_batch
 from guildbook.models import CallPolicy, KeywordModel
+from guildbook.models.base import LIVE_WAVE_SIZE
 from guildbook.models.endpoint import URL_SETTING, configured_model
 from guildbook.operators import cleaning, merges, replies, sketches
 from guildbook.operators.requests import render_requests
@@ -39,7 +40,9 @@ def extract_json_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of each answered call, cut out of any code fence."""
     reply = F.col("reply_text")
     return replies.distinct_calls(MODEL_REPLIES.read(spark, data_dir).where(replies.was_answered())).select(
-        "reply_id", json_replies.fence_kind(reply).alias("fence_kind"), json_replies.json_block(reply).alias("json_text")
+        "reply_id", json_replies.fence_kind(reply).alias(
+            "fence_kind"
+        ), json_replies.json_block(reply).alias("json_text")
     )
 
 
@@ -71,7 +74,9 @@ def approx_frequent_reply_skills(spark: SparkSession, data_dir: str) -> DataFram
 
 def enrich_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid profile's result after up to three replayed attempts."""
-    return _replayed(spark, data_dir).select("record_id", "attempts", "outcome", "persona", "confidence_score", "skills")
+    return _replayed(spark, data_dir).select(
+        "record_id", "attempts", "outcome", "persona", "confidence_score", "skills"
+    )
 
 
 def enrich_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +104,8 @@ def enrich_batch_paced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid profiles enriched by the offline keyword model."""
-    return enrich_batch(submitted_records(spark, data_dir), KeywordModel(), scratch_path(spark, "batch"), policy=NO_WAITS)
+    records = submitted_records(spark, data_dir)
+    return enrich_batch(records, KeywordModel(), scratch_path(spark, "batch"), policy=NO_WAITS)
 
 
 def enrich_with_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,10 +113,10 @@ def enrich_with_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     If it names none, the keyword model stands in, with a warning. ``model_name`` says which one answered.
     """
-    model = configured_model(spark)
+    model, policy = configured_model(spark), CallPolicy(wave_size=LIVE_WAVE_SIZE)
     if model is None:
         logger.warning("%s is not set, so the keyword model answers in place of a hosted one", URL_SETTING)
-        model = KeywordModel()
+        model, policy = KeywordModel(), NO_WAITS
     records, prompt = submitted_records(spark, data_dir), configured_prompt(spark, data_dir, "v1.0")
-    results = enrich_batch(records, model, scratch_path(spark, "batch"), prompt, CallPolicy())
+    results = enrich_batch(records, model, scratch_path(spark, "batch"), prompt, policy)
     return results.withColumn("model_name", F.lit(model.name))

@@ -43,7 +43,8 @@ ENRICHMENT_BACKLOG = f"""
 WITH {PROFILES}
 SELECT member_id, member_name,
        CASE WHEN persona_type IS NULL THEN 'never' WHEN persona_type IN ('Unknown', 'Error') THEN 'fallback'
-            WHEN persona_type NOT IN {LISTED} THEN 'unlisted' WHEN updated_at > classified_at THEN 'stale' END AS reason,
+            WHEN persona_type NOT IN {LISTED} THEN 'unlisted'
+            WHEN updated_at > classified_at THEN 'stale' END AS reason,
        persona_type, enrichment_version
 FROM profiles WHERE reason IS NOT NULL"""
 
@@ -96,7 +97,8 @@ FROM entries WHERE status = 'error' GROUP BY member_id, breaks HAVING count(*) >
 DUPLICATE_MEMBER_GROUPS = r"""
 WITH keyed AS (
     SELECT member_id, member_name,
-           array_to_string(list_sort(regexp_extract_all(lower(strip_accents(member_name)), '[\pL\pN]+')), ' ') AS match_key
+           array_to_string(list_sort(regexp_extract_all(lower(strip_accents(member_name)), '[\pL\pN]+')), ' ')
+               AS match_key
     FROM members
 )
 SELECT *, count(*) OVER (PARTITION BY match_key) AS group_size,
@@ -138,7 +140,9 @@ SELECT from_persona, to_persona, count(*) AS transitions, count(DISTINCT member_
 FROM steps WHERE from_persona IS NOT NULL GROUP BY from_persona, to_persona"""
 
 PERSONA_TREND = """
-WITH dated AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(created_at)))::DATE AS made_in FROM member_personas),
+WITH dated AS (
+    SELECT *, date_trunc('month', make_timestamp(epoch_us(created_at)))::DATE AS made_in FROM member_personas
+),
 held AS (
     SELECT month_start, persona_type, confidence_score
     FROM dated JOIN (SELECT DISTINCT made_in AS month_start FROM dated) ON made_in <= month_start

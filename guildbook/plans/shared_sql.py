@@ -15,6 +15,11 @@ def stripped(text: str) -> str:
     return f"regexp_replace({text}, '^{SPACE}+|{SPACE}+$', '', 'g')"
 
 
+def single_spaced(text: str) -> str:
+    """SQL for a trimmed text in which each run of white space is one space."""
+    return f"regexp_replace({stripped(text)}, '{SPACE}+', ' ', 'g')"
+
+
 def present(cell: str) -> str:
     """SQL for a cell's value, null if it is missing."""
     return f"(CASE WHEN {cell} NOT IN {MISSING_TOKENS} THEN {cell} END)"
@@ -22,13 +27,13 @@ def present(cell: str) -> str:
 
 def titled(name: str) -> str:
     """SQL for a normalised name."""
-    runs = rf"regexp_extract_all(regexp_replace({stripped(name)}, '{SPACE}+', ' ', 'g'), '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|.')"
+    runs = rf"regexp_extract_all({single_spaced(name)}, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|.')"
     return f"array_to_string(list_transform({runs}, lambda run: upper(run[1]) || lower(run[2:])), '')"
 
 
 def dated(cell: str) -> str:
     """SQL for the day that a typed date names."""
-    text = f"regexp_replace({stripped(cell)}, '{SPACE}+', ' ', 'g')"
+    text = single_spaced(cell)
     shapes = {
         r"\d{4}-\d\d?-\d\d?": "%Y-%m-%d",
         r"\d\d?/\d\d?/\d\d": "%d/%m/%y",
@@ -60,7 +65,9 @@ records AS (
 )"""
 
 CSV_ROWS = rf"""
-file_texts AS (SELECT file_id, regexp_replace(csv_text, '^\x{{FEFF}}', '') || chr(13) || chr(10) AS text FROM csv_uploads),
+file_texts AS (
+    SELECT file_id, regexp_replace(csv_text, '^\x{{FEFF}}', '') || chr(13) || chr(10) AS text FROM csv_uploads
+),
 file_tokens AS (
     SELECT file_id, text,
            regexp_extract_all(text, '(?:"(?:[^"]|"")*")?(?:[^",\n][^,\n]*)?[,\n]') AS tokens
@@ -131,7 +138,7 @@ reply_members AS (
     SELECT reply_id, {_LAST_MEMBERS}
     FROM reply_documents, json_each(document) e GROUP BY reply_id
 ),
-judged AS (
+classified AS (
     SELECT *, CASE
         WHEN NOT answered THEN 'call_failed'
         WHEN document IS NULL THEN 'invalid_json'
@@ -151,7 +158,7 @@ parsed AS (
            CASE WHEN outcome = 'ok' THEN least(1, greatest(0, given_score / 100)) END AS confidence_score,
            CASE WHEN outcome != 'ok' THEN NULL WHEN r IS NULL THEN ''
                 WHEN r.kind = 'VARCHAR' THEN r.value ->> '$' END AS reasoning
-    FROM judged
+    FROM classified
 ),
 reply_skills AS (
     SELECT reply_id, model_name, lower({stripped('skill')}) AS skill_name, count(*) AS mentions

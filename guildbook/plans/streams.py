@@ -29,7 +29,8 @@ def _caught_up(
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected rows of each upload, cleaned on arrival."""
-    return intake.file_outcomes(_caught_up(spark, data_dir, tables.CSV_UPLOADS, partial(intake.ingest_uploads, now=NOW)))
+    job = partial(intake.ingest_uploads, now=NOW)
+    return intake.file_outcomes(_caught_up(spark, data_dir, tables.CSV_UPLOADS, job))
 
 
 def stream_upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +65,5 @@ def stream_enrichment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rate_limit_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's bursts of rate-limited calls."""
-    return _caught_up(spark, data_dir, tables.MODEL_REPLIES, monitors.rate_limit_bursts).read(monitors.RATE_LIMIT_BURSTS)
+    store = _caught_up(spark, data_dir, tables.MODEL_REPLIES, monitors.rate_limit_bursts)
+    return store.read(monitors.RATE_LIMIT_BURSTS)

@@ -34,7 +34,9 @@ SELECT member_id, persona_id, persona_type, confidence_score,
 FROM member_personas QUALIFY persona_id = max(persona_id) OVER (PARTITION BY member_id) AND confidence_score < 0.5"""
 
 STREAM_ENRICHMENT_LAG = """
-WITH loads AS (FROM processing_log WHERE processing_stage = 'ingestion' AND status = 'success' AND member_id IS NOT NULL),
+WITH loads AS (
+    FROM processing_log WHERE processing_stage = 'ingestion' AND status = 'success' AND member_id IS NOT NULL
+),
 enrichments AS (FROM processing_log WHERE processing_stage = 'enrichment')
 SELECT l.log_id, l.member_id, e.status AS enrichment_status, epoch_us(e.logged_at) - epoch_us(l.logged_at) AS lag_micros
 FROM loads l LEFT JOIN enrichments e

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.functions.dates import resolve_now
-from guildbook.jobs.ingest import with_verdict, write_judged_rows
+from guildbook.jobs.ingest import with_verdict, write_checked_rows
 from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, with_member_ids
 from guildbook.operators import cleaning, merges
 from guildbook.operators.enrichment import Enricher
@@ -29,7 +29,7 @@ def ingest_uploads(uploads: DataFrame, store_path: str, now: datetime | None = N
     """Append each arriving ``csv_uploads`` row's records to ``CLEAN_RECORDS`` or ``REJECTED_ROWS``."""
 
     def apply_batch(_store: Store, batch: DataFrame) -> Changes:
-        rows = write_judged_rows(archive_blocks(batch), now=now)
+        rows = write_checked_rows(archive_blocks(batch), now=now)
         files = rows.select("file_id", "file_name", (F.col("verdict") != cleaning.UNREADABLE).alias("readable"))
         return Changes(
             append={

@@ -21,7 +21,13 @@ _PERIOD_MICROS = timedelta(days=30) // _MICROSECOND
 
 DAILY_ERROR_RATES = Table(
     "daily_error_rates",
-    {"log_date": "date", "processing_stage": "string", "log_rows": "bigint", "errors": "bigint", "error_rate": "double"},
+    {
+        "log_date": "date",
+        "processing_stage": "string",
+        "log_rows": "bigint",
+        "errors": "bigint",
+        "error_rate": "double",
+    },
 )
 REVIEW_QUEUE = Table(
     "review_queue",
@@ -64,7 +70,9 @@ def error_rates(log: DataFrame, store_path: str) -> DataStreamWriter:
     )
 
 
-def review_queue(personas: DataFrame, store_path: str, threshold: float = vocabulary.REVIEW_THRESHOLD) -> DataStreamWriter:
+def review_queue(
+    personas: DataFrame, store_path: str, threshold: float = vocabulary.REVIEW_THRESHOLD
+) -> DataStreamWriter:
     """Keep in ``REVIEW_QUEUE`` the members whose latest classification is doubtful. The state is one row per member."""
     members = (
         personas.groupBy("member_id")

@@ -14,11 +14,18 @@ from guildbook import vocabulary
 from tests.support import at, write_tables
 
 HOT_MEMBER = 10
-SKILL_NAMES = [
-    "python", "mentoring", "sql", "options", "derivatives", "machine learning", "r", "c++", "c", ".net",
-    "pythons", "pithons", "pithon", "applied python", "risk, controls", "naïve bayes", "naive bayes", "𝒳-ray", "unused",
+PLAIN_SKILLS = ["python", "mentoring", "sql", "options", "derivatives", "machine learning", "r", "c++", "c", ".net"]
+ODD_SKILLS = ["pythons", "pithons", "pithon", "applied python", "risk, controls", "naïve bayes", "naive bayes", "𝒳-ray"]
+SKILL_NAMES = [*PLAIN_SKILLS, *ODD_SKILLS, "unused"]
+PERSONAS = [
+    *vocabulary.LISTED_PERSONAS,
+    *[vocabulary.MENTOR] * 6,
+    *[vocabulary.SEEKER] * 3,
+    "Unknown",
+    "Error",
+    "",
+    "Passive ",
 ]
-PERSONAS = [*vocabulary.LISTED_PERSONAS, *[vocabulary.MENTOR] * 6, *[vocabulary.SEEKER] * 3, "Unknown", "Error", "", "Passive "]
 CONFIDENCES = [0.0, 0.35, 0.49, 0.5, 0.55, 0.6, 0.7, 0.7, 0.85, 0.85, 1.0]
 ACTIVE_DAYS = [
     None, "1969-12-31", "2023-06-30", "2023-07-01", "2025-01-01", "2025-01-02", "2025-01-03",
@@ -55,7 +62,8 @@ BROKEN_FILES = [
     "member_name,bio_or_comment",
     "member_name;bio_or_comment\nAnn;text\n",
     'member_name,bio_or_comment\nAnn,fine\nBob,"cut off',
-    '\ufeff" Member_Name ",BIO_OR_COMMENT,member_name\n\nAnn,5" nail\\,other\n""\n"B"ob,"a""b"\r\nCy,x,y,\nDi,a\rb\n \n',
+    '\ufeff" Member_Name ",BIO_OR_COMMENT,member_name\n\n'
+    'Ann,5" nail\\,other\n""\n"B"ob,"a""b"\r\nCy,x,y,\nDi,a\rb\n \n',
 ]
 
 
@@ -117,7 +125,15 @@ def _stored_tables(draw: random.Random) -> dict[str, list]:
             for key in range(-30, 1200, 3)
         ],
         "enrichment_runs": [
-            (key, _instant(draw), draw.choice(["m", None]), draw.choice(["v1.0", None]), draw.choice([0, None]), status, None)
+            (
+                key,
+                _instant(draw),
+                draw.choice(["m", None]),
+                draw.choice(["v1.0", None]),
+                draw.choice([0, None]),
+                status,
+                None,
+            )
             for key, status in zip(versions, statuses)
         ],
         "processing_log": [

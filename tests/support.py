@@ -137,7 +137,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
         (field.name, _kind(field.type)) for field in expected.schema
     ]
-    got, wanted = (sorted((tuple(row.values()) for row in side.to_pylist()), key=_sort_key) for side in (actual, expected))
+    got, wanted = (
+        sorted((tuple(row.values()) for row in side.to_pylist()), key=_sort_key) for side in (actual, expected)
+    )
     for got_row, wanted_row in zip(got, wanted):
         assert all(map(_alike, got_row, wanted_row)), f"{got_row} is not {wanted_row}"
     assert len(got) == len(wanted)

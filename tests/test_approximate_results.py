@@ -9,11 +9,23 @@ from guildbook.operators import matching
 from guildbook.operators.similarity import nearest_sets
 from guildbook.plans import enrichment, reports, skills, skills_sql
 from guildbook.plans.shared_sql import PARSED_REPLIES, PROFILES
-from tests.support import LARGE_CLUSTER, assert_same_rows, at, frame, run_sql, settings, sql_tuples, tuples_of, write_tables
+from tests.support import (
+    LARGE_CLUSTER,
+    assert_same_rows,
+    at,
+    frame,
+    run_sql,
+    settings,
+    sql_tuples,
+    tuples_of,
+    write_tables,
+)
 
 
 def skill_sets(data_dir: str, persona: str) -> dict[int, set[str]]:
-    rows = sql_tuples(f"WITH {PROFILES} SELECT member_id, skills FROM profiles WHERE persona_type = '{persona}'", data_dir)
+    rows = sql_tuples(
+        f"WITH {PROFILES} SELECT member_id, skills FROM profiles WHERE persona_type = '{persona}'", data_dir
+    )
     return {member_id: set(names) for member_id, names in rows}
 
 
@@ -51,8 +63,8 @@ def assert_near_best(found: list[tuple], sets: dict[int, set], quality: float) -
         assert member != other and value == similarity(member, other) > 0
         neighbours[member].append((-value, other, position))
     for listed in neighbours.values():
-        assert [position for _, _, position in sorted(listed)] == list(range(1, len({other for _, other, _ in listed}) + 1))
-        assert len(listed) <= 5
+        assert [position for _, _, position in sorted(listed)] == list(range(1, len(listed) + 1))
+        assert len({other for _, other, _ in listed}) == len(listed) <= 5
     best = sum(sum(sorted(similarity(member, other) for other in sets if other != member)[-5:]) for member in sets)
     assert sum(value for _, _, value, _ in found) >= quality * best - 1e-9
 
@@ -63,7 +75,9 @@ def test_similar_mentors(spark, any_dir):
 
 def test_nearest_sets_can_be_exact(spark, as_if_large):
     draw = random.Random(6)
-    sets = {key: set("ab") if key % 3 == 0 else set(draw.sample("abcdefghij", draw.randint(1, 7))) for key in range(150)}
+    sets = {
+        key: set("ab") if key % 3 == 0 else set(draw.sample("abcdefghij", draw.randint(1, 7))) for key in range(150)
+    }
     rows = frame(spark, "member_id bigint, skills array<string>", [(key, sorted(names)) for key, names in sets.items()])
     assert_near_best(tuples_of(nearest_sets(rows, 5, quality=1.0)), sets, 1.0)
 
@@ -90,14 +104,18 @@ def test_skill_reach(spark, any_dir):
     )
     estimated = tuples_of(skills.approx_skill_reach(spark, any_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert all(guess[3] >= 1 and guess[3] == pytest.approx(true[3], rel=0.05, abs=1) for guess, true in zip(estimated, exact))
+    assert all(
+        guess[3] >= 1 and guess[3] == pytest.approx(true[3], rel=0.05, abs=1) for guess, true in zip(estimated, exact)
+    )
 
 
 def test_confidence_quantiles(spark, any_dir):
     sql = "SELECT persona_type, list(confidence_score) FROM member_personas WHERE is_current GROUP BY ALL"
     scores = dict(sql_tuples(sql, any_dir))
     found = tuples_of(reports.approx_confidence_quantiles(spark, any_dir))
-    assert [row[:2] for row in found] == [(persona, percent) for persona in sorted(scores) for percent in (10, 25, 50, 75, 90)]
+    assert [row[:2] for row in found] == [
+        (persona, percent) for persona in sorted(scores) for percent in (10, 25, 50, 75, 90)
+    ]
     for persona, percent, row_count, confidence in found:
         assert row_count == len(scores[persona]) and confidence in scores[persona]
         assert sum(score < confidence for score in scores[persona]) <= (percent + 1) / 100 * row_count + 1

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from guildbook.operators import ordering
 from guildbook.operators.components import with_component
-from guildbook.operators.joins import lookup
-from tests.support import frame, tuples_of
+from guildbook.operators.joins import lookup, prefiltered
+from tests.support import frame, settings, tuples_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -42,6 +42,16 @@ def test_positions(rows, history):
     assert [tuple(row) for row in numbered.collect()] == [(*row, place) for place, row in enumerate(expected, start=10)]
 
 
+def test_positions_outlive_everything_that_executors_hold(spark, rows):
+    numbered = ordering.with_position(rows.withColumn("draw", F.rand()).repartition(3), ["draw", "step"])
+    before = tuples_of(numbered)
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnHost(context.sc().env().blockManager().blockManagerId().host())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert tuples_of(numbered) == before
+
+
 def test_positions_within_keys(rows, history):
     numbered = ordering.with_position_in(rows, "key", ["step"], first=0)
     assert tuples_of(numbered) == [(*row, place) for group in by_key(history) for place, row in enumerate(group)]
@@ -51,10 +61,12 @@ def test_positions_within_keys(rows, history):
 def test_last_seen_carries_over_slices_without_a_value(rows, history):
     marked = rows.withColumn("mark", F.expr("if(label = 'b', step, NULL)"))
     expected = [
-        (key, step, max((other[1] for other in history if other[0] == key and other[1] < step and other[2] == "b"), default=None))
-        for key, step, _ in history
+        (key, step, max((earlier for _, earlier, label in group[:place] if label == "b"), default=None))
+        for group in by_key(history)
+        for place, (key, step, _) in enumerate(group)
     ]
-    assert tuples_of(ordering.with_last_seen(marked, "key", ["step"], "mark", "seen"), "key", "step", "seen") == expected
+    filled = ordering.with_last_seen(marked, "key", ["step"], "mark", "seen")
+    assert tuples_of(filled, "key", "step", "seen") == expected
 
 
 def test_stretches(rows, history):
@@ -73,7 +85,9 @@ def test_stretches(rows, history):
 @pytest.mark.parametrize("key", [None, "key"])
 def test_as_of_join(spark, key, forward):
     draw = random.Random(4)
-    probes, events = ([(draw.randrange(40), id_, draw.choice([1, 1, 1, 2, 3])) for id_ in range(size)] for size in (300, 25))
+    probes, events = (
+        [(draw.randrange(40), id_, draw.choice([1, 1, 1, 2, 3])) for id_ in range(size)] for size in (300, 25)
+    )
 
     def nearest(time: int, group: int) -> int | None:
         fitting = [event for event in events if (event[0] >= time if forward else event[0] <= time)]
@@ -82,12 +96,15 @@ def test_as_of_join(spark, key, forward):
 
     sides = (frame(spark, "time int, id int, key int", side) for side in (probes, events))
     joined = ordering.as_of_join(*sides, "time", tie="id", key=key, forward=forward)
-    assert tuples_of(joined.selectExpr("id", "matched.id AS event")) == [(id_, nearest(time, group)) for time, id_, group in probes]
+    expected = [(id_, nearest(time, group)) for time, id_, group in probes]
+    assert tuples_of(joined.selectExpr("id", "matched.id AS event")) == expected
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, how):
-    facts = spark.range(5_000).selectExpr("id", "CASE id % 5 WHEN 0 THEN id WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE 10 END AS key")
+    facts = spark.range(5_000).selectExpr(
+        "id", "CASE id % 5 WHEN 0 THEN id WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE 10 END AS key"
+    )
     table = spark.range(0, 5_000, 2).selectExpr("id AS key", "id * 2 AS value")
     assert tuples_of(lookup(facts, table, "key", how, spread_by="id")) == tuples_of(facts.join(table, "key", how))
 
@@ -97,6 +114,13 @@ def test_salted_lookup_spreads_a_dominant_key(spark):
     assert largest_share(lookup(facts, spark.range(30_000).toDF("key"), "key", spread_by="id")) < 0.5
 
 
+def test_large_rows_are_prefiltered_only_by_few_keys(spark):
+    large = spark.range(10_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1000"}):
+        assert prefiltered(large, spark.range(3), "id").count() == 3
+        assert prefiltered(large, spark.range(5_000), "id") is large
+
+
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
     edges = [(node, node + 1) for node in range(199)] + [(200, node) for node in range(200, 260)]
     labelled = with_component(spark.range(261).toDF("node"), frame(spark, "a bigint, b bigint", edges))

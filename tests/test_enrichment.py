@@ -6,6 +6,7 @@ import time
 import uuid
 from collections import Counter
 from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 
@@ -62,7 +63,15 @@ def records(spark, bios: list[str]):
 
 
 def test_only_failures_are_retried_and_the_last_attempt_decides(spark, scripted_model, call_folder):
-    bios = ["good", "good", "throttle prose good", "list crash prose", "prose prose list", "crash crash throttle", "mistyped"]
+    bios = [
+        "good",
+        "good",
+        "throttle prose good",
+        "list crash prose",
+        "prose prose list",
+        "crash crash throttle",
+        "mistyped",
+    ]
     enriched = Enricher(scripted_model, BARE_PROMPT, QUICK).enrich(records(spark, bios))
 
     assert tuples_of(enriched, "record_id", "attempts", "outcome", "persona", "confidence_score", "skills") == [
@@ -96,6 +105,21 @@ def test_a_restart_asks_only_about_bios_missing_from_the_journal(spark, scripted
     assert len(calls_in(call_folder)) == 5
 
 
+def test_a_job_that_stops_between_waves_repeats_no_call(spark, scripted_model, call_folder, tmp_path):
+    def answer_one_wave(*arguments):
+        if calls_in(call_folder):
+            raise RuntimeError("power cut")
+        return scripted_model.answer(*arguments)
+
+    batch, journal = records(spark, [f"good {number}" for number in range(12)]), str(tmp_path / "journal")
+    enricher = Enricher(scripted_model, BARE_PROMPT, replace(QUICK, wave_size=4))
+    with pytest.raises(RuntimeError, match="power cut"):
+        replace(enricher, model=SimpleNamespace(answer=answer_one_wave)).enrich(batch, journal)
+    assert 0 < len(calls_in(call_folder)) < 12
+    assert tuples_of(enricher.enrich(batch, journal), "outcome") == [("ok",)] * 12
+    assert len(calls_in(call_folder)) == 12
+
+
 def test_a_paced_batch_sends_both_messages_with_pauses(spark, scripted_model, call_folder, tmp_path):
     policy = replace(QUICK, workers=1, pause=0.2)
     batch = records(spark, ["good 1", "good 2", "mistyped"])
@@ -105,13 +129,18 @@ def test_a_paced_batch_sends_both_messages_with_pauses(spark, scripted_model, ca
     calls = calls_in(call_folder)
     assert len(calls) == 3
     assert all(later["time"] - earlier["time"] >= 0.2 for earlier, later in zip(calls, calls[1:]))
-    assert calls[0]["messages"] == [{"role": "system", "content": "Be brief."}, {"role": "user", "content": calls[0]["bio"]}]
+    assert calls[0]["messages"] == [
+        {"role": "system", "content": "Be brief."},
+        {"role": "user", "content": calls[0]["bio"]},
+    ]
 
 
 def test_a_model_without_a_key_fails_before_the_batch(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(KEY_VARIABLE, raising=False)
     with pytest.raises(ModelUnavailable, match=KEY_VARIABLE):
-        enrich_batch(records(spark, ["bio"]), hosted_model("https://model.invalid/chat", "m"), str(tmp_path / "results"))
+        enrich_batch(
+            records(spark, ["bio"]), hosted_model("https://model.invalid/chat", "m"), str(tmp_path / "results")
+        )
     assert not (tmp_path / "results").exists()
 
 

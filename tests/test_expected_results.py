@@ -32,7 +32,9 @@ def outcomes(request, spark):
 
     chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
     with settings(spark, changed), ThreadPoolExecutor(6) as pool:
-        return {case["name"]: pool.submit(compute, case["name"]) for case in chosen if case["outcomes"] == request.param}
+        return {
+            case["name"]: pool.submit(compute, case["name"]) for case in chosen if case["outcomes"] == request.param
+        }
 
 
 @pytest.mark.parametrize("name", CASES)

@@ -73,7 +73,9 @@ def test_ranking_score(spark, confidence, days, skills, expected):
 
 
 def test_the_boundary_day_passes_by_calendar_but_not_by_instant(spark):
-    days = frame(spark, "last_active_date date", [(date(2025, 5, 31),), (date(2025, 6, 1),), (date(2025, 6, 2),), (None,)])
+    days = frame(
+        spark, "last_active_date date", [(date(2025, 5, 31),), (date(2025, 6, 1),), (date(2025, 6, 2),), (None,)]
+    )
     noon, midnight = at("2025-07-01 12:00"), at("2025-07-01")
     assert days.where(filters.active_since_day(F.lit(30), noon)).count() == 2
     assert days.where(filters.active_since_instant(30, noon)).count() == 1
@@ -84,7 +86,12 @@ def test_the_boundary_day_passes_by_calendar_but_not_by_instant(spark):
 def test_places_match_like_sql_wildcards(spark):
     draw = random.Random(5)
     cases = [
-        (key, "".join(draw.choices("aB%_\\.(\n📈É", k=draw.randint(1, 4))), "".join(draw.choices("Ab%_\\.(\n📈é", k=8)), "")
+        (
+            key,
+            "".join(draw.choices("aB%_\\.(\n📈É", k=draw.randint(1, 4))),
+            "".join(draw.choices("Ab%_\\.(\n📈é", k=8)),
+            "",
+        )
         for key in range(2_000)
     ]
     rows = frame(spark, "key int, place string, bio_or_comment string, member_name string", cases)
@@ -112,10 +119,14 @@ def test_templates_are_filled_as_str_format_would(spark):
             return None
 
     def filled(template):
-        return F.when(prompts.is_valid_template(template), prompts.fill_template(prompts.template_pieces(template), F.lit(bio)))
+        return F.when(
+            prompts.is_valid_template(template), prompts.fill_template(prompts.template_pieces(template), F.lit(bio))
+        )
 
     draw = random.Random(7)
-    templates = ["".join(draw.choices(["{", "}", "{{", "}}", "{bio}", "bio", "\n"], k=size % 7)) for size in range(2_000)]
+    templates = [
+        "".join(draw.choices(["{", "}", "{{", "}}", "{bio}", "bio", "\n"], k=size % 7)) for size in range(2_000)
+    ]
     assert evaluate(spark, filled, templates) == list(map(by_format, templates))
 
 

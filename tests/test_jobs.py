@@ -55,7 +55,10 @@ def test_two_runs_keep_ids_and_build_history(load):
 
     assert (first.run_id, first.enriched, first.failed) == (1, 1, 1)
     assert contents(store) == {
-        "members": [(1, "Ann Lee", "second", None, "someday", NOW, later), (2, "Bob", "mistyped", None, "nan", NOW, NOW)],
+        "members": [
+            (1, "Ann Lee", "second", None, "someday", NOW, later),
+            (2, "Bob", "mistyped", None, "nan", NOW, NOW),
+        ],
         "skills": [(1, "python", None, NOW), (2, "sql", None, NOW), (3, "risk", None, later)],
         "member_skills": [(1, 1, 1, 0.9, NOW), (1, 1, 2, 0.8, later), (1, 2, 1, 0.9, NOW), (1, 3, 2, 0.8, later)],
         "member_personas": [
@@ -133,7 +136,9 @@ def test_reenrichment_touches_only_the_queue(spark, awkward_dir):
     assert tuples_of(current, "member_id", "persona_type", "confidence_score") == tuples_of(
         compared, "member_id", "new_persona", "new_confidence"
     )
-    assert tuples_of(after.runs.subtract(before.runs), "run_id", "prompt_version", "status") == [(22, "v2.0", "completed")]
+    assert tuples_of(after.runs.subtract(before.runs), "run_id", "prompt_version", "status") == [
+        (22, "v2.0", "completed"),
+    ]
 
 
 def test_repeating_a_table_job_adds_nothing(spark, awkward_dir):
@@ -150,6 +155,14 @@ def test_repeating_a_table_job_adds_nothing(spark, awkward_dir):
     assert contents(apply_all(once)) == contents(once)
 
 
+def test_skills_can_be_added_with_a_category(spark, awkward_dir):
+    before = working_copy(spark, awkward_dir)
+    names = frame(spark, "skill_name string, category string", [(" Rust ", "code"), ("SQL", "code"), (" ", "code")])
+    assert tuples_of(submissions.add_skills(before, names, NOW).skills.exceptAll(before.skills)) == [
+        (highest_ids(before).skill_id + 1, "rust", "code", NOW)
+    ]
+
+
 def test_a_purge_cascades_in_one_commit_and_frees_no_id(spark, awkward_dir):
     before = working_copy(spark, awkward_dir)
     gone = {member_id for (member_id,) in tuples_of(upkeep.purge_inactive(before, date(2030, 1, 1)), "member_id")}
@@ -185,10 +198,11 @@ def test_exports_keep_null_keys_lists_and_plain_dates(spark, awkward_dir, tmp_pa
 
 def test_search_options(spark, awkward_dir):
     store = Store.open(spark, awkward_dir)
-    everyone = tuples_of(search.members_by_persona(store, "Mentor Material", limit=-1), "position", "member_id", "skills")
+    everyone, first_ten = (search.members_by_persona(store, "Mentor Material", limit).collect() for limit in (-1, 10))
     assert len(everyone) == search.find_mentors(store).count() > 10
-    assert tuples_of(search.members_by_persona(store, "Mentor Material"), "position", "member_id", "skills") == everyone[:10]
-    assert tuples_of(search.members_by_skills(store, ["SQL", "sql"])) == tuples_of(search.members_by_skills(store, ["sql"]))
+    assert first_ten == everyone[:10]
+    asked_twice, asked_once = (search.members_by_skills(store, names) for names in (["SQL", "sql"], ["sql"]))
+    assert tuples_of(asked_twice) == tuples_of(asked_once)
     assert search.members_by_skills(store, ["sql", "no such skill"]).isEmpty()
     assert search.members_by_skills(store, []).isEmpty()
 
@@ -202,8 +216,11 @@ def test_command_line(spark, tmp_path, capsys):
     file.write_text(HEADER + "ann,Happy to teach Python in Velmora,2025-06-30\nbob,Hello,\n")
 
     assert printed("check", str(file))[0]["status"] == "ok"
+    assert printed("preflight", str(file), "--keyword") == []
     assert printed("run", str(file), store, "--keyword")[0]["total"] == 2
-    mentors = printed("mentors", store, "--location", "velmora", "--skills", "Python", "--recency-days", "7", "--now", "2025-07-01")
+    mentors = printed(
+        "mentors", store, "--location", "velmora", "--skills", "Python", "--recency-days", "7", "--now", "2025-07-01"
+    )
     assert [(mentor["member_name"], mentor["days_since_active"]) for mentor in mentors] == [("Ann", 1.0)]
     assert printed("persona", store, "Passive")[0]["last_active_date"] is None
     assert printed("skills", store, "python", "sql")[0]["matching_skills"] == 1

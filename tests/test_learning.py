@@ -43,7 +43,8 @@ def test_personas(spark, data_dir):
     if training.total() >= ENOUGH_TO_LEARN_FROM:
         tested = [(label, predicted) for _, held_out, label, predicted, _ in rows if held_out and label]
         guess = training.most_common(1)[0][0]
-        assert fmean(label == predicted for label, predicted in tested) >= fmean(label == guess for label, _ in tested) + 0.4
+        accuracy = fmean(label == predicted for label, predicted in tested)
+        assert accuracy >= fmean(label == guess for label, _ in tested) + 0.4
 
 
 def test_a_saved_persona_model_scores_other_bios(spark, awkward_dir, tmp_path):
@@ -86,7 +87,9 @@ def test_skill_tagger(spark, data_dir):
 @pytest.mark.parametrize("query", [learning.learn_persona, learning.learn_confidence, learning.learn_skill_tagger])
 def test_held_out_labels_influence_no_prediction(spark, awkward_dir, query):
     store, trained_on = working_copy(spark, awkward_dir), F.col("member_id") % 5 != 0
-    unlabelled = {table: store.read(table).where(trained_on) for table in (tables.MEMBER_PERSONAS, tables.MEMBER_SKILLS)}
+    unlabelled = {
+        table: store.read(table).where(trained_on) for table in (tables.MEMBER_PERSONAS, tables.MEMBER_SKILLS)
+    }
     store.commit(Changes(replace=unlabelled))
     given, blinded = (
         [row[-1] for row in tuples_of(query(spark, path).drop("label", "probability", "likely_review"))]

@@ -21,7 +21,9 @@ def executed_plans(spark, query, data_dir: str) -> str:
 
     before = max((execution.executionId() for execution in executions()), default=-1)
     query(spark, data_dir).write.format("noop").mode("overwrite").save()
-    return "\n".join(execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before)
+    return "\n".join(
+        execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before
+    )
 
 
 @pytest.mark.parametrize(
@@ -61,7 +63,13 @@ def test_long_texts_are_read_only_when_needed(spark, awkward_dir, query):
 
 @pytest.mark.parametrize(
     "name",
-    ["find_mentors", "find_mentors_by_location", "members_by_persona", "members_with_all_skills", "members_with_any_skill"],
+    [
+        "find_mentors",
+        "find_mentors_by_location",
+        "members_by_persona",
+        "members_with_all_skills",
+        "members_with_any_skill",
+    ],
 )
 def test_selective_searches_on_a_large_store_narrow_it_first(spark, sample_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):

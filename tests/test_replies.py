@@ -9,14 +9,13 @@ from guildbook.operators.replies import ANSWER_FIELDS, parse_replies
 from tests.awkward_tables import ODD_REPLIES
 from tests.support import evaluate, frame, tuples_of
 
-VALUES = [
-    '"Passive"', '""', '"85"', '" 12.5 "', '"1e1"', '"9%"', '"a\\n\\"\\u00e9📈"', '"tab\there"', "85", "-0.5", "0.85", "1E3",
-    "1e400", "123456789012345678901234567890123456789012", "33.333333333333333333333", "01", "1.", "NaN", "true", "null",
-    "[]", '["a", "B"]', '["a", null]', "[null]", '["a", 1]', '[["a"]]', '["a",]', "{}", '{"a": 1, "a": 2}', "'x'",
-]
+STRINGS = ['"Passive"', '""', '"85"', '" 12.5 "', '"1e1"', '"9%"', '"a\\n\\"\\u00e9📈"', '"tab\there"', "'x'"]
+NUMBERS = ["85", "-0.5", "0.85", "1E3", "1e400", "1234567890" * 5, "33.333333333333333333333", "01", "1.", "NaN"]
+NESTED = ["[]", '["a", "B"]', '["a", null]', "[null]", '["a", 1]', '[["a"]]', '["a",]', "{}", '{"a": 1, "a": 2}']
+VALUES = [*STRINGS, *NUMBERS, *NESTED, "true", "null"]
 
 
-def judge(text: str) -> tuple:
+def by_json_module(text: str) -> tuple:
     """The outcome and answer that a reply should give, worked out in plain Python."""
 
     def refuse(constant: str):
@@ -36,14 +35,18 @@ def judge(text: str) -> tuple:
         return "bad_shape", *nothing
     if not isinstance(persona, str) or not isinstance(skills, list) or {type(skill) for skill in skills} - {str}:
         return "unstorable", *nothing
-    return "ok", persona, skills, sorted([0, float(score) / 100, 1])[1], reasoning if isinstance(reasoning, str) else None
+    return "ok", persona, skills, sorted([0, float(score) / 100, 1])[1], reasoning if isinstance(
+        reasoning, str
+    ) else None
 
 
 def random_reply(draw: random.Random) -> str:
     members = {"persona": '"Passive"', "skills": '["a", "B"]', "confidence_score": "85", "reasoning": '"so"'}
     pairs = draw.sample(list(members.items()), draw.randint(0, 4))
     for _ in range(draw.randint(0, 2)):
-        pairs.insert(draw.randint(0, 4), (draw.choice([*members, "Persona", "p\\u0065rsona", "other"]), draw.choice(VALUES)))
+        pairs.insert(
+            draw.randint(0, 4), (draw.choice([*members, "Persona", "p\\u0065rsona", "other"]), draw.choice(VALUES))
+        )
     text = "{" + draw.choice([",", " ,\n"]).join(f'"{name}": {value}' for name, value in pairs) + "}"
     if draw.random() < 0.3:
         place = draw.randint(0, len(text))
@@ -51,13 +54,15 @@ def random_reply(draw: random.Random) -> str:
     return text.strip()
 
 
-def test_replies_are_judged_as_python_would(spark):
+def test_replies_are_read_as_python_would(spark):
     draw = random.Random(11)
     texts = [random_reply(draw) for _ in range(8_000)] + VALUES + [reply for reply in ODD_REPLIES if "`" not in reply]
     texts += ["{}]", "{},0]", "{}] [", "{},{}", "{}{}", '{"persona": "a"}"persona": "b"}', '{"persona": "a",', "1 2"]
-    replies = frame(spark, "key int, http_status int, reply_text string", [(key, 200, text) for key, text in enumerate(texts)])
+    replies = frame(
+        spark, "key int, http_status int, reply_text string", [(key, 200, text) for key, text in enumerate(texts)]
+    )
     parsed = tuples_of(parse_replies(replies.repartition(4)), "key", "outcome", *ANSWER_FIELDS)
-    assert [(texts[key], *rest) for key, *rest in parsed] == [(text, *judge(text)) for text in texts]
+    assert [(texts[key], *rest) for key, *rest in parsed] == [(text, *by_json_module(text)) for text in texts]
 
 
 def test_only_status_200_with_a_text_is_an_answer(spark):

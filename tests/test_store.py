@@ -16,7 +16,9 @@ NOTES = tables.Table("notes", {"id": "bigint"}, format="json")
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    return Store.open(spark, str(tmp_path / "a store"), missing_ok=True).commit(Changes(append={NUMBERS: spark.range(2)}))
+    return Store.open(spark, str(tmp_path / "a store"), missing_ok=True).commit(
+        Changes(append={NUMBERS: spark.range(2)})
+    )
 
 
 def test_an_absent_store_is_an_error_unless_allowed(spark, tmp_path):

@@ -56,7 +56,11 @@ def test_order_batches_and_restarts_change_nothing(spark, awkward_dir, tmp_path,
         assert min(final[name] for name in final.keys() - given.keys()) > max(given.values())
         actual, expected = actual.drop_columns("member_id"), expected.drop_columns("member_id")
     if name == "stream_enrichment":
-        assert tuples_of(versions[-1].runs, "run_id", "status") == [(1, "completed"), (2, "completed"), (3, "completed")]
+        assert tuples_of(versions[-1].runs, "run_id", "status") == [
+            (1, "completed"),
+            (2, "completed"),
+            (3, "completed"),
+        ]
         assert audits.integrity_violations(versions[-1]).isEmpty()
         rejected = versions[-1].read(intake.REJECTED_PROFILES).count()
         assert rejected + versions[-1].log.count() // 2 == tables.RAW_PROFILES.read(spark, awkward_dir).count()
