@@ -44,7 +44,8 @@ def dated(cell: str) -> str:
         r"\d\d?-\d\d?-\d\d": "%d-%m-%y",
     }
     cases = " ".join(
-        f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{form}')" for shape, form in shapes.items()
+        f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{form}')"
+        for shape, form in shapes.items()
     )
     return f"CAST(CASE WHEN contains({text}, '0000') THEN NULL {cases} END AS DATE)"
 

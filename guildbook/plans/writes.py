@@ -10,14 +10,15 @@ from guildbook.operators.enrichment import Enricher
 from guildbook.operators.joins import lookup, union_all
 from guildbook.operators.ordering import with_position_in
 from guildbook.plans.setting import NOW, replay_enricher, submitted_records, working_copy
+from guildbook.sources.json_files import write_json
 from guildbook.sources.scratch import scratch_path
 from guildbook.sources.store import Store
 from guildbook.sources.tables import CSV_UPLOADS
 
 
-def _run_uploads(spark: SparkSession, data_dir: str, store_path: str) -> runs.RunReport:
+def _run_uploads(spark: SparkSession, data_dir: str, store_path: str, load_key: str = "first") -> runs.RunReport:
     enricher = replay_enricher(spark, data_dir, "v1.0")
-    return runs.enrich_uploads(spark, CSV_UPLOADS.path_in(data_dir), store_path, enricher, NOW)
+    return runs.enrich_uploads(spark, CSV_UPLOADS.path_in(data_dir), store_path, enricher, NOW, load_key)
 
 
 def _submission(spark: SparkSession, data_dir: str) -> tuple[Store, DataFrame, Enricher]:
@@ -29,8 +30,9 @@ def _with_member_name(rows: DataFrame, store: Store, spread_by: str) -> DataFram
 
 
 def full_enrichment_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the main job on the uploads; returns every member afterwards with persona, history length and skills."""
+    """Run the main job on the uploads and write its summary; returns every member afterwards."""
     report = _run_uploads(spark, data_dir, working_copy(spark, data_dir).path)
+    write_json(report.summary(), f"{report.store.path}/summary")
     return profiles.member_overview(report.store)
 
 
@@ -42,7 +44,7 @@ def first_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def rerun_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same uploads twice; returns the size of each table before, between and after the runs."""
     given = working_copy(spark, data_dir)
-    versions = [given, *(_run_uploads(spark, data_dir, given.path).store for _ in range(2))]
+    versions = [given, *(_run_uploads(spark, data_dir, given.path, key).store for key in ("first", "second"))]
     return union_all(
         statistics.table_sizes(store).selectExpr(f"{after_run} AS after_run", "*")
         for after_run, store in enumerate(versions)

@@ -51,8 +51,9 @@ def test_dates_are_read_as_strptime_would(spark):
                 pass
 
     draw = random.Random(3)
-    numbers = "0 00 1 02 9 12 13 29 30 31 68 69 99 001 0000 0001 1582 1900 2024 2025 9999 20245 Feb sEP May June".split()
-    typed = [draw.choice(["-", "-", "/", ".", " ", "\t\u00a0"]).join(draw.choices(numbers, k=3)) for _ in range(30_000)]
+    numbers = "0 00 1 02 9 12 13 29 30 31 68 69 99 001 0000 0001 1582 1900 2024 2025 9999 20245".split()
+    fields = [*numbers, "Feb", "sEP", "May", "June"]
+    typed = [draw.choice(["-", "-", "/", ".", " ", "\t\u00a0"]).join(draw.choices(fields, k=3)) for _ in range(30_000)]
     typed += [" 2024-06-12\n", "2024-06-12 10:00", "2024-06-12T", "1582-10-10", ""]
     expected = list(map(by_strptime, typed))
     assert sum(day is not None for day in expected) > 200
