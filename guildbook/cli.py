@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook import vocabulary
 from guildbook.jobs import exports, ingest, runs, upkeep
@@ -15,15 +16,27 @@ from guildbook.models.base import LIVE_WAVE_SIZE
 from guildbook.models.prompt import prompt_from_file
 from guildbook.operators import csv_records, profiles, search, statistics
 from guildbook.operators.enrichment import Enricher
+from guildbook.plans import ready_made_queries
 from guildbook.session import build_session
+from guildbook.sources import tables
 from guildbook.sources.json_files import json_lines, write_json
 from guildbook.sources.scratch import temporary_scratch
 from guildbook.sources.store import Store
-from guildbook.sources.tables import MODEL_REPLIES
 from guildbook.sources.uploads import read_uploads
+from guildbook.streaming import intake, monitors
+from guildbook.streaming.sink import catch_up, read_stream
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_STREAMS = {
+    "uploads": (tables.CSV_UPLOADS, intake.ingest_uploads),
+    "members": (tables.RAW_PROFILES, intake.upsert_members),
+    "error-rates": (tables.PROCESSING_LOG, monitors.error_rates),
+    "enrichment-lag": (tables.PROCESSING_LOG, monitors.enrichment_lag),
+    "review-queue": (tables.MEMBER_PERSONAS, monitors.review_queue),
+    "rate-limit-bursts": (tables.MODEL_REPLIES, monitors.rate_limit_bursts),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Its result goes to ``--output`` as a JSON folder, or else is printed as JSON lines."""
@@ -52,7 +65,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
     if args.replay:
-        model = ReplayModel(spark.read.schema(MODEL_REPLIES.schema).parquet(args.replay))
+        model = ReplayModel(spark.read.schema(tables.MODEL_REPLIES.schema).parquet(args.replay))
     else:
         model = hosted_model(*args.hosted) if args.hosted else KeywordModel()
     prompt = prompt_from_file(spark, args.prompt) if args.prompt else DEFAULT_PROMPT
@@ -149,6 +162,36 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     return statistics.table_sizes(upkeep.compact(Store.open(spark, args.store)))
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep tables of the store up to date from a folder in which Parquet files arrive."""
+    table, job = _STREAMS[args.job]
+    _run_stream(job(read_stream(spark, table, args.input), args.store), args)
+
+
+def _follow_and_enrich(spark: SparkSession, args: Namespace) -> None:
+    """Enrich submitted profiles into a store of their own as their Parquet files arrive."""
+    arriving = read_stream(spark, tables.RAW_PROFILES, args.input)
+    _run_stream(intake.enrich_profiles(arriving, args.store, _enricher(spark, args), args.now), args)
+
+
+def _run_stream(writer: DataStreamWriter, args: Namespace) -> None:
+    if args.every:
+        writer.trigger(processingTime=args.every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _query(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a ready-made query on a store or a folder of tables."""
+    return ready_made_queries()[args.name](spark, args.tables)
+
+
+def _queries(_spark: SparkSession, _args: Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {query.__doc__.splitlines()[0]}")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="guildbook", description="Clean, enrich and search member profiles.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -200,4 +243,12 @@ def _parser() -> ArgumentParser:
     command(_audit, "store", "folder")
     command(_purge, "store").add_argument("--before", type=date.fromisoformat, required=True)
     command(_compact, "store")
+    follow = command(_follow, "input", "store")
+    follow.add_argument("--job", choices=_STREAMS, required=True)
+    for stream in (follow, with_model(command(_follow_and_enrich, "input", "store"))):
+        stream.add_argument("--every", metavar="INTERVAL", help="such as '10 minutes'; without it, catch up and stop")
+    query = command(_query)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("tables")
+    command(_queries)
     return parser

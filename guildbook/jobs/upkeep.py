@@ -1,5 +1,6 @@
 """Keeping the store in order: purging, auditing and compacting."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -66,10 +67,11 @@ def audit_integrity(store: Store, output_path: str) -> DataFrame:
     return audits.count_violations(stage(audits.integrity_violations(store), output_path))
 
 
-def compact(store: Store) -> Store:
-    """Rewrite each of the six tables as one sorted folder, creating those that are absent.
+def compact(store: Store, chosen: Sequence[tables.Table] = tables.STORED_TABLES) -> Store:
+    """Rewrite tables that appends have scattered over many folders, creating those that are absent.
 
-    Afterwards the store owns all the files it reads, even if it began as a copy of another.
+    Afterwards the store owns all the files of these tables, even if it began as a copy of another.
     """
-    rewritten = {table: store.read(table).orderBy(*order) for table, order in _CLUSTERING.items()}
-    return store.commit(Changes(replace=rewritten))
+    rewritten = {table: store.read(table) for table in chosen}
+    clustered = {table: rows.orderBy(*_CLUSTERING[table]) for table, rows in rewritten.items() if table in _CLUSTERING}
+    return store.commit(Changes(replace=rewritten | clustered))

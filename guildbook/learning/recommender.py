@@ -67,12 +67,15 @@ def _rules(sets: DataFrame, skills: DataFrame, min_confidence: float) -> DataFra
     """
     (pairs,) = shared_combinations(sets, skills, min_members=2, max_size=2)
     both_ways = "stack(2, skills[0], skills[1], skills[1], skills[0]) AS (given, skill_name)"
-    pairs = lookup(pairs.selectExpr(both_ways, "member_count"), skills.drop("holders"), "skill_name", spread_by="given")
-    associated = (
-        lookup(pairs, skills.selectExpr("skill_name AS given", "holders"), "given", spread_by="rank")
-        .selectExpr("'skill ' || given", "rank", f"member_count / (holders + {_DOUBT}) AS share", "false")
+    holders = skills.selectExpr("skill_name AS given", "holders")
+    confident = (
+        lookup(pairs.selectExpr(both_ways, "member_count"), holders, "given", spread_by="skill_name")
+        .withColumn("share", F.col("member_count") / (F.col("holders") + _DOUBT))
         .where(F.col("share") >= min_confidence)
     )
+    associated = lookup(confident, skills.drop("holders"), "skill_name", spread_by="given").selectExpr(
+        "'skill ' || given", "rank", "share", "false"
+    )
     popular = skills.selectExpr("'rank ' || rank", "rank", f"double({min_confidence}) / (rank + 1)", "false")
     owned = skills.selectExpr("'skill ' || skill_name AS trigger", "rank", "0D AS share", "true AS owned")
     rules = owned.union(associated).union(popular)

@@ -27,12 +27,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
-    """Large ``rows`` without the keys that a small ``wanted`` lacks, to spare a later join their shuffle.
+    """Drop from large ``rows`` nearly all whose key a small ``wanted`` lacks, to spare a later join their shuffle.
 
-    If ``wanted`` is too large to broadcast, or the rows are small anyway, they are returned unchanged.
+    Only hashes of the keys are broadcast. If even so they are too many, or the rows are few, all rows stay.
     """
-    keys = wanted.select(on)
-    return rows if fits_broadcast(rows) or not fits_broadcast(keys) else rows.join(F.broadcast(keys), on, "left_semi")
+    hashes = wanted.select(F.xxhash64(on).alias("_wanted"))
+    if fits_broadcast(rows) or not fits_broadcast(hashes):
+        return rows
+    return rows.join(F.broadcast(hashes.distinct()), F.xxhash64(on) == F.col("_wanted"), "left_semi")
 
 
 def lookup(

@@ -74,7 +74,7 @@ def assign_mentors(store: Store) -> DataFrame:
         if open_skills.isEmpty():
             break
         free = checkpoint(lookup(free, open_skills, "skill_name", spread_by="member_id"))
-        pairs.append(checkpoint(_pair_off(free, seed)))
+        pairs.append(stage(_pair_off(free, seed)))
         taken = pairs[-1].selectExpr("explode(array(seeker_id, mentor_id)) AS member_id")
         free = free.drop("crowd").join(taken, "member_id", "left_anti")
     return (

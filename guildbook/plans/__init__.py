@@ -4,3 +4,21 @@ They fix the parameters and the clock, so their results can be repeated and comp
 writes does so in the shared scratch folder, on a copy of the store, and never changes the folder it
 reads. Beside each module, ``*_sql`` states in DuckDB's SQL what its queries should return.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = ("intake", "enrichment", "writes", "search", "views", "reports", "skills", "learning", "streams")
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made queries by name: the public functions of this package's query modules."""
+    return {
+        name: member
+        for module in (import_module(f"{__name__}.{module_name}") for module_name in _MODULES)
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

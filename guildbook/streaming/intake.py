@@ -18,7 +18,7 @@ from guildbook.sources.scratch import checkpoint
 from guildbook.sources.store import Changes, Store
 from guildbook.sources.tables import CLEAN_RECORDS, REJECTED_ROWS, Table
 from guildbook.sources.uploads import archive_blocks
-from guildbook.streaming.sink import into_store
+from guildbook.streaming.sink import into_store, stream_mark
 
 RECEIVED_FILES = Table("received_files", {"file_id": "bigint", "file_name": "string", "readable": "boolean"})
 REJECTED_PROFILES = Table("rejected_profiles", tables.RAW_PROFILES.columns | {"error": "string"}, "json")
@@ -82,7 +82,7 @@ def enrich_profiles(
     """
     enricher.model.check()
     existing = Store.open(profiles.sparkSession, store_path, missing_ok=True)
-    if existing.folders and "stream:enrichment" not in existing.marks:
+    if existing.folders and stream_mark("enrichment") not in existing.marks:
         raise ValueError(f"{store_path} holds tables that this stream did not write")
 
     def apply_batch(store: Store, batch: DataFrame) -> Changes:

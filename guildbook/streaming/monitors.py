@@ -45,7 +45,7 @@ ENRICHMENT_LAG = Table(
     _LOG_ENTRY | {"enrichment_status": "string", "lag_micros": "bigint"},
     part=f"(logged_micros - pmod(logged_micros, {_PERIOD_MICROS})) DIV {_PERIOD_MICROS}",
 )
-_ENRICHMENTS_SEEN = Table("enrichments_seen", _LOG_ENTRY | {"status": "string"})
+ENRICHMENTS_SEEN = Table("enrichments_seen", _LOG_ENTRY | {"status": "string"})
 RATE_LIMIT_BURSTS = Table(
     "rate_limit_bursts",
     {
@@ -110,14 +110,14 @@ def enrichment_lag(log: DataFrame, store_path: str, within: timedelta = timedelt
         time, stored = F.col("logged_micros"), store.read(ENRICHMENT_LAG, periods)
         reopened = time.between(earliest - reach, latest)
         loads = stored.where(reopened).select(*_LOG_ENTRY).union(batch.where("is_load").select(*_LOG_ENTRY))
-        arrived = _ENRICHMENTS_SEEN.conform(batch.where("NOT is_load"))
-        nearby = store.read(_ENRICHMENTS_SEEN).where(time.between(earliest - reach, latest + reach)).union(arrived)
+        arrived = ENRICHMENTS_SEEN.conform(batch.where("NOT is_load"))
+        nearby = store.read(ENRICHMENTS_SEEN).where(time.between(earliest - reach, latest + reach)).union(arrived)
         lag = F.col("matched.logged_micros") - time
         matched = as_of_join(loads, nearby, "logged_micros", tie="log_id", key="member_id", forward=True).select(
             *_LOG_ENTRY, F.when(lag <= reach, F.col("matched.status")), F.when(lag <= reach, lag)
         )
         lags = stored.where(~reopened).union(matched)
-        return Changes(append={_ENRICHMENTS_SEEN: arrived}, revise={ENRICHMENT_LAG: (periods, lags)})
+        return Changes(append={ENRICHMENTS_SEEN: arrived}, revise={ENRICHMENT_LAG: (periods, lags)})
 
     return into_store(entries, store_path, "enrichment_lag", apply_batch)
 

@@ -1,5 +1,6 @@
 """Read a table as a stream, and commit each micro-batch to a store exactly once."""
 
+import json
 import re
 from collections.abc import Callable
 
@@ -22,6 +23,11 @@ def read_stream(spark: SparkSession, table: Table, path: str, files_per_batch: i
     return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
 
 
+def stream_mark(name: str) -> str:
+    """The mark under which a store notes the last batch of a stream."""
+    return f"stream:{name}"
+
+
 def into_store(
     stream: DataFrame,
     store_path: str,
@@ -35,7 +41,7 @@ def into_store(
     the repeated batch is recognised and changes nothing.
     """
     spark = stream.sparkSession
-    mark = f"stream:{name}"
+    mark, progress_path = stream_mark(name), f"{store_path}/_streams/{name}"
 
     @temporary_scratch(spark)
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -43,12 +49,16 @@ def into_store(
         path = scratch_path(spark, name)
         batch.write.parquet(path)
         store = Store.open(spark, store_path, missing_ok=True)
-        if batch_id > store.marks.get(mark, -1):
+        stream_id = json.loads(filesystem.read_text(spark, f"{progress_path}/metadata"))["id"]
+        fed_by, last_batch_id = store.marks.get(mark, [stream_id, -1])
+        if fed_by != stream_id:
+            raise RuntimeError(f"{progress_path} is not the checkpoint from which this store has been fed")
+        if batch_id > last_batch_id:
             changes = apply_batch(store, spark.read.schema(batch.schema).parquet(path))
-            store.commit(changes | Changes(marks={mark: batch_id}))
+            store.commit(changes | Changes(marks={mark: [stream_id, batch_id]}))
 
     writer = stream.writeStream.foreachBatch(commit_batch).outputMode(output_mode)
-    return writer.option("checkpointLocation", f"{store_path}/_streams/{name}")
+    return writer.option("checkpointLocation", progress_path)
 
 
 def catch_up(writer: DataStreamWriter) -> None:

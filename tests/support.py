@@ -1,6 +1,5 @@
 """Helpers for building small tables and comparing results."""
 
-import inspect
 import json
 import math
 from collections.abc import Callable, Iterable
@@ -126,12 +125,6 @@ def read_json_lines(folder: Path) -> list[dict]:
     return [json.loads(line) for part in sorted(folder.glob("*.json")) for line in part.read_bytes().splitlines()]
 
 
-def queries_in(module) -> dict[str, Callable]:
-    """The public functions that a module of ready-made queries defines."""
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return {name: query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"}
-
-
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows in any order; doubles may differ in their last digits."""
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [

@@ -2,16 +2,17 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from tests.support import LARGE_CLUSTER, assert_same_rows, queries_in, run_sql, settings
+from guildbook.plans import ready_made_queries
+from tests.support import LARGE_CLUSTER, assert_same_rows, run_sql, settings
 
 CASES = {
     name: (query, sql)
-    for module in ("intake", "enrichment", "writes", "search", "views", "reports", "skills", "streams")
-    for name, query in queries_in(import_module(f"guildbook.plans.{module}")).items()
-    if (sql := getattr(import_module(f"guildbook.plans.{module}_sql"), name.upper(), None))
+    for name, query in ready_made_queries().items()
+    if find_spec(beside := f"{query.__module__}_sql") and (sql := getattr(import_module(beside), name.upper(), None))
 }
 
 

@@ -207,7 +207,7 @@ def test_search_options(spark, awkward_dir):
     assert search.members_by_skills(store, []).isEmpty()
 
 
-def test_command_line(spark, tmp_path, capsys):
+def test_command_line(spark, awkward_dir, tmp_path, capsys):
     def printed(*arguments: str) -> list[dict]:
         assert main(arguments) == 0
         return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
@@ -227,4 +227,7 @@ def test_command_line(spark, tmp_path, capsys):
     assert printed("low-confidence", store, "--output", str(tmp_path / "queue")) == []
     assert [member["member_name"] for member in read_json_lines(tmp_path / "queue")] == ["Bob"]
     assert printed("stats", store)[0]["top_skills"] == [{"name": "python", "count": 1}]
+    assert printed("query", "total_members", store) == [{"total_members": 2}]
+    assert printed("follow", f"{awkward_dir}/raw_profiles.parquet", store, "--job", "members") == []
+    assert "Guest Account" in {member["member_name"] for member in printed("export", store)}
     assert main(["stats", str(tmp_path / "absent")]) == 1

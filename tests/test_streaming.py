@@ -11,9 +11,9 @@ from guildbook.plans import streams, streams_sql
 from guildbook.plans.setting import replay_enricher, working_copy
 from guildbook.sources import tables
 from guildbook.sources.store import Store
-from guildbook.streaming import intake
+from guildbook.streaming import intake, monitors
 from guildbook.streaming.sink import catch_up, read_stream
-from tests.support import assert_same_rows, queries_in, run_sql, stop_at_commit, tuples_of
+from tests.support import assert_same_rows, run_sql, stop_at_commit, tuples_of
 
 
 def deliver_roughly(tmp_path, versions: list[Store], spark, data_dir, source, job, store_path=None) -> Store:
@@ -39,7 +39,7 @@ def deliver_roughly(tmp_path, versions: list[Store], spark, data_dir, source, jo
     return versions[-1]
 
 
-@pytest.mark.parametrize("name", queries_in(streams))
+@pytest.mark.parametrize("name", [name for name in vars(streams) if name.startswith("stream_")])
 def test_order_batches_and_restarts_change_nothing(spark, awkward_dir, tmp_path, monkeypatch, name):
     versions = []
     monkeypatch.setattr(streams, "_caught_up", partial(deliver_roughly, tmp_path, versions))
@@ -67,6 +67,14 @@ def test_order_batches_and_restarts_change_nothing(spark, awkward_dir, tmp_path,
     assert_same_rows(actual, expected)
 
 
+def test_a_store_that_has_lost_its_checkpoint_is_not_fed_again(spark, awkward_dir, tmp_path):
+    log = read_stream(spark, tables.PROCESSING_LOG, tables.PROCESSING_LOG.path_in(awkward_dir))
+    catch_up(monitors.error_rates(log, str(tmp_path / "store")))
+    copy = Store.open(spark, str(tmp_path / "store")).copy_to(str(tmp_path / "copy"))
+    with pytest.raises(Exception, match="not the checkpoint"):
+        catch_up(monitors.error_rates(log, copy.path))
+
+
 def test_the_enrichment_stream_refuses_a_store_that_is_not_its_own(spark, awkward_dir):
     profiles = read_stream(spark, tables.RAW_PROFILES, tables.RAW_PROFILES.path_in(awkward_dir))
     with pytest.raises(ValueError, match="did not write"):
