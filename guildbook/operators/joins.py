@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from guildbook.parallelism import shuffle_width
 
-_MOST_SALTS = 1_000
+# Salts land on tasks by hash, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
+_MOST_SALTS = 2_000
 _SAMPLED_SHARE = 0.02
 
 
@@ -53,10 +55,10 @@ def lookup(
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), on, how)
 
-    salts = min(shuffle_width(facts), _MOST_SALTS)
+    salts = min(shuffle_width(facts) * _SALTS_PER_TASK, _MOST_SALTS)
     key_hash = F.xxhash64(on)
     sampled = (facts if keys is None else keys).sample(_SAMPLED_SHARE, seed=0).select(key_hash.alias("key"))
-    common = sampled.freqItems(["key"], support=0.5 / salts).first()[0]
+    common = sampled.freqItems(["key"], support=2 / salts).first()[0]
     is_common = key_hash.isin(common)
     dealt = facts.withColumn("_salt", F.when(is_common, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_common, salts - 1).otherwise(0))))

@@ -31,28 +31,25 @@ def _participants(store: Store) -> DataFrame:
 def suggest_mentors(store: Store, per_seeker: int = 3, now: datetime | None = None) -> DataFrame:
     """The best-ranked mentors who share a skill with each seeker.
 
-    Whoever is among a seeker's best is also among the best for a skill they share. So a shortlist of
-    ``per_seeker`` mentors for each skill gives the exact answer.
+    Whoever is among a seeker's best is also among the best for every skill they share. So a shortlist of
+    ``per_seeker`` mentors for each skill gives the exact answer, and with it all the shared skills.
     """
-    people = with_ranking_score(_participants(store), now).select("member_id", "is_mentor", "skills", "ranking_score")
-    people = checkpoint(people)
-    mentors = people.where("is_mentor").selectExpr("member_id AS mentor_id", "skills AS offered", "ranking_score")
-    seekers = people.where("NOT is_mentor").selectExpr("member_id AS seeker_id", "skills")
-    best_first = [F.desc("ranking_score"), "mentor_id"]
+    scored = with_ranking_score(_participants(store), now)
+    people = checkpoint(scored.select("member_id", "is_mentor", "skills", "ranking_score"))
+    holdings = people.withColumn("skill_name", F.explode("skills"))
+    offers = holdings.where("is_mentor").selectExpr("skill_name", "member_id AS mentor_id", "ranking_score")
+    needs = holdings.where("NOT is_mentor").selectExpr("skill_name", "member_id AS seeker_id")
 
-    offers = mentors.selectExpr("mentor_id", "ranking_score", "explode(offered) AS skill_name")
+    best_first = [F.desc("ranking_score"), "mentor_id"]
     shortlists = stage(top_per_key(offers, ["skill_name"], best_first, per_seeker).drop("position"))
-    needs = seekers.selectExpr("seeker_id", "explode(skills) AS skill_name")
-    candidates = lookup(needs, shortlists, "skill_name", spread_by="seeker_id").drop("skill_name").distinct()
-    chosen = top_per_key(candidates, ["seeker_id"], best_first, per_seeker).join(seekers, "seeker_id")
-    shortlisted = stage(mentors.drop("ranking_score").join(shortlists, "mentor_id", "left_semi"))
-    return lookup(chosen, shortlisted, "mentor_id", spread_by="seeker_id").selectExpr(
-        "seeker_id",
-        "mentor_id",
-        "ranking_score",
-        "array_intersect(skills, offered) AS shared_skills",
-        "CAST(position AS BIGINT) AS position",
+    candidates = (
+        lookup(needs, shortlists, "skill_name", spread_by="seeker_id")
+        .repartition("seeker_id")
+        .groupBy("seeker_id", "mentor_id", "ranking_score")
+        .agg(F.sort_array(F.collect_list("skill_name")).alias("shared_skills"))
     )
+    chosen = top_per_key(candidates, ["seeker_id"], best_first, per_seeker)
+    return chosen.withColumn("position", F.col("position").cast("bigint"))
 
 
 def assign_mentors(store: Store) -> DataFrame:
@@ -62,8 +59,17 @@ def assign_mentors(store: Store) -> DataFrame:
     hashes of the ids, so the same store always gives the same pairs.
     """
     people = checkpoint(_participants(store).select("member_id", "is_mentor", "skills"))
-    free = people.selectExpr("member_id", "is_mentor", "explode(skills) AS skill_name")
-    pairs = [people.selectExpr("member_id AS seeker_id", "member_id AS mentor_id").limit(0)]
+    seekers = people.where("NOT is_mentor").selectExpr("member_id AS seeker_id", "skills")
+    mentors = people.where("is_mentor").selectExpr("member_id AS mentor_id", "skills AS offered")
+    pairs = _maximal_matching(people.selectExpr("member_id", "is_mentor", "explode(skills) AS skill_name"))
+    shared = "coalesce(array_size(array_intersect(skills, offered)), 0L) AS shared_skills"
+    assigned = seekers.join(pairs.join(mentors, "mentor_id"), "seeker_id", "left")
+    return assigned.selectExpr("seeker_id", "mentor_id", shared)
+
+
+def _maximal_matching(free: DataFrame) -> DataFrame:
+    """Pair off members in passes, for as long as some skill has both a free seeker and a free mentor."""
+    pairs = [free.selectExpr("member_id AS seeker_id", "member_id AS mentor_id").limit(0)]
     for seed in count():
         open_skills = stage(
             free.groupBy("skill_name")
@@ -72,23 +78,11 @@ def assign_mentors(store: Store) -> DataFrame:
             .selectExpr("skill_name", "greatest(mentors, seekers) AS crowd")
         )
         if open_skills.isEmpty():
-            break
+            return union_all(pairs)
         free = checkpoint(lookup(free, open_skills, "skill_name", spread_by="member_id"))
         pairs.append(stage(_pair_off(free, seed)))
         taken = pairs[-1].selectExpr("explode(array(seeker_id, mentor_id)) AS member_id")
         free = free.drop("crowd").join(taken, "member_id", "left_anti")
-    return (
-        people.where("NOT is_mentor")
-        .selectExpr("member_id AS seeker_id", "skills")
-        .join(
-            union_all(pairs).join(people.selectExpr("member_id AS mentor_id", "skills AS offered"), "mentor_id"),
-            "seeker_id",
-            "left",
-        )
-        .selectExpr(
-            "seeker_id", "mentor_id", "coalesce(array_size(array_intersect(skills, offered)), 0L) AS shared_skills"
-        )
-    )
 
 
 def _pair_off(free: DataFrame, seed: int) -> DataFrame:

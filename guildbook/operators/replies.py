@@ -110,3 +110,19 @@ def failure_report(replies: DataFrame) -> DataFrame:
     return counts.select(
         "model_name", "attempt", "outcome", "calls", share.alias("share"), "rate_limited", "mean_latency_ms"
     )
+
+
+def models_by_provider(replies: DataFrame) -> DataFrame:
+    """The models that have been called, under the provider that precedes the slash in their name, with their use."""
+    name = F.col("model_name")
+    provider = F.when(name.contains("/"), F.substring_index(name, "/", 1)).otherwise("unknown")
+    calls = distinct_calls(replies.select("reply_id", name, "called_at", was_answered().alias("answered")))
+    return (
+        calls.groupBy(provider.alias("provider"), name)
+        .agg(
+            F.count("*").alias("calls"),
+            F.count_if("answered").alias("answered"),
+            F.max("called_at").alias("last_called_at"),
+        )
+        .orderBy("provider", name)
+    )

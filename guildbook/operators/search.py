@@ -42,6 +42,11 @@ def scored_mentors(
     return with_ranking_score(skilled, now, weights)
 
 
+def _narrowed_to_mentors(store: Store, min_confidence: float) -> Store | Cohort:
+    flagged = store.flagged_personas.where(filters.has_persona(vocabulary.MENTOR, min_confidence))
+    return narrowed(store, flagged.select("member_id").distinct())
+
+
 def find_mentors(
     store: Store,
     location: str | None = None,
@@ -65,6 +70,8 @@ def find_mentors(
         store = narrowed(store, _skill_matches(store, required_skills, match_all=True))
     elif location or recency_days:
         store = narrowed(store, store.members.where(is_recent & in_place))
+    else:
+        store = _narrowed_to_mentors(store, min_confidence)
 
     mentors = scored_mentors(store, now, current_skills_only, weights)
     mentors = mentors.where((F.col("confidence_score") >= min_confidence) & is_recent & in_place)
@@ -87,12 +94,13 @@ def mentor_leaderboard(
     terms may match any part of a skill name.
     """
     now = resolve_now(now)
-    mentors = classified_members(store).where(filters.has_persona(vocabulary.MENTOR, min_confidence))
+    cohort = _narrowed_to_mentors(store, min_confidence)
+    mentors = classified_members(cohort).where(filters.has_persona(vocabulary.MENTOR, min_confidence))
     if recency_days is not None:
         mentors = mentors.where(filters.active_since_instant(recency_days, now))
     idle_days = whole_days_since(F.col("last_active_date"), now)
     ranked = (
-        with_skill_text(mentors, store)
+        with_skill_text(mentors, cohort)
         .where(filters.holds_all_terms(F.col("skills"), filters.split_terms(skill_terms)))
         .select(
             "member_id",

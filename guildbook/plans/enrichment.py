@@ -67,6 +67,11 @@ def reply_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.failure_report(MODEL_REPLIES.read(spark, data_dir))
 
 
+def models_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models in use, listed by provider, with how often each was called and answered."""
+    return replies.models_by_provider(MODEL_REPLIES.read(spark, data_dir))
+
+
 def approx_frequent_reply_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The skills that each model names most often."""
     return sketches.frequent_reply_skills(MODEL_REPLIES.read(spark, data_dir))

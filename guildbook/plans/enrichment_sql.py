@@ -31,6 +31,11 @@ SELECT model_name, attempt, outcome, count(*) AS calls,
        count(*) FILTER (http_status = 429) AS rate_limited, avg(latency_ms) AS mean_latency_ms
 FROM parsed GROUP BY model_name, attempt, outcome"""
 
+MODELS_BY_PROVIDER = """
+SELECT if(model_name LIKE '%/%', split_part(model_name, '/', 1), 'unknown') AS provider, model_name, count(*) AS calls,
+       count(reply_text) FILTER (http_status = 200) AS answered, max(called_at) AS last_called_at
+FROM (SELECT DISTINCT * FROM model_replies) GROUP BY model_name"""
+
 ENRICH_WITH_RETRY = f"{_ENRICHED} SELECT record_id, attempts, outcome, persona, confidence_score, skills FROM enriched"
 
 ENRICH_FALLBACK = f"""{_ENRICHED}
