@@ -8,7 +8,7 @@ from guildbook.operators.joins import lookup
 from guildbook.operators.ordering import top_per_key, with_position
 from guildbook.operators.profiles import named_links
 from guildbook.operators.skill_reports import shared_combinations, skill_holders
-from guildbook.parallelism import shuffle_width
+from guildbook.parallelism import work_width
 from guildbook.sources.scratch import checkpoint, stage
 from guildbook.sources.store import Store
 
@@ -46,7 +46,7 @@ def recommend_skills(sets: DataFrame, per_member: int = 5, min_confidence: float
     skills = stage(with_position(skill_holders(sets), [F.desc("holders"), "skill_name"], "rank"))
     # The member's own skills may be the most popular ones, so that many more ranks are asked for.
     ranks = f"transform(sequence(1, array_size(skills) + {per_member}), rank -> 'rank ' || rank)"
-    triggers = sets.repartition(shuffle_width(sets), "member_id").selectExpr(
+    triggers = sets.repartition(work_width(sets), "member_id").selectExpr(
         "member_id", f"explode(transform(skills, name -> 'skill ' || name) || {ranks}) AS trigger"
     )
     scored = (

@@ -9,7 +9,7 @@ from guildbook.operators.joins import lookup
 from guildbook.operators.ordering import with_position
 from guildbook.operators.profiles import stored_skill_sets
 from guildbook.operators.replies import reply_skills
-from guildbook.parallelism import shuffle_width
+from guildbook.parallelism import work_width
 from guildbook.sources.scratch import checkpoint, stage
 from guildbook.sources.store import Store
 
@@ -87,11 +87,13 @@ def _propagate(member_sets: DataFrame, known: DataFrame, passes: int) -> DataFra
     key = f"struct(skill_name, number DIV {width} AS page) AS key"
     scores = seeds = stage(known.join(categories, "category").selectExpr(key, *ones))
 
+    sets = member_sets.groupBy("skills").agg(F.min("member_id").alias("set_id"), F.count("*").alias("members"))
+    sets = checkpoint(sets)
     holdings = (
-        _weighted_holdings(member_sets, known)
+        _weighted_holdings(sets, known)
         .selectExpr("*", f"explode(sequence(0L, {(total - 1) // width})) AS page")
         .selectExpr("set_id", "page", "struct(skill_name, page) AS key", "weight")
-        .repartition(shuffle_width(member_sets), "set_id")
+        .repartition(work_width(sets), "set_id")
         .persist()
     )
     in_set = [f"weight * sum({name}) OVER (PARTITION BY set_id, page) AS {name}" for name in slots]
@@ -107,10 +109,9 @@ def _propagate(member_sets: DataFrame, known: DataFrame, passes: int) -> DataFra
     return lookup(numbered, categories, "number", spread_by="skill_name").drop("number")
 
 
-def _weighted_holdings(member_sets: DataFrame, known: DataFrame) -> DataFrame:
+def _weighted_holdings(sets: DataFrame, known: DataFrame) -> DataFrame:
     """One row per distinct skill set and skill. ``weight`` does both means at once, and is null for a known skill."""
-    sets = member_sets.groupBy("skills").agg(F.min("member_id").alias("set_id"), F.count("*").alias("members"))
-    holdings = checkpoint(sets).selectExpr("*", "explode(skills) AS skill_name")
+    holdings = sets.selectExpr("*", "explode(skills) AS skill_name")
     reach = holdings.groupBy("skill_name").agg(F.sum("members").alias("holders")).join(known, "skill_name", "left_anti")
     return lookup(holdings, stage(reach), "skill_name", "left", spread_by="set_id").selectExpr(
         "set_id", "skill_name", "members / array_size(skills) / holders AS weight"

@@ -14,6 +14,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def work_width(written: DataFrame) -> int:
+    """A number of tasks for costly work on a checkpoint or table: one per partition, and at least one per core."""
+    return max(written.rdd.getNumPartitions(), written.sparkSession.sparkContext.defaultParallelism)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan over all cores before costly work on each row; a scan that is wide enough is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

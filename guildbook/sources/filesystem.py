@@ -31,9 +31,9 @@ def require(spark: SparkSession, path: str) -> None:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries."""
+    """The sorted names of a folder's entries; none if it is absent."""
     fs, location = _locate(spark, folder)
-    return sorted(entry.getPath().getName() for entry in fs.listStatus(location))
+    return sorted(entry.getPath().getName() for entry in fs.listStatus(location)) if fs.exists(location) else []
 
 
 @contextmanager

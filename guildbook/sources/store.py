@@ -169,11 +169,5 @@ def _version_file(path: str, version: int) -> str:
 
 
 def _newest_version(spark: SparkSession, path: str) -> int:
-    """Versions count up without gaps, so a few probes find the last one without listing them all."""
-    newest, step = 0, 1
-    while step:
-        if filesystem.exists(spark, _version_file(path, newest + step)):
-            newest, step = newest + step, step * 2
-        else:
-            step //= 2
-    return newest
+    names = filesystem.names_in(spark, f"{path}/_versions")
+    return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)

@@ -11,10 +11,10 @@ from guildbook.jobs.ingest import with_verdict, write_checked_rows
 from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, with_member_ids
 from guildbook.operators import cleaning, merges
 from guildbook.operators.enrichment import Enricher
-from guildbook.operators.joins import replace_by_key, union_all
+from guildbook.operators.joins import prefiltered, replace_by_key, union_all
 from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
-from guildbook.sources.scratch import checkpoint
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
 from guildbook.sources.tables import CLEAN_RECORDS, REJECTED_ROWS, Table
 from guildbook.sources.uploads import archive_blocks
@@ -87,7 +87,7 @@ def enrich_profiles(
 
     def apply_batch(store: Store, batch: DataFrame) -> Changes:
         update = Update(store, resolve_now(now))
-        records = checkpoint(cleaning.clean_profiles(batch, update.now))
+        records = stage(cleaning.clean_profiles(batch, update.now))
         return _quarantine(batch) | (Changes() if records.isEmpty() else _run(update, records, enricher))
 
     return into_store(profiles, store_path, "enrichment", apply_batch)
@@ -114,10 +114,11 @@ def _quarantine(profiles: DataFrame) -> Changes:
 def _merge_members(update: Update, records: DataFrame) -> tuple[DataFrame, Changes]:
     """Upsert the names whose record is their newest so far. Also returns the ids of all the batch's names."""
     seen = update.store.read(LAST_RECORDS)
-    latest = checkpoint(merges.latest_per_name(records).join(seen, "member_name", "left"))
+    latest = stage(merges.latest_per_name(records).join(seen, "member_name", "left"))
     newer = latest.where("last_record_id IS NULL OR record_id > last_record_id")
     touched, changes = update.members(newer)
     late = latest.where("record_id <= last_record_id")
-    passed_over = merges.by_name(update.store.members).join(late, "member_name", "left_semi")
+    known = merges.by_name(prefiltered(update.store.members, late, "member_name"))
+    passed_over = known.join(late, "member_name", "left_semi")
     now_seen = replace_by_key(seen, newer.selectExpr("member_name", "record_id AS last_record_id"), ["member_name"])
     return touched.unionByName(passed_over), changes | Changes(replace={LAST_RECORDS: now_seen})

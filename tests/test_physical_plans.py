@@ -5,7 +5,7 @@ import re
 import pytest
 
 from guildbook.operators.profiles import Cohort, narrowed
-from guildbook.plans import enrichment, intake, reports, search, search_sql, skills, views, writes
+from guildbook.plans import enrichment, intake, reports, search, search_sql, skills, views, writes, writes_sql
 from guildbook.sources.store import Store
 from tests.support import assert_same_rows, run_sql, settings
 
@@ -49,6 +49,14 @@ def test_no_cross_join_python_stage_or_window_over_a_whole_table(spark, awkward_
     assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specifiedwindowframe)", plans)
 
 
+@pytest.mark.parametrize("name", ["upsert_members", "run_ledger"])
+def test_small_batches_prefilter_large_tables(spark, sample_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        assert "_wanted" in executed_plans(spark, getattr(writes, name), sample_dir)
+        written = getattr(writes, name)(spark, sample_dir).toArrow()
+    assert_same_rows(written, run_sql(getattr(writes_sql, name.upper()), sample_dir))
+
+
 def test_filters_reach_the_scans(spark, awkward_dir):
     pushed = re.findall("PushedFilters: (.*)", executed_plans(spark, search.find_mentors_by_location, awkward_dir))
     assert any("GreaterThanOrEqual(last_active_date,2025-01-02)" in filters for filters in pushed)

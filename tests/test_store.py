@@ -39,6 +39,13 @@ def test_every_commit_is_found_and_old_versions_stay_readable(spark, store):
     assert (tuples_of(latest.read(NUMBERS)), tuples_of(latest.read(NOTES))) == ([(5,)], [(0,)])
 
 
+def test_expired_versions_and_abandoned_drafts_do_not_hide_the_newest(spark, tmp_path):
+    (tmp_path / "_versions").mkdir()
+    for name in ("00000040.json", "00000041.json", "00000042.json.abc.draft"):
+        (tmp_path / "_versions" / name).write_text('{"folders": {}, "marks": {}}')
+    assert Store.open(spark, str(tmp_path)).version == 41
+
+
 def test_a_commit_with_one_failing_table_changes_no_table(spark, store):
     failing = spark.range(1).select(F.raise_error("disk full").alias("id"))
     with pytest.raises(Exception, match="disk full"):
