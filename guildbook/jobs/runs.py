@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from guildbook import vocabulary
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.ingest import ingest_csv
-from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, with_member_ids
+from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, reply_journal, with_member_ids
 from guildbook.operators import audits, merges, search, statistics
 from guildbook.operators.enrichment import Enricher
 from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
-from guildbook.sources.scratch import checkpoint
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
 
 logger = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ class _OpenRun:
     @property
     def journal(self) -> str:
         """Where the model's replies are kept."""
-        return f"{self.update.store.path}/replies/run-{self.run_id}"
+        return reply_journal(self.update.store, f"run-{self.run_id}")
 
     def finish(
         self, enriched: DataFrame, stages: Sequence[str], also: Changes = Changes(), done_mark: str | None = None
@@ -146,7 +146,7 @@ def reenrich_doubtful(
         "confidence_score AS old_confidence",
     )
     run = _OpenRun.start(store, f"below {threshold}", enricher, resolve_now(now))
-    enriched = in_record_order(enricher.enrich(checkpoint(queue), run.journal), run.run_id)
+    enriched = in_record_order(enricher.enrich(stage(queue), run.journal), run.run_id)
     run.finish(enriched, [vocabulary.ENRICHMENT])
     return enriched.selectExpr(
         "member_id",
@@ -165,7 +165,8 @@ def resume_stopped_runs(store: Store, enricher: Enricher, now: datetime | None =
     """
     enricher.model.check()
     pending = audits.unreached_members(store).selectExpr("*", "member_id AS record_id")
-    enriched = in_record_order(enricher.enrich(checkpoint(pending)), F.col("run_id"))
+    journal = reply_journal(store, f"resume-{store.version}")
+    enriched = in_record_order(enricher.enrich(stage(pending), journal), F.col("run_id"))
     stopped = store.runs.where(F.col("status") == vocabulary.IN_PROGRESS).select("run_id")
     first_stopped = stopped.agg(F.min("run_id")).first()[0]
     if first_stopped is not None:

@@ -49,6 +49,11 @@ def in_record_order(enriched: DataFrame, version: int | Column) -> DataFrame:
     return with_position(versioned, ["record_id"], "record_no")
 
 
+def reply_journal(store: Store, name: str) -> str:
+    """Where a job keeps the model's replies, so that a restart under the same name does not pay for them again."""
+    return f"{store.path}/replies/{name}"
+
+
 @dataclass(frozen=True)
 class Update:
     """Builds the changes to one version of the store at the run time ``now``; it commits nothing."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.ingest import with_verdict, write_checked_rows
-from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, with_member_ids
+from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, reply_journal, with_member_ids
 from guildbook.operators import cleaning, merges
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.joins import prefiltered, replace_by_key, union_all
@@ -95,9 +95,10 @@ def enrich_profiles(
 
 def _run(update: Update, records: DataFrame, enricher: Enricher) -> Changes:
     run_id = update.next_run_id
+    journal = reply_journal(update.store, f"run-{run_id}")
     enriched, (member_ids, member_changes) = side_by_side(
         records.sparkSession,
-        lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment")),
+        lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment"), journal),
         lambda: _merge_members(update, records),
     )
     enriched = in_record_order(with_member_ids(enriched, records, member_ids), run_id)

@@ -13,7 +13,7 @@ from guildbook.plans.setting import working_copy
 from guildbook.plans.shared_sql import LISTED, PROFILES
 from guildbook.sources import tables
 from guildbook.sources.store import Changes, Store
-from tests.support import LARGE_CLUSTER, settings, sql_tuples, tuples_of
+from tests.support import LARGE_CLUSTER, at, settings, sql_tuples, tuples_of, write_tables
 
 ENOUGH_TO_LEARN_FROM = 1_000
 
@@ -66,6 +66,23 @@ def test_confidence(spark, data_dir):
         assert abs(tested[:, 0] - tested[:, 1]).mean() <= 0.8 * abs(tested[:, 0] - fmean(training)).mean()
 
 
+@pytest.mark.parametrize("labelled, persona, confidence", [(5, None, None), (1, "Passive", 0.4)])
+def test_no_training_row_or_a_single_one(spark, tmp_path, labelled, persona, confidence):
+    then = at("2025-01-01")
+    data_dir = write_tables(
+        tmp_path,
+        members=[(1, "Ann", "", None, None, then, then), (5, "Bob", "Hello", None, None, then, then)],
+        member_personas=[(1, labelled, "Passive", 0.4, None, 1, True, then)],
+        skills=[(1, "sql", None, then)],
+        member_skills=[(labelled, 1, 1, None, then)],
+    )
+    predictions = tuples_of(learning.learn_persona(spark, data_dir), "predicted", "probability")
+    assert predictions == [(persona, 1.0 if persona else None)] * 2
+    assert tuples_of(learning.learn_confidence(spark, data_dir), "predicted") == [(confidence,)] * 2
+    assert tuples_of(learning.segment_members(spark, data_dir)) == [(labelled, 1, 0, 0.0)]
+    assert learning.recommend_skills(spark, data_dir).isEmpty()
+
+
 def test_skill_tagger(spark, data_dir):
     rows = tuples_of(learning.learn_skill_tagger(spark, data_dir))
     sets = per_member("skills", data_dir)
