@@ -42,9 +42,9 @@ def scored_mentors(
     return with_ranking_score(skilled, now, weights)
 
 
-def _narrowed_to_mentors(store: Store, min_confidence: float) -> Store | Cohort:
-    flagged = store.flagged_personas.where(filters.has_persona(vocabulary.MENTOR, min_confidence))
-    return narrowed(store, flagged.select("member_id").distinct())
+def _narrowed_to(store: Store, persona_condition: Column) -> Store | Cohort:
+    """Narrow the store to the members with any flagged persona that meets the condition."""
+    return narrowed(store, store.flagged_personas.where(persona_condition).select("member_id").distinct())
 
 
 def find_mentors(
@@ -71,7 +71,7 @@ def find_mentors(
     elif location or recency_days:
         store = narrowed(store, store.members.where(is_recent & in_place))
     else:
-        store = _narrowed_to_mentors(store, min_confidence)
+        store = _narrowed_to(store, filters.has_persona(vocabulary.MENTOR, min_confidence))
 
     mentors = scored_mentors(store, now, current_skills_only, weights)
     mentors = mentors.where((F.col("confidence_score") >= min_confidence) & is_recent & in_place)
@@ -94,8 +94,9 @@ def mentor_leaderboard(
     terms may match any part of a skill name.
     """
     now = resolve_now(now)
-    cohort = _narrowed_to_mentors(store, min_confidence)
-    mentors = classified_members(cohort).where(filters.has_persona(vocabulary.MENTOR, min_confidence))
+    is_mentor = filters.has_persona(vocabulary.MENTOR, min_confidence)
+    cohort = _narrowed_to(store, is_mentor)
+    mentors = classified_members(cohort).where(is_mentor)
     if recency_days is not None:
         mentors = mentors.where(filters.active_since_instant(recency_days, now))
     idle_days = whole_days_since(F.col("last_active_date"), now)
@@ -153,7 +154,8 @@ def members_by_skills(store: Store, skills: Sequence[str], match_all: bool = Tru
 
 def doubtful_members(store: Store, threshold: float = vocabulary.REVIEW_THRESHOLD) -> DataFrame:
     """The members whose current persona has a confidence strictly below the threshold, unsorted."""
-    doubtful = classified_members(store).where(F.col("confidence_score") < threshold)
+    below = F.col("confidence_score") < threshold
+    doubtful = classified_members(_narrowed_to(store, below)).where(below)
     return doubtful.select(*PROFILE, "reasoning").drop("last_active_date")
 
 

@@ -74,6 +74,9 @@ def test_long_texts_are_read_only_when_needed(spark, awkward_dir, query):
     [
         "find_mentors",
         "find_mentors_by_location",
+        "rank_all_mentors",
+        "mentor_leaderboard",
+        "review_queue",
         "members_by_persona",
         "members_with_all_skills",
         "members_with_any_skill",
