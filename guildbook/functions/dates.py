@@ -23,7 +23,6 @@ _FIELD_PATTERNS = {
 }
 _FIRST_SHORT_YEAR_OF_1900S = "69"
 _SECONDS_PER_DAY = 86_400
-MICROS_PER_SECOND = 1_000_000
 
 
 def normalize_date(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:

@@ -6,12 +6,12 @@ from datetime import date
 import pytest
 
 from guildbook.cli import main
-from guildbook.jobs import exports, runs, submissions, upkeep
+from guildbook.jobs import exports, ingest, runs, submissions, upkeep
 from guildbook.jobs.updates import highest_ids
 from guildbook.models import KeywordModel, ModelUnavailable, ReplayModel
 from guildbook.operators import audits, search, statistics
 from guildbook.operators.enrichment import Enricher
-from guildbook.operators.merges import UNSTORABLE_MESSAGE
+from guildbook.operators.merges import LINK_KEY, UNSTORABLE_MESSAGE
 from guildbook.operators.profiles import current_personas
 from guildbook.plans.setting import NO_WAITS, NOW, replay_enricher, submitted_records, working_copy
 from guildbook.sources import tables
@@ -196,6 +196,42 @@ def test_exports_keep_null_keys_lists_and_plain_dates(spark, awkward_dir, tmp_pa
     assert tuples_of(written) == tuples_of(search.review_queue(Store.open(spark, awkward_dir)), *written.columns)
 
 
+def test_the_mentor_export_holds_the_whole_ranking(spark, awkward_dir, tmp_path):
+    ranked = exports.export_mentors(spark, awkward_dir, str(tmp_path / "mentors"), now=NOW)
+    written = read_json_lines(tmp_path / "mentors")
+    assert [(mentor["position"], mentor["skills"]) for mentor in written] == tuples_of(ranked, "position", "skills")
+    assert any(mentor["days_since_active"] is None for mentor in written)
+
+
+def test_the_quarantine_keeps_the_raw_row_with_its_nulls(spark, tmp_path):
+    profiles = frame(spark, tables.RAW_PROFILES, [(3, 1, "Ann", "fine", None, None), (8, 1, " Bob", None, "", None)])
+    ingest.quarantine_profiles(profiles, str(tmp_path / "rejects"))
+    raw_data = {"member_name": " Bob", "bio_or_comment": None, "last_active_date": "", "submitted_at": None}
+    assert read_json_lines(tmp_path / "rejects") == [
+        {"record_id": 8, "upload_id": 1, "row_index": 1, "error": "Missing bio/comment", "raw_data": raw_data}
+    ]
+
+
+def test_the_audit_writes_the_keys_of_offending_rows(spark, awkward_dir, tmp_path):
+    store = Store.open(spark, awkward_dir)
+    upkeep.audit_integrity(store, str(tmp_path / "violations"))
+    written = spark.read.parquet(str(tmp_path / "violations")).where("check_name = 'link_without_skill'")
+    strays = store.links.join(store.skills, "skill_id", "left_anti")
+    assert tuples_of(written, *LINK_KEY) == tuples_of(strays, *LINK_KEY) != []
+
+
+def test_upload_runs_are_in_progress_until_their_enrichment_is_done(spark, awkward_dir):
+    given = working_copy(spark, awkward_dir)
+    arguments = submitted_records(spark, awkward_dir), replay_enricher(spark, awkward_dir), NOW
+    with stop_at_commit(2):
+        submissions.record_upload_runs(given, *arguments)
+    stopped = Store.open(spark, given.path)
+    restarted = submissions.record_upload_runs(stopped, *arguments)
+    for store, status in ((stopped, "in_progress"), (restarted, "completed")):
+        added = store.runs.exceptAll(given.runs)
+        assert tuples_of(added, "run_id", "status") == [(run_id, status) for run_id in (22, 23, 24, 25)]
+
+
 def test_search_options(spark, awkward_dir):
     store = Store.open(spark, awkward_dir)
     everyone, first_ten = (search.members_by_persona(store, "Mentor Material", limit).collect() for limit in (-1, 10))

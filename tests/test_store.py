@@ -94,3 +94,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_single_machine_without_the_setting_gets_a_folder_of_its_own(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    folder = scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [folder] and folder.startswith(str(tmp_path))
