@@ -77,6 +77,23 @@ def with_position_in(rows: DataFrame, key: str, order: Order, name: str = "posit
     return carried.select(*rows.columns, position.alias(name))
 
 
+def with_totals_before(rows: DataFrame, key: str, order: Order, **totals: str) -> DataFrame:
+    """Add, under each name in ``totals``, the sum of that column over the earlier rows of the same key."""
+    slices = _KeyedSlices(rows, key, order)
+    carried = slices.carry(
+        slices.rows,
+        slices.cut_rows,
+        summary=[F.sum(value).alias(name) for name, value in totals.items()],
+        carried=[F.sum(name).over(slices.across.rowsBetween(*_EARLIER)).alias(f"_earlier_{name}") for name in totals],
+    )
+
+    def total(name: str, value: str) -> Column:
+        inside = F.sum(value).over(slices.inside.rowsBetween(*_EARLIER))
+        return (F.coalesce(f"_earlier_{name}", F.lit(0)) + F.coalesce(inside, F.lit(0))).alias(name)
+
+    return carried.select(*rows.columns, *(total(name, value) for name, value in totals.items()))
+
+
 def with_last_seen(rows: DataFrame, key: str, order: Order, value: str, name: str) -> DataFrame:
     """Add the last non-null ``value`` among the earlier rows of the same key."""
     slices = _KeyedSlices(rows, key, order)

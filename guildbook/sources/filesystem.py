@@ -57,13 +57,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str) -> None:
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all; raise ``FileExistsError`` if it is there."""
     fs, target = _locate(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.draft")
     stream = fs.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if fs.exists(target) or not fs.rename(draft, target):

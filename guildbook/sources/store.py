@@ -155,7 +155,7 @@ class Store:
 
     def _publish(self) -> Store:
         listing = json.dumps({"folders": self.folders, "marks": self.marks}, indent=1)
-        filesystem.publish_text(self.spark, _version_file(self.path, self.version), listing)
+        filesystem.publish(self.spark, _version_file(self.path, self.version), listing.encode())
         return self
 
 
