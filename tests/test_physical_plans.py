@@ -7,23 +7,7 @@ import pytest
 from guildbook.operators.profiles import Cohort, narrowed
 from guildbook.plans import enrichment, intake, reports, search, search_sql, skills, views, writes, writes_sql
 from guildbook.sources.store import Store
-from tests.support import assert_same_rows, run_sql, settings
-
-
-def executed_plans(spark, query, data_dir: str) -> str:
-    """The plans of all the actions that a query takes, including its intermediate writes."""
-    history = spark._jsparkSession.sharedState().statusStore()
-
-    def executions() -> list:
-        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        recent = history.executionsList().takeRight(100)
-        return [recent.apply(index) for index in range(recent.size())]
-
-    before = max((execution.executionId() for execution in executions()), default=-1)
-    query(spark, data_dir).write.format("noop").mode("overwrite").save()
-    return "\n".join(
-        execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before
-    )
+from tests.support import assert_same_rows, executed_plans, run_sql, settings
 
 
 @pytest.mark.parametrize(
