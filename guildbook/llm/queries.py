@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildbook.llm.corpus import DOCUMENTS
+from guildbook.llm.corpus import DOCUMENTS, PAGES
 from guildbook.llm.exact_dedup import find_exact_copies
+from guildbook.llm.html_extraction import extract_main_text
 from guildbook.llm.identifiers import KINDS
 from guildbook.llm.jaccard_join import Similarity, find_near_copies
+from guildbook.llm.licenses import scan_licenses, train_license_model
 from guildbook.llm.line_quality import judge_documents
 from guildbook.llm.mixing import cycled_weights, plan_mix
 from guildbook.llm.packing import pack_sequences, pieces_of
@@ -46,6 +48,12 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def declared_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document declares, with the paragraphs that say so."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    return scan_licenses(docs, train_license_model(docs))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document for a mix as large as the corpus, with at most three epochs of a source."""
     docs = DOCUMENTS.read(spark, data_dir)
@@ -77,6 +85,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("clean_chars", F.length("clean_text").cast("bigint")).drop("clean_text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(PAGES.read(spark, data_dir))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by sharing nine tenths of their three-word shingles."""
     return find_near_copies(DOCUMENTS.read(spark, data_dir), NEAR_COPIES).drop("row_key")

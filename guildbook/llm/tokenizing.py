@@ -45,8 +45,8 @@ class Vocabulary:
 class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, but asks it only once about each recurring word.
 
-    That is right for tokenizers that never merge across the space before a word, which is tried out on awkward
-    texts first. Any other tokenizer is given whole texts.
+    That is right for tokenizers that never merge across the space before a word, which is tried out first on awkward
+    texts and on the vocabulary's own tokens. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -57,8 +57,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.id_count <= 2**16 else "<u4")
         self._end = np.array([vocabulary.end_id], self.dtype).tobytes()
         self._known: dict[str, bytes] = {}
-        words, gaps = ["It's", "é", "́", "12", "?!", "世界", "Σ"], [" ", "  ", "\n ", " \n", "  "]
-        trials = ["".join(parts) for parts in product(words, gaps, words)]
+        trials = _trial_texts(self.tokenizer)
         self._by_word = self._encode_by_word(pa.array(trials)) == self._encode_whole(trials)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
@@ -92,6 +91,14 @@ def encoder_for(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+def _trial_texts(tokenizer: Tokenizer) -> list[str]:
+    """Texts on which encoding word by word would go wrong, if it can."""
+    words = ["It's", "é", "\N{COMBINING ACUTE ACCENT}", "12", "?!", "世界", "Σ"]
+    gaps = [" ", "  ", "\n ", " \n", "\N{NO-BREAK SPACE} "]
+    tokens = (tokenizer.decode([token], skip_special_tokens=False) for token in tokenizer.get_vocab().values())
+    return [*map("".join, product(words, gaps, words)), *(f"{token}s" for token in tokens if " " in token.lstrip())]
+
+
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and bytes of an array of large strings or binaries."""
     _, offsets, data = values.buffers()
