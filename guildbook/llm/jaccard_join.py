@@ -159,8 +159,9 @@ def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     crowded = lookup(members, tall.select("tree"), "tree", spread_by="node").join(components, "node")
     links = _links_across_subtrees(stage(crowded), texts, similarity)
-    merged = stage(with_component(links.selectExpr("explode(array(a, b)) AS node").distinct(), links))
-    renamed = lookup(components, merged.toDF("component", "merged"), "component", "left", spread_by="node")
+    merged = with_component(links.selectExpr("explode(array(a, b)) AS node").distinct(), links)
+    new_names = stage(merged.selectExpr("node AS component", "component AS merged"))
+    renamed = lookup(components, new_names, "component", "left", spread_by="node")
     return renamed.select("node", F.coalesce("merged", "component").alias("component"))
 
 
