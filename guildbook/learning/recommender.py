@@ -4,18 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.learning.features import HOLD_OUT_EVERY, is_held_out
-from guildbook.operators.joins import lookup
-from guildbook.operators.ordering import top_per_key, with_position
+from guildbook.operators.joins import lookup, union_all
+from guildbook.operators.ordering import top_per_key, with_position, with_position_in
 from guildbook.operators.profiles import named_links
 from guildbook.operators.skill_reports import shared_combinations, skill_holders
-from guildbook.parallelism import work_width
-from guildbook.sources.scratch import checkpoint, stage
+from guildbook.parallelism import spread
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
 # Added to a skill's holders when its rules are weighed, so that a rare skill's coincidences count for little.
 _DOUBT = 10
 # Scores are added up as whole numbers, so that the order of addition cannot change a ranking.
 _POINTS = 10**9
+_DEEPENING = 8
 
 
 def visible_skill_sets(store: Store) -> DataFrame:
@@ -34,49 +35,84 @@ def visible_skill_sets(store: Store) -> DataFrame:
     return owned.select("member_id", F.filter("skills", lambda _, index: index != hidden).alias("skills"))
 
 
-def recommend_skills(sets: DataFrame, per_member: int = 5, min_confidence: float = 0.02) -> DataFrame:
+def recommend_skills(sets: DataFrame, per_member: int = 5) -> DataFrame:
     """The likeliest further skills for each member of ``sets``, best first.
 
-    The model is a table of association rules: for two skills, the share of the first one's holders who
-    also have the second, where that reaches ``min_confidence``. A skill's score is the sum of the rules
-    that lead to it from the member's skills. The most popular skills get a bonus smaller than any
-    rule, so they fill the places that the rules leave open.
+    The model is a table of association rules: for any two skills, the share of the first one's holders who also have
+    the second. A skill's score is the sum of the rules that lead to it from the member's skills. Ties, and the places
+    that no rule fills, go to the more popular skill.
+
+    Every rule counts, but few are looked at (the threshold algorithm; Fagin, Lotem and Naor, PODS 2001). Only the
+    strongest rules of each skill propose candidates, and more of them do until the rest cannot beat the last place.
     """
-    sets = checkpoint(sets)
+    sets = stage(sets)
     skills = stage(with_position(skill_holders(sets), [F.desc("holders"), "skill_name"], "rank"))
-    # The member's own skills may be the most popular ones, so that many more ranks are asked for.
-    ranks = f"transform(sequence(1, array_size(skills) + {per_member}), rank -> 'rank ' || rank)"
-    triggers = sets.repartition(work_width(sets), "member_id").selectExpr(
-        "member_id", f"explode(transform(skills, name -> 'skill ' || name) || {ranks}) AS trigger"
-    )
-    scored = (
-        lookup(triggers, _rules(sets, skills, min_confidence), "trigger", spread_by="member_id")
-        .groupBy("member_id", "rank")
-        .agg(F.sum("points").alias("points"), F.bool_or("owned").alias("owned"))
-        .where("NOT owned")
+    rules = stage(with_position_in(_rules(sets, skills), "given", [F.desc("points"), "rank"], "depth"))
+    distinct = stage(sets.groupBy("skills").agg(F.min("member_id").alias("set_id")))
+    holdings = distinct.select("set_id", F.explode("skills").alias("skill_name"))
+    ranked = lookup(holdings, skills, "skill_name", spread_by="set_id")
+    open_sets = stage(ranked.groupBy("set_id").agg(F.collect_list("rank").alias("owned")))
+
+    answers, depth, skill_count = [], 3 * per_member, skills.count()
+    while not answers or not open_sets.isEmpty():
+        proposals = stage(_proposals(open_sets, rules, depth))
+        best = stage(_best_candidates(proposals, rules, per_member, skill_count))
+        beaten = best.where(f"position = {per_member} AND unseen_points >= greatest(points, 1)").select("set_id")
+        answers.append(best.join(beaten, "set_id", "left_anti"))
+        open_sets, depth = stage(open_sets.join(beaten, "set_id")), depth * _DEEPENING
+
+    named = stage(lookup(union_all(answers), skills, "rank", spread_by="set_id"))
+    members = lookup(sets, distinct, "skills", spread_by="member_id")
+    suggested = lookup(members, named, "set_id", spread_by="member_id")
+    return suggested.selectExpr("member_id", "position", "skill_name", f"points / {_POINTS} AS score")
+
+
+def _rules(sets: DataFrame, skills: DataFrame) -> DataFrame:
+    """The ``points`` that holding the skill ranked ``given`` gives to the skill of some ``rank``."""
+    (pairs,) = shared_combinations(sets, skills, min_members=1, max_size=2)
+    swapped = "stack(2, skills[0], skills[1], skills[1], skills[0]) AS (held, skill_name)"
+    both_ways = pairs.selectExpr(swapped, "member_count")
+    holders = skills.selectExpr("skill_name AS held", "holders", "rank AS given")
+    held = lookup(both_ways, holders, "held", spread_by="skill_name")
+    return lookup(held, skills.drop("holders"), "skill_name", spread_by="given", keys=both_ways).selectExpr(
+        "given", "rank", f"ceil(member_count / (holders + {_DOUBT}) * {_POINTS}) AS points"
     )
-    best = top_per_key(scored, ["member_id"], [F.desc("points"), "rank"], per_member)
-    named = lookup(best, skills, "rank", spread_by="member_id")
-    return named.selectExpr("member_id", "position", "skill_name", f"points / {_POINTS} AS score")
 
 
-def _rules(sets: DataFrame, skills: DataFrame, min_confidence: float) -> DataFrame:
-    """The points that each ``trigger``, a skill or a place in popularity, gives to the skill of some ``rank``.
+def _proposals(sets: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
+    """Add the skills ``proposed`` by each owned skill's first ``depth`` rules, and the most any other can score."""
+    heads = (
+        rules.where(F.col("depth") <= depth + 1)
+        .groupBy("given")
+        .agg(
+            F.collect_list(F.when(F.col("depth") <= depth, F.col("rank"))).alias("proposed"),
+            F.max(F.when(F.col("depth") > depth, F.col("points")).otherwise(0)).alias("next_points"),
+        )
+    )
+    holdings = sets.select("set_id", F.explode("owned").alias("given"))
+    return (
+        lookup(holdings, stage(heads), "given", "left", spread_by="set_id")
+        .groupBy("set_id")
+        .agg(
+            F.collect_list("given").alias("owned"),
+            F.array_distinct(F.flatten(F.collect_list("proposed"))).alias("proposed"),
+            F.coalesce(F.sum("next_points"), F.lit(0)).alias("unseen_points"),
+        )
+    )
+
 
-    A skill also triggers itself, marked as ``owned``.
-    """
-    (pairs,) = shared_combinations(sets, skills, min_members=2, max_size=2)
-    both_ways = "stack(2, skills[0], skills[1], skills[1], skills[0]) AS (given, skill_name)"
-    holders = skills.selectExpr("skill_name AS given", "holders")
-    confident = (
-        lookup(pairs.selectExpr(both_ways, "member_count"), holders, "given", spread_by="skill_name")
-        .withColumn("share", F.col("member_count") / (F.col("holders") + _DOUBT))
-        .where(F.col("share") >= min_confidence)
+def _best_candidates(proposals: DataFrame, rules: DataFrame, limit: int, skill_count: int) -> DataFrame:
+    """Each set's best among the proposed and the most popular skills, scored by all rules."""
+    popular = f"sequence(1L, least(size(owned) + {limit}, {skill_count}))"
+    wanted = (
+        spread(proposals)
+        .withColumn("rank", F.explode(F.expr(f"array_except(array_union(proposed, {popular}), owned)")))
+        .select("set_id", "unseen_points", "rank", F.explode("owned").alias("given"))
     )
-    associated = lookup(confident, skills.drop("holders"), "skill_name", spread_by="given").selectExpr(
-        "'skill ' || given", "rank", "share", "false"
+    rule = F.expr(f"given * {skill_count} + rank AS rule")
+    scored = (
+        lookup(wanted.select("*", rule), rules.select(rule, "points"), "rule", "left", spread_by="set_id")
+        .groupBy("set_id", "unseen_points", "rank")
+        .agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
     )
-    popular = skills.selectExpr("'rank ' || rank", "rank", f"double({min_confidence}) / (rank + 1)", "false")
-    owned = skills.selectExpr("'skill ' || skill_name AS trigger", "rank", "0D AS share", "true AS owned")
-    rules = owned.union(associated).union(popular)
-    return stage(rules.selectExpr("trigger", "rank", f"bigint(share * {_POINTS}) AS points", "owned"))
+    return top_per_key(scored, ["set_id"], [F.desc("points"), "rank"], limit)

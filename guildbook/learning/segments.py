@@ -1,60 +1,98 @@
-"""Split members into groups of similar skills, as a start for study circles."""
+"""Split members into groups of similar skills, as a start for study circles.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.sql import DataFrame
+This is k-means on sparse rows. The means are a table with one row per skill, so any number of skills takes part.
+Sums are taken over decimals and whole numbers, so that the order of addition cannot change a segment.
+"""
+
+import math
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.operators.joins import lookup
 from guildbook.operators.profiles import stored_skill_sets
-from guildbook.sources.scratch import checkpoint, stage
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
-_MOST_DIMENSIONS = 1 << 16
-_SETS_PER_TASK = 500_000
-_FEWEST_TASKS = 8
+_SEED_CANDIDATES_PER_SEGMENT = 50
+_UNIT = 2**48
 
 
-def segment_members(store: Store, segments: int = 10, seed: int = 1) -> DataFrame:
-    """Each skilled member's k-means ``segment``, and the squared ``distance`` to that segment's mean.
+def segment_members(store: Store, segments: int = 10, seed: int = 1, settled: float = 0.96) -> DataFrame:
+    """Each skilled member's ``segment``, and the squared ``distance`` to that segment's mean.
 
     A member is a vector of length 1 with equal weight on each of their skills. Equal skill sets are
-    clustered once, weighted by the members who have them.
+    clustered once, weighted by the members who have them. Passes go on until the share ``settled`` of
+    the members have no nearer mean than their own.
     """
-    sets = checkpoint(stored_skill_sets(store))
-    commonest = sets.selectExpr("explode(skills) AS name").groupBy("name").count().orderBy(F.desc("count"), "name")
-    # Cluster centres are dense, so skills beyond this many do not steer them; they still count in the distance.
-    dimensions = [row.name for row in commonest.take(_MOST_DIMENSIONS)]
-    if not dimensions:
-        return _with_distance(sets.withColumn("segment", F.lit(0)))
-
-    def with_vector(rows: DataFrame) -> DataFrame:
-        counter = CountVectorizerModel.from_vocabulary(dimensions, inputCol="skills", outputCol="present")
-        return Normalizer(inputCol="present", outputCol="features").transform(counter.transform(rows))
-
-    # K-means draws its starting points per partition, so the layout is made to depend on the data alone.
-    tasks = max(_FEWEST_TASKS, sets.count() // _SETS_PER_TASK)
-    distinct = sets.groupBy("skills").count().repartition(tasks, "skills").sortWithinPartitions("skills")
-    kmeans = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, weightCol="count", predictionCol="segment")
-    model = kmeans.fit(checkpoint(with_vector(distinct).select("features", "count")))
-    return _with_distance(checkpoint(model.transform(with_vector(sets)).select("member_id", "skills", "segment")))
-
-
-def _with_distance(assigned: DataFrame) -> DataFrame:
-    """For unit vectors the squared distance is 1 - 2 x·mean + |mean|², which needs only the member's own skills."""
-    cells = assigned.selectExpr(
-        "member_id", "segment", "bigint(size(skills)) AS skill_count", "explode(skills) AS name"
+    members = stage(stored_skill_sets(store))
+    sets = stage(members.groupBy("skills").agg(F.min("member_id").alias("set_id"), F.count("*").alias("members")))
+    seeds = _seed_sets(sets, segments, seed)
+    segments = max(len(seeds), 1)
+    seeded = _measure(sets.withColumn("segment", _segment_of(seeds, range(segments))), segments)
+    measured = _measure(_reassigned(seeded, deserted=[]), segments)
+    staying = F.expr("sum(IF(segment = nearest, members, 0)) AS staying")
+    while True:
+        sizes = measured.groupBy("nearest").agg(F.sum("members").alias("members"), staying).collect()
+        if sum(size.staying for size in sizes) >= settled * sum(size.members for size in sizes):
+            break
+        deserted = sorted(set(range(segments)) - {size.nearest for size in sizes})
+        measured = _measure(_reassigned(measured, deserted), segments)
+    return lookup(members, measured, "skills", spread_by="member_id").selectExpr(
+        "member_id", "bigint(size(skills)) AS skill_count", "segment", "greatest(0D, distances[segment]) AS distance"
     )
-    cells = cells.selectExpr("member_id", "skill_count", "struct(segment, name) AS cell")
-    # A member's cells carry 1 / skill_count each, so over a segment these add up to its members.
-    means = stage(
-        cells.groupBy("cell")
-        .agg(F.expr("sum(1 / sqrt(skill_count)) AS weight"), F.expr("sum(1 / skill_count) AS members"))
-        .selectExpr("cell", "weight / sum(members) OVER (PARTITION BY cell.segment) AS mean")
-        .selectExpr("*", "sum(mean * mean) OVER (PARTITION BY cell.segment) AS squared_length")
+
+
+def _seed_sets(sets: DataFrame, segments: int, seed: int) -> list[int]:
+    """The sets to start from: out of a few drawn by weight, in turn the one that brings the others nearest."""
+    draw = -F.log((F.pmod(F.xxhash64(F.lit(seed), "skills"), F.lit(_UNIT)) + 1) / _UNIT) / F.col("members")
+    drawn = sets.orderBy(draw, "set_id").take(_SEED_CANDIDATES_PER_SEGMENT * segments)
+    skills = [set(row.skills) for row in drawn]
+    cosines = np.array([[len(one & other) / math.sqrt(len(one) * len(other)) for other in skills] for one in skills])
+    chosen = []
+    while len(chosen) < min(segments, len(drawn)):
+        reached = np.maximum(cosines, cosines[chosen].max(axis=0, initial=0)).sum(axis=1)
+        reached[chosen] = -1
+        chosen.append(int(reached.argmax()))
+    return [drawn[index].set_id for index in chosen]
+
+
+def _segment_of(set_ids: list[int], segments: range | list[int]) -> Column:
+    """The segment that stands at the same place as the row's ``set_id``; null for any other set."""
+    places = (F.when(F.col("set_id") == set_id, segment) for set_id, segment in zip(set_ids, segments))
+    return F.coalesce(*places, F.lit(None).cast("int"))
+
+
+def _measure(assigned: DataFrame, segments: int) -> DataFrame:
+    """Add each set's squared ``distances`` to all means, and the ``nearest`` one; in a tie that is its own.
+
+    For a unit vector x the squared distance is 1 - 2 x·mean + |mean|², which needs only the set's own skills.
+    """
+    assigned, numbers = assigned.select("set_id", "skills", "members", "segment"), range(segments)
+    sizes = dict(assigned.groupBy("segment").agg(F.sum("members")).collect())
+    weight = "CAST(members / sqrt(size(skills)) AS DECIMAL(28, 14)) AS weight"
+    cells = assigned.selectExpr("set_id", "segment", weight, "explode(skills) AS name")
+    mean = "coalesce(double(sum(weight) FILTER (WHERE segment = {0})) / {1}, 0) AS mean_{0}"
+    means = stage(cells.groupBy("name").agg(*(F.expr(mean.format(number, sizes.get(number, 1))) for number in numbers)))
+    squares = (f"coalesce(sum(bigint(pow(mean_{number}, 2) * {_UNIT})), 0)" for number in numbers)
+    lengths = means.selectExpr(*squares).first()
+
+    sums = (F.expr(f"sum(bigint(mean_{number} * {_UNIT})) AS sum_{number}") for number in numbers)
+    products = lookup(cells, means, "name", spread_by="set_id").groupBy("set_id").agg(*sums)
+    distances = ", ".join(
+        f"1 + ({lengths[number]} - 2 * sum_{number} / sqrt(size(skills))) / {_UNIT}" for number in numbers
     )
-    return (
-        lookup(cells, means, "cell", spread_by="member_id")
-        .groupBy("member_id", "skill_count", "cell.segment")
-        .agg(F.expr("greatest(0D, 1 - 2 * sum(mean) / sqrt(skill_count) + max(squared_length)) AS distance"))
+    is_home = "distances[segment] <= array_min(distances) + 1e-12"
+    return stage(
+        assigned.join(products, "set_id")
+        .selectExpr(*assigned.columns, f"array({distances}) AS distances")
+        .selectExpr("*", f"IF({is_home}, segment, int(array_position(distances, array_min(distances))) - 1) AS nearest")
     )
+
+
+def _reassigned(measured: DataFrame, deserted: list[int]) -> DataFrame:
+    """Every set goes to its nearest mean, except that those which fit worst refill the ``deserted`` segments."""
+    worst_first = measured.orderBy(F.desc(F.array_min("distances")), "set_id").select("set_id")
+    misfits = worst_first.take(len(deserted)) if deserted else []
+    return measured.withColumn("segment", F.coalesce(_segment_of([row.set_id for row in misfits], deserted), "nearest"))

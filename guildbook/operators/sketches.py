@@ -11,7 +11,7 @@ from guildbook.sources.store import Store
 
 _HLL_BITS = 14
 _QUANTILE_ACCURACY = 10_000
-_TRACKED_SKILLS = 4_096
+_MOST_TRACKED_SKILLS = 1_000_000
 
 
 def skill_reach(store: Store) -> DataFrame:
@@ -46,14 +46,16 @@ def confidence_quantiles(store: Store, percents: Sequence[int] = (10, 25, 50, 75
 def frequent_reply_skills(replies: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """The skills that make up at least ``min_share`` of all that a model names, by a frequent-items sketch.
 
-    An estimate is off by less than 0.1% of the model's total, so the default lists every skill that
-    reaches 1% and none that stays under 0.5%.
+    The sketch is sized so that an estimate is off by less than an eighth of ``min_share``. The default thus
+    lists every skill that reaches 1% and none that stays under 0.5%.
     """
-    candidates = min(int(2 / min_share), _TRACKED_SKILLS)
+    if not 32 / _MOST_TRACKED_SKILLS <= min_share <= 1:
+        raise ValueError(f"A sketch finds shares from {32 / _MOST_TRACKED_SKILLS:g} to 1; count smaller ones exactly")
+    candidates, tracked = int(2 / min_share), int(32 / min_share)
     return (
         reply_skills(replies)
         .groupBy("model_name")
-        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k(skill_name, {candidates}, {_TRACKED_SKILLS}) AS top"))
+        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k(skill_name, {candidates}, {tracked}) AS top"))
         .selectExpr("model_name", "inline(top) AS (skill_name, approx_replies)", "total")
         .where(F.col("approx_replies") >= F.col("total") * min_share)
     )

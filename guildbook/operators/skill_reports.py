@@ -15,6 +15,8 @@ from guildbook.operators.profiles import classified_members, skill_sets, stored_
 from guildbook.sources.scratch import checkpoint, stage
 from guildbook.sources.store import Store
 
+_SHORT_TAIL = 16
+
 
 def top_skills_per_persona(store: Store, limit: int = 10) -> DataFrame:
     """The commonest skills of each persona, going by each member's current version alone."""
@@ -82,12 +84,7 @@ def shared_combinations(sets: DataFrame, holders: DataFrame, min_members: float,
         .selectExpr("CAST(array() AS array<string>) AS stem", "rest", "1L AS members")
     )
     for size in range(2, max_size + 1):
-        tails = (
-            tails.select("*", F.posexplode("rest").alias("place", "next"))
-            .where("place + 1 < array_size(rest)")
-            .groupBy(F.expr("array_append(stem, next) AS stem"), F.expr("slice(rest, place + 2, size(rest)) AS rest"))
-            .agg(F.sum("members").alias("members"))
-        )
+        tails = _longer_stems(tails)
         if size < max_size:
             tails = checkpoint(tails)
         found = stage(
@@ -104,6 +101,27 @@ def shared_combinations(sets: DataFrame, holders: DataFrame, min_members: float,
             )
 
 
+def _longer_stems(tails: DataFrame) -> DataFrame:
+    """Move each skill of a tail's ``rest`` in turn to its ``stem``, leaving the skills that follow it.
+
+    That makes k²/2 names out of k, so a long tail is first dealt over about √k tasks, each with √k of the places.
+    """
+    stride = f"greatest({_SHORT_TAIL}, int(sqrt(size(rest))))"
+    dealt = (
+        tails.where("size(rest) > 1")
+        .selectExpr("*", f"explode(sequence(0, size(rest) - 2, {stride})) AS first_place")
+        .groupBy("stem", "rest", "first_place")
+        .agg(F.sum("members").alias("members"))
+    )
+    places = f"explode(sequence(first_place, least(first_place + {stride} - 1, size(rest) - 2))) AS place"
+    return (
+        dealt.selectExpr("*", places)
+        .selectExpr("array_append(stem, rest[place]) AS stem", "slice(rest, place + 2, size(rest)) AS rest", "members")
+        .groupBy("stem", "rest")
+        .agg(F.sum("members").alias("members"))
+    )
+
+
 def cooccurrence(store: Store, min_members: int = 2) -> DataFrame:
     """The pairs of skills that members have together, with their lift and Jaccard similarity."""
     sets = checkpoint(stored_skill_sets(store))

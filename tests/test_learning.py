@@ -1,5 +1,6 @@
 """The learned models: their shape on odd and empty tables, and their accuracy on held-out members."""
 
+import math
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -8,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from guildbook.learning.personas import classify_bios, learn_personas
+from guildbook.learning.recommender import recommend_skills, visible_skill_sets
+from guildbook.learning.segments import segment_members
 from guildbook.plans import learning
 from guildbook.plans.setting import working_copy
 from guildbook.plans.shared_sql import LISTED, PROFILES
@@ -139,6 +142,28 @@ def test_recommendations(spark, data_dir):
         assert sum(name in suggested[member] for member, name in hidden.items()) >= 1.25 * by_popularity
 
 
+@pytest.mark.parametrize("fixture", ["sample_dir", "awkward_dir"])
+def test_recommendations_equal_those_of_all_rules(spark, request, fixture):
+    sets = visible_skill_sets(Store.open(spark, request.getfixturevalue(fixture)))
+    visible = dict(tuples_of(sets))
+    holders = Counter(name for names in visible.values() for name in names)
+    together = defaultdict(Counter)
+    for names in visible.values():
+        for name in names:
+            together[name].update(names)
+
+    popular, expected = sorted(holders, key=lambda name: (-holders[name], name)), []
+    for member, names in sorted(visible.items()):
+        points = Counter()
+        for given in names:
+            points.update(
+                {name: math.ceil(both / (holders[given] + 10) * 10**9) for name, both in together[given].items()}
+            )
+        best = sorted((name for name in popular if name not in names), key=lambda name: -points[name])[:5]
+        expected += [(member, position, name, points[name] / 10**9) for position, name in enumerate(best, start=1)]
+    assert tuples_of(recommend_skills(sets)) == expected
+
+
 def test_segments(spark, data_dir):
     rows = tuples_of(learning.segment_members(spark, data_dir))
     sets = {member: names for member, names in sorted(per_member("skills", data_dir).items()) if names}
@@ -167,3 +192,18 @@ def test_segments_do_not_depend_on_partitions(spark, awkward_dir):
     segments = tuples_of(learning.segment_members(spark, awkward_dir), "member_id", "segment")
     with settings(spark, LARGE_CLUSTER):
         assert tuples_of(learning.segment_members(spark, awkward_dir), "member_id", "segment") == segments
+
+
+def test_rare_skills_decide_segments_among_very_many_common_ones(spark, tmp_path):
+    common, then = 66_000, at("2025-01-01")
+    held = {member: range(common) for member in range(4)}
+    held |= {member: [common + member // 10, common + member] for member in (10, 11, 12, 20, 21, 22)}
+    data_dir = write_tables(
+        tmp_path,
+        members=[(member, f"Member {member}", "", None, None, then, then) for member in held],
+        skills=[(key, f"skill {key}", None, then) for key in range(common + 30)],
+        member_skills=[(member, skill, 1, None, then) for member, own in held.items() for skill in own],
+    )
+    segments = segment_members(Store.open(spark, data_dir), segments=3).groupBy("segment")
+    groups = tuples_of(segments.agg(F.sort_array(F.collect_list("member_id"))).drop("segment"))
+    assert groups == [([0, 1, 2, 3],), ([10, 11, 12],), ([20, 21, 22],)]
