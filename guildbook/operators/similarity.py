@@ -2,116 +2,106 @@
 
 Among all who have a given combination of skills, those with the fewest skills are the most similar to
 anyone who shares just that combination with them. So a mentor is compared only with the few smallest
-holders, the *leaders*, of each combination they have. Combinations grow one skill per pass, and only
-while they have more holders than leaders. Carried to the end this is exact; it stops early once the
-combinations still open provably cannot add more than the allowed share.
+holders, the *leaders*, of some of their combinations. As in MinHash, those are the beginnings of the
+mentor's skills under random orders, which similar mentors are likely to share. One order costs one row
+per skill held, however large or crowded the sets are.
+
+A few hundred mentors, the *probes*, are also compared with everyone who shares a skill with them. They
+show how much of the best possible the search has found, and orders are added until that is enough.
 """
 
+import math
 from itertools import count
+from statistics import fmean, pstdev
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.operators.joins import lookup, union_all
-from guildbook.operators.ordering import top_per_key, with_position
+from guildbook.operators.ordering import top_per_key
 from guildbook.operators.search import scored_mentors
-from guildbook.operators.skill_reports import skill_holders
-from guildbook.parallelism import shuffle_width
-from guildbook.sources.scratch import checkpoint, stage
+from guildbook.parallelism import shuffle_width, spread
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
-# Measuring costs more than growing, and smaller combinations seldom settle enough.
-_FIRST_MEASURED_DEPTH = 3
+_STANDARD_ERRORS = 4
 
 
 def similar_mentors(store: Store, per_mentor: int = 5, quality: float = 0.9) -> DataFrame:
     """``nearest_sets`` among the current mentors who have any skill."""
     sets = scored_mentors(store).where("array_size(skills) > 0").select("member_id", "skills")
-    return nearest_sets(checkpoint(sets), per_mentor, quality)
+    return nearest_sets(sets, per_mentor, quality)
 
 
-def nearest_sets(sets: DataFrame, limit: int, quality: float) -> DataFrame:
+def nearest_sets(sets: DataFrame, limit: int, quality: float, probes: int = 256) -> DataFrame:
     """Up to ``limit`` others for each ``member_id``, with the exact ``similarity`` of their ``skills``.
 
-    On any input, the similarities add up to at least ``quality`` times the best possible sum.
+    The similarities add up to at least ``quality`` times the best possible sum, with a margin of four standard
+    errors on the ``probes``. The probes themselves get their true best.
     """
-    members = _rarest_first(sets)
-    whole_sets = members.selectExpr("member_id", "array_size(skills) AS size", "xxhash64(skills) AS combination")
-    leaders = _leaders(whole_sets, limit)
-    pairs = [_meet_leaders(whole_sets, leaders)]
-    # Those who are not leaders of their own whole set already have all their stand-ins.
-    growing = leaders.selectExpr("explode(leaders) AS member_id", "0L AS combination", "0 AS passed")
-    for depth in count(1):
-        holders = checkpoint(_grow(growing, members))
-        leaders = _leaders(holders, limit)
-        pairs.append(_meet_leaders(holders, leaders))
-        crowded = leaders.where(F.array_size("leaders") > limit + 1).select("combination")
-        growing = lookup(holders.where("passed < size"), crowded, "combination", spread_by="member_id")
-        if depth < _FIRST_MEASURED_DEPTH:
-            continue
-        best = checkpoint(_best_pairs(union_all(pairs), members, limit))
+    members = stage(sets.selectExpr("member_id", "sort_array(transform(skills, name -> xxhash64(name))) AS skills"))
+    probed = stage(members.orderBy(F.xxhash64("member_id")).limit(probes))
+    truth = stage(_true_best(probed, members, limit))
+    if members.count() <= probes:
+        return truth
+
+    possible, pairs = _sums(truth), []
+    for doubling in count(1):
+        holders = stage(_combinations(members, orders=range(2**doubling, 2 ** (doubling + 1))))
+        best = stage(_best_pairs(union_all([*pairs, _meet_leaders(holders, limit)]), members, limit))
         pairs = [best.select("member_id", "other_id")]
-        found, possible = _found_and_possible(best, growing, depth, limit)
-        if found >= quality * possible:
-            return best
-
+        found = _sums(best.join(probed, "member_id", "left_semi"))
+        surplus = [found.get(member, 0) - quality * most for member, most in possible.items()] or [0]
+        if fmean(surplus) + 1e-9 >= _STANDARD_ERRORS * pstdev(surplus) / math.sqrt(len(surplus)):
+            return best.join(probed, "member_id", "left_anti").unionByName(truth)
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """The sets as sorted numbers, rare skills first, which makes combinations run out of holders early."""
-    numbers = stage(with_position(skill_holders(sets), ["holders", "skill_name"], "number"))
-    holdings = sets.select("member_id", F.explode("skills").alias("skill_name"))
-    numbered = lookup(holdings, numbers, "skill_name", spread_by="member_id")
-    return stage(numbered.groupBy("member_id").agg(F.expr("sort_array(collect_list(number)) AS skills")))
 
-
-def _grow(growing: DataFrame, members: DataFrame) -> DataFrame:
-    """Extend each combination, which is known by a hash, by each of the member's skills that it has not ``passed``."""
+def _combinations(members: DataFrame, orders: range) -> DataFrame:
+    """Each member's first skill, first two skills and so on under each order, as a hash that ignores the order."""
+    shuffled = "sort_array(transform(skills, skill -> (xxhash64(draw, skill) AS rank, skill AS skill))).skill"
+    grown = f"aggregate({shuffled}, array(0L), (so_far, skill) -> array_prepend(so_far, so_far[0] ^ skill))"
     return (
-        lookup(growing, members, "member_id", spread_by="combination")
-        .selectExpr("*", "posexplode(slice(skills, passed + 1, array_size(skills))) AS (skipped, skill)")
-        .selectExpr(
-            "member_id",
-            "array_size(skills) AS size",
-            "xxhash64(combination, skill) AS combination",
-            "passed + skipped + 1 AS passed",
-        )
+        spread(members)
+        .withColumn("draw", F.explode(F.sequence(F.lit(orders.start), F.lit(orders.stop - 1))))
+        .selectExpr("member_id", "size(skills) AS size", f"explode(slice({grown}, 1, size(skills))) AS combination")
+        .distinct()
     )
 
 
-def _leaders(holders: DataFrame, limit: int) -> DataFrame:
-    """Two more than ``limit``: one may be the mentor in question, and a full list shows that there may be more."""
-    smallest = top_per_key(holders, ["combination"], ["size", "member_id"], limit + 2)
-    return stage(smallest.groupBy("combination").agg(F.collect_list("member_id").alias("leaders")))
-
-
-def _meet_leaders(holders: DataFrame, leaders: DataFrame) -> DataFrame:
-    met = lookup(holders, leaders, "combination", spread_by="member_id")
+def _meet_leaders(holders: DataFrame, limit: int) -> DataFrame:
+    """Pair each holder with the combination's leaders: one more than ``limit``, as the holder may be among them."""
+    smallest = top_per_key(holders, ["combination"], ["size", F.xxhash64("combination", "member_id")], limit + 1)
+    leaders = smallest.groupBy("combination").agg(F.collect_list("member_id").alias("leaders"))
+    met = lookup(holders, stage(leaders.where("size(leaders) > 1")), "combination", spread_by="member_id")
     return met.selectExpr("member_id", "explode(array_remove(leaders, member_id)) AS other_id")
 
 
 def _best_pairs(pairs: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """Measure each distinct pair exactly and keep every member's best."""
-    pairs = pairs.repartition(shuffle_width(pairs), "member_id").distinct()
-    pairs = lookup(pairs, members.toDF("other_id", "other_skills"), "other_id", spread_by="member_id")
-    measured = (
-        lookup(pairs, members, "member_id", spread_by="other_id")
-        .withColumn("shared", F.array_size(F.array_intersect("skills", "other_skills")))
-        .selectExpr("member_id", "other_id", "shared / (size(skills) + size(other_skills) - shared) AS similarity")
+    pairs = stage(pairs.repartition(shuffle_width(pairs), "member_id").distinct())
+    others = lookup(pairs, members.toDF("other_id", "other_skills"), "other_id", spread_by="member_id")
+    both = lookup(others, members, "member_id", spread_by="other_id", keys=pairs).selectExpr(
+        "member_id",
+        "other_id",
+        "size(array_intersect(skills, other_skills)) AS shared",
+        "size(skills) + size(other_skills) AS sizes",
     )
-    return top_per_key(measured, ["member_id"], [F.desc("similarity"), "other_id"], limit)
+    return _most_similar(both, limit)
 
 
-def _found_and_possible(best: DataFrame, growing: DataFrame, depth: int, limit: int) -> tuple[float, float]:
-    """The sum of the similarities found, and a bound on what it could become.
+def _true_best(probed: DataFrame, members: DataFrame, limit: int) -> DataFrame:
+    """The exact answer for a few members, from one pass over everyone's skills."""
+    asked = stage(probed.selectExpr("member_id", "size(skills) AS size", "explode(skills) AS skill"))
+    held = spread(members).selectExpr("member_id AS other_id", "size(skills) AS other_size", "explode(skills) AS skill")
+    meetings = lookup(held, asked, "skill", spread_by="other_id").where("member_id != other_id")
+    pairs = meetings.groupBy("member_id", "other_id", F.expr("size + other_size AS sizes"))
+    return _most_similar(pairs.agg(F.count("*").alias("shared")), limit)
 
-    An open combination can at best take in all the skills that it has not passed yet.
-    """
-    hopes = growing.selectExpr("member_id", f"({depth} + size - passed) / size AS hope")
-    return (
-        union_all([best.select("member_id", "similarity"), hopes])
-        .groupBy("member_id")
-        .agg(F.collect_list("similarity").alias("all_found"), F.max("hope").alias("hope"))
-        .selectExpr("hope", f"explode(transform(sequence(0, {limit - 1}), place -> get(all_found, place))) AS found")
-        .selectExpr("coalesce(sum(found), 0D)", "coalesce(sum(greatest(found, hope)), 0D)")
-        .first()
-    )
+
+def _most_similar(pairs: DataFrame, limit: int) -> DataFrame:
+    measured = pairs.selectExpr("member_id", "other_id", "shared / (sizes - shared) AS similarity")
+    return top_per_key(measured, ["member_id"], [F.desc("similarity"), "other_id"], limit)
+
+
+def _sums(of_probes: DataFrame) -> dict[int, float]:
+    return dict(of_probes.groupBy("member_id").agg(F.sum("similarity")).collect())

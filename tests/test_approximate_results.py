@@ -1,14 +1,18 @@
 """Queries with more than one right answer, held against brute force."""
 
+import json
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from guildbook.operators import matching
 from guildbook.operators.similarity import nearest_sets
+from guildbook.operators.sketches import frequent_reply_skills
 from guildbook.plans import enrichment, reports, skills, skills_sql
 from guildbook.plans.shared_sql import PARSED_REPLIES, PROFILES
+from guildbook.sources.tables import MODEL_REPLIES
 from tests.support import (
     LARGE_CLUSTER,
     assert_same_rows,
@@ -82,6 +86,19 @@ def test_nearest_sets_can_be_exact(spark, as_if_large):
     assert_near_best(tuples_of(nearest_sets(rows, 5, quality=1.0)), sets, 1.0)
 
 
+@pytest.mark.parametrize("mentors, probes", [(200, 50), (5_000, 256)])
+def test_nearest_sets_among_large_sets_of_few_skills(spark, mentors, probes):
+    held = np.random.default_rng(1).permuted(np.tile(np.arange(60) < 30, (mentors, 1)), axis=1)
+    rows = [(key, [str(skill) for skill in np.flatnonzero(own)]) for key, own in enumerate(held)]
+    found = tuples_of(nearest_sets(frame(spark, "member_id bigint, skills array<string>", rows), 5, 0.9, probes))
+
+    shared = held.astype(np.float32) @ held.T.astype(np.float32)
+    np.fill_diagonal(shared, 0)
+    similarities = shared / (60 - shared)
+    assert all(value == pytest.approx(similarities[member, other]) for member, other, value, _ in found)
+    assert sum(value for _, _, value, _ in found) >= 0.9 * np.partition(similarities, -5)[:, -5:].sum()
+
+
 def test_many_categories_spread_like_a_few(spark, tmp_path):
     draw, then = random.Random(9), at("2025-01-01")
     data_dir = write_tables(
@@ -130,3 +147,11 @@ def test_frequent_reply_skills(spark, any_dir):
     for model, skill, estimate, total in found:
         assert total == totals[model] and counts[model, skill] >= 0.005 * total
         assert abs(estimate - counts[model, skill]) <= 0.005 * total
+
+
+def test_the_sketch_grows_for_a_small_share_or_refuses_it(spark):
+    reply = json.dumps({"skills": [f"skill {number}" for number in range(6_000)]})
+    replies = frame(spark, MODEL_REPLIES, [(1, "bio", 1, "m", 200, reply, 1, at("2025-01-01"))])
+    assert frequent_reply_skills(replies, min_share=1e-4).count() == 6_000
+    with pytest.raises(ValueError):
+        frequent_reply_skills(replies, min_share=1e-9)
