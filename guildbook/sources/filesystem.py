@@ -1,10 +1,11 @@
 """Small-file helpers on whichever Hadoop file system a path names (HDFS, object store or local disk)."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,6 +25,34 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing ``path`` is a folder."""
+    fs, location = _locate(spark, path)
+    return fs.getFileStatus(location).isDirectory()
+
+
+def literal(path: str) -> str:
+    """The path as Spark's readers need it, who would take brackets, braces and wildcards in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def files_under(spark: SparkSession, path: str) -> DataFrame:
+    """The full path of every file at or below ``path``, hidden ones too. The listing stays in the JVM."""
+    fs, location = _locate(spark, path)
+    java, apache = spark._jvm.java, spark._jvm.org.apache
+
+    def array_of(kind, values):
+        copy = spark.sparkContext._gateway.new_array(kind, len(values))
+        java.lang.System.arraycopy(values, 0, copy, 0, len(values))
+        return copy
+
+    statuses = apache.hadoop.util.functional.RemoteIterators.toList(fs.listFiles(location, True)).toArray()
+    paths = apache.hadoop.fs.FileUtil.stat2Paths(array_of(apache.hadoop.fs.FileStatus, statuses))
+    texts = apache.commons.lang3.ArrayUtils.toStringArray(array_of(java.lang.Object, paths))
+    names = java.util.Arrays.asList(array_of(java.lang.Object, texts))
+    return DataFrame(spark._jsparkSession.createDataset(names, apache.spark.sql.Encoders.STRING()).toDF(), spark)
+
+
 def require(spark: SparkSession, path: str) -> None:
     """Raise ``FileNotFoundError`` unless ``path`` exists."""
     if not exists(spark, path):

@@ -64,4 +64,4 @@ def stage(rows: DataFrame, path: str | None = None, partition_by: str | None = N
     spark = rows.sparkSession
     path = path or scratch_path(spark, "stage")
     rows.write.parquet(path, partitionBy=partition_by)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(path))
