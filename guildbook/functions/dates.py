@@ -26,11 +26,29 @@ _SECONDS_PER_DAY = 86_400
 
 
 def normalize_date(cell: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
-    """The day that the trimmed cell names in the first format whose shape it has; null if there is no such day.
+    """The day that the trimmed cell names in the first format that fits it and gives a real day; else null.
 
-    Spark's own date patterns are too lenient for this (they read ``75`` as 2075 and accept year 0000),
-    so one regular expression for all formats picks out the year, month and day.
+    Spark's own date patterns are too lenient for this (they read ``75`` as 2075 and accept year 0000), so a
+    regular expression picks out the year, month and day. Formats that no text can share use the same one.
     """
+    groups, shapes = [], set()
+    for form in formats:
+        shape = _shape(form)
+        if not groups or shape is None or {shape, None} & shapes:
+            groups.append([])
+            shapes.clear()
+        groups[-1].append(form)
+        shapes.add(shape)
+    return F.coalesce(*(_day_by_shape(cell, group) for group in groups))
+
+
+def _shape(form: str) -> str | None:
+    """Equal for formats that one text can fit. None if that is hard to tell, as with ``%Y%m%d``."""
+    is_plain = re.fullmatch(r"%.([^\w%]+%.)*", form)
+    return re.sub("%[dmy]", "%d", " ".join(form.split())) if is_plain else None
+
+
+def _day_by_shape(cell: Column, formats: Sequence[str]) -> Column:
     typed = _year_month_day(cell, formats)
     year, month, day = typed[0], typed[1], typed[2]
     century = F.when(F.length(year) != 2, "").when(year >= _FIRST_SHORT_YEAR_OF_1900S, "19").otherwise("20")

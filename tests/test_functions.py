@@ -60,6 +60,14 @@ def test_dates_are_read_as_strptime_would(spark):
     assert evaluate(spark, normalize_date, typed) == expected
 
 
+def test_a_format_that_names_no_real_day_gives_way_to_the_next(spark):
+    formats = ("%d/%m/%Y", "%Y-%m-%d", "%m/%d/%Y", "%Y%m%d", "%d%m%Y")
+    typed = ["03/04/2025", "12/25/2024", "13/25/2024", "20241225", "25122024"]
+    christmas = date(2024, 12, 25)
+    days = evaluate(spark, lambda cell: normalize_date(cell, formats), typed)
+    assert days == [date(2025, 4, 3), christmas, None, christmas, christmas]
+
+
 def test_date_digits_must_be_ascii(spark):
     assert evaluate(spark, normalize_date, ["２０２４-06-12", "12/05/24"]) == [None, date(2024, 5, 12)]
 
