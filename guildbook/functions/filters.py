@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from guildbook.functions.dates import resolve_now
 
+# The texts in which a place is looked for.
+PLACE_TEXTS = ("bio_or_comment", "member_name")
+
 # More days than lie between any two dates with four-digit years.
 _LONGEST_PERIOD_DAYS = 4_000_000
 
@@ -35,9 +38,13 @@ def place_pattern(place: Column) -> Column:
     return F.when(place != "", F.concat(F.lit(r"(?s)\A(?>.*?"), stretches, F.lit(")")))
 
 
-def mentions_place(pattern: Column) -> Column:
-    """The bio or the name holds a ``place_pattern``, in any case. A null pattern passes everyone."""
-    in_bio, in_name = (F.regexp_like(F.lower(text), pattern) for text in ("bio_or_comment", "member_name"))
+def mentions_place(pattern: Column, lowered: Column | None = None) -> Column:
+    """The bio or the name holds a ``place_pattern``, in any case. A null pattern passes everyone.
+
+    ``lowered`` is a struct of the two texts in lower case, for a caller who tries many patterns on them.
+    """
+    texts = (F.lower(name) if lowered is None else lowered[name] for name in PLACE_TEXTS)
+    in_bio, in_name = (F.regexp_like(text, pattern) for text in texts)
     return pattern.isNull() | in_bio | in_name
 
 

@@ -49,6 +49,6 @@ def refresh_dashboard(spark: SparkSession, store_path: str, output_path: str, no
     ranking, _ = side_by_side(
         spark,
         lambda: write(search.mentor_leaderboard(store, now=now), "ranking"),
-        lambda: write(search.review_queue(store).drop("member_id", "bio_or_comment"), "review"),
+        lambda: write(search.review_queue(store, with_bios=False).drop("member_id"), "review"),
     )
     return ranking

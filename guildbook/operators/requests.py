@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from guildbook.functions.prompts import fill_template, is_valid_template, template_pieces
 from guildbook.models import DEFAULT_PROMPT
+from guildbook.operators.joins import fits_broadcast
 from guildbook.parallelism import shuffle_width
 
 logger = logging.getLogger(__name__)
@@ -43,7 +44,12 @@ def _valid_configs(configs: DataFrame) -> DataFrame:
 
 
 def _with_each_prompt(members: DataFrame, configs: DataFrame) -> DataFrame:
-    """Members fall into even shards and every shard gets its own copy of the parsed templates."""
+    """Templates that are few enough to broadcast go to every task as one value, and the members stay where they are.
+
+    Beyond that, members fall into even shards and every shard gets its own copy of the templates.
+    """
+    if fits_broadcast(configs):
+        return members.select("*", F.inline(configs.agg(F.collect_list(F.struct(*configs.columns))).scalar()))
     shards = shuffle_width(members)
     copies = configs.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     return members.withColumn("shard", F.pmod(F.hash("member_id"), F.lit(shards))).join(copies, "shard")

@@ -14,25 +14,41 @@ from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
 _CONFIDENCE_BANDS = 20
+_MENTOR_COLUMNS = ["member_id", "confidence_score", "last_active_date", "skills", "ranking_score"]
 
 
 def answer_searches(store: Store, searches: DataFrame, now: datetime | None = None) -> DataFrame:
     """One row per row of ``saved_searches`` and mentor who passes its filters, ranked within the search.
 
-    Searches are not tried on every mentor. One that requires skills is filed under one of them, the
-    longest name, as that tends to be the rarest. Any other is filed under the confidence bands it
-    admits. A mentor meets only the searches filed under their own skills and band, each at most once.
+    A search that requires skills is filed under one of them, the longest name, as that tends to be the
+    rarest. Any other is filed under the confidence bands it admits, which is all of them if it sets no minimum.
+    A mentor meets the searches filed under their own skills and band, each once, on rows without any text.
+    Places are tested last, once for each mentor and distinct place that is still in question.
     """
     now = resolve_now(now)
+    scored = stage(scored_mentors(store, now).select(*_MENTOR_COLUMNS))
     own_entries = F.array_append(F.transform("skills", _skill_entry), _band_entry(_band(F.col("confidence_score"))))
-    mentors = scored_mentors(store, now).withColumn("entry", F.explode(own_entries))
-    matches = lookup(mentors, stage(_file_searches(searches)), "entry", spread_by="member_id").where(
+    mentors = scored.withColumn("entry", F.explode(own_entries))
+    fitting = lookup(mentors, stage(_file_searches(searches)), "entry", spread_by="member_id").where(
         F.expr("min_confidence IS NULL OR confidence_score >= min_confidence")
         & filters.active_since_day(F.col("recency_days"), now)
         & filters.has_all_skills(F.col("wanted"))
-        & filters.mentions_place(F.col("place"))
     )
-    return with_position_in(matches.select("search_id", "member_id", "ranking_score"), "search_id", best_first())
+    fitting = stage(fitting.select("search_id", "member_id", "ranking_score", "place"))
+    placed = fitting.where("place IS NOT NULL")
+    in_place = placed.join(_places_mentioned(store.members, placed), ["member_id", "place"], "left_semi")
+    matches = fitting.where("place IS NULL").unionByName(in_place).drop("place")
+    return with_position_in(matches, "search_id", best_first())
+
+
+def _places_mentioned(members: DataFrame, asked: DataFrame) -> DataFrame:
+    """Of the pairs of ``member_id`` and ``place`` that are asked about, those that the member's profile mentions."""
+    places = asked.groupBy("member_id").agg(F.collect_set("place").alias("places"))
+    lowered = F.array(F.struct(*(F.lower(text).alias(text) for text in filters.PLACE_TEXTS)))
+    mentioned = F.transform(
+        lowered, lambda texts: F.filter("places", lambda place: filters.mentions_place(place, texts))
+    )
+    return members.join(places, "member_id").select("member_id", F.explode(mentioned[0]).alias("place"))
 
 
 def _file_searches(searches: DataFrame) -> DataFrame:

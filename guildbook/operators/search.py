@@ -159,6 +159,7 @@ def doubtful_members(store: Store, threshold: float = vocabulary.REVIEW_THRESHOL
     return doubtful.select(*PROFILE, "reasoning").drop("last_active_date")
 
 
-def review_queue(store: Store, threshold: float = vocabulary.REVIEW_THRESHOLD) -> DataFrame:
+def review_queue(store: Store, threshold: float = vocabulary.REVIEW_THRESHOLD, with_bios: bool = True) -> DataFrame:
     """The doubtful classifications for a person to check, least confident first."""
-    return with_position(doubtful_members(store, threshold), ["confidence_score", "member_id"])
+    doubtful = doubtful_members(store, threshold)
+    return with_position(doubtful if with_bios else doubtful.drop("bio_or_comment"), ["confidence_score", "member_id"])

@@ -53,6 +53,21 @@ def test_long_texts_are_read_only_when_needed(spark, awkward_dir, query):
     assert "confidence_score" in read and "bio_or_comment" not in read and "reasoning" not in read
 
 
+def test_the_dashboard_reads_no_bio(spark, awkward_dir):
+    read = " ".join(re.findall("ReadSchema: (.*)", executed_plans(spark, search.dashboard_refresh, awkward_dir)))
+    assert "member_name" in read and "bio_or_comment" not in read
+
+
+def test_saved_searches_shuffle_each_bio_once_and_never_by_skill(spark, awkward_dir, as_if_large):
+    plans = executed_plans(spark, search.saved_search_results, awkward_dir)
+    with_bios = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*bio_or_comment.*)\]", plans)
+    assert {re.sub(r"#\w+", "", columns) for columns in with_bios} == {"member_id, member_name, bio_or_comment"}
+
+
+def test_rendering_prompts_shuffles_no_member(spark, awkward_dir):
+    assert "hashpartitioning" not in executed_plans(spark, enrichment.render_prompts, awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
