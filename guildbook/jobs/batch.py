@@ -1,11 +1,14 @@
 """Enrich a batch of named bios at a limited call rate, without touching the store."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from guildbook.models import DEFAULT_PROMPT, CallPolicy, Model, Prompt
+from guildbook.models import DEFAULT_PROMPT, CallPolicy, Model, Prompt, ReplayModel
 from guildbook.models.base import LIVE_WAVE_SIZE
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.merges import is_storable
+from guildbook.parallelism import side_by_side
 from guildbook.sources.scratch import stage
 
 PACED = CallPolicy(pause=1.0, wave_size=LIVE_WAVE_SIZE)
@@ -24,3 +27,27 @@ def enrich_batch(
         "record_id", "member_name", "skills", "persona", "confidence_score", "reasoning", "raw_response"
     )
     return stage(results, output_path)
+
+
+def journal_calls(
+    records: DataFrame,
+    model: Model,
+    output_path: str,
+    prompt: Prompt = DEFAULT_PROMPT,
+    policy: CallPolicy = CallPolicy(),
+) -> DataFrame:
+    """Enrich records into the Parquet tables ``results`` and ``calls`` under ``output_path``, and reopen the calls.
+
+    They tell for every attempt why it ended as it did. An unpaced playback reports the policy's waits without sleeping.
+    """
+    model.check()
+    is_dry = isinstance(model, ReplayModel) and not policy.is_paced
+    enricher = Enricher(model, prompt, replace(policy, retry_wait=0, rate_limit_wait=0) if is_dry else policy)
+    asked = enricher.ask(stage(records.select("record_id", "bio_or_comment")), f"{output_path}/replies")
+    asked = replace(asked, policy=policy)
+    calls, _ = side_by_side(
+        records.sparkSession,
+        lambda: stage(asked.call_journal(), f"{output_path}/calls"),
+        lambda: stage(asked.results(), f"{output_path}/results"),
+    )
+    return calls

@@ -16,9 +16,10 @@ class ModelUnavailable(RuntimeError):
 class CallPolicy:
     """How hard and how fast a model is asked. Times are in seconds.
 
-    ``retry_wait`` passes between two attempts, and ``rate_limit_wait`` on top of it if a call was
-    rate-limited. At most ``workers`` calls are in flight (by default one per core), and each worker
-    rests for ``pause`` between its calls, so the total rate stays below ``workers / pause``.
+    ``retry_wait`` passes between two attempts. A worker whose call was rate-limited waits ``rate_limit_wait``
+    before its next call, and twice as long each time that happens again in a row, up to ``longest_wait``.
+    At most ``workers`` calls are in flight (by default one per core), and each worker rests for ``pause``
+    between its calls, so the total rate stays below ``workers / pause``.
 
     With ``wave_size``, the replies are saved after about that many calls. That bounds the calls which
     a lost executor or a stopped job has to make again.
@@ -30,11 +31,12 @@ class CallPolicy:
     pause: float = 0.0
     workers: int | None = None
     wave_size: int | None = None
+    longest_wait: float = 60.0
 
     def __post_init__(self):
         if any(count is not None and count < 1 for count in (self.attempts, self.workers, self.wave_size)):
             raise ValueError("attempts, workers and wave_size must be at least 1")
-        if min(self.retry_wait, self.rate_limit_wait, self.pause) < 0:
+        if min(self.retry_wait, self.rate_limit_wait, self.pause, self.longest_wait) < 0:
             raise ValueError("waits must not be negative")
 
     @property
@@ -54,5 +56,6 @@ class Model(Protocol):
         """Make one call per request; a call that fails is a row, not an exception.
 
         Requests have ``bio_text``, ``system_message`` and ``user_message``. The result has
-        ``bio_text``, ``http_status`` (null if nothing came back) and ``reply_text``.
+        ``bio_text``, ``http_status`` (null if nothing came back) and ``reply_text``. It may also have the
+        client's ``error_text``, and for a playback the ``reply_id`` and whether the call is ``unrecorded``.
         """

@@ -1,49 +1,63 @@
-"""Make one call per row from a bounded number of tasks, with a pause between calls."""
+"""Make one call per row from a bounded number of tasks, pausing between calls and backing off at a rate limit."""
 
-import logging
 import time
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from guildbook.models.base import CallPolicy
+from guildbook.vocabulary import HTTP_RATE_LIMITED
 
-Caller = Callable[[dict], tuple[int | None, str | None]]
+Caller = Callable[[dict], dict]
+
+_REPLY = pa.schema(
+    {
+        "bio_text": pa.string(),
+        "http_status": pa.int32(),
+        "reply_text": pa.string(),
+        "error_text": pa.string(),
+        "reply_id": pa.int64(),
+        "unrecorded": pa.bool_(),
+    }
+)
 
 
 def call_each(requests: DataFrame, open_caller: Callable[[], Caller], policy: CallPolicy) -> DataFrame:
-    """Pass each request to a caller, which is opened once per task and returns a status and a text.
+    """Pass each request to a caller, which is opened once per task and returns fields of ``Model.answer``.
 
-    An exception from a call becomes a failed row, with the exception's ``status`` or ``status_code``
+    An exception from a call becomes a failed row, with its text and with its ``status`` or ``status_code``
     if it has one. Spark repeats the task of a lost executor, so a request is sent at least once.
     """
-    pause = policy.pause
-    logger = logging.getLogger(__name__)
+    pause, first_wait, longest_wait = policy.pause, policy.rate_limit_wait, policy.longest_wait
 
-    def attempt(caller: Caller, request: dict) -> tuple[int | None, str | None]:
+    def attempt(caller: Caller, request: dict) -> dict:
         try:
-            status, text = caller(request)
-            return status, None if text is None else text.encode(errors="replace").decode()
+            reply = caller(request)
+            if not isinstance(reply["reply_text"], str | None):
+                raise TypeError(f"the client returned {type(reply['reply_text']).__name__}, not text")
         except Exception as error:
-            logger.warning("Model call failed: %r", error)
             status = getattr(error, "status", None) or getattr(error, "status_code", None)
-            return status if isinstance(status, int) else None, None
+            error_text = ": ".join(filter(None, [type(error).__name__, str(error)]))
+            reply = {"http_status": status if isinstance(status, int) else None, "error_text": error_text}
+        return {
+            name: value.encode(errors="replace") if isinstance(value, str) else value for name, value in reply.items()
+        }
 
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caller = None
+        caller, back_off = None, 0.0
         for batch in batches:
             replies = []
             for request in batch.to_pylist():
                 if caller is None:
                     caller = open_caller()
-                elif pause:
-                    time.sleep(pause)
-                replies.append(attempt(caller, request))
-            statuses = pa.array([status for status, _ in replies], pa.int32())
-            texts = pa.array([text for _, text in replies], batch["bio_text"].type)
-            yield pa.record_batch({"bio_text": batch["bio_text"], "http_status": statuses, "reply_text": texts})
+                elif pause or back_off:
+                    time.sleep(pause + back_off)
+                replies.append(attempt(caller, request) | {"bio_text": request["bio_text"]})
+                is_throttled = replies[-1]["http_status"] == HTTP_RATE_LIMITED
+                back_off = max(first_wait, min(2 * back_off, longest_wait)) if is_throttled else 0.0
+            yield pa.RecordBatch.from_pylist(replies, _REPLY)
 
     workers = policy.workers or requests.sparkSession.sparkContext.defaultParallelism
-    dealt = requests.repartition(workers)
-    return dealt.mapInArrow(call_partition, "bio_text string, http_status int, reply_text string")
+    return requests.repartition(workers).mapInArrow(call_partition, from_arrow_schema(_REPLY))

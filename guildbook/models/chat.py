@@ -33,10 +33,10 @@ class ChatModel:
         def open_caller() -> Caller:
             client = connect()
 
-            def send(request: dict) -> tuple[int, str]:
+            def send(request: dict) -> dict:
                 turns = {"system": request["system_message"], "user": request["user_message"]}
                 messages = [{"role": role, "content": text} for role, text in turns.items() if text is not None]
-                return HTTP_OK, client(messages)
+                return {"http_status": HTTP_OK, "reply_text": client(messages)}
 
             return send
 

@@ -6,6 +6,7 @@ import urllib.request
 
 from pyspark.sql import SparkSession
 
+from guildbook.models.base import ModelUnavailable
 from guildbook.models.chat import ChatClient, ChatModel
 
 URL_SETTING = "spark.guildbook.model.url"
@@ -34,7 +35,9 @@ def hosted_model(url: str, name: str, key_variable: str = KEY_VARIABLE, timeout:
     return ChatModel(name, connect)
 
 
-def configured_model(spark: SparkSession) -> ChatModel | None:
-    """The hosted model that the session's settings name, if they name one."""
-    url = spark.conf.get(URL_SETTING, None)
-    return hosted_model(url, spark.conf.get(NAME_SETTING)) if url else None
+def configured_model(spark: SparkSession) -> ChatModel:
+    """The hosted model that the session's settings name. Raises ``ModelUnavailable`` if they name none."""
+    url, name = spark.conf.get(URL_SETTING, None), spark.conf.get(NAME_SETTING, None)
+    if not (url and name):
+        raise ModelUnavailable(f"Set {URL_SETTING} and {NAME_SETTING} to name a hosted model")
+    return hosted_model(url, name)

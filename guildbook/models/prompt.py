@@ -1,7 +1,6 @@
 """The prompt of a run, from a table of versions, a JSON file or the built-in default."""
 
 import json
-import logging
 import re
 from dataclasses import dataclass
 
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 from guildbook.functions.prompts import TEMPLATE_PATTERN, fill_template, is_valid_template, template_pieces
 from guildbook.sources import filesystem
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Prompt:
@@ -36,7 +33,7 @@ class Prompt:
 
 
 DEFAULT_PROMPT = Prompt(
-    version="v1.0",
+    version="built-in",
     system_context="You help a professional association see what its members can offer and what they need.",
     template="""A member wrote this about themselves:
 
@@ -55,18 +52,20 @@ reasoning: one sentence on why you chose the persona.""",
 
 
 def prompt_from_table(configs: DataFrame, version: str) -> Prompt:
-    """One version of a ``prompt_configs`` table. If it is absent or invalid, warn and use the default."""
+    """One version of a ``prompt_configs`` table. Raises ``LookupError`` if it is absent or invalid."""
     usable = (F.col("prompt_version") == version) & is_valid_template(F.col("enrichment_prompt"))
     config = configs.where(usable).first()
     if config is None:
-        logger.warning("Prompt %s is absent or invalid; using the built-in prompt", version)
-        return DEFAULT_PROMPT
+        raise LookupError(f"Prompt {version} is absent, or its template is invalid")
     return Prompt(version, config.system_context, config.enrichment_prompt)
 
 
 def prompt_from_file(spark: SparkSession, path: str) -> Prompt:
-    """A JSON object with ``enrichment_prompt`` and optionally ``system_context`` and ``prompt_version``."""
+    """A JSON object with ``enrichment_prompt`` and optionally ``system_context`` and ``prompt_version``.
+
+    Without a version, the file's name stands for it.
+    """
     filesystem.require(spark, path)
     config = json.loads(filesystem.read_text(spark, path))
-    version = config.get("prompt_version", DEFAULT_PROMPT.version)
+    version = config.get("prompt_version", path.rpartition("/")[2])
     return Prompt(version, config.get("system_context"), config["enrichment_prompt"])

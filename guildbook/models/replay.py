@@ -1,11 +1,11 @@
 """A model that plays back recorded calls, to repeat a run exactly and at no cost."""
 
 from dataclasses import dataclass
-from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guildbook.functions.text import fingerprint
 from guildbook.models.base import CallPolicy, ModelUnavailable
 from guildbook.models.calls import call_each
 from guildbook.operators.joins import prefiltered
@@ -31,14 +31,13 @@ class ReplayModel:
         Under a paced policy the answers pass through the same workers as live calls would, so a
         dry run keeps the schedule of the real one.
         """
+        key = fingerprint(F.col("bio_text")).alias("bio_key")
         earliest = (
             prefiltered(self.recorded, requests, "bio_text")
             .where(F.col("attempt") == attempt)
-            .groupBy("bio_text")
-            .agg(F.expr("min_by(struct(http_status, reply_text), reply_id) AS reply"))
-            .select("bio_text", "reply.*")
+            .groupBy(key)
+            .agg(F.expr("min(struct(reply_id, http_status, reply_text)) AS reply"))
         )
-        answered = requests.join(earliest, "bio_text", "left")
-        if policy.is_paced:
-            return call_each(answered, lambda: itemgetter("http_status", "reply_text"), policy)
-        return answered.select("bio_text", "http_status", "reply_text")
+        answered = requests.select("bio_text", key).join(earliest, "bio_key", "left")
+        answered = answered.selectExpr("bio_text", "reply.*", "reply IS NULL AS unrecorded")
+        return call_each(answered, lambda: dict, policy) if policy.is_paced else answered

@@ -24,8 +24,35 @@ logger = logging.getLogger(__name__)
 # The reasoning stored with the fallback for a reply that is not JSON.
 UNPARSED_REASONING = "Failed to parse AI response"
 
-_CALL = {"bio_key": "binary", "bio_text": "string", "attempts": "int", "http_status": "int", "reply_text": "string"}
-_JOURNAL = Table("journal", _CALL | {"outcome": "string"} | ANSWER_TYPES)
+_CALL = {"bio_key": "binary", "bio_text": "string", "attempts": "int", "reply_id": "bigint", "http_status": "int"}
+_REPLY = {"reply_text": "string", "outcome": "string", "cause": "string", "error_message": "string"}
+_JOURNAL = Table("journal", _CALL | _REPLY | ANSWER_TYPES)
+
+# What a model may tell about a call besides its status and text.
+_DETAILS = {"error_text": "string", "reply_id": "bigint", "unrecorded": "boolean"}
+
+
+@dataclass(frozen=True)
+class Enrichment:
+    """Records with a ``bio_key``, and the written calls that were made for them, each marked if it ``is_last``."""
+
+    records: DataFrame
+    calls: DataFrame
+    policy: CallPolicy
+
+    def results(self) -> DataFrame:
+        """Each record with what its last call gave; see ``Enricher.enrich``."""
+        answers = _with_fallbacks(self.calls.where("is_last"))
+        return lookup(self.records, answers, "bio_key", "left", spread_by="record_id").drop("bio_key")
+
+    def call_journal(self) -> DataFrame:
+        """One row per record and attempt: the ``cause`` of its ending, any error, and the least wait due after it."""
+        throttled = F.when(F.col("cause") == "rate_limited", self.policy.rate_limit_wait).otherwise(0)
+        wait = throttled + F.when(F.col("is_last"), 0).otherwise(self.policy.retry_wait)
+        calls = self.calls.withColumns({"attempt": F.col("attempts"), "wait_seconds": F.ceil(wait).cast("int")})
+        shown = ["attempt", "reply_id", "http_status", "cause", "error_message", "is_last", "wait_seconds"]
+        made = lookup(self.records, calls.select("bio_key", *shown), "bio_key", spread_by="record_id")
+        return made.select("record_id", *shown)
 
 
 @dataclass(frozen=True)
@@ -47,16 +74,20 @@ class Enricher:
         made now and written to the folder ``journal``, so reading the result never calls again, and a job
         that restarts with the same journal asks only about the bios that are not in it.
         """
+        return self.ask(records, journal).results()
+
+    def ask(self, records: DataFrame, journal: str | None = None) -> Enrichment:
+        """Make the calls that ``enrich`` describes, and keep all of them."""
         journal = journal or scratch_path(records.sparkSession, "replies")
-        answers = self._answers(records.selectExpr("bio_or_comment AS bio_text").distinct(), journal)
+        calls = self._calls(records.selectExpr("bio_or_comment AS bio_text").distinct(), journal)
         keyed = records.withColumn("bio_key", fingerprint(F.col("bio_or_comment"))).drop("bio_or_comment")
-        return lookup(keyed, _with_fallbacks(answers), "bio_key", "left", spread_by="record_id").drop("bio_key")
+        return Enrichment(keyed, calls, self.policy)
 
-    def _answers(self, pending: DataFrame, journal: str) -> DataFrame:
-        """The last parsed reply for each bio."""
+    def _calls(self, pending: DataFrame, journal: str) -> DataFrame:
+        """The parsed reply of every attempt for each bio."""
         failed = F.col("outcome").isin(*vocabulary.RETRIED_OUTCOMES)
         rate_limited = F.col("http_status") == vocabulary.HTTP_RATE_LIMITED
-        finished = []
+        earlier = []
         parsed = self._attempt(pending, 1, journal)
         for attempt in range(2, self.policy.attempts + 1):
             failures, throttled = parsed.where(failed).agg(F.count("*"), F.count_if(rate_limited)).first()
@@ -64,9 +95,9 @@ class Enricher:
                 break
             logger.info("Attempt %d for %d bios, of which %d were rate-limited", attempt, failures, throttled)
             sleep(self.policy.retry_wait + (self.policy.rate_limit_wait if throttled else 0))
-            finished.append(parsed.where(~failed))
+            earlier.append(parsed.withColumn("is_last", ~failed))
             parsed = self._attempt(parsed.where(failed).select("bio_text"), attempt, journal)
-        return union_all([*finished, parsed])
+        return union_all([*earlier, parsed.withColumn("is_last", F.lit(True))])
 
     def _attempt(self, bios: DataFrame, attempt: int, journal: str) -> DataFrame:
         """The parsed replies of one attempt, read from the journal once the missing ones have been added to it."""
@@ -77,7 +108,7 @@ class Enricher:
         labels = {"bio_key": fingerprint(F.col("bio_text")), "attempts": F.lit(attempt)}
         for wave in _waves(unasked, self.policy.wave_size):
             replies = self.model.answer(self.prompt.requests(wave), attempt, self.policy)
-            _JOURNAL.conform(parse_replies(replies).withColumns(labels)).write.parquet(path, mode="append")
+            _JOURNAL.conform(_diagnosed(replies).withColumns(labels)).write.parquet(path, mode="append")
         return reader.parquet(path).join(bios, "bio_text", "left_semi") if restarted else reader.parquet(path)
 
 
@@ -93,15 +124,35 @@ def _waves(bios: DataFrame, wave_size: int | None) -> Iterator[DataFrame]:
         yield waiting.where(F.col("wave") == wave).drop("wave")
 
 
+def _diagnosed(replies: DataFrame) -> DataFrame:
+    """The parsed replies with a ``cause`` that tells failed calls apart, and any ``error_message``."""
+    lacking = {name: F.lit(None).cast(kind) for name, kind in _DETAILS.items() if name not in replies.columns}
+    status, outcome = F.col("http_status"), F.col("outcome")
+    cause = (
+        F.when(F.col("unrecorded"), "not_recorded")
+        .when(status.isNull(), "timeout")
+        .when(status == vocabulary.HTTP_RATE_LIMITED, "rate_limited")
+        .when(status != vocabulary.HTTP_OK, "http_error")
+        .when(F.isnull("reply_text"), "no_content")
+        .otherwise(outcome)
+    )
+    trouble = (
+        F.when(F.col("unrecorded"), "no such call was recorded")
+        .when(status.isNull(), "the model did not answer")
+        .when(outcome == vocabulary.CALL_FAILED, F.format_string("no usable reply, HTTP status %d", status))
+        .when(outcome == vocabulary.INVALID_JSON, "the reply is not valid JSON")
+        .when(outcome == vocabulary.BAD_SHAPE, "the reply is not an object with a numeric confidence_score")
+        .otherwise(F.col("mistyped"))
+    )
+    message = F.when(outcome != vocabulary.OK, F.concat_ws(": ", trouble, "error_text"))
+    return parse_replies(replies.withColumns(lacking)).withColumns({"cause": cause, "error_message": message})
+
+
 def _with_fallbacks(answers: DataFrame) -> DataFrame:
     outcome = F.col("outcome")
     unparsed = outcome == vocabulary.INVALID_JSON
     errored = outcome.isin(vocabulary.CALL_FAILED, vocabulary.BAD_SHAPE)
-    cause = (
-        F.when(outcome == vocabulary.BAD_SHAPE, "Error: the reply is not an object with a numeric confidence_score")
-        .when(F.col("http_status").isNull(), "Error: the model did not answer")
-        .otherwise(F.format_string("Error: no usable reply, HTTP status %d", "http_status"))
-    )
+    cause = F.concat(F.lit("Error: "), "error_message")
     return answers.select(
         "bio_key",
         "attempts",

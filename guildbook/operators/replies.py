@@ -28,7 +28,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
 
     The outcome is the first that applies: ``call_failed``; ``invalid_json``; ``bad_shape`` (no object,
     or a score that is no number); ``unstorable`` (persona or skills of the wrong type); ``ok``. Only
-    ``ok`` fills the answer, where absent keys take defaults. ``given_score`` is the score before scaling.
+    ``ok`` fills the answer, where absent keys take defaults. ``given_score`` is the score before scaling, and
+    ``mistyped`` says what makes an answer unstorable.
     """
     kept = [F.col(name) for name in replies.columns]
     for step in (*_reading_steps(), *_outcome_steps()):
@@ -79,9 +80,18 @@ def _outcome_steps() -> list[list[Column | str]]:
     answer = {name: F.col(name) for name in ANSWER_FIELDS}
     answer |= {"confidence_score": json_replies.scale_confidence(score), "given_score": score}
     is_ok = F.col("outcome") == vocabulary.OK
+    faults = F.concat_ws(
+        " and ",
+        F.when(F.isnull("persona"), "persona is not a string"),
+        F.when(F.isnull("skills"), "skills is not a list of strings"),
+    )
     return [
         [F.coalesce("_failure", mistyped.otherwise(vocabulary.OK)).alias("outcome"), *ANSWER_FIELDS],
-        ["outcome", *(F.when(is_ok, value).alias(name) for name, value in answer.items())],
+        [
+            "outcome",
+            *(F.when(is_ok, value).alias(name) for name, value in answer.items()),
+            F.when(F.col("outcome") == vocabulary.UNSTORABLE, faults).alias("mistyped"),
+        ],
     ]
 
 

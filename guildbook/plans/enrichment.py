@@ -1,6 +1,5 @@
 """Building requests, reading replies, and enriching profiles without storing the results."""
 
-import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,19 +7,18 @@ from pyspark.sql import functions as F
 
 from guildbook import vocabulary
 from guildbook.functions import json_replies
-from guildbook.jobs.batch import enrich_batch
+from guildbook.jobs.batch import enrich_batch, journal_calls
 from guildbook.models import CallPolicy, KeywordModel
 from guildbook.models.base import LIVE_WAVE_SIZE
-from guildbook.models.endpoint import URL_SETTING, configured_model
-from guildbook.operators import cleaning, merges, replies, sketches
+from guildbook.models.endpoint import configured_model
+from guildbook.models.prompt import prompt_from_table
+from guildbook.operators import agreement, cleaning, merges, replies, sketches
 from guildbook.operators.requests import render_requests
-from guildbook.plans.setting import NO_WAITS, configured_prompt, replay_enricher, replay_model, submitted_records
+from guildbook.plans.setting import NO_WAITS, replay_enricher, replay_model, replayed_prompt, submitted_records
 from guildbook.sources.scratch import scratch_path
 from guildbook.sources.store import Store
 from guildbook.sources.tables import MODEL_REPLIES, PROMPT_CONFIGS, RAW_PROFILES
 
-logger = logging.getLogger(__name__)
-
 
 def _parsed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.parse_replies(replies.distinct_calls(MODEL_REPLIES.read(spark, data_dir)))
@@ -39,11 +37,9 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_json_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON text of each answered call, cut out of any code fence."""
     reply = F.col("reply_text")
-    return replies.distinct_calls(MODEL_REPLIES.read(spark, data_dir).where(replies.was_answered())).select(
-        "reply_id", json_replies.fence_kind(reply).alias(
-            "fence_kind"
-        ), json_replies.json_block(reply).alias("json_text")
-    )
+    answered = replies.distinct_calls(MODEL_REPLIES.read(spark, data_dir).where(replies.was_answered()))
+    found = {"fence_kind": json_replies.fence_kind(reply), "json_text": json_replies.json_block(reply)}
+    return answered.withColumns(found).select("reply_id", *found)
 
 
 def parse_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +99,7 @@ def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_batch_paced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid profiles enriched through one paced worker per core, with reasoning and raw replies."""
     policy = replace(NO_WAITS, pause=0, workers=spark.sparkContext.defaultParallelism)
-    records, prompt = submitted_records(spark, data_dir), configured_prompt(spark, data_dir, "v1.0")
+    records, prompt = submitted_records(spark, data_dir), replayed_prompt(spark, data_dir, "v1.0")
     return enrich_batch(records, replay_model(spark, data_dir), scratch_path(spark, "batch"), prompt, policy)
 
 
@@ -116,12 +112,19 @@ def enrich_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_with_live_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid profiles enriched by the hosted model that the session names (see ``models.endpoint``).
 
-    If it names none, the keyword model stands in, with a warning. ``model_name`` says which one answered.
+    Raises ``ModelUnavailable`` if it names none, and ``LookupError`` without a valid prompt v1.0.
     """
-    model, policy = configured_model(spark), CallPolicy(wave_size=LIVE_WAVE_SIZE)
-    if model is None:
-        logger.warning("%s is not set, so the keyword model answers in place of a hosted one", URL_SETTING)
-        model, policy = KeywordModel(), NO_WAITS
-    records, prompt = submitted_records(spark, data_dir), configured_prompt(spark, data_dir, "v1.0")
-    results = enrich_batch(records, model, scratch_path(spark, "batch"), prompt, policy)
-    return results.withColumn("model_name", F.lit(model.name))
+    model, prompt = configured_model(spark), prompt_from_table(PROMPT_CONFIGS.read(spark, data_dir), "v1.0")
+    records, policy = submitted_records(spark, data_dir), CallPolicy(wave_size=LIVE_WAVE_SIZE)
+    return enrich_batch(records, model, scratch_path(spark, "batch"), prompt, policy)
+
+
+def journal_model_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every replayed call for the valid profiles, with the cause of its failure and the wait that follows it."""
+    records = submitted_records(spark, data_dir)
+    return journal_calls(records, replay_model(spark, data_dir), scratch_path(spark, "calls"))
+
+
+def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each pair of models agrees on the persona, skills and confidence of the same bios."""
+    return agreement.model_agreement(MODEL_REPLIES.read(spark, data_dir))

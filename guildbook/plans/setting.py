@@ -1,10 +1,12 @@
 """The clock, inputs and working folders that the ready-made queries share."""
 
+import logging
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.models import DEFAULT_PROMPT, CallPolicy, Prompt, ReplayModel
+from guildbook.models import CallPolicy, Prompt, ReplayModel
 from guildbook.models.prompt import prompt_from_table
 from guildbook.operators.cleaning import clean_profiles
 from guildbook.operators.enrichment import Enricher
@@ -12,8 +14,12 @@ from guildbook.sources import tables
 from guildbook.sources.scratch import scratch_path
 from guildbook.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 NOW = datetime(2025, 7, 1, 12, tzinfo=timezone.utc)
 NO_WAITS = CallPolicy(retry_wait=0, rate_limit_wait=0)
+# The version under which the recorded calls were made.
+RECORDED_PROMPT = Prompt("v1.0", None, "{bio}")
 
 
 def submitted_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +27,13 @@ def submitted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_profiles(tables.RAW_PROFILES.read(spark, data_dir), NOW)
 
 
-def configured_prompt(spark: SparkSession, data_dir: str, version: str) -> Prompt:
-    """One version from ``prompt_configs``."""
-    return prompt_from_table(tables.PROMPT_CONFIGS.read(spark, data_dir), version)
+def replayed_prompt(spark: SparkSession, data_dir: str, version: str) -> Prompt:
+    """One version from ``prompt_configs``. A playback sends nothing, so it can do without a wording that is lost."""
+    try:
+        return prompt_from_table(tables.PROMPT_CONFIGS.read(spark, data_dir), version)
+    except LookupError as error:
+        logger.warning("%s; playing the recorded calls back under its name", error)
+        return replace(RECORDED_PROMPT, version=version)
 
 
 def replay_model(spark: SparkSession, data_dir: str) -> ReplayModel:
@@ -33,7 +43,7 @@ def replay_model(spark: SparkSession, data_dir: str) -> ReplayModel:
 
 def replay_enricher(spark: SparkSession, data_dir: str, prompt_version: str | None = None) -> Enricher:
     """Enrichment from the recorded calls, with no waiting."""
-    prompt = configured_prompt(spark, data_dir, prompt_version) if prompt_version else DEFAULT_PROMPT
+    prompt = replayed_prompt(spark, data_dir, prompt_version) if prompt_version else RECORDED_PROMPT
     return Enricher(replay_model(spark, data_dir), prompt, NO_WAITS)
 
 

@@ -8,6 +8,15 @@ from guildbook.functions.text import MISSING_TOKENS
 NOW = "TIMESTAMPTZ '2025-07-01 12:00:00+00'"
 LISTED = "('Mentor Material', 'Needs Guidance', 'Passive', 'Active Learner', 'Expert Contributor')"
 SPACE = r"[\pZ\t-\r\x1c-\x1f\x{85}]"
+DATE_SHAPES = (
+    (r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d"),
+    (r"\d\d?/\d\d?/\d\d", "%d/%m/%y"),
+    (r"\d{4}/\d\d?/\d\d?", "%Y/%m/%d"),
+    (r"\d\d?-\d\d?-\d{4}", "%d-%m-%Y"),
+    (r"\d{4}\.\d\d?\.\d\d?", "%Y.%m.%d"),
+    (r"[A-Za-z]{3} \d\d? \d{4}", "%b %d %Y"),
+    (r"\d\d?-\d\d?-\d\d", "%d-%m-%y"),
+)
 
 
 def stripped(text: str) -> str:
@@ -34,18 +43,8 @@ def titled(name: str) -> str:
 def dated(cell: str) -> str:
     """SQL for the day that a typed date names."""
     text = single_spaced(cell)
-    shapes = {
-        r"\d{4}-\d\d?-\d\d?": "%Y-%m-%d",
-        r"\d\d?/\d\d?/\d\d": "%d/%m/%y",
-        r"\d{4}/\d\d?/\d\d?": "%Y/%m/%d",
-        r"\d\d?-\d\d?-\d{4}": "%d-%m-%Y",
-        r"\d{4}\.\d\d?\.\d\d?": "%Y.%m.%d",
-        r"[A-Za-z]{3} \d\d? \d{4}": "%b %d %Y",
-        r"\d\d?-\d\d?-\d\d": "%d-%m-%y",
-    }
     cases = " ".join(
-        f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{form}')"
-        for shape, form in shapes.items()
+        f"WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '{form}')" for shape, form in DATE_SHAPES
     )
     return f"CAST(CASE WHEN contains({text}, '0000') THEN NULL {cases} END AS DATE)"
 
@@ -172,7 +171,7 @@ ENRICHED_RECORDS = f"""{PARSED_REPLIES},
 first_replies AS (FROM parsed QUALIFY row_number() OVER (PARTITION BY bio_text, attempt ORDER BY reply_id) = 1),
 last_tries AS (
     SELECT record_id, tries.attempt::INT AS attempts, coalesce(f.outcome, 'call_failed') AS outcome,
-           f.persona, f.confidence_score, f.skills, f.reasoning, f.reply_text, f.http_status
+           f.persona, f.confidence_score, f.skills, f.reasoning, f.reply_text, f.http_status, f.reply_id
     FROM records CROSS JOIN range(1, 4) tries(attempt)
     LEFT JOIN first_replies f ON f.bio_text = records.bio_or_comment AND f.attempt = tries.attempt
     WHERE f.outcome IN ('ok', 'unstorable') OR tries.attempt = 3
@@ -187,8 +186,9 @@ enriched AS (
            CASE outcome
                WHEN 'invalid_json' THEN 'Failed to parse AI response'
                WHEN 'bad_shape' THEN 'Error: the reply is not an object with a numeric confidence_score'
-               WHEN 'call_failed' THEN coalesce('Error: no usable reply, HTTP status ' || http_status,
-                                                'Error: the model did not answer')
+               WHEN 'call_failed' THEN 'Error: ' || coalesce(
+                   'no usable reply, HTTP status ' || http_status,
+                   if(reply_id IS NULL, 'no such call was recorded', 'the model did not answer'))
                ELSE t.reasoning END AS reasoning,
            CASE WHEN outcome IN ('bad_shape', 'call_failed') THEN '' ELSE {stripped('reply_text')} END AS raw_response
     FROM records JOIN last_tries t USING (record_id)

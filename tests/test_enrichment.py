@@ -10,12 +10,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from guildbook.jobs.batch import enrich_batch
+from guildbook.jobs.batch import enrich_batch, journal_calls
 from guildbook.models import DEFAULT_PROMPT, CallPolicy, ChatModel, KeywordModel, ModelUnavailable, Prompt, hosted_model
 from guildbook.models.endpoint import KEY_VARIABLE
 from guildbook.models.prompt import prompt_from_file, prompt_from_table
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.requests import render_requests
+from guildbook.plans.enrichment import enrich_with_live_model
 from guildbook.sources.tables import PROMPT_CONFIGS
 from tests.support import frame, tuples_of
 
@@ -46,7 +47,7 @@ def scripted_model(call_folder):
         draft.rename(draft.with_suffix(".json"))
         step = bio.split()[earlier]
         if step in ("throttle", "crash"):
-            raise Throttled() if step == "throttle" else TimeoutError()
+            raise Throttled("slow down") if step == "throttle" else TimeoutError("no route")
         good = '{"skills": ["SQL"], "persona": "Passive", "confidence_score": 80, "reasoning": "so"}'
         return {"good": good, "prose": " Sorry. ", "list": "[]", "mistyped": '{"skills": null}'}[step]
 
@@ -85,7 +86,7 @@ def test_only_failures_are_retried_and_the_last_attempt_decides(spark, scripted_
     ]
     assert tuples_of(enriched.where("record_id IN (3, 5)"), "record_id", "reasoning", "raw_response") == [
         (3, "Failed to parse AI response", "Sorry."),
-        (5, "Error: no usable reply, HTTP status 429", ""),
+        (5, "Error: no usable reply, HTTP status 429: Throttled: slow down", ""),
     ]
     assert Counter(call["bio"] for call in calls_in(call_folder)) == {bio: len(bio.split()) for bio in bios}
 
@@ -97,6 +98,44 @@ def test_the_wait_is_longer_after_a_rate_limit(spark, scripted_model, monkeypatc
     assert waits == [3.0, 1.0]
 
 
+def test_a_worker_waits_out_a_spell_of_rate_limits(spark, tmp_path):
+    class Throttled(Exception):
+        status = 429
+
+    def client(_messages: list[dict]) -> str:
+        with open(tmp_path / "times", "a") as times:
+            print(time.time(), file=times)
+        if time.time() < float((tmp_path / "times").read_text().split()[0]) + 2:
+            raise Throttled()
+        return '{"persona": "Passive"}'
+
+    policy = CallPolicy(attempts=2, retry_wait=0, rate_limit_wait=0.1, workers=1)
+    batch = records(spark, [f"bio {number}" for number in range(200)])
+    enriched = Enricher(ChatModel("throttling", lambda: client), BARE_PROMPT, policy).enrich(batch)
+
+    assert tuples_of(enriched, "persona") == [("Passive",)] * 200
+    times = [float(line) for line in (tmp_path / "times").read_text().split()]
+    assert len(times) <= 205 and all(times[call + 1] - times[call] >= 0.1 * 2**call for call in range(3))
+
+
+def test_the_call_journal_keeps_each_cause_and_the_clients_own_words(spark, scripted_model, call_folder, tmp_path):
+    policy = CallPolicy(retry_wait=0.1, rate_limit_wait=1, workers=1)
+    batch = records(spark, ["crash throttle mistyped"] * 2)
+    calls = journal_calls(batch, scripted_model, str(tmp_path / "run"), BARE_PROMPT, policy)
+    attempts = [
+        (1, None, None, "timeout", "the model did not answer: TimeoutError: no route", False, 1),
+        (2, None, 429, "rate_limited", "no usable reply, HTTP status 429: Throttled: slow down", False, 2),
+        (3, None, 200, "unstorable", "skills is not a list of strings", True, 0),
+    ]
+    assert tuples_of(calls) == [(record, *attempt) for record in (0, 1) for attempt in attempts]
+    assert spark.read.parquet(str(tmp_path / "run/results")).count() == 2 and len(calls_in(call_folder)) == 3
+
+
+def test_the_live_query_refuses_to_run_without_a_hosted_model(spark, awkward_dir):
+    with pytest.raises(ModelUnavailable, match="model.url"):
+        enrich_with_live_model(spark, awkward_dir)
+
+
 def test_a_restart_asks_only_about_bios_missing_from_the_journal(spark, scripted_model, call_folder, tmp_path):
     enricher, journal = Enricher(scripted_model, BARE_PROMPT, QUICK), str(tmp_path / "journal")
     enricher.enrich(records(spark, ["prose good", "good dropped"]), journal)
@@ -168,13 +207,14 @@ def test_the_keyword_model_tells_offering_from_asking(spark):
     ]
 
 
-def test_prompts_come_from_files_tables_or_the_default(spark, tmp_path, caplog):
+def test_prompts_come_from_files_or_tables_and_are_never_swapped(spark, tmp_path):
     (tmp_path / "prompt.json").write_text('{"system_context": "é", "enrichment_prompt": "{{{bio}}}"}', "utf-8")
-    assert prompt_from_file(spark, str(tmp_path / "prompt.json")) == Prompt("v1.0", "é", "{{{bio}}}")
+    assert prompt_from_file(spark, str(tmp_path / "prompt.json")) == Prompt("prompt.json", "é", "{{{bio}}}")
     configs = frame(spark, PROMPT_CONFIGS, [("a", None, "{bio}"), ("draft", "", "{name}")])
     assert prompt_from_table(configs, "a") == Prompt("a", None, "{bio}")
-    assert prompt_from_table(configs, "draft") == DEFAULT_PROMPT
-    assert "draft" in caplog.text
+    for version in ("draft", "absent"):
+        with pytest.raises(LookupError, match=version):
+            prompt_from_table(configs, version)
     with pytest.raises(ValueError):
         Prompt("draft", None, "{name}")
 
