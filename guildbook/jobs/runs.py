@@ -1,8 +1,8 @@
 """Enrichment runs: load new uploads, give doubtful members another go, finish runs that stopped.
 
 A run commits twice. The first commit only opens it in the ledger; the second holds all its rows and
-closes it. Started again after a stop, it takes up its ledger row, its run time and the replies that it
-has already paid for.
+closes it. Started again or resumed after a stop, it takes up its ledger row, its run time and the replies
+that it has already paid for.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,18 +18,21 @@ from pyspark.sql import functions as F
 
 from guildbook import vocabulary
 from guildbook.functions.dates import resolve_now
-from guildbook.jobs.ingest import ingest_csv
+from guildbook.jobs.ingest import ingest_csv, saved_records
+from guildbook.jobs.submissions import UPLOAD_RUNS
 from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, reply_journal, with_member_ids
 from guildbook.operators import audits, merges, search, statistics
 from guildbook.operators.enrichment import Enricher
+from guildbook.operators.joins import union_all
 from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
+from guildbook.sources.uploads import CSV_NAMES
 
 logger = logging.getLogger(__name__)
 
-_OPEN_RUN = "open_run"
+_OPEN_RUNS = "open_runs"
 
 
 @dataclass(frozen=True)
@@ -46,48 +49,87 @@ class RunReport:
         return statistics.run_summary(self.store, self.enriched, self.failed)
 
 
+@dataclass(frozen=True)
+class _Task:
+    """What a run is for: the clean records saved in the store's folder ``load``, or the members below ``threshold``."""
+
+    purpose: str
+    load: str | None = None
+    done_mark: str | None = None
+    threshold: float | None = None
+
+
 @dataclass(frozen=True)
 class _OpenRun:
-    """A run that the ledger shows as in progress."""
+    """A run that the ledger shows as in progress. The store's marks hold all that is needed to finish it."""
 
     run_id: int
+    task: _Task
     update: Update
 
     @classmethod
-    def start(cls, store: Store, purpose: str, enricher: Enricher, now: datetime) -> _OpenRun:
+    def start(cls, store: Store, task: _Task, enricher: Enricher, now: datetime) -> _OpenRun:
         """Open a run, or take up the newest one if it had the same purpose, model and prompt and is still open."""
         enricher.model.check()
-        identity = [purpose, enricher.model.name, enricher.prompt.version]
         last_id, last_status = store.runs.selectExpr("coalesce(max(run_id), 0)", "max_by(status, run_id)").first()
-        mark = store.marks.get(_OPEN_RUN)
-        if mark and (mark["identity"], mark["run_id"], last_status) == (identity, last_id, vocabulary.IN_PROGRESS):
+        marks, asked = store.marks.get(_OPEN_RUNS, {}), [enricher.model.name, enricher.prompt.version]
+        last = marks.get(str(last_id)) if last_status == vocabulary.IN_PROGRESS else None
+        if last and (last["task"]["purpose"], last["asked"]) == (task.purpose, asked):
             logger.info("Taking up run %d, which stopped", last_id)
-            return cls(last_id, Update(store, datetime.fromisoformat(mark["started_at"])))
+            return cls(last_id, task, Update(store, datetime.fromisoformat(last["started_at"])))
 
         run_id = last_id + 1
-        opened = merges.opened_runs(_run_id_row(store.spark, run_id), enricher.model.name, enricher.prompt.version, now)
-        mark = {"identity": identity, "run_id": run_id, "started_at": now.isoformat()}
-        store = store.commit(Changes(append={tables.ENRICHMENT_RUNS: opened}, marks={_OPEN_RUN: mark}))
-        return cls(run_id, Update(store, now))
-
-    @property
-    def journal(self) -> str:
-        """Where the model's replies are kept."""
-        return reply_journal(self.update.store, f"run-{self.run_id}")
-
-    def finish(
-        self, enriched: DataFrame, stages: Sequence[str], also: Changes = Changes(), done_mark: str | None = None
-    ) -> RunReport:
-        """Commit the records' personas, skills and log rows together with the closed ledger row."""
+        opened = merges.opened_runs(_run_id_row(store.spark, run_id), *asked, now)
+        marks = marks | {str(run_id): {"task": asdict(task), "asked": asked, "started_at": now.isoformat()}}
+        store = store.commit(Changes(append={tables.ENRICHMENT_RUNS: opened}, marks={_OPEN_RUNS: marks}))
+        return cls(run_id, task, Update(store, now))
+
+    @classmethod
+    def reopen(cls, store: Store, run_id: int, enricher: Enricher) -> _OpenRun:
+        """A stopped run as it was opened. Raises ``ValueError`` unless ``enricher`` has its model and prompt."""
+        mark = store.marks[_OPEN_RUNS][str(run_id)]
+        if mark["asked"] != [enricher.model.name, enricher.prompt.version]:
+            raise ValueError("Run {} must be finished with model {} and prompt {}".format(run_id, *mark["asked"]))
+        return cls(run_id, _Task(**mark["task"]), Update(store, datetime.fromisoformat(mark["started_at"])))
+
+    def finish(self, enricher: Enricher) -> tuple[RunReport, DataFrame]:
+        """Do the task, and commit its rows together with the closed ledger row. Also returns the enriched records."""
         store = self.update.store
+        journal = reply_journal(store, f"run-{self.run_id}")
+        enriched, stages, members = (self._load if self.task.load else self._review)(enricher, journal)
+        enriched = in_record_order(enriched, self.run_id)
+
         counts = enriched.agg(*merges.outcome_tallies()).first().asDict()
         tallies = _run_id_row(store.spark, self.run_id).withColumns({name: F.lit(counts[name]) for name in counts})
         counts["run_id"] = self.run_id
-        marks = Changes(marks={_OPEN_RUN: None} | ({done_mark: counts} if done_mark else {}))
+        still_open = {key: mark for key, mark in store.marks[_OPEN_RUNS].items() if key != str(self.run_id)}
+        marks = Changes(marks={_OPEN_RUNS: still_open} | ({self.task.done_mark: counts} if self.task.done_mark else {}))
         changes = self.update.enrichments(enriched, self.run_id, stages) | self.update.ledger(tallies)
-        report = RunReport(store.commit(changes | also | marks), **counts)
+        report = RunReport(store.commit(changes | members | marks), **counts)
         logger.info("Run %d enriched %d records; %d failed", report.run_id, report.enriched, report.failed)
-        return report
+        return report, enriched
+
+    def _load(self, enricher: Enricher, journal: str) -> tuple[DataFrame, Sequence[str], Changes]:
+        store = self.update.store
+        records = saved_records(store.spark, f"{store.path}/{self.task.load}")
+        records = records.withColumn("record_id", F.struct("file_id", "row_index"))
+        enriched, (member_ids, member_changes) = side_by_side(
+            store.spark,
+            lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment"), journal),
+            lambda: self.update.members(merges.latest_per_name(records)),
+        )
+        return with_member_ids(enriched, records, member_ids), BOTH_STAGES, member_changes
+
+    def _review(self, enricher: Enricher, journal: str) -> tuple[DataFrame, Sequence[str], Changes]:
+        queue = search.doubtful_members(self.update.store, self.task.threshold).selectExpr(
+            "member_id AS record_id",
+            "member_id",
+            "member_name",
+            "bio_or_comment",
+            "persona_type AS old_persona",
+            "confidence_score AS old_confidence",
+        )
+        return enricher.enrich(stage(queue), journal), [vocabulary.ENRICHMENT], Changes()
 
 
 def _run_id_row(spark: SparkSession, run_id: int) -> DataFrame:
@@ -101,12 +143,14 @@ def enrich_uploads(
     enricher: Enricher,
     now: datetime | None = None,
     load_key: str | None = None,
+    names: str = CSV_NAMES,
 ) -> RunReport:
     """The main job: clean CSV uploads, upsert their members by name, enrich every bio and store the results.
 
     The store is created if need be, and rejects are kept under its ``loads`` folder. No table changes
     if the input is absent, no row is valid or the model cannot be set up. The same files loaded again
     make a new run, unless they come with a ``load_key`` that a completed run has already used.
+    ``names`` picks the files of a folder, as in ``read_uploads``.
     """
     now = resolve_now(now)
     store = Store.open(spark, store_path, missing_ok=True)
@@ -114,20 +158,12 @@ def enrich_uploads(
     if done_mark in store.marks:
         return RunReport(store, **store.marks[done_mark])
 
-    loaded = ingest_csv(spark, input_path, f"{store.path}/loads/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}", now)
-    if not loaded.accepted:
+    load = f"loads/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    if not ingest_csv(spark, input_path, f"{store.path}/{load}", now, names).accepted:
         logger.warning("%s holds no valid record; the store is unchanged", input_path)
         return RunReport(store)
-
-    records = loaded.records.withColumn("record_id", F.struct("file_id", "row_index"))
-    run = _OpenRun.start(store, f"load {input_path}", enricher, now)
-    enriched, (member_ids, member_changes) = side_by_side(
-        spark,
-        lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment"), run.journal),
-        lambda: run.update.members(merges.latest_per_name(records)),
-    )
-    enriched = in_record_order(with_member_ids(enriched, records, member_ids), run.run_id)
-    return run.finish(enriched, BOTH_STAGES, member_changes, done_mark)
+    report, _ = _OpenRun.start(store, _Task(f"load {input_path}", load, done_mark), enricher, now).finish(enricher)
+    return report
 
 
 def reenrich_doubtful(
@@ -137,17 +173,8 @@ def reenrich_doubtful(
 
     The new answer becomes current even if it is less confident. Only an unstorable one leaves the old.
     """
-    queue = search.doubtful_members(store, threshold).selectExpr(
-        "member_id AS record_id",
-        "member_id",
-        "member_name",
-        "bio_or_comment",
-        "persona_type AS old_persona",
-        "confidence_score AS old_confidence",
-    )
-    run = _OpenRun.start(store, f"below {threshold}", enricher, resolve_now(now))
-    enriched = in_record_order(enricher.enrich(stage(queue), run.journal), run.run_id)
-    run.finish(enriched, [vocabulary.ENRICHMENT])
+    task = _Task(f"below {threshold}", threshold=threshold)
+    _, enriched = _OpenRun.start(store, task, enricher, resolve_now(now)).finish(enricher)
     return enriched.selectExpr(
         "member_id",
         "old_persona",
@@ -159,15 +186,37 @@ def reenrich_doubtful(
 
 
 def resume_stopped_runs(store: Store, enricher: Enricher, now: datetime | None = None) -> DataFrame:
-    """Enrich the members whom stopped runs loaded but never reached, and close every run in progress.
+    """Finish the runs that are in progress, each under its own version. Returns one row per member enriched.
 
-    The results are stored under the stopped run's own version. Returns one row per member enriched.
+    A run that this library opened is finished from its saved records and replies, as if it had never stopped; that
+    needs the same model and prompt. Of an imported run only the audit log is left, so the members whom it loaded but
+    never reached are enriched. The runs of ``record_upload_runs`` are left for that job to finish.
     """
     enricher.model.check()
+    marked = [int(run_id) for run_id in store.marks.get(_OPEN_RUNS, {})]
+    results = []
+    for (run_id,) in sorted(_stopped_runs(store).where(F.col("run_id").isin(marked)).collect()):
+        report, enriched = _OpenRun.reopen(store, run_id, enricher).finish(enricher)
+        store, results = report.store, [*results, enriched]
+    results.append(_resume_from_log(store, enricher, now))
+
+    shown = "enrichment_version AS run_id, record_no, outcome, persona AS persona_type, confidence_score"
+    every = union_all(rows.selectExpr("member_id", f"struct({shown}) AS result") for rows in results)
+    latest = every.groupBy("member_id").agg(F.max("result").alias("result"))
+    return latest.select("member_id", "result.*").drop("record_no")
+
+
+def _stopped_runs(store: Store) -> DataFrame:
+    stopped = store.runs.where(F.col("status") == vocabulary.IN_PROGRESS).select("run_id")
+    return stopped.join(store.read(UPLOAD_RUNS), "run_id", "left_anti")
+
+
+def _resume_from_log(store: Store, enricher: Enricher, now: datetime | None) -> DataFrame:
+    """Enrich the members whom the log shows as loaded but not reached, and close the stopped runs."""
     pending = audits.unreached_members(store).selectExpr("*", "member_id AS record_id")
     journal = reply_journal(store, f"resume-{store.version}")
     enriched = in_record_order(enricher.enrich(stage(pending), journal), F.col("run_id"))
-    stopped = store.runs.where(F.col("status") == vocabulary.IN_PROGRESS).select("run_id")
+    stopped = _stopped_runs(store)
     first_stopped = stopped.agg(F.min("run_id")).first()[0]
     if first_stopped is not None:
         update = Update(store, resolve_now(now))
@@ -177,7 +226,7 @@ def resume_stopped_runs(store: Store, enricher: Enricher, now: datetime | None =
             lambda: update.ledger(_final_tallies(store, stopped, enriched)),
         )
         store.commit(rows | ledger)
-    return enriched.selectExpr("member_id", "run_id", "outcome", "persona AS persona_type", "confidence_score")
+    return enriched
 
 
 def _final_tallies(store: Store, stopped: DataFrame, resumed: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from guildbook.operators.enrichment import Enricher
 from guildbook.operators.ordering import with_position
 from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
 
 UPLOAD_RUNS = tables.Table("upload_runs", {"run_id": "bigint", "upload_id": "bigint"})
@@ -27,7 +28,7 @@ _LOGGED_RECORDS = tables.Table(
 
 def load_members(store: Store, records: DataFrame, now: datetime | None = None) -> Store:
     """Upsert the members by name without enriching them; the last record of a name wins."""
-    _, changes = Update(store, resolve_now(now)).members(merges.latest_per_name(records))
+    _, changes = Update(store, resolve_now(now)).members(stage(merges.latest_per_name(records)))
     return store.commit(changes)
 
 
@@ -41,7 +42,7 @@ def add_skills(store: Store, skills: DataFrame, now: datetime | None = None) ->
 def extend_dictionary(store: Store, records: DataFrame, enricher: Enricher, now: datetime | None = None) -> Store:
     """Add the skill names that enrichment finds for the first time."""
     enricher.model.check()
-    enriched = enricher.enrich(records.select("record_id", "bio_or_comment"))
+    enriched = enricher.enrich(stage(records.select("record_id", "bio_or_comment")))
     return add_skills(store, merges.skill_mentions(enriched), now)
 
 
@@ -82,13 +83,13 @@ def record_upload_runs(store: Store, records: DataFrame, enricher: Enricher, now
     ``UPLOAD_RUNS`` says which run is which upload's, so a restart opens no second run for an upload.
     """
     enricher.model.check()
-    now = resolve_now(now)
+    now, records = resolve_now(now), stage(records.select("record_id", "upload_id", "bio_or_comment"))
     uploads = records.select("upload_id").distinct().join(store.read(UPLOAD_RUNS), "upload_id", "left_anti")
     numbered = with_position(uploads, ["upload_id"], "run_id", Update(store, now).next_run_id)
     opened = merges.opened_runs(numbered, enricher.model.name, enricher.prompt.version, now)
     store = store.commit(Changes(append={tables.ENRICHMENT_RUNS: opened, UPLOAD_RUNS: numbered}))
 
-    enriched = enricher.enrich(records.select("record_id", "upload_id", "bio_or_comment"))
+    enriched = enricher.enrich(records)
     tallies = enriched.groupBy("upload_id").agg(*merges.outcome_tallies()).join(store.read(UPLOAD_RUNS), "upload_id")
     return store.commit(Update(store, now).ledger(tallies))
 
@@ -96,6 +97,7 @@ def record_upload_runs(store: Store, records: DataFrame, enricher: Enricher, now
 def _enrich_members(update: Update, records: DataFrame, enricher: Enricher) -> tuple[DataFrame, Changes]:
     """The enriched records under the next version, and the upsert that gives them their member ids."""
     enricher.model.check()
+    records = stage(records)
     enriched, (member_ids, changes) = side_by_side(
         records.sparkSession,
         lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment")),

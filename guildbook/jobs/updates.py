@@ -77,12 +77,14 @@ class Update:
     def members(self, latest: DataFrame) -> tuple[DataFrame, Changes]:
         """Upsert the result of ``merges.latest_per_name``; also returns the names and ids that it touches.
 
-        Those are written down, so that a small batch is seen to be small and the stored rows are not shuffled.
+        Only the parts that hold those ids are rewritten. The ids are written down, so that a small batch is seen
+        to be small and the stored rows are not shuffled for the join.
         """
-        touched = merges.upserted_members(self.store.members, latest, self.highest.member_id, self.now)
-        ids = stage(touched.select("member_name", "member_id"))
-        untouched = self.store.members.join(ids, "member_id", "left_anti")
-        return ids, Changes(replace={tables.MEMBERS: untouched.unionByName(touched)})
+        ids = stage(merges.member_ids(self.store.members, latest, self.highest.member_id, self.now))
+        touched = tables.MEMBERS.conform(latest.join(ids, "member_name").withColumn("updated_at", F.lit(self.now)))
+        parts = tables.MEMBERS.parts_of(ids)
+        untouched = self.store.read(tables.MEMBERS, parts).join(ids, "member_id", "left_anti")
+        return ids.drop("created_at"), Changes(revise={tables.MEMBERS: (parts, untouched.unionByName(touched))})
 
     def skills(self, mentions: DataFrame) -> tuple[DataFrame, Changes]:
         """Add the mentioned skill names that the dictionary lacks; also returns the extended dictionary."""
@@ -92,26 +94,30 @@ class Update:
     def links(self, enriched: DataFrame, lowest_version: int) -> Changes:
         """Add the records' skill links and any new skills.
 
-        The links of a new version are appended. The table is rewritten only if stored links may
-        share a version with the records, of which ``lowest_version`` is the lowest.
+        Links are appended. Stored ones can have the same key only if ``lowest_version``, the records' lowest, is
+        not new; then just the parts in which that happens are rewritten.
         """
         dictionary, new_skills = self.skills(merges.skill_mentions(enriched))
-        links = merges.skill_links(enriched, dictionary, self.now)
-        if lowest_version > self.highest.enrichment_version:
-            return new_skills | Changes(append={tables.MEMBER_SKILLS: links})
-        merged = replace_by_key(self.store.links, stage(links), merges.LINK_KEY)
-        return new_skills | Changes(replace={tables.MEMBER_SKILLS: merged})
+        table, links = tables.MEMBER_SKILLS, merges.skill_links(enriched, dictionary, self.now)
+        if lowest_version <= self.highest.enrichment_version:
+            links = stage(links)
+            nearby = self.store.read(table, table.parts_of(links)).where(F.col("enrichment_version") >= lowest_version)
+            if parts := table.parts_of(nearby.join(links, merges.LINK_KEY, "left_semi")):
+                merged = replace_by_key(self.store.read(table, parts), links, merges.LINK_KEY)
+                return new_skills | Changes(revise={table: (parts, merged)})
+        return new_skills | Changes(append={table: links})
 
     def personas(self, enriched: DataFrame, persona_id: Column | None = None) -> Changes:
-        """Add the records' classifications and move the current flags. Superseded history is not rewritten.
+        """Add the records' classifications and move the current flags, rewriting only their members' live parts.
 
         Unless ``persona_id`` says otherwise, the new ids go on from the stored ones in record order.
         """
         if persona_id is None:
             persona_id = F.col("record_no") + self.highest.persona_id
         added = merges.classifications(enriched, persona_id, self.now)
-        history = merges.extend_history(self.store.read(tables.MEMBER_PERSONAS, [tables.LIVE]), added)
-        return Changes(revise={tables.MEMBER_PERSONAS: ([tables.LIVE], history)})
+        parts = tables.MEMBER_PERSONAS.parts_of(added.withColumn("is_current", F.lit(True)))
+        history = merges.extend_history(self.store.read(tables.MEMBER_PERSONAS, parts), added)
+        return Changes(revise={tables.MEMBER_PERSONAS: (parts, history)})
 
     def log(self, enriched: DataFrame, stages: Sequence[str] = BOTH_STAGES) -> Changes:
         """Add one audit row per record and stage."""

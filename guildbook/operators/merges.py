@@ -16,7 +16,7 @@ from guildbook.functions.text import normalize_skills
 from guildbook.operators.joins import lookup, prefiltered
 from guildbook.operators.ordering import with_position
 from guildbook.sources.scratch import stage
-from guildbook.sources.tables import MEMBERS, SKILLS
+from guildbook.sources.tables import SKILLS
 
 LINK_KEY = ["member_id", "skill_id", "enrichment_version"]
 
@@ -75,21 +75,19 @@ def preview_upsert(members: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def upserted_members(members: DataFrame, latest: DataFrame, highest_id: int, now: datetime) -> DataFrame:
-    """The member rows that the result of ``latest_per_name`` inserts or overwrites.
+def member_ids(members: DataFrame, latest: DataFrame, highest_id: int, now: datetime) -> DataFrame:
+    """The ``member_id`` and ``created_at`` of each ``member_name`` in the result of ``latest_per_name``.
 
-    A known name keeps its id and ``created_at``. New names get ids above ``highest_id`` in the order
-    in which they first appear.
+    A known name keeps both. New names get ids above ``highest_id`` in the order in which they first appear.
     """
-    known = by_name(prefiltered(members, latest, "member_name"), "created_at")
-    matched = latest.join(known, "member_name", "left")
+    names = latest.select("member_name", "first_record_id")
+    matched = names.join(by_name(prefiltered(members, names, "member_name"), "created_at"), "member_name", "left")
     numbered = with_position(matched, [F.asc_nulls_first("member_id"), "first_record_id"], "new_id", highest_id + 1)
-    stamped = {
-        "member_id": F.coalesce("member_id", "new_id"),
-        "created_at": F.coalesce("created_at", F.lit(now)),
-        "updated_at": F.lit(now),
-    }
-    return MEMBERS.conform(numbered.withColumns(stamped))
+    return numbered.select(
+        "member_name",
+        F.coalesce("member_id", "new_id").alias("member_id"),
+        F.coalesce("created_at", F.lit(now)).alias("created_at"),
+    )
 
 
 def skill_mentions(enriched: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def stream_upsert_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members kept up to date from arriving profiles, each with the record that last changed it."""
     job = partial(intake.upsert_members, now=NOW)
     store = _caught_up(spark, data_dir, tables.RAW_PROFILES, job, working_copy(spark, data_dir).path)
-    return store.members.drop("created_at", "updated_at").join(store.read(intake.LAST_RECORDS), "member_name", "left")
+    last_records = store.read(intake.LAST_RECORDS).drop("member_id")
+    return store.members.drop("created_at", "updated_at").join(last_records, "member_name", "left")
 
 
 def stream_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

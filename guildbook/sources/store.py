@@ -98,7 +98,7 @@ class Store:
     @property
     def flagged_personas(self) -> DataFrame:
         """The persona rows flagged as current, read without opening the superseded history."""
-        return self.read(tables.MEMBER_PERSONAS, [tables.LIVE]).where("is_current")
+        return self.read(tables.MEMBER_PERSONAS, tables.LIVE_PARTS).where("is_current")
 
     @property
     def runs(self) -> DataFrame:
@@ -136,7 +136,7 @@ class Store:
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        paths = [self._locate(folder) for folder in folders]
+        paths = [filesystem.literal(self._locate(folder)) for folder in folders]
         if table.format == "json":
             return read_json(self.spark, paths, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
@@ -145,7 +145,8 @@ class Store:
         folder = f"./{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
         path, rows = self._locate(folder), table.conform(rows)
         if table.part:
-            rows.withColumn("part", F.expr(table.part)).write.partitionBy("part").parquet(path)
+            parted = rows.withColumn("part", F.expr(table.part)).hint("rebalance", "part")
+            parted.write.parquet(path, partitionBy="part")
             return [f"{folder}/{name}" for name in filesystem.names_in(self.spark, path) if name.startswith("part=")]
         if table.format == "json":
             write_json(rows, path)

@@ -4,6 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Ranges of ids take turns over this many parts, which bounds the folders of a table however sparse its ids are.
+MOST_PARTS = 1024
+MEMBERS_PER_PART = 1 << 20
+VERSIONS_PER_PART = 1 << 14
+MEMBER_RANGE = f"pmod(member_id DIV {MEMBERS_PER_PART}, {MOST_PARTS})"
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -34,6 +40,10 @@ class Table:
         """Exactly the table's columns of ``rows``, in its order and types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
 
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts in which rows like these lie. They need only the columns that ``part`` uses."""
+        return {part for (part,) in rows.selectExpr(f"CAST({self.part} AS string)").distinct().collect()}
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table with no rows."""
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
@@ -119,6 +129,7 @@ MEMBERS = Table(
         "created_at": "timestamp",
         "updated_at": "timestamp",
     },
+    part=MEMBER_RANGE,
 )
 SKILLS = Table(
     "skills",
@@ -133,9 +144,10 @@ MEMBER_SKILLS = Table(
         "confidence": "double",
         "created_at": "timestamp",
     },
+    part=f"pmod(enrichment_version DIV {VERSIONS_PER_PART}, {MOST_PARTS})",
 )
-# The part of the persona history that can still change: all rows that have not been superseded.
-LIVE = "live"
+# The parts of the persona history that can still change: all rows that have not been superseded.
+LIVE_PARTS = frozenset(f"live-{number}" for number in range(MOST_PARTS))
 MEMBER_PERSONAS = Table(
     "member_personas",
     {
@@ -148,7 +160,7 @@ MEMBER_PERSONAS = Table(
         "is_current": "boolean",
         "created_at": "timestamp",
     },
-    part=f"if(is_current IS FALSE, 'superseded', '{LIVE}')",
+    part=f"if(is_current IS FALSE, 'superseded', 'live-' || {MEMBER_RANGE})",
 )
 ENRICHMENT_RUNS = Table(
     "enrichment_runs",

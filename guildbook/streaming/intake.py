@@ -22,7 +22,11 @@ from guildbook.streaming.sink import into_store, stream_mark
 
 RECEIVED_FILES = Table("received_files", {"file_id": "bigint", "file_name": "string", "readable": "boolean"})
 REJECTED_PROFILES = Table("rejected_profiles", tables.RAW_PROFILES.columns | {"error": "string"}, "json")
-LAST_RECORDS = Table("last_records", {"member_name": "string", "last_record_id": "bigint"})
+LAST_RECORDS = Table(
+    "last_records",
+    {"member_id": "bigint", "member_name": "string", "last_record_id": "bigint"},
+    part=tables.MEMBER_RANGE,
+)
 
 
 def ingest_uploads(uploads: DataFrame, store_path: str, now: datetime | None = None) -> DataStreamWriter:
@@ -114,12 +118,14 @@ def _quarantine(profiles: DataFrame) -> Changes:
 
 def _merge_members(update: Update, records: DataFrame) -> tuple[DataFrame, Changes]:
     """Upsert the names whose record is their newest so far. Also returns the ids of all the batch's names."""
-    seen = update.store.read(LAST_RECORDS)
-    latest = stage(merges.latest_per_name(records).join(seen, "member_name", "left"))
-    newer = latest.where("last_record_id IS NULL OR record_id > last_record_id")
+    latest = stage(merges.latest_per_name(records))
+    seen = prefiltered(update.store.read(LAST_RECORDS), latest, "member_name")
+    compared = stage(latest.join(seen, "member_name", "left"))
+    newer = compared.where("last_record_id IS NULL OR record_id > last_record_id").select(*latest.columns)
     touched, changes = update.members(newer)
-    late = latest.where("record_id <= last_record_id")
-    known = merges.by_name(prefiltered(update.store.members, late, "member_name"))
-    passed_over = known.join(late, "member_name", "left_semi")
-    now_seen = replace_by_key(seen, newer.selectExpr("member_name", "record_id AS last_record_id"), ["member_name"])
-    return touched.unionByName(passed_over), changes | Changes(replace={LAST_RECORDS: now_seen})
+    passed_over = compared.where("record_id <= last_record_id").select("member_name", "member_id")
+
+    parts, _ = changes.revise[tables.MEMBERS]
+    last_records = touched.join(newer.selectExpr("member_name", "record_id AS last_record_id"), "member_name")
+    now_seen = replace_by_key(update.store.read(LAST_RECORDS, parts), last_records, ["member_id"])
+    return touched.unionByName(passed_over), changes | Changes(revise={LAST_RECORDS: (parts, now_seen)})

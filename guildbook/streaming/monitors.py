@@ -10,14 +10,29 @@ from guildbook import vocabulary
 from guildbook.functions.dates import utc_day
 from guildbook.models import CallPolicy
 from guildbook.operators.audits import is_logged
+from guildbook.operators.joins import lookup
 from guildbook.operators.ordering import as_of_join
 from guildbook.operators.statistics import is_doubtful
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
-from guildbook.sources.tables import Table
+from guildbook.sources.tables import MEMBER_RANGE, Table
 from guildbook.streaming.sink import into_store
 
 _MICROSECOND = timedelta(microseconds=1)
-_PERIOD_MICROS = timedelta(days=30) // _MICROSECOND
+_DAY_MICROS = timedelta(days=1) // _MICROSECOND
+_WEEK_MICROS = 7 * _DAY_MICROS
+
+
+def _period(micros: str, length: int) -> str:
+    """SQL for the number of the period of this length in which a time lies."""
+    return f"({micros} - pmod({micros}, {length})) DIV {length}"
+
+
+def _periods_around(times: DataFrame, micros: str, before: int, after: int, length: int) -> set[str]:
+    """The periods that reach to within so many microseconds of any of the times."""
+    periods = f"sequence({_period(f'{micros} - {before}', length)}, {_period(f'{micros} + {after}', length)})"
+    return {str(period) for (period,) in times.selectExpr(f"explode({periods})").distinct().collect()}
+
 
 DAILY_ERROR_RATES = Table(
     "daily_error_rates",
@@ -38,14 +53,17 @@ REVIEW_QUEUE = Table(
         "confidence_score": "double",
         "times_low": "bigint",
     },
+    part=MEMBER_RANGE,
 )
 _LOG_ENTRY = {"log_id": "bigint", "member_id": "bigint", "logged_micros": "bigint"}
+_WEEK_LOGGED = _period("logged_micros", _WEEK_MICROS)
 ENRICHMENT_LAG = Table(
-    "enrichment_lag",
-    _LOG_ENTRY | {"enrichment_status": "string", "lag_micros": "bigint"},
-    part=f"(logged_micros - pmod(logged_micros, {_PERIOD_MICROS})) DIV {_PERIOD_MICROS}",
+    "enrichment_lag", _LOG_ENTRY | {"enrichment_status": "string", "lag_micros": "bigint"}, part=_WEEK_LOGGED
 )
-ENRICHMENTS_SEEN = Table("enrichments_seen", _LOG_ENTRY | {"status": "string"})
+ENRICHMENTS_SEEN = Table("enrichments_seen", _LOG_ENTRY | {"status": "string"}, part=_WEEK_LOGGED)
+# A burst lies in the part of its day. The few that last over midnight share a part.
+_OVERNIGHT = "overnight"
+_FIRST_DAY, _LAST_DAY = (_period(f"unix_micros({time})", _DAY_MICROS) for time in ("started_at", "ended_at"))
 RATE_LIMIT_BURSTS = Table(
     "rate_limit_bursts",
     {
@@ -55,6 +73,7 @@ RATE_LIMIT_BURSTS = Table(
         "calls": "bigint",
         "last_attempts": "bigint",
     },
+    part=f"IF({_FIRST_DAY} = {_LAST_DAY}, string({_FIRST_DAY}), '{_OVERNIGHT}')",
 )
 
 
@@ -84,8 +103,9 @@ def review_queue(
     )
 
     def apply_batch(store: Store, changed: DataFrame) -> Changes:
-        unchanged = store.read(REVIEW_QUEUE).join(changed, "member_id", "left_anti")
-        return Changes(replace={REVIEW_QUEUE: unchanged.unionByName(changed.where(is_doubtful(threshold)))})
+        parts = REVIEW_QUEUE.parts_of(changed)
+        unchanged = store.read(REVIEW_QUEUE, parts).join(changed, "member_id", "left_anti")
+        return Changes(revise={REVIEW_QUEUE: (parts, unchanged.unionByName(changed.where(is_doubtful(threshold))))})
 
     return into_store(members, store_path, "review_queue", apply_batch, "update")
 
@@ -93,8 +113,8 @@ def review_queue(
 def enrichment_lag(log: DataFrame, store_path: str, within: timedelta = timedelta(hours=1)) -> DataStreamWriter:
     """Keep in ``ENRICHMENT_LAG`` every loaded record with the member's next enrichment, if that came soon enough.
 
-    Either row may arrive first. A batch matches again only the records in the stretch of time that it
-    touches, and rewrites only the periods of the table that they lie in.
+    Either row may arrive first. A batch reads and rewrites only the weeks that its own rows lie in, and matches
+    again only the records of members for whom it brings an enrichment.
     """
     reach = within // _MICROSECOND
     is_load = is_logged(vocabulary.INGESTION, vocabulary.SUCCESS)
@@ -103,21 +123,21 @@ def enrichment_lag(log: DataFrame, store_path: str, within: timedelta = timedelt
     )
 
     def apply_batch(store: Store, batch: DataFrame) -> Changes:
-        earliest, latest = batch.agg(F.min("logged_micros"), F.max("logged_micros")).first()
-        if earliest is None:
-            return Changes()
-        periods = [str(period) for period in range((earliest - reach) // _PERIOD_MICROS, latest // _PERIOD_MICROS + 1)]
-        time, stored = F.col("logged_micros"), store.read(ENRICHMENT_LAG, periods)
-        reopened = time.between(earliest - reach, latest)
-        loads = stored.where(reopened).select(*_LOG_ENTRY).union(batch.where("is_load").select(*_LOG_ENTRY))
+        weeks = _periods_around(batch, "logged_micros", reach, 0, _WEEK_MICROS)
+        # A record at the end of a week can have its enrichment in the following ones.
+        weeks_seen = {str(int(week) + ahead) for week in weeks for ahead in range(reach // _WEEK_MICROS + 2)}
         arrived = ENRICHMENTS_SEEN.conform(batch.where("NOT is_load"))
-        nearby = store.read(ENRICHMENTS_SEEN).where(time.between(earliest - reach, latest + reach)).union(arrived)
-        lag = F.col("matched.logged_micros") - time
-        matched = as_of_join(loads, nearby, "logged_micros", tie="log_id", key="member_id", forward=True).select(
-            *_LOG_ENTRY, F.when(lag <= reach, F.col("matched.status")), F.when(lag <= reach, lag)
-        )
-        lags = stored.where(~reopened).union(matched)
-        return Changes(append={ENRICHMENTS_SEEN: arrived}, revise={ENRICHMENT_LAG: (periods, lags)})
+        members = stage(batch.groupBy("member_id").agg(F.bool_or(~F.col("is_load")).alias("reopens")))
+
+        stored = lookup(store.read(ENRICHMENT_LAG, weeks), members, "member_id", "left", spread_by="log_id")
+        seen = lookup(store.read(ENRICHMENTS_SEEN, weeks_seen), members, "member_id", "left_semi", spread_by="log_id")
+        loads = stored.where("reopens").select(*_LOG_ENTRY).union(batch.where("is_load").select(*_LOG_ENTRY))
+        enrichments = arrived.unionByName(seen)
+        matched = as_of_join(loads, enrichments, "logged_micros", tie="log_id", key="member_id", forward=True)
+        lag = F.col("matched.logged_micros") - F.col("logged_micros")
+        lags = matched.select(*_LOG_ENTRY, F.when(lag <= reach, F.col("matched.status")), F.when(lag <= reach, lag))
+        unchanged = ENRICHMENT_LAG.conform(stored.where("reopens IS NOT TRUE"))
+        return Changes(append={ENRICHMENTS_SEEN: arrived}, revise={ENRICHMENT_LAG: (weeks, unchanged.union(lags))})
 
     return into_store(entries, store_path, "enrichment_lag", apply_batch)
 
@@ -128,6 +148,7 @@ def rate_limit_bursts(
     """Keep in ``RATE_LIMIT_BURSTS`` each model's stretches of rate-limited calls at most ``gap`` apart.
 
     The state is the ids of the rate-limited calls, by which a copy is recognised however late it comes.
+    A batch reopens only the bursts of the days that its calls lie in or next to.
     """
     calls = (
         replies.where(F.col("http_status") == vocabulary.HTTP_RATE_LIMITED)
@@ -143,8 +164,10 @@ def rate_limit_bursts(
     )
 
     def apply_batch(store: Store, batch: DataFrame) -> Changes:
-        bursts = _merge_bursts(store.read(RATE_LIMIT_BURSTS).unionByName(batch), gap // _MICROSECOND)
-        return Changes(replace={RATE_LIMIT_BURSTS: bursts})
+        reach = gap // _MICROSECOND
+        days = _periods_around(batch, "unix_micros(started_at)", reach, reach, _DAY_MICROS) | {_OVERNIGHT}
+        bursts = _merge_bursts(store.read(RATE_LIMIT_BURSTS, days).unionByName(batch), reach)
+        return Changes(revise={RATE_LIMIT_BURSTS: (days, bursts)})
 
     return into_store(calls, store_path, "rate_limit_bursts", apply_batch)
 
@@ -152,8 +175,8 @@ def rate_limit_bursts(
 def _merge_bursts(bursts: DataFrame, gap_micros: int) -> DataFrame:
     """Join the bursts of a model that overlap or lie at most the gap apart.
 
-    Bursts that start within one gap-long slot of the clock belong together anyway and are added up
-    first. The window then sees one row per slot at most, however many calls there were.
+    Bursts that start within one gap-long slot of the clock belong together anyway and are added up first,
+    so a window sees at most one row per slot of the reopened days, however many calls there were.
     """
     totals = [
         F.min("started_at").alias("started_at"),

@@ -1,6 +1,7 @@
 """The writing jobs from end to end, including stops and restarts. Members and model replies are made up."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -16,7 +17,7 @@ from guildbook.operators.profiles import current_personas
 from guildbook.plans.setting import NO_WAITS, NOW, replay_enricher, submitted_records, working_copy
 from guildbook.sources import tables
 from guildbook.sources.store import Store
-from tests.support import at, frame, read_json_lines, stop_at_commit, tuples_of
+from tests.support import at, contents, frame, read_json_lines, stop_at_commit, tuples_of
 
 HEADER = "member_name,bio_or_comment,last_active_date\n"
 
@@ -44,10 +45,6 @@ def load(spark, tmp_path, enricher):
     return run
 
 
-def contents(store: Store) -> dict[str, list]:
-    return {table.name: tuples_of(store.read(table)) for table in tables.STORED_TABLES}
-
-
 def test_two_runs_keep_ids_and_build_history(load):
     later = at("2025-07-02")
     first = load("ann lee,first,2025-06-01\nBob,mistyped,\n")
@@ -66,8 +63,8 @@ def test_two_runs_keep_ids_and_build_history(load):
             (2, 1, "Mentor Material", 0.8, "", 2, True, later),
         ],
         "enrichment_runs": [
-            (1, NOW, "replay", "v1.0", 1, "completed", "Successfully enriched 1 records, 1 failures"),
-            (2, later, "replay", "v1.0", 1, "completed", "Successfully enriched 1 records, 0 failures"),
+            (1, NOW, "replay", "built-in", 1, "completed", "Successfully enriched 1 records, 1 failures"),
+            (2, later, "replay", "built-in", 1, "completed", "Successfully enriched 1 records, 0 failures"),
         ],
         "processing_log": [
             (1, 1, "Ann Lee", "ingestion", "success", None, NOW),
@@ -98,6 +95,35 @@ def test_a_stopped_run_shows_only_in_the_ledger_and_a_restart_finishes_it(spark,
     assert load(lines, load_key="july") == restarted
 
 
+def test_resuming_finishes_a_stopped_load_without_its_file_or_a_further_call(spark, load, enricher, tmp_path):
+    lines = "Ann,first,2025-06-01\nBob,unknown bio,\nann,second,\n"
+    unbroken = load(lines, store="undisturbed").store
+    with stop_at_commit(2):
+        load(lines, load_key="july")
+    (tmp_path / "members.csv").write_text(HEADER)
+    stopped = Store.open(spark, str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="model replay"):
+        runs.resume_stopped_runs(stopped, Enricher(KeywordModel()))
+
+    # A model that knows no reply: any call made again would end as an error.
+    silent = replace(enricher, model=ReplayModel(tables.MODEL_REPLIES.empty(spark)))
+    resumed = runs.resume_stopped_runs(stopped, silent, at("2025-08-01"))
+    assert tuples_of(resumed) == [(1, 1, "ok", "Mentor Material", 0.8), (2, 1, "call_failed", "Error", 0.0)]
+    assert contents(Store.open(spark, stopped.path)) == contents(unbroken)
+    assert load(lines, load_key="july").run_id == 1
+
+
+def test_resuming_finishes_a_stopped_reenrichment(spark, load, enricher):
+    store = load("Ann,first,\n").store
+    with stop_at_commit(2):
+        runs.reenrich_doubtful(store, enricher, threshold=1.0, now=NOW)
+    assert tuples_of(runs.resume_stopped_runs(Store.open(spark, store.path), enricher), "member_id", "run_id") == [
+        (1, 2)
+    ]
+    ledger = tuples_of(Store.open(spark, store.path).runs, "run_id", "status", "records_processed")
+    assert ledger == [(1, "completed", 1), (2, "completed", 1)]
+
+
 def test_no_table_is_made_without_a_valid_row_or_a_model(spark, load, tmp_path):
     report = load("Ann,N/A,\n")
     assert report.run_id is None
@@ -226,6 +252,9 @@ def test_upload_runs_are_in_progress_until_their_enrichment_is_done(spark, awkwa
     with stop_at_commit(2):
         submissions.record_upload_runs(given, *arguments)
     stopped = Store.open(spark, given.path)
+    other = stopped.copy_to(f"{stopped.path}-resumed")
+    runs.resume_stopped_runs(other, *arguments[1:])
+    assert Store.open(spark, other.path).runs.where("status = 'in_progress'").count() == 4
     restarted = submissions.record_upload_runs(stopped, *arguments)
     for store, status in ((stopped, "in_progress"), (restarted, "completed")):
         added = store.runs.exceptAll(given.runs)

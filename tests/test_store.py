@@ -68,10 +68,10 @@ def test_a_copy_changes_on_its_own(spark, store, tmp_path):
 def test_superseded_personas_are_neither_read_nor_rewritten(spark, store):
     def personas(*flags: tuple[int, bool | None]):
         rows = [(key, 1, "Passive", 0.5, None, 1, flag, at("2025-01-01")) for key, flag in flags]
-        return Changes(revise={tables.MEMBER_PERSONAS: ([tables.LIVE], frame(spark, tables.MEMBER_PERSONAS, rows))})
+        return Changes(revise={tables.MEMBER_PERSONAS: (tables.LIVE_PARTS, frame(spark, tables.MEMBER_PERSONAS, rows))})
 
     first = store.commit(personas((1, False), (2, True), (3, None)))
-    assert tuples_of(first.read(tables.MEMBER_PERSONAS, [tables.LIVE]), "persona_id") == [(2,), (3,)]
+    assert tuples_of(first.read(tables.MEMBER_PERSONAS, tables.LIVE_PARTS), "persona_id") == [(2,), (3,)]
     second = first.commit(personas((2, False), (3, False), (4, True)))
     assert tuples_of(second.personas, "persona_id", "is_current") == [(1, False), (2, False), (3, False), (4, True)]
     assert all("part=live" in file for file in second.flagged_personas.inputFiles())
