@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook import vocabulary
-from guildbook.jobs import exports, ingest, runs, upkeep
+from guildbook.jobs import exports, ingest, repairs, runs, upkeep
 from guildbook.models import DEFAULT_PROMPT, CallPolicy, KeywordModel, ModelUnavailable, ReplayModel, hosted_model
 from guildbook.models.base import LIVE_WAVE_SIZE
 from guildbook.models.prompt import prompt_from_file
@@ -157,6 +157,31 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.purge_inactive(Store.open(spark, args.store), args.before)
 
 
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set aside rows with dangling ids, and correct wrong current flags."""
+    return repairs.repair_store(Store.open(spark, args.store))
+
+
+def _merge_members(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold people who are stored under several spellings into one member, and list those."""
+    return repairs.merge_duplicate_members(Store.open(spark, args.store)).where("size(merged_ids) > 0")
+
+
+def _merge_skills(spark: SparkSession, args: Namespace) -> None:
+    """Fold misspelt skills into their most used spelling."""
+    repairs.consolidate_skills(Store.open(spark, args.store), tables.MODEL_REPLIES.empty(spark))
+
+
+def _roll_back(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Undo all runs of a prompt version."""
+    return repairs.roll_back_runs(spark, args.store, args.prompt_version)
+
+
+def _backfill_dates(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read the activity dates that earlier loads could not, by further formats."""
+    return repairs.backfill_activity_dates(spark, args.store, args.formats)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite each table as one sorted folder."""
     return statistics.table_sizes(upkeep.compact(Store.open(spark, args.store)))
@@ -242,6 +267,11 @@ def _parser() -> ArgumentParser:
     command(_export, "store")
     command(_audit, "store", "folder")
     command(_purge, "store").add_argument("--before", type=date.fromisoformat, required=True)
+    command(_repair, "store")
+    command(_merge_members, "store")
+    command(_merge_skills, "store")
+    command(_roll_back, "store", "prompt_version")
+    command(_backfill_dates, "store").add_argument("formats", nargs="+", help="such as %%m/%%d/%%Y, tried in order")
     command(_compact, "store")
     follow = command(_follow, "input", "store")
     follow.add_argument("--job", choices=_STREAMS, required=True)

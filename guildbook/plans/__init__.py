@@ -11,7 +11,7 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MODULES = ("intake", "enrichment", "writes", "search", "views", "reports", "skills", "learning", "streams")
+_MODULES = ("intake", "enrichment", "writes", "repairs", "search", "views", "reports", "skills", "learning", "streams")
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -36,3 +36,4 @@ ERROR = "error"
 # Statuses of the run ledger.
 IN_PROGRESS = "in_progress"
 COMPLETED = "completed"
+ROLLED_BACK = "rolled_back"

@@ -65,6 +65,7 @@ BROKEN_FILES = [
     '\ufeff" Member_Name ",BIO_OR_COMMENT,member_name\n\n'
     'Ann,5" nail\\,other\n""\n"B"ob,"a""b"\r\nCy,x,y,\nDi,a\rb\n \n',
 ]
+UNREAD_DATES = ["nan", "03/04/2025", " 12/25/24", "2023-02-29", " ", "dEc  5, 2024", "1.2.0000"]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
@@ -103,7 +104,7 @@ def _stored_tables(draw: random.Random) -> dict[str, list]:
     statuses = ["completed", "in_progress", "completed", "in_progress", None, "in_progress", "completed", "completed"]
     return {
         "members": [
-            (key, name, _bio(draw), day(), draw.choice(["nan", None]), _instant(draw), _instant(draw))
+            (key, name, _bio(draw), day(), draw.choice([UNREAD_DATES[key % 7], None]), _instant(draw), _instant(draw))
             for key, name in zip(member_ids, names)
         ],
         "skills": [
@@ -129,7 +130,7 @@ def _stored_tables(draw: random.Random) -> dict[str, list]:
                 key,
                 _instant(draw),
                 draw.choice(["m", None]),
-                draw.choice(["v1.0", None]),
+                draw.choice(["v1.0", None] if key % 4 else ["v2.0"] * 2),
                 draw.choice([0, None]),
                 status,
                 None,
