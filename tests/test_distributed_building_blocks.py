@@ -58,6 +58,15 @@ def test_positions_within_keys(rows, history):
     assert largest_share(numbered.where("position >= 0")) < 0.3
 
 
+def test_totals_run_on_over_slices(rows, history):
+    summed = ordering.with_totals_before(rows, "key", ["step"], steps="step")
+    assert tuples_of(summed) == [
+        (*row, sum(step for _, step, _ in group[:place]))
+        for group in by_key(history)
+        for place, row in enumerate(group)
+    ]
+
+
 def test_last_seen_carries_over_slices_without_a_value(rows, history):
     marked = rows.withColumn("mark", F.expr("if(label = 'b', step, NULL)"))
     expected = [
