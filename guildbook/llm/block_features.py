@@ -23,7 +23,9 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
         for block in siblings:
             chars_by_tag[block.tag] = chars_by_tag.get(block.tag, 0) + block.chars
             leaf_chars += 0 if block.children else block.chars
-        family = (len(siblings), parent.chars / total, _link_density(parent), leaf_chars / parent.chars, parent.controls)
+        family = (
+            len(siblings), parent.chars / total, _link_density(parent), leaf_chars / parent.chars, parent.controls
+        )
         for place, block in enumerate(siblings):
             rows[block.index] = (
                 *_own_features(block),
@@ -75,9 +77,9 @@ def _looks_peripheral(block: Block) -> bool:
 class _Outline:
     """Where each block stands relative to the page's landmarks.
 
-    A *fence* is a block that looks peripheral. It is *firm* unless it may be a mere wrapper of the article. The *core* is
-    the block whose children hold most plain text outside firm fences, the *headline* is the highest heading that does not
-    follow the core, and the *story* is the smallest block that holds both.
+    A *fence* is a block that looks peripheral. It is *firm* unless it may be a mere wrapper of the article. The
+    *core* is the block whose children hold most plain text outside firm fences, the *headline* is the highest heading
+    that does not follow the core, and the *story* is the smallest block that holds both.
     """
 
     def __init__(self, blocks: list[Block]):

@@ -10,7 +10,9 @@ from typing import NamedTuple
 LABEL = "data-main"
 
 # HTML's elements by how they show text: never, without ending a block, and not at all for want of content.
-SILENT = frozenset("script style template noscript title svg iframe object canvas video audio select textarea button".split())
+SILENT = frozenset(
+    "script style template noscript title svg iframe object canvas video audio select textarea button".split()
+)
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp "
     "small span strike strong sub sup time tt u var".split()
@@ -31,12 +33,19 @@ CLOSES = {
 # The parts of a page: the tags and ARIA roles that declare each, and the words that suggest it in a class or id.
 PARTS = {
     "main": ("article main", "article body content entry main post prose story text"),
-    "menu": ("nav menu navigation menubar", "breadcrumb crumb links menu nav navbar navigation pager pagination skip tags toc"),
+    "menu": (
+        "nav menu navigation menubar",
+        "breadcrumb crumb links menu nav navbar navigation pager pagination skip tags toc",
+    ),
     "header": ("header banner", "brand hdr header logo masthead topbar"),
     "footer": ("footer contentinfo", "colophon copyright foot footer ftr legal"),
-    "sidebar": ("aside complementary", "aside popular rail recommended related share side sidebar social trending widget"),
+    "sidebar": (
+        "aside complementary", "aside popular rail recommended related share side sidebar social trending widget"
+    ),
     "form": ("form search", "form login newsletter search signup subscribe"),
-    "notice": ("dialog alert alertdialog", "alert consent cookie disclaimer gdpr modal notice notification overlay popup"),
+    "notice": (
+        "dialog alert alertdialog", "alert consent cookie disclaimer gdpr modal notice notification overlay popup"
+    ),
     "advert": ("", "ad adsbygoogle adv advert advertisement advertising banner promo promotion sponsor sponsored"),
     "comments": ("", "comment discussion disqus feedback replies reply respond responses"),
 }
@@ -189,7 +198,8 @@ class _Reader(HTMLParser):
         block = Block(tag, parent, _DECLARED_BY.get(tag), labelled_main=parent.labelled_main)
         if attributes:
             block.declared = _DECLARED_BY.get(attributes.get("role"), block.declared)
-            block.suggested = _suggested_parts(" ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop")))
+            names = (attributes.get(name) or "" for name in ("class", "id", "itemprop"))
+            block.suggested = _suggested_parts(" ".join(names))
             block.hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
             block.labelled_main = attributes[LABEL] == "yes" if LABEL in attributes else parent.labelled_main
         return block

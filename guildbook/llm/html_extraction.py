@@ -1,8 +1,8 @@
 """The main text of web pages, by gradient-boosted trees over the blocks of the DOM.
 
 The trees give each block the log-odds that it holds main text. Taken one by one, those verdicts can contradict each
-other: a paragraph kept inside a sidebar that is dropped, or a container kept with nothing in it. So a page is decoded as
-a whole, choosing the likeliest set of blocks in which every block has its parent and every container a child.
+other: a paragraph kept inside a sidebar that is dropped, or a container kept with nothing in it. So a page is decoded
+as a whole, choosing the likeliest set of blocks in which every block has its parent and every container a child.
 Pages are independent of each other, so nothing is shuffled.
 """
 
@@ -53,7 +53,9 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def train_extractor(labelled: DataFrame, *, max_pages: int = 2000, practice_pages: int = PRACTICE_PAGES) -> BoostedTrees:
+def train_extractor(
+    labelled: DataFrame, *, max_pages: int = 2000, practice_pages: int = PRACTICE_PAGES
+) -> BoostedTrees:
     """Learn from at most ``max_pages`` labelled pages, chosen by a hash, and from some practice pages.
 
     In the column ``html``, ``data-main="yes"`` marks the elements that hold main text, and ``"no"`` exceptions in them.

@@ -87,11 +87,12 @@ def matches_in(text: Column, pattern: str) -> Column:
     """
     marked = F.regexp_replace(F.replace(text, F.lit(_MARK), F.lit(_STAND_IN)), pattern, f"{_MARK}$0")
     marks = F.array_compact(F.transform(code_points(marked), lambda character, at: F.when(character == _MARK, at)))
-    return F.zip_with(
-        F.transform(marks, lambda at, earlier: at - earlier),
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda start, value: F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value")),
-    )
+    starts = F.transform(marks, lambda at, earlier: at - earlier)
+
+    def span(start: Column, value: Column) -> Column:
+        return F.struct(start.alias("start"), (start + F.length(value)).alias("end"), value.alias("value"))
+
+    return F.zip_with(starts, F.regexp_extract_all(text, F.lit(pattern), 0), span)
 
 
 def code_points(text: Column) -> Column:

@@ -41,7 +41,7 @@ _CROWN_FAN_OUT = 16
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two documents link if their sets of ``shingle_words``-word shingles have a Jaccard index of ``threshold`` or more.
+    """Documents link if their sets of ``shingle_words``-word shingles have a Jaccard index of ``threshold`` or more.
 
     A subtree holds about ``subtree_sets`` sets or ``subtree_shingles`` shingles at most. That bounds the memory of a
     task and has no effect on the result.
@@ -152,7 +152,8 @@ def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     trees = placed.groupBy("tree").agg(F.max("subtree").alias("last"), F.expr("max((kinship, node)).node AS node"))
     tall = stage(trees.where("last > 0"))
     visits = tall.selectExpr("tree", "explode(sequence(0L, last)) AS subtree", "node")
-    alone = visits.union(placed.select(*visits.columns)).selectExpr("*", "subtree left", "subtree right", "node component")
+    standing = visits.union(placed.select(*visits.columns))
+    alone = standing.selectExpr("*", "subtree AS left", "subtree AS right", "node AS component")
     components = stage(with_component(texts.select("node"), _traverse(alone, texts, similarity)))
     if tall.isEmpty():
         return components
@@ -170,7 +171,8 @@ def _links_across_subtrees(members: DataFrame, texts: DataFrame, similarity: Sim
     sizes = stage(members.groupBy("component").agg(F.min("n_shingles").alias("component_smallest")))
     ranked = stage(lookup(members, sizes, "component", spread_by="node"))
     placed = _cut_subtrees(ranked, ["component_smallest", "component", "n_shingles", "node"], similarity)
-    sides = _descend_crowns(placed, similarity).selectExpr("*", "explode(array_distinct(array(left, right))) AS subtree")
+    pairs = _descend_crowns(placed, similarity)
+    sides = pairs.selectExpr("*", "explode(array_distinct(array(left, right))) AS subtree")
     return _traverse(placed.join(sides, ["tree", "subtree"]), texts, similarity)
 
 
@@ -213,8 +215,8 @@ def _traverse(work: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     """Links ``a``, ``b`` between components, from the nodes of each pair of subtrees ``left`` and ``right``."""
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = []
-        for (_, left, right), group in groupby(_with_sets(batches, similarity), key=itemgetter("tree", "left", "right")):
+        links, rows = [], _with_sets(batches, similarity)
+        for (_, left, right), group in groupby(rows, key=itemgetter("tree", "left", "right")):
             links += _links(list(group), left, right, similarity.ratio)
             if len(links) >= 10_000:
                 yield pa.RecordBatch.from_pylist(links)

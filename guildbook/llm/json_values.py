@@ -6,6 +6,8 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
+_MOST_LEVELS = 200
+
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -31,16 +33,17 @@ _TESTS: dict[str, tuple[str | None, Callable[[Any, Any], bool]]] = {
     "maxItems": ("array", lambda value, bound: len(value) <= bound),
     "required": ("object", lambda value, names: all(name in value for name in names)),
 }
-_OTHER_KEYWORDS = {"items", "properties", "additionalProperties", "$schema", "title", "description", "default", "format"}
+_NESTING_KEYWORDS = {"items", "properties", "additionalProperties"}
+_ANNOTATIONS = {"$schema", "title", "description", "default", "format"}
 
 
 def parse(text: str) -> Any:
     """The value of a JSON text. Raises ``ValueError`` also for repeated keys, NaN, infinity and excessive nesting."""
 
-    def finite(number: str) -> int | float:
+    def finite(number: str) -> float:
         if not math.isfinite(value := float(number)):
             raise ValueError(f"{number} is not a finite number")
-        return _plain_numbers(value)
+        return value
 
     def unique(members: list[tuple[str, Any]]) -> dict:
         if len(mapping := dict(members)) < len(members):
@@ -48,17 +51,15 @@ def parse(text: str) -> Any:
         return mapping
 
     try:
-        return json.loads(text, parse_float=finite, parse_constant=finite, object_pairs_hook=unique)
+        value = json.loads(text, parse_float=finite, parse_constant=finite, object_pairs_hook=unique)
     except RecursionError as error:
         raise ValueError("The value is nested too deeply") from error
+    return _plain_numbers(value, _MOST_LEVELS)
 
 
 def canonical(value: Any) -> str:
     """The one text of a value: sorted keys, no spaces, whole numbers without a fraction, and no needless escapes."""
-    try:
-        text = json.dumps(_plain_numbers(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    except RecursionError as error:
-        raise ValueError("The value is nested too deeply") from error
+    text = json.dumps(_plain_numbers(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
     return text.encode(errors="backslashreplace").decode()
 
 
@@ -66,7 +67,8 @@ def check_schema(schema: Mapping | bool) -> None:
     """Raise ``ValueError`` for a keyword that ``violations`` would overlook."""
     if isinstance(schema, bool):
         return
-    if unknown := schema.keys() - _TESTS.keys() - _OTHER_KEYWORDS or {*_as_list(schema.get("type", []))} - _TYPES.keys():
+    unknown_types = {*_as_list(schema.get("type", []))} - _TYPES.keys()
+    if unknown := schema.keys() - _TESTS.keys() - _NESTING_KEYWORDS - _ANNOTATIONS | unknown_types:
         raise ValueError(f"Unsupported in a schema: {sorted(unknown)}")
     inner = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("anyOf", [])]
     for part in [*inner, *schema.get("properties", {}).values()]:
@@ -94,9 +96,12 @@ def _as_list(names: str | list[str]) -> list[str]:
     return [names] if isinstance(names, str) else names
 
 
-def _plain_numbers(value: Any) -> Any:
+def _plain_numbers(value: Any, levels: float = math.inf) -> Any:
+    """The value with whole numbers as integers. Raises ``ValueError`` if it has more than so many ``levels``."""
+    if levels < 1:
+        raise ValueError("The value is nested too deeply")
     if isinstance(value, dict):
-        return {name: _plain_numbers(member) for name, member in value.items()}
+        return {name: _plain_numbers(member, levels - 1) for name, member in value.items()}
     if isinstance(value, list):
-        return [_plain_numbers(item) for item in value]
+        return [_plain_numbers(item, levels - 1) for item in value]
     return int(value) if isinstance(value, float) and value.is_integer() and abs(value) < 2**53 else value

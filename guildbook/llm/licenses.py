@@ -113,8 +113,8 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit the model to the built-in declarations, further ``declarations`` (family, text) and the corpus's prose.
 
-    The prose is a sample of at most ``max_paragraphs`` paragraphs, labelled ``unknown`` unless they resemble a template.
-    A quarter of all examples is held out to calibrate the probabilities and to measure the accuracy.
+    The prose is a sample of at most ``max_paragraphs`` paragraphs, labelled ``unknown`` unless they resemble a
+    template. A quarter of all examples is held out to calibrate the probabilities and to measure the accuracy.
     """
     known = [*templates(), *declarations]
     grams = WordGrams([*(text for _, text in known), *LOOK_ALIKES])
@@ -146,8 +146,8 @@ def scan_licenses(
     ``confirmed`` if its probability and similarity reach the minimums. ``licenses`` are the confirmed families, sorted,
     and ``license`` is the most probable of them, or ``unknown``.
 
-    A null or empty text has no paragraphs and is ``unknown``. Each row is scanned whole and by itself, also if its id is
-    null or it is repeated. Other columns are ignored, and no documents give no rows.
+    A null or empty text has no paragraphs and is ``unknown``. Each row is scanned whole and by itself, also if its id
+    is null or it is repeated. Other columns are ignored, and no documents give no rows.
     """
     ship_library(docs.sparkSession)
 
@@ -219,7 +219,7 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 def _fit(
     rows: np.ndarray, features: np.ndarray, labels: np.ndarray, classes: int, width: int, steps: int = 120
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and biases that minimise the class-balanced cross-entropy with a ridge penalty, by descent with momentum."""
+    """Weights and biases for the least class-balanced cross-entropy plus a ridge, by descent with momentum."""
     targets = np.eye(classes)[labels]
     balance = 1 / (classes * np.bincount(labels)[labels, None])
     parameters, velocity = np.zeros((2, classes, width + 1))

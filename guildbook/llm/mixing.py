@@ -32,7 +32,7 @@ def prose_quality(text: Column) -> Column:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: in order of code points, null last, they take the values of ``cycle`` in turn."""
+    """Each ``source``, in order of code points and null last, with the next value of ``cycle`` as its ``weight``."""
     sources = with_position(docs.select("source").distinct(), [F.asc_nulls_last("source")], first=0)
     turn = (F.col("position") % len(cycle)).cast("int")
     return sources.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))

@@ -25,7 +25,9 @@ from guildbook.llm.tokenizing import SHARD_BYTES, Encoded, Vocabulary, encode_in
 SENTENCE_END = re.compile(r"""([.!?…。！？]["')\]”’»]*|\n)\s*(</w>)?\Z""")
 
 _PIECE = pa.struct({name: pa.int64() for name in ("doc_id", "start", "length", "doc_tokens", "offset", "epoch")})
-_SEQUENCE = pa.schema({"sequence_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)})
+_SEQUENCE = pa.schema(
+    {"sequence_id": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
+)
 _SEQUENCES_PER_BATCH = 256
 
 

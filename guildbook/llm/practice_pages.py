@@ -8,9 +8,13 @@ from random import Random
 
 from guildbook.llm.dom import LABEL, PARTS
 
-_SEMANTIC_TAGS = {"main": ["article", "main"], "menu": ["nav"], "header": ["header"], "footer": ["footer"], "sidebar": ["aside"]}
+_SEMANTIC_TAGS = {
+    "main": ["article", "main"], "menu": ["nav"], "header": ["header"], "footer": ["footer"], "sidebar": ["aside"]
+}
 _MARKINGS = [["tag"], ["tag"], ["name"], ["name"], ["none"], ["none"], ["tag", "name"], ["tag", "name", "none"]]
-_WRAPPER_NAMES = ["wrap", "container", "page", "row", "site-content", "main", "has-sidebar", "layout with-ads", "nav-open"]
+_WRAPPER_NAMES = [
+    "wrap", "container", "page", "row", "site-content", "main", "has-sidebar", "layout with-ads", "nav-open"
+]
 
 
 def practice_page(seed: int) -> str:
@@ -70,7 +74,9 @@ class _Site:
         return self.part("main", headline + "".join(sections) + end)
 
     def passage(self) -> str:
-        kinds = {self.paragraph: 30, self.subheading: 3, self.listing: 2, self.table: 1, self.exhibit: 3, self.insert: 3}
+        kinds = {
+            self.paragraph: 30, self.subheading: 3, self.listing: 2, self.table: 1, self.exhibit: 3, self.insert: 3
+        }
         count = self.random.choice([0, 1, 2, 4, 7, 16])
         return self.paragraph() + "".join(kind() for kind in self.random.choices([*kinds], [*kinds.values()], k=count))
 
@@ -93,19 +99,24 @@ class _Site:
         return self.element("table", "".join(self.element("tr", row) for row in rows))
 
     def exhibit(self) -> str:
-        outer, inner = self.random.choice([("blockquote", "p"), ("figure", "figcaption"), ("pre", "code"), ("div", "span")])
+        outer, inner = self.random.choice(
+            [("blockquote", "p"), ("figure", "figcaption"), ("pre", "code"), ("div", "span")]
+        )
         return self.element(outer, self.element(inner, self.words(2, 40)))
 
     def insert(self) -> str:
         """Something foreign inside the article. It is always marked, or nothing could tell it from the text."""
-        kind = self.random.choice([self.advert, self.advert, self.sidebar, self.form, self.notice, self.menu, self.hidden])
+        kind = self.random.choice(
+            [self.advert, self.advert, self.sidebar, self.form, self.notice, self.menu, self.hidden]
+        )
         return self.some((kind, 1), marked=True)
 
     def menu(self) -> str:
         return self.part("menu", self.links())
 
     def header(self) -> str:
-        title = self.element(self.random.choice(["div", "p", "h1", "h2"]), self.link() if self.chance(0.6) else self.words(1, 4))
+        name = self.link() if self.chance(0.6) else self.words(1, 4)
+        title = self.element(self.random.choice(["div", "p", "h1", "h2"]), name)
         motto = self.element("p", self.words(3, 14)) if self.chance(0.4) else ""
         return self.part("header", title + motto + self.some((self.menu, 0.5), (self.form, 0.15)))
 
@@ -117,7 +128,9 @@ class _Site:
             return self.element("div", self.element("h4", self.link(3, 9)) + self.element("p", self.words(8, 30)))
 
         fillings = [self.links, lambda: self.links(4, 12), lambda: self.blurb(10, 80), lambda: teaser() + teaser()]
-        boxes = [(self.subheading() if self.chance(0.6) else "") + self.random.choice(fillings)() for _ in self.times(1, 3)]
+        boxes = [
+            (self.subheading() if self.chance(0.6) else "") + self.random.choice(fillings)() for _ in self.times(1, 3)
+        ]
         return self.part("sidebar", "".join(self.element("div", box) if len(boxes) > 1 else box for box in boxes))
 
     def advert(self) -> str:
@@ -138,9 +151,13 @@ class _Site:
     def comments(self) -> str:
         tag, longest = self.random.choice(["div", "div", "li", "article", "p"]), self.random.choice([15, 60, 150])
         named = self.name("comments") if "none" not in self.markings and self.chance(0.7) else ""
-        author = self.random.choice(["", self.element("b", self.words(1, 2)), self.link(), self.element("div", self.link())])
+        author = self.random.choice(
+            ["", self.element("b", self.words(1, 2)), self.link(), self.element("div", self.link())]
+        )
         remarks = (self.words(3, longest) for _ in self.times(1, 7))
-        entries = (self.element(tag, text if tag == "p" else author + self.element("p", text), named) for text in remarks)
+        entries = (
+            self.element(tag, text if tag == "p" else author + self.element("p", text), named) for text in remarks
+        )
         thread = (self.subheading() if self.chance(0.6) else "") + "".join(entries)
         return self.part("comments", thread + self.some((self.form, 0.3)))
 
@@ -148,7 +165,9 @@ class _Site:
         """A part of the page, marked in one of the site's ways, and labelled."""
         marking, label = self.random.choice(self.markings), f' {LABEL}="{"yes" if part == "main" else "no"}"'
         if marking == "tag" and part in _SEMANTIC_TAGS:
-            return self.element(self.random.choice(_SEMANTIC_TAGS[part]), inner, label + self.name(part) * self.chance(0.2))
+            return self.element(
+                self.random.choice(_SEMANTIC_TAGS[part]), inner, label + self.name(part) * self.chance(0.2)
+            )
         if marking == "none" and inner.startswith("<ul>") and inner.count("<ul>") == 1 and self.chance(0.3):
             return inner
         tag = self.random.choice(["div", "div", "div", "section", "div" if "</" in inner else "p"])
@@ -156,7 +175,8 @@ class _Site:
 
     def name(self, part: str) -> str:
         word = self.random.choice(PARTS[part][1].split())
-        return f' class="{self.random.choice(["{}", "{}", "{}", "site-{}", "{}-box", "post-{}", "{}-content"]).format(word)}"'
+        form = self.random.choice(["{}", "{}", "{}", "site-{}", "{}-box", "post-{}", "{}-content"])
+        return f' class="{form.format(word)}"'
 
     def some(self, *options: tuple, scale: float = 1, marked: bool = False) -> str:
         """Each (maker, chance) by its scaled chance, in any order; with ``marked``, none is left without a marking."""

@@ -52,9 +52,9 @@ class Disclosure:
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """For every row: ``doc_id``, the ``spans`` that were replaced, and ``sanitised_text``.
 
-    A span has ``start``, ``end``, ``kind`` and ``replacement``, and spans are sorted by start. Every identifier gives a
-    span of its kind. In a document that holds an entity, so does every occurrence, near or far, of a term that discloses
-    that entity, with the kind ``generalised`` or ``removed``.
+    A span has ``start``, ``end``, ``kind`` and ``replacement``, and spans are sorted by start. Every identifier gives
+    a span of its kind. In a document that holds an entity, so does every occurrence, near or far, of a term that
+    discloses that entity, with the kind ``generalised`` or ``removed``.
 
     A null text counts as empty. A row with a null or repeated id is a document of its own, but a repeated text is no
     further evidence of disclosure. Other columns are ignored, and no documents give no rows.

@@ -61,7 +61,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the corpus as token files in the scratch folder; returns each document's place and checksum as read back."""
+    """Write the corpus as token files and read them back; returns each document's place and checksum."""
     folder = scratch_path(spark, "tokens")
     write_token_files(DOCUMENTS.read(spark, data_dir), folder, Vocabulary.named(FILE_VOCABULARY, END_ID))
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -16,7 +16,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, each word's index among them, and where each text's words begin."""
+    """Split at ASCII white space: the distinct words, each word's index among them, and where each text begins."""
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0

@@ -59,7 +59,8 @@ class Traversal:
     def tree(self, members: Sequence[int]) -> Node:
         """A balanced tree. Sorting by smallest hash, then size, puts similar sets together and keeps bitmaps sparse."""
         ordered = sorted(members, key=lambda member: (int(self._sets[member][0]), len(self._sets[member])))
-        level = [Node(self._bitmaps[member], len(self._sets[member]), len(self._sets[member]), member) for member in ordered]
+        sizes = (len(self._sets[member]) for member in ordered)
+        level = [Node(self._bitmaps[member], size, size, member) for member, size in zip(ordered, sizes)]
         while len(level) > 1:
             level = [*map(_parent_of, level[::2], level[1::2]), *level[len(level) // 2 * 2 :]]
         return level[0]

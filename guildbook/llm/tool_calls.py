@@ -73,7 +73,8 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     answers = lookup(results, links, "link", spread_by="place").selectExpr(
         "*",
         "IF(result = place, call, NULL) AS anchor",
-        "CASE WHEN call IS NULL THEN array('orphan_result') WHEN result != place THEN array('duplicate_result') END faults",
+        """CASE WHEN call IS NULL THEN array('orphan_result')
+                WHEN result != place THEN array('duplicate_result') END AS faults""",
     )
     placed = union_all([read.where(~is_result & (F.size("call_ids") == 0)), callers, answers]).selectExpr(
         "struct(conv_id) AS conversation",
@@ -99,7 +100,8 @@ def transcripts(linked: DataFrame, messages_per_part: int = 512) -> DataFrame:
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
         F.sort_array(F.collect_list(F.struct("position", "json"))).alias("messages"),
     )
-    text = F.format_string('{"conv_id":%s,"messages":[%s],"part":%s}', "conv_id", F.array_join("messages.json", ","), "part")
+    messages = F.array_join("messages.json", ",")
+    text = F.format_string('{"conv_id":%s,"messages":[%s],"part":%s}', "conv_id", messages, "part")
     return parts.withColumn("json", text).drop("messages")
 
 
@@ -126,21 +128,21 @@ def read_message(message: dict, schemas: Schemas) -> dict:
 
 
 def _parse_calls(text: str) -> list[dict]:
-    """The calls in a JSON array; arguments may be given as JSON inside a string, as many chat services do."""
     if not isinstance(entries := parse(text), list):
         raise ValueError("The calls are not an array")
-    calls = []
-    for entry in entries:
-        match {"arguments": {}, "after": []} | entry if isinstance(entry, dict) else entry:
-            case {"id": str(call_id), "name": str(name), "arguments": arguments, "after": [*after]} if all(
-                isinstance(needed, str) for needed in after
-            ):
-                call = {"id": call_id, "name": name, "arguments": parse(arguments) if isinstance(arguments, str) else arguments}
-                calls.append(call | {"after": sorted(set(after))} if after else call)
-            case _:
-                raise ValueError("A call lacks its id or name")
-    canonical([[calls]])
-    return calls
+    return [_as_call(entry) for entry in entries]
+
+
+def _as_call(entry: object) -> dict:
+    """A call in its one form. Arguments may be given as JSON inside a string, as many chat services do."""
+    if not isinstance(entry, dict) or not isinstance(after := entry.get("after") or [], list):
+        raise ValueError("A call is no object, or what it needs is no array")
+    if not all(isinstance(value, str) for value in (entry.get("id"), entry.get("name"), *after)):
+        raise ValueError("An id or a name is missing or no string")
+    arguments = entry.get("arguments", {})
+    arguments = parse(arguments) if isinstance(arguments, str) else arguments
+    call = {"id": entry["id"], "name": entry["name"], "arguments": arguments}
+    return call | {"after": sorted(set(after))} if after else call
 
 
 def _in_dependency_order(calls: list[dict]) -> tuple[list[dict], bool]:
@@ -162,7 +164,9 @@ def _in_dependency_order(calls: list[dict]) -> tuple[list[dict], bool]:
 def _faults(call: dict, schemas: Schemas) -> list[str]:
     if call["name"] not in schemas:
         return ["unknown_tool"]
-    return [f"invalid_arguments {where}" for where in violations(call["arguments"], schemas[call["name"]], call["name"])]
+    return [
+        f"invalid_arguments {where}" for where in violations(call["arguments"], schemas[call["name"]], call["name"])
+    ]
 
 
 def _read_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:

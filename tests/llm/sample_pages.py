@@ -11,19 +11,22 @@ ARTICLE = " ".join([TITLE, *PARAGRAPHS])
 _BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 _STORY = f"<h1>{TITLE}</h1>{_BODY}"
 _LINKS = "".join(f'<a href="/{name}">{name}</a> ' for name in ("Home", "Nature", "Sport", "Weather", "Contact"))
-_LIST = "<ul>" + "".join(f'<li><a href="/{n}">Another story that you may like, number {n}</a>' for n in range(4)) + "</ul>"
+_TEASERS = "".join(f'<li><a href="/{n}">Another story that you may like, number {n}</a>' for n in range(4))
+_LIST = f"<ul>{_TEASERS}</ul>"
 _REMARK = "I saw one myself last Tuesday by the old weir, and it was not shy at all, so I stayed for an hour. " * 3
 _LEGAL = "Copyright 2031 The Valley Times, a made-up paper."
 _COOKIES = "We use cookies to make this site work, and to count our visitors."
 
 LAYOUTS = {
-    "semantic": f"""<html><head><title>Times</title><style>p {{margin: 0}}</style><script>var end = "</p>";</script></head>
+    "semantic": f"""<html><head><title>Times</title><style>p {{margin: 0}}</style>
+        <script>var end = "</p>";</script></head>
         <body><header><h1><a href="/">The Valley Times</a></h1><nav>{_LINKS}</nav></header>
         <main><article>{_STORY}</article><section id="comments"><h2>3 comments</h2>
         <article><p>{_REMARK}</p></article><article><p>{_REMARK}</p></article></section></main>
         <aside><h3>About us</h3><p>{_REMARK}</p></aside><footer>{_LEGAL}</footer></body></html>""",
     "named": f"""<div id="cookieBanner">{_COOKIES}<button>Fine</button></div><div class="top-menu">{_LINKS}</div>
-        <div class="wrapper has-sidebar"><div class="post"><h2>{TITLE}</h2><div class="entry-content">{_BODY}</div></div>
+        <div class="wrapper has-sidebar"><div class="post"><h2>{TITLE}</h2>
+        <div class="entry-content">{_BODY}</div></div>
         <div class="comment-list"><div class="comment"><b>Kim</b><p>{_REMARK}</p></div></div>
         <div class="sidebar">{_LIST}</div></div><div class="site-footer">{_LEGAL}</div>""",
     "unnamed": f"""<div class="x1">{_LINKS}</div><div class="x2"><div class="x3">{_STORY}</div>

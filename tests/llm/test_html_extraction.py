@@ -78,7 +78,9 @@ def test_most_held_out_practice_pages_come_out_exactly():
 
 def test_the_sample_pages_give_their_articles(spark, large_dir):
     def article(source: str) -> str:
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", source)[0])).split())
+        return " ".join(
+            html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", source)[0])).split()
+        )
 
     expected = {row["page_id"]: article(row["html"]) for row in sample_rows(large_dir, "pages")}
     assert dict(tuples_of(queries.page_texts(spark, large_dir), "page_id", "text")) == expected

@@ -62,7 +62,9 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
 
 @pytest.mark.parametrize("width", [1, 3, 5])
 def test_shingles(width):
-    texts = ["", "  ", "a", "A b", " a\tB ", "a b c", "É b c", "é b c", "a b c a b c a b", "c b a\x0b\x0cb c", "a\xa0b\x1cc"]
+    texts = [
+        "", "  ", "a", "A b", " a\tB ", "a b c", "É b c", "é b c", "a b c a b c a b", "c b a\x0b\x0cb c", "a\xa0b\x1cc"
+    ]
     sets = [set(tokens.tolist()) for tokens in shingle_sets(pa.array(["skipped", *texts])[1:], width)]
     expected = [shingles_of(text, width) for text in texts]
     assert [[len(a & b) for b in sets] for a in sets] == [[len(a & b) for b in expected] for a in expected]
@@ -75,7 +77,9 @@ def test_sets_right_at_the_threshold_share_a_routing_key(threshold):
         tokens = draw.sample(range(10**9), union)
         differing = int(union * (1 - threshold))
         own = draw.choice([0, draw.randint(0, differing)])
-        one, other = (routing_keys(hashed(part), threshold) for part in (tokens[own:], tokens[: union - differing + own]))
+        one, other = (
+            routing_keys(hashed(part), threshold) for part in (tokens[own:], tokens[: union - differing + own])
+        )
         assert set(one) & set(other)
 
 

@@ -39,7 +39,9 @@ def test_unseen_wordings_alone_and_inside_prose(spark, model):
 
 
 def test_every_declaration_in_other_documents_is_found_and_nothing_else(spark, large_dir, model):
-    signs = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU General", "MIT": "MIT Lic", "proprietary": "rights res"}
+    signs = {
+        "Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU General", "MIT": "MIT Lic", "proprietary": "rights res"
+    }
     expected = {
         row["doc_id"]: [family for family, sign in signs.items() if re.search(sign, row["text"])]
         for row in sample_rows(large_dir)
@@ -61,7 +63,9 @@ def test_odd_rows_and_a_family_of_ones_own(spark, odd_docs):
     model = train_license_model(odd_docs, [("guild", own)])
     scanned = tuples_of(scan_licenses(odd_docs, model), "doc_id", "license")
     assert in_any_order(scanned) == in_any_order((row[0], "unknown") for row in ODD_ROWS)
-    assert tuples_of(scan_licenses(documents(spark, [(1, own), (2, None)]), model), "license") == [("guild",), ("unknown",)]
+    assert tuples_of(scan_licenses(documents(spark, [(1, own), (2, None)]), model), "license") == [
+        ("guild",), ("unknown",)
+    ]
 
 
 def test_no_documents(no_docs):

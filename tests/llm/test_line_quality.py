@@ -28,7 +28,9 @@ def by_brute_force(text: str | None) -> tuple:
 def test_measures_of_random_texts():
     draw = random.Random(1)
     for _ in range(500):
-        text = "".join(draw.choices(["a ", "a ", "a\n", "é<", "\r\n", "\x0b", "\xa0", "\x1c", "😀 "], k=draw.randrange(150)))
+        text = "".join(
+            draw.choices(["a ", "a ", "a\n", "é<", "\r\n", "\x0b", "\xa0", "\x1c", "😀 "], k=draw.randrange(150))
+        )
         assert tuple(map(judge_text(text, QualityRules()).get, MEASURES)) == by_brute_force(text)
 
 
@@ -58,7 +60,9 @@ def test_line_rules(line, rule):
 def test_bad_lines_go_and_so_do_documents_that_are_mostly_bad(spark):
     menu, body = "Home | News | Sport | Weather\n", prose(1, 40)
     junk = " | ".join(words_of(prose(2, 80)))
-    cleaned = clean_documents(documents(spark, [(1, menu + body), (2, body), (3, f"{junk}\n{body}"), (4, "Too short.")]))
+    cleaned = clean_documents(
+        documents(spark, [(1, menu + body), (2, body), (3, f"{junk}\n{body}"), (4, "Too short.")])
+    )
     assert tuples_of(cleaned, "doc_id", "text", "n_chars") == [(1, body, len(body)), (2, body, len(body))]
     assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
@@ -75,7 +79,9 @@ def test_odd_rows(odd_docs):
     assert in_any_order(tuples_of(judge_documents(odd_docs), "doc_id", *MEASURES)) == expected
     cleaned = clean_documents(odd_docs)
     assert cleaned.dtypes == odd_docs.dtypes
-    assert in_any_order(tuples_of(cleaned, "doc_id", "verdict")) == [(row[0], "verdict") for row in expected if not row[-1]]
+    assert in_any_order(tuples_of(cleaned, "doc_id", "verdict")) == [
+        (row[0], "verdict") for row in expected if not row[-1]
+    ]
 
 
 def test_no_documents(no_docs):

@@ -19,7 +19,9 @@ def targets_by_resharing(sizes: dict) -> dict:
     full = {}
     while True:
         level = (sum(sizes.values()) - sum(full.values())) / sum(open_weights.values())
-        over = {source: 3 * sizes[source] for source, weight in open_weights.items() if level * weight > 3 * sizes[source]}
+        over = {
+            source: 3 * sizes[source] for source, weight in open_weights.items() if level * weight > 3 * sizes[source]
+        }
         if not over:
             return full | {source: level * weight for source, weight in open_weights.items()}
         full |= over
@@ -32,7 +34,9 @@ def assert_meets_targets(plan: list[dict], rows: list[tuple]) -> None:
         sizes[source] += len(words_of(text))
     for row in plan:
         by_source[row["source"]].append(row)
-    assert Counter((row["doc_id"], row["size"]) for row in plan) == Counter((row[0], len(words_of(row[1]))) for row in rows)
+    assert Counter((row["doc_id"], row["size"]) for row in plan) == Counter(
+        (row[0], len(words_of(row[1]))) for row in rows
+    )
     for source, target in targets_by_resharing(sizes).items():
         own, epochs = by_source[source], int(target / (sizes[source] or 1))
         assert all(row["source_size"] == sizes[source] and row["target"] == pytest.approx(target) for row in own)
@@ -56,7 +60,9 @@ def test_better_documents_are_drawn_more_often_and_unweighted_sources_never(spar
     docs = documents(spark, [(key, "one word", "web" if key < 4000 else "other") for key in range(4100)])
     weights = frame(spark, "source string, weight double", [("web", 1.0), ("absent", 5.0)])
     quality = F.when(F.col("doc_id") % 2 == 0, 4.0).when(F.col("doc_id") > 1, 1.0)
-    taken = [key for (key,) in tuples_of(plan_mix(docs, weights, share=0.1, quality=quality).where("copies = 1"), "doc_id")]
+    taken = [
+        key for (key,) in tuples_of(plan_mix(docs, weights, share=0.1, quality=quality).where("copies = 1"), "doc_id")
+    ]
     assert len(taken) == 410 and max(taken) < 4000
     assert 0.72 < sum(key % 2 == 0 for key in taken) / len(taken) < 0.86
 

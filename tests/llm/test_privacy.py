@@ -50,7 +50,7 @@ def term_spans_by_brute_force(texts: list[str], disclosure: Disclosure) -> list[
     for text in texts:
         terms, seen = list(TERM.finditer(text)), set()
         for kind, start, end in identifiers_by_brute_force(text):
-            near = [term for term in terms if start - disclosure.reach <= term.start() and term.end() <= end + disclosure.reach]
+            near = [term for term in terms if max(start - term.start(), term.end() - end) <= disclosure.reach]
             seen |= {entity(text, kind, start, end), *((entity(text, kind, start, end), form) for form in forms(near))}
         counts.update(seen | forms(terms))
 
@@ -73,8 +73,11 @@ def term_spans_by_brute_force(texts: list[str], disclosure: Disclosure) -> list[
 
 def test_identifiers_in_random_texts(spark):
     draw = random.Random(1)
-    pieces = ["a@b.c", "_x@y.zz", "@", ".", "1.2", "256", "007", CARD, "+1 (555) 010-9999", "+", "-", " ", "😀", "\x01", "\n"]
-    texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(3000)] + ["0001.2.3.255.9", "9" * 30 + ".1.1.1"]
+    pieces = [
+        "a@b.c", "_x@y.zz", "@", ".", "1.2", "256", "007", CARD, "+1 (555) 010-9999", "+", "-", " ", "😀", "\x01", "\n"
+    ]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(14))) for _ in range(3000)]
+    texts += ["0001.2.3.255.9", "9" * 30 + ".1.1.1"]
     expected = [identifiers_by_brute_force(text) for text in texts]
     found = evaluate(spark, identifiers_in, texts)
     assert [[(span["kind"], span["start"], span["end"]) for span in spans] for spans in found] == expected
@@ -82,7 +85,9 @@ def test_identifiers_in_random_texts(spark):
 
 
 def test_long_runs_and_many_matches_take_no_stack_and_little_time(spark):
-    texts = ["a" * 400_000 + " x@y.z", "1" * 400_000 + ".2", "1 " * 200_000, "x@y" + ".z" * 200_000, "é 1.2.3.4 " * 40_000]
+    texts = [
+        "a" * 400_000 + " x@y.z", "1" * 400_000 + ".2", "1 " * 200_000, "x@y" + ".z" * 200_000, "é 1.2.3.4 " * 40_000
+    ]
     assert [len(spans) for spans in evaluate(spark, identifiers_in, texts)] == [1, 0, 0, 1, 40_000]
 
 
@@ -101,9 +106,13 @@ def test_disclosing_terms_are_generalised_or_removed_wherever_they_stand(spark,
 
 
 def test_copies_are_no_further_evidence(spark):
-    texts = ["Velmora: 10.0.0.1", "Velmora is at 10.0.0.1", *["Quexley: 10.0.0.2"] * 2, *["It is very quiet at home."] * 30]
+    texts = [
+        "Velmora: 10.0.0.1", "Velmora is at 10.0.0.1", *["Quexley: 10.0.0.2"] * 2, *["It is very quiet at home."] * 30
+    ]
     sanitised = sanitise(documents(spark, enumerate(texts)), Disclosure(min_texts=2)).where("doc_id < 3")
-    assert tuples_of(sanitised, "doc_id", "sanitised_text") == [(0, "ve*: [IP]"), (1, "ve* is at [IP]"), (2, "Quexley: [IP]")]
+    assert tuples_of(sanitised, "doc_id", "sanitised_text") == [
+        (0, "ve*: [IP]"), (1, "ve* is at [IP]"), (2, "Quexley: [IP]")
+    ]
 
 
 def test_the_report_on_the_sample(spark, sample_dir):

@@ -46,7 +46,8 @@ def test_the_checksums_of_token_files(spark, sample_dir):
 
 
 def test_the_checksums_of_packed_pieces(spark, sample_dir):
-    ids, pieces = ids_by_document(sample_dir, queries.PACKING_VOCABULARY), rows_of(queries.packed_pieces(spark, sample_dir))
+    ids = ids_by_document(sample_dir, queries.PACKING_VOCABULARY)
+    pieces = rows_of(queries.packed_pieces(spark, sample_dir))
     assert all(zlib.crc32(ids[row["doc_id"]][row["start"] :][: row["length"]]) == row["ids_crc32"] for row in pieces)
     tokens = sum(map(len, ids.values()))
     assert sum(row["length"] for row in pieces) == tokens > 0.98 * 2048 * len({row["sequence_id"] for row in pieces})
@@ -54,7 +55,9 @@ def test_the_checksums_of_packed_pieces(spark, sample_dir):
 
 @pytest.mark.parametrize("query", [queries.personal_data, queries.source_mix, queries.exact_copies])
 def test_no_python_worker_and_no_cross_join(spark, sample_dir, query):
-    assert not re.search("Python|Arrow|Pandas|CartesianProduct|NestedLoopJoin", executed_plans(spark, query, sample_dir))
+    assert not re.search(
+        "Python|Arrow|Pandas|CartesianProduct|NestedLoopJoin", executed_plans(spark, query, sample_dir)
+    )
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark):

@@ -31,8 +31,9 @@ def calls(*specs: str) -> str:
 
 
 def test_equal_values_have_one_text():
-    assert canonical(parse('{ "b": [1.0, 2.5e0, "\\u00e9\\ud800"],\n"a": null }')) == '{"a":null,"b":[1,2.5,"é\\ud800"]}'
-    for broken in ('{"a": 1, "a": 2}', "NaN", "1e999", "[1,]", "[" * 100_000):
+    loose = '{ "b": [1.0, 2.5e0, "\\u00e9\\ud800"],\n"a": null }'
+    assert canonical(parse(loose)) == '{"a":null,"b":[1,2.5,"é\\ud800"]}'
+    for broken in ('{"a": 1, "a": 2}', "NaN", "1e999", "[1,]", "[" * 100_000, "[" * 900 + "]" * 900):
         with pytest.raises(ValueError):
             parse(broken)
 
@@ -43,7 +44,10 @@ def test_equal_values_have_one_text():
         ({"town": "Velmora", "days": [0, 1], "unit": None}, []),
         ([], ["$: type"]),
         ({"days": [True, -1, 2]}, ["$: required", "$.days: maxItems", "$.days[0]: type", "$.days[1]: minimum"]),
-        ({"town": "x", "unit": True, "y": 1}, ["$.town: minLength", "$.town: pattern", "$.unit: anyOf", "$.y: not allowed"]),
+        (
+            {"town": "x", "unit": True, "y": 1},
+            ["$.town: minLength", "$.town: pattern", "$.unit: anyOf", "$.y: not allowed"],
+        ),
     ],
 )
 def test_schema_violations(arguments, expected):
@@ -68,7 +72,8 @@ def test_calls_follow_all_that_they_need():
 
 
 def test_results_follow_their_calls_in_canonical_json(spark):
-    asked = '[{"name": "weather", "id": "b", "after": ["a"], "arguments": "{\\"town\\": \\"Ås\\"}"}, {"id": "a", "name": "clock"}]'
+    weather = {"name": "weather", "id": "b", "after": ["a"], "arguments": '{"town": "Ås"}'}
+    asked = json.dumps([weather, {"id": "a", "name": "clock"}])
     rows = [
         (1, 0, "user", 'Say "hi"\n', None, None),
         (1, 1, "tool", "rain", None, "b"),
@@ -124,7 +129,9 @@ def test_a_very_long_conversation_is_written_in_parts(spark, as_if_large):
 
 
 def test_conversations_without_tool_columns_come_back_as_they_are(spark, sample_dir):
-    written = rows_of(transcripts(link_tool_calls(CONVERSATIONS.read(spark, sample_dir), {})).orderBy("conv_id", "part"))
+    written = rows_of(
+        transcripts(link_tool_calls(CONVERSATIONS.read(spark, sample_dir), {})).orderBy("conv_id", "part")
+    )
     given = sorted(sample_rows(sample_dir, "conversations"), key=lambda row: (row["conv_id"], row["turn"]))
     messages = [message for row in written for message in json.loads(row["json"])["messages"]]
     assert messages == [{"role": row["role"], "content": row["text"]} for row in given]
