@@ -60,8 +60,10 @@ def chunk_bounds(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[t
         first = stop
 
 
-def in_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that hold about ``CHUNK_BYTES`` of ``column``, or a single longer row."""
+def in_chunks(
+    batches: Iterator[pa.RecordBatch], column: str = "text", chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``chunk_bytes`` of ``column``, or a single longer row."""
     for batch in batches:
-        for first, stop in chunk_bounds(batch[column]):
+        for first, stop in chunk_bounds(batch[column], chunk_bytes):
             yield batch[first:stop]

@@ -1,11 +1,13 @@
 """Turning documents into token ids, and dealing them into shards that follow the order of their ids."""
 
 import os
+import string
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby, pairwise, product
+from itertools import compress, groupby, pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +25,13 @@ from guildbook.sources.scratch import stage
 SHARD_BYTES = 1 << 23
 MOST_SHARDS = 200_000
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 400_000
+_CHUNK_BYTES = 1 << 22
 
-# The bytes that no white space or control character starts with in UTF-8.
+# Bytes by what they can be in UTF-8: the start of a character that is surely no white space, and some ASCII classes.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,8 @@ class Vocabulary:
 class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, but asks it only once about each recurring word.
 
-    That is right for tokenizers that never merge across the space before a word, which is tried out first on awkward
-    texts and on the vocabulary's own tokens. Any other tokenizer is given whole texts.
+    That is right for tokenizers that never merge a word with the space or mark after it, which is tried out first on
+    awkward texts and on the vocabulary's own tokens. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -56,34 +61,42 @@ class Encoder:
         self.id_count = max(vocabulary.end_id, *self.tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_count <= 2**16 else "<u4")
         self._end = np.array([vocabulary.end_id], self.dtype).tobytes()
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids, self._uses = pa.array([], pa.large_string()), self._encode_whole([]), np.zeros(0)
         trials = _trial_texts(self.tokenizer)
-        self._by_word = self._encode_by_word(pa.array(trials)) == self._encode_whole(trials)
+        self._by_word = self._encode_by_word(pa.array(trials)) == self._encode_whole(trials).to_pylist()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end id, as bytes of ``dtype``."""
-        encoded = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.to_pylist())
+        encoded = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.to_pylist()).to_pylist()
         return [ids + self._end for ids in encoded]
 
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        encode = self.tokenizer.encode
-        return [np.array(encode(text, add_special_tokens=False).ids, self.dtype).tobytes() for text in texts]
+    def _encode_whole(self, texts: list[str]) -> pa.Array:
+        ids, offsets = array(self.dtype.char), array("q", [0])
+        for text in texts:
+            ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            offsets.append(len(ids) * ids.itemsize)
+        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        words, text_starts = _cut_before_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, distinct))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(new, self._encode_whole([distinct[index] for index in new])):
-            found[index] = ids
-            if len(distinct[index]) <= 32:
-                self._known[distinct[index]] = ids
-        offsets, ids = _buffers(pa.array(found, pa.large_binary()).take(coded.indices))
+        """Coding the remembered words together with these gives the remembered ones their old numbers."""
+        words, text_starts = _cut_into_words(texts)
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words, numbers = coded.dictionary, coded.indices[known:]
+        self._ids = pa.concat_arrays([self._ids, self._encode_whole(self._words[known:].to_pylist())])
+        offsets, ids = _buffers(self._ids.take(numbers))
+        self._note_uses(numbers.to_numpy())
         return [ids[start:stop].tobytes() for start, stop in pairwise(offsets[text_starts].tolist())]
 
+    def _note_uses(self, numbers: np.ndarray) -> None:
+        """Count the words' uses. If there are too many words, forget the rarest and let the old counts fade."""
+        uses = np.bincount(numbers, minlength=len(self._words)).astype(float)
+        uses[: len(self._uses)] += self._uses
+        self._uses = uses
+        if len(uses) > _REMEMBERED_WORDS:
+            kept = np.argsort(uses)[-_REMEMBERED_WORDS * 3 // 4 :]
+            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), uses[kept] / 2
+
 
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
@@ -94,9 +107,10 @@ def encoder_for(vocabulary: Vocabulary) -> Encoder:
 def _trial_texts(tokenizer: Tokenizer) -> list[str]:
     """Texts on which encoding word by word would go wrong, if it can."""
     words = ["It's", "é", "\N{COMBINING ACUTE ACCENT}", "12", "?!", "世界", "Σ"]
-    gaps = [" ", "  ", "\n ", " \n", "\N{NO-BREAK SPACE} "]
-    tokens = (tokenizer.decode([token], skip_special_tokens=False) for token in tokenizer.get_vocab().values())
-    return [*map("".join, product(words, gaps, words)), *(f"{token}s" for token in tokens if " " in token.lstrip())]
+    gaps = [" ", "  ", "\n ", " \n", "\N{NO-BREAK SPACE} ", ".\n", ",", "&*"]
+    tokens = [f"{tokenizer.decode([token], skip_special_tokens=False)}s" for token in tokenizer.get_vocab().values()]
+    is_cut = np.diff(_cut_into_words(pa.array(tokens))[1]) > 1
+    return [*map("".join, product(words, gaps, words)), *compress(tokens, is_cut)]
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -106,11 +120,20 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]]
 
 
-def _cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that a visible character follows, and the first piece of each text."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces, without copying them, and the first piece of each text.
+
+    Cuts lie before a space that something visible follows, between a letter and a mark, and on both sides of a single
+    line break after a mark.
+    """
     offsets, data = _buffers(texts.cast(pa.large_string()))
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[: len(data[1:])] = (data[:-1] == 0x20) & _STARTS_VISIBLE[data[1:]]
+    spaces, marks = np.flatnonzero(data[:-1] == 0x20), np.flatnonzero(_IS_MARK[data[1:]]) + 1
+    breaks = np.flatnonzero(data[1:-1] == 0x0A) + 1
+    breaks = breaks[_IS_MARK[data[breaks - 1]] & _STARTS_VISIBLE[data[breaks + 1]]]
+    is_cut[spaces[_STARTS_VISIBLE[data[spaces + 1]]]] = True
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+    is_cut[breaks] = is_cut[breaks + 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
@@ -144,7 +167,7 @@ def encode_in_shards(
     shared_bounds = docs.sparkSession.sparkContext.broadcast(bounds)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
+        for chunk in in_chunks(batches, chunk_bytes=_CHUNK_BYTES):
             places = zip(chunk["epoch"].to_pylist(), chunk["place"].to_pylist())
             shards = pa.array([bisect_right(shared_bounds.value, place) for place in places], pa.int32())
             ids = pa.array(encoder_for(vocabulary).encode(chunk["text"]), pa.binary())

@@ -16,7 +16,7 @@ from tests.llm.support import ODD_ROWS, documents, in_any_order, prose
 from tests.support import rows_of
 
 PIECES = ["It", "'s", "'", "é", "e", "\u0301", "Σ", "İ", "42", "?!", "😀", "世", "<|endoftext|>", "\x00", "\x1c", "\x85"]
-GAPS = [" ", " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\u2003", "\u3000", "\ufeff"]
+GAPS = [".", ".\n", "*", " ", " ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\u2003", "\u3000", "\ufeff"]
 
 
 def assert_encodes_like_the_tokenizer(vocabulary: Vocabulary, texts: list[str]) -> None:
@@ -28,7 +28,8 @@ def assert_encodes_like_the_tokenizer(vocabulary: Vocabulary, texts: list[str])
 
 
 @pytest.mark.parametrize("name", [FILE_VOCABULARY, PACKING_VOCABULARY])
-def test_remembering_words_changes_no_id(name):
+def test_remembering_and_forgetting_words_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr("guildbook.llm.tokenizing._REMEMBERED_WORDS", 2000)
     draw = random.Random(1)
     texts = ["".join(draw.choices(PIECES + GAPS, k=draw.randrange(25))) for _ in range(4000)]
     assert_encodes_like_the_tokenizer(Vocabulary.named(name, 1), texts)
@@ -76,15 +77,20 @@ def assert_round_trip(docs, rows: list[tuple], folder, **options) -> list[dict]:
     encode = Tokenizer.from_file(vocabulary.path).encode
 
     expected = [(key, [*encode(text or "", add_special_tokens=False).ids, 1]) for key, text, *_ in rows]
-    assert in_any_order((row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist()) for row in read) == in_any_order(expected)
-    assert [row["doc_id"] for row in read] == sorted((key for key, _ in expected), key=lambda key: (key is None, key or 0))
+    decoded = [(row["doc_id"], np.frombuffer(row["ids"], "<u4").tolist()) for row in read]
+    assert in_any_order(decoded) == in_any_order(expected)
+    assert [row["doc_id"] for row in read] == sorted(
+        (key for key, _ in expected), key=lambda key: (key is None, key or 0)
+    )
     assert [row["start"] for row in read] == np.cumsum([0, *(row["n_tokens"] for row in read)])[:-1].tolist()
     return manifest
 
 
 def test_many_shards_hold_the_ids_in_order_at_sixteen_bits_each(spark, as_if_large, tmp_path):
     rows = [(key, prose(key, key % 90)) for key in random.Random(2).sample(range(-500, 10**6), 300)]
-    manifest = assert_round_trip(documents(spark, rows), rows, tmp_path / "a folder", block_tokens=999, shard_bytes=9000)
+    manifest = assert_round_trip(
+        documents(spark, rows), rows, tmp_path / "a folder", block_tokens=999, shard_bytes=9000
+    )
     size = sum(file.stat().st_size for file in (tmp_path / "a folder").glob("*.tokens"))
     assert len(manifest) > 5 and 0 < size - 2 * sum(row["n_tokens"] for row in manifest) < 30 * len(rows)
 
