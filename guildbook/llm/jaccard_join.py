@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles by a forest of signature trees, giving groups of near copies.
+"""An exact Jaccard self-join on word shingles by a forest of signature trees, giving groups or pairs of near copies.
 
 One tree over a whole corpus would prune nothing, because the bitmaps of its upper nodes are full. So the distinct sets
 are dealt into many trees such that any two similar ones share a tree, and each tree is joined with itself by dual
@@ -6,23 +6,26 @@ traversal (see ``signature_tree``).
 
 1. **Planting.** A hash splits all shingles into parts. Similar sets differ in few shingles, hence in few parts, and so
    agree entirely on one of the parts that ``routing_keys`` picks. The sets that share a key join the tree of the first
-   of them. A key covers several shingles from all over a text, so common phrases do not crowd the trees.
+   of them. A key covers several shingles from all over a text, so common phrases do not crowd the trees. A common
+   passage can; such a tree is planted anew by the shingles that its most typical set lacks.
 2. **Subtrees.** A tree is cut into subtrees that fit a task, and each is traversed. Most trees are a single subtree.
-3. **Crowns.** The upper levels of the larger trees are traversed by Spark joins, one level at a time. Pairs of nodes
+3. **Crowns.** The upper levels of the taller trees are traversed by Spark joins, one level at a time. Pairs of nodes
    that their sizes keep apart or that are connected by now are pruned; each remaining pair of subtrees is a task.
 
 No candidate is ever dropped. Shingles are compared by 64-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,13 +33,15 @@ from guildbook.llm.corpus import in_chunks, row_key, take_rows, whole_text
 from guildbook.llm.shingles import scramble, shingle_sets
 from guildbook.llm.signature_tree import Traversal
 from guildbook.operators.components import with_component
-from guildbook.operators.joins import lookup
+from guildbook.operators.joins import lookup, union_all
 from guildbook.operators.ordering import with_totals_before
 from guildbook.parallelism import shuffle_width, spread
 from guildbook.shipping import ship_library
 from guildbook.sources.scratch import stage
 
 _CROWN_FAN_OUT = 16
+_LINKS_PER_BATCH = 10_000
+_MOST_TYPICAL = "max((kinship, node)).node AS node"
 
 
 @dataclass(frozen=True)
@@ -61,6 +66,20 @@ class Similarity:
         """The threshold as written, so that a pair exactly at it links."""
         return Fraction(str(self.threshold))
 
+    @property
+    def load(self) -> Column:
+        """How much of ``subtree_shingles`` a set takes up."""
+        return F.greatest("n_shingles", F.lit(math.ceil(self.subtree_shingles / self.subtree_sets)))
+
+
+class _Forest(NamedTuple):
+    """Every row with the ``digest`` of its set; each distinct set as a ``node``; the trees' members; their texts."""
+
+    rows: DataFrame
+    sets: DataFrame
+    members: DataFrame
+    texts: DataFrame
+
 
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``, ``kept`` and ``row_key``.
@@ -68,23 +87,15 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     A component holds the rows that reach each other by links, and is named by its smallest ``doc_id``. That row is the
     one that is ``kept``.
 
-    A null or blank text has no shingles and links with nothing. A null id ranks last. Repeated rows link with each
-    other, and exactly one of them is kept. Other columns are ignored, and no documents give no rows.
+    A null or blank text has no shingles and links with nothing, and a long one is compared whole. A null id ranks last.
+    Repeated rows link with each other, and exactly one of them is kept. Other columns are ignored, and no documents
+    give no rows.
     """
-    ship_library(docs.sparkSession)
-    texts = docs.select(row_key(), whole_text().alias("text"))
-    rows = stage(_describe(spread(texts), similarity).withColumn("place", F.monotonically_increasing_id()))
-    worded = rows.where("n_shingles > 0")
-    sets = stage(worded.groupBy("digest").agg(F.min("place").alias("node"), F.count("*").alias("copies")))
-
-    first_rows = worded.select(F.col("place").alias("node"), "row_key", "n_shingles")
-    members = stage(_plant_trees(worded).join(first_rows, "node"))
-    wanted = members.select("node", "row_key").distinct()
-    member_texts = stage(texts.dropDuplicates(["row_key"]).join(wanted.hint("merge"), "row_key").drop("row_key"))
-    components = _connect(members.drop("row_key"), member_texts, similarity)
-
-    joined = sets.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    return _name_components(rows, stage(joined.select("digest", F.coalesce("component", "node").alias("component"))))
+    forest = _grow_forest(docs, similarity)
+    components = _connect(forest.members, forest.texts, similarity)
+    joined = forest.sets.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    by_digest = stage(joined.select("digest", F.coalesce("component", "node").alias("component")))
+    return _name_components(forest.rows, by_digest)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -92,26 +103,62 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     return take_rows(docs, find_near_copies(docs, similarity).where("kept"), row_key())
 
 
-def routing_keys(tokens: np.ndarray, threshold: Fraction) -> np.ndarray:
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the documents that each set stands for.
+
+    A set goes by the smallest ``doc_id`` that has it. The links have ``set_id``, the larger ``other_id`` and their
+    ``jaccard`` index; the members have ``doc_id`` and ``set_id``, for every row with a word. A crowd of near copies has
+    very many links, so use ``find_near_copies`` if the groups are all that matters.
+    """
+    forest = _grow_forest(docs, similarity)
+    placed = _cut_subtrees(forest.members.selectExpr("*", "node AS component"), ["n_shingles", "node"], similarity)
+    links = _traverse(_descend_crowns(placed, similarity), forest.texts, similarity, every_link=True)
+    for end, other in ("ab", "ba"):
+        names = forest.sets.selectExpr(f"node AS {end}", f"row_key.doc_id AS {end}_id")
+        links = lookup(links, names, end, spread_by=other)
+    pairs = links.selectExpr("least(a_id, b_id) AS set_id", "greatest(a_id, b_id) AS other_id", "jaccard").distinct()
+    names = forest.sets.selectExpr("digest", "row_key.doc_id AS set_id")
+    return pairs, lookup(forest.rows, names, "digest", spread_by="rank").select("rank.row_key.doc_id", "set_id")
+
+
+def routing_keys(tokens: np.ndarray, threshold: Fraction, common: np.ndarray | None = None) -> np.ndarray:
     """Keys of which a non-empty set shares at least one with every set that is similar to it.
 
     Sets are split into a number of parts that depends on the size class of the larger one, so a set makes keys for each
     class that a larger partner can have. The two differ in at most ``slack`` shingles. With parts ranked the same way
-    on both sides, fullest first, the best part that they agree on is among the first ``slack + 1`` of each.
+    on both sides, the best part that they agree on is among the first ``slack + 1`` of each. The fullest parts come
+    first. Given ``common`` tokens, the same for both sets, there are more parts, and other tokens count far more.
     """
     shared, whole = threshold.as_integer_ratio()
     slack = len(tokens) * (whole - shared) // shared
+    spare, weights = (1.25, None) if common is None else (3, np.where(np.isin(tokens, common), 1, 1000))
     mixed = scramble(tokens)
     keys = []
     for size_class in range(len(tokens).bit_length(), (len(tokens) + slack).bit_length() + 1):
-        parts = 2**size_class * (whole - shared) // shared * 5 // 4 + 1
+        parts = int(2**size_class * (whole - shared) // shared * spare) + 1
         part_of = (tokens % np.uint64(parts)).astype(np.intp)
         contents = scramble(np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 48))
         np.add.at(contents, part_of, mixed)
-        keys.append(contents[np.argsort(-np.bincount(part_of, minlength=parts), kind="stable")[: slack + 1]])
+        keys.append(contents[np.argsort(-np.bincount(part_of, weights, parts), kind="stable")[: slack + 1]])
     return np.concatenate(keys).view(np.int64)
 
 
+def _grow_forest(docs: DataFrame, similarity: Similarity) -> _Forest:
+    ship_library(docs.sparkSession)
+    texts = docs.select(row_key(), whole_text().alias("text"))
+    rank = "struct(isnull(row_key.doc_id) AS unnamed, row_key, monotonically_increasing_id() AS place) AS rank"
+    rows = stage(_describe(spread(texts), similarity).selectExpr(rank, "n_shingles", "digest", "keys"))
+    by_set = rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
+    node = F.expr("min(rank).place AS node")
+    sets = stage(by_set.agg(node, F.expr("min(rank).row_key AS row_key"), F.count("*").alias("copies")))
+
+    members = stage(_plant(by_set.agg(node, F.first("keys").alias("keys")), like=rows).join(sets, "node"))
+    wanted = members.select("node", "row_key").distinct()
+    texts = stage(texts.dropDuplicates(["row_key"]).join(wanted.hint("merge"), "row_key").select("node", "text"))
+    members = _thin_out(members.select("tree", "node", "n_shingles", "kinship"), texts, similarity)
+    return _Forest(rows, sets, members, texts)
+
+
 def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set by its size, its ``digest`` and its routing ``keys``."""
 
@@ -132,25 +179,58 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(describe, f"row_key {key_type}, n_shingles bigint, digest binary, keys array<bigint>")
 
 
-def _plant_trees(rows: DataFrame) -> DataFrame:
-    """Which ``node`` stands in which ``tree``. A distinct set is one node, and stands nowhere if it shares no key.
+def _plant(nodes: DataFrame, like: DataFrame) -> DataFrame:
+    """Which ``node`` stands in which ``tree``, given their ``keys``. One that shares no key stands nowhere.
 
-    ``kinship`` counts how often the tree's nodes have one of the node's keys.
+    ``kinship`` counts how often the tree's nodes have one of the node's keys. The table ``like`` shows the common keys.
     """
-    distinct = rows.groupBy("digest").agg(F.min("place").alias("node"), F.first("keys").alias("keys"))
-    postings = distinct.select(F.explode("keys").alias("key"), "node")
-    holders = postings.groupBy("key").agg(F.min("node").alias("tree"), F.count("*").alias("holders"))
-    all_keys = rows.select(F.explode("keys").alias("key"))
-    planted = lookup(postings, stage(holders.where("holders > 1")), "key", spread_by="node", keys=all_keys)
+    key = F.explode("keys").alias("key")
+    holders = nodes.select(key, "node").groupBy("key").agg(F.min("node").alias("tree"), F.count("*").alias("holders"))
+    shared = stage(holders.where("holders > 1"))
+    planted = lookup(nodes.select(key, "node"), shared, "key", spread_by="node", keys=like.select(key))
     return planted.groupBy("tree", "node").agg(F.sum("holders").alias("kinship"))
 
 
+def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Plant the trees that exceed a subtree anew, for as long as that halves them. Crowds of near copies remain."""
+    settled, earlier_load = [], math.inf
+    while True:
+        trees = members.groupBy("tree").agg(F.sum(similarity.load).alias("load"), F.expr(_MOST_TYPICAL))
+        crowded = stage(trees.where(F.col("load") > similarity.subtree_shingles))
+        load = crowded.agg(F.sum("load")).first()[0]
+        if not load or 2 * load > earlier_load:
+            every = union_all([*settled, members]).groupBy("tree", "node", "n_shingles")
+            return stage(every.agg(F.sum("kinship").alias("kinship"))) if settled else members
+
+        marked = lookup(members, crowded.select("tree", "load"), "tree", "left", spread_by="node")
+        settled.append(marked.where("load IS NULL"))
+        uprooted = stage(marked.where("load IS NOT NULL"))
+        nodes = stage(_keys_beside_typical(uprooted, crowded.join(texts, "node"), texts, similarity))
+        members = stage(_plant(nodes, like=nodes).join(uprooted.select("node", "n_shingles").distinct(), "node"))
+        earlier_load = load
+
+
+def _keys_beside_typical(members: DataFrame, typical: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """New ``keys`` for each member, which hold within its tree and avoid what the tree's ``typical`` text has."""
+
+    def rekey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        threshold = similarity.ratio
+        for chunk in in_chunks(batches):
+            sets, commons = (shingle_sets(chunk[name], similarity.shingle_words) for name in ("text", "typical"))
+            trees = chunk["tree"].to_pylist()
+            keys = [routing_keys(own, threshold, common) ^ tree for own, common, tree in zip(sets, commons, trees)]
+            yield pa.record_batch({"node": chunk["node"], "keys": pa.array(keys, pa.list_(pa.int64()))})
+
+    worded = members.select("tree", "node").join(texts.hint("merge"), "node")
+    both = lookup(worded, stage(typical.selectExpr("tree", "text AS typical")), "tree", spread_by="node", keys=members)
+    return both.mapInArrow(rekey, "node bigint, keys array<bigint>")
+
+
 def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``component`` of each ``node`` that stands in a tree."""
+    """The ``component`` of each ``node`` that has a text."""
     placed = _cut_subtrees(members, ["n_shingles", "node"], similarity)
     # A tree's most typical set visits all its subtrees, which connects most of a crowd of near copies at once.
-    trees = placed.groupBy("tree").agg(F.max("subtree").alias("last"), F.expr("max((kinship, node)).node AS node"))
-    tall = stage(trees.where("last > 0"))
+    tall = stage(placed.groupBy("tree").agg(F.max("subtree").alias("last"), F.expr(_MOST_TYPICAL)).where("last > 0"))
     visits = tall.selectExpr("tree", "explode(sequence(0L, last)) AS subtree", "node")
     standing = visits.union(placed.select(*visits.columns))
     alone = standing.selectExpr("*", "subtree AS left", "subtree AS right", "node AS component")
@@ -171,27 +251,23 @@ def _links_across_subtrees(members: DataFrame, texts: DataFrame, similarity: Sim
     sizes = stage(members.groupBy("component").agg(F.min("n_shingles").alias("component_smallest")))
     ranked = stage(lookup(members, sizes, "component", spread_by="node"))
     placed = _cut_subtrees(ranked, ["component_smallest", "component", "n_shingles", "node"], similarity)
-    pairs = _descend_crowns(placed, similarity)
-    sides = pairs.selectExpr("*", "explode(array_distinct(array(left, right))) AS subtree")
-    return _traverse(placed.join(sides, ["tree", "subtree"]), texts, similarity)
+    return _traverse(_descend_crowns(placed, similarity), texts, similarity)
 
 
 def _cut_subtrees(members: DataFrame, order: list[str], similarity: Similarity) -> DataFrame:
     """Add the ``subtree`` of each member, numbered from 0 within its tree."""
-    least_load = -(-similarity.subtree_shingles // similarity.subtree_sets)
-    loaded = members.withColumn("load", F.greatest("n_shingles", F.lit(least_load)))
-    summed = with_totals_before(loaded, "tree", order, before="load")
+    summed = with_totals_before(members.withColumn("load", similarity.load), "tree", order, before="load")
     return stage(summed.selectExpr(*members.columns, f"before DIV {similarity.subtree_shingles} AS subtree"))
 
 
 def _descend_crowns(placed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of subtrees (``tree``, ``left``, ``right``) that could still join two components.
+    """The members of each pair of subtrees, ``left`` and ``right``, that could still join two components.
 
     These nodes stand for hundreds of sets or more, whose combined bitmap is full, so they hold the range of their sizes
     and of their components instead.
     """
     shared, whole = similarity.ratio.as_integer_ratio()
-    last_subtree, span = placed.agg(F.max("subtree")).first()[0], 1
+    last_subtree, span = placed.agg(F.max("subtree")).first()[0] or 0, 1
     while span * _CROWN_FAN_OUT <= last_subtree:
         span *= _CROWN_FAN_OUT
     summary = "struct(min(n_shingles) smallest, max(n_shingles) largest, min(component) low, max(component) high)"
@@ -208,25 +284,23 @@ def _descend_crowns(placed: DataFrame, similarity: Similarity) -> DataFrame:
         kept = opened.where(f"left_child <= right_child AND {may_link} AND {apart}")
         pairs = kept.selectExpr("tree", "left_child AS left", "right_child AS right")
         span //= _CROWN_FAN_OUT
-    return pairs
+    sides = pairs.selectExpr("*", "explode(array_distinct(array(left, right))) AS subtree")
+    return placed.join(sides, ["tree", "subtree"])
 
 
-def _traverse(work: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links ``a``, ``b`` between components, from the nodes of each pair of subtrees ``left`` and ``right``."""
+def _traverse(work: DataFrame, texts: DataFrame, similarity: Similarity, every_link: bool = False) -> DataFrame:
+    """Links between the components ``a`` and ``b``, from the members of each pair of subtrees."""
+    pair = ["tree", "left", "right"]
 
     def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links, rows = [], _with_sets(batches, similarity)
-        for (_, left, right), group in groupby(rows, key=itemgetter("tree", "left", "right")):
-            links += _links(list(group), left, right, similarity.ratio)
-            if len(links) >= 10_000:
-                yield pa.RecordBatch.from_pylist(links)
-                links = []
-        if links:
-            yield pa.RecordBatch.from_pylist(links)
+        groups = (list(rows) for _, rows in groupby(_with_sets(batches, similarity), key=itemgetter(*pair)))
+        links = (link for rows in groups for link in _links(rows, similarity.ratio, every_link))
+        for some in batched(links, _LINKS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some))
 
-    pair = ["tree", "left", "right"]
     dealt = work.join(texts.hint("merge"), "node").repartition(shuffle_width(work), *pair).sortWithinPartitions(*pair)
-    return stage(dealt.select(*pair, "subtree", "component", "text").mapInArrow(traverse, "a bigint, b bigint"))
+    found = dealt.select(*pair, "subtree", "component", "text").mapInArrow(traverse, "a long, b long, jaccard double")
+    return stage(found)
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[dict]:
@@ -236,19 +310,17 @@ def _with_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Ite
             yield row | {"tokens": tokens}
 
 
-def _links(rows: list[dict], left: int, right: int, threshold: Fraction) -> list[dict]:
-    components = [row["component"] for row in rows]
-    traversal = Traversal([row["tokens"] for row in rows], components, threshold)
-    trees = [traversal.tree([at for at, row in enumerate(rows) if row["subtree"] == side]) for side in {left, right}]
-    links = traversal.links_within(*trees) if left == right else traversal.links_between(*trees)
-    return [{"a": components[one], "b": components[other]} for one, other in links]
+def _links(rows: list[dict], threshold: Fraction, every_link: bool) -> Iterator[dict]:
+    components, sides = [row["component"] for row in rows], {rows[0]["left"], rows[0]["right"]}
+    traversal = Traversal([row["tokens"] for row in rows], threshold, None if every_link else components)
+    trees = [traversal.tree([at for at, row in enumerate(rows) if row["subtree"] == side]) for side in sides]
+    for one, other, jaccard in traversal.links_within(*trees) if len(trees) == 1 else traversal.links_between(*trees):
+        yield {"a": components[one], "b": components[other], "jaccard": jaccard}
 
 
 def _name_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """The result, given the ``component`` of each ``digest`` whose row is not alone."""
-    rank = F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key", "place").alias("rank")
-    ranked = rows.select("digest", "n_shingles", rank)
-    labelled = stage(lookup(ranked, components, "digest", "left", spread_by="rank").drop("digest"))
+    """The result, given the ``component`` of each ``digest`` whose row may not be alone."""
+    labelled = stage(lookup(rows.drop("keys"), components, "digest", "left", spread_by="rank").drop("digest"))
     grouped = labelled.where("component IS NOT NULL")
     heads = stage(grouped.groupBy("component").agg(F.min("rank").alias("head"), F.count("*").alias("size")))
     single = labelled.where("component IS NULL").selectExpr("*", "rank AS head", "1L AS size")

@@ -42,18 +42,20 @@ def token_bitmaps(sets: Sequence[np.ndarray]) -> list[int]:
 
 
 class Traversal:
-    """Finds links among non-empty sorted ``sets``: enough to connect all sets that are similar, and no more.
+    """Finds the links among non-empty sorted ``sets``, each as two indexes and their Jaccard index.
 
-    Sets with equal ``labels`` are connected beforehand. Two nodes that are already connected are skipped like two that
-    are too far apart, so a crowd of near copies takes one link per set, not one per pair.
+    Given ``labels``, it finds only enough links to connect the sets, taking those with equal labels as connected. Two
+    nodes that are connected already are then skipped like two that are too far apart, so a crowd of near copies takes
+    one link per set, not one per pair.
     """
 
-    def __init__(self, sets: Sequence[np.ndarray], labels: Sequence[int], threshold: Fraction):
+    def __init__(self, sets: Sequence[np.ndarray], threshold: Fraction, labels: Sequence[int] | None = None):
         self._sets = sets
         self._bitmaps = token_bitmaps(sets)
         self._shared, self._whole = threshold.as_integer_ratio()
-        first_with_label = {}
-        self._parent = [first_with_label.setdefault(label, index) for index, label in enumerate(labels)]
+        self._connects = labels is not None
+        first_with = {}
+        self._parent = [first_with.setdefault(label, index) for index, label in enumerate(labels or range(len(sets)))]
         self.visited = 0
 
     def tree(self, members: Sequence[int]) -> Node:
@@ -65,20 +67,21 @@ class Traversal:
             level = [*map(_parent_of, level[::2], level[1::2]), *level[len(level) // 2 * 2 :]]
         return level[0]
 
-    def links_within(self, node: Node) -> Iterator[tuple[int, int]]:
+    def links_within(self, node: Node) -> Iterator[tuple[int, int, float]]:
         """The links among the sets of one tree."""
         if not self._is_united(node):
             for child in node.children:
                 yield from self.links_within(child)
             yield from self.links_between(*node.children)
 
-    def links_between(self, left: Node, right: Node) -> Iterator[tuple[int, int]]:
+    def links_between(self, left: Node, right: Node) -> Iterator[tuple[int, int, float]]:
         """The links from the sets of one tree to those of another."""
         pending = [(left, right)]
         while pending:
             left, right = pending.pop()
             self.visited += 1
-            if not self._may_link(left, right):
+            overlap, union = _best_case(left, right)
+            if self._whole * overlap < self._shared * union:
                 continue
             if self._root(left.member) == self._root(right.member) and self._is_united(left) and self._is_united(right):
                 continue
@@ -86,15 +89,10 @@ class Traversal:
                 left, right = right, left
             if left.children:
                 pending += [(child, right) for child in left.children]
-            else:
+                continue
+            if self._connects:
                 self._parent[self._root(left.member)] = self._root(right.member)
-                yield left.member, right.member
-
-    def _may_link(self, left: Node, right: Node) -> bool:
-        """Whether the greatest possible overlap reaches the threshold against the smallest possible union."""
-        overlap = min(left.largest, right.largest, (left.bitmap & right.bitmap).bit_count())
-        union = max(left.smallest, overlap) + max(right.smallest, overlap) - overlap
-        return self._whole * overlap >= self._shared * union
+            yield left.member, right.member, overlap / union
 
     def _is_united(self, node: Node) -> bool:
         if not node.united:
@@ -111,6 +109,12 @@ class Traversal:
         return member
 
 
+def _best_case(left: Node, right: Node) -> tuple[int, int]:
+    """The greatest overlap that a set under one node can have with a set under the other, and their least union."""
+    overlap = min(left.largest, right.largest, (left.bitmap & right.bitmap).bit_count())
+    return overlap, max(left.smallest, overlap) + max(right.smallest, overlap) - overlap
+
+
 def _parent_of(first: Node, second: Node) -> Node:
     return Node(
         first.bitmap | second.bitmap,

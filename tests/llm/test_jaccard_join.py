@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from guildbook.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies, routing_keys
+from guildbook.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies, routing_keys, similar_pairs
 from guildbook.llm.shingles import scramble, shingle_sets
 from guildbook.llm.signature_tree import Traversal
 from tests.llm.support import ODD_ROWS, documents, in_any_order, prose, words_of
@@ -31,7 +31,7 @@ def partition(count: int, links) -> set[frozenset]:
     return set(group_of.values())
 
 
-def similar_pairs(sets: list[set], threshold: Fraction):
+def pairs_by_brute_force(sets: list[set], threshold: Fraction):
     for one, other in combinations(range(len(sets)), 2):
         if sets[one] and len(sets[one] & sets[other]) >= threshold * len(sets[one] | sets[other]):
             yield one, other
@@ -39,7 +39,7 @@ def similar_pairs(sets: list[set], threshold: Fraction):
 
 def by_brute_force(rows: list[tuple], similarity: Similarity) -> list[tuple]:
     sets = [shingles_of(row[1], similarity.shingle_words) for row in rows]
-    groups = partition(len(rows), similar_pairs(sets, similarity.ratio))
+    groups = partition(len(rows), pairs_by_brute_force(sets, similarity.ratio))
     ranked = [sorted(group, key=lambda member: (rows[member][0] is None, rows[member][0])) for group in groups]
     return in_any_order(
         (rows[member][0], len(sets[member]), rows[group[0]][0], len(group), member == group[0])
@@ -77,36 +77,42 @@ def test_sets_right_at_the_threshold_share_a_routing_key(threshold):
         tokens = draw.sample(range(10**9), union)
         differing = int(union * (1 - threshold))
         own = draw.choice([0, draw.randint(0, differing)])
-        one, other = (
-            routing_keys(hashed(part), threshold) for part in (tokens[own:], tokens[: union - differing + own])
-        )
-        assert set(one) & set(other)
+        one, other = hashed(tokens[own:]), hashed(tokens[: union - differing + own])
+        for common in (None, hashed(draw.sample(tokens, draw.randrange(union)))):
+            assert set(routing_keys(one, threshold, common)) & set(routing_keys(other, threshold, common))
 
 
-def test_the_traversal_connects_what_brute_force_does():
+def test_the_traversal_finds_what_brute_force_does():
     draw, threshold = random.Random(3), Fraction(3, 4)
     for _ in range(30):
         sets = [set(draw.sample(range(14), draw.randint(1, 12))) for _ in range(draw.randint(1, 50))]
-        traversal = Traversal([*map(hashed, sets)], range(len(sets)), threshold)
-        links = list(traversal.links_within(traversal.tree(range(len(sets)))))
-        groups = partition(len(sets), similar_pairs(sets, threshold))
-        assert partition(len(sets), links) == groups and len(links) == len(sets) - len(groups)
+        members, expected = range(len(sets)), list(pairs_by_brute_force(sets, threshold))
+        every, enough = (
+            [tuple(sorted(link[:2])) for link in traversal.links_within(traversal.tree(members))]
+            for traversal in (Traversal([*map(hashed, sets)], threshold, labels) for labels in (None, members))
+        )
+        groups = partition(len(sets), expected)
+        assert sorted(every) == expected
+        assert partition(len(sets), enough) == groups and len(enough) == len(sets) - len(groups)
 
 
 @pytest.mark.parametrize("own_tokens", [1, 30], ids=["near copies", "a shared passage"])
 def test_a_crowd_is_traversed_in_linear_time(own_tokens):
     sets = [hashed([*range(100), *range(1000 * key, 1000 * key + own_tokens)]) for key in range(1, 513)]
-    traversal = Traversal(sets, range(len(sets)), Fraction(9, 10))
+    traversal = Traversal(sets, Fraction(9, 10), range(len(sets)))
     assert len(list(traversal.links_within(traversal.tree(range(len(sets)))))) == (511 if own_tokens == 1 else 0)
     assert traversal.visited < 10 * len(sets)
 
 
-@pytest.mark.parametrize(
-    "similarity",
-    [Similarity(), Similarity(3, 0.9, subtree_sets=3), Similarity(1, 0.5, subtree_shingles=300)],
-    ids=["default", "tall trees", "low threshold"],
-)
-def test_crowds_chains_and_copies(spark, similarity):
+def test_a_passage_that_all_documents_share_leaves_no_tall_tree(spark, monkeypatch):
+    monkeypatch.delattr("guildbook.llm.jaccard_join._descend_crowns")
+    rows = [(key, f"{prose(0, 150)} {prose(key, 45)}") for key in range(1, 1500)]
+    rows += [(-key, f"{text} Fin.") for key, text in rows[:40]]
+    found = find_near_copies(documents(spark, rows), Similarity(3, 0.9, subtree_sets=32))
+    assert tuples_of(found.where("NOT kept"), "doc_id", "component_id") == [(key, -key) for key in range(1, 41)]
+
+
+def crowds_chains_and_copies() -> list[tuple]:
     draw, crowd, chain = random.Random(4), prose(1, 130), [prose(2, 100)]
     while len(chain) < 25:
         chain.append(edited(chain[-1], 1, draw))
@@ -117,11 +123,34 @@ def test_crowds_chains_and_copies(spark, similarity):
         *(prose(4, 90) + " " + prose(seed, draw.randrange(12)) for seed in range(10, 50)),
         *(" ".join(draw.choices("abAB", k=draw.randrange(5))) for _ in range(40)),
     ]
-    rows = list(enumerate(draw.sample(texts, len(texts))))
+    return list(enumerate(draw.sample(texts, len(texts))))
+
+
+@pytest.mark.parametrize(
+    "similarity",
+    [Similarity(), Similarity(3, 0.9, subtree_sets=3), Similarity(1, 0.5, subtree_shingles=300)],
+    ids=["default", "tall trees", "low threshold"],
+)
+def test_components(spark, similarity):
+    rows = crowds_chains_and_copies()
     found = find_near_copies(documents(spark, rows), similarity)
     assert in_any_order(tuples_of(found, *SHOWN)) == by_brute_force(rows, similarity)
 
 
+def test_every_link_between_different_sets(spark):
+    rows, first_with = crowds_chains_and_copies(), {}
+    sets = [frozenset(shingles_of(text, 5)) for _, text in rows]
+    names = [first_with.setdefault(shingles, key) for key, shingles in enumerate(sets)]
+    pairs, members = similar_pairs(documents(spark, rows), Similarity(subtree_sets=20))
+
+    assert tuples_of(members) == [(key, name) for key, name in enumerate(names) if sets[key]]
+    assert tuples_of(pairs) == [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in pairs_by_brute_force(sets, Fraction(4, 5))
+        if (names[one], names[other]) == (one, other)
+    ]
+
+
 def test_odd_rows(odd_docs, as_if_large):
     assert in_any_order(tuples_of(find_near_copies(odd_docs), *SHOWN)) == by_brute_force(ODD_ROWS, Similarity())
 
@@ -134,4 +163,4 @@ def test_one_row_of_each_component_stays_with_all_its_columns(odd_docs):
 
 
 def test_no_documents(no_docs):
-    assert drop_near_copies(no_docs).isEmpty()
+    assert drop_near_copies(no_docs).isEmpty() and all(rows.isEmpty() for rows in similar_pairs(no_docs))
