@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from guildbook.llm.corpus import WORD, let, row_key, take_rows, whole_text
 from guildbook.operators.joins import lookup
-from guildbook.operators.ordering import with_position, with_totals_before
+from guildbook.operators.ordering import top_per_key, with_position, with_totals_before
 from guildbook.parallelism import spread
 from guildbook.sources.scratch import stage
 
 LEAST_QUALITY = 1e-3
 
+_CLOSING_DRAWS = 64
+
 
 def prose_quality(text: Column) -> Column:
     """A weight from 0 to 1: lexical variety (Herdan's C, which hardly depends on length), less for symbols."""
@@ -67,10 +69,12 @@ def plan_mix(
     targets = stage(_fill_targets(sizes, weights, share, max_epochs))
 
     queued = with_totals_before(draws, "origin", ["draw", "row_key"], words_before="size")
-    budgeted = lookup(queued, targets, "origin", spread_by="row_key", keys=draws)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    budget = F.col("target") - epochs * F.col("source_size")
-    copies = epochs + (F.col("words_before") + F.col("size") / 2 < budget).cast("bigint")
+    room = F.col("target") - epochs * F.col("source_size") - F.col("words_before")
+    budgeted = stage(lookup(queued, targets, "origin", spread_by="row_key", keys=draws).withColumn("room", room))
+    budgeted = lookup(budgeted, stage(_closing_picks(budgeted)), "origin", "left", spread_by="row_key")
+    is_drawn = F.expr("size > 0 AND (size <= room OR array_contains(picks, words_before) IS TRUE)")
+    copies = epochs + is_drawn.cast("bigint")
     return budgeted.select(
         "row_key.doc_id",
         "size",
@@ -107,6 +111,33 @@ def _draw_keys(docs: DataFrame, quality: Column, seed: int) -> DataFrame:
     return measured.select("row_key", "origin", "size", (-F.log(uniform) / F.col("quality")).alias("draw"))
 
 
+def _closing_picks(budgeted: DataFrame) -> DataFrame:
+    """For each source, the documents (by ``words_before``) that use up the room which the first misfit leaves.
+
+    Of the next few in key order, each is taken if it still fits. So is the smallest of the others, if that ends nearer
+    to the budget. One very long document at the boundary thus does not throw a small source off its target.
+    """
+    misfits = top_per_key(budgeted.where("size > greatest(room, 0)"), ["origin"], ["words_before"], _CLOSING_DRAWS)
+    queues = misfits.groupBy("origin").agg(
+        F.max("room").alias("room"), F.sort_array(F.collect_list(F.struct("words_before", "size"))).alias("queue")
+    )
+
+    def offer(state: Column, doc: Column) -> Column:
+        picks = F.array_append(state["picks"], doc["words_before"])
+        taken = state.withField("room", state["room"] - doc["size"]).withField("picks", picks)
+        smallest = F.least(state["smallest"], F.struct(doc["size"].alias("size"), doc["words_before"].alias("pick")))
+        return F.when(doc["size"] <= state["room"], taken).otherwise(state.withField("smallest", smallest))
+
+    def round_off(state: Column) -> Column:
+        with_smallest = F.array_append(state["picks"], state["smallest"]["pick"])
+        return F.when(state["smallest"]["size"] < 2 * state["room"], with_smallest).otherwise(state["picks"])
+
+    start = F.expr("struct(room, array(), NULL)").cast(
+        "struct<room: double, picks: array<bigint>, smallest: struct<size: bigint, pick: bigint>>"
+    )
+    return queues.select("origin", F.aggregate("queue", start, offer, round_off).alias("picks"))
+
+
 def _fill_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Add each source's ``target``: its weight times a common level, or its ceiling if that is lower.
 

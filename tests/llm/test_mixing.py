@@ -67,6 +67,13 @@ def test_better_documents_are_drawn_more_often_and_unweighted_sources_never(spar
     assert 0.72 < sum(key % 2 == 0 for key in taken) / len(taken) < 0.86
 
 
+def test_a_long_document_at_the_boundary_gives_way_to_shorter_ones(spark):
+    docs = documents(spark, [(0, "word " * 1000), *((key, "word " * 10) for key in range(1, 101))])
+    long_one_first = F.when(F.col("doc_id") == 0, 1e9).otherwise(1.0)
+    plan = plan_mix(docs, cycled_weights(docs, CYCLE), share=0.2, quality=long_one_first)
+    assert tuples_of(plan.where("copies > 0"), "taken") == [(10,)] * 40
+
+
 def test_prose_weighs_more_than_junk(spark):
     good, *junk = evaluate(spark, prose_quality, [prose(1, 200), "buy " * 200, prose(1, 200).replace(" ", "$$$ ")])
     assert 0 < max(junk) < good / 5 and good <= 1
