@@ -4,7 +4,8 @@ Offsets count code points from 0, and ends are exclusive. Every function takes t
 patterns are possessive or anchored at the start of a run, so that a long run of letters or digits is read once.
 """
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
@@ -12,6 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+LETTER = r"[\p{L}\p{M}\p{N}]"
+
 # A control character that marks where matches begin, and another that stands in for it in the text itself.
 _MARK, _STAND_IN = "\x01", "\x02"
 
@@ -60,12 +63,18 @@ KINDS = (
 )
 
 
-def has_identifier(text: Column) -> Column:
+def named_entities(names: Sequence[str]) -> Kind:
+    """A further kind, ``entity``: any of these names as whole words, in any case."""
+    any_name = f"(?iu:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})"
+    return Kind("entity", any_name, f"(?<!{LETTER}){any_name}(?!{LETTER})", lambda value: F.lit(True))
+
+
+def has_identifier(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
     """Whether ``identifiers_in`` would find anything; much cheaper than finding out where."""
-    return text.rlike("[0-9@]") & reduce(or_, (kind.occurs_in(text) for kind in KINDS))
+    return reduce(or_, (kind.occurs_in(text) for kind in kinds))
 
 
-def identifiers_in(text: Column) -> Column:
+def identifiers_in(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
     """Structs of ``start``, ``end``, ``value`` and ``kind``, by kind and then by start.
 
     Each kind is matched by itself, leftmost first, so spans of different kinds may overlap. A match that fails its
@@ -77,7 +86,7 @@ def identifiers_in(text: Column) -> Column:
         named = F.transform(valid, lambda match: match.withField("kind", F.lit(kind.name)))
         return F.when(kind.occurs_in(text), named).otherwise(F.array())
 
-    return F.concat(*map(spans, KINDS))
+    return F.concat(*map(spans, kinds))
 
 
 def matches_in(text: Column, pattern: str) -> Column:

@@ -5,27 +5,35 @@ entity c carries IC(c) = -log p(c) of information, and a term t discloses PMI(c;
 Both are estimated from the whole corpus. A term that discloses too great a share is generalised, or removed if even its
 generalisation discloses too much.
 
-The entities are the identifiers that ``identifiers`` finds. Only the documents that hold one are ever shuffled; the
-others contribute their term counts and come out untouched.
+The entities are the identifiers that ``identifiers`` finds, and any names that the caller protects. Only the documents
+that hold one are ever shuffled; the others contribute their term counts and come out untouched.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildbook.llm.corpus import doc_id, let, whole_text
-from guildbook.llm.identifiers import code_points, excerpt, has_identifier, identifiers_in, matches_in
+from guildbook.llm.identifiers import (
+    KINDS,
+    LETTER,
+    code_points,
+    excerpt,
+    has_identifier,
+    identifiers_in,
+    matches_in,
+    named_entities,
+)
 from guildbook.operators.joins import lookup
 from guildbook.parallelism import spread
 from guildbook.sources.scratch import stage
 
 GENERALISED, REMOVED = "generalised", "removed"
 
-_LETTER = r"[\p{L}\p{M}\p{N}]"
-_TERM = f"{_LETTER}++"
-_CUT_TERMS = rf"\A{_TERM}|(?<!{_LETTER}){_TERM}\z"
+_TERM = f"{LETTER}++"
+_CUT_TERMS = rf"\A{_TERM}|(?<!{LETTER}){_TERM}\z"
 
 
 def first_letters(term: Column) -> Column:
@@ -49,23 +57,21 @@ class Disclosure:
     generalise: Callable[[Column], Column] = first_letters
 
 
-def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure(), protected: Sequence[str] = ()) -> DataFrame:
     """For every row: ``doc_id``, the ``spans`` that were replaced, and ``sanitised_text``.
 
-    A span has ``start``, ``end``, ``kind`` and ``replacement``, and spans are sorted by start. Every identifier gives
-    a span of its kind. In a document that holds an entity, so does every occurrence, near or far, of a term that
-    discloses that entity, with the kind ``generalised`` or ``removed``.
+    A span has ``start``, ``end``, ``kind`` and ``replacement``, and spans are sorted by start. Every identifier gives a
+    span of its kind, and every ``protected`` name one of the kind ``entity``. In a document that holds an entity, every
+    occurrence of a term that discloses it, near or far, gives a span of the kind ``generalised`` or ``removed``.
 
-    A null text counts as empty. A row with a null or repeated id is a document of its own, but a repeated text is no
-    further evidence of disclosure. Other columns are ignored, and no documents give no rows.
+    A null text counts as empty, and a long one is searched whole. A row with a null or repeated id is a document of
+    its own, but a repeated text counts once towards ``min_texts``. Other columns are ignored, and no documents give
+    no rows.
     """
+    kinds = (*KINDS, named_entities(protected)) if protected else KINDS
     texts = spread(docs.select(doc_id(), whole_text().alias("text")))
-    is_personal = has_identifier(F.col("text"))
-    personal = stage(
-        texts.where(is_personal).select(
-            F.monotonically_increasing_id().alias("row"), "doc_id", "text", identifiers_in(F.col("text")).alias("found")
-        )
-    )
+    is_personal, found = has_identifier(F.col("text"), kinds), identifiers_in(F.col("text"), kinds)
+    personal = stage(texts.where(is_personal).withColumns({"row": F.monotonically_increasing_id(), "found": found}))
     risks = stage(_disclosing_terms(texts, personal, disclosure))
     spans = _spans_by_row(personal, _disclosing_occurrences(personal, risks, disclosure))
     changed = personal.join(spans.hint("merge"), "row").select("doc_id", "spans", _rewritten().alias("sanitised_text"))

@@ -105,6 +105,20 @@ def test_disclosing_terms_are_generalised_or_removed_wherever_they_stand(spark,
     }
 
 
+def test_a_protected_name_takes_the_terms_that_reveal_it_along(spark):
+    texts = [
+        "Has Grey Pox and takes zorbitol.",
+        "Zorbitol helps with grey pox.",
+        *["Has grey poxes and takes tea, which helps with it."] * 30,
+    ]
+    sanitised = sanitise(documents(spark, enumerate(texts)), protected=["grey pox"]).where("doc_id < 3")
+    assert [text for _, text in tuples_of(sanitised, "doc_id", "sanitised_text")] == [
+        "Has [ENTITY] and takes [REMOVED].",
+        "[REMOVED] helps with [ENTITY].",
+        texts[2],
+    ]
+
+
 def test_copies_are_no_further_evidence(spark):
     texts = [
         "Velmora: 10.0.0.1", "Velmora is at 10.0.0.1", *["Quexley: 10.0.0.2"] * 2, *["It is very quiet at home."] * 30
