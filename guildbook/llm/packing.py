@@ -35,11 +35,13 @@ _SEQUENCES_PER_BATCH = 256
 class Packing:
     """Sequences hold at most ``length`` tokens. Penalties are in tokens of padding.
 
+    A shorter sequence is filled up with ``pad_id``, unless its length is a power of two and so batches as it is.
     Inside a sentence a cut is possible every ``stride`` tokens, so that text without punctuation packs too.
     Cuts are optimised over whole documents of about ``horizon`` tokens at a time, which bounds a task's memory.
     """
 
     length: int = 2048
+    pad_id: int = 0
     sentence_penalty: int = 16
     mid_sentence_penalty: int = 96
     stride: int = 64
@@ -49,6 +51,12 @@ class Packing:
         if not 1 <= self.stride <= self.length:
             raise ValueError("stride must lie from 1 to length")
 
+    def padded(self, ids: np.ndarray) -> bytes:
+        """A sequence's ids and its padding, as little-endian 32-bit integers."""
+        filled = np.full(len(ids) if len(ids).bit_count() == 1 else self.length, self.pad_id, "<u4")
+        filled[: len(ids)] = ids
+        return filled.tobytes()
+
 
 def pack_sequences(
     docs: DataFrame,
@@ -58,7 +66,7 @@ def pack_sequences(
     epoch: Column | None = None,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``n_tokens``, ``ids`` (little-endian 32-bit, unpadded) and ``pieces``.
+    """One row per sequence: ``sequence_id``, ``n_tokens`` before padding, the padded ``ids``, and ``pieces``.
 
     Documents follow each other by ``epoch``, if given, then by ``doc_id``, each closed by the end id. Sequence ids rise
     in that order, with gaps between shards. A piece is the part of a document that lies in the sequence: ``doc_id``,
@@ -77,7 +85,10 @@ def pack_sequences(
                 positions, penalties = possible_cuts(_sentence_ends(vocabulary)[ids], bounds, packing)
                 cuts = np.array(cheapest_cuts(positions.tolist(), penalties.tolist(), packing.length))
                 for first in range(0, len(cuts) - 1, _SEQUENCES_PER_BATCH):
-                    yield _sequences(stretch, ids, bounds, cuts[first:][: _SEQUENCES_PER_BATCH + 1], next_id + first)
+                    some = cuts[first:][: _SEQUENCES_PER_BATCH + 1]
+                    numbers = next_id + first + np.arange(len(some) - 1)
+                    padded = [packing.padded(ids[start:stop]) for start, stop in pairwise(some)]
+                    yield pa.record_batch([numbers, np.diff(some), padded, _pieces(stretch, bounds, some)], _SEQUENCE)
                 next_id += len(cuts) - 1
 
     return encode_in_shards(docs, vocabulary, shard_bytes, epoch).mapInArrow(pack, from_arrow_schema(_SEQUENCE))
@@ -150,10 +161,8 @@ def _stretches(documents: Iterator[Encoded], horizon: int) -> Iterator[list[Enco
         yield stretch
 
 
-def _sequences(
-    stretch: list[Encoded], ids: np.ndarray, bounds: np.ndarray, cuts: np.ndarray, first_id: int
-) -> pa.RecordBatch:
-    """The sequences between consecutive ``cuts``. A piece begins at every cut and at every document's beginning."""
+def _pieces(stretch: list[Encoded], bounds: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    """The pieces between each two consecutive ``cuts``. One begins at every cut and at every document's beginning."""
     edges = np.union1d(cuts, bounds[(cuts[0] < bounds) & (bounds < cuts[-1])])
     starts = edges[:-1]
     owners = np.searchsorted(bounds, starts, side="right") - 1
@@ -166,12 +175,4 @@ def _sequences(
         "epoch": [stretch[owner].epoch for owner in owners],
     }
     pieces = pa.StructArray.from_arrays([pa.array(columns[name], pa.int64()) for name in _PIECE.names], _PIECE.names)
-    return pa.record_batch(
-        [
-            first_id + np.arange(len(cuts) - 1),
-            np.diff(cuts),
-            [ids[start:stop].astype("<u4").tobytes() for start, stop in pairwise(cuts)],
-            pa.ListArray.from_arrays(np.searchsorted(edges, cuts).astype(np.int32), pieces),
-        ],
-        _SEQUENCE,
-    )
+    return pa.ListArray.from_arrays(np.searchsorted(edges, cuts).astype(np.int32), pieces)

@@ -68,7 +68,12 @@ def test_documents_keep_their_order_and_are_cut_between_sentences(spark, as_if_l
 
 def test_text_without_sentences_in_short_stretches(spark):
     rows = [(key, "la " * (key * 37)) for key in range(30)]
-    unpacked(pack_sequences(documents(spark, rows), vocabulary(), Packing(length=16, stride=5, horizon=5000)), rows, 16)
+    sequences = pack_sequences(
+        documents(spark, rows), vocabulary(), Packing(length=9, pad_id=7, stride=4, horizon=5000)
+    )
+    unpacked(sequences, rows, 9)
+    padding = {(row["n_tokens"], *np.frombuffer(row["ids"], "<u4")[row["n_tokens"] :]) for row in rows_of(sequences)}
+    assert {(9,), (8,), (7, 7, 7)} <= padding and all(len(tail) in (0, 9 - length) for length, *tail in padding)
 
 
 def test_odd_rows(odd_docs):
