@@ -1,11 +1,15 @@
 """The store's versions, and the scratch folder."""
 
+import sys
+from pathlib import Path
 from types import SimpleNamespace
+from zipfile import ZipFile
 
 import pytest
 from pyspark.sql import functions as F
 
 from guildbook.parallelism import side_by_side
+from guildbook.shipping import ship_library
 from guildbook.sources import filesystem, scratch, tables
 from guildbook.sources.store import Changes, Store
 from tests.support import at, frame, tuples_of
@@ -102,3 +106,12 @@ def test_a_single_machine_without_the_setting_gets_a_folder_of_its_own(tmp_path,
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
     folder = scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert chosen == [folder] and folder.startswith(str(tmp_path))
+
+
+def test_workers_import_the_library_from_an_archive_in_the_shared_folder(spark):
+    ship_library(spark)
+    ship_library(spark)
+    (archive,) = Path(spark.conf.get("spark.checkpoint.dir")).glob("*.zip")
+    assert "guildbook/sources/store.py" in ZipFile(archive).namelist()
+    paths = spark.range(1).select(F.udf(lambda: sys.path, "array<string>")()).first()[0]
+    assert any(path.endswith(archive.name) for path in paths)
