@@ -1,5 +1,7 @@
 """What the extractor knows about each block of a page. No feature depends on the language of the text."""
 
+from typing import NamedTuple
+
 from guildbook.llm.dom import PARTS, Block, Page
 
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -23,9 +25,8 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
         for block in siblings:
             chars_by_tag[block.tag] = chars_by_tag.get(block.tag, 0) + block.chars
             leaf_chars += 0 if block.children else block.chars
-        family = (
-            len(siblings), parent.chars / total, _link_density(parent), leaf_chars / parent.chars, parent.controls
-        )
+        of_parent = parent.chars / total, _link_density(parent), leaf_chars / parent.chars, parent.controls
+        family = (*of_parent, len(siblings), _heading_level(siblings[0]))
         for place, block in enumerate(siblings):
             rows[block.index] = (
                 *_own_features(block),
@@ -44,8 +45,8 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
 
 def _own_features(block: Block) -> tuple[float, ...]:
     return (
-        block.tag == "h1",
-        block.tag in HEADINGS,
+        _heading_level(block),
+        _heading_level(block.children[0]) if block.children else -1,
         block.tag in _TEXT_TAGS,
         block.tag in _LIST_TAGS,
         block.tag in _TABLE_TAGS,
@@ -61,6 +62,11 @@ def _own_features(block: Block) -> tuple[float, ...]:
     )
 
 
+def _heading_level(block: Block) -> int:
+    """From 6 for the highest heading down to 0 for none."""
+    return len(HEADINGS) - HEADINGS.index(block.tag) if block.tag in HEADINGS else 0
+
+
 def _cue(block: Block, part: str) -> int:
     """How strongly a block's markup says that it is this part of the page, from 0 to 3."""
     return 2 * (block.declared == part) + (part in block.suggested)
@@ -74,64 +80,93 @@ def _looks_peripheral(block: Block) -> bool:
     return block.hidden or block.declared not in (None, "main") or not block.suggested <= {"main"}
 
 
+class _Ancestry(NamedTuple):
+    """Counts over a block and its ancestors."""
+
+    depth: int
+    fences: int
+    firm_fences: int
+    declared_mains: int
+    named_mains: int
+
+
 class _Outline:
     """Where each block stands relative to the page's landmarks.
 
-    A *fence* is a block that looks peripheral. It is *firm* unless it may be a mere wrapper of the article. The
-    *core* is the block whose children hold most plain text outside firm fences, the *headline* is the highest heading
-    that does not follow the core, and the *story* is the smallest block that holds both.
+    A *fence* is a block that looks peripheral. It is *firm* unless it may be a mere wrapper of the article. The *core*
+    is the block whose children hold most plain text outside firm fences, and the *headline* is the highest heading that
+    does not follow the core. The *story* is the smallest block that holds both, and the *lead* the smallest that holds
+    the headline and anything else.
     """
 
     def __init__(self, blocks: list[Block]):
-        self._ends = list(range(1, len(blocks) + 1))
-        self._holds_h1 = [block.tag == "h1" for block in blocks]
-        self._holds_main = [0 if _looks_peripheral(block) else _cue(block, "main") for block in blocks]
-        for block in reversed(blocks[1:]):
-            at, above = block.index, block.parent.index
-            self._ends[above] = max(self._ends[above], self._ends[at])
-            self._holds_h1[above] |= self._holds_h1[at]
-            self._holds_main[at] *= "comments" not in block.suggested
-            self._holds_main[above] = max(self._holds_main[above], self._holds_main[at])
-
-        self._inherited, self._plain_chars = [], [0] * len(blocks)
-        for block in blocks:
-            depth, fences, firm, in_main, in_named = self._inherited[block.parent.index] if block.parent else (0,) * 5
-            if _looks_peripheral(block):
-                fences, firm = fences + 1, firm + (not self._may_wrap(block, block.chars / blocks[0].chars, in_main))
-            in_main, in_named = in_main + (block.declared == "main"), in_named + ("main" in block.suggested)
-            self._inherited.append((depth + 1, fences, firm, in_main, in_named))
-            if block.parent and not block.children and not firm:
-                self._plain_chars[block.parent.index] += (block.chars - block.link_chars) * (4 if in_main else 1)
-
+        self._look_down(blocks)
+        self._look_up(blocks)
         self._core = max(blocks, key=lambda block: self._plain_chars[block.index] * (1 + self._holds_h1[block.index]))
         headings = [block for block in blocks[: self._ends[self._core.index]] if block.tag in HEADINGS[:2]]
-        self._headline = min(headings, key=self._rank_as_headline, default=self._core)
-        self._story = self._headline
+        self._headline = self._story = self._lead = min(headings, key=self._rank_as_headline, default=self._core)
         while not self._contains(self._story, self._core):
             self._story = self._story.parent
+        while self._lead.parent and self._lead.chars == self._headline.chars and headings:
+            self._lead = self._lead.parent
+        self._of_page = (
+            self._holds_main[0],
+            self._story.index == 0,
+            self._lead.index == 0,
+            self._lead.chars - self._headline.chars,
+            self._headline.tag == "h1",
+        )
 
     def features(self, block: Block) -> tuple[float, ...]:
-        at, core, story = block.index, self._core, self._story
+        at, core = block.index, self._core
+        own, of_core = self._ancestry[at], self._ancestry[core.index]
         most_plain = self._plain_chars[core.index] + 1
         return (
-            *self._inherited[at],
+            *self._of_page,
+            *own,
+            own.depth - of_core.depth,
+            own.declared_mains - of_core.declared_mains,
             _looks_peripheral(block),
             self._holds_h1[at],
             self._holds_main[at],
-            self._holds_main[0],
             self._plain_chars[at] / most_plain,
             self._plain_chars[(block.parent or block).index] / most_plain,
             self._contains(core, block),
             self._contains(block, core),
-            self._contains(story, block),
+            self._contains(self._story, block),
+            self._contains(self._lead, block),
             self._contains(block, self._headline),
-            self._contains(self._headline.parent or story, block),
             at < self._headline.index,
             at >= self._ends[core.index],
-            self._inherited[at][0] - self._inherited[core.index][0],
-            story.index == 0,
         )
 
+    def _look_down(self, blocks: list[Block]) -> None:
+        """Note where each subtree ends and which landmarks it holds."""
+        self._ends = list(range(1, len(blocks) + 1))
+        self._holds_h1 = [block.tag == "h1" for block in blocks]
+        self._holds_main = [0 if _looks_peripheral(block) else _cue(block, "main") for block in blocks]
+        for block in reversed(blocks[1:]):
+            at, above = block.index, block.parent.index
+            self._ends[above] = max(self._ends[above], self._ends[at])
+            self._holds_h1[above] |= self._holds_h1[at]
+            self._holds_main[at] *= "comments" not in block.suggested
+            self._holds_main[above] = max(self._holds_main[above], self._holds_main[at])
+
+    def _look_up(self, blocks: list[Block]) -> None:
+        """Note what surrounds each block, and credit plain text to the nearest ancestor that holds more than it."""
+        self._ancestry, self._plain_chars, holders = [], [0] * len(blocks), []
+        for block in blocks:
+            parent = block.parent
+            depth, fences, firm, declared, named = self._ancestry[parent.index] if parent else (0,) * 5
+            if _looks_peripheral(block):
+                may_wrap = self._may_wrap(block, block.chars / blocks[0].chars, declared + named)
+                fences, firm = fences + 1, firm + (not may_wrap)
+            declared, named = declared + (block.declared == "main"), named + ("main" in block.suggested)
+            self._ancestry.append(_Ancestry(depth + 1, fences, firm, declared, named))
+            holders.append(0 if not parent else holders[parent.index] if len(parent.children) == 1 else parent.index)
+            if not block.children and not firm:
+                self._plain_chars[holders[-1]] += (block.chars - block.link_chars) * 3 ** min(declared, 2)
+
     def _may_wrap(self, fence: Block, share: float, in_main: int) -> bool:
         """Whether a fence holds a landmark along with enough of the page's text: more, the weaker the landmark."""
         if self._holds_h1[fence.index] or self._holds_main[fence.index] > 1:
@@ -142,5 +177,5 @@ class _Outline:
         return outer.index <= inner.index < self._ends[outer.index]
 
     def _rank_as_headline(self, heading: Block) -> tuple:
-        firm = self._inherited[heading.index][2]
-        return firm > 0, heading.link_chars == heading.chars, heading.tag, abs(heading.index - self._core.index)
+        is_fenced = self._ancestry[heading.index].firm_fences > 0
+        return is_fenced, heading.link_chars == heading.chars, heading.tag, abs(heading.index - self._core.index)

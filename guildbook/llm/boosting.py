@@ -33,10 +33,10 @@ def fit_trees(
     rows: np.ndarray,
     labels: np.ndarray,
     *,
-    trees: int = 120,
+    trees: int = 160,
     depth: int = 6,
     learning_rate: float = 0.2,
-    rows_per_tree: int = 6000,
+    rows_per_tree: int = 8000,
     seed: int = 0,
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss on binned features.

@@ -52,6 +52,7 @@ PARTS = {
 _DECLARED_BY = {name: part for part, (names, _) in PARTS.items() for name in names.split()}
 _SUGGESTED_BY = {word + end: part for part, (_, words) in PARTS.items() for word in words.split() for end in ("", "s")}
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ABOUT_SOMETHING_ELSE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -115,7 +116,8 @@ def read_page(html: str) -> Page:
 
 @lru_cache(maxsize=4096)
 def _suggested_parts(names: str) -> frozenset[str]:
-    return frozenset(filter(None, (_SUGGESTED_BY.get(word.lower()) for word in _ATTRIBUTE_WORD.findall(names))))
+    words = _ATTRIBUTE_WORD.findall(_ABOUT_SOMETHING_ELSE.sub("", names))
+    return frozenset(filter(None, (_SUGGESTED_BY.get(word.lower()) for word in words)))
 
 
 class _Open(NamedTuple):

@@ -23,7 +23,7 @@ from guildbook.llm.practice_pages import practice_page
 from guildbook.parallelism import spread
 from guildbook.shipping import ship_library
 
-PRACTICE_PAGES = 3000
+PRACTICE_PAGES = 4000
 
 _CHUNK_BYTES = 1 << 20
 

@@ -11,10 +11,8 @@ from guildbook.llm.dom import LABEL, PARTS
 _SEMANTIC_TAGS = {
     "main": ["article", "main"], "menu": ["nav"], "header": ["header"], "footer": ["footer"], "sidebar": ["aside"]
 }
-_MARKINGS = [["tag"], ["tag"], ["name"], ["name"], ["none"], ["none"], ["tag", "name"], ["tag", "name", "none"]]
-_WRAPPER_NAMES = [
-    "wrap", "container", "page", "row", "site-content", "main", "has-sidebar", "layout with-ads", "nav-open"
-]
+_MARKINGS = [["tag"], ["name"], ["name"], ["none"], ["none"], ["tag", "name"], ["tag", "none"], ["tag", "name", "none"]]
+_WRAPPER_NAMES = ["wrap", "container", "page", "row", "site-content", "main", "sidebar-layout", "ads-on", "nav-open"]
 
 
 def practice_page(seed: int) -> str:
@@ -33,7 +31,7 @@ class _Site:
     def __init__(self, random: Random):
         self.random = random
         self.markings = random.choice(_MARKINGS)
-        self.paragraph_tag = random.choices(["p", "div", "br"], [8, 1, 1])[0]
+        self.paragraph_tag = random.choices(["p", "div", "br", "div p"], [7, 2, 1, 1])[0]
         self.paragraph_words = random.choice([3, 12, 40, 60, 120])
         self.stop = random.choices([". ", ", ", " ", " | "], [12, 2, 1, 1])[0]
         self.vocabulary = ["".join(random.choices("aeioulnrst", k=random.randint(1, 10))) for _ in range(40)]
@@ -42,10 +40,11 @@ class _Site:
         busy = self.random.choice([0, 0.3, 1, 1, 1, 1, 1, 1.4])
         before = self.some((self.notice, 0.3), (self.header, 0.6), (self.menu, 0.7), (self.advert, 0.35), scale=busy)
         beside = self.some((self.sidebar, 0.55), (self.advert, 0.15), (self.form, 0.1), scale=busy)
+        above = self.some((self.menu, 0.15), (self.advert, 0.15), (self.notice, 0.1), scale=busy)
         below = self.some((self.comments, 0.45), (self.sidebar, 0.2), (self.form, 0.2), (self.advert, 0.2), scale=busy)
         after = self.some((self.footer, 0.9), (self.notice, 0.2), (self.hidden, 0.1), scale=busy)
-        article = self.article() if "none" in self.markings or self.chance(0.92) else ""
-        column = self.wrapped(self.some((self.menu, 0.15), scale=busy) + article + below)
+        article = self.article() if "none" in self.markings or self.chance(0.95 if busy >= 1 else 0.7) else ""
+        column = self.wrapped(above + article + below)
         columns = [column, beside] if self.chance(0.6) else [beside, column]
         if self.chance(0.1):
             rows = [[before], columns, [after]] if self.chance(0.5) else [columns]
@@ -54,8 +53,12 @@ class _Site:
         return f"<html><body>{self.wrapped(before + self.wrapped(''.join(columns)) + after)}</body></html>"
 
     def article(self) -> str:
+        if self.chance(0.08) and "none" not in self.markings:
+            return self.part("main", self.blurb(1, self.random.choice([2, 20, 300])))
         label = f' {LABEL}="yes"'
-        headline = self.element(self.random.choices(["h1", "h2", "div"], [12, 4, 1])[0], self.words(1, 12), label)
+        tag = self.random.choices(["h1", "h2", "div"], [12, 4, 12 if self.paragraph_tag == "div" else 1])[0]
+        name = self.name("header") if tag == "h1" and "name" in self.markings and self.chance(0.15) else ""
+        headline = self.element(tag, self.words(1, 12), label + name)
         if "tag" in self.markings and headline.startswith("<h1") and self.chance(0.15):
             headline = self.element("header", headline)
         headline = headline if self.chance(0.92) else ""
@@ -67,7 +70,7 @@ class _Site:
             tag, name = self.random.choice(["div", "section"]), self.name("main") * ("name" in self.markings)
             sections = [self.element(tag, section, name) for section in sections]
         end = self.some((self.footer, 0.12), (self.comments, 0.1), marked=True) if self.markings != ["none"] else ""
-        if self.chance(0.12) and not headline.startswith("<header"):
+        if self.chance(0.12) and headline.startswith(("<h1", "<h2")):
             return self.wrapped(headline) + self.part("main", "".join(sections) + end)
         if len(sections) > 1 and self.chance(0.15):
             return self.part("main", headline + sections[0]) + self.insert() + self.part("main", "".join(sections[1:]))
@@ -84,6 +87,8 @@ class _Site:
         text = self.link(3, 15) if self.paragraph_tag == "p" and self.chance(0.02) else self.prose()
         if self.chance(0.2):
             text += f" {self.link(1, 8)} {self.element('em', self.words(1, 4))} {self.words(0, 12)}"
+        if self.paragraph_tag == "div p":
+            return self.element("div", self.element("p", text))
         return f"{text}<br><br>" if self.paragraph_tag == "br" else self.element(self.paragraph_tag, text)
 
     def subheading(self) -> str:
@@ -155,10 +160,12 @@ class _Site:
             ["", self.element("b", self.words(1, 2)), self.link(), self.element("div", self.link())]
         )
         remarks = (self.words(3, longest) for _ in self.times(1, 7))
-        entries = (
-            self.element(tag, text if tag == "p" else author + self.element("p", text), named) for text in remarks
+        body = self.random.choice(["<p>{}</p>", "<p>{}</p>", " {}"])
+        entries = "".join(
+            self.element(tag, text if tag == "p" else author + body.format(text), named) for text in remarks
         )
-        thread = (self.subheading() if self.chance(0.6) else "") + "".join(entries)
+        listed = self.element("ul", entries) if tag == "li" else self.wrapped(entries) if self.chance(0.2) else entries
+        thread = (self.subheading() if self.chance(0.6) else "") + listed
         return self.part("comments", thread + self.some((self.form, 0.3)))
 
     def part(self, part: str, inner: str) -> str:
@@ -190,7 +197,7 @@ class _Site:
     def wrapped(self, inner: str) -> str:
         while self.chance(0.35):
             name = self.random.choice(_WRAPPER_NAMES) if inner.count("</") > 3 and self.chance(0.5) else ""
-            tag = "main" if "<article" in inner and "<main" not in inner and self.chance(0.3) else "div"
+            tag = "main" if "<article" in inner and "<main" not in inner and self.chance(0.6) else "div"
             inner = self.element(tag, inner, f' class="{name}"')
         return inner
 

@@ -50,5 +50,9 @@ LAYOUTS = {
     "flat": f"<header>The Valley Times</header><nav>{_LINKS}</nav>{_STORY}<footer>{_LEGAL}</footer>",
     "inside a form": f"""<form action="/"><input type="hidden"><div class="menu">{_LINKS}</div>
         <div class="story">{_STORY}</div><div class="footer">{_LEGAL}</div></form>""",
+    "foreign names": f"""<div class="kopf">{_LINKS}</div><div class="hinweis">{_COOKIES}</div>
+        <div class="beitrag"><h1>{TITLE}</h1><div class="inhalt">{_BODY}</div></div>
+        <div class="leser"><h3>Leser</h3><ul><li><b>Kim</b> {_REMARK}<li><b>Sam</b> {_REMARK}</ul></div>""",
+    "nothing but text": f"<article>{ARTICLE}</article>",
     "bare": _STORY,
 }
