@@ -15,19 +15,27 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     In each pass every node merges into its neighbour with the lowest hash. That removes a constant
     share of the nodes, so even a long chain takes a logarithmic number of passes.
     """
-    nodes = nodes.withColumn("component", F.col("node"))
+    passes = []
     for seed in count():
         edges = checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if edges.isEmpty():
             break
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         draw = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
-        merges = stage(neighbours.groupBy("node").agg(F.min_by("neighbour", draw).alias("target")))
-        edges = _relabel(_relabel(edges, "a", merges, spread_by="b"), "b", merges, spread_by="a")
-        nodes = _relabel(nodes, "component", merges, spread_by="node")
-    return nodes
-
-
-def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str) -> DataFrame:
-    merged = lookup(rows, merges.toDF(column, "_target"), column, "left", spread_by=spread_by)
+        passes.append(stage(neighbours.groupBy("node").agg(F.min_by("neighbour", draw).alias("target"))))
+        one_end = _relabel(edges, "a", passes[-1], spread_by="b", keys=edges)
+        edges = _relabel(one_end, "b", passes[-1], spread_by="a", keys=edges)
+    if not passes:
+        return nodes.withColumn("component", F.col("node"))
+
+    # Followed from the last and smallest pass backwards, the merges cost no more than the first pass did.
+    targets = passes.pop()
+    for merges in reversed(passes):
+        targets = stage(_relabel(merges, "target", targets, spread_by="node", keys=merges))
+    return nodes.join(targets, "node", "left").select(*nodes.columns, F.coalesce("target", "node").alias("component"))
+
+
+def _relabel(rows: DataFrame, column: str, merges: DataFrame, spread_by: str, keys: DataFrame) -> DataFrame:
+    targets = merges.selectExpr(f"node AS {column}", "target AS _target")
+    merged = lookup(rows, targets, column, "left", spread_by=spread_by, keys=keys)
     return merged.withColumn(column, F.coalesce("_target", column)).drop("_target")
