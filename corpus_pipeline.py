@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from guildbook.llm.corpus import DOCUMENTS, row_key
 from guildbook.llm.exact_dedup import drop_exact_copies
-from guildbook.llm.jaccard_join import drop_near_copies
+from guildbook.llm.jaccard_join import Similarity, drop_near_copies
 from guildbook.llm.line_quality import clean_documents
 from guildbook.llm.mixing import apply_mix, cycled_weights, plan_mix
-from guildbook.llm.queries import NEAR_COPIES, SOURCE_WEIGHTS, describe_packing
-from guildbook.sources.scratch import scratch_path, stage
+from guildbook.llm.queries import SOURCE_WEIGHTS, pack_into_pieces
+from guildbook.sources.scratch import scratch_path, stage, temporary_scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,8 +27,8 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    return drop_near_copies(docs, NEAR_COPIES)
+    """Keep the first document of each group that is linked by sharing four fifths of their five-word shingles."""
+    return drop_near_copies(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the mix one epoch after another, so that the repeats of a document lie far apart."""
     repeat = F.row_number().over(Window.partitionBy(row_key()).orderBy("doc_id")) - 1
-    return describe_packing(docs, epoch=repeat)
+    return pack_into_pieces(docs, epoch=repeat)
 
 
 STAGES = [
@@ -52,8 +52,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``; returns the pieces of the packed sequences."""
+    """Apply all stages to the folder's ``documents``; returns the pieces of the packed sequences, with their ids."""
     rows = DOCUMENTS.read(spark, sf_dir)
     for name, step in STAGES:
-        rows = stage(step(spark, rows, sf_dir), scratch_path(spark, name))
+        path = scratch_path(spark, name)
+        with temporary_scratch(spark):
+            rows = stage(step(spark, rows, sf_dir), path)
     return rows

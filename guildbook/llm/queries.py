@@ -69,14 +69,14 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return describe_packing(DOCUMENTS.read(spark, data_dir))
+    return pack_into_pieces(DOCUMENTS.read(spark, data_dir)).drop("ids")
 
 
-def describe_packing(docs: DataFrame, epoch: Column | None = None) -> DataFrame:
-    """Pack ``docs`` and list the pieces, each with a checksum of its ids."""
+def pack_into_pieces(docs: DataFrame, epoch: Column | None = None) -> DataFrame:
+    """Pack ``docs`` and list the pieces, each with its ``ids`` and their checksum."""
     pieces = pieces_of(pack_sequences(docs, Vocabulary.named(PACKING_VOCABULARY, END_ID), epoch=epoch))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "epoch")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "epoch", "ids")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
