@@ -148,11 +148,16 @@ def _grow_forest(docs: DataFrame, similarity: Similarity) -> _Forest:
     texts = docs.select(row_key(), whole_text().alias("text"))
     rank = "struct(isnull(row_key.doc_id) AS unnamed, row_key, monotonically_increasing_id() AS place) AS rank"
     rows = stage(_describe(spread(texts), similarity).selectExpr(rank, "n_shingles", "digest", "keys"))
-    by_set = rows.where("n_shingles > 0").groupBy("digest", "n_shingles")
-    node = F.expr("min(rank).place AS node")
-    sets = stage(by_set.agg(node, F.expr("min(rank).row_key AS row_key"), F.count("*").alias("copies")))
-
-    members = stage(_plant(by_set.agg(node, F.first("keys").alias("keys")), like=rows).join(sets, "node"))
+    worded = rows.where("n_shingles > 0")
+    by_set = worded.groupBy("digest", "n_shingles").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
+    sets = stage(by_set.selectExpr("digest", "n_shingles", "copies", "first.place AS node", "first.row_key"))
+
+    # Rows are planted as they lie and equal sets folded afterwards, which spares all keys a shuffle.
+    places = worded.selectExpr("rank.place AS node", "digest", "keys")
+    planted = _plant(places).join(places.drop("keys"), "node")
+    folded = stage(planted.groupBy("tree", "digest").agg(F.max("kinship").alias("kinship")))
+    shared_trees = stage(folded.groupBy("tree").count().where("count > 1"))
+    members = stage(lookup(folded, shared_trees, "tree", "left_semi", spread_by="digest").join(sets, "digest"))
     wanted = members.select("node", "row_key").distinct()
     texts = stage(texts.dropDuplicates(["row_key"]).join(wanted.hint("merge"), "row_key").select("node", "text"))
     members = _thin_out(members.select("tree", "node", "n_shingles", "kinship"), texts, similarity)
@@ -179,15 +184,14 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(describe, f"row_key {key_type}, n_shingles bigint, digest binary, keys array<bigint>")
 
 
-def _plant(nodes: DataFrame, like: DataFrame) -> DataFrame:
+def _plant(nodes: DataFrame) -> DataFrame:
     """Which ``node`` stands in which ``tree``, given their ``keys``. One that shares no key stands nowhere.
 
-    ``kinship`` counts how often the tree's nodes have one of the node's keys. The table ``like`` shows the common keys.
+    ``kinship`` counts how often the tree's nodes have one of the node's keys.
     """
-    key = F.explode("keys").alias("key")
-    holders = nodes.select(key, "node").groupBy("key").agg(F.min("node").alias("tree"), F.count("*").alias("holders"))
-    shared = stage(holders.where("holders > 1"))
-    planted = lookup(nodes.select(key, "node"), shared, "key", spread_by="node", keys=like.select(key))
+    postings = nodes.select(F.explode("keys").alias("key"), "node")
+    holders = postings.groupBy("key").agg(F.min("node").alias("tree"), F.count("*").alias("holders"))
+    planted = lookup(postings, stage(holders.where("holders > 1")), "key", spread_by="node")
     return planted.groupBy("tree", "node").agg(F.sum("holders").alias("kinship"))
 
 
@@ -206,7 +210,7 @@ def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         settled.append(marked.where("load IS NULL"))
         uprooted = stage(marked.where("load IS NOT NULL"))
         nodes = stage(_keys_beside_typical(uprooted, crowded.join(texts, "node"), texts, similarity))
-        members = stage(_plant(nodes, like=nodes).join(uprooted.select("node", "n_shingles").distinct(), "node"))
+        members = stage(_plant(nodes).join(uprooted.select("node", "n_shingles").distinct(), "node"))
         earlier_load = load
 
 
