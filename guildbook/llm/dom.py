@@ -54,6 +54,8 @@ _SUGGESTED_BY = {word + end: part for part, (_, words) in PARTS.items() for word
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ABOUT_SOMETHING_ELSE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits; eight already exceed every code point.
+_OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True, eq=False)
@@ -89,7 +91,7 @@ class Page(NamedTuple):
 def read_page(html: str) -> Page:
     """Read any text as HTML, closing what is left open as a browser would."""
     reader = _Reader()
-    reader.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}")))
     reader.close()
 
     loose_text = {}
@@ -185,6 +187,13 @@ class _Reader(HTMLParser):
         top.block.link_chars += chars * top.in_link
         top.block.marks += data.count(".") + data.count(",") + data.count("。")
 
+    def close(self) -> None:
+        """Skip a tag or comment that never ends, which the base class would pass off as text."""
+        while (rest := self.rawdata).startswith("<") and not self.cdata_elem:
+            self.rawdata = ""
+            self.feed("" if rest.startswith("<!--") else rest.partition(">")[2])
+        super().close()
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """HTML has no marked sections: ``<![`` opens a comment that the next ``>`` closes."""
         return self.parse_bogus_comment(i, report)

@@ -81,6 +81,8 @@ class _Site:
             self.paragraph: 30, self.subheading: 3, self.listing: 2, self.table: 1, self.exhibit: 3, self.insert: 3
         }
         count = self.random.choice([0, 1, 2, 4, 7, 16])
+        if self.paragraph_tag == "div" and self.chance(0.15):
+            return "".join(f"<div>{self.prose()}" for _ in range(count + 1)) + "</div>" * (count + 1)
         return self.paragraph() + "".join(kind() for kind in self.random.choices([*kinds], [*kinds.values()], k=count))
 
     def paragraph(self) -> str:

@@ -34,6 +34,9 @@ from tests.support import frame, tuples_of
         ("<p>a &amp;lt; b&nbsp;&#99;&#x64;\n\te</p><p>f<br>g<hr>h", "a &lt; b cd e f g h"),
         ("<div>un<b>broken</b> <span class='ad'>wo</span>rd<p>next</div>loose", "unbroken word next loose"),
         ("<title>t</title><script>'</p>'</script><style>p{}</style><!-- c --><svg><text>s</text></svg>a", "a"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000}; &#xD800;", "A \ufffd \ufffd", id="impossible references"),
+        ('<p>a <a href="x>b</a></p>c &amp<!-- <p>never closed', "a b c &"),
+        ('<p>cut off</p><img src="x', "cut off"),
         ("<ul><li>a<li>b</ul></div></span><table><tr><td>c<td>d<tr><td>e</table>", "a b c d e"),
         ("<![odd[ x ]]><b><p>a</b>b</p>1 < 2<select><option>no</select>", "ab 1 < 2"),
     ],
