@@ -68,6 +68,14 @@ def stop_at_commit(number: int, published: bool = False):
         yield
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Discard all shuffle output and cached blocks, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    context.sc().env().mapOutputTracker().removeOutputsOnHost(context.sc().env().blockManager().blockManagerId().host())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def executed_plans(spark, query, data_dir: str) -> str:
     """The plans of all the actions that a query takes, including its intermediate writes."""
     history = spark._jsparkSession.sharedState().statusStore()

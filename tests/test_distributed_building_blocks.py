@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from guildbook.operators import ordering
 from guildbook.operators.components import with_component
 from guildbook.operators.joins import lookup, prefiltered
-from tests.support import frame, settings, tuples_of
+from tests.support import frame, lose_executors, settings, tuples_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -45,10 +45,7 @@ def test_positions(rows, history):
 def test_positions_outlive_everything_that_executors_hold(spark, rows):
     numbered = ordering.with_position(rows.withColumn("draw", F.rand()).repartition(3), ["draw", "step"])
     before = tuples_of(numbered)
-    context = spark.sparkContext._jsc
-    context.sc().env().mapOutputTracker().removeOutputsOnHost(context.sc().env().blockManager().blockManagerId().host())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
+    lose_executors(spark)
     assert tuples_of(numbered) == before
 
 
