@@ -109,6 +109,7 @@ def _cooccurrences(personal: DataFrame, disclosure: Disclosure) -> DataFrame:
 
     padded = code_points(F.concat(F.lit(" "), "text", F.lit(" ")))
     described = personal.select("row", F.xxhash64("text").alias("content"), let(padded, contexts).alias("mentions"))
+    # The outer form, because for the inner one Spark would compute the contexts once more to filter out empty lists.
     mentions = described.select("row", "content", F.inline_outer("mentions"))
     meetings = mentions.select("row", "content", "entity", F.explode("terms").alias("term")).distinct()
     pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.count_distinct("content").alias("n"))

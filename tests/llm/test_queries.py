@@ -16,7 +16,7 @@ from guildbook.llm.corpus import DOCUMENTS
 from guildbook.llm.tokenizing import Vocabulary
 from guildbook.sources.scratch import stage
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
-from tests.support import assert_same_rows, executed_plans, rows_of, tuples_of
+from tests.support import assert_same_rows, executed_plans, lose_executors, rows_of, tuples_of
 
 
 def ids_by_document(sample_dir: str, vocabulary: str) -> dict[int, np.ndarray]:
@@ -60,6 +60,14 @@ def test_no_python_worker_and_no_cross_join(spark, sample_dir, query):
     )
 
 
+@pytest.mark.parametrize("query", [queries.source_mix, queries.packed_pieces, queries.exact_copies])
+def test_results_outlive_everything_that_executors_hold(spark, sample_dir, as_if_large, query):
+    result = query(spark, sample_dir)
+    before = tuples_of(result)
+    lose_executors(spark)
+    assert tuples_of(result) == before
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     story = prose(50, 300)
     planted = [(20, story), (21, story.replace(" ", "  ")), (22, f"{story} The end."), (23, story.replace(" ", " | "))]
