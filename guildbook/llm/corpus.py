@@ -35,7 +35,9 @@ def doc_id() -> Column:
 
 def row_key(*further: str) -> Column:
     """What leads from a verdict back to its row, even if ``doc_id`` is null or shared by different texts."""
-    return F.struct(doc_id(), F.xxhash64(whole_text(), *further).alias("content")).alias("row_key")
+    # The cast gives the key the very type that it has when read back, so a join on it needs no second shuffle.
+    key = F.struct(doc_id(), F.xxhash64(whole_text(), *further)).cast("struct<doc_id: bigint, content: bigint>")
+    return key.alias("row_key")
 
 
 def take_rows(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
