@@ -161,9 +161,8 @@ def encode_in_shards(
     """
     ship_library(docs.sparkSession)
     epoch = F.lit(0) if epoch is None else F.coalesce(epoch, F.lit(0))
-    texts = docs.select(epoch.cast("bigint").alias("epoch"), doc_id(), whole_text().alias("text"))
-    texts = texts.withColumn("place", F.coalesce("doc_id", F.lit(2**63 - 1)))
-    bounds = _shard_bounds(texts, shard_bytes)
+    order = epoch.cast("bigint").alias("epoch"), F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("place")
+    bounds = _shard_bounds(docs.select(*order, (F.octet_length(whole_text()) + 1).alias("bytes")), shard_bytes)
     shared_bounds = docs.sparkSession.sparkContext.broadcast(bounds)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,7 +172,8 @@ def encode_in_shards(
             ids = pa.array(encoder_for(vocabulary).encode(chunk["text"]), pa.binary())
             yield pa.record_batch({"shard": shards, "epoch": chunk["epoch"], "doc_id": chunk["doc_id"], "ids": ids})
 
-    encoded = spread(texts).mapInArrow(encode, "shard int, epoch bigint, doc_id bigint, ids binary")
+    texts = spread(docs).select(*order, doc_id(), whole_text().alias("text"))
+    encoded = texts.mapInArrow(encode, "shard int, epoch bigint, doc_id bigint, ids binary")
     dealt = encoded.repartitionById(len(bounds) + 1, "shard")
     return dealt.sortWithinPartitions("shard", "epoch", F.asc_nulls_last("doc_id"), "ids")
 
@@ -186,9 +186,9 @@ def shards_in(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iter
         yield shard, (Encoded(row["epoch"], row["doc_id"], np.frombuffer(row["ids"], dtype)) for row in members)
 
 
-def _shard_bounds(texts: DataFrame, shard_bytes: int) -> list[tuple[int, int]]:
+def _shard_bounds(sizes: DataFrame, shard_bytes: int) -> list[tuple[int, int]]:
     """The epoch and place at which each shard but the first begins."""
-    sizes = stage(texts.selectExpr("0 AS corpus", "epoch", "place", "octet_length(text) + 1L AS bytes"))
+    sizes = stage(sizes.withColumn("corpus", F.lit(0)))
     shard_bytes = max(shard_bytes, (sizes.agg(F.sum("bytes")).first()[0] or 0) // MOST_SHARDS + 1)
     summed = with_totals_before(sizes, "corpus", ["epoch", "place"], before="bytes")
     firsts = summed.groupBy(F.expr(f"before DIV {shard_bytes}")).agg(F.min(F.struct("epoch", "place")).alias("first"))
