@@ -5,7 +5,8 @@ array of objects with ``id``, ``name``, ``arguments`` and optionally ``after``,
 needs. ``tool_call_id`` says which call a message of the role ``tool`` answers.
 
 Calls and results meet in a hash join on conversation and identifier, after each side is reduced to one row per
-identifier. Messages are then numbered by a range-partitioned sort, so no conversation has to fit in one task.
+identifier. Messages are then numbered by a range-partitioned sort, so no conversation has to fit in one task. All that
+happens without their texts, which are joined in at the end.
 """
 
 from collections.abc import Iterator, Mapping
@@ -60,7 +61,8 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     """
     for schema in schemas.values():
         check_schema(schema)
-    read = stage(_read_messages(messages, schemas))
+    written = stage(_read_messages(messages, schemas))
+    read = stage(written.drop("json").dropDuplicates(["place"]))
     calls = read.select("place", F.posexplode("call_ids").alias("step", "id")).select(_link("id"), "place", "step")
     is_result = F.col("role").eqNullSafe("tool")
     results = read.where(is_result).withColumn("link", _link("tool_call_id"))
@@ -79,14 +81,14 @@ def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
     placed = union_all([read.where(~is_result & (F.size("call_ids") == 0)), callers, answers]).selectExpr(
         "struct(conv_id) AS conversation",
         "coalesce(anchor, struct(place, -1 AS step)) AS anchor",
-        "turn",
+        "place",
         "role",
-        "json",
         "bigint(size(call_ids)) AS n_calls",
         "sort_array(array_union(problems, coalesce(faults, array()))) AS problems",
     )
     numbered = with_position_in(placed, "conversation", ["anchor"], first=0)
-    return numbered.select("conversation.conv_id", "position", "turn", "role", "json", "n_calls", "problems")
+    worded = written.select("place", "json").dropDuplicates(["place"]).join(numbered.hint("merge"), "place")
+    return worded.select("place.conv_id", "position", "place.turn", "role", "json", "n_calls", "problems")
 
 
 def transcripts(linked: DataFrame, messages_per_part: int = 512) -> DataFrame:
@@ -170,7 +172,7 @@ def _faults(call: dict, schemas: Schemas) -> list[str]:
 
 
 def _read_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:
-    """The distinct messages as ``read_message`` sees them, each with a ``place`` that identifies and orders it."""
+    """The messages as ``read_message`` sees them, each with a ``place`` that identifies and orders it."""
     ship_library(messages.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +184,7 @@ def _read_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:
         *(f"CAST({name if name in messages.columns else 'NULL'} AS string) AS {name}" for name in _OPTIONAL_INPUT),
     )
     place = F.expr("struct(conv_id, isnull(turn) AS unnumbered, turn, xxhash64(json) AS content)")
-    return spread(given).mapInArrow(read, from_arrow_schema(_READ)).withColumn("place", place).dropDuplicates(["place"])
+    return spread(given).mapInArrow(read, from_arrow_schema(_READ)).withColumn("place", place)
 
 
 def _link(identifier: str) -> Column:
