@@ -13,7 +13,8 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` a ``component`` that it shares with exactly the nodes that ``edges`` (``a, b``) reach.
 
     In each pass every node merges into its neighbour with the lowest hash. That removes a constant
-    share of the nodes, so even a long chain takes a logarithmic number of passes.
+    share of the nodes, so even a long chain takes a logarithmic number of passes. The first pass goes by
+    the nodes' own order, which settles at once every group that is tied to its least node.
     """
     passes = []
     for seed in count():
@@ -21,7 +22,7 @@ def with_component(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if edges.isEmpty():
             break
         neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        draw = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour")
+        draw = F.struct(F.xxhash64(F.lit(seed), "neighbour"), "neighbour") if seed else F.col("neighbour")
         passes.append(stage(neighbours.groupBy("node").agg(F.min_by("neighbour", draw).alias("target"))))
         one_end = _relabel(edges, "a", passes[-1], spread_by="b", keys=edges)
         edges = _relabel(one_end, "b", passes[-1], spread_by="a", keys=edges)
