@@ -23,8 +23,8 @@ def segment_members(store: Store, segments: int = 10, seed: int = 1, settled: fl
     """Each skilled member's ``segment``, and the squared ``distance`` to that segment's mean.
 
     A member is a vector of length 1 with equal weight on each of their skills. Equal skill sets are
-    clustered once, weighted by the members who have them. Passes go on until the share ``settled`` of
-    the members have no nearer mean than their own.
+    clustered once, weighted by the members who have them. Passes go on until every segment is in use and
+    the share ``settled`` of the members have no nearer mean than their own.
     """
     members = stage(stored_skill_sets(store))
     sets = stage(members.groupBy("skills").agg(F.min("member_id").alias("set_id"), F.count("*").alias("members")))
@@ -35,7 +35,8 @@ def segment_members(store: Store, segments: int = 10, seed: int = 1, settled: fl
     staying = F.expr("sum(IF(segment = nearest, members, 0)) AS staying")
     while True:
         sizes = measured.groupBy("nearest").agg(F.sum("members").alias("members"), staying).collect()
-        if sum(size.staying for size in sizes) >= settled * sum(size.members for size in sizes):
+        kept = [size.staying for size in sizes if size.staying]
+        if len(kept) == len(seeds) and sum(kept) >= settled * sum(size.members for size in sizes):
             break
         deserted = sorted(set(range(segments)) - {size.nearest for size in sizes})
         measured = _measure(_reassigned(measured, deserted), segments)

@@ -3,7 +3,7 @@
 Among all who have a given combination of skills, those with the fewest skills are the most similar to
 anyone who shares just that combination with them. So a mentor is compared only with the few smallest
 holders, the *leaders*, of some of their combinations. As in MinHash, those are the beginnings of the
-mentor's skills under random orders, which similar mentors are likely to share. One order costs one row
+mentor's skills under random orders, which similar mentors are likely to share. One order costs two rows
 per skill held, however large or crowded the sets are.
 
 A few hundred mentors, the *probes*, are also compared with everyone who shares a skill with them. They
@@ -40,9 +40,9 @@ def nearest_sets(sets: DataFrame, limit: int, quality: float, probes: int = 256)
     errors on the ``probes``. The probes themselves get their true best.
     """
     members = stage(sets.selectExpr("member_id", "sort_array(transform(skills, name -> xxhash64(name))) AS skills"))
-    probed = stage(members.orderBy(F.xxhash64("member_id")).limit(probes))
+    probed = stage(_with_company(members).orderBy(F.xxhash64("member_id")).limit(probes))
     truth = stage(_true_best(probed, members, limit))
-    if members.count() <= probes:
+    if probed.count() < probes:
         return truth
 
     possible, pairs = _sums(truth), []
@@ -50,20 +50,33 @@ def nearest_sets(sets: DataFrame, limit: int, quality: float, probes: int = 256)
         holders = stage(_combinations(members, orders=range(2**doubling, 2 ** (doubling + 1))))
         best = stage(_best_pairs(union_all([*pairs, _meet_leaders(holders, limit)]), members, limit))
         pairs = [best.select("member_id", "other_id")]
-        found = _sums(best.join(probed, "member_id", "left_semi"))
-        surplus = [found.get(member, 0) - quality * most for member, most in possible.items()] or [0]
-        if fmean(surplus) + 1e-9 >= _STANDARD_ERRORS * pstdev(surplus) / math.sqrt(len(surplus)):
+        if _is_enough(_sums(best.join(probed, "member_id", "left_semi")), possible, quality):
             return best.join(probed, "member_id", "left_anti").unionByName(truth)
 
 
+def _is_enough(found: dict[int, float], possible: dict[int, float], quality: float) -> bool:
+    """Whether the share of their best that the probes have found exceeds ``quality`` by a safe margin."""
+    share = sum(found.values()) / sum(possible.values())
+    spread_of_probes = pstdev(found.get(member, 0) - share * most for member, most in possible.items())
+    standard_error = spread_of_probes / fmean(possible.values()) / math.sqrt(len(possible))
+    return share - _STANDARD_ERRORS * standard_error >= quality - 1e-9
+
+
+def _with_company(members: DataFrame) -> DataFrame:
+    """The members who share a skill with anyone. The others have nothing to find, and would be useless as probes."""
+    held = members.select("member_id", F.explode("skills").alias("skill"))
+    shared = stage(held.groupBy("skill").count().where("count > 1"))
+    return members.join(lookup(held, shared, "skill", "left_semi", spread_by="member_id"), "member_id", "left_semi")
+
+
 def _combinations(members: DataFrame, orders: range) -> DataFrame:
-    """Each member's first skill, first two skills and so on under each order, as a hash that ignores the order."""
+    """Each member's single skills, whole set, and first two, three and more skills under each order, as hashes."""
     shuffled = "sort_array(transform(skills, skill -> (xxhash64(draw, skill) AS rank, skill AS skill))).skill"
     grown = f"aggregate({shuffled}, array(0L), (so_far, skill) -> array_prepend(so_far, so_far[0] ^ skill))"
     return (
         spread(members)
         .withColumn("draw", F.explode(F.sequence(F.lit(orders.start), F.lit(orders.stop - 1))))
-        .selectExpr("member_id", "size(skills) AS size", f"explode(slice({grown}, 1, size(skills))) AS combination")
+        .selectExpr("member_id", "size(skills) AS size", f"explode(skills || array_remove({grown}, 0L)) AS combination")
         .distinct()
     )
 

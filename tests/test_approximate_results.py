@@ -99,6 +99,12 @@ def test_nearest_sets_among_large_sets_of_few_skills(spark, mentors, probes):
     assert sum(value for _, _, value, _ in found) >= 0.9 * np.partition(similarities, -5)[:, -5:].sum()
 
 
+def test_nearest_sets_stop_when_hardly_anyone_shares_a_skill(spark):
+    sets = {key: {f"own {key}", "shared"} if key % 20 == 0 else {f"own {key}"} for key in range(200)}
+    rows = frame(spark, "member_id bigint, skills array<string>", [(key, sorted(names)) for key, names in sets.items()])
+    assert_near_best(tuples_of(nearest_sets(rows, 5, 0.9, probes=20)), sets, 0.9)
+
+
 def test_many_categories_spread_like_a_few(spark, tmp_path):
     draw, then = random.Random(9), at("2025-01-01")
     data_dir = write_tables(
