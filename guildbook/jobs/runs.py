@@ -76,13 +76,12 @@ class _OpenRun:
         last = marks.get(str(last_id)) if last_status == vocabulary.IN_PROGRESS else None
         if last and (last["task"]["purpose"], last["asked"]) == (task.purpose, asked):
             logger.info("Taking up run %d, which stopped", last_id)
-            return cls(last_id, task, Update(store, datetime.fromisoformat(last["started_at"])))
-
-        run_id = last_id + 1
-        opened = merges.opened_runs(_run_id_row(store.spark, run_id), *asked, now)
+            run_id, now, opened = last_id, datetime.fromisoformat(last["started_at"]), {}
+        else:
+            run_id = last_id + 1
+            opened = {tables.ENRICHMENT_RUNS: merges.opened_runs(_run_id_row(store.spark, run_id), *asked, now)}
         marks = marks | {str(run_id): {"task": asdict(task), "asked": asked, "started_at": now.isoformat()}}
-        store = store.commit(Changes(append={tables.ENRICHMENT_RUNS: opened}, marks={_OPEN_RUNS: marks}))
-        return cls(run_id, task, Update(store, now))
+        return cls(run_id, task, Update(store.commit(Changes(append=opened, marks={_OPEN_RUNS: marks})), now))
 
     @classmethod
     def reopen(cls, store: Store, run_id: int, enricher: Enricher) -> _OpenRun:
@@ -213,10 +212,10 @@ def _stopped_runs(store: Store) -> DataFrame:
 
 def _resume_from_log(store: Store, enricher: Enricher, now: datetime | None) -> DataFrame:
     """Enrich the members whom the log shows as loaded but not reached, and close the stopped runs."""
-    pending = audits.unreached_members(store).selectExpr("*", "member_id AS record_id")
+    stopped = _stopped_runs(store)
+    pending = audits.unreached_members(store).join(stopped, "run_id").selectExpr("*", "member_id AS record_id")
     journal = reply_journal(store, f"resume-{store.version}")
     enriched = in_record_order(enricher.enrich(stage(pending), journal), F.col("run_id"))
-    stopped = _stopped_runs(store)
     first_stopped = stopped.agg(F.min("run_id")).first()[0]
     if first_stopped is not None:
         update = Update(store, resolve_now(now))

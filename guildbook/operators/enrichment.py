@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame
@@ -102,14 +103,14 @@ class Enricher:
     def _attempt(self, bios: DataFrame, attempt: int, journal: str) -> DataFrame:
         """The parsed replies of one attempt, read from the journal once the missing ones have been added to it."""
         spark, path = bios.sparkSession, f"{journal}/attempt-{attempt}"
-        reader = spark.read.schema(_JOURNAL.schema)
+        saved = partial(spark.read.schema(_JOURNAL.schema).parquet, filesystem.literal(path))
         restarted = filesystem.exists(spark, path)
-        unasked = bios.join(reader.parquet(path), "bio_text", "left_anti") if restarted else bios
+        unasked = bios.join(saved(), "bio_text", "left_anti") if restarted else bios
         labels = {"bio_key": fingerprint(F.col("bio_text")), "attempts": F.lit(attempt)}
         for wave in _waves(unasked, self.policy.wave_size):
             replies = self.model.answer(self.prompt.requests(wave), attempt, self.policy)
             _JOURNAL.conform(_diagnosed(replies).withColumns(labels)).write.parquet(path, mode="append")
-        return reader.parquet(path).join(bios, "bio_text", "left_semi") if restarted else reader.parquet(path)
+        return saved().join(bios, "bio_text", "left_semi") if restarted else saved()
 
 
 def _waves(bios: DataFrame, wave_size: int | None) -> Iterator[DataFrame]:

@@ -20,7 +20,7 @@ def read_stream(spark: SparkSession, table: Table, path: str, files_per_batch: i
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source insists on a folder unless it is given a pattern, and this one matches just the path.
-    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", path))
+    return reader.parquet(re.sub(r"([^/]+)/*$", r"{\1}", filesystem.literal(path)))
 
 
 def stream_mark(name: str) -> str:
