@@ -41,7 +41,6 @@ from guildbook.sources.scratch import stage
 
 _CROWN_FAN_OUT = 16
 _LINKS_PER_BATCH = 10_000
-_MOST_TYPICAL = "max((kinship, node)).node AS node"
 
 
 @dataclass(frozen=True)
@@ -73,7 +72,10 @@ class Similarity:
 
 
 class _Forest(NamedTuple):
-    """Every row with the ``digest`` of its set; each distinct set as a ``node``; the trees' members; their texts."""
+    """Every row with the ``digest`` of its set; each distinct set as a ``node``; the trees' members; their texts.
+
+    A member has its ``tree``, ``node`` and ``n_shingles``, and the tree's whole ``load`` and most ``typical`` node.
+    """
 
     rows: DataFrame
     sets: DataFrame
@@ -92,10 +94,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     give no rows.
     """
     forest = _grow_forest(docs, similarity)
-    components = _connect(forest.members, forest.texts, similarity)
-    joined = forest.sets.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
-    by_digest = stage(joined.select("digest", F.coalesce("component", "node").alias("component")))
-    return _name_components(forest.rows, by_digest)
+    return _name_components(forest, _connect(forest.members, forest.texts, similarity))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -114,10 +113,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     placed = _cut_subtrees(forest.members.selectExpr("*", "node AS component"), ["n_shingles", "node"], similarity)
     links = _traverse(_descend_crowns(placed, similarity), forest.texts, similarity, every_link=True)
     for end, other in ("ab", "ba"):
-        names = forest.sets.selectExpr(f"node AS {end}", f"row_key.doc_id AS {end}_id")
+        names = forest.sets.selectExpr(f"node AS {end}", f"first.row_key.doc_id AS {end}_id")
         links = lookup(links, names, end, spread_by=other)
     pairs = links.selectExpr("least(a_id, b_id) AS set_id", "greatest(a_id, b_id) AS other_id", "jaccard").distinct()
-    names = forest.sets.selectExpr("digest", "row_key.doc_id AS set_id")
+    names = forest.sets.selectExpr("digest", "first.row_key.doc_id AS set_id")
     return pairs, lookup(forest.rows, names, "digest", spread_by="rank").select("rank.row_key.doc_id", "set_id")
 
 
@@ -150,18 +149,17 @@ def _grow_forest(docs: DataFrame, similarity: Similarity) -> _Forest:
     rows = stage(_describe(spread(texts), similarity).selectExpr(rank, "n_shingles", "digest", "keys"))
     worded = rows.where("n_shingles > 0")
     by_set = worded.groupBy("digest", "n_shingles").agg(F.min("rank").alias("first"), F.count("*").alias("copies"))
-    sets = stage(by_set.selectExpr("digest", "n_shingles", "copies", "first.place AS node", "first.row_key"))
+    sets = stage(by_set.withColumn("node", F.col("first.place")))
 
     # Rows are planted as they lie and equal sets folded afterwards, which spares all keys a shuffle.
     places = worded.selectExpr("rank.place AS node", "digest", "keys")
-    planted = _plant(places).join(places.drop("keys"), "node")
-    folded = stage(planted.groupBy("tree", "digest").agg(F.max("kinship").alias("kinship")))
-    shared_trees = stage(folded.groupBy("tree").count().where("count > 1"))
-    members = stage(lookup(folded, shared_trees, "tree", "left_semi", spread_by="digest").join(sets, "digest"))
-    wanted = members.select("node", "row_key").distinct()
+    planted = _plant(places.drop("digest")).join(places.drop("keys"), "node")
+    folded = planted.groupBy("tree", "digest").agg(F.max("kinship").alias("kinship")).join(sets, "digest")
+    members = _weigh(folded.select("tree", "node", "n_shingles", "kinship", "first.row_key"), similarity)
+
+    wanted = members.groupBy("row_key").agg(F.first("node").alias("node"))
     texts = stage(texts.dropDuplicates(["row_key"]).join(wanted.hint("merge"), "row_key").select("node", "text"))
-    members = _thin_out(members.select("tree", "node", "n_shingles", "kinship"), texts, similarity)
-    return _Forest(rows, sets, members, texts)
+    return _Forest(rows, sets, _thin_out(members.drop("row_key"), texts, similarity), texts)
 
 
 def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -185,65 +183,67 @@ def _describe(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _plant(nodes: DataFrame) -> DataFrame:
-    """Which ``node`` stands in which ``tree``, given their ``keys``. One that shares no key stands nowhere.
+    """Replace each node's ``keys`` by the trees that it stands in. A ``node`` that shares no key stands nowhere.
 
-    ``kinship`` counts how often the tree's nodes have one of the node's keys.
+    ``kinship`` counts how often the ``tree``'s nodes have one of the node's keys.
     """
-    postings = nodes.select(F.explode("keys").alias("key"), "node")
+    kept = nodes.drop("keys").columns
+    postings = nodes.select(F.explode("keys").alias("key"), *kept)
     holders = postings.groupBy("key").agg(F.min("node").alias("tree"), F.count("*").alias("holders"))
     planted = lookup(postings, stage(holders.where("holders > 1")), "key", spread_by="node")
-    return planted.groupBy("tree", "node").agg(F.sum("holders").alias("kinship"))
+    return planted.repartition("node").groupBy("tree", *kept).agg(F.sum("holders").alias("kinship"))
+
+
+def _weigh(planted: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the trees that have more than one, with the tree's ``load`` and its most ``typical`` node."""
+    planted = stage(planted)
+    trees = planted.groupBy("tree").agg(
+        F.count("*").alias("size"), F.sum(similarity.load).alias("load"), F.expr("max((kinship, node)).node AS typical")
+    )
+    return stage(lookup(planted.drop("kinship"), stage(trees.where("size > 1").drop("size")), "tree", spread_by="node"))
 
 
 def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Plant the trees that exceed a subtree anew, for as long as that halves them. Crowds of near copies remain."""
+    is_tall = F.col("load") > similarity.subtree_shingles
     settled, earlier_load = [], math.inf
-    while True:
-        trees = members.groupBy("tree").agg(F.sum(similarity.load).alias("load"), F.expr(_MOST_TYPICAL))
-        crowded = stage(trees.where(F.col("load") > similarity.subtree_shingles))
-        load = crowded.agg(F.sum("load")).first()[0]
-        if not load or 2 * load > earlier_load:
-            every = union_all([*settled, members]).groupBy("tree", "node", "n_shingles")
-            return stage(every.agg(F.sum("kinship").alias("kinship"))) if settled else members
-
-        marked = lookup(members, crowded.select("tree", "load"), "tree", "left", spread_by="node")
-        settled.append(marked.where("load IS NULL"))
-        uprooted = stage(marked.where("load IS NOT NULL"))
-        nodes = stage(_keys_beside_typical(uprooted, crowded.join(texts, "node"), texts, similarity))
-        members = stage(_plant(nodes).join(uprooted.select("node", "n_shingles").distinct(), "node"))
+    while 0 < (load := members.where(is_tall).agg(F.sum(similarity.load)).first()[0] or 0) <= earlier_load / 2:
+        settled.append(members.where(~is_tall))
+        planted = _plant(stage(_keys_beside_typical(members.where(is_tall), texts, similarity)))
+        members = _weigh(planted.withColumn("tree", F.xxhash64("tree", F.lit(len(settled)))), similarity)
         earlier_load = load
+    return union_all([*settled, members])
 
 
-def _keys_beside_typical(members: DataFrame, typical: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """New ``keys`` for each member, which hold within its tree and avoid what the tree's ``typical`` text has."""
+def _keys_beside_typical(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """New ``keys`` for each member, which hold within its tree and avoid what the tree's typical text has."""
 
     def rekey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         threshold = similarity.ratio
         for chunk in in_chunks(batches):
-            sets, commons = (shingle_sets(chunk[name], similarity.shingle_words) for name in ("text", "typical"))
+            sets, commons = (shingle_sets(chunk[name], similarity.shingle_words) for name in ("text", "common"))
             trees = chunk["tree"].to_pylist()
             keys = [routing_keys(own, threshold, common) ^ tree for own, common, tree in zip(sets, commons, trees)]
-            yield pa.record_batch({"node": chunk["node"], "keys": pa.array(keys, pa.list_(pa.int64()))})
+            yield chunk.select(["node", "n_shingles"]).append_column("keys", pa.array(keys, pa.list_(pa.int64())))
 
-    worded = members.select("tree", "node").join(texts.hint("merge"), "node")
-    both = lookup(worded, stage(typical.selectExpr("tree", "text AS typical")), "tree", spread_by="node", keys=members)
-    return both.mapInArrow(rekey, "node bigint, keys array<bigint>")
+    commons = stage(members.where("node = typical").join(texts, "node").selectExpr("tree", "text AS common"))
+    both = lookup(members.join(texts.hint("merge"), "node"), commons, "tree", spread_by="node", keys=members)
+    return both.mapInArrow(rekey, "node bigint, n_shingles bigint, keys array<bigint>")
 
 
 def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component`` of each ``node`` that has a text."""
-    placed = _cut_subtrees(members, ["n_shingles", "node"], similarity)
     # A tree's most typical set visits all its subtrees, which connects most of a crowd of near copies at once.
-    tall = stage(placed.groupBy("tree").agg(F.max("subtree").alias("last"), F.expr(_MOST_TYPICAL)).where("last > 0"))
-    visits = tall.selectExpr("tree", "explode(sequence(0L, last)) AS subtree", "node")
-    standing = visits.union(placed.select(*visits.columns))
+    subtrees = f"ceil(load / {similarity.subtree_shingles})"
+    visited = f"IF(node = typical, sequence(0L, {subtrees} - 1), array(pmod(xxhash64(node), {subtrees})))"
+    standing = members.selectExpr("tree", "node", f"explode({visited}) AS subtree")
     alone = standing.selectExpr("*", "subtree AS left", "subtree AS right", "node AS component")
     components = stage(with_component(texts.select("node"), _traverse(alone, texts, similarity)))
-    if tall.isEmpty():
+    crowded = members.where(F.col("load") > similarity.subtree_shingles).select("tree", "node", "n_shingles")
+    if crowded.isEmpty():
         return components
 
-    crowded = lookup(members, tall.select("tree"), "tree", spread_by="node").join(components, "node")
-    links = _links_across_subtrees(stage(crowded), texts, similarity)
+    links = _links_across_subtrees(stage(crowded.join(components, "node")), texts, similarity)
     merged = with_component(links.selectExpr("explode(array(a, b)) AS node").distinct(), links)
     new_names = stage(merged.selectExpr("node AS component", "component AS merged"))
     renamed = lookup(components, new_names, "component", "left", spread_by="node")
@@ -314,25 +314,29 @@ def _with_sets(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Ite
             yield row | {"tokens": tokens}
 
 
-def _links(rows: list[dict], threshold: Fraction, every_link: bool) -> Iterator[dict]:
+def _links(rows: list[dict], threshold: Fraction, every_link: bool) -> list[dict]:
+    """Every link, or else one from each component to the least that it turns out to be connected with."""
     components, sides = [row["component"] for row in rows], {rows[0]["left"], rows[0]["right"]}
     traversal = Traversal([row["tokens"] for row in rows], threshold, None if every_link else components)
     trees = [traversal.tree([at for at, row in enumerate(rows) if row["subtree"] == side]) for side in sides]
-    for one, other, jaccard in traversal.links_within(*trees) if len(trees) == 1 else traversal.links_between(*trees):
-        yield {"a": components[one], "b": components[other], "jaccard": jaccard}
-
-
-def _name_components(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """The result, given the ``component`` of each ``digest`` whose row may not be alone."""
-    labelled = stage(lookup(rows.drop("keys"), components, "digest", "left", spread_by="rank").drop("digest"))
-    grouped = labelled.where("component IS NOT NULL")
-    heads = stage(grouped.groupBy("component").agg(F.min("rank").alias("head"), F.count("*").alias("size")))
-    single = labelled.where("component IS NULL").selectExpr("*", "rank AS head", "1L AS size")
-    return single.unionByName(lookup(grouped, heads, "component", spread_by="rank")).selectExpr(
+    links = list(traversal.links_within(*trees) if len(trees) == 1 else traversal.links_between(*trees))
+    if every_link:
+        return [{"a": components[one], "b": components[other], "jaccard": jaccard} for one, other, jaccard in links]
+    groups = (sorted({components[member] for member in group}) for group in traversal.groups())
+    return [{"a": least, "b": other, "jaccard": math.nan} for least, *others in groups for other in others]
+
+
+def _name_components(forest: _Forest, components: DataFrame) -> DataFrame:
+    """The result of ``find_near_copies``. Only the sets whose rows may not be alone are looked up."""
+    sets = forest.sets.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
+    sets = stage(sets.select("digest", "first", "copies", F.coalesce("component", "node").alias("component")))
+    heads = stage(sets.groupBy("component").agg(F.min("first").alias("head"), F.sum("copies").alias("size")))
+    named = stage(lookup(sets, heads, "component", spread_by="digest").select("digest", "head", "size"))
+    return lookup(forest.rows, named, "digest", "left", spread_by="rank").selectExpr(
         "rank.row_key.doc_id",
         "n_shingles",
-        "head.row_key.doc_id AS component_id",
-        "size AS component_size",
-        "head.place = rank.place AS kept",
+        "coalesce(head, rank).row_key.doc_id AS component_id",
+        "coalesce(size, 1) AS component_size",
+        "coalesce(head, rank).place = rank.place AS kept",
         "rank.row_key",
     )

@@ -11,6 +11,7 @@ the overlap itself.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import groupby
 
 import numpy as np
 
@@ -94,6 +95,10 @@ class Traversal:
                 self._parent[self._root(left.member)] = self._root(right.member)
             yield left.member, right.member, overlap / union
 
+    def groups(self) -> list[list[int]]:
+        """The indexes of the sets, grouped as they are connected so far."""
+        return [list(group) for _, group in groupby(sorted(range(len(self._sets)), key=self._root), key=self._root)]
+
     def _is_united(self, node: Node) -> bool:
         if not node.united:
             first, second = node.children
