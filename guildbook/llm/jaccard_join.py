@@ -6,8 +6,9 @@ traversal (see ``signature_tree``).
 
 1. **Planting.** A hash splits all shingles into parts. Similar sets differ in few shingles, hence in few parts, and so
    agree entirely on one of the parts that ``routing_keys`` picks. The sets that share a key join the tree of the first
-   of them. A key covers several shingles from all over a text, so common phrases do not crowd the trees. A common
-   passage can; such a tree is planted anew by the shingles that its most typical set lacks.
+   of them, and trees with mostly the same members are merged. A key covers several shingles from all over a text, so
+   common phrases do not crowd the trees. A common passage can; such a tree is planted anew by the shingles that its
+   most typical set lacks.
 2. **Subtrees.** A tree is cut into subtrees that fit a task, and each is traversed. Most trees are a single subtree.
 3. **Crowns.** The upper levels of the taller trees are traversed by Spark joins, one level at a time. Pairs of nodes
    that their sizes keep apart or that are connected by now are pruned; each remaining pair of subtrees is a task.
@@ -25,7 +26,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -40,7 +41,10 @@ from guildbook.shipping import ship_library
 from guildbook.sources.scratch import stage
 
 _CROWN_FAN_OUT = 16
+_GRAFTED_SHARE = 0.7
 _LINKS_PER_BATCH = 10_000
+# With fewer subtrees, letting each meet all the others costs less than planting the tree anew.
+_SUBTREES_WORTH_THINNING = 8
 
 
 @dataclass(frozen=True)
@@ -153,7 +157,7 @@ def _grow_forest(docs: DataFrame, similarity: Similarity) -> _Forest:
 
     # Rows are planted as they lie and equal sets folded afterwards, which spares all keys a shuffle.
     places = worded.selectExpr("rank.place AS node", "digest", "keys")
-    planted = _plant(places.drop("digest")).join(places.drop("keys"), "node")
+    planted = _plant(places.drop("digest")).join(places.drop("keys"), "node").repartition("digest")
     folded = planted.groupBy("tree", "digest").agg(F.max("kinship").alias("kinship")).join(sets, "digest")
     members = _weigh(folded.select("tree", "node", "n_shingles", "kinship", "first.row_key"), similarity)
 
@@ -194,9 +198,24 @@ def _plant(nodes: DataFrame) -> DataFrame:
     return planted.repartition("node").groupBy("tree", *kept).agg(F.sum("holders").alias("kinship"))
 
 
-def _weigh(planted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members of the trees that have more than one, with the tree's ``load`` and its most ``typical`` node."""
+def _graft(planted: DataFrame) -> DataFrame:
+    """Merge each tree into a larger one that holds most of its members anyway.
+
+    A crowd of near copies starts out in many trees, one for each set that is the first to have some key. Its pairs
+    would be compared in all of them.
+    """
     planted = stage(planted)
+    sized = lookup(planted, stage(planted.groupBy("tree").agg(F.count("*").alias("size"))), "tree", spread_by="node")
+    largest = F.max(F.struct("size", "tree")).over(Window.partitionBy("node"))["tree"]
+    votes = sized.select("tree", "size", largest.alias("stock")).where("stock != tree").groupBy("tree", "size", "stock")
+    stocks = stage(votes.count().where(F.col("count") >= _GRAFTED_SHARE * F.col("size")).select("tree", "stock"))
+    grafted = lookup(planted, stocks, "tree", "left", spread_by="node").withColumn("tree", F.coalesce("stock", "tree"))
+    return grafted.groupBy(*planted.drop("kinship").columns).agg(F.sum("kinship").alias("kinship"))
+
+
+def _weigh(planted: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of all grafted trees with more than one, with the tree's ``load`` and its most ``typical`` node."""
+    planted = stage(_graft(planted))
     trees = planted.groupBy("tree").agg(
         F.count("*").alias("size"), F.sum(similarity.load).alias("load"), F.expr("max((kinship, node)).node AS typical")
     )
@@ -204,8 +223,8 @@ def _weigh(planted: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _thin_out(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Plant the trees that exceed a subtree anew, for as long as that halves them. Crowds of near copies remain."""
-    is_tall = F.col("load") > similarity.subtree_shingles
+    """Plant the tallest trees anew, for as long as that halves them. Crowds of near copies remain."""
+    is_tall = F.col("load") > _SUBTREES_WORTH_THINNING * similarity.subtree_shingles
     settled, earlier_load = [], math.inf
     while 0 < (load := members.where(is_tall).agg(F.sum(similarity.load)).first()[0] or 0) <= earlier_load / 2:
         settled.append(members.where(~is_tall))

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from guildbook.llm import jaccard_join
 from guildbook.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies, routing_keys, similar_pairs
 from guildbook.llm.shingles import scramble, shingle_sets
 from guildbook.llm.signature_tree import Traversal
@@ -104,11 +105,18 @@ def test_a_crowd_is_traversed_in_linear_time(own_tokens):
     assert traversal.visited < 10 * len(sets)
 
 
-def test_a_passage_that_all_documents_share_leaves_no_tall_tree(spark, monkeypatch):
-    monkeypatch.delattr("guildbook.llm.jaccard_join._descend_crowns")
+def test_a_passage_that_all_documents_share_does_not_make_them_all_meet(spark, monkeypatch):
+    traverse, traversed = jaccard_join._traverse, []
+
+    def counting(work, *arguments):
+        traversed.append(work.count())
+        return traverse(work, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_traverse", counting)
     rows = [(key, f"{prose(0, 150)} {prose(key, 45)}") for key in range(1, 1500)]
     rows += [(-key, f"{text} Fin.") for key, text in rows[:40]]
-    found = find_near_copies(documents(spark, rows), Similarity(3, 0.9, subtree_sets=32))
+    found = find_near_copies(documents(spark, rows), Similarity(3, 0.9, subtree_sets=4))
+    assert sum(traversed) < 5 * len(rows)
     assert tuples_of(found.where("NOT kept"), "doc_id", "component_id") == [(key, -key) for key in range(1, 41)]
 
 
