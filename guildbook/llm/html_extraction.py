@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from guildbook.llm.block_features import block_features
 from guildbook.llm.boosting import BoostedTrees, fit_trees
-from guildbook.llm.corpus import chunk_bounds
+from guildbook.llm.chunks import chunk_bounds
 from guildbook.llm.dom import Page, read_page
 from guildbook.llm.practice_pages import practice_page
 from guildbook.parallelism import spread

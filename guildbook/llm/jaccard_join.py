@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from guildbook.llm.corpus import in_chunks, row_key, take_rows, whole_text
+from guildbook.llm.chunks import in_chunks
+from guildbook.llm.corpus import row_key, take_rows, whole_text
 from guildbook.llm.shingles import scramble, shingle_sets
 from guildbook.llm.signature_tree import Traversal
 from guildbook.operators.components import with_component

@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from guildbook.llm.corpus import doc_id, in_chunks, whole_text
+from guildbook.llm.chunks import in_chunks
+from guildbook.llm.corpus import doc_id, whole_text
 from guildbook.llm.license_notices import LOOK_ALIKES, templates
 from guildbook.llm.shingles import split_words
 from guildbook.parallelism import spread

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from guildbook.llm.corpus import chunk_bounds, doc_id, whole_text
+from guildbook.llm.chunks import chunk_bounds
+from guildbook.llm.corpus import doc_id, whole_text
 from guildbook.parallelism import spread
 from guildbook.shipping import ship_library
 

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from guildbook.llm.corpus import doc_id, in_chunks, whole_text
+from guildbook.llm.chunks import in_chunks
+from guildbook.llm.corpus import doc_id, whole_text
 from guildbook.operators.ordering import with_totals_before
 from guildbook.parallelism import spread
 from guildbook.shipping import ship_library

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from guildbook.llm.corpus import in_chunks
+from guildbook.llm.chunks import in_chunks
 from guildbook.llm.json_values import canonical, check_schema, parse, violations
 from guildbook.operators.joins import lookup, union_all
 from guildbook.operators.ordering import with_position_in
