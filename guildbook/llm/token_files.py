@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from guildbook.llm.bit_packing import bits_for, pack_bits, packed_size, unpack_bits
-from guildbook.llm.tokenizing import SHARD_BYTES, Encoded, Vocabulary, encode_in_shards, encoder_for, shards_in
+from guildbook.llm.tokenizing import (
+    SHARD_BYTES,
+    Encoded,
+    Vocabulary,
+    deal_shards,
+    encode_in_shards,
+    encoder_for,
+    shards_in,
+)
 from guildbook.operators.ordering import with_totals_before
 from guildbook.shipping import ship_library
 from guildbook.sources import filesystem
@@ -90,7 +98,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.record_batch(list(zip(*some)), _READ)
 
     manifest = spark.read.parquet(f"{folder}/manifest")
-    return manifest.repartitionById(max(manifest.count(), 1), "shard").mapInArrow(read, from_arrow_schema(_READ))
+    return deal_shards(manifest, manifest.count()).mapInArrow(read, from_arrow_schema(_READ))
 
 
 def write_token_file(file: BinaryIO, documents: Iterable[Encoded], bits: int, block_tokens: int) -> tuple[int, int]:

@@ -26,6 +26,7 @@ from guildbook.sources.scratch import stage
 SHARD_BYTES = 1 << 23
 MOST_SHARDS = 200_000
 
+_SHARDS_PER_TASK = 4
 _REMEMBERED_WORDS = 400_000
 _CHUNK_BYTES = 1 << 22
 
@@ -152,7 +153,7 @@ class Encoded(NamedTuple):
 def encode_in_shards(
     docs: DataFrame, vocabulary: Vocabulary, shard_bytes: int = SHARD_BYTES, epoch: Column | None = None
 ) -> DataFrame:
-    """Encode the documents and sort them by ``epoch`` and ``doc_id`` into one partition per ``shard``.
+    """Encode the documents and sort them by ``epoch`` and ``doc_id`` into shards, each within one partition.
 
     A shard holds about ``shard_bytes`` of text, or more if there would be over ``MOST_SHARDS``. Its bounds follow from
     the running total of bytes, not from a sample, so the same documents always give the same shards. The driver holds
@@ -175,10 +176,16 @@ def encode_in_shards(
 
     texts = spread(docs).select(*order, doc_id(), whole_text().alias("text"))
     encoded = texts.mapInArrow(encode, "shard int, epoch bigint, doc_id bigint, ids binary")
-    dealt = encoded.repartitionById(len(bounds) + 1, "shard")
+    dealt = deal_shards(encoded, len(bounds) + 1)
     return dealt.sortWithinPartitions("shard", "epoch", F.asc_nulls_last("doc_id"), "ids")
 
 
+def deal_shards(rows: DataFrame, shards: int) -> DataFrame:
+    """Partition rows by their ``shard``: a few shards to a task, as long as every core gets one."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionById(max(1, min(shards, cores), -(-shards // _SHARDS_PER_TASK)), "shard")
+
+
 def shards_in(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[int, Iterator[Encoded]]]:
     """Each shard's number and a stream of its documents, from a partition of ``encode_in_shards``."""
     dtype = encoder_for(vocabulary).dtype
