@@ -1,12 +1,13 @@
 """Turning documents into token ids, and dealing them into shards that follow the order of their ids."""
 
 import os
-import string
+import re
+import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import compress, groupby, pairwise, product
 from typing import NamedTuple
 
@@ -30,9 +31,16 @@ _SHARDS_PER_TASK = 4
 _REMEMBERED_WORDS = 400_000
 _CHUNK_BYTES = 1 << 22
 
-# Bytes by what they can be in UTF-8: the start of a character that is surely no white space, and some ASCII classes.
+# The Latin, Greek and Cyrillic letters that stay one letter when they are normalised or put in lower case.
+_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x500))
+    if letter.isalpha() and len(letter.lower()) == 1 and unicodedata.is_normalized("NFKC", letter)
+)
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
+# Bytes by what they can be in UTF-8: the start of a character that is surely no white space, and an ASCII mark.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_MARK = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
 
 
@@ -52,8 +60,10 @@ class Vocabulary:
 class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, but asks it only once about each recurring word.
 
-    That is right for tokenizers that never merge a word with the space or mark after it, which is tried out first on
-    awkward texts and on the vocabulary's own tokens. Any other tokenizer is given whole texts.
+    That is right for tokenizers that never merge a word with the space or mark after it. Most of the time for a new
+    word would go into normalising and splitting it, so one of plain letters is respelled by a table and handed straight
+    to the tokenizer's model. Both short cuts are first tried out on awkward texts and on the vocabulary's own tokens,
+    and are not taken if they change an id there.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -63,41 +73,47 @@ class Encoder:
         self.id_count = max(vocabulary.end_id, *self.tokenizer.get_vocab().values()) + 1
         self.dtype = np.dtype("<u2" if self.id_count <= 2**16 else "<u4")
         self._end = np.array([vocabulary.end_id], self.dtype).tobytes()
-        self._words, self._ids, self._uses = pa.array([], pa.large_string()), self._encode_whole([]), np.zeros(0)
+
         trials = _trial_texts(self.tokenizer)
-        self._by_word = self._encode_by_word(pa.array(trials)) == self._encode_whole(trials).to_pylist()
+        expected = list(map(self._encode_whole, trials))
+        for spelling in (_spelling_for_model(self.tokenizer), None):
+            self.spelling, self._recent, self._older = spelling, {}, {}
+            self.by_word = self._encode_by_word(pa.array(trials)) == expected
+            if self.by_word:
+                break
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text and the end id, as bytes of ``dtype``."""
-        encoded = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts.to_pylist()).to_pylist()
+        encoded = self._encode_by_word(texts) if self.by_word else map(self._encode_whole, texts.to_pylist())
         return [ids + self._end for ids in encoded]
 
-    def _encode_whole(self, texts: list[str]) -> pa.Array:
-        ids, offsets = array(self.dtype.char), array("q", [0])
-        for text in texts:
-            ids.extend(self.tokenizer.encode(text, add_special_tokens=False).ids)
-            offsets.append(len(ids) * ids.itemsize)
-        return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    def _encode_whole(self, text: str) -> bytes:
+        return array(self.dtype.char, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
-        """Coding the remembered words together with these gives the remembered ones their old numbers."""
         words, text_starts = _cut_into_words(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words, numbers = coded.dictionary, coded.indices[known:]
-        self._ids = pa.concat_arrays([self._ids, self._encode_whole(self._words[known:].to_pylist())])
-        offsets, ids = _buffers(self._ids.take(numbers))
-        self._note_uses(numbers.to_numpy())
+        coded = words.dictionary_encode()
+        known = self._recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        offsets, ids = _buffers(pa.array(known, pa.large_binary()).take(coded.indices))
         return [ids[start:stop].tobytes() for start, stop in pairwise(offsets[text_starts].tolist())]
 
-    def _note_uses(self, numbers: np.ndarray) -> None:
-        """Count the words' uses. If there are too many words, forget the rarest and let the old counts fade."""
-        uses = np.bincount(numbers, minlength=len(self._words)).astype(float)
-        uses[: len(self._uses)] += self._uses
-        self._uses = uses
-        if len(uses) > _REMEMBERED_WORDS:
-            kept = np.argsort(uses)[-_REMEMBERED_WORDS * 3 // 4 :]
-            self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), uses[kept] / 2
+    def _recall(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words are remembered in two generations, and forgotten if unused for a whole one."""
+        if len(self._recent) > _REMEMBERED_WORDS:
+            self._recent, self._older = {}, self._recent
+        recent, older, spelling = self._recent, self._older, self.spelling
+        tokenize, code = self.tokenizer.model.tokenize, self.dtype.char
+
+        def learn(word: str) -> bytes:
+            ids = older.pop(word, None)
+            if ids is None and spelling and _PLAIN_WORD.fullmatch(word):
+                ids = array(code, [token.id for token in tokenize(word.translate(spelling))]).tobytes()
+            elif ids is None:
+                ids = self._encode_whole(word)
+            recent[word] = ids
+            return ids
+
+        return [learn(word) if ids is None else ids for word, ids in zip(words, map(recent.get, words))]
 
 
 @lru_cache(maxsize=1)
@@ -106,13 +122,35 @@ def encoder_for(vocabulary: Vocabulary) -> Encoder:
     return Encoder(vocabulary)
 
 
+def _spelling_for_model(tokenizer: Tokenizer) -> dict[int, str]:
+    """What each letter, and a space before a word, has become when it reaches the tokenizer's model."""
+    normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+
+    def spell(text: str) -> str:
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+    return str.maketrans({letter: spell(letter) for letter in _LETTERS} | {" ": spell(" a").removesuffix(spell("a"))})
+
+
 def _trial_texts(tokenizer: Tokenizer) -> list[str]:
-    """Texts on which encoding word by word would go wrong, if it can."""
+    """Texts on which encoding word by word, or respelling letter by letter, would go wrong, if it can."""
     words = ["It's", "é", "\N{COMBINING ACUTE ACCENT}", "12", "?!", "世界", "Σ"]
     gaps = [" ", "  ", "\n ", " \n", "\N{NO-BREAK SPACE} ", ".\n", ",", "&*"]
+    letters = [f"{letter}a{letter}. {letter}" for letter in _LETTERS]
+    added = [f"a{token.content}a {token.content}" for token in tokenizer.get_added_tokens_decoder().values()]
     tokens = [f"{tokenizer.decode([token], skip_special_tokens=False)}s" for token in tokenizer.get_vocab().values()]
     is_cut = np.diff(_cut_into_words(pa.array(tokens))[1]) > 1
-    return [*map("".join, product(words, gaps, words)), *compress(tokens, is_cut)]
+    return [*map("".join, product(words, gaps, words)), *letters, *added, *compress(tokens, is_cut)]
+
+
+@cache
+def _ends_letter() -> np.ndarray:
+    """By the last two bytes of a text, whether it ends with one of ``_LETTERS``."""
+    table = np.zeros((256, 256), bool)
+    for letter in _LETTERS:
+        table[..., *letter.encode()] = True
+    return table
 
 
 def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -129,12 +167,13 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     line break after a mark.
     """
     offsets, data = _buffers(texts.cast(pa.large_string()))
+    raw = data.tobytes()
+    is_mark, is_visible = (np.frombuffer(raw.translate(kind.tobytes()), bool) for kind in (_IS_MARK, _STARTS_VISIBLE))
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces, marks = np.flatnonzero(data[:-1] == 0x20), np.flatnonzero(_IS_MARK[data[1:]]) + 1
-    breaks = np.flatnonzero(data[1:-1] == 0x0A) + 1
-    breaks = breaks[_IS_MARK[data[breaks - 1]] & _STARTS_VISIBLE[data[breaks + 1]]]
-    is_cut[spaces[_STARTS_VISIBLE[data[spaces + 1]]]] = True
-    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+    is_cut[:-2] = (data[:-1] == 0x20) & is_visible[1:]
+    marks = np.flatnonzero(is_mark[1:]) + 1
+    is_cut[marks[_ends_letter()[data[marks - 2], data[marks - 1]]]] = True
+    breaks = np.flatnonzero(is_mark[:-2] & (data[1:-1] == 0x0A) & is_visible[2:]) + 1
     is_cut[breaks] = is_cut[breaks + 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)

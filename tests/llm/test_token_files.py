@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from guildbook.llm.bit_packing import bits_for, pack_bits, unpack_bits
 from guildbook.llm.queries import FILE_VOCABULARY, PACKING_VOCABULARY
@@ -35,6 +35,27 @@ def test_remembering_and_forgetting_words_changes_no_id(name, monkeypatch):
     assert_encodes_like_the_tokenizer(Vocabulary.named(name, 1), texts)
 
 
+@pytest.mark.parametrize("name", [FILE_VOCABULARY, PACKING_VOCABULARY])
+def test_respelling_words_of_any_alphabet_changes_no_id(name):
+    vocabulary, draw = Vocabulary.named(name, 1), random.Random(2)
+    encoder = Encoder(vocabulary)
+    assert encoder.by_word and encoder.spelling
+    characters = list(map(chr, range(0x600)))
+    beside_marks = [f"{character}. a{character}, {character}a{character}!" for character in characters]
+    mixed = ["".join(draw.choices(characters + GAPS * 30, k=draw.randrange(30))) for _ in range(3000)]
+    assert_encodes_like_the_tokenizer(vocabulary, beside_marks + mixed)
+
+
+def test_words_are_not_respelled_if_an_added_token_could_lie_inside_them(tmp_path):
+    tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1}, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.add_tokens(["bbb"])
+    (tmp_path / "added.json").write_text(tokenizer.to_str())
+    vocabulary = Vocabulary(str(tmp_path / "added.json"), 1)
+    assert Encoder(vocabulary).spelling is None
+    assert_encodes_like_the_tokenizer(vocabulary, ["abbba bbb", "ab ba"])
+
+
 def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer(models.BPE({"a": 0, "b": 1, " ": 2, "a ": 3, "a b": 70_000}, [("a", " "), ("a ", "b")]))
     (tmp_path / "wide.json").write_text(tokenizer.to_str())
