@@ -3,7 +3,7 @@
 A source whose target exceeds its size is first taken whole, as often as that fits. For what is left of the target,
 each document draws an exponential key divided by its quality (Efraimidis and Spirakis, 2006). The documents of a
 source are sorted by key and taken until their running total of words meets the budget. Sorting and summing are
-range-partitioned, so neither a dominant source nor millions of sources end up in one task or in the driver.
+range-partitioned, so neither a dominant source nor millions of sources end up on one machine.
 """
 
 from collections.abc import Sequence

@@ -27,6 +27,7 @@ from guildbook.sources.scratch import stage
 SHARD_BYTES = 1 << 23
 MOST_SHARDS = 200_000
 
+_ORDER = ("epoch", "unnamed", "place", "content")
 _SHARDS_PER_TASK = 4
 _REMEMBERED_WORDS = 400_000
 _CHUNK_BYTES = 1 << 22
@@ -195,28 +196,30 @@ def encode_in_shards(
     """Encode the documents and sort them by ``epoch`` and ``doc_id`` into shards, each within one partition.
 
     A shard holds about ``shard_bytes`` of text, or more if there would be over ``MOST_SHARDS``. Its bounds follow from
-    the running total of bytes, not from a sample, so the same documents always give the same shards. The driver holds
-    one bound per shard, and only ids are shuffled, once. Read the result with ``shards_in``.
+    the running total of bytes, not from a sample, so the same documents always give the same shards. One bound per
+    shard is collected, and only ids are shuffled, once. Read the result with ``shards_in``.
 
-    A null id comes last, and rows that share an id are ordered by their content.
+    A null id comes last. Rows that share an id, or have none, are ordered by a hash of their text, so that any number
+    of them spread over shards. Only the repeats of one whole row always stay together.
     """
     ship_library(docs.sparkSession)
     epoch = F.lit(0) if epoch is None else F.coalesce(epoch, F.lit(0))
-    order = epoch.cast("bigint").alias("epoch"), F.coalesce(doc_id(), F.lit(2**63 - 1)).alias("place")
+    keys = epoch.cast("bigint"), F.isnull(doc_id()), F.coalesce(doc_id(), F.lit(0)), F.xxhash64(whole_text())
+    order = [key.alias(name) for key, name in zip(keys, _ORDER)]
     bounds = _shard_bounds(docs.select(*order, (F.octet_length(whole_text()) + 1).alias("bytes")), shard_bytes)
     shared_bounds = docs.sparkSession.sparkContext.broadcast(bounds)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, chunk_bytes=_CHUNK_BYTES):
-            places = zip(chunk["epoch"].to_pylist(), chunk["place"].to_pylist())
+            places = zip(*(chunk[name].to_pylist() for name in _ORDER))
             shards = pa.array([bisect_right(shared_bounds.value, place) for place in places], pa.int32())
             ids = pa.array(encoder_for(vocabulary).encode(chunk["text"]), pa.binary())
-            yield pa.record_batch({"shard": shards, "epoch": chunk["epoch"], "doc_id": chunk["doc_id"], "ids": ids})
+            yield chunk.select(["epoch", "doc_id", "content"]).append_column("shard", shards).append_column("ids", ids)
 
     texts = spread(docs).select(*order, doc_id(), whole_text().alias("text"))
-    encoded = texts.mapInArrow(encode, "shard int, epoch bigint, doc_id bigint, ids binary")
+    encoded = texts.mapInArrow(encode, "epoch bigint, doc_id bigint, content bigint, shard int, ids binary")
     dealt = deal_shards(encoded, len(bounds) + 1)
-    return dealt.sortWithinPartitions("shard", "epoch", F.asc_nulls_last("doc_id"), "ids")
+    return dealt.sortWithinPartitions("shard", "epoch", F.asc_nulls_last("doc_id"), "content", "ids").drop("content")
 
 
 def deal_shards(rows: DataFrame, shards: int) -> DataFrame:
@@ -233,10 +236,10 @@ def shards_in(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iter
         yield shard, (Encoded(row["epoch"], row["doc_id"], np.frombuffer(row["ids"], dtype)) for row in members)
 
 
-def _shard_bounds(sizes: DataFrame, shard_bytes: int) -> list[tuple[int, int]]:
-    """The epoch and place at which each shard but the first begins."""
+def _shard_bounds(sizes: DataFrame, shard_bytes: int) -> list[tuple]:
+    """The values of ``_ORDER`` at which each shard but the first begins."""
     sizes = stage(sizes.withColumn("corpus", F.lit(0)))
     shard_bytes = max(shard_bytes, (sizes.agg(F.sum("bytes")).first()[0] or 0) // MOST_SHARDS + 1)
-    summed = with_totals_before(sizes, "corpus", ["epoch", "place"], before="bytes")
-    firsts = summed.groupBy(F.expr(f"before DIV {shard_bytes}")).agg(F.min(F.struct("epoch", "place")).alias("first"))
+    summed = with_totals_before(sizes, "corpus", _ORDER, before="bytes")
+    firsts = summed.groupBy(F.expr(f"before DIV {shard_bytes}")).agg(F.min(F.struct(*_ORDER)).alias("first"))
     return sorted({tuple(row["first"]) for row in firsts.collect()})[1:]

@@ -124,3 +124,13 @@ def test_no_documents_and_no_overwriting(no_docs, tmp_path):
     assert assert_round_trip(no_docs, [], tmp_path / "tokens") == []
     with pytest.raises(FileExistsError):
         assert_round_trip(no_docs, [], tmp_path / "tokens")
+
+
+@pytest.mark.parametrize("shared_id", [None, 5])
+def test_documents_that_share_an_id_spread_over_shards(spark, as_if_large, tmp_path, shared_id):
+    rows = [(-1, "first"), (2**63 - 1, "last by id"), *((shared_id, prose(seed, 30)) for seed in range(200))]
+    folder, vocabulary = str(tmp_path / "tokens"), Vocabulary.named(FILE_VOCABULARY, 1)
+    manifest = rows_of(write_token_files(documents(spark, rows), folder, vocabulary, shard_bytes=4000))
+    assert max(file["n_docs"] for file in manifest) < 30
+    in_order = sorted((key for key, _ in rows), key=lambda key: (key is None, key))
+    assert [row["doc_id"] for row in rows_of(read_token_files(spark, folder).orderBy("start"))] == in_order
