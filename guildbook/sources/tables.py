@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from guildbook.sources import filesystem
+
 # Ranges of ids take turns over this many parts, which bounds the folders of a table however sparse its ids are.
 MOST_PARTS = 1024
 MEMBERS_PER_PART = 1 << 20
@@ -33,8 +35,8 @@ class Table:
         return f"{folder.rstrip('/')}/{self.name}.{self.format}"
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Read the table from a plain folder of tables."""
-        return spark.read.schema(self.schema).format(self.format).load(self.path_in(folder))
+        """Read the table from a plain folder of tables, whose path is taken literally, not as a pattern."""
+        return spark.read.schema(self.schema).format(self.format).load(filesystem.literal(self.path_in(folder)))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns of ``rows``, in its order and types."""

@@ -12,7 +12,7 @@ from guildbook.parallelism import side_by_side
 from guildbook.shipping import ship_library
 from guildbook.sources import filesystem, scratch, tables
 from guildbook.sources.store import Changes, Store
-from tests.support import at, frame, tuples_of
+from tests.support import at, frame, tuples_of, write_tables
 
 NUMBERS = tables.Table("numbers", {"id": "bigint"})
 NOTES = tables.Table("notes", {"id": "bigint"}, format="json")
@@ -115,3 +115,10 @@ def test_workers_import_the_library_from_an_archive_in_the_shared_folder(spark):
     assert "guildbook/sources/store.py" in ZipFile(archive).namelist()
     paths = spark.range(1).select(F.udf(lambda: sys.path, "array<string>")()).first()[0]
     assert any(path.endswith(archive.name) for path in paths)
+
+
+def test_a_folder_of_tables_is_not_taken_for_a_pattern(spark, tmp_path):
+    for folder, skill in (("tables[1]", "asked for"), ("tables1", "matched by the pattern")):
+        (tmp_path / folder).mkdir()
+        write_tables(tmp_path / folder, skills=[(1, skill, None, at("2025-01-01"))])
+    assert tuples_of(tables.SKILLS.read(spark, str(tmp_path / "tables[1]")), "skill_name") == [("asked for",)]
