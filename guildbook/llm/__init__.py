@@ -4,11 +4,14 @@ From raw material to training input:
 
 - ``html_extraction``: the main text of web pages
 - ``line_quality``: removes bad lines, and documents that have too many of them
+- ``quality_classifier``: learns from labelled documents to score all of them
 - ``licenses``: which licence each document declares
 - ``privacy``: masks personal data, and the terms that would give it away
 - ``exact_dedup`` and ``jaccard_join``: copies and near copies
+- ``lexical_search``: the documents that match each of many queries best
 - ``mixing``: draws from sources in target proportions
 - ``tool_calls``: chat transcripts with linked and checked tool calls
+- ``prefix_trie``: which conversations begin alike, and what sharing their beginnings saves
 - ``token_files`` and ``packing``: token ids as bit-packed files, or as sequences of a fixed length
 
 ``queries`` runs each of them on a folder of tables.

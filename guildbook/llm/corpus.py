@@ -12,6 +12,8 @@ DOCUMENTS = Table(
 )
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
+BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
+LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 
 # Words are parted by ASCII white space alone.
 SPACE = r"[\x20\x09-\x0D]"

@@ -3,16 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from guildbook.llm.corpus import DOCUMENTS, PAGES
+from guildbook.llm.corpus import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS, PAGES
 from guildbook.llm.exact_dedup import find_exact_copies
 from guildbook.llm.html_extraction import extract_main_text
 from guildbook.llm.identifiers import KINDS
 from guildbook.llm.jaccard_join import Similarity, find_near_copies
+from guildbook.llm.lexical_search import Bm25, build_index, search
 from guildbook.llm.licenses import scan_licenses, train_license_model
 from guildbook.llm.line_quality import judge_documents
 from guildbook.llm.mixing import cycled_weights, plan_mix
 from guildbook.llm.packing import pack_sequences, pieces_of
+from guildbook.llm.prefix_trie import build_trie, with_end_digests
 from guildbook.llm.privacy import GENERALISED, REMOVED, sanitise
+from guildbook.llm.quality_classifier import score_quality, train_quality_model
 from guildbook.llm.token_files import read_token_files, write_token_files
 from guildbook.llm.tokenizing import Vocabulary
 from guildbook.sources.scratch import scratch_path
@@ -22,6 +25,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
 FILE_VOCABULARY = "word_bpe_49k.json"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
+# A passage counts much the same in a long document as in a short one, so length is given little weight.
+PASSAGE_SCORING = Bm25(k1_tenths=12, b_percent=25)
+GOOD_SCORE = 0.7
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +104,22 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ in white space alone, and the one of them that stays."""
     return find_exact_copies(DOCUMENTS.read(spark, data_dir)).drop("row_key")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, to see whether the item has leaked into the corpus."""
+    return search(build_index(DOCUMENTS.read(spark, data_dir)), BENCHMARK.read(spark, data_dir), 20, PASSAGE_SCORING)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. The labels of a quarter of the ids are held out, to judge the model by."""
+    docs = DOCUMENTS.read(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = score_quality(docs, train_quality_model(docs, LABELS.read(spark, data_dir).where(~held_out)))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "weakness")
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every beginning of a conversation, with how many share it and the words that sharing saves from there on."""
+    return with_end_digests(build_trie(CONVERSATIONS.read(spark, data_dir)))

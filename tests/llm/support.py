@@ -14,7 +14,8 @@ from tests.support import frame
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "row row_key verdict kept size weight copies origin draw quality epoch place shard ids digest keys node component "
-    "fingerprint identifier normal found spans findings license position n_words json problems _slot _slice _salt"
+    "fingerprint identifier normal found spans findings license position n_words json problems _slot _slice _salt "
+    "term query block score rank count measures depth prefix step"
 ).split()
 
 
@@ -57,7 +58,7 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    extra = {name: F.lit(name) for name in CLASHING_NAMES}
+    extra = {name: F.lit(name) for name in CLASHING_NAMES if name not in rows.columns}
     return rows.withColumns(extra).select("*", F.create_map(F.lit("a"), F.lit(1)).alias("dotted.name"))
 
 

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from guildbook.llm import queries, queries_sql
-from guildbook.llm.corpus import DOCUMENTS
+from guildbook.llm.corpus import BENCHMARK, DOCUMENTS
 from guildbook.llm.tokenizing import Vocabulary
 from guildbook.sources.scratch import stage
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, with_clashing_columns
@@ -28,12 +28,17 @@ def ids_by_document(sample_dir: str, vocabulary: str) -> dict[int, np.ndarray]:
 
 @pytest.mark.parametrize(
     "query, sql",
-    [(queries.exact_copies, queries_sql.EXACT_COPIES), (queries.near_copies, queries_sql.NEAR_COPIES)],
-    ids=["exact copies", "near copies"],
+    [
+        (queries.exact_copies, queries_sql.EXACT_COPIES),
+        (queries.near_copies, queries_sql.NEAR_COPIES),
+        (queries.benchmark_matches, queries_sql.BENCHMARK_MATCHES),
+    ],
+    ids=["exact copies", "near copies", "benchmark matches"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, sql):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{DOCUMENTS.path_in(sample_dir)}'")
+        for table in (DOCUMENTS, BENCHMARK):
+            connection.execute(f"CREATE VIEW {table.name} AS FROM '{table.path_in(sample_dir)}'")
         assert_same_rows(query(spark, sample_dir).toArrow(), pa.table(connection.sql(sql)))
 
 
