@@ -2,8 +2,9 @@
 
 A source whose target exceeds its size is first taken whole, as often as that fits. For what is left of the target,
 each document draws an exponential key divided by its quality (Efraimidis and Spirakis, 2006). The documents of a
-source are sorted by key and taken until their running total of words meets the budget. Sorting and summing are
-range-partitioned, so neither a dominant source nor millions of sources end up on one machine.
+source are sorted by key and taken as long as their running total of words fits the budget. Those that fit into the
+room then left are summed and taken in the same way, until none does. Sorting and summing are range-partitioned, so
+neither a dominant source nor millions of sources end up on one machine.
 """
 
 from collections.abc import Sequence
@@ -12,15 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.llm.corpus import WORD, let, row_key, take_rows, whole_text
-from guildbook.operators.joins import lookup
-from guildbook.operators.ordering import top_per_key, with_position, with_totals_before
+from guildbook.operators.joins import lookup, union_all
+from guildbook.operators.ordering import with_position, with_totals_before
 from guildbook.parallelism import spread
 from guildbook.sources.scratch import stage
 
 LEAST_QUALITY = 1e-3
 
-_CLOSING_DRAWS = 64
-
 
 def prose_quality(text: Column) -> Column:
     """A weight from 0 to 1: lexical variety (Herdan's C, which hardly depends on length), less for symbols."""
@@ -58,9 +57,9 @@ def plan_mix(
     Returns ``doc_id``, ``size`` in words, ``source_size``, ``target``, ``taken`` (words, repeats counted), ``copies``,
     ``source`` and ``row_key``. The result depends on the rows and ``seed`` alone, not on their order or partitions.
 
-    A null text has no words, and null is a source like any other. A source without a positive weight gets nothing.
-    Null, NaN and lower qualities count as ``LEAST_QUALITY``. Rows with a null or repeated id are documents of their
-    own. Other columns are ignored, and no documents give no rows.
+    A null text has no words, a very long one is counted and taken whole, and null is a source like any other. A source
+    without a positive weight gets nothing. Null, NaN and lower qualities count as ``LEAST_QUALITY``. Rows with a null
+    or repeated id are documents of their own. Other columns are ignored, and no documents give no rows.
     """
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative and max_epochs must be at least 1")
@@ -68,13 +67,14 @@ def plan_mix(
     sizes = draws.groupBy("origin").agg(F.sum("size").alias("source_size"))
     targets = stage(_fill_targets(sizes, weights, share, max_epochs))
 
-    queued = with_totals_before(draws, "origin", ["draw", "row_key"], words_before="size")
+    queued = with_totals_before(draws, "origin", ["draw", "row_key", "place"], words_before="size")
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     room = F.col("target") - epochs * F.col("source_size") - F.col("words_before")
     budgeted = stage(lookup(queued, targets, "origin", spread_by="row_key", keys=draws).withColumn("room", room))
-    budgeted = lookup(budgeted, stage(_closing_picks(budgeted)), "origin", "left", spread_by="row_key")
-    is_drawn = F.expr("size > 0 AND (size <= room OR array_contains(picks, words_before) IS TRUE)")
-    copies = epochs + is_drawn.cast("bigint")
+    budgeted = budgeted.withColumn("ticket", F.struct("origin", "words_before", "size"))
+    late_picks = stage(_late_picks(budgeted).withColumn("is_late_pick", F.lit(True)))
+    budgeted = lookup(budgeted, late_picks, "ticket", "left", spread_by="row_key")
+    copies = epochs + F.expr("size > 0 AND (size <= room OR is_late_pick IS TRUE)").cast("bigint")
     return budgeted.select(
         "row_key.doc_id",
         "size",
@@ -108,34 +108,40 @@ def _draw_keys(docs: DataFrame, quality: Column, seed: int) -> DataFrame:
         weight.alias("quality"),
     )
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 12) + 0.5) / float(2**52)
-    return measured.select("row_key", "origin", "size", (-F.log(uniform) / F.col("quality")).alias("draw"))
+    # The place only lets the repeats of one row be cut apart; their order makes no difference.
+    place = F.monotonically_increasing_id().alias("place")
+    return measured.select("row_key", "origin", "size", (-F.log(uniform) / F.col("quality")).alias("draw"), place)
 
 
-def _closing_picks(budgeted: DataFrame) -> DataFrame:
-    """For each source, the documents (by ``words_before``) that use up the room which the first misfit leaves.
+def _late_picks(budgeted: DataFrame) -> DataFrame:
+    """The ``ticket`` of each document that is taken behind the first of its source that does not fit.
 
-    Of the next few in key order, each is taken if it still fits. So is the smallest of the others, if that ends nearer
-    to the budget. One very long document at the boundary thus does not throw a small source off its target.
+    The room that this one leaves is offered, in key order, to all documents that are short enough for it, and what they
+    leave in turn, until nothing fits. Each pass roughly halves the room. Last, the shortest of the others is taken if
+    that ends nearer to the budget.
     """
-    misfits = top_per_key(budgeted.where("size > greatest(room, 0)"), ["origin"], ["words_before"], _CLOSING_DRAWS)
-    queues = misfits.groupBy("origin").agg(
-        F.max("room").alias("room"), F.sort_array(F.collect_list(F.struct("words_before", "size"))).alias("queue")
-    )
-
-    def offer(state: Column, doc: Column) -> Column:
-        picks = F.array_append(state["picks"], doc["words_before"])
-        taken = state.withField("room", state["room"] - doc["size"]).withField("picks", picks)
-        smallest = F.least(state["smallest"], F.struct(doc["size"].alias("size"), doc["words_before"].alias("pick")))
-        return F.when(doc["size"] <= state["room"], taken).otherwise(state.withField("smallest", smallest))
-
-    def round_off(state: Column) -> Column:
-        with_smallest = F.array_append(state["picks"], state["smallest"]["pick"])
-        return F.when(state["smallest"]["size"] < 2 * state["room"], with_smallest).otherwise(state["picks"])
-
-    start = F.expr("struct(room, array(), NULL)").cast(
-        "struct<room: double, picks: array<bigint>, smallest: struct<size: bigint, pick: bigint>>"
+    misfit = F.expr("size > greatest(room, 0)")
+    passed_over = waiting = budgeted.where(misfit).select("origin", "ticket", "size", "room")
+    picks = [waiting.limit(0)]
+    while True:
+        rooms = stage(waiting.groupBy("origin").agg(F.max("room").alias("left"), F.min("size").alias("shortest")))
+        if rooms.where("shortest <= left").isEmpty():
+            break
+        offered = lookup(waiting, rooms, "origin", spread_by="ticket").where("size <= left")
+        summed = with_totals_before(offered, "origin", ["ticket.words_before"], ahead="size")
+        summed = stage(summed.selectExpr("origin", "ticket", "size", "left - ahead AS room"))
+        picks, waiting = [*picks, summed.where(~misfit)], summed.where(misfit)
+
+    picked = union_all(picks).selectExpr("ticket", "size AS picked_words")
+    gaps = (
+        passed_over.join(picked, "ticket", "left")
+        .groupBy("origin")
+        .agg(
+            F.expr("max(room) - coalesce(sum(picked_words), 0) AS left"),
+            F.expr("min(struct(size, ticket)) FILTER (WHERE picked_words IS NULL) AS shortest"),
+        )
     )
-    return queues.select("origin", F.aggregate("queue", start, offer, round_off).alias("picks"))
+    return picked.select("ticket").union(gaps.where("shortest.size < 2 * left").select("shortest.ticket"))
 
 
 def _fill_targets(sizes: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:

@@ -1,11 +1,13 @@
-"""Mixing sources: targets against repeated sharing by hand, and the draws by their statistics."""
+"""Mixing sources: targets against repeated sharing by hand, and the draws against plain Python."""
 
+import math
 import random
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from guildbook.llm.corpus import row_key
 from guildbook.llm.mixing import apply_mix, cycled_weights, plan_mix, prose_quality
 from tests.llm.support import ODD_ROWS, documents, prose, words_of
 from tests.support import LARGE_CLUSTER, evaluate, frame, rows_of, settings, tuples_of
@@ -74,6 +76,35 @@ def test_a_long_document_at_the_boundary_gives_way_to_shorter_ones(spark):
     assert tuples_of(plan.where("copies > 0"), "taken") == [(10,)] * 40
 
 
+def test_any_number_of_long_documents_give_way(spark):
+    docs = documents(spark, [(key, "word " * (1000 if key < 200 else 10)) for key in range(300)])
+    long_ones_first = F.when(F.col("doc_id") < 200, 1e9).otherwise(1.0)
+    plan = plan_mix(docs, cycled_weights(docs, CYCLE), share=1450 / 201_000, quality=long_ones_first)
+    assert tuples_of(plan.where("copies > 0"), "taken") == [*[(10,)] * 45, (1000,)]
+
+
+def test_the_selection_equals_a_walk_through_the_exponential_keys(spark, as_if_large):
+    draw = random.Random(5)
+    rows = [(key, "w " * int(2 ** draw.uniform(0, 11)), draw.choice("aaaabcde")) for key in range(700)]
+    docs = documents(spark, rows)
+    plan = rows_of(plan_mix(docs, cycled_weights(docs, CYCLE), quality=F.col("doc_id") % 7 + 1, seed=3))
+    hashes = dict(tuples_of(docs.select("doc_id", F.xxhash64(F.lit(3), row_key("source")))))
+
+    def key(row: dict) -> float:
+        return -math.log(((hashes[row["doc_id"]] % 2**64 >> 12) + 0.5) / 2**52) / (row["doc_id"] % 7 + 1)
+
+    for source in "abcde":
+        queue = sorted((row for row in plan if row["source"] == source), key=key)
+        epochs, room = divmod(queue[0]["target"], queue[0]["source_size"])
+        drawn = []
+        for row in queue:
+            if row["size"] <= room:
+                drawn, room = [*drawn, row], room - row["size"]
+        shortest = min((row for row in queue if row not in drawn), key=lambda row: row["size"])
+        drawn += [shortest] * (shortest["size"] < 2 * room)
+        assert [row["copies"] for row in queue] == [epochs + (row in drawn) for row in queue]
+
+
 def test_prose_weighs_more_than_junk(spark):
     good, *junk = evaluate(spark, prose_quality, [prose(1, 200), "buy " * 200, prose(1, 200).replace(" ", "$$$ ")])
     assert 0 < max(junk) < good / 5 and good <= 1
