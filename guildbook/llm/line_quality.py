@@ -1,7 +1,8 @@
 """Line-first cleaning: remove the lines that break a rule, then reject the documents that lose too much.
 
 Judging lines first saves an article that merely sits between a menu and a cookie notice, while a page that is
-little else falls. Every verdict depends on its own document alone, so nothing is shuffled.
+little else falls. A line of hard-wrapped prose is read together with those that its sentences run over. Every verdict
+depends on its own document alone, so nothing is shuffled.
 """
 
 import re
@@ -38,21 +39,28 @@ NOTICE_WORDING = re.compile(
 )
 _LONGEST_MENU_ENTRY = 5
 _LONGEST_NOTICE = 30
+# The columns at which text is plausibly wrapped.
+_NARROWEST_WRAP, _WIDEST_WRAP = 40, 160
 
 
 class Line(NamedTuple):
-    """A line with at least one word; ``repeated`` if the same line stands earlier in its document."""
+    """A line with at least one word.
+
+    Its *passage* is the line with any that it is wrapped from or onto. ``punctuated`` says that a sentence ends in the
+    passage or that it introduces something, and ``repeated`` that the same passage stands earlier in the document.
+    """
 
     text: str
     data: bytes
     words: list[bytes]
+    punctuated: bool
     repeated: bool
 
 
 def breaks_punctuation(line: Line) -> bool:
-    """No sentence ends in the line and it introduces nothing; or it is thick with symbols or exclamation marks."""
+    """The line is part of no sentence, or it is thick with symbols or exclamation marks."""
     return (
-        not (SENTENCE_MARK.search(line.text) or line.words[-1].endswith(b":"))
+        not line.punctuated
         or _count_symbols(line.data) > max(3, 0.15 * len(line.text))
         or line.data.count(b"!") > max(2, len(line.words) / 2)
     )
@@ -121,8 +129,9 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     ``n_repeat_words``. ``base_failed`` says that the text is too short or too repetitive, and ``kept`` that it is
     neither and loses little. ``lost_share``, ``n_removed_lines`` and ``broken_rules`` tell what the line rules did.
 
-    A null or empty text has no words and is rejected. Blank lines stay. Each row is judged by itself, also if its id
-    is null or it is repeated. Other columns are ignored, and no documents give no rows.
+    A null or empty text has no words and is rejected, and a very long one is judged whole. Blank lines stay. Each row
+    is judged by itself, also if its id is null or it is repeated. Other columns are ignored, and no documents give no
+    rows.
     """
     judged = _with_verdict(docs.select(doc_id(), whole_text().alias("text")), rules)
     figures = (f"verdict.{name}" for name in _VERDICT.names if name != "shortened_text")
@@ -143,20 +152,25 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def judge_text(text: str, rules: QualityRules) -> dict:
     """The verdict on one text. ``shortened_text`` is None if no line was removed."""
-    lines, words, seen, broken = [], [], set(), Counter()
+    lines, words, seen, seen_passages, broken = [], [], set(), set(), Counter()
     duplicates = lost_chars = 0
-    for line_text in text.split("\n"):
-        data = line_text.encode()
-        line = Line(line_text, data, data.split(), data in seen)
-        if line.words:
-            seen.add(data)
-            words += line.words
-            duplicates += line.repeated
-            if rule := next((name for name, breaks in rules.line_rules.items() if breaks(line)), None):
-                broken[rule] += 1
-                lost_chars += len(line_text) + 1
-                continue
-        lines.append(line_text)
+    for wrapped in _passages(text.split("\n")):
+        passage = " ".join(wrapped)
+        punctuated = SENTENCE_MARK.search(passage) is not None or passage.rstrip().endswith(":")
+        repeated = passage in seen_passages
+        seen_passages.add(passage)
+        for line_text in wrapped:
+            data = line_text.encode()
+            line = Line(line_text, data, data.split(), punctuated, repeated)
+            if line.words:
+                duplicates += data in seen
+                seen.add(data)
+                words += line.words
+                if rule := next((name for name, breaks in rules.line_rules.items() if breaks(line)), None):
+                    broken[rule] += 1
+                    lost_chars += len(line_text) + 1
+                    continue
+            lines.append(line_text)
 
     joined = b"".join(words)
     repeats = _words_in_repeats(words, rules.repeat_window)
@@ -177,6 +191,21 @@ def judge_text(text: str, rules: QualityRules) -> dict:
     }
 
 
+def _passages(lines: list[str]) -> Iterator[list[str]]:
+    """The lines in groups that one width explains: each breaks off in a sentence, where the next word would not fit."""
+    group, narrowest, widest = lines[:1], _NARROWEST_WRAP, _WIDEST_WRAP
+    for line in lines[1:]:
+        last = group[-1].rstrip()
+        if last and len(last) <= widest and not SENTENCE_MARK.match(last[-1]) and (words := line.split(maxsplit=1)):
+            narrowest, widest = max(narrowest, len(last), len(line.rstrip())), min(widest, len(last) + len(words[0]))
+            if narrowest <= widest:
+                group.append(line)
+                continue
+        yield group
+        group, narrowest, widest = [line], _NARROWEST_WRAP, _WIDEST_WRAP
+    yield group
+
+
 def _count_symbols(data: bytes) -> int:
     return len(data) - len(data.translate(None, SYMBOLS))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from collections import Counter
 from statistics import fmean
 
@@ -57,6 +58,35 @@ def test_line_rules(line, rule):
     assert verdict["shortened_text"] == (f"\n{body}" if rule else None)
 
 
+@pytest.mark.parametrize("width", [40, 72, 120])
+def test_wrapped_prose_stays_whole(sample_dir, width):
+    def wrapped(text: str) -> str:
+        return "\n".join(textwrap.fill(line, width, break_on_hyphens=False) for line in text.split("\n"))
+
+    def is_untouched(text: str) -> bool:
+        verdict = judge_text(text, QualityRules())
+        return verdict["kept"] and verdict["shortened_text"] is None
+
+    clean = [row["text"] for row in sample_rows(sample_dir) if is_untouched(row["text"])]
+    assert len(clean) > 500 and fmean(is_untouched(wrapped(text)) for text in clean) > 0.99
+    body = wrapped(prose(3, 400))
+    surrounded = f"Home | News | Sport\ncheap watches best price\n{body}\nbuy cheap watches"
+    assert judge_text(surrounded, QualityRules())["shortened_text"] == body
+
+
+def test_a_document_is_kept_exactly_if_its_planted_bad_lines_hold_half_of_it_at_most():
+    draw, verdicts = random.Random(2), set()
+    for seed in range(300):
+        good = [prose(10 * seed + place, 25).replace("\n", " ") for place in range(draw.randint(1, 4))]
+        bad = [" | ".join(words_of(prose(-10 * seed - place, 20))) for place in range(1, draw.randint(2, 5))]
+        lines = draw.sample(good + bad, len(good + bad))
+        verdict = judge_text("\n".join(lines), QualityRules())
+        assert verdict["shortened_text"] == "\n".join(line for line in lines if line in good)
+        assert verdict["kept"] == (len("\n".join(bad)) <= len("\n".join(good)))
+        verdicts.add(verdict["kept"])
+    assert verdicts == {True, False}
+
+
 def test_bad_lines_go_and_so_do_documents_that_are_mostly_bad(spark):
     menu, body = "Home | News | Sport | Weather\n", prose(1, 40)
     junk = " | ".join(words_of(prose(2, 80)))
