@@ -10,8 +10,12 @@ traversal (see ``signature_tree``).
    common phrases do not crowd the trees. A common passage can; such a tree is planted anew by the shingles that its
    most typical set lacks.
 2. **Subtrees.** A tree is cut into subtrees that fit a task, and each is traversed. Most trees are a single subtree.
-3. **Crowns.** The upper levels of the taller trees are traversed by Spark joins, one level at a time. Pairs of nodes
-   that their sizes keep apart or that are connected by now are pruned; each remaining pair of subtrees is a task.
+3. **Crowds.** A tall tree that has not become one component by then holds texts that are alike but not similar, such
+   as those filled into one template. The holders of each of its shingles are counted, and it is split by the rarest.
+   That also tells, for each set, how many of its shingles cannot be part of an overlap.
+4. **Crowns.** The upper levels of the taller trees are traversed by Spark joins, one level at a time. Pairs of nodes
+   whose greatest overlap is too small or that are connected by now are pruned; each remaining pair of subtrees is a
+   task.
 
 No candidate is ever dropped. Shingles are compared by 64-bit hashes.
 """
@@ -46,6 +50,8 @@ _GRAFTED_SHARE = 0.7
 _LINKS_PER_BATCH = 10_000
 # With fewer subtrees, letting each meet all the others costs less than planting the tree anew.
 _SUBTREES_WORTH_THINNING = 8
+# Likewise for counting its shingles, by the subtrees that its largest component leaves to the others.
+_SUBTREES_WORTH_COUNTING = 3
 
 
 @dataclass(frozen=True)
@@ -115,7 +121,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     very many links, so use ``find_near_copies`` if the groups are all that matters.
     """
     forest = _grow_forest(docs, similarity)
-    placed = _cut_subtrees(forest.members.selectExpr("*", "node AS component"), ["n_shingles", "node"], similarity)
+    members = forest.members.selectExpr("tree", "node", "n_shingles", "node AS component")
+    members = _split_crowds(members, forest.texts, similarity)
+    placed = _cut_subtrees(members, ["unshared", "n_shingles", "node"], similarity)
     links = _traverse(_descend_crowns(placed, similarity), forest.texts, similarity, every_link=True)
     for end, other in ("ab", "ba"):
         names = forest.sets.selectExpr(f"node AS {end}", f"first.row_key.doc_id AS {end}_id")
@@ -200,7 +208,7 @@ def _plant(nodes: DataFrame) -> DataFrame:
 
 
 def _graft(planted: DataFrame) -> DataFrame:
-    """Merge each tree into a larger one that holds most of its members anyway.
+    """Move each tree's rows into a larger one that holds most of its members anyway, who then stand there twice.
 
     A crowd of near copies starts out in many trees, one for each set that is the first to have some key. Its pairs
     would be compared in all of them.
@@ -210,13 +218,12 @@ def _graft(planted: DataFrame) -> DataFrame:
     largest = F.max(F.struct("size", "tree")).over(Window.partitionBy("node"))["tree"]
     votes = sized.select("tree", "size", largest.alias("stock")).where("stock != tree").groupBy("tree", "size", "stock")
     stocks = stage(votes.count().where(F.col("count") >= _GRAFTED_SHARE * F.col("size")).select("tree", "stock"))
-    grafted = lookup(planted, stocks, "tree", "left", spread_by="node").withColumn("tree", F.coalesce("stock", "tree"))
-    return grafted.groupBy(*planted.drop("kinship").columns).agg(F.sum("kinship").alias("kinship"))
+    return lookup(planted, stocks, "tree", "left", spread_by="node").withColumn("tree", F.coalesce("stock", "tree"))
 
 
 def _weigh(planted: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of all grafted trees with more than one, with the tree's ``load`` and its most ``typical`` node."""
-    planted = stage(_graft(planted))
+    planted = stage(_graft(planted).groupBy(*planted.drop("kinship").columns).agg(F.sum("kinship").alias("kinship")))
     trees = planted.groupBy("tree").agg(
         F.count("*").alias("size"), F.sum(similarity.load).alias("load"), F.expr("max((kinship, node)).node AS typical")
     )
@@ -272,12 +279,75 @@ def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
 def _links_across_subtrees(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut tall trees anew, keeping each component together, and traverse the pairs of subtrees that survive."""
-    sizes = stage(members.groupBy("component").agg(F.min("n_shingles").alias("component_smallest")))
-    ranked = stage(lookup(members, sizes, "component", spread_by="node"))
-    placed = _cut_subtrees(ranked, ["component_smallest", "component", "n_shingles", "node"], similarity)
+    members = _split_crowds(members, texts, similarity)
+    leaders = stage(members.groupBy("component").agg(F.min(F.struct("unshared", "n_shingles")).alias("leader")))
+    ranked = stage(lookup(members, leaders, "component", spread_by="node"))
+    placed = _cut_subtrees(ranked, ["leader", "component", "n_shingles", "node"], similarity)
     return _traverse(_descend_crowns(placed, similarity), texts, similarity)
 
 
+def _split_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Split the trees in which many components would all have to meet, for as long as that halves the meetings.
+
+    Adds ``unshared``: so many of a set's shingles are missing from every set that it must meet in that tree.
+    """
+    members, settled, earlier_cost = members.withColumn("unshared", F.lit(0)), [], math.inf
+    while True:
+        loads = members.groupBy("tree", "component").agg(F.sum(similarity.load).alias("load"))
+        trees = loads.groupBy("tree").agg(F.sum("load").alias("load"), F.expr("sum(load) - max(load) AS strays"))
+        crowds = trees.where(F.col("strays") > _SUBTREES_WORTH_COUNTING * similarity.subtree_shingles)
+        cost = crowds.agg(F.expr("sum(double(load) * strays)")).first()[0] or 0
+        if not 0 < cost <= earlier_cost / 2:
+            return union_all([*settled, members])
+        crowds = stage(crowds.select("tree"))
+        settled.append(lookup(members, crowds, "tree", "left_anti", spread_by="node"))
+        crowded = lookup(members, crowds, "tree", "left_semi", spread_by="node")
+        planted = _plant_by_rarity(crowded, texts, similarity)
+        members, earlier_cost = planted.withColumn("tree", F.xxhash64("tree", F.lit(-len(settled)))), cost
+
+
+def _plant_by_rarity(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """New trees such that two similar sets meet in that of the rarest shingle which they have in common.
+
+    Each set's shingles are ranked by their holders in its present tree. All that rank before the rarest common one
+    are unshared, so it must come early in both sets, and in the smaller one about twice as early (the prefix filters of
+    Xiao, Wang, Lin and Yu, 2008). A template's own shingles come last, and so found no tree unless they alone suffice.
+    """
+    shared, whole = similarity.ratio.as_integer_ratio()
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            sets = shingle_sets(chunk["text"], similarity.shingle_words)
+            keys = [tokens.view(np.int64) ^ tree for tokens, tree in zip(sets, chunk["tree"].to_pylist())]
+            yield chunk.drop_columns("text").append_column("keys", pa.array(keys, pa.list_(pa.int64())))
+
+    member = ["node", "n_shingles", "component"]
+    worded = members.join(texts.hint("merge"), "node").select("tree", *member, "text")
+    sets = stage(worded.mapInArrow(shingle, "tree long, node long, n_shingles long, component long, keys array<long>"))
+    postings = sets.select("tree", *member, F.explode("keys").alias("key"))
+    holders = stage(postings.groupBy("key").count().where("count > 1"))
+    # Counted from the commonest end, the ranks need no rows for the shingles that one set alone holds.
+    at_most = F.row_number().over(Window.partitionBy("tree", "node").orderBy(F.desc("count"), "key"))
+    early = stage(
+        lookup(postings, holders, "key", spread_by="node")
+        .select("key", *member, at_most.cast("bigint").alias("overlap"))
+        .where(f"{whole} * overlap >= {shared} * n_shingles")
+    )
+    # Shingles with the same holders, such as those around one filled blank, found one and the same tree.
+    founders = early.groupBy("key").agg(
+        F.bit_xor(F.xxhash64("node")).alias("tree"),
+        F.expr(f"bool_or({whole + shared} * overlap >= {2 * shared} * n_shingles) AS suffices"),
+        F.expr("min(component) < max(component) AS is_mixed"),
+    )
+    founders = stage(founders.where("suffices AND is_mixed").select("key", "tree"))
+
+    def once_per_tree(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("tree", *member).agg(F.max("overlap").alias("overlap"))
+
+    planted = once_per_tree(_graft(once_per_tree(lookup(early, founders, "key", spread_by="node"))))
+    return stage(planted.selectExpr("tree", *member, "n_shingles - overlap AS unshared"))
+
+
 def _cut_subtrees(members: DataFrame, order: list[str], similarity: Similarity) -> DataFrame:
     """Add the ``subtree`` of each member, numbered from 0 within its tree."""
     summed = with_totals_before(members.withColumn("load", similarity.load), "tree", order, before="load")
@@ -287,15 +357,20 @@ def _cut_subtrees(members: DataFrame, order: list[str], similarity: Similarity)
 def _descend_crowns(placed: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of each pair of subtrees, ``left`` and ``right``, that could still join two components.
 
-    These nodes stand for hundreds of sets or more, whose combined bitmap is full, so they hold the range of their sizes
-    and of their components instead.
+    These nodes stand for hundreds of sets or more, whose combined bitmap is full. They bound an overlap by counts
+    instead: the most shingles that one of their sets can share, and the fewest that it cannot.
     """
     shared, whole = similarity.ratio.as_integer_ratio()
     last_subtree, span = placed.agg(F.max("subtree")).first()[0] or 0, 1
     while span * _CROWN_FAN_OUT <= last_subtree:
         span *= _CROWN_FAN_OUT
-    summary = "struct(min(n_shingles) smallest, max(n_shingles) largest, min(component) low, max(component) high)"
-    may_link = f"{whole} * least(a.largest, b.largest) >= {shared} * greatest(a.smallest, b.smallest)"
+    summary = """struct(
+        min(n_shingles) smallest, max(n_shingles - unshared) sharable, min(unshared) unshared,
+        min(component) low, max(component) high
+    )"""
+    overlap = "least(a.sharable, b.sharable)"
+    rests = (f"greatest({side}.unshared, {side}.smallest - {overlap})" for side in "ab")
+    may_link = f"{whole} * {overlap} >= {shared} * ({overlap} + {' + '.join(rests)})"
     apart = "least(a.low, b.low) < greatest(a.high, b.high)"
 
     pairs = placed.selectExpr("tree", "0L AS left", "0L AS right").distinct()

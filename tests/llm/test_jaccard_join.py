@@ -105,14 +105,39 @@ def test_a_crowd_is_traversed_in_linear_time(own_tokens):
     assert traversal.visited < 10 * len(sets)
 
 
-def test_a_passage_that_all_documents_share_does_not_make_them_all_meet(spark, monkeypatch):
-    traverse, traversed = jaccard_join._traverse, []
+@pytest.fixture
+def traversed(monkeypatch) -> list[int]:
+    """The number of rows that is sent to each traversal."""
+    traverse, counts = jaccard_join._traverse, []
 
     def counting(work, *arguments):
-        traversed.append(work.count())
+        counts.append(work.count())
         return traverse(work, *arguments)
 
     monkeypatch.setattr(jaccard_join, "_traverse", counting)
+    return counts
+
+
+@pytest.mark.parametrize(
+    "similarity, blanks, choices",
+    [(Similarity(subtree_sets=8), 5, 400), (Similarity(3, 0.9, subtree_sets=8), 3, 10**9)],
+    ids=["well below the threshold, with recurring values", "just below it"],
+)
+def test_texts_from_one_template_do_not_all_meet(spark, traversed, similarity, blanks, choices):
+    draw, template = random.Random(6), words_of(prose(7, 120))
+
+    def filled(count: int) -> str:
+        values = {10 + 22 * blank: f"value{draw.randrange(choices)}" for blank in range(count)}
+        return " ".join(values.get(place, word) for place, word in enumerate(template))
+
+    rows = [(key, filled(blanks)) for key in range(1, 700)]
+    rows += [*((-key, f"{text} Fin.") for key, text in rows[:20]), (1000, filled(1))]
+    found = find_near_copies(documents(spark, rows), similarity)
+    assert in_any_order(tuples_of(found, *SHOWN)) == by_brute_force(rows, similarity)
+    assert sum(traversed) < 12 * len(rows) < len(rows) ** 2 / similarity.subtree_sets / 7
+
+
+def test_a_passage_that_all_documents_share_does_not_make_them_all_meet(spark, traversed):
     rows = [(key, f"{prose(0, 150)} {prose(key, 45)}") for key in range(1, 1500)]
     rows += [(-key, f"{text} Fin.") for key, text in rows[:40]]
     found = find_near_copies(documents(spark, rows), Similarity(3, 0.9, subtree_sets=4))
