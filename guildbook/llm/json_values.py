@@ -4,9 +4,15 @@ import json
 import math
 import re
 from collections.abc import Callable, Iterator, Mapping
+from fractions import Fraction
 from typing import Any
+from urllib.parse import unquote
 
+Schema = Mapping | bool
+
+# Python's parser and writer recurse, so a value with more levels is left as text.
 _MOST_LEVELS = 200
+_STRUCTURE = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[][{},:]', re.DOTALL)
 
 _TYPES = {
     "null": (type(None),),
@@ -23,18 +29,33 @@ _TESTS: dict[str, tuple[str | None, Callable[[Any, Any], bool]]] = {
     "type": (None, lambda value, names: any(type(value) in _TYPES[name] for name in _as_list(names))),
     "const": (None, lambda value, only: canonical(value) == canonical(only)),
     "enum": (None, lambda value, choices: canonical(value) in map(canonical, choices)),
-    "anyOf": (None, lambda value, schemas: any(not any(violations(value, schema)) for schema in schemas)),
     "minimum": ("number", lambda value, bound: value >= bound),
     "maximum": ("number", lambda value, bound: value <= bound),
+    "exclusiveMinimum": ("number", lambda value, bound: value > bound),
+    "exclusiveMaximum": ("number", lambda value, bound: value < bound),
+    "multipleOf": ("number", lambda value, step: Fraction(str(value)) % Fraction(str(step)) == 0),
     "minLength": ("string", lambda value, bound: len(value) >= bound),
     "maxLength": ("string", lambda value, bound: len(value) <= bound),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value) is not None),
     "minItems": ("array", lambda value, bound: len(value) >= bound),
     "maxItems": ("array", lambda value, bound: len(value) <= bound),
+    "uniqueItems": ("array", lambda value, asked: not asked or len({*map(canonical, value)}) == len(value)),
+    "minProperties": ("object", lambda value, bound: len(value) >= bound),
+    "maxProperties": ("object", lambda value, bound: len(value) <= bound),
     "required": ("object", lambda value, names: all(name in value for name in names)),
 }
-_NESTING_KEYWORDS = {"items", "properties", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "format"}
+# The keywords that count how many of their schemas a value meets, with the counts that they accept.
+_CHOICES: dict[str, Callable[[int], bool]] = {
+    "anyOf": lambda met: met > 0,
+    "oneOf": lambda met: met == 1,
+    "not": lambda met: met == 0,
+}
+# The keywords that hold further schemas: for the same value, for its elements, and under names.
+_ON_THE_VALUE = ("allOf", *_CHOICES)
+_ON_ELEMENTS = ("items", "prefixItems", "additionalProperties")
+_BY_NAME = ("properties", "$defs", "definitions")
+_ANNOTATIONS = ("$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated")
+_KEYWORDS = {*_TESTS, *_ON_THE_VALUE, *_ON_ELEMENTS, *_BY_NAME, *_ANNOTATIONS, "$ref"}
 
 
 def parse(text: str) -> Any:
@@ -63,37 +84,88 @@ def canonical(value: Any) -> str:
     return text.encode(errors="backslashreplace").decode()
 
 
-def check_schema(schema: Mapping | bool) -> None:
-    """Raise ``ValueError`` for a keyword that ``violations`` would overlook."""
-    if isinstance(schema, bool):
-        return
-    unknown_types = {*_as_list(schema.get("type", []))} - _TYPES.keys()
-    if unknown := schema.keys() - _TESTS.keys() - _NESTING_KEYWORDS - _ANNOTATIONS | unknown_types:
-        raise ValueError(f"Unsupported in a schema: {sorted(unknown)}")
-    inner = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("anyOf", [])]
-    for part in [*inner, *schema.get("properties", {}).values()]:
-        check_schema(part)
-
-
-def violations(value: Any, schema: Mapping | bool, path: str = "$") -> Iterator[str]:
+def split_container(text: str, brackets: str) -> list[str]:
+    """The unparsed elements of an array (``"[]"``), or keys and values of an object (``"{}"``), however deep they are.
+
+    Raises ``ValueError`` if the text is not in those brackets.
+    """
+    text = text.strip()
+    if len(text) < 2 or text[0] + text[-1] != brackets:
+        raise ValueError(f"The text is not enclosed in {brackets}")
+    cuts, depth = [0], 0
+    for token in _STRUCTURE.finditer(text):
+        depth += (token[0] in "[{") - (token[0] in "]}")
+        cuts += [token.start()] * (depth == 1 and token[0] in ",:")
+    pieces = (text[cut + 1 : following].strip() for cut, following in zip(cuts, [*cuts[1:], len(text) - 1]))
+    return [piece for piece in pieces if piece]
+
+
+def check_schema(root: Schema) -> None:
+    """Raise ``ValueError`` for a keyword that ``violations`` would overlook, or a ``$ref`` that it cannot follow."""
+    checked = set()
+
+    def check(schema: Schema, on_the_way: tuple[int, ...]) -> None:
+        if id(schema) in on_the_way:
+            raise ValueError("A schema refers to itself without going deeper into the value")
+        if isinstance(schema, bool):
+            return
+        if unknown := schema.keys() - _KEYWORDS | {*_as_list(schema.get("type", []))} - _TYPES.keys():
+            raise ValueError(f"Unsupported in a schema: {sorted(unknown)}")
+        for inner in [*_referred(schema, root), *_held(schema, *_ON_THE_VALUE)]:
+            check(inner, (*on_the_way, id(schema)))
+        if id(schema) not in checked:
+            checked.add(id(schema))
+            named = (inner for keyword in _BY_NAME for inner in schema.get(keyword, {}).values())
+            for inner in [*_held(schema, *_ON_ELEMENTS), *named]:
+                check(inner, ())
+
+    check(root, ())
+
+
+def violations(value: Any, schema: Schema, path: str = "$", root: Schema | None = None) -> Iterator[str]:
     """Each place and keyword by which a parsed value breaks a JSON Schema, such as ``$.limit: maximum``."""
     if isinstance(schema, bool):
         yield from () if schema else [f"{path}: not allowed"]
         return
+    root = root or schema
     for keyword, (applies_to, holds) in _TESTS.items():
         if keyword in schema and (not applies_to or type(value) in _TYPES[applies_to]):
             yield from () if holds(value, schema[keyword]) else [f"{path}: {keyword}"]
+    for keyword in filter(schema.__contains__, _CHOICES):
+        met = [not any(violations(value, inner, path, root)) for inner in _held(schema, keyword)]
+        yield from () if _CHOICES[keyword](sum(met)) else [f"{path}: {keyword}"]
+    for inner in [*_referred(schema, root), *_held(schema, "allOf")]:
+        yield from violations(value, inner, path, root)
     if isinstance(value, list):
+        leading = schema.get("prefixItems", [])
         for index, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{index}]")
+            inner = leading[index] if index < len(leading) else schema.get("items", True)
+            yield from violations(item, inner, f"{path}[{index}]", root)
     elif isinstance(value, dict):
         for name, member in value.items():
             inner = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))
-            yield from violations(member, inner, f"{path}.{name}")
+            yield from violations(member, inner, f"{path}.{name}", root)
+
+
+def _held(schema: Mapping, *keywords: str) -> list[Schema]:
+    return [inner for keyword in keywords for inner in _as_list(schema.get(keyword, []))]
+
+
+def _referred(schema: Mapping, root: Schema) -> list[Schema]:
+    """The part of ``root`` that the schema's ``$ref`` points to, if it has one."""
+    if "$ref" not in schema:
+        return []
+    target = {"#": root}
+    try:
+        for step in unquote(schema["$ref"]).split("/"):
+            target = target[int(step) if isinstance(target, list) else step.replace("~1", "/").replace("~0", "~")]
+    except (LookupError, TypeError) as error:
+        raise ValueError(f"{schema['$ref']} is no part of the schema") from error
+    return [target]
 
 
-def _as_list(names: str | list[str]) -> list[str]:
-    return [names] if isinstance(names, str) else names
+def _as_list(given: Any) -> list:
+    return given if isinstance(given, list) else [given]
 
 
 def _plain_numbers(value: Any, levels: float = math.inf) -> Any:

@@ -18,6 +18,7 @@ from guildbook.llm.privacy import GENERALISED, REMOVED, sanitise
 from guildbook.llm.quality_classifier import score_quality, train_quality_model
 from guildbook.llm.token_files import read_token_files, write_token_files
 from guildbook.llm.tokenizing import Vocabulary
+from guildbook.llm.tool_calls import Schemas, link_tool_calls, transcripts
 from guildbook.sources.scratch import scratch_path
 
 NEAR_COPIES = Similarity(shingle_words=3, threshold=0.9)
@@ -66,6 +67,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)).drop("row_key")
 
 
+def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as canonical JSON."""
+    return checked_transcripts(CONVERSATIONS.read(spark, data_dir), {})
+
+
+def checked_transcripts(messages: DataFrame, tools: Schemas) -> DataFrame:
+    """Each conversation as canonical JSON, with its calls of the ``tools`` linked, ordered and checked."""
+    return transcripts(link_tool_calls(messages, tools))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token files and read them back; returns each document's place and checksum."""
     folder = scratch_path(spark, "tokens")

@@ -2,24 +2,26 @@
 
 Messages have ``conv_id``, ``turn``, ``role`` and ``text``, and may have two more columns. ``tool_calls`` is a JSON
 array of objects with ``id``, ``name``, ``arguments`` and optionally ``after``, the ids of calls whose results this one
-needs. ``tool_call_id`` says which call a message of the role ``tool`` answers.
+needs; the name and arguments may also stand in an object ``function``. ``tool_call_id`` says which call a message of
+the role ``tool`` answers.
 
 Calls and results meet in a hash join on conversation and identifier, after each side is reduced to one row per
-identifier. Messages are then numbered by a range-partitioned sort, so no conversation has to fit in one task. All that
-happens without their texts, which are joined in at the end.
+identifier. The calls of a whole conversation are sorted topologically (see ``call_order``), and messages are then
+numbered by a range-partitioned sort, so no conversation has to fit in one task. All that happens without their texts,
+which are joined in at the end.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import suppress
-from graphlib import CycleError, TopologicalSorter
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from guildbook.llm.call_order import displaced_calls, in_layers
 from guildbook.llm.chunks import in_chunks
-from guildbook.llm.json_values import canonical, check_schema, parse, violations
+from guildbook.llm.json_values import canonical, check_schema, parse, split_container, violations
 from guildbook.operators.joins import lookup, union_all
 from guildbook.operators.ordering import with_position_in
 from guildbook.parallelism import spread
@@ -37,66 +39,81 @@ _READ = pa.schema(
         "role": pa.string(),
         "tool_call_id": pa.string(),
         "json": pa.string(),
-        "call_ids": pa.list_(pa.string()),
-        "needs": pa.list_(pa.string()),
+        "call_texts": pa.list_(pa.string()),
+        "calls": pa.list_(pa.struct({"id": pa.string(), "after": pa.list_(pa.string())})),
         "problems": pa.list_(pa.string()),
     }
 )
+# Messages are sorted by an anchor: the message ``behind`` which they belong, the ``layer`` of deferred calls there, the
+# ``call`` that they make or answer, and which ``part`` of those two they are. This is that of one which does not move.
+_OWN_ANCHOR = "struct(place AS behind, 0L AS layer, struct(place, -1 AS step) AS call, 0 AS part)"
 
 
-def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
-    """One row per message: ``conv_id``, ``position`` from 0, ``turn``, ``role``, ``json``, ``n_calls``, ``problems``.
+class _Unparsed(NamedTuple):
+    """Stands for a JSON value that could not be read."""
 
-    ``schemas`` gives each tool's JSON Schema. Messages keep the order of their turns, except that the calls within a
-    message come after those that they need, and the results follow that message in the same order.
+    text: str
 
-    Nothing is dropped for being wrong. ``problems`` names, sorted: ``malformed_calls``, ``unknown_tool``,
-    ``invalid_arguments`` with the place, ``dependency_cycle``, ``unmet_dependency`` (the needed call has no result or
-    comes later), ``duplicate_call_id``, ``missing_result``, ``orphan_result``, ``duplicate_result`` and
-    ``missing_role``. Of several calls or results with one identifier, the first is linked.
 
-    A null text is empty, a null turn comes last, and null ids form one conversation. Different messages with one turn
-    are ordered by a hash of their content; a repeated row counts once. Other columns are ignored, and no messages give
-    no rows.
+def link_tool_calls(messages: DataFrame, schemas: Schemas, *, block_calls: int = 100_000) -> DataFrame:
+    """The messages of each conversation in the order in which they can happen, with their calls checked.
+
+    Returns ``conv_id``, ``position`` from 0, ``exchange``, ``turn``, ``role``, ``json``, ``n_calls`` and ``problems``.
+    ``schemas`` gives each tool's JSON Schema. Messages keep the order of their turns, except that results follow the
+    message that called for them; ``exchange`` is that message's position, or else a message's own. Every call comes
+    after all that it needs. One that has to wait for a later message is taken out of its own and follows that one, as a
+    message marked ``deferred_call``. A task sorts at most ``block_calls`` calls at a time, with no effect on the
+    result.
+
+    Nothing is dropped for being wrong, and a bad call costs no other its link. ``problems`` names, sorted:
+    ``malformed_calls`` (no array, or a call without an id), ``unknown_tool``, ``unreadable_arguments`` (not JSON, or
+    over 200 levels deep; they are kept as text), ``invalid_arguments`` with the place, ``dependency_cycle`` (the call
+    is on one or waits for one, and stays where it is), ``unmet_dependency`` (the needed call is absent or has no
+    result), ``duplicate_call_id``, ``missing_result``, ``orphan_result``, ``duplicate_result`` and ``missing_role``. Of
+    several calls or results with one identifier, the first is linked.
+
+    A null text is empty and a very long one is kept whole. A null turn comes last, and null ids form one conversation.
+    Different messages with one turn are ordered by a hash of their content; a repeated row counts once. Other columns
+    are ignored, and no messages give no rows.
     """
     for schema in schemas.values():
         check_schema(schema)
     written = stage(_read_messages(messages, schemas))
-    read = stage(written.drop("json").dropDuplicates(["place"]))
-    calls = read.select("place", F.posexplode("call_ids").alias("step", "id")).select(_link("id"), "place", "step")
+    read = stage(written.drop("json", "call_texts").dropDuplicates(["place"]))
+    calls = read.select("place", "role", F.posexplode("calls").alias("step", "entry"))
+    calls = calls.select(_link("entry.id"), F.struct("place", "step").alias("call"), "place", "role", "entry.after")
     is_result = F.col("role").eqNullSafe("tool")
     results = read.where(is_result).withColumn("link", _link("tool_call_id"))
 
-    first_calls = calls.groupBy("link").agg(F.min(F.struct("place", "step")).alias("call"))
+    first_calls = calls.groupBy("link").agg(F.min("call").alias("first_call"))
     first_results = results.groupBy("link").agg(F.min("place").alias("result"))
     links = stage(first_calls.join(first_results.hint("shuffle_hash"), "link", "full"))
+    calls = stage(_judge_calls(calls, links, block_calls))
 
-    callers = read.where("size(call_ids) > 0").join(_call_problems(read, calls, links), "place", "left")
-    answers = lookup(results, links, "link", spread_by="place").selectExpr(
-        "*",
-        "IF(result = place, call, NULL) AS anchor",
-        """CASE WHEN call IS NULL THEN array('orphan_result')
-                WHEN result != place THEN array('duplicate_result') END AS faults""",
-    )
-    placed = union_all([read.where(~is_result & (F.size("call_ids") == 0)), callers, answers]).selectExpr(
-        "struct(conv_id) AS conversation",
-        "coalesce(anchor, struct(place, -1 AS step)) AS anchor",
-        "place",
+    placed = union_all([_speakers(read.where(~is_result), calls), _deferred(calls), _answers(results, calls, links)])
+    placed = placed.withColumn("conversation", F.struct("place.conv_id"))
+    numbered = with_position_in(placed, "conversation", ["anchor"], first=0)
+    worded = written.select("place", "json", "call_texts").dropDuplicates(["place"])
+    return worded.join(numbered.hint("merge"), "place").select(
+        "place.conv_id",
+        "position",
+        F.expr("position - coalesce(answer_number, 0) AS exchange"),
+        "place.turn",
         "role",
-        "bigint(size(call_ids)) AS n_calls",
-        "sort_array(array_union(problems, coalesce(faults, array()))) AS problems",
+        _with_calls().alias("json"),
+        F.expr("bigint(coalesce(array_size(steps), 0)) AS n_calls"),
+        F.sort_array(F.array_distinct("problems")).alias("problems"),
     )
-    numbered = with_position_in(placed, "conversation", ["anchor"], first=0)
-    worded = written.select("place", "json").dropDuplicates(["place"]).join(numbered.hint("merge"), "place")
-    return worded.select("place.conv_id", "position", "place.turn", "role", "json", "n_calls", "problems")
 
 
 def transcripts(linked: DataFrame, messages_per_part: int = 512) -> DataFrame:
     """Linked messages as one canonical JSON object per conversation; a long one continues in further parts.
 
-    Returns ``conv_id``, ``part`` from 0, ``n_messages``, ``n_calls``, the part's distinct ``problems`` and ``json``.
+    Part n holds the exchanges that begin in the n-th stretch of ``messages_per_part`` messages, so no call is ever
+    parted from its result. Returns ``conv_id``, ``part``, ``n_messages``, ``n_calls``, the distinct ``problems`` and
+    ``json``.
     """
-    parts = linked.groupBy("conv_id", F.expr(f"position DIV {messages_per_part}").alias("part")).agg(
+    parts = linked.groupBy("conv_id", F.expr(f"exchange DIV {messages_per_part}").alias("part")).agg(
         F.count("*").alias("n_messages"),
         F.sum("n_calls").alias("n_calls"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
@@ -108,67 +125,82 @@ def transcripts(linked: DataFrame, messages_per_part: int = 512) -> DataFrame:
 
 
 def read_message(message: dict, schemas: Schemas) -> dict:
-    """What one message tells by itself: its ``json``, ordered ``call_ids``, outside ``needs`` and ``problems``."""
+    """What one message tells by itself: its ``json`` less the calls, those in their order, and its ``problems``."""
     written = {"role": message["role"], "content": message["text"] or ""}
     calls, problems = [], [] if message["role"] else ["missing_role"]
     if message["role"] == "tool":
         written["tool_call_id"] = message["tool_call_id"]
     elif message["tool_calls"]:
-        try:
-            calls, cyclic = _in_dependency_order(_parse_calls(message["tool_calls"]))
-        except ValueError:
-            written["malformed_tool_calls"] = message["tool_calls"]
-            problems.append("malformed_calls")
-        else:
-            written |= {"tool_calls": calls} if calls else {}
-            problems += ["dependency_cycle"] * cyclic + [fault for call in calls for fault in _faults(call, schemas)]
-    ids = [call["id"] for call in calls]
-    needs = {needed for call in calls for needed in call.get("after", [])}.difference(ids)
-    lists = {"call_ids": ids, "needs": sorted(needs), "problems": problems}
-    escaped = {name: [text.encode(errors="backslashreplace") for text in texts] for name, texts in lists.items()}
-    return {"json": canonical(written), **escaped}
-
-
-def _parse_calls(text: str) -> list[dict]:
-    if not isinstance(entries := parse(text), list):
-        raise ValueError("The calls are not an array")
-    return [_as_call(entry) for entry in entries]
-
-
-def _as_call(entry: object) -> dict:
+        calls, malformed = _parse_calls(message["tool_calls"])
+        calls = _in_dependency_order(calls)
+        written |= {"malformed_tool_calls": malformed} if malformed else {}
+        problems += ["malformed_calls"] * bool(malformed)
+        problems += [fault for call in calls for fault in _faults(call, schemas)]
+    return {
+        "json": canonical(written),
+        "call_texts": [canonical(call) for call in calls],
+        "calls": [{"id": _escaped(call["id"]), "after": [*map(_escaped, call.get("after", []))]} for call in calls],
+        "problems": [*map(_escaped, problems)],
+    }
+
+
+def _escaped(text: str) -> bytes:
+    return text.encode(errors="backslashreplace")
+
+
+def _parse_calls(text: str) -> tuple[list[dict], list[str]]:
+    """The calls of an array, each read by itself, and the text of whatever is no call."""
+    try:
+        entries = [] if text.strip() == "null" else split_container(text, "[]")
+    except ValueError:
+        return [], [text]
+    calls = [_as_call(_salvage(entry, levels=2)) for entry in entries]
+    return [call for call in calls if call], [entry for entry, call in zip(entries, calls) if not call]
+
+
+def _salvage(text: str, levels: int = 0) -> Any:
+    """The value of a text. If it has none, the members of so many ``levels`` of objects are read one by one."""
+    try:
+        return parse(text)
+    except ValueError:
+        if not levels:
+            return _Unparsed(text)
+    try:
+        pieces = split_container(text, "{}")
+        members = {str(parse(key)): member for key, member in zip(pieces[::2], pieces[1::2], strict=True)}
+    except ValueError:
+        return _Unparsed(text)
+    return {key: _salvage(member, levels - 1 if key == "function" else 0) for key, member in members.items()}
+
+
+def _as_call(entry: Any) -> dict | None:
     """A call in its one form. Arguments may be given as JSON inside a string, as many chat services do."""
     if not isinstance(entry, dict) or not isinstance(after := entry.get("after") or [], list):
-        raise ValueError("A call is no object, or what it needs is no array")
-    if not all(isinstance(value, str) for value in (entry.get("id"), entry.get("name"), *after)):
-        raise ValueError("An id or a name is missing or no string")
-    arguments = entry.get("arguments", {})
-    arguments = parse(arguments) if isinstance(arguments, str) else arguments
-    call = {"id": entry["id"], "name": entry["name"], "arguments": arguments}
+        return None
+    if not all(isinstance(value, str) for value in (entry.get("id"), *after)):
+        return None
+    function = entry["function"] if isinstance(entry.get("function"), dict) else entry
+    name, arguments = function.get("name"), function.get("arguments", {})
+    arguments = _salvage(arguments or "{}") if isinstance(arguments, str) else arguments
+    call = {"id": entry["id"], "name": name if isinstance(name, str) else None}
+    call |= {"unreadable_arguments": arguments.text} if isinstance(arguments, _Unparsed) else {"arguments": arguments}
     return call | {"after": sorted(set(after))} if after else call
 
 
-def _in_dependency_order(calls: list[dict]) -> tuple[list[dict], bool]:
-    """The calls in layers, each after all that it needs; and whether a cycle held some up, which then come last."""
+def _in_dependency_order(calls: list[dict]) -> list[dict]:
+    """One message's calls in layers, each after all that it needs among them. Those that a cycle holds up come last."""
     first_with_id = {call["id"]: index for index, call in reversed(list(enumerate(calls)))}
-    sorter = TopologicalSorter()
-    for index, call in enumerate(calls):
-        sorter.add(index, *(first_with_id[needed] for needed in call.get("after", []) if needed in first_with_id))
-    with suppress(CycleError):
-        sorter.prepare()
-    order = []
-    while ready := sorted(sorter.get_ready()):
-        order += ready
-        sorter.done(*ready)
-    held_up = sorted(set(range(len(calls))).difference(order))
-    return [calls[index] for index in order + held_up], bool(held_up)
+    order = in_layers({index: [*map(first_with_id.get, call.get("after", []))] for index, call in enumerate(calls)})
+    return [calls[index] for index in order + sorted(set(range(len(calls))).difference(order))]
 
 
 def _faults(call: dict, schemas: Schemas) -> list[str]:
-    if call["name"] not in schemas:
-        return ["unknown_tool"]
-    return [
-        f"invalid_arguments {where}" for where in violations(call["arguments"], schemas[call["name"]], call["name"])
-    ]
+    faults = ["unknown_tool"] * (call["name"] not in schemas) + ["unreadable_arguments"] * ("arguments" not in call)
+    try:
+        broken = [] if faults else list(violations(call["arguments"], schemas[call["name"]], call["name"]))
+    except RecursionError:
+        broken = [f"{call['name']}: too deep for its schema"]
+    return faults + [f"invalid_arguments {where}" for where in broken]
 
 
 def _read_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:
@@ -183,7 +215,7 @@ def _read_messages(messages: DataFrame, schemas: Schemas) -> DataFrame:
         *(f"CAST({name} AS {kind}) AS {name}" for name, kind in _INPUT.items()),
         *(f"CAST({name if name in messages.columns else 'NULL'} AS string) AS {name}" for name in _OPTIONAL_INPUT),
     )
-    place = F.expr("struct(conv_id, isnull(turn) AS unnumbered, turn, xxhash64(json) AS content)")
+    place = F.expr("struct(conv_id, isnull(turn) AS unnumbered, turn, xxhash64(json, call_texts) AS content)")
     return spread(given).mapInArrow(read, from_arrow_schema(_READ)).withColumn("place", place)
 
 
@@ -191,15 +223,68 @@ def _link(identifier: str) -> Column:
     return F.struct("place.conv_id", F.col(identifier).alias("id")).alias("link")
 
 
-def _call_problems(read: DataFrame, calls: DataFrame, links: DataFrame) -> DataFrame:
-    """For each calling message's ``place``, the ``faults`` that only the rest of its conversation shows."""
-    unanswered = lookup(calls, links, "link", spread_by="place").selectExpr(
-        "place",
-        "CASE WHEN call != (place, step) THEN 'duplicate_call_id' WHEN result IS NULL THEN 'missing_result' END fault",
+def _judge_calls(calls: DataFrame, links: DataFrame, block_calls: int) -> DataFrame:
+    """Each ``call`` with its ``result``, where it belongs, and the ``faults`` that only its conversation shows."""
+    needs = calls.select("call", "place", F.explode("after").alias("id")).select("call", _link("id"))
+    needs = lookup(needs, links, "link", "left", spread_by="call")
+    needs = stage(needs.selectExpr("call", "first_call AS needed", "isnull(first_call) OR isnull(result) AS is_unmet"))
+    displaced = displaced_calls(needs.where("needed IS NOT NULL").drop("is_unmet"), block_calls)
+    return (
+        lookup(calls, links, "link", spread_by="call")
+        .join(needs.where("is_unmet").drop("needed").distinct(), "call", "left")
+        .join(displaced.withColumn("is_held_up", F.isnull("layer")), "call", "left")
+        .selectExpr(
+            "call.*",
+            "role",
+            "IF(call = first_call, result, NULL) AS result",
+            "struct(coalesce(behind, place) AS behind, coalesce(layer, 0) AS layer, call, 0 AS part) AS anchor",
+            """array_compact(array(
+                CASE WHEN call != first_call THEN 'duplicate_call_id' WHEN result IS NULL THEN 'missing_result' END,
+                IF(is_unmet, 'unmet_dependency', NULL),
+                IF(is_held_up, 'dependency_cycle', NULL)
+            )) AS faults""",
+        )
+    )
+
+
+def _speakers(messages: DataFrame, calls: DataFrame) -> DataFrame:
+    """The messages that are no results, where they stand, with the ``steps`` of the calls that stay in them."""
+    staying = (
+        calls.where("anchor.layer = 0")
+        .groupBy("place")
+        .agg(F.sort_array(F.collect_list("step")).alias("steps"), F.flatten(F.collect_set("faults")).alias("faults"))
     )
-    needs = read.select("place", F.explode("needs").alias("id")).select("place", _link("id"))
-    unmet = lookup(needs, links, "link", "left", spread_by="place").where(
-        "call IS NULL OR result IS NULL OR call.place > place"
+    return messages.join(staying, "place", "left").selectExpr(
+        "place", f"{_OWN_ANCHOR} AS anchor", "role", "steps", "concat(problems, coalesce(faults, array())) AS problems"
+    )
+
+
+def _deferred(calls: DataFrame) -> DataFrame:
+    """A message for each call that has to wait for a later one."""
+    return calls.where("anchor.layer > 0").selectExpr(
+        "place", "anchor", "role", "array(step) AS steps", "array_append(faults, 'deferred_call') AS problems"
+    )
+
+
+def _answers(results: DataFrame, calls: DataFrame, links: DataFrame) -> DataFrame:
+    """The linked results behind their calls, each with its number in the exchange, and the others where they stand."""
+    in_exchange = Window.partitionBy("place", F.expr("IF(anchor.layer > 0, step, -1)")).orderBy("step")
+    linked = calls.where("result IS NOT NULL").select(
+        F.col("result"),
+        F.col("anchor").withField("part", F.lit(1)).alias("anchor"),
+        F.row_number().over(in_exchange).alias("answer_number"),
+        F.array().cast("array<string>").alias("problems"),
     )
-    faults = unanswered.where("fault IS NOT NULL").union(unmet.select("place", F.lit("unmet_dependency")))
-    return faults.groupBy("place").agg(F.collect_set("fault").alias("faults"))
+    strays = lookup(results, links, "link", spread_by="place").where("first_call IS NULL OR result != place")
+    problems = "array(IF(first_call IS NULL, 'orphan_result', 'duplicate_result')) AS problems"
+    strays = strays.selectExpr("place", f"{_OWN_ANCHOR} AS anchor", problems)
+    return union_all([linked.withColumnRenamed("result", "place"), strays]).withColumn("role", F.lit("tool"))
+
+
+def _with_calls() -> Column:
+    """A message's JSON with the calls of its ``steps``. Their key sorts behind all others, so they can be appended."""
+    without_content = F.concat(F.lit('{"content":"","role":'), F.substring_index("json", ',"role":', -1))
+    message = F.when(F.col("anchor.layer") > 0, without_content).otherwise(F.col("json"))
+    calls = F.array_join(F.transform("steps", lambda step: F.get("call_texts", step)), ",")
+    appended = F.concat(F.left(message, F.length(message) - 1), F.lit(',"tool_calls":['), calls, F.lit("]}"))
+    return F.when(F.array_size("steps") > 0, appended).otherwise(F.col("json"))

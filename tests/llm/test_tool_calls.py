@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from guildbook.llm.corpus import CONVERSATIONS
+from guildbook.llm import queries
 from guildbook.llm.json_values import canonical, check_schema, parse, violations
 from guildbook.llm.tool_calls import link_tool_calls, read_message, transcripts
 from tests.llm.support import LONG_TEXT, sample_rows, with_clashing_columns
@@ -54,10 +54,41 @@ def test_schema_violations(arguments, expected):
     assert list(violations(arguments, WEATHER)) == expected
 
 
-def test_a_keyword_that_is_not_checked_is_refused():
+@pytest.mark.parametrize(
+    "schema, complaint",
+    [
+        ({"properties": {"a": {"oneOf": [{"contains": {}}]}}}, "contains"),
+        ({"$ref": "#/$defs/absent"}, "no part"),
+        ({"$ref": "https://schemas.invalid/other"}, "no part"),
+        ({"$defs": {"a": {"anyOf": [{"$ref": "#/$defs/a"}]}}}, "refers to itself"),
+    ],
+)
+def test_a_schema_that_cannot_be_checked_is_refused(schema, complaint):
     check_schema(WEATHER)
-    with pytest.raises(ValueError, match="oneOf"):
-        check_schema({"properties": {"a": {"oneOf": []}}})
+    with pytest.raises(ValueError, match=complaint):
+        check_schema(schema)
+
+
+def test_references_and_combined_schemas():
+    amount = {"allOf": [{"type": "number"}, {"exclusiveMinimum": 0, "multipleOf": 0.1}], "not": {"const": 13}}
+    tree = {
+        "$defs": {"a/mount": amount},
+        "properties": {
+            "size": {"$ref": "#/$defs/a~1mount"},
+            "tag": {"oneOf": [{"type": "integer"}, {"type": "number", "exclusiveMaximum": 5}]},
+            "parts": {"uniqueItems": True, "prefixItems": [{"type": "string"}], "items": {"$ref": "#"}},
+        },
+    }
+    check_schema(tree)
+    assert not any(violations({"size": 0.3, "tag": 5, "parts": ["a", {"tag": 4.5}]}, tree))
+    assert list(violations({"size": 13, "tag": 4, "parts": [{}, {}, {"size": 0}, {"size": 0.25}]}, tree)) == [
+        "$.size: not",
+        "$.tag: oneOf",
+        "$.parts: uniqueItems",
+        "$.parts[0]: type",
+        "$.parts[2].size: exclusiveMinimum",
+        "$.parts[3].size: multipleOf",
+    ]
 
 
 def test_calls_follow_all_that_they_need():
@@ -66,11 +97,75 @@ def test_calls_follow_all_that_they_need():
         needs = {str(key): [str(other) for other in draw.sample(range(key), min(key, 2))] for key in range(size)}
         specs = draw.sample([" ".join([key, *needed]) for key, needed in needs.items()], size)
         read = read_message({"role": "assistant", "text": None, "tool_calls": calls(*specs)}, TOOLS)
-        order = [call["id"] for call in json.loads(read["json"])["tool_calls"]]
+        order = [json.loads(call)["id"] for call in read["call_texts"]]
         assert sorted(order) == sorted(needs) and not read["problems"]
         assert all(order.index(other) < order.index(key) for key in needs for other in needs[key])
 
 
+def by_brute_force(messages: list[list[str]], needs: dict[str, list[str]]) -> tuple[list[set[str]], list[int]]:
+    """Go through the messages, running whatever can be run. Gives each written message's calls, and the stuck turns."""
+
+    def runnable(offered: list[str], done: set[str]) -> list[str]:
+        return [key for key in offered if key not in done and done.issuperset(needs[key])]
+
+    possible, done, waiting, written = set(), set(), [], []
+    while ready := runnable(list(needs), possible):
+        possible.update(ready)
+    for keys in messages:
+        while ready := runnable(keys, done):
+            done.update(ready)
+        written.append({key for key in keys if key in done or key not in possible})
+        waiting += keys
+        while ready := runnable(waiting, done):
+            done.update(ready)
+            written += [{key} for key in ready]
+    return written, [turn for turn, keys in enumerate(messages) if not possible.issuperset(keys)]
+
+
+@pytest.mark.parametrize("block_calls", [1000, 9])
+def test_random_graphs_over_several_messages(spark, block_calls):
+    draw, rows, expected = random.Random(2), [], {}
+    for conversation in [None, *range(40)]:
+        keys = [f"call{number}" for number in range(draw.randint(2, 14))]
+        among = [keys if draw.random() < 0.1 else keys[:place] for place in range(len(keys))]
+        needs = {key: draw.sample(others, min(len(others), draw.randrange(3))) for key, others in zip(keys, among)}
+        turns = {key: draw.randrange(5) for key in keys}
+        texts = [calls(*(" ".join([key, *needs[key]]) for key in keys if turns[key] == turn)) for turn in range(5)]
+        read = (read_message({"role": "assistant", "text": "", "tool_calls": text}, TOOLS) for text in texts)
+        expected[conversation] = by_brute_force([[call["id"].decode() for call in one["calls"]] for one in read], needs)
+        rows += [(conversation, turn, "assistant", 'a,"role":b', text, None) for turn, text in enumerate(texts)]
+        rows += [(conversation, draw.randrange(9), "tool", key, None, key) for key in keys]
+
+    linked = rows_of(link_tool_calls(frame(spark, COLUMNS, rows), TOOLS, block_calls=block_calls).orderBy("position"))
+    for conversation, (written, stuck) in expected.items():
+        own = [row | json.loads(row["json"]) for row in linked if row["conv_id"] == conversation]
+        made = [[call["id"] for call in row.get("tool_calls", [])] for row in own if row["role"] == "assistant"]
+        assert [set(keys) for keys in made] == written
+        assert [row.get("tool_call_id") for row in own] == [key for keys in made for key in (None, *keys)]
+        assert [row["turn"] for row in own if "dependency_cycle" in row["problems"]] == stuck
+    assert {problem for row in linked for problem in row["problems"]} == {"deferred_call", "dependency_cycle"}
+    assert all(canonical(parse(row["json"])) == row["json"] for row in linked)
+
+
+def test_one_bad_call_costs_no_other_its_link(spark):
+    deep = "[" * 50_000 + "]" * 50_000
+    entries = [
+        json.dumps({"id": "a", "type": "function", "function": {"name": "weather", "arguments": '{"town": "Ely"}'}}),
+        json.dumps({"id": "b", "name": "clock", "arguments": '{"cut": "off'}),
+        f'{{"id": "c", "function": {{"name": "clock", "arguments": {deep}}}}}',
+        '{"id": "d", "name": "clock", "arguments": {"twice": 1, "twice": NaN}}',
+        '"no call, ]"',
+    ]
+    rows = [(1, 0, "assistant", "", f"[{', '.join(entries)}]", None)]
+    rows += [(1, 1, "tool", "", None, key) for key in "dcba"]
+    (written,) = rows_of(queries.checked_transcripts(frame(spark, COLUMNS, rows), TOOLS))
+    asking, *answers = json.loads(written["json"])["messages"]
+    assert written["problems"] == ["malformed_calls", "unreadable_arguments"]
+    assert [answer["tool_call_id"] for answer in answers] == list("abcd")
+    assert asking["tool_calls"][0] == {"id": "a", "name": "weather", "arguments": {"town": "Ely"}}
+    assert asking["tool_calls"][2]["unreadable_arguments"] == deep and asking["malformed_tool_calls"] == entries[-1:]
+
+
 def test_results_follow_their_calls_in_canonical_json(spark):
     weather = {"name": "weather", "id": "b", "after": ["a"], "arguments": '{"town": "Ås"}'}
     asked = json.dumps([weather, {"id": "a", "name": "clock"}])
@@ -95,13 +190,16 @@ def test_results_follow_their_calls_in_canonical_json(spark):
 
 def test_every_problem_and_odd_rows(spark, as_if_large):
     in_order = [
-        ((1, 0, "assistant", "", calls("a", "b c"), None), ["missing_result", "unmet_dependency"]),
+        ((1, 0, "assistant", "", calls("a", "b absent"), None), ["missing_result", "unmet_dependency"]),
         ((1, 5, "tool", "first", None, "a"), []),
         ((1, 1, "assistant", "", calls("c a"), None), []),
         ((1, 2, "tool", LONG_TEXT, None, "c"), []),
         ((1, 3, "assistant", "", calls("a"), None), ["duplicate_call_id"]),
         ((1, 6, "tool", "second", None, "a"), ["duplicate_result"]),
-        ((1, 7, "assistant", "", calls("x y", "y x"), None), ["dependency_cycle", "missing_result"]),
+        (
+            (1, 7, "assistant", "", calls("x y", "y x"), None),
+            ["dependency_cycle", "missing_result", "unmet_dependency"],
+        ),
         ((1, 8, "assistant", "", '[{"id": "z", "name": "radio"}]', None), ["missing_result", "unknown_tool"]),
         ((1, 9, "assistant", "", '[{"id": 1}]', None), ["malformed_calls"]),
         ((1, None, "tool", None, None, None), ["orphan_result"]),
@@ -119,19 +217,17 @@ def test_every_problem_and_odd_rows(spark, as_if_large):
     assert {json.loads(text)["conv_id"] for (text,) in tuples_of(transcripts(linked), "json")} == {1, 2, None}
 
 
-def test_a_very_long_conversation_is_written_in_parts(spark, as_if_large):
+def test_a_very_long_conversation_is_cut_only_between_exchanges(spark, as_if_large):
     asked = [(1, turn, "assistant", "", calls(f"{turn} {turn - 1}" if turn else "0"), None) for turn in range(600)]
     answered = [(1, 2000 - turn, "tool", str(turn), None, str(turn)) for turn in range(600)]
-    parts = rows_of(transcripts(link_tool_calls(frame(spark, COLUMNS, asked + answered), TOOLS), 500).orderBy("part"))
-    assert [(part["n_messages"], part["problems"]) for part in parts] == [(500, []), (500, []), (200, [])]
+    parts = rows_of(transcripts(link_tool_calls(frame(spark, COLUMNS, asked + answered), TOOLS), 499).orderBy("part"))
+    assert [(part["n_messages"], part["problems"]) for part in parts] == [(500, []), (498, []), (202, [])]
     contents = [message["content"] for part in parts for message in json.loads(part["json"])["messages"]]
     assert contents == [content for turn in range(600) for content in ("", str(turn))]
 
 
 def test_conversations_without_tool_columns_come_back_as_they_are(spark, sample_dir):
-    written = rows_of(
-        transcripts(link_tool_calls(CONVERSATIONS.read(spark, sample_dir), {})).orderBy("conv_id", "part")
-    )
+    written = rows_of(queries.chat_transcripts(spark, sample_dir).orderBy("conv_id", "part"))
     given = sorted(sample_rows(sample_dir, "conversations"), key=lambda row: (row["conv_id"], row["turn"]))
     messages = [message for row in written for message in json.loads(row["json"])["messages"]]
     assert messages == [{"role": row["role"], "content": row["text"]} for row in given]
