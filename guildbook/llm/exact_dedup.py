@@ -43,8 +43,8 @@ def find_exact_copies(
     smallest id. Runs are sorted by the short ``digest``, and entries are merged only once their length and SHA-256
     confirm it, so a weak digest costs time but never a document.
 
-    A null text counts as empty, and a null id ranks last. Repeated rows are all counted and exactly one of them is
-    kept. Other columns are ignored, and no documents give no rows.
+    A null text counts as empty, a very long one is compared whole, and a null id ranks last. Repeated rows are all
+    counted and exactly one of them is kept. Other columns are ignored, and no documents give no rows.
     """
     if fan_in < 2 or run_length < 1:
         raise ValueError("fan_in must be at least 2 and run_length at least 1")

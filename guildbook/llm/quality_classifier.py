@@ -6,7 +6,6 @@ a bounded number of labelled rows, whose measures the executors work out. Scorin
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -57,8 +57,8 @@ def write_token_files(
     ``folder`` must be new, and on a file system that all executors reach through Arrow. Files appear by renaming and
     the same documents give the same bytes, so a task may be repeated.
 
-    A null or empty text is the end id alone. A null id comes last, and a repeated row is written again. Other columns
-    are ignored, and no documents give an empty manifest.
+    A null or empty text is the end id alone, and a very long one is encoded whole. A null id comes last, and a repeated
+    row is written again. Other columns are ignored, and no documents give an empty manifest.
     """
     spark = docs.sparkSession
     folder = filesystem.qualified(spark, folder)

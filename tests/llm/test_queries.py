@@ -92,6 +92,42 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert Counter(key for key, _ in first_pieces) == mixed and {(21, 0), (21, 1), (21, 2)} < set(first_pieces)
 
 
+def run_stage(name: str, docs):
+    return stage(dict(corpus_pipeline.STAGES)[name](docs.sparkSession, docs, ""))
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [0, 1, 2, 3, 4, 10, 11]),
+        ("exact_dedup", [0, 2, 4, 8, 9, 10, 11]),
+        ("jaccard_join", [0, 2, 4, 5, 6, 7, 8, 9, 10]),
+    ],
+)
+def test_a_filtering_stage_on_odd_rows(odd_docs, name, kept):
+    result = run_stage(name, odd_docs)
+    assert result.dtypes == odd_docs.dtypes
+    assert Counter(tuples_of(result, "doc_id", "source")) == Counter(ODD_ROWS[place][::2] for place in kept)
+
+
+def test_the_mixing_stage_on_odd_rows(odd_docs):
+    result = run_stage("mixing", odd_docs)
+    mixed = Counter(tuples_of(result, "doc_id", "text", "source"))
+    assert result.dtypes == odd_docs.dtypes and mixed.keys() <= set(ODD_ROWS)
+    small_sources = [row for row in ODD_ROWS if row[2] in ("web", None, "É")]
+    assert Counter({row: count for row, count in mixed.items() if row[2] != "books"}) == Counter(small_sources * 3)
+    assert [mixed[ODD_ROWS[place]] for place in (7, 10, 11)] == [0, 1, 1]
+
+
+def test_the_packing_stage_on_odd_rows(odd_docs):
+    tokenizer = Tokenizer.from_file(Vocabulary.named(queries.PACKING_VOCABULARY, 1).path)
+    sizes = [(key, len(tokenizer.encode(text or "", add_special_tokens=False)) + 1) for key, text, _ in ODD_ROWS]
+    pieces = run_stage("packing", odd_docs)
+    assert Counter(tuples_of(pieces.where("start = 0"), "doc_id", "doc_tokens")) == Counter(sizes)
+    assert sum(length for (length,) in tuples_of(pieces, "length")) == sum(size for _, size in sizes)
+    assert set(tuples_of(pieces.where("epoch > 0"), "doc_id", "epoch")) == {(7, 1)}
+
+
 def test_the_pipeline_without_documents(spark, no_docs, tmp_path):
     no_docs.write.parquet(DOCUMENTS.path_in(str(tmp_path)))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
