@@ -17,27 +17,49 @@ from guildbook.sources.scratch import scratch_path, stage, temporary_scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that are too short, too repetitive or mostly such lines."""
+    """Remove bad lines, and the documents that are too short, too repetitive or mostly such lines.
+
+    Null and empty texts go, and a very long one is judged whole. Each row is judged by itself, so null ids or sources
+    and repeated rows stay. Further columns pass through, and no documents give no rows.
+    """
     return clean_documents(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ in white space alone."""
+    """Keep one of the documents that differ in white space alone: the longest, then that with the smallest id.
+
+    Null, empty and blank texts are all copies of each other, as are repeated rows; a null id ranks last. A very long
+    text is compared whole. Further columns pass through, and no documents give no rows.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by sharing four fifths of their five-word shingles."""
+    """Keep the first document of each group that is linked by sharing four fifths of their five-word shingles.
+
+    Null, empty and blank texts link with nothing and all stay. Repeated rows link, and a null id ranks last. A very
+    long text is compared whole. Further columns pass through, and no documents give no rows.
+    """
     return drop_near_copies(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its target weight."""
+    """Repeat or leave out documents so that each source has its target weight.
+
+    Null is a source like any other. A null or empty text has no words and comes along with whole epochs only; a very
+    long one is never cut. Rows with a null or repeated id are documents of their own. Further columns pass through, and
+    no documents give no rows.
+    """
     return apply_mix(docs, plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mix one epoch after another, so that the repeats of a document lie far apart."""
+    """Pack the mix one epoch after another, so that the repeats of a document lie far apart.
+
+    A null or empty text is its end token alone, and a very long one runs over as many sequences as it needs. The n-th
+    repeat of a row goes into epoch n; a null id is packed like any other. Further columns are ignored, and no documents
+    give no rows.
+    """
     repeat = F.row_number().over(Window.partitionBy(row_key()).orderBy("doc_id")) - 1
     return pack_into_pieces(docs, epoch=repeat)
 
