@@ -1,35 +1,50 @@
 """The wording by which documents declare a licence. It teaches the classifier, and confirms what that predicts."""
 
-# Each family's usual names.
+from itertools import product
+
+# How the Creative Commons licences have spelled out their conditions over the years.
+_CONDITIONS = {
+    "NC": ["NonCommercial", "Non-Commercial"],
+    "ND": ["NoDerivatives", "NoDerivs", "No Derivatives", "No Derivative Works"],
+    "SA": ["ShareAlike", "Share Alike"],
+}
+
+
+def _creative_commons(*conditions: str) -> list[str]:
+    short = "-".join(["BY", *conditions])
+    spelled = ["-".join(["Attribution", *words]) for words in product(*map(_CONDITIONS.get, conditions))]
+    return [
+        f"CC {short}",
+        f"CC {short} 4.0",
+        f"Creative Commons {short} 4.0",
+        f"creativecommons.org/licenses/{short.lower()}/4.0/",
+        f"Creative Commons {spelled[0]} 3.0",
+        f"the Creative Commons {spelled[0]} License",
+        *(f"a Creative Commons {name} 4.0 International License" for name in spelled),
+    ]
+
+
+# Each family's usual names, with its SPDX identifiers.
 NAMES = {
     "Apache": ["the Apache License, Version 2.0", "the Apache 2.0 license", "the Apache License", "Apache-2.0"],
-    "BSD": ["the BSD 3-Clause License", "the BSD 2-Clause License", "the BSD License", "a BSD-style license"],
+    "BSD": ["the BSD 3-Clause License", "the BSD License", "a BSD-style license", "BSD-2-Clause"],
     "MIT": ["the MIT License", "the Expat License", "MIT"],
     "ISC": ["the ISC License", "ISC"],
     "MPL": ["the Mozilla Public License, version 2.0", "the Mozilla Public License", "MPL-2.0"],
     "GPL": [
         "the GNU General Public License, version 3",
-        "the GNU General Public License, version 2",
         "the GNU General Public License",
         "the GNU GPL",
-        "GPL-2.0",
         "GPL-3.0",
         "GPLv2",
         "GPLv3",
     ],
     "LGPL": ["the GNU Lesser General Public License", "the GNU LGPL", "LGPL-2.1", "LGPL-3.0"],
     "AGPL": ["the GNU Affero General Public License", "the GNU AGPL", "AGPL-3.0"],
-    "CC-BY": ["a Creative Commons Attribution 4.0 International License", "CC BY 4.0", "CC BY 3.0"],
-    "CC-BY-SA": ["a Creative Commons Attribution-ShareAlike 4.0 License", "CC BY-SA 4.0", "CC BY-SA 3.0"],
-    "CC-BY-ND": ["a Creative Commons Attribution-NoDerivatives 4.0 License", "CC BY-ND 4.0", "CC BY-ND 3.0"],
-    "CC-BY-NC": [
-        "a Creative Commons Attribution-NonCommercial 4.0 License",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 License",
-        "CC BY-NC 4.0",
-        "CC BY-NC 3.0",
-        "CC BY-NC-SA 4.0",
-        "CC BY-NC-ND 4.0",
-    ],
+    "CC-BY": _creative_commons(),
+    "CC-BY-SA": _creative_commons("SA"),
+    "CC-BY-ND": _creative_commons("ND"),
+    "CC-BY-NC": [*_creative_commons("NC"), *_creative_commons("NC", "SA"), *_creative_commons("NC", "ND")],
     "public-domain": ["the CC0 1.0 Universal Public Domain Dedication", "CC0-1.0", "the Unlicense"],
 }
 
@@ -45,6 +60,20 @@ PHRASINGS = [
     "SPDX-License-Identifier: {}.",
 ]
 
+# Words that make no difference to which licence is meant, and those that deny a declaration ("t" is left of "n't").
+IDLE_WORDS = frozenset("a an the v version international unported generic".split())
+NEGATIONS = frozenset("not t never longer neither nor formerly previously".split())
+
+# Conditions that narrow any licence, with their spellings, and the families that are known to be narrow anyway.
+RESTRICTIONS = {
+    "noncommercial": "non ?commercial(ly)?|no commercial|not for commercial",
+    "noderivatives": "no ?deriv(s|atives?)( works)?",
+    "sharealike": "share ?alike",
+}
+RESTRICTIVE_FAMILIES = frozenset(["CC-BY-NC", "proprietary"])
+# Abbreviations that, elsewhere in the same sentence, show a name to be only a part of another.
+NARROWED_BY = {"CC-BY": ["nc", "nd", "sa"], "CC-BY-SA": ["nc", "nd"], "CC-BY-ND": ["nc"]}
+
 # Telling passages of the licences' own public texts, and the formulas that withhold any licence.
 PASSAGES = {
     "Apache": [
@@ -101,11 +130,36 @@ LOOK_ALIKES = [
     "This program is free to attend, and the source code is available.",
     "The gnu is an antelope; BSD and Mozilla are software projects.",
     "The domain name is public, and this work is in progress.",
-    *(phrasing.format(name) for phrasing in PHRASINGS for name in ("the Example Community License", "these terms")),
 ]
+DENIALS = ["It is not released under {}.", "This work is no longer available under {}.", "Not licensed under {}."]
+
+# Kept out of training, to calibrate on: further phrasings, and public licences that belong to no family above.
+HELD_OUT_PHRASINGS = [
+    "The content is made available under {}, unless noted otherwise.",
+    "We publish these figures under {}.",
+    "Project license: {}",
+]
+OTHER_NAMES = [
+    "the Artistic License 2.0",
+    "the Boost Software License, Version 1.0",
+    "the Common Development and Distribution License",
+    "the European Union Public License 1.2",
+    "the GNU All-permissive License",
+    "the Microsoft Public License",
+    "the Open Database License",
+    "the SIL Open Font License, Version 1.1",
+    "the Server Side Public License",
+    "a Creative Commons Sampling Plus 1.0 License",
+    "EUPL-1.2",
+    "Zlib",
+]
+
+
+def names() -> list[tuple[str, str]]:
+    """Every known name, with its family first."""
+    return [(family, name) for family, own in NAMES.items() for name in own]
 
 
-def templates() -> list[tuple[str, str]]:
-    """Every known declaration, as its family and its text."""
-    named = [(family, form.format(name)) for family, names in NAMES.items() for name in names for form in PHRASINGS]
-    return named + [(family, passage) for family, passages in PASSAGES.items() for passage in passages]
+def passages() -> list[tuple[str, str]]:
+    """Every known passage, with its family first."""
+    return [(family, passage) for family, own in PASSAGES.items() for passage in own]

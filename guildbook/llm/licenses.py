@@ -1,13 +1,13 @@
 """Which licences a document declares, by a paragraph classifier that templates confirm.
 
-A multinomial logistic regression over the words and word pairs of a paragraph names a licence family, or ``unknown``.
-It learns from damaged copies of known declarations, set among the corpus's own prose, and its probabilities are
-calibrated on examples that it has not seen. A prediction counts only if the paragraph also holds most of a template of
-that family. The model is small, so every task gets a copy and nothing is shuffled.
+For each licence family, a logistic regression over the words and word pairs of a paragraph gives the chance that it
+declares that family; what is left is the chance of ``unknown``. Words that no declaration has all count as one *other*
+word, so a strange name in a familiar sentence is evidence too. The regressions learn from known declarations set among
+the corpus's own prose, and from denied and garbled ones. They are calibrated on wordings and licences that they have
+never seen. A prediction counts only if a template confirms it (see ``license_templates``). The model is small, so every
+task gets a copy and nothing is shuffled.
 """
 
-import re
-import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from guildbook.llm import license_notices as notices
 from guildbook.llm.chunks import in_chunks
 from guildbook.llm.corpus import doc_id, whole_text
-from guildbook.llm.license_notices import LOOK_ALIKES, templates
+from guildbook.llm.license_templates import Templates, plain, without_number
 from guildbook.llm.shingles import split_words
 from guildbook.parallelism import spread
 from guildbook.shipping import ship_library
@@ -32,81 +33,61 @@ UNKNOWN = "unknown"
 # A paragraph ends at a blank line, or with a line that ends a sentence. Other line breaks merely wrap it.
 PARAGRAPH_BREAK = r"[.!?][ \t\r]*\n\s*|\n\s*\n"
 
-_PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
-_TYPOGRAPHIC_MARKS = re.compile(rb"\xe2\x80[\x80-\xbf]")
+Example = tuple[set[str], str]
+
 _LONGEST_EXAMPLE = 4000
-_VARIANTS = 8
+_EXAMPLES_PER_FAMILY = 120
 
 _FINDING = pa.struct(
     {"paragraph": pa.int64(), "family": pa.string(), "probability": pa.float64(), "similarity": pa.float64()}
 )
-_SCANNED = pa.schema({"doc_id": pa.int64(), "n_paragraphs": pa.int64(), "findings": pa.list_(_FINDING)})
-
-
-def _plain(text: bytes) -> bytes:
-    """Lower case, one spelling of licence, and spaces for punctuation."""
-    spaced = _TYPOGRAPHIC_MARKS.sub(b" ", text).replace(b"\xc2\xa0", b" ").translate(_PUNCTUATION_TO_SPACE)
-    return spaced.lower().replace(b"licenc", b"licens")
+_SCANNED = pa.schema(
+    {"doc_id": pa.int64(), "n_paragraphs": pa.int64(), "unknown_chance": pa.float64(), "findings": pa.list_(_FINDING)}
+)
 
 
 class WordGrams:
-    """The words and word pairs of some texts, as features that a paragraph has or lacks."""
+    """The words and word pairs of some texts, and each of their words beside an other, as features of a paragraph."""
 
     def __init__(self, texts: Sequence[str]):
-        worded = [_plain(text.encode()).decode().split() for text in texts]
-        self._words = {word: index for index, word in enumerate(sorted(set().union(*worded)))}
-        pairs = sorted({(self._words[one], self._words[other]) for words in worded for one, other in pairwise(words)})
-        self.count = len(self._words) + len(pairs)
+        worded = [[*map(without_number, plain(text.encode()).decode().split())] for text in texts]
+        known = sorted(set().union(*worded))
+        pairs = sorted({pair for words in worded for pair in pairwise(words)})
+        pairs += [pair for word in known for pair in ((word, None), (None, word))]
+        self.features = [*((word,) for word in known), *pairs]
+        self._words = {word: index for index, word in enumerate(known)}
         # The last row and column stand for every other word, whose index is -1.
-        self._pairs = np.full((len(self._words) + 1,) * 2, -1, np.int32)
-        self._pairs[tuple(zip(*pairs))] = np.arange(len(self._words), self.count)
+        self._pairs = np.full((len(known) + 1,) * 2, -1, np.int32)
+        for feature, pair in enumerate(pairs, len(known)):
+            self._pairs[tuple(self._words.get(word, -1) for word in pair)] = feature
 
     def of(self, paragraphs: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The sparse matrix of paragraphs by features, as the row and column of each one in it, sorted by row."""
-        distinct, indices, starts = split_words(pa.array(map(_plain, paragraphs), pa.string()))
-        words = np.array([self._words.get(word, -1) for word in distinct], np.int32)[indices]
+        distinct, indices, starts = split_words(pa.array(map(plain, paragraphs), pa.string()))
+        words = np.array([self._words.get(without_number(word), -1) for word in distinct], np.int32)[indices]
         rows = np.repeat(np.arange(len(paragraphs)), np.diff(starts))
         pairs = np.where(rows[:-1] == rows[1:], self._pairs[words[:-1], words[1:]], -1)
         rows, features = np.concatenate([rows, rows[1:]]), np.concatenate([words, pairs])
-        return np.divmod(np.unique((rows * self.count + features)[features >= 0]), self.count)
-
-
-class Templates:
-    """Known declarations, and how much of one a paragraph holds. A feature weighs more the fewer families use it."""
-
-    def __init__(self, declarations: Sequence[tuple[str, str]], grams: WordGrams):
-        self.families = np.array([family for family, _ in declarations])
-        holds = np.zeros((len(declarations), grams.count), np.float32)
-        holds[grams.of([text.encode() for _, text in declarations])] = 1
-        users = sum(holds[self.families == family].any(axis=0) for family in set(self.families))
-        weighted = holds / np.sqrt(np.maximum(users, 1), dtype=np.float32)
-        self._shares = (weighted / weighted.sum(axis=1, keepdims=True)).T.copy()
-
-    def similarity(self, features: np.ndarray, family: str | None = None) -> float:
-        """The greatest share of one template, of ``family`` if given, that these features cover."""
-        covered = self._shares[features].sum(axis=0)
-        return round(float(covered.max() if family is None else covered[self.families == family].max()), 4)
+        cells = np.sort((rows * len(self.features) + features)[features >= 0])
+        return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(self.features))
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """The calibrated classifier. ``classes`` begin with ``unknown``, and ``weights`` has one row for each."""
+    """The calibrated classifier, with one row of ``weights`` for each of the ``families``."""
 
     grams: WordGrams
     templates: Templates
-    classes: list[str]
+    families: list[str]
     weights: np.ndarray
     bias: np.ndarray
     held_out_accuracy: float
 
-    def findings(self, paragraphs: Sequence[bytes]) -> Iterator[tuple[int, str, float, float]]:
-        """The index, family, probability and template similarity of each paragraph whose best class is a family."""
+    def probabilities(self, paragraphs: Sequence[bytes]) -> np.ndarray:
+        """The chance that each paragraph declares each family."""
         rows, features = self.grams.of(paragraphs)
-        probabilities = _softmax(_product(rows, features, self.weights, len(paragraphs)) + self.bias)
-        best = probabilities.argmax(axis=1)
-        for index in np.flatnonzero(best).tolist():
-            family, own = self.classes[best[index]], features[slice(*np.searchsorted(rows, [index, index + 1]))]
-            yield index, family, round(float(probabilities[index].max()), 4), self.templates.similarity(own, family)
+        sums = [np.bincount(rows, weights[features], len(paragraphs)) for weights in self.weights]
+        return _logistic(np.stack(sums, axis=1) + self.bias)
 
 
 def train_license_model(
@@ -114,41 +95,53 @@ def train_license_model(
 ) -> LicenseModel:
     """Fit the model to the built-in declarations, further ``declarations`` (family, text) and the corpus's prose.
 
-    The prose is a sample of at most ``max_paragraphs`` paragraphs, labelled ``unknown`` unless they resemble a
-    template. A quarter of all examples is held out to calibrate the probabilities and to measure the accuracy.
+    The prose is a sample of at most ``max_paragraphs`` paragraphs.
     """
-    known = [*templates(), *declarations]
-    grams = WordGrams([*(text for _, text in known), *LOOK_ALIKES])
-    confirming = Templates(known, grams)
-    sampled = _sample_paragraphs(docs, max_paragraphs, seed)
-    rows, features = grams.of([text.encode() for text in sampled])
-    prose = [text for index, text in enumerate(sampled) if confirming.similarity(features[rows == index]) < 0.6]
+    return fit_license_model(_sample_paragraphs(docs, max_paragraphs, seed), declarations, seed)
 
-    examples = _examples([*known, *((UNKNOWN, text) for text in LOOK_ALIKES * 4)], prose, Random(seed))
-    classes = [UNKNOWN, *sorted({family for family, _ in known})]
 
-    def matrix(some: list[tuple[str, str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return *grams.of([text.encode() for _, text in some]), np.array([classes.index(label) for label, _ in some])
+def fit_license_model(
+    paragraphs: Sequence[str], declarations: Sequence[tuple[str, str]] = (), seed: int = 0
+) -> LicenseModel:
+    """The same for given ``paragraphs``, which are labelled ``unknown`` unless they hold a known name or formula.
 
-    weights, bias = _fit(*matrix(examples[len(examples) // 4 :]), len(classes), grams.count)
-    rows, features, labels = matrix(examples[: len(examples) // 4])
-    scores = _product(rows, features, weights, len(labels)) + bias
-    sharpness, offset = _calibrate(scores, labels)
-    accuracy = float(np.mean((sharpness * scores + offset).argmax(axis=1) == labels))
-    return LicenseModel(grams, confirming, classes, sharpness * weights, sharpness * bias + offset, accuracy)
+    A quarter of them is held out, with some phrasings and all unknown licences, to calibrate the probabilities and to
+    measure the accuracy.
+    """
+    random, templates = Random(seed), Templates(declarations)
+    passages = [*notices.passages(), *declarations]
+    families = sorted({*notices.NAMES, *(family for family, _ in passages)})
+    prose = [text for text in paragraphs if not templates.named_in(text.encode())]
+    learned = _among_prose(_training_examples(templates, passages, random), prose[len(prose) // 4 :], random)
+    held_out = _among_prose(_held_out_examples(), prose[: len(prose) // 4], random)
+
+    named = [form.format(name) for form in [*notices.PHRASINGS, *notices.DENIALS] for _, name in notices.names()]
+    grams = WordGrams([*named, *(text for _, text in passages), *notices.LOOK_ALIKES])
+
+    def matrices(examples: list[Example]) -> tuple[np.ndarray, np.ndarray]:
+        features = np.zeros((len(examples), len(grams.features) + 1), np.float32)
+        features[grams.of([text.encode() for _, text in examples])] = features[:, -1] = 1
+        return features, np.array([[family in labels for family in families] for labels, _ in examples], np.float32)
+
+    fitted, (features, labels) = _fit(*matrices(learned)), matrices(held_out)
+    sharpness, offset = _calibrate(features @ fitted, labels)
+    accuracy = float(np.mean(((sharpness * features @ fitted + offset > 0) == labels).all(axis=1)))
+    weights, bias = sharpness * fitted[:-1].T, sharpness * fitted[-1] + offset
+    return LicenseModel(grams, templates, families, weights, bias, accuracy)
 
 
 def scan_licenses(
     docs: DataFrame, model: LicenseModel, *, min_probability: float = 0.5, min_similarity: float = 0.75
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``license``, ``licenses``, ``n_paragraphs`` and ``findings``.
+    """For every row: ``doc_id``, ``license``, ``licenses``, ``unknown_chance``, ``n_paragraphs`` and ``findings``.
 
-    A finding is a paragraph (numbered from 0) for which the model predicts a family; it has one family at most, and is
-    ``confirmed`` if its probability and similarity reach the minimums. ``licenses`` are the confirmed families, sorted,
-    and ``license`` is the most probable of them, or ``unknown``.
+    A finding is a family whose probability in a paragraph (numbered from 0) reaches ``min_probability``; a paragraph
+    can have several. It is ``confirmed`` if its similarity to a template reaches ``min_similarity``. ``licenses`` are
+    the confirmed families, sorted, and ``license`` is the most probable of them, or ``unknown``. ``unknown_chance`` is
+    the least chance, over the paragraphs, of declaring no known family.
 
-    A null or empty text has no paragraphs and is ``unknown``. Each row is scanned whole and by itself, also if its id
-    is null or it is repeated. Other columns are ignored, and no documents give no rows.
+    A null or empty text has no paragraphs and is ``unknown``. Each row is scanned whole, however long, and by itself,
+    also if its id is null or it is repeated. Other columns are ignored, and no documents give no rows.
     """
     ship_library(docs.sparkSession)
 
@@ -159,19 +152,19 @@ def scan_licenses(
             paragraphs = split.flatten().filter(filled).cast(pa.large_binary()).to_pylist()
             owners = pc.list_parent_indices(split).to_numpy()[filled]
             starts = np.searchsorted(owners, np.arange(len(chunk) + 1))
-            findings = [[] for _ in range(len(chunk))]
-            for index, *finding in model.findings(paragraphs):
-                findings[owners[index]].append((index - starts[owners[index]], *finding))
-            yield pa.record_batch([chunk["doc_id"], np.diff(starts), findings], _SCANNED)
+            chances = model.probabilities(paragraphs)
+            unknown, findings = np.ones(len(chunk)), [[] for _ in range(len(chunk))]
+            np.minimum.at(unknown, owners, (1 - chances).prod(axis=1))
+            for index in np.flatnonzero((chances >= min_probability).any(axis=1)):
+                likely = {name: own for name, own in zip(model.families, chances[index]) if own >= min_probability}
+                for family, similarity in zip(likely, model.templates.similarities(paragraphs[index], list(likely))):
+                    number = index - starts[owners[index]]
+                    findings[owners[index]].append((number, family, round(likely[family], 4), similarity))
+            yield pa.record_batch([chunk["doc_id"], np.diff(starts), unknown.round(4), findings], _SCANNED)
 
     texts = spread(docs.select(doc_id(), whole_text().alias("text")))
     scanned = texts.mapInArrow(scan, from_arrow_schema(_SCANNED))
-    judged = F.transform(
-        "findings",
-        lambda found: found.withField(
-            "confirmed", (found["probability"] >= min_probability) & (found["similarity"] >= min_similarity)
-        ),
-    )
+    judged = F.transform("findings", lambda found: found.withField("confirmed", found["similarity"] >= min_similarity))
     confirmed = F.filter("findings", lambda found: found["confirmed"])
     likeliest = F.array_max(
         F.transform(confirmed, lambda found: F.struct(found["probability"], found["family"].alias("family")))
@@ -180,6 +173,7 @@ def scan_licenses(
         "doc_id",
         F.coalesce(likeliest["family"], F.lit(UNKNOWN)).alias("license"),
         F.sort_array(F.array_distinct(confirmed["family"])).alias("licenses"),
+        "unknown_chance",
         "n_paragraphs",
         "findings",
     )
@@ -195,50 +189,72 @@ def _sample_paragraphs(docs: DataFrame, count: int, seed: int) -> list[str]:
     return [row["line"] for row in fitting.orderBy("draw", "line").take(count)]
 
 
-def _examples(labelled: list[tuple[str, str]], prose: list[str], random: Random) -> list[tuple[str, str]]:
-    """The prose, and variants of each labelled text: alone or among prose, and with gaps if it is a long passage."""
-    examples = [(UNKNOWN, text) for text in [*prose, *[""] * 100]]
-    for (label, text), _ in product(labelled, range(_VARIANTS)):
+def _training_examples(templates: Templates, passages: Sequence[tuple[str, str]], random: Random) -> Iterator[Example]:
+    """Equally many declarations of each family, alone and with a second licence, and texts that only look like one."""
+    familiar = sorted({word for _, text in [*notices.names(), *passages] for word in text.split()})
+
+    def garbled(name: str) -> str:
+        words = plain(name.encode()).decode().split()
+        first = random.randrange(len(words))
+        strange = random.choices(["quux", random.choice(familiar)], k=random.randint(1, 2))
+        return " ".join([*words[:first], *strange, *words[first + random.randint(1, 2) :]])
+
+    for (family, names), turn in product(notices.NAMES.items(), range(_EXAMPLES_PER_FAMILY)):
+        name, form = names[turn % len(names)], random.choice(notices.PHRASINGS)
+        stands_alone = random.random() < 0.25 and templates.named_in(name.encode())
+        yield {family}, name if stands_alone else form.format(name)
+        if not templates.named_in((imitation := form.format(garbled(name))).encode()):
+            yield set(), imitation
+        if random.random() < 0.4:
+            second, others = random.choice(list(notices.NAMES.items()))
+            yield {family, second}, form.format(f"{name} {random.choice(['or', 'and'])} {random.choice(others)}")
+        elif random.random() < 0.3:
+            yield set(), random.choice(notices.DENIALS).format(name)
+    for (family, text), _ in product(passages, range(_EXAMPLES_PER_FAMILY // 4)):
         words = text.split()
-        kept = [word for word in words if len(words) < 16 or word[0].isupper() or random.random() > 0.1]
-        before, after = (random.choice(prose) if prose and random.random() < 0.3 else "" for _ in range(2))
-        examples += [(label, " ".join([before, *kept, after]))]
-    random.shuffle(examples)
-    return examples
+        kept = (word for word in words if len(words) < 16 or word[0].isupper() or random.random() > 0.1)
+        yield {family}, " ".join(kept)
+    yield from ((set(), text) for text in ["", *notices.LOOK_ALIKES] * (_EXAMPLES_PER_FAMILY // 4))
+
+
+def _held_out_examples() -> Iterator[Example]:
+    for form, (family, name) in product(notices.HELD_OUT_PHRASINGS, notices.names()):
+        yield {family}, form.format(name)
+    for form, name in product([*notices.PHRASINGS, *notices.HELD_OUT_PHRASINGS] * 2, notices.OTHER_NAMES):
+        yield set(), form.format(name)
+
+
+def _among_prose(examples: Iterator[Example], prose: Sequence[str], random: Random) -> list[Example]:
+    """The prose itself, and the examples, of which some get prose before or behind them."""
 
+    def filler() -> str:
+        return random.choice(prose) if prose and random.random() < 0.3 else ""
 
-def _product(rows: np.ndarray, columns: np.ndarray, vectors: np.ndarray, height: int) -> np.ndarray:
-    """The sparse matrix of ones at ``rows`` and ``columns`` times each of the ``vectors``, as columns."""
-    return np.stack([np.bincount(rows, vector[columns], height) for vector in vectors], axis=1)
+    set_in = [(labels, f"{filler()} {text} {filler()}") for labels, text in examples]
+    return [*set_in, *((set(), text) for text in prose)]
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    powers = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+def _logistic(scores: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-scores.clip(-30, 30)))
 
 
-def _fit(
-    rows: np.ndarray, features: np.ndarray, labels: np.ndarray, classes: int, width: int, steps: int = 120
-) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and biases for the least class-balanced cross-entropy plus a ridge, by descent with momentum."""
-    targets = np.eye(classes)[labels]
-    balance = 1 / (classes * np.bincount(labels)[labels, None])
-    parameters, velocity = np.zeros((2, classes, width + 1))
-    for _ in range(steps):
-        weights, bias = parameters[:, :-1], parameters[:, -1]
-        errors = (_softmax(_product(rows, features, weights, len(labels)) + bias) - targets) * balance
-        gradient = np.column_stack([_product(features, rows, errors.T, width).T + 1e-4 * weights, errors.sum(axis=0)])
-        velocity = 0.9 * velocity - gradient
-        parameters = parameters + velocity
-    return parameters[:, :-1], parameters[:, -1]
+def _fit(features: np.ndarray, labels: np.ndarray, steps: int = 150, ridge: float = 0.05) -> np.ndarray:
+    """A column of weights per family, for the least cross-entropy plus a ridge on all but the last feature, by Adam."""
+    weights, mean, square = np.zeros((3, features.shape[1], labels.shape[1]), np.float32)
+    weights[-1] = -6
+    for step in range(1, steps + 1):
+        gradient = features.T @ (_logistic(features @ weights) - labels)
+        gradient[:-1] += ridge * weights[:-1]
+        mean, square = 0.8 * mean + 0.2 * gradient, 0.95 * square + 0.05 * gradient**2
+        weights -= 0.3 * (1.05 - step / steps) * mean / (np.sqrt(square) + 0.1)
+    return weights
 
 
-def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The factor for all scores, and the offset for that of ``unknown``, under which the labels are most likely."""
+def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """The factor and the offset for all scores under which the labels are most likely (Platt scaling)."""
 
-    def surprise(setting: tuple[float, np.ndarray]) -> float:
-        right = _softmax(setting[0] * scores + setting[1])[np.arange(len(labels)), labels]
-        return -np.log(right + 1e-12).mean()
+    def surprise(setting: tuple[float, float]) -> float:
+        scaled = setting[0] * scores + setting[1]
+        return float((np.logaddexp(0, scaled) - labels * scaled).sum())
 
-    offsets = np.outer(np.linspace(-3, 3, 13), np.arange(scores.shape[1]) == 0)
-    return min(product(np.geomspace(0.5, 2, 9), offsets), key=surprise)
+    return min(product(np.geomspace(0.5, 2, 9).tolist(), np.linspace(-3, 3, 25).tolist()), key=surprise)

@@ -1,10 +1,15 @@
 """The licence scan on wordings that it was not trained on. The declarations are made up for the tests."""
 
+import math
+import random
 import re
+from functools import cache
+from itertools import pairwise, permutations, product
 
 import pytest
 
 from guildbook.llm.corpus import DOCUMENTS
+from guildbook.llm.license_templates import Templates, distance_to_nearest_stretch
 from guildbook.llm.licenses import scan_licenses, train_license_model
 from tests.llm.support import LONG_TEXT, ODD_ROWS, documents, in_any_order, prose, sample_rows
 from tests.support import rows_of, tuples_of
@@ -38,6 +43,69 @@ def test_unseen_wordings_alone_and_inside_prose(spark, model):
     assert model.held_out_accuracy > 0.97
 
 
+def test_added_conditions_denials_and_second_licences(spark, model):
+    notice = "This work is licensed under a Creative Commons {} 4.0 International License."
+    cases = {
+        notice.format("Attribution-NonCommercial-NoDerivatives"): ["CC-BY-NC"],
+        notice.format("Attribution-Non-Commercial"): ["CC-BY-NC"],
+        notice.format("Attribution-Share Alike"): ["CC-BY-SA"],
+        notice.format("Attribution"): ["CC-BY"],
+        notice.format("Attribution-KeineBearbeitung"): [],
+        "Released under CC BY 4.0. For non-commercial use only.": [],
+        "Text is available under CC BY 4.0, and the images under CC BY-NC 4.0.": ["CC-BY", "CC-BY-NC"],
+        "This file is not licensed under the MIT License.": [],
+        "The fork isn't distributed under the terms of the GNU General Public License.": [],
+        "Dual licensed under the MIT License or the Apache License, Version 2.0.": ["Apache", "MIT"],
+        "SPDX-License-Identifier: BSD-3-Clause": ["BSD"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL"],
+        "MIT License": ["MIT"],
+        "See http://creativecommons.org/licenses/by-nc/4.0 for the terms.": ["CC-BY-NC"],
+    }
+    scanned = tuples_of(scan_licenses(documents(spark, enumerate(cases)), model), "doc_id", "licenses")
+    assert dict(zip(cases, (families for _, families in scanned))) == cases
+
+
+def test_no_wording_with_a_condition_matches_plain_attribution():
+    templates = Templates()
+    conditions = ["NC", "ND", "SA", "NonCommercial", "non commercial", "No-Derivs", "No Derivatives", "Share-Alike"]
+    forms = ["CC BY-{} 2.5", "CC BY 2.5 ({})", "the Creative Commons Attribution License, {}", "{}: CC-BY license"]
+    for form, added in product(forms, [*permutations(conditions, 1), *permutations(conditions, 2)]):
+        assert templates.similarities(f"Licensed under {form.format(' - '.join(added))}.".encode(), ["CC-BY"]) == [0]
+
+
+def test_licences_that_the_model_has_never_met_are_unknown_by_probability(spark, model):
+    names = ["Eclipse Public License 2.0", "GNU Free Documentation License", "Q Public License", "Fair License"]
+    texts = [form.format(name) for form in ("Licensed under the {}.", "Use is governed by the {}.") for name in names]
+    scanned = rows_of(scan_licenses(documents(spark, enumerate(texts)), model))
+    assert all(row["unknown_chance"] > 0.8 and not row["findings"] for row in scanned)
+
+
+def test_probabilities_equal_a_sum_over_the_words_and_pairs(model):
+    places = {feature: place for place, feature in enumerate(model.grams.features)}
+    texts = [text for text in [*UNSEEN, "", "the the the"] if text.isascii()]
+    for text, chances in zip(texts, model.probabilities([text.encode() for text in texts])):
+        words = re.findall("[a-z0-9]+", text.lower().replace("licenc", "licens"))
+        words = [word if (word,) in places else None for word in (re.sub("^v?[0-9]+$", "#", word) for word in words)]
+        held = [places[feature] for feature in {*zip(words), *pairwise(words)} if feature in places]
+        sums = (bias + sum(weights[held]) for weights, bias in zip(model.weights, model.bias))
+        assert chances.tolist() == pytest.approx([1 / (1 + math.exp(-total)) for total in sums], abs=1e-5)
+
+
+def test_the_distance_to_a_passage_equals_that_of_the_best_of_all_stretches():
+    @cache
+    def distance(one: tuple, other: tuple) -> int:
+        if not (one and other):
+            return len(one + other)
+        replaced = distance(one[1:], other[1:]) + (one[0] != other[0])
+        return min(replaced, distance(one[1:], other) + 1, distance(one, other[1:]) + 1)
+
+    draw = random.Random(0)
+    for _ in range(300):
+        template, words = (tuple(draw.choices("abc", k=draw.randrange(most))) for most in (7, 12))
+        stretches = (words[first:stop] for first, stop in product(range(len(words) + 1), repeat=2))
+        assert distance_to_nearest_stretch(template, words) == min(distance(template, part) for part in stretches)
+
+
 def test_every_declaration_in_other_documents_is_found_and_nothing_else(spark, large_dir, model):
     signs = {
         "Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU General", "MIT": "MIT Lic", "proprietary": "rights res"
