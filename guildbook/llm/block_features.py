@@ -2,9 +2,8 @@
 
 from typing import NamedTuple
 
-from guildbook.llm.dom import PARTS, Block, Page
+from guildbook.llm.dom import HEADINGS, PARTS, Block, Page
 
-HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _TEXT_TAGS = frozenset("p blockquote pre figure figcaption caption".split())
 _LIST_TAGS = frozenset("ul ol li dl dt dd".split())
 _TABLE_TAGS = frozenset("table thead tbody tfoot tr td th".split())
@@ -52,6 +51,7 @@ def _own_features(block: Block) -> tuple[float, ...]:
         block.tag in _TABLE_TAGS,
         block.tag == "#text",
         block.hidden,
+        block.titled,
         *([_cue(block, part) for part in PARTS] if block.declared or block.suggested else _NO_CUES),
         block.chars,
         block.chars / block.tags,

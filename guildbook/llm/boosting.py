@@ -1,5 +1,6 @@
 """Gradient-boosted decision trees for a yes-or-no label, small enough to send to every task and to apply in numpy."""
 
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,15 @@ class BoostedTrees:
     thresholds: np.ndarray
     leaves: np.ndarray
 
+    @classmethod
+    def from_json(cls, text: str) -> "BoostedTrees":
+        """The very trees that ``to_json`` has written."""
+        return cls(**{name: np.array(values, dtype) for name, (dtype, values) in json.loads(text).items()})
+
+    def to_json(self) -> str:
+        """The trees as text, to be kept for other jobs."""
+        return json.dumps({name: [values.dtype.name, values.tolist()] for name, values in vars(self).items()})
+
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         """The log-odds of yes for each row of a feature matrix."""
         cells, row_starts = rows.ravel(), np.arange(len(rows)) * rows.shape[1]

@@ -19,6 +19,9 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTROLS = frozenset("input select textarea button".split())
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Inside these, class names tell of a program's syntax and not of the page.
+LISTINGS = ("pre", "code")
 
 # The open elements that a start tag closes, besides a paragraph.
 CLOSES = {
@@ -51,6 +54,8 @@ PARTS = {
 }
 _DECLARED_BY = {name: part for part, (names, _) in PARTS.items() for name in names.split()}
 _SUGGESTED_BY = {word + end: part for part, (_, words) in PARTS.items() for word in words.split() for end in ("", "s")}
+# Few articles have a section that is called by one of these words; many pages have something else that is.
+_RARE_IN_TITLES = re.compile("comment|repl(y|ies)|respon|advert|sponsor|newsletter|subscribe|cookie", re.IGNORECASE)
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ABOUT_SOMETHING_ELSE = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -60,12 +65,19 @@ _OVERLONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """An element, or as ``#text`` the loose text of an element that has blocks too. Counts cover the subtree."""
+    """An element, or as ``#text`` the loose text of an element that has blocks too. Counts cover the subtree.
+
+    It is ``titled`` if its id, the ``anchor``, merely repeats the ``wording`` of its heading.
+    """
 
     tag: str
     parent: "Block | None"
     declared: str | None = None
     suggested: frozenset[str] = frozenset()
+    classes: str = ""
+    anchor: str = ""
+    wording: list[str] | None = None
+    titled: bool = False
     hidden: bool = False
     labelled_main: bool = False
     children: list["Block"] = field(default_factory=list)
@@ -113,9 +125,26 @@ def read_page(html: str) -> Page:
     blocks = [each for block in reader.blocks if block.chars for each in (block, loose_text.get(block)) if each]
     for index, block in enumerate(blocks):
         block.index = index
+    _discount_titles([block for block in blocks if block.anchor])
     return Page(blocks, [(loose_text.get(block, block), run) for block, run in reader.runs])
 
 
+def _discount_titles(anchored: list[Block]) -> None:
+    """Take nothing from an id that is made of a heading, as papers and manuals give one to every section.
+
+    An id such as "comments" is still believed, unless a further titled section follows it.
+    """
+    has_titled_child = set()
+    for block in reversed(anchored):
+        heading = next((near for near in (block, *block.children[:1]) if near.wording), None)
+        words = {word.lower() for word in _ATTRIBUTE_WORD.findall(block.anchor)} - {"sec", "section"}
+        if heading and words and words.issubset(map(str.lower, _ATTRIBUTE_WORD.findall("".join(heading.wording)))):
+            block.titled = block.parent in has_titled_child or not _RARE_IN_TITLES.search(block.anchor)
+        if block.titled:
+            block.suggested = _suggested_parts(block.classes)
+            has_titled_child.add(block.parent)
+
+
 @lru_cache(maxsize=4096)
 def _suggested_parts(names: str) -> frozenset[str]:
     words = _ATTRIBUTE_WORD.findall(_ABOUT_SOMETHING_ELSE.sub("", names))
@@ -159,6 +188,8 @@ class _Reader(HTMLParser):
                 top = self._open[-1]
             self.runs.append(self._BREAK)
 
+        if attrs and (tag in LISTINGS or any(map(self._depths.get, LISTINGS))):
+            attrs = [(name, value) for name, value in attrs if name not in ("class", "id")]
         block = self._block(tag, dict(attrs), top.block) if is_block or attrs and not silent else top.block
         if block is not top.block and (is_block or block.hidden or block.suggested - {"main"}):
             self.blocks.append(block)
@@ -183,6 +214,8 @@ class _Reader(HTMLParser):
             return
         chars = len(data.strip())
         self.runs.append((top.block if chars else None, data))
+        if top.block.wording is not None:
+            top.block.wording.append(data)
         top.block.chars += chars
         top.block.link_chars += chars * top.in_link
         top.block.marks += data.count(".") + data.count(",") + data.count("。")
@@ -207,10 +240,12 @@ class _Reader(HTMLParser):
     @staticmethod
     def _block(tag: str, attributes: dict[str, str | None], parent: Block) -> Block:
         block = Block(tag, parent, _DECLARED_BY.get(tag), labelled_main=parent.labelled_main)
+        block.wording = [] if tag in HEADINGS else parent.wording
         if attributes:
             block.declared = _DECLARED_BY.get(attributes.get("role"), block.declared)
-            names = (attributes.get(name) or "" for name in ("class", "id", "itemprop"))
-            block.suggested = _suggested_parts(" ".join(names))
+            block.classes = " ".join(attributes.get(name) or "" for name in ("class", "itemprop"))
+            block.anchor = attributes.get("id") or ""
+            block.suggested = _suggested_parts(f"{block.classes} {block.anchor}")
             block.hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "") is not None
             block.labelled_main = attributes[LABEL] == "yes" if LABEL in attributes else parent.labelled_main
         return block

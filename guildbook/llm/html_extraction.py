@@ -6,13 +6,16 @@ as a whole, choosing the likeliest set of blocks in which every block has its pa
 Pages are independent of each other, so nothing is shuffled.
 """
 
+import hashlib
+import inspect
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import suppress
 from functools import cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildbook.llm.block_features import block_features
@@ -22,6 +25,8 @@ from guildbook.llm.dom import Page, read_page
 from guildbook.llm.practice_pages import practice_page
 from guildbook.parallelism import spread
 from guildbook.shipping import ship_library
+from guildbook.sources import filesystem
+from guildbook.sources.scratch import shared_folder
 
 PRACTICE_PAGES = 4000
 
@@ -33,13 +38,13 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms and reader comments.
     Character references are decoded, and single spaces stand for white space and between blocks. Without a ``model``
-    from ``train_extractor``, one that has learned from practice pages alone is used.
+    from ``train_extractor``, the ``shared_extractor`` is used.
 
     Null or empty HTML, or a page without an article, gives an empty text. Pages of any length and depth are read whole
     and by themselves, also if an id is null or a row repeated. Other columns are ignored, and no pages give no rows.
     """
     ship_library(pages.sparkSession)
-    model = model or default_extractor()
+    model = model or shared_extractor(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -70,6 +75,20 @@ def default_extractor() -> BoostedTrees:
     return _fit(map(practice_page, range(PRACTICE_PAGES)))
 
 
+def shared_extractor(spark: SparkSession) -> BoostedTrees:
+    """The ``default_extractor``, fitted by the first job that needs it and saved in the shared folder for later ones.
+
+    The file is named after the code that makes the model, so a changed library never loads an outdated one.
+    """
+    makers = map(inspect.getmodule, (read_page, block_features, practice_page, fit_trees, labels_of))
+    version = hashlib.sha256("".join(map(inspect.getsource, makers)).encode()).hexdigest()[:16]
+    path = f"{shared_folder(spark)}/guildbook-models/extractor-{version}.json"
+    if not filesystem.exists(spark, path):
+        with suppress(FileExistsError):
+            filesystem.publish(spark, path, default_extractor().to_json().encode())
+    return BoostedTrees.from_json(filesystem.read_text(spark, path))
+
+
 def main_texts(html: Sequence[str], model: BoostedTrees) -> list[str]:
     """The main text of each page. The blocks of all pages are scored together."""
     pages = [read_page(source) for source in html]

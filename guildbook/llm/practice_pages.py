@@ -1,7 +1,8 @@
 """Labelled pages to learn extraction from when there are none: made-up text in randomly composed layouts.
 
 Sites mark their parts by semantic tags, by telling class names, or not at all, and wrap them in misleading ones; the
-layouts do all of that, so that the model needs structure as well as names. The words are random letters.
+papers and manuals give their sections ids that repeat the headings, whatever those say. The layouts do all of that, so
+that the model needs structure as well as names. The words are random letters.
 """
 
 from random import Random
@@ -12,6 +13,7 @@ _SEMANTIC_TAGS = {
     "main": ["article", "main"], "menu": ["nav"], "header": ["header"], "footer": ["footer"], "sidebar": ["aside"]
 }
 _MARKINGS = [["tag"], ["name"], ["name"], ["none"], ["none"], ["tag", "name"], ["tag", "none"], ["tag", "name", "none"]]
+_PARTS_IN_TITLES = ["menu", "header", "footer", "sidebar", "main"]
 _WRAPPER_NAMES = ["wrap", "container", "page", "row", "site-content", "main", "sidebar-layout", "ads-on", "nav-open"]
 
 
@@ -66,7 +68,10 @@ class _Site:
             return headline + "".join(self.element("p", self.prose(), label) for _ in self.times(1, 8))
 
         sections = [self.passage() for _ in range(self.random.choice([1, 1, 1, 2, 4]))]
-        if self.chance(0.35):
+        if self.chance(0.15):
+            sections = [*sections[: self.random.randrange(2)], *(self.titled(self.passage()) for _ in self.times(1, 4))]
+            sections += [self.paragraph()] * self.chance(0.3)
+        elif self.chance(0.35):
             tag, name = self.random.choice(["div", "section"]), self.name("main") * ("name" in self.markings)
             sections = [self.element(tag, section, name) for section in sections]
         end = self.some((self.footer, 0.12), (self.comments, 0.1), marked=True) if self.markings != ["none"] else ""
@@ -96,6 +101,14 @@ class _Site:
     def subheading(self) -> str:
         return self.element(self.random.choice(["h2", "h3", "h4"]), self.words(1, 8))
 
+    def titled(self, inner: str, part: str | None = None) -> str:
+        """A section whose id repeats its heading. That names the ``part`` if there is one, and else any by chance."""
+        cue = self.random.choice(PARTS[part or self.random.choice(_PARTS_IN_TITLES)][1].split())
+        title = [cue, *self.random.choices(self.vocabulary, k=self.random.randrange(3))]
+        heading = self.element(self.random.choice(["h2", "h2", "h3"]), " ".join(title))
+        marks = f' id="{"-".join(title)}"' + f' {LABEL}="no"' * bool(part)
+        return self.element(self.random.choice(["section", "div"]), heading + inner, marks)
+
     def listing(self) -> str:
         items = (self.words(1, 14) + (f" {self.link()}" if self.chance(0.1) else "") for _ in self.times(2, 6))
         return self.element(self.random.choice(["ul", "ol"]), "".join(self.element("li", item) for item in items))
@@ -134,6 +147,8 @@ class _Site:
         def teaser() -> str:
             return self.element("div", self.element("h4", self.link(3, 9)) + self.element("p", self.words(8, 30)))
 
+        if "name" in self.markings and self.chance(0.12):
+            return self.titled(self.links(2, 12) if self.chance(0.6) else teaser() + teaser(), "sidebar")
         fillings = [self.links, lambda: self.links(4, 12), lambda: self.blurb(10, 80), lambda: teaser() + teaser()]
         boxes = [
             (self.subheading() if self.chance(0.6) else "") + self.random.choice(fillings)() for _ in self.times(1, 3)

@@ -20,10 +20,11 @@ from guildbook.llm.html_extraction import (
     extract_main_text,
     labels_of,
     main_texts,
+    shared_extractor,
     train_extractor,
 )
 from guildbook.llm.practice_pages import practice_page
-from tests.llm.sample_pages import ARTICLE, LAYOUTS
+from tests.llm.sample_pages import ARTICLE, LAYOUTS, PARAGRAPHS, TITLE
 from tests.llm.support import LONG_TEXT, in_any_order, prose, sample_rows, with_clashing_columns
 from tests.support import frame, tuples_of
 
@@ -72,6 +73,46 @@ def test_hand_written_layouts(layout):
     assert main_texts([LAYOUTS[layout]], default_extractor()) == [ARTICLE]
 
 
+SECTION_STYLES = {
+    "section": '<section id="{slug}"><h2>{title}</h2><p>{text}</p></section>',
+    "numbered": '<div id="sec-{slug}"><h3><span>2.</span> {title}</h3><p>{text}</p><p>{text}</p></div>',
+    "heading": '<h2 id="{slug}">{title}</h2><p>{text}</p>',
+    "wiki": '<h2><span id="{snake}">{title}</span></h2><p>{text}</p>',
+}
+
+
+@pytest.mark.parametrize("style", SECTION_STYLES)
+@pytest.mark.parametrize("title", ["Discussion", "Related work", "Social impact", "Binary search", "Legal notice"])
+def test_sections_named_after_their_headings_stay_while_real_comments_go(style, title):
+    slug, (first, middle, last) = title.lower().replace(" ", "-"), PARAGRAPHS
+    section = SECTION_STYLES[style].format(slug=slug, snake=title.replace(" ", "_"), title=title, text=middle)
+    story = f"<h1>{TITLE}</h1><p>{first}</p>{section}<p>{last}</p>"
+    related = '<div id="related-posts"><h3>Related posts</h3><ul>' + '<li><a href="/">Beavers build a dam</a>' * 3
+    comments = f'<section id="comments"><h2>Comments</h2><p>{middle}</p><p>{first}</p></section>'
+    page = f'<nav><a href="/">Home</a></nav><article>{story}{related}</ul></div>{comments}</article>'
+    assert main_texts([page], default_extractor()) == [" ".join(re.sub("<[^>]*>", " ", story).split())]
+
+
+def test_a_manual_keeps_its_chapter_on_comments_and_the_comments_in_its_code():
+    code = '<pre><code class="lang-menu">x = 1 <span class="comment"># set the counter</span></code></pre>'
+    chapters = "".join(
+        f'<section id="{title.lower()}"><h2>{title}</h2><p>{text}</p>{code}</section>'
+        for title, text in zip(["Names", "Comments", "Loops"], PARAGRAPHS)
+    )
+    story = f"<h1>{TITLE}</h1>{chapters}"
+    page = f'<main>{story}</main><div class="comments"><p>{PARAGRAPHS[0]}</p></div>'
+    assert main_texts([page], default_extractor()) == [" ".join(re.sub("<[^>]*>", " ", story).split())]
+
+
+def test_a_later_job_loads_the_saved_model(spark, monkeypatch):
+    fitted = default_extractor()
+    shared_extractor(spark)
+    monkeypatch.delattr("guildbook.llm.html_extraction.default_extractor")
+    loaded = vars(shared_extractor(spark))
+    for name, values in vars(fitted).items():
+        np.testing.assert_array_equal(loaded[name], values, strict=True)
+
+
 def test_most_held_out_practice_pages_come_out_exactly():
     sources = [practice_page(seed) for seed in range(PRACTICE_PAGES, PRACTICE_PAGES + 500)]
     expected = [page.text(labels_of(page)) for page in map(read_page, sources)]
