@@ -1,6 +1,6 @@
 """The replaceable language model: what is sent to it, how often, and the models that come with the library."""
 
-from guildbook.models.base import CallPolicy, Model, ModelUnavailable
+from guildbook.models.base import CallPolicy, CircuitBreaker, Model, ModelUnavailable
 from guildbook.models.chat import ChatModel
 from guildbook.models.endpoint import hosted_model
 from guildbook.models.keyword import KeywordModel
@@ -11,6 +11,7 @@ __all__ = [
     "DEFAULT_PROMPT",
     "CallPolicy",
     "ChatModel",
+    "CircuitBreaker",
     "KeywordModel",
     "Model",
     "ModelUnavailable",

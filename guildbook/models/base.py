@@ -12,17 +12,36 @@ class ModelUnavailable(RuntimeError):
     """The model cannot be set up, so no record should be sent to it."""
 
 
+@dataclass(frozen=True)
+class CircuitBreaker:
+    """Halts a run at the first record where ``failures`` of its last ``window`` have ended with a failed call.
+
+    A run sends ``first_wave`` records before its answers are looked at for the first time.
+    """
+
+    window: int = 10
+    failures: int = 5
+    first_wave: int = 64
+
+    def __post_init__(self):
+        if not 1 <= self.failures <= self.window or self.first_wave < 1:
+            raise ValueError("failures must lie from 1 to window, and first_wave must be at least 1")
+
+
 @dataclass(frozen=True)
 class CallPolicy:
     """How hard and how fast a model is asked. Times are in seconds.
 
     ``retry_wait`` passes between two attempts. A worker whose call was rate-limited waits ``rate_limit_wait``
     before its next call, and twice as long each time that happens again in a row, up to ``longest_wait``.
-    At most ``workers`` calls are in flight (by default one per core), and each worker rests for ``pause``
-    between its calls, so the total rate stays below ``workers / pause``.
+    It also waits as long as a ``Retry-After`` header asks.
+
+    There are ``workers`` tasks (by default one per core), each with up to ``calls_in_flight`` calls under way. Together
+    they start at most ``calls_per_second``: each has a token bucket for its share, which holds ``burst`` calls.
+    Besides, ``pause`` passes between the end of a call and the one that takes its place.
 
     With ``wave_size``, the replies are saved after about that many calls. That bounds the calls which
-    a lost executor or a stopped job has to make again.
+    a lost executor or a stopped job has to make again. With a ``breaker``, an outage halts a run.
     """
 
     attempts: int = 3
@@ -32,16 +51,23 @@ class CallPolicy:
     workers: int | None = None
     wave_size: int | None = None
     longest_wait: float = 60.0
+    calls_in_flight: int = 1
+    calls_per_second: float | None = None
+    burst: int = 1
+    breaker: CircuitBreaker | None = None
 
     def __post_init__(self):
-        if any(count is not None and count < 1 for count in (self.attempts, self.workers, self.wave_size)):
-            raise ValueError("attempts, workers and wave_size must be at least 1")
+        counts = (self.attempts, self.workers, self.wave_size, self.calls_in_flight, self.burst)
+        if any(count is not None and count < 1 for count in counts):
+            raise ValueError("attempts, workers, wave_size, calls_in_flight and burst must be at least 1")
+        if self.calls_per_second is not None and self.calls_per_second <= 0:
+            raise ValueError("calls_per_second must be above 0")
         if min(self.retry_wait, self.rate_limit_wait, self.pause, self.longest_wait) < 0:
             raise ValueError("waits must not be negative")
 
     @property
     def is_paced(self) -> bool:
-        return self.pause > 0 or self.workers is not None
+        return self.pause > 0 or self.workers is not None or self.calls_per_second is not None
 
 
 class Model(Protocol):
@@ -58,4 +84,10 @@ class Model(Protocol):
         Requests have ``bio_text``, ``system_message`` and ``user_message``. The result has
         ``bio_text``, ``http_status`` (null if nothing came back) and ``reply_text``. It may also have the
         client's ``error_text``, and for a playback the ``reply_id`` and whether the call is ``unrecorded``.
+        If the requests have a ``tag``, which a model may use to route them, the result has it too.
         """
+
+
+def request_identity(requests: DataFrame) -> list[str]:
+    """The columns that tell requests apart, which their answers must repeat."""
+    return [name for name in ("bio_text", "tag") if name in requests.columns]

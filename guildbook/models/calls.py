@@ -1,13 +1,17 @@
-"""Make one call per row from a bounded number of tasks, pausing between calls and backing off at a rate limit."""
+"""Make one call per row from a bounded number of tasks and threads, within the rate that the policy allows."""
 
+import threading
 import time
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from guildbook.models.base import CallPolicy
+from guildbook.models.throttle import Throttle, retry_after
+from guildbook.shipping import ship_library
 from guildbook.vocabulary import HTTP_RATE_LIMITED
 
 Caller = Callable[[dict], dict]
@@ -15,6 +19,7 @@ Caller = Callable[[dict], dict]
 _REPLY = pa.schema(
     {
         "bio_text": pa.string(),
+        "tag": pa.string(),
         "http_status": pa.int32(),
         "reply_text": pa.string(),
         "error_text": pa.string(),
@@ -25,39 +30,47 @@ _REPLY = pa.schema(
 
 
 def call_each(requests: DataFrame, open_caller: Callable[[], Caller], policy: CallPolicy) -> DataFrame:
-    """Pass each request to a caller, which is opened once per task and returns fields of ``Model.answer``.
+    """Pass each request to a caller, which is opened once per thread and returns fields of ``Model.answer``.
 
     An exception from a call becomes a failed row, with its text and with its ``status`` or ``status_code``
     if it has one. Spark repeats the task of a lost executor, so a request is sent at least once.
     """
-    pause, first_wait, longest_wait = policy.pause, policy.rate_limit_wait, policy.longest_wait
-
-    def attempt(caller: Caller, request: dict) -> dict:
-        try:
-            reply = caller(request)
-            if not isinstance(reply["reply_text"], str | None):
-                raise TypeError(f"the client returned {type(reply['reply_text']).__name__}, not text")
-        except Exception as error:
-            status = getattr(error, "status", None) or getattr(error, "status_code", None)
-            error_text = ": ".join(filter(None, [type(error).__name__, str(error)]))
-            reply = {"http_status": status if isinstance(status, int) else None, "error_text": error_text}
-        return {
-            name: value.encode(errors="replace") if isinstance(value, str) else value for name, value in reply.items()
-        }
+    ship_library(requests.sparkSession)
+    workers = policy.workers or requests.sparkSession.sparkContext.defaultParallelism
 
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        caller, back_off = None, 0.0
-        for batch in batches:
-            replies = []
-            for request in batch.to_pylist():
-                if caller is None:
-                    caller = open_caller()
-                elif pause or back_off:
-                    time.sleep(pause + back_off)
-                replies.append(attempt(caller, request) | {"bio_text": request["bio_text"]})
-                is_throttled = replies[-1]["http_status"] == HTTP_RATE_LIMITED
-                back_off = max(first_wait, min(2 * back_off, longest_wait)) if is_throttled else 0.0
-            yield pa.RecordBatch.from_pylist(replies, _REPLY)
+        throttle, of_thread = Throttle(policy, workers), threading.local()
+
+        def send(request: dict) -> dict:
+            if not hasattr(of_thread, "caller"):
+                of_thread.caller = open_caller()
+            elif policy.pause:
+                time.sleep(policy.pause)
+            started = throttle.admit()
+            reply, asked_wait = _attempt(of_thread.caller, request)
+            throttle.note(started, reply["http_status"] == HTTP_RATE_LIMITED, asked_wait)
+            return reply | {"bio_text": request["bio_text"], "tag": request.get("tag")}
+
+        with ThreadPoolExecutor(policy.calls_in_flight) as threads:
+            send_all = threads.map if policy.calls_in_flight > 1 else map
+            for batch in batches:
+                yield pa.RecordBatch.from_pylist(list(send_all(send, batch.to_pylist())), _REPLY)
+        throttle.settle()
 
-    workers = policy.workers or requests.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(workers).mapInArrow(call_partition, from_arrow_schema(_REPLY))
+
+
+def _attempt(caller: Caller, request: dict) -> tuple[dict, float]:
+    """The fields of one call's reply, and the seconds that the service asked to be left alone."""
+    asked_wait = 0.0
+    try:
+        reply = caller(request)
+        if not isinstance(reply["reply_text"], str | None):
+            raise TypeError(f"the client returned {type(reply['reply_text']).__name__}, not text")
+    except Exception as error:
+        status = getattr(error, "status", None) or getattr(error, "status_code", None)
+        error_text = ": ".join(filter(None, [type(error).__name__, str(error)]))
+        reply = {"http_status": status if isinstance(status, int) else None, "error_text": error_text}
+        asked_wait = retry_after(error)
+    texts = {name: value.encode(errors="replace") for name, value in reply.items() if isinstance(value, str)}
+    return reply | texts, asked_wait

@@ -14,7 +14,7 @@ ChatClient = Callable[[list[dict[str, str]]], str]
 
 @dataclass(frozen=True)
 class ChatModel:
-    """``connect`` is called once per task and returns a function from chat messages to the reply text."""
+    """``connect`` returns a function from chat messages to the reply text. Each thread of a task gets its own."""
 
     name: str
     connect: Callable[[], ChatClient]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from guildbook import vocabulary
 from guildbook.functions.text import LETTER_OR_DIGIT
-from guildbook.models.base import CallPolicy, ModelUnavailable
+from guildbook.models.base import CallPolicy, ModelUnavailable, request_identity
 
 STARTER_SKILLS = ("python", "sql", "statistics", "machine learning", "derivatives", "options", "mentoring", "teaching")
 STARTER_CUES = {
@@ -52,7 +52,9 @@ class KeywordModel:
             F.expr("format_string('Cues found: %d; skills found: %d.', best.cues, array_size(skills)) AS reasoning"),
         )
         return requests.withColumns({"skills": skills, "best": F.array_max(F.array(*votes))}).select(
-            "bio_text", F.lit(vocabulary.HTTP_OK).alias("http_status"), F.to_json(reply).alias("reply_text")
+            *request_identity(requests),
+            F.lit(vocabulary.HTTP_OK).alias("http_status"),
+            F.to_json(reply).alias("reply_text"),
         )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildbook.functions.prompts import TEMPLATE_PATTERN, fill_template, is_valid_template, template_pieces
+from guildbook.models.base import request_identity
 from guildbook.sources import filesystem
 
 
@@ -26,7 +27,7 @@ class Prompt:
     def requests(self, bios: DataFrame) -> DataFrame:
         """The system and user message for each ``bio_text``."""
         return bios.select(
-            "bio_text",
+            *request_identity(bios),
             F.lit(self.system_context).cast("string").alias("system_message"),
             fill_template(template_pieces(F.lit(self.template)), F.col("bio_text")).alias("user_message"),
         )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.functions.text import fingerprint
-from guildbook.models.base import CallPolicy, ModelUnavailable
+from guildbook.models.base import CallPolicy, ModelUnavailable, request_identity
 from guildbook.models.calls import call_each
 from guildbook.operators.joins import prefiltered
 
@@ -38,6 +38,7 @@ class ReplayModel:
             .groupBy(key)
             .agg(F.expr("min(struct(reply_id, http_status, reply_text)) AS reply"))
         )
-        answered = requests.select("bio_text", key).join(earliest, "bio_key", "left")
-        answered = answered.selectExpr("bio_text", "reply.*", "reply IS NULL AS unrecorded")
+        identity = request_identity(requests)
+        answered = requests.select(*identity, key).join(earliest, "bio_key", "left")
+        answered = answered.selectExpr(*identity, "reply.*", "reply IS NULL AS unrecorded")
         return call_each(answered, lambda: dict, policy) if policy.is_paced else answered

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from functools import partial
 from time import sleep
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from guildbook import vocabulary
 from guildbook.functions.json_replies import ANSWER_TYPES
 from guildbook.functions.text import fingerprint, strip
 from guildbook.models import DEFAULT_PROMPT, CallPolicy, Model, Prompt
+from guildbook.models.base import request_identity
 from guildbook.operators.joins import lookup, union_all
 from guildbook.operators.replies import parse_replies
 from guildbook.sources import filesystem
@@ -25,12 +26,13 @@ logger = logging.getLogger(__name__)
 # The reasoning stored with the fallback for a reply that is not JSON.
 UNPARSED_REASONING = "Failed to parse AI response"
 
-_CALL = {"bio_key": "binary", "bio_text": "string", "attempts": "int", "reply_id": "bigint", "http_status": "int"}
+_REQUEST = {"bio_key": "binary", "bio_text": "string", "tag": "string"}
+_CALL = {"attempts": "int", "reply_id": "bigint", "http_status": "int"}
 _REPLY = {"reply_text": "string", "outcome": "string", "cause": "string", "error_message": "string"}
-_JOURNAL = Table("journal", _CALL | _REPLY | ANSWER_TYPES)
+_JOURNAL = Table("journal", _REQUEST | _CALL | _REPLY | ANSWER_TYPES)
 
 # What a model may tell about a call besides its status and text.
-_DETAILS = {"error_text": "string", "reply_id": "bigint", "unrecorded": "boolean"}
+_DETAILS = {"tag": "string", "error_text": "string", "reply_id": "bigint", "unrecorded": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -73,15 +75,17 @@ class Enricher:
 
         Each distinct bio is asked about once per attempt, however many records share it. The calls are
         made now and written to the folder ``journal``, so reading the result never calls again, and a job
-        that restarts with the same journal asks only about the bios that are not in it.
+        that restarts with the same journal asks only about the bios that are not in it. A text column ``tag`` goes to
+        the model with each request, and records share a call only if their tags are equal too.
         """
         return self.ask(records, journal).results()
 
     def ask(self, records: DataFrame, journal: str | None = None) -> Enrichment:
         """Make the calls that ``enrich`` describes, and keep all of them."""
         journal = journal or scratch_path(records.sparkSession, "replies")
-        calls = self._calls(records.selectExpr("bio_or_comment AS bio_text").distinct(), journal)
-        keyed = records.withColumn("bio_key", fingerprint(F.col("bio_or_comment"))).drop("bio_or_comment")
+        requests = records.withColumnRenamed("bio_or_comment", "bio_text")
+        calls = self._calls(requests.select(*request_identity(requests)).distinct(), journal)
+        keyed = requests.withColumn("bio_key", _request_key(requests)).drop("bio_text")
         return Enrichment(keyed, calls, self.policy)
 
     def _calls(self, pending: DataFrame, journal: str) -> DataFrame:
@@ -97,7 +101,7 @@ class Enricher:
             logger.info("Attempt %d for %d bios, of which %d were rate-limited", attempt, failures, throttled)
             sleep(self.policy.retry_wait + (self.policy.rate_limit_wait if throttled else 0))
             earlier.append(parsed.withColumn("is_last", ~failed))
-            parsed = self._attempt(parsed.where(failed).select("bio_text"), attempt, journal)
+            parsed = self._attempt(parsed.where(failed).select(*pending.columns), attempt, journal)
         return union_all([*earlier, parsed.withColumn("is_last", F.lit(True))])
 
     def _attempt(self, bios: DataFrame, attempt: int, journal: str) -> DataFrame:
@@ -105,12 +109,27 @@ class Enricher:
         spark, path = bios.sparkSession, f"{journal}/attempt-{attempt}"
         saved = partial(spark.read.schema(_JOURNAL.schema).parquet, filesystem.literal(path))
         restarted = filesystem.exists(spark, path)
-        unasked = bios.join(saved(), "bio_text", "left_anti") if restarted else bios
-        labels = {"bio_key": fingerprint(F.col("bio_text")), "attempts": F.lit(attempt)}
+        keyed = bios.withColumn("bio_key", _request_key(bios))
+        unasked = keyed.join(saved(), "bio_key", "left_anti").drop("bio_key") if restarted else bios
         for wave in _waves(unasked, self.policy.wave_size):
-            replies = self.model.answer(self.prompt.requests(wave), attempt, self.policy)
-            _JOURNAL.conform(_diagnosed(replies).withColumns(labels)).write.parquet(path, mode="append")
-        return saved().join(bios, "bio_text", "left_semi") if restarted else saved()
+            replies = _diagnosed(self.model.answer(self.prompt.requests(wave), attempt, self.policy))
+            labels = {"bio_key": _request_key(bios), "attempts": F.lit(attempt)}
+            _JOURNAL.conform(replies.withColumns(labels)).write.parquet(path, mode="append")
+        return saved().join(keyed, "bio_key", "left_semi") if restarted else saved()
+
+
+def copy_answered(spark: SparkSession, journal: str, new_journal: str) -> None:
+    """Start a new journal with the calls for those bios of another that have had an answer which is not retried."""
+    read = spark.read.schema(_JOURNAL.schema).parquet
+    attempts = {name: read(filesystem.literal(f"{journal}/{name}")) for name in filesystem.names_in(spark, journal)}
+    answered = union_all(attempts.values()).where(~F.col("outcome").isin(*vocabulary.RETRIED_OUTCOMES))
+    for name, calls in attempts.items():
+        calls.join(answered, "bio_key", "left_semi").write.parquet(f"{new_journal}/{name}")
+
+
+def _request_key(requests: DataFrame) -> Column:
+    tagged = F.concat(F.sha2("tag", 256), "bio_text") if "tag" in requests.columns else F.lit(None)
+    return fingerprint(F.coalesce(tagged, "bio_text"))
 
 
 def _waves(bios: DataFrame, wave_size: int | None) -> Iterator[DataFrame]:
