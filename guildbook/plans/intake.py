@@ -32,7 +32,7 @@ def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload is readable and has the required columns, checked before anything is loaded."""
-    return csv_records.check_columns(_file_parts(spark, data_dir)).drop("file_name")
+    return csv_records.check_columns(_file_parts(spark, data_dir)).drop("file_name", "refusal")
 
 
 def ingest_csv_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
