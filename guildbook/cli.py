@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook import vocabulary
-from guildbook.jobs import exports, ingest, repairs, runs, upkeep
+from guildbook.functions.encodings import ENCODINGS
+from guildbook.jobs import change_feed, exports, ingest, recovery, repairs, runs, upkeep, upload_runs
 from guildbook.models import DEFAULT_PROMPT, CallPolicy, KeywordModel, ModelUnavailable, ReplayModel, hosted_model
-from guildbook.models.base import LIVE_WAVE_SIZE
+from guildbook.models.base import LIVE_WAVE_SIZE, CircuitBreaker
 from guildbook.models.prompt import prompt_from_file
 from guildbook.operators import csv_records, profiles, search, statistics
+from guildbook.operators.cleaning import clean_profiles
 from guildbook.operators.enrichment import Enricher
+from guildbook.operators.lookups import look_up_members
 from guildbook.plans import ready_made_queries
 from guildbook.session import build_session
-from guildbook.sources import tables
+from guildbook.sources import filesystem, tables
 from guildbook.sources.json_files import json_lines, write_json
 from guildbook.sources.scratch import temporary_scratch
 from guildbook.sources.store import Store
@@ -69,14 +72,21 @@ def _enricher(spark: SparkSession, args: Namespace) -> Enricher:
     else:
         model = hosted_model(*args.hosted) if args.hosted else KeywordModel()
     prompt = prompt_from_file(spark, args.prompt) if args.prompt else DEFAULT_PROMPT
-    wave_size = LIVE_WAVE_SIZE if args.hosted else None
-    policy = CallPolicy(attempts=args.attempts, pause=args.pause, workers=args.workers, wave_size=wave_size)
+    policy = CallPolicy(
+        attempts=args.attempts,
+        pause=args.pause,
+        workers=args.workers,
+        wave_size=LIVE_WAVE_SIZE if args.hosted else None,
+        calls_in_flight=args.in_flight,
+        calls_per_second=args.rate,
+        breaker=CircuitBreaker(failures=args.halt_at[0], window=args.halt_at[1]) if args.halt_at else None,
+    )
     return Enricher(model, prompt, policy)
 
 
 def _check(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check CSV files for the required columns without loading them."""
-    return csv_records.check_columns(csv_records.split_files(read_uploads(spark, args.input)))
+    return csv_records.check_columns(csv_records.split_files(read_uploads(spark, args.input, encoding=args.encoding)))
 
 
 def _preflight(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -87,17 +97,40 @@ def _preflight(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean CSV files into a folder of records, rejects and unreadable files."""
-    ingest.ingest_csv(spark, args.input, args.folder, args.now)
+    ingest.ingest_csv(spark, args.input, args.folder, args.now, encoding=args.encoding)
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load CSV files into the store, enrich every bio, and show the run's summary."""
-    return runs.enrich_uploads(spark, args.input, args.store, _enricher(spark, args), args.now, args.load_key).summary()
+    options = {"now": args.now, "load_key": args.load_key, "encoding": args.encoding}
+    return runs.enrich_uploads(spark, args.input, args.store, _enricher(spark, args), **options).summary()
+
+
+def _run_daily(spark: SparkSession, args: Namespace) -> None:
+    """Load the new files of an archive of uploads with one run per day, and add what each changes to the feed."""
+    change_feed.load_day_by_day(spark, args.input, args.store, _enricher(spark, args), args.now)
+
+
+def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the feed of what the daily runs have changed."""
+    return change_feed.read_feed(Store.open(spark, args.store), args.since).orderBy("run_id", "member_id")
+
+
+def _run_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Enrich a Parquet table of submitted profiles with one run per upload, and list the runs that are left open."""
+    filesystem.require(spark, args.input)
+    store, enricher = Store.open(spark, args.store, missing_ok=True), _enricher(spark, args)
+    submitted = spark.read.schema(tables.RAW_PROFILES.schema).parquet(filesystem.literal(args.input))
+    store = upload_runs.open_runs(store, clean_profiles(submitted, args.now), enricher, args.now)
+    left_open = upload_runs.finish_runs(store, enricher, args.now).read(upload_runs.QUEUED_RECORDS)
+    return left_open.groupBy("run_id", "upload_id").count()
 
 
 def _resume(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Finish the runs that stopped midway."""
-    return runs.resume_stopped_runs(Store.open(spark, args.store), _enricher(spark, args), args.now)
+    """Finish the runs that stopped midway or were halted by an outage."""
+    enricher = _enricher(spark, args)
+    store = upload_runs.finish_runs(Store.open(spark, args.store), enricher, args.now)
+    return runs.resume_stopped_runs(store, enricher, args.now)
 
 
 def _reenrich(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -132,6 +165,11 @@ def _skills(spark: SparkSession, args: Namespace) -> DataFrame:
     return search.members_by_skills(Store.open(spark, args.store), args.names, args.match_all)
 
 
+def _look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show every classification of the members with some names or last active in a range of days."""
+    return look_up_members(spark, args.store, args.names, args.since, args.until).orderBy("member_name", "seq")
+
+
 def _low_confidence(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the doubtful classifications, least confident first."""
     return search.review_queue(Store.open(spark, args.store), args.threshold)
@@ -159,7 +197,17 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set aside rows with dangling ids, and correct wrong current flags."""
-    return repairs.repair_store(Store.open(spark, args.store))
+    return repairs.repair_store(Store.open(spark, args.store), args.now)
+
+
+def _restore(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Put back the rows that a repair set aside, once their member, skill or run has been loaded."""
+    return recovery.restore_quarantined_rows(spark, args.store, args.quarantine)
+
+
+def _reattach(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give rows that lie under a wrong member id to the member whom the audit log names."""
+    return recovery.reattach_misfiled_rows(Store.open(spark, args.store))
 
 
 def _merge_members(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -183,8 +231,13 @@ def _backfill_dates(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Rewrite each table as one sorted folder."""
-    return statistics.table_sizes(upkeep.compact(Store.open(spark, args.store)))
+    """Fold in the changed rows, and rewrite each table sorted and, where it helps joins, in buckets."""
+    return statistics.table_sizes(upkeep.compact(Store.open(spark, args.store), buckets=args.buckets))
+
+
+def _index_places(spark: SparkSession, args: Namespace) -> None:
+    """Index the trigrams of all bios and names, for searches by place."""
+    upkeep.index_places(Store.open(spark, args.store))
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -237,7 +290,10 @@ def _parser() -> ArgumentParser:
         model.add_argument("--keyword", action="store_true", help="the offline keyword model")
         sub.add_argument("--prompt", metavar="PATH", help="a JSON prompt file")
         sub.add_argument("--attempts", type=int, default=CallPolicy.attempts, help="most calls per bio")
-        sub.add_argument("--workers", type=int, help="most calls in flight")
+        sub.add_argument("--workers", type=int, help="tasks that make calls")
+        sub.add_argument("--in-flight", type=int, default=1, help="most calls under way in each worker")
+        sub.add_argument("--rate", type=float, help="most calls per second, of all workers together")
+        sub.add_argument("--halt-at", nargs=2, type=int, metavar=("FAILED", "OF"), help="halt a run in an outage")
         sub.add_argument("--pause", type=float, default=CallPolicy.pause, help="seconds between a worker's calls")
         return sub
 
@@ -246,10 +302,18 @@ def _parser() -> ArgumentParser:
         sub.add_argument("--recency-days", type=int, help="longest inactivity")
         return sub
 
-    command(_check, "input")
-    with_model(command(_preflight, "input"))
-    command(_ingest, "input", "folder")
-    with_model(command(_run, "input", "store")).add_argument("--load-key", help="skip the load if a run used this key")
+    def with_encoding(sub: ArgumentParser) -> ArgumentParser:
+        sub.add_argument("--encoding", choices=ENCODINGS, help="of the files without a byte order mark")
+        return sub
+
+    with_encoding(command(_check, "input"))
+    with_model(with_encoding(command(_preflight, "input")))
+    with_encoding(command(_ingest, "input", "folder"))
+    load = with_model(with_encoding(command(_run, "input", "store")))
+    load.add_argument("--load-key", help="skip the load if a run used this key")
+    with_model(command(_run_daily, "input", "store"))
+    command(_changes, "store").add_argument("--since", type=date.fromisoformat, default=date.min, help="first day")
+    with_model(command(_run_uploads, "input", "store"))
     with_model(command(_resume, "store"))
     for doubtful in (with_model(command(_reenrich, "store")), command(_low_confidence, "store")):
         doubtful.add_argument("--threshold", type=float, default=vocabulary.REVIEW_THRESHOLD)
@@ -263,16 +327,23 @@ def _parser() -> ArgumentParser:
     skills = command(_skills, "store")
     skills.add_argument("names", nargs="+")
     skills.add_argument("--match-all", action="store_true")
+    look_up = command(_look_up, "store")
+    look_up.add_argument("--names", nargs="+", help="as typed, in any case")
+    look_up.add_argument("--since", type=date.fromisoformat, help="first day of last activity")
+    look_up.add_argument("--until", type=date.fromisoformat, help="last day of last activity")
     command(_stats, "store")
     command(_export, "store")
     command(_audit, "store", "folder")
     command(_purge, "store").add_argument("--before", type=date.fromisoformat, required=True)
     command(_repair, "store")
+    command(_restore, "store").add_argument("--quarantine", metavar="PATH", help="if it is not in the store itself")
+    command(_reattach, "store")
     command(_merge_members, "store")
     command(_merge_skills, "store")
     command(_roll_back, "store", "prompt_version")
     command(_backfill_dates, "store").add_argument("formats", nargs="+", help="such as %%m/%%d/%%Y, tried in order")
-    command(_compact, "store")
+    command(_compact, "store").add_argument("--buckets", type=int, help="by default from the size of the tables")
+    command(_index_places, "store")
     follow = command(_follow, "input", "store")
     follow.add_argument("--job", choices=_STREAMS, required=True)
     for stream in (follow, with_model(command(_follow_and_enrich, "input", "store"))):

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from guildbook.sources.tables import (
     MEMBER_SKILLS,
     MEMBERS,
     PROCESSING_LOG,
+    QUARANTINES,
     SKILLS,
     Table,
 )
@@ -31,46 +34,34 @@ from guildbook.sources.tables import (
 logger = logging.getLogger(__name__)
 
 # The tables whose rows belong to a member, with their keys.
-_ROW_KEYS = {MEMBER_PERSONAS: ["persona_id"], MEMBER_SKILLS: LINK_KEY, PROCESSING_LOG: ["log_id"]}
+ROW_KEYS = {table: list(table.key) for table in (MEMBER_PERSONAS, MEMBER_SKILLS, PROCESSING_LOG)}
 
-QUARANTINES = {
-    table: Table(f"quarantined_{table.name}", table.columns | {"reasons": "array<string>"}) for table in _ROW_KEYS
-}
 LINK_MERGES = Table("link_merges", dict.fromkeys([*LINK_KEY, "source_links"], "bigint"))
 
 
-def repair_store(store: Store) -> DataFrame:
+def repair_store(store: Store, now: datetime | None = None) -> DataFrame:
     """Move the rows that point to no member, skill or run into ``QUARANTINES``, and correct the current flags.
 
     Afterwards a member's last remaining persona is the current one. Returns one row for each row that was set aside
     or changed, and logs what an audit of the written store still finds.
     """
-    members, runs = store.members.select("member_id"), store.runs.selectExpr("run_id AS enrichment_version")
-    personas, links, log, noted_ids = side_by_side(
-        store.spark,
-        lambda: _with_reasons(store, MEMBER_PERSONAS, persona_without_member=members, persona_without_run=runs),
-        lambda: _with_reasons(store, MEMBER_SKILLS, link_without_member=members, link_without_skill=store.skills),
-        lambda: _with_reasons(store, PROCESSING_LOG, log_without_member=members),
-        lambda: _noted_ids(store),
-    )
-    judged = {MEMBER_PERSONAS: personas, MEMBER_SKILLS: links, PROCESSING_LOG: log}
+    checks = (partial(with_reasons, store, table, store.read(table)) for table in ROW_KEYS)
+    *judged, noted = side_by_side(store.spark, *checks, lambda: noted_ids(store))
+    judged = dict(zip(ROW_KEYS, judged))
     strays = {table: rows.where("size(reasons) > 0") for table, rows in judged.items()}
     kept = {table: rows.where("size(reasons) = 0") for table, rows in judged.items()}
 
-    ranked = _with_is_last(kept[MEMBER_PERSONAS], of_members=kept[MEMBER_PERSONAS])
+    ranked = with_is_last(kept[MEMBER_PERSONAS], of_members=kept[MEMBER_PERSONAS])
     is_wrong = F.col("is_last") != F.col("is_current").eqNullSafe(True)
     right_flag = F.when(is_wrong, F.col("is_last")).otherwise(F.col("is_current"))
     kept[MEMBER_PERSONAS] = ranked.withColumn("is_current", right_flag)
-    set_aside = {QUARANTINES[table]: rows for table, rows in strays.items()}
-    repaired = store.commit(Changes(replace=kept, append=set_aside) | noted_ids)
+    set_aside = {QUARANTINES[table]: _as_quarantined(store, table, rows, now) for table, rows in strays.items()}
+    repaired = store.commit(Changes(replace=kept, append=set_aside) | noted)
     remaining = audits.count_violations(audits.integrity_violations(repaired)).where("violations > 0")
     logger.info("After the repair the audit finds %s", dict(remaining.collect()) or "nothing")
 
     def report(table: Table, rows: DataFrame, action: Column) -> DataFrame:
-        row_key = F.concat_ws("/", *_ROW_KEYS[table]).alias("row_key")
-        return rows.select(
-            F.lit(table.name).alias("table_name"), row_key, "member_id", action.alias("action"), "reasons"
-        )
+        return rows.select(*row_name(table), "member_id", action.alias("action"), "reasons")
 
     reflagged = ranked.where(is_wrong).withColumn("reasons", F.lit(["wrong_current_flag"]))
     flag_changes = report(MEMBER_PERSONAS, reflagged, F.expr("IF(is_last, 'flag_set', 'flag_cleared')"))
@@ -94,11 +85,11 @@ def merge_duplicate_members(store: Store) -> DataFrame:
         )
         .select("first.*", "latest.*")
     )
-    moved = {table: _redirected(store.read(table), table, survivors) for table in _ROW_KEYS}
+    moved = {table: _redirected(store.read(table), table, survivors) for table in ROW_KEYS}
     moved[MEMBER_PERSONAS] = _reflagged(moved[MEMBER_PERSONAS], moved[MEMBER_PERSONAS].where("survivor IS NOT NULL"))
     moved[MEMBER_SKILLS] = _without_repeated_links(moved[MEMBER_SKILLS])
     moved[MEMBERS] = union_all([members.where("survivor IS NULL"), merged])
-    written = store.commit(Changes(replace=moved) | _noted_ids(store))
+    written = store.commit(Changes(replace=moved) | noted_ids(store))
 
     owned = union_all(
         [
@@ -135,7 +126,7 @@ def consolidate_skills(store: Store, replies: DataFrame) -> DataFrame:
     links = _without_repeated_links(_redirected(store.links, MEMBER_SKILLS, survivors))
     skills = store.skills.join(survivors.where("skill_id != survivor"), "skill_id", "left_anti")
     changes = Changes(replace={SKILLS: skills, MEMBER_SKILLS: links, LINK_MERGES: links.where("source_links > 1")})
-    written = store.commit(changes | _noted_ids(store))
+    written = store.commit(changes | noted_ids(store))
 
     names = written.skills.select("skill_id", "skill_name")
     named = lookup(written.links, names, "skill_id", "left", spread_by="member_id")
@@ -156,9 +147,7 @@ def roll_back_runs(spark: SparkSession, store_path: str, prompt_version: str) ->
     def by_version(rows: DataFrame, how: str) -> DataFrame:
         return lookup(rows, versions, "enrichment_version", how, spread_by="member_id")
 
-    link_parts = MEMBER_SKILLS.parts_of(versions)
-    links = store.read(MEMBER_SKILLS, link_parts)
-    lost = union_all(by_version(rows, "left_semi") for rows in (store.personas, links)).groupBy("member_id")
+    lost = union_all(by_version(rows, "left_semi") for rows in (store.personas, store.links)).groupBy("member_id")
     losses = stage(
         lost.agg(F.count("persona_id").alias("personas_removed"), F.count("skill_id").alias("links_removed"))
     )
@@ -167,11 +156,11 @@ def roll_back_runs(spark: SparkSession, store_path: str, prompt_version: str) ->
     changes = Changes(
         replace={
             MEMBER_PERSONAS: _reflagged(personas, lookup(personas, demoted, "member_id", spread_by="persona_id")),
+            MEMBER_SKILLS: by_version(store.links, "left_anti"),
             ENRICHMENT_RUNS: store.runs.withColumn("status", status),
-        },
-        revise={MEMBER_SKILLS: (link_parts, by_version(links, "left_anti"))},
+        }
     )
-    written = store.commit(changes | _noted_ids(store))
+    written = store.commit(changes | noted_ids(store))
 
     before = profiles.current_personas(store).selectExpr("member_id", "persona_type AS old_persona")
     after = profiles.current_personas(written).selectExpr(
@@ -201,29 +190,46 @@ def backfill_activity_dates(spark: SparkSession, store_path: str, formats: Seque
         )
     )
     recovered = tried.where("last_active_date IS NOT NULL").selectExpr("member_id", "last_active_date AS recovered")
-    if parts := MEMBERS.parts_of(recovered):
-        members = store.read(MEMBERS, parts).join(recovered, "member_id", "left")
-        dated = members.withColumn("last_active_date", F.coalesce("last_active_date", "recovered"))
-        store.commit(Changes(revise={MEMBERS: (parts, dated)}))
+    if not recovered.isEmpty():
+        dated = store.members.join(recovered, "member_id").withColumn("last_active_date", F.col("recovered"))
+        store.commit(Changes(upsert={MEMBERS: dated}))
     return tried
 
 
-def _noted_ids(store: Store) -> Changes:
+def noted_ids(store: Store) -> Changes:
     """Keeps the ids of deleted rows from being given out again."""
     return Update(store, resolve_now(None)).noted_ids()
 
 
-def _with_reasons(store: Store, table: Table, **targets: DataFrame) -> DataFrame:
-    """The table's rows with ``reasons``: the names of the ``targets`` in whose first column their id is missing."""
-    rows = stored = store.read(table).withColumn("row", F.xxhash64(*_ROW_KEYS[table]))
+def row_name(table: Table) -> list[Column]:
+    """The ``table_name`` and ``row_key`` by which reports name a row; the parts of a key are joined by slashes."""
+    return [F.lit(table.name).alias("table_name"), F.concat_ws("/", *table.key).alias("row_key")]
+
+
+def with_reasons(store: Store, table: Table, given: DataFrame) -> DataFrame:
+    """Rows like those of a table, written down with ``reasons``: the checks for dangling ids that they fail."""
+    members, runs = store.members.select("member_id"), store.runs.selectExpr("run_id AS enrichment_version")
+    targets = {
+        MEMBER_PERSONAS: {"persona_without_member": members, "persona_without_run": runs},
+        MEMBER_SKILLS: {"link_without_member": members, "link_without_skill": store.skills},
+        PROCESSING_LOG: {"log_without_member": members},
+    }[table]
+    rows = keyed = given.withColumn("row", F.xxhash64(*table.key, given.columns[0]))
     for reason, target in targets.items():
         key = target.columns[0]
-        found = lookup(rows, target.select(key, F.lit(True).alias(reason)), key, "left", spread_by="row", keys=stored)
+        found = lookup(rows, target.select(key, F.lit(True).alias(reason)), key, "left", spread_by="row", keys=keyed)
         rows = found.withColumn(reason, F.when(F.col(key).isNotNull() & F.isnull(reason), reason))
-    return stage(rows.select(*table.columns, F.array_compact(F.array(*sorted(targets))).alias("reasons")))
+    return stage(rows.select(*given.columns, F.array_compact(F.array(*sorted(targets))).alias("reasons")))
+
+
+def _as_quarantined(store: Store, table: Table, strays: DataFrame, now: datetime | None) -> DataFrame:
+    """Stamp rows that are set aside, and number them above all that the quarantine holds."""
+    highest = store.read(QUARANTINES[table]).agg(F.max("quarantine_id")).first()[0] or 0
+    number = F.monotonically_increasing_id() + highest + 1
+    return strays.withColumns({"quarantine_id": number, "quarantined_at": F.lit(resolve_now(now))})
 
 
-def _with_is_last(personas: DataFrame, of_members: DataFrame) -> DataFrame:
+def with_is_last(personas: DataFrame, of_members: DataFrame) -> DataFrame:
     """Add whether each persona is its member's last; null unless the member's personas are in ``of_members``."""
     last = stage(of_members.groupBy("member_id").agg(F.max("persona_id").alias("last_id")))
     found = lookup(personas, last, "member_id", "left", spread_by="persona_id")
@@ -232,13 +238,13 @@ def _with_is_last(personas: DataFrame, of_members: DataFrame) -> DataFrame:
 
 def _reflagged(personas: DataFrame, of_members: DataFrame) -> DataFrame:
     """Make the last persona the only current one, for the members whose personas are in ``of_members``."""
-    return _with_is_last(personas, of_members).withColumn("is_current", F.coalesce("is_last", "is_current"))
+    return with_is_last(personas, of_members).withColumn("is_current", F.coalesce("is_last", "is_current"))
 
 
 def _redirected(rows: DataFrame, table: Table, survivors: DataFrame) -> DataFrame:
     """Replace each id in the first column of ``survivors`` by its ``survivor``, keeping the ``former_id``."""
     key = survivors.columns[0]
-    found = lookup(rows.withColumn("row", F.xxhash64(*_ROW_KEYS[table])), survivors, key, "left", spread_by="row")
+    found = lookup(rows.withColumn("row", F.xxhash64(*ROW_KEYS[table])), survivors, key, "left", spread_by="row")
     return found.withColumns({"former_id": F.col(key), key: F.coalesce("survivor", key)})
 
 

@@ -2,7 +2,7 @@
 
 A run commits twice. The first commit only opens it in the ledger; the second holds all its rows and
 closes it. Started again or resumed after a stop, it takes up its ledger row, its run time and the replies
-that it has already paid for.
+that it has already paid for. A circuit breaker stops a run in the same way, on purpose.
 """
 
 from __future__ import annotations
@@ -11,24 +11,26 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from guildbook import vocabulary
 from guildbook.functions.dates import resolve_now
-from guildbook.jobs.ingest import ingest_csv, saved_records
+from guildbook.jobs.ingest import ingest_blocks, saved_records
 from guildbook.jobs.submissions import UPLOAD_RUNS
-from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, reply_journal, with_member_ids
+from guildbook.jobs.updates import BOTH_STAGES, Update, enrich_or_halt, in_record_order, reply_journal, with_member_ids
 from guildbook.operators import audits, merges, search, statistics
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.joins import union_all
+from guildbook.operators.member_changes import FED_FILES, MEMBER_CHANGES, member_changes
+from guildbook.operators.outages import enrich_until_outage
 from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
-from guildbook.sources.uploads import CSV_NAMES
+from guildbook.sources.uploads import CSV_NAMES, read_uploads
 
 logger = logging.getLogger(__name__)
 
@@ -51,12 +53,16 @@ class RunReport:
 
 @dataclass(frozen=True)
 class _Task:
-    """What a run is for: the clean records saved in the store's folder ``load``, or the members below ``threshold``."""
+    """What a run is for: the clean records saved in the store's folder ``load``, or the members below ``threshold``.
+
+    With a ``feed_date``, what it changes goes into the feed.
+    """
 
     purpose: str
     load: str | None = None
     done_mark: str | None = None
     threshold: float | None = None
+    feed_date: str | None = None
 
 
 @dataclass(frozen=True)
@@ -94,32 +100,35 @@ class _OpenRun:
     def finish(self, enricher: Enricher) -> tuple[RunReport, DataFrame]:
         """Do the task, and commit its rows together with the closed ledger row. Also returns the enriched records."""
         store = self.update.store
-        journal = reply_journal(store, f"run-{self.run_id}")
-        enriched, stages, members = (self._load if self.task.load else self._review)(enricher, journal)
-        enriched = in_record_order(enriched, self.run_id)
+        enriched, stages, members = (self._load if self.task.load else self._review)(enricher)
+        enriched, tally = in_record_order(enriched, self.run_id), Observation()
+        stored = self.update.enrichments(enriched, self.run_id) | self.update.log(enriched, stages, tally)
+        written = store.draft(members | stored)
 
-        counts = enriched.agg(*merges.outcome_tallies()).first().asDict()
+        counts = tally.get
         tallies = _run_id_row(store.spark, self.run_id).withColumns({name: F.lit(counts[name]) for name in counts})
         counts["run_id"] = self.run_id
         still_open = {key: mark for key, mark in store.marks[_OPEN_RUNS].items() if key != str(self.run_id)}
         marks = Changes(marks={_OPEN_RUNS: still_open} | ({self.task.done_mark: counts} if self.task.done_mark else {}))
-        changes = self.update.enrichments(enriched, self.run_id, stages) | self.update.ledger(tallies)
-        report = RunReport(store.commit(changes | members | marks), **counts)
+        feed = self._feed(written, enriched) if self.task.feed_date else Changes()
+        report = RunReport(written.commit(self.update.ledger(tallies) | feed | marks), **counts)
         logger.info("Run %d enriched %d records; %d failed", report.run_id, report.enriched, report.failed)
         return report, enriched
 
-    def _load(self, enricher: Enricher, journal: str) -> tuple[DataFrame, Sequence[str], Changes]:
-        store = self.update.store
-        records = saved_records(store.spark, f"{store.path}/{self.task.load}")
-        records = records.withColumn("record_id", F.struct("file_id", "row_index"))
-        enriched, (member_ids, member_changes) = side_by_side(
-            store.spark,
-            lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment"), journal),
+    def _records(self) -> DataFrame:
+        records = saved_records(self.update.store.spark, f"{self.update.store.path}/{self.task.load}")
+        return records.withColumn("record_id", F.struct("file_id", "row_index"))
+
+    def _load(self, enricher: Enricher) -> tuple[DataFrame, Sequence[str], Changes]:
+        records = self._records()
+        enriched, (member_ids, upsert) = side_by_side(
+            records.sparkSession,
+            lambda: self._enrich(enricher, records.select("record_id", "member_name", "bio_or_comment")),
             lambda: self.update.members(merges.latest_per_name(records)),
         )
-        return with_member_ids(enriched, records, member_ids), BOTH_STAGES, member_changes
+        return with_member_ids(enriched, records, member_ids), BOTH_STAGES, upsert
 
-    def _review(self, enricher: Enricher, journal: str) -> tuple[DataFrame, Sequence[str], Changes]:
+    def _review(self, enricher: Enricher) -> tuple[DataFrame, Sequence[str], Changes]:
         queue = search.doubtful_members(self.update.store, self.task.threshold).selectExpr(
             "member_id AS record_id",
             "member_id",
@@ -128,7 +137,15 @@ class _OpenRun:
             "persona_type AS old_persona",
             "confidence_score AS old_confidence",
         )
-        return enricher.enrich(stage(queue), journal), [vocabulary.ENRICHMENT], Changes()
+        return self._enrich(enricher, stage(queue)), [vocabulary.ENRICHMENT], Changes()
+
+    def _enrich(self, enricher: Enricher, records: DataFrame) -> DataFrame:
+        return enrich_or_halt(self.update.store, enricher, records, self.run_id)
+
+    def _feed(self, written: Store, enriched: DataFrame) -> Changes:
+        changes = member_changes(self.update.store, written, stage(enriched.select("member_id").distinct()))
+        dated = changes.withColumns({"load_date": F.lit(self.task.feed_date), "run_id": F.lit(self.run_id)})
+        return Changes(append={MEMBER_CHANGES: dated, FED_FILES: self._records().select("file_id").distinct()})
 
 
 def _run_id_row(spark: SparkSession, run_id: int) -> DataFrame:
@@ -143,25 +160,40 @@ def enrich_uploads(
     now: datetime | None = None,
     load_key: str | None = None,
     names: str = CSV_NAMES,
+    encoding: str | None = None,
 ) -> RunReport:
     """The main job: clean CSV uploads, upsert their members by name, enrich every bio and store the results.
 
     The store is created if need be, and rejects are kept under its ``loads`` folder. No table changes
     if the input is absent, no row is valid or the model cannot be set up. The same files loaded again
     make a new run, unless they come with a ``load_key`` that a completed run has already used.
-    ``names`` picks the files of a folder, as in ``read_uploads``.
+    ``names`` picks the files of a folder and ``encoding`` declares theirs, as in ``read_uploads``.
     """
-    now = resolve_now(now)
     store = Store.open(spark, store_path, missing_ok=True)
     done_mark = f"load:{load_key}" if load_key else None
     if done_mark in store.marks:
         return RunReport(store, **store.marks[done_mark])
+    blocks = read_uploads(spark, input_path, names=names, encoding=encoding)
+    return enrich_blocks(store, blocks, input_path, enricher, now, done_mark)
+
 
+def enrich_blocks(
+    store: Store,
+    blocks: DataFrame,
+    origin: str,
+    enricher: Enricher,
+    now: datetime | None = None,
+    done_mark: str | None = None,
+    feed_date: date | None = None,
+) -> RunReport:
+    """One run over the blocks of some uploads. A stopped run is taken up if they have the same ``origin``."""
+    now = resolve_now(now)
     load = f"loads/{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    if not ingest_csv(spark, input_path, f"{store.path}/{load}", now, names).accepted:
-        logger.warning("%s holds no valid record; the store is unchanged", input_path)
+    if not ingest_blocks(blocks, f"{store.path}/{load}", now).accepted:
+        logger.warning("%s holds no valid record; the store is unchanged", origin)
         return RunReport(store)
-    report, _ = _OpenRun.start(store, _Task(f"load {input_path}", load, done_mark), enricher, now).finish(enricher)
+    task = _Task(f"load {origin}", load, done_mark, feed_date=feed_date and feed_date.isoformat())
+    report, _ = _OpenRun.start(store, task, enricher, now).finish(enricher)
     return report
 
 
@@ -189,7 +221,7 @@ def resume_stopped_runs(store: Store, enricher: Enricher, now: datetime | None =
 
     A run that this library opened is finished from its saved records and replies, as if it had never stopped; that
     needs the same model and prompt. Of an imported run only the audit log is left, so the members whom it loaded but
-    never reached are enriched. The runs of ``record_upload_runs`` are left for that job to finish.
+    never reached are enriched. Runs that stand for one upload each are left to their own jobs.
     """
     enricher.model.check()
     marked = [int(run_id) for run_id in store.marks.get(_OPEN_RUNS, {})]
@@ -211,18 +243,19 @@ def _stopped_runs(store: Store) -> DataFrame:
 
 
 def _resume_from_log(store: Store, enricher: Enricher, now: datetime | None) -> DataFrame:
-    """Enrich the members whom the log shows as loaded but not reached, and close the stopped runs."""
+    """Enrich the members whom the log shows as loaded but not reached, and close the runs that do not halt."""
     stopped = _stopped_runs(store)
     pending = audits.unreached_members(store).join(stopped, "run_id").selectExpr("*", "member_id AS record_id")
     journal = reply_journal(store, f"resume-{store.version}")
-    enriched = in_record_order(enricher.enrich(stage(pending), journal), F.col("run_id"))
+    enriched, halts = enrich_until_outage(enricher, stage(pending), journal)
+    enriched = in_record_order(enriched, F.col("run_id"))
     first_stopped = stopped.agg(F.min("run_id")).first()[0]
     if first_stopped is not None:
         update = Update(store, resolve_now(now))
         rows, ledger = side_by_side(
             store.spark,
-            lambda: update.enrichments(enriched, first_stopped, [vocabulary.ENRICHMENT]),
-            lambda: update.ledger(_final_tallies(store, stopped, enriched)),
+            lambda: update.enrichments(enriched, first_stopped) | update.log(enriched, [vocabulary.ENRICHMENT]),
+            lambda: update.ledger(_final_tallies(store, stopped.join(halts, "run_id", "left_anti"), enriched)),
         )
         store.commit(rows | ledger)
     return enriched

@@ -84,16 +84,22 @@ def record_upload_runs(store: Store, records: DataFrame, enricher: Enricher, now
     """
     enricher.model.check()
     now, records = resolve_now(now), stage(records.select("record_id", "upload_id", "bio_or_comment"))
-    uploads = records.select("upload_id").distinct().join(store.read(UPLOAD_RUNS), "upload_id", "left_anti")
-    numbered = with_position(uploads, ["upload_id"], "run_id", Update(store, now).next_run_id)
-    opened = merges.opened_runs(numbered, enricher.model.name, enricher.prompt.version, now)
-    store = store.commit(Changes(append={tables.ENRICHMENT_RUNS: opened, UPLOAD_RUNS: numbered}))
+    _, opened = opening_of_runs(Update(store, now), records, enricher)
+    store = store.commit(opened)
 
     enriched = enricher.enrich(records)
     tallies = enriched.groupBy("upload_id").agg(*merges.outcome_tallies()).join(store.read(UPLOAD_RUNS), "upload_id")
     return store.commit(Update(store, now).ledger(tallies))
 
 
+def opening_of_runs(update: Update, records: DataFrame, enricher: Enricher) -> tuple[DataFrame, Changes]:
+    """A ``run_id`` for each ``upload_id`` of the records that has none yet, and the ledger rows that open them."""
+    uploads = records.select("upload_id").distinct().join(update.store.read(UPLOAD_RUNS), "upload_id", "left_anti")
+    numbered = stage(with_position(uploads, ["upload_id"], "run_id", update.next_run_id))
+    opened = merges.opened_runs(numbered, enricher.model.name, enricher.prompt.version, update.now)
+    return numbered, Changes(append={tables.ENRICHMENT_RUNS: opened, UPLOAD_RUNS: numbered})
+
+
 def _enrich_members(update: Update, records: DataFrame, enricher: Enricher) -> tuple[DataFrame, Changes]:
     """The enriched records under the next version, and the upsert that gives them their member ids."""
     enricher.model.check()

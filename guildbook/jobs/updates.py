@@ -3,28 +3,36 @@
 Every writing job is put together from these steps and commits their sum at once.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from guildbook import vocabulary
+from guildbook.models import ModelUnavailable
 from guildbook.operators import merges
-from guildbook.operators.joins import lookup, replace_by_key, union_all
+from guildbook.operators.enrichment import Enricher, copy_answered
+from guildbook.operators.joins import lookup, union_all
 from guildbook.operators.ordering import with_position
+from guildbook.operators.outages import enrich_until_outage
 from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
 
 BOTH_STAGES = (vocabulary.INGESTION, vocabulary.ENRICHMENT)
-_HIGHEST_IDS = "highest_ids"
+_HIGHEST_IDS, _JOURNALS = "highest_ids", "journals"
 _ID_COLUMNS = ["member_id", "skill_id", "persona_id", "log_id", "run_id", "enrichment_version"]
 
 
+class RunHalted(ModelUnavailable):
+    """The circuit breaker has stopped a run before it changed any member. It can be resumed or started again."""
+
+
 def highest_ids(store: Store) -> Row:
     """The highest value that each id column has had in any table, 0 where there is none.
 
@@ -54,6 +62,24 @@ def reply_journal(store: Store, name: str) -> str:
     return f"{store.path}/replies/{name}"
 
 
+def journal_after_outage(store: Store, name: str) -> str:
+    """The name of a new journal with only the answers of an old one, so that the calls that failed are made again."""
+    new_name = f"after-outage-{uuid.uuid4().hex[:12]}"
+    copy_answered(store.spark, reply_journal(store, name), reply_journal(store, new_name))
+    return new_name
+
+
+def enrich_or_halt(store: Store, enricher: Enricher, records: DataFrame, run_id: int) -> DataFrame:
+    """Enrich the records of one run. Raises ``RunHalted`` if the breaker trips, having noted which answers to keep."""
+    journals = store.marks.get(_JOURNALS, {})
+    journal, records = journals.get(str(run_id), f"run-{run_id}"), records.withColumn("run_id", F.lit(run_id))
+    enriched, halts = enrich_until_outage(enricher, records, reply_journal(store, journal))
+    if halts.isEmpty():
+        return enriched.drop("run_id")
+    store.commit(Changes(marks={_JOURNALS: journals | {str(run_id): journal_after_outage(store, journal)}}))
+    raise RunHalted(f"Run {run_id} has halted because the model kept failing; resume it when the model is back")
+
+
 @dataclass(frozen=True)
 class Update:
     """Builds the changes to one version of the store at the run time ``now``; it commits nothing."""
@@ -69,22 +95,20 @@ class Update:
     def next_run_id(self) -> int:
         return self.highest.run_id + 1
 
-    def noted_ids(self) -> Changes:
-        """Remember the highest ids of this version, and the folders that they were taken from."""
+    def noted_ids(self, **reserved: int) -> Changes:
+        """Remember the highest ids of this version, or higher ``reserved`` ones, and the folders they came from."""
         folders = [folder for folders in self.store.folders.values() for folder in folders]
-        return Changes(marks={_HIGHEST_IDS: {"ids": self.highest.asDict(), "folders": folders}})
+        return Changes(marks={_HIGHEST_IDS: {"ids": self.highest.asDict() | reserved, "folders": folders}})
 
     def members(self, latest: DataFrame) -> tuple[DataFrame, Changes]:
         """Upsert the result of ``merges.latest_per_name``; also returns the names and ids that it touches.
 
-        Only the parts that hold those ids are rewritten. The ids are written down, so that a small batch is seen
-        to be small and the stored rows are not shuffled for the join.
+        Only those members are written. The ids are written down, so that a small batch is seen to be small.
         """
         ids = stage(merges.member_ids(self.store.members, latest, self.highest.member_id, self.now))
-        touched = tables.MEMBERS.conform(latest.join(ids, "member_name").withColumn("updated_at", F.lit(self.now)))
-        parts = tables.MEMBERS.parts_of(ids)
-        untouched = self.store.read(tables.MEMBERS, parts).join(ids, "member_id", "left_anti")
-        return ids.drop("created_at"), Changes(revise={tables.MEMBERS: (parts, untouched.unionByName(touched))})
+        stamps = {"updated_at": F.lit(self.now), "is_new": F.col("member_id") > self.highest.member_id}
+        touched = latest.join(ids, "member_name").withColumns(stamps)
+        return ids.drop("created_at"), Changes(upsert={tables.MEMBERS: touched}) | self.noted_ids()
 
     def skills(self, mentions: DataFrame) -> tuple[DataFrame, Changes]:
         """Add the mentioned skill names that the dictionary lacks; also returns the extended dictionary."""
@@ -95,45 +119,42 @@ class Update:
         """Add the records' skill links and any new skills.
 
         Links are appended. Stored ones can have the same key only if ``lowest_version``, the records' lowest, is
-        not new; then just the parts in which that happens are rewritten.
+        not new; then the new link takes the stored one's place.
         """
         dictionary, new_skills = self.skills(merges.skill_mentions(enriched))
-        table, links = tables.MEMBER_SKILLS, merges.skill_links(enriched, dictionary, self.now)
-        if lowest_version <= self.highest.enrichment_version:
-            links = stage(links)
-            nearby = self.store.read(table, table.parts_of(links)).where(F.col("enrichment_version") >= lowest_version)
-            if parts := table.parts_of(nearby.join(links, merges.LINK_KEY, "left_semi")):
-                merged = replace_by_key(self.store.read(table, parts), links, merges.LINK_KEY)
-                return new_skills | Changes(revise={table: (parts, merged)})
-        return new_skills | Changes(append={table: links})
+        links = merges.skill_links(enriched, dictionary, self.now)
+        if lowest_version > self.highest.enrichment_version:
+            return new_skills | Changes(append={tables.MEMBER_SKILLS: links})
+        nearby = self.store.links.where(F.col("enrichment_version") >= lowest_version)
+        compared = links.join(nearby.selectExpr(*merges.LINK_KEY, "true AS is_stored"), merges.LINK_KEY, "left")
+        return new_skills | Changes(upsert={tables.MEMBER_SKILLS: compared.withColumn("is_new", F.isnull("is_stored"))})
 
     def personas(self, enriched: DataFrame, persona_id: Column | None = None) -> Changes:
-        """Add the records' classifications and move the current flags, rewriting only their members' live parts.
+        """Add the records' classifications and move the current flags; only those two kinds of row are written.
 
         Unless ``persona_id`` says otherwise, the new ids go on from the stored ones in record order.
         """
         if persona_id is None:
             persona_id = F.col("record_no") + self.highest.persona_id
         added = merges.classifications(enriched, persona_id, self.now)
-        parts = tables.MEMBER_PERSONAS.parts_of(added.withColumn("is_current", F.lit(True)))
-        history = merges.extend_history(self.store.read(tables.MEMBER_PERSONAS, parts), added)
-        return Changes(revise={tables.MEMBER_PERSONAS: (parts, history)})
+        return Changes(upsert={tables.MEMBER_PERSONAS: merges.history_changes(self.store.live_personas, added)})
 
-    def log(self, enriched: DataFrame, stages: Sequence[str] = BOTH_STAGES) -> Changes:
-        """Add one audit row per record and stage."""
+    def log(
+        self, enriched: DataFrame, stages: Sequence[str] = BOTH_STAGES, tally: Observation | None = None
+    ) -> Changes:
+        """Add one audit row per record and stage. While they are written, ``tally`` counts the outcomes."""
         entries = merges.log_entries(enriched, stages, self.highest.log_id, self.now)
-        return Changes(append={tables.PROCESSING_LOG: entries})
+        counted = entries.observe(tally, *merges.logged_tallies()) if tally else entries
+        return Changes(append={tables.PROCESSING_LOG: counted})
 
-    def enrichments(
-        self, enriched: DataFrame, lowest_version: int, stages: Sequence[str], persona_id: Column | None = None
-    ) -> Changes:
-        """All that a run stores for its enriched records: personas, skills, links and audit rows."""
-        log = self.log(enriched, stages)
+    def enrichments(self, enriched: DataFrame, lowest_version: int, persona_id: Column | None = None) -> Changes:
+        """What the model made of a run's records: their personas, skills and links."""
+        noted_ids = self.noted_ids()
         personas, links = side_by_side(
             self.store.spark, lambda: self.personas(enriched, persona_id), lambda: self.links(enriched, lowest_version)
         )
-        return personas | links | log | self.noted_ids()
+        return personas | links | noted_ids
 
     def ledger(self, tallies: DataFrame) -> Changes:
         """Complete the runs in ``tallies`` (``run_id, enriched, failed``)."""
-        return Changes(replace={tables.ENRICHMENT_RUNS: merges.close_runs(self.store.runs, tallies)})
+        return Changes(upsert={tables.ENRICHMENT_RUNS: merges.close_runs(self.store.runs, tallies)})

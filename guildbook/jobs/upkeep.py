@@ -1,7 +1,10 @@
-"""Keeping the store in order: purging, auditing and compacting."""
+"""Keeping the store in order: purging, auditing, compacting and indexing."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +12,11 @@ from pyspark.sql import functions as F
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.updates import Update
 from guildbook.operators import audits
-from guildbook.operators.joins import lookup, union_all
-from guildbook.parallelism import side_by_side
+from guildbook.operators.joins import lookup, size_in_bytes, union_all
+from guildbook.operators.places import INDEXED_FOLDERS, PLACE_TRIGRAMS, trigram_postings
+from guildbook.parallelism import side_by_side, spread
 from guildbook.sources import tables
+from guildbook.sources.layout import BUCKET_COLUMN, GROUP_ROWS, Layout
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
 
@@ -22,15 +27,21 @@ _OWNED_BY_MEMBER = {
 }
 
 # Compacted files are ordered by what queries filter on, so that Parquet statistics let scans skip them.
-_CLUSTERING = {
-    tables.MEMBERS: ["last_active_date", "member_id"],
-    tables.SKILLS: ["skill_name"],
-    tables.MEMBER_SKILLS: ["skill_id", "member_id", "enrichment_version"],
-    tables.MEMBER_PERSONAS: ["member_id", "persona_id"],
-    tables.ENRICHMENT_RUNS: ["run_id"],
-    tables.PROCESSING_LOG: ["status", "logged_at", "log_id"],
+LAYOUTS = {
+    tables.MEMBERS: Layout(["last_active_date", "member_id"], bloom_filters=["member_name", "member_id"]),
+    tables.SKILLS: Layout(["skill_name"]),
+    tables.MEMBER_SKILLS: Layout(["skill_id", "member_id", "enrichment_version"], ["skill_id", "member_id"]),
+    tables.MEMBER_PERSONAS: Layout(["member_id", "persona_id"]),
+    tables.ENRICHMENT_RUNS: Layout(["run_id"]),
+    tables.PROCESSING_LOG: Layout(["status", "logged_at", "log_id"]),
+    PLACE_TRIGRAMS: Layout(["trigram", "member_id"]),
 }
 
+# The tables that a profile is joined from. One task reads a whole bucket, so none may be far above the others.
+_BUCKETED = (tables.MEMBERS, tables.MEMBER_SKILLS, tables.MEMBER_PERSONAS)
+_BUCKET_BYTES = 128 << 20
+_MOST_IMBALANCE = 4
+
 
 def purge_inactive(store: Store, cutoff: date) -> DataFrame:
     """Delete the members last active before ``cutoff`` with their personas, links and log rows, in one commit.
@@ -67,11 +78,63 @@ def audit_integrity(store: Store, output_path: str) -> DataFrame:
     return audits.count_violations(stage(audits.integrity_violations(store), output_path))
 
 
-def compact(store: Store, chosen: Sequence[tables.Table] = tables.STORED_TABLES) -> Store:
-    """Rewrite tables that appends have scattered over many folders, creating those that are absent.
+def compact(
+    store: Store,
+    chosen: Sequence[tables.Table] = tables.STORED_TABLES,
+    buckets: int | None = None,
+    group_rows: int = GROUP_ROWS,
+) -> Store:
+    """Rewrite tables in their ``LAYOUTS``, folding in all changed rows, and create those that are absent.
 
-    Afterwards the store owns all the files of these tables, even if it began as a copy of another.
+    Members, links and live personas go into the same number of ``buckets``, by default enough for the largest and for
+    all cores, so that profiles are joined without a shuffle. A table that a few members dominate is only sorted. A
+    place index is made anew along with the members. Afterwards the store owns all the files of these tables, even if it
+    began as a copy of another.
     """
-    rewritten = {table: store.read(table) for table in chosen}
-    clustered = {table: rows.orderBy(*_CLUSTERING[table]) for table, rows in rewritten.items() if table in _CLUSTERING}
-    return store.commit(Changes(replace=rewritten | clustered))
+    buckets = buckets or _bucket_count(store)
+    written = side_by_side(store.spark, *(partial(_lay_out, store, table, buckets, group_rows) for table in chosen))
+    compacted = Changes(adopt=dict(zip(chosen, written)))
+    if tables.MEMBERS in chosen and INDEXED_FOLDERS in store.marks:
+        return index_places(store.draft(compacted), group_rows)
+    return store.commit(compacted)
+
+
+def index_places(store: Store, group_rows: int = GROUP_ROWS) -> Store:
+    """Write the trigrams of all bios and names, by which searches for a place then find their candidates."""
+    folder = store.new_folder(PLACE_TRIGRAMS)
+    postings = trigram_postings(spread(store.members))
+    replace(LAYOUTS[PLACE_TRIGRAMS], group_rows=group_rows).write(postings, store.locate(folder))
+    indexed = store.folders.get(tables.MEMBERS.name, [])
+    return store.commit(Changes(adopt={PLACE_TRIGRAMS: [folder]}, marks={INDEXED_FOLDERS: indexed}))
+
+
+def _bucket_count(store: Store) -> int:
+    """A power of two, so that it seldom changes between compactions."""
+    largest = max(size_in_bytes(store.read(table)) for table in _BUCKETED)
+    needed = max(largest / _BUCKET_BYTES, store.spark.sparkContext.defaultParallelism)
+    return min(2 ** math.ceil(math.log2(needed)), int(store.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
+def _lay_out(store: Store, table: tables.Table, buckets: int, group_rows: int) -> list[str]:
+    """Write a table anew, and return its folders."""
+    if table not in LAYOUTS:
+        return store.draft(Changes(replace={table: store.read(table)})).folders[table.name]
+
+    def write(rows: DataFrame, may_bucket: bool, part: str | None = None) -> str:
+        own_buckets = buckets if may_bucket and _fills_evenly(rows, buckets, group_rows) else None
+        layout = replace(LAYOUTS[table], buckets=own_buckets, group_rows=group_rows)
+        folder = store.new_folder(table) + layout.suffix + (f"/part={part}" if part else "")
+        layout.write(rows, store.locate(folder))
+        return folder
+
+    if table is tables.MEMBER_PERSONAS:
+        superseded = store.personas.where("NOT is_current")
+        return [write(store.live_personas, True, tables.LIVE), write(superseded, False, tables.SUPERSEDED)]
+    return [write(store.read(table), table in _BUCKETED)]
+
+
+def _fills_evenly(rows: DataFrame, buckets: int, group_rows: int) -> bool:
+    """Whether the largest bucket would be near the mean, or small anyway."""
+    sizes = rows.groupBy(F.pmod(F.hash(BUCKET_COLUMN), F.lit(buckets))).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    return bool(total) and largest <= max(group_rows, _MOST_IMBALANCE * total / buckets)

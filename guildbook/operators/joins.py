@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from guildbook.parallelism import shuffle_width
@@ -12,6 +12,7 @@ from guildbook.parallelism import shuffle_width
 _SALTS_PER_TASK = 4
 _MOST_SALTS = 2_000
 _SAMPLED_SHARE = 0.02
+_MOST_PUSHED_KEYS = 1_000
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -19,13 +20,28 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), parts)
 
 
+def size_in_bytes(rows: DataFrame) -> int:
+    """Spark's size of ``rows``: measured for a written table, and a very high guess for the result of a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether ``rows`` stay within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return size_in_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def key_filter(wanted: DataFrame, on: str) -> Column:
+    """A condition that lists the keys of ``wanted`` if they are few, and else lets all rows pass.
 
-    Spark's size is measured for a written table, and a very high guess for the result of a join.
+    Unlike a join, such a list reaches the scan, where buckets, statistics and Bloom filters skip the other rows unread.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    keys = [key for (key,) in wanted.select(on).take(_MOST_PUSHED_KEYS + 1)]
+    return F.col(on).isin(keys) if len(keys) <= _MOST_PUSHED_KEYS else F.lit(True)
+
+
+def pushed_down(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+    """Large ``rows`` behind the ``key_filter`` of ``wanted``; few are not worth looking at the keys first."""
+    return rows if fits_broadcast(rows) else rows.where(key_filter(wanted, on))
 
 
 def prefiltered(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
@@ -63,8 +79,3 @@ def lookup(
     dealt = facts.withColumn("_salt", F.when(is_common, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_common, salts - 1).otherwise(0))))
     return dealt.join(repeated, [on, "_salt"], how).drop("_salt")
-
-
-def replace_by_key(stored: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
-    """``stored`` with the ``changed`` rows inserted, each in place of the stored row with its key."""
-    return stored.join(changed.select(*key), key, "left_anti").unionByName(changed.select(*stored.columns))

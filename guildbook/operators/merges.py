@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 from guildbook import vocabulary
 from guildbook.functions.text import normalize_skills
-from guildbook.operators.joins import lookup, prefiltered
+from guildbook.operators.joins import lookup, prefiltered, pushed_down
 from guildbook.operators.ordering import with_position
 from guildbook.sources.scratch import stage
-from guildbook.sources.tables import SKILLS
+from guildbook.sources.tables import MEMBER_SKILLS, SKILLS
 
-LINK_KEY = ["member_id", "skill_id", "enrichment_version"]
+LINK_KEY = list(MEMBER_SKILLS.key)
 
 # The notes of a completed run, with its enriched and failed records.
 RUN_NOTES = "Successfully enriched %d records, %d failures"
@@ -35,6 +35,12 @@ def outcome_tallies() -> list[Column]:
     return [F.count_if(is_storable()).alias("enriched"), F.count_if(~is_storable()).alias("failed")]
 
 
+def logged_tallies() -> list[Column]:
+    """The same counts from a run's ``log_entries``."""
+    is_enrichment, succeeded = F.col("processing_stage") == vocabulary.ENRICHMENT, F.col("status") == vocabulary.SUCCESS
+    return [F.count_if(is_enrichment & succeeded).alias("enriched"), F.count_if(~succeeded).alias("failed")]
+
+
 def latest_per_name(records: DataFrame) -> DataFrame:
     """The last record of each name, whatever its dates, with ``first_record_id`` and ``record_count``."""
     return (
@@ -81,7 +87,8 @@ def member_ids(members: DataFrame, latest: DataFrame, highest_id: int, now: date
     A known name keeps both. New names get ids above ``highest_id`` in the order in which they first appear.
     """
     names = latest.select("member_name", "first_record_id")
-    matched = names.join(by_name(prefiltered(members, names, "member_name"), "created_at"), "member_name", "left")
+    namesakes = prefiltered(pushed_down(members, names, "member_name"), names, "member_name")
+    matched = names.join(by_name(namesakes, "created_at"), "member_name", "left")
     numbered = with_position(matched, [F.asc_nulls_first("member_id"), "first_record_id"], "new_id", highest_id + 1)
     return numbered.select(
         "member_name",
@@ -126,11 +133,13 @@ def classifications(enriched: DataFrame, persona_id: Column, now: datetime) -> D
     )
 
 
-def extend_history(history: DataFrame, added: DataFrame) -> DataFrame:
-    """The history with the added rows. Of a member who gains one, only the highest ``persona_id`` is current."""
-    rows = history.unionByName(added, allowMissingColumns=True)
-    # Only a stream's late record can be outranked by a stored row; otherwise this filter skips every file.
-    rivals = history.where(F.col("is_current") & (F.col("persona_id") > added.agg(F.min("persona_id")).scalar()))
+def history_changes(live: DataFrame, added: DataFrame) -> DataFrame:
+    """The added rows, marked ``is_new``, and those of the ``live`` history that they supersede, with their new flags.
+
+    Of a member who gains a row, only the highest ``persona_id`` is current.
+    """
+    # Only a record that is stored late can be outranked by a stored row; otherwise this filter skips every file.
+    rivals = live.where(F.col("is_current") & (F.col("persona_id") > added.agg(F.min("persona_id")).scalar()))
     newest = stage(
         added.selectExpr("member_id", "persona_id", "true AS is_added")
         .union(rivals.selectExpr("member_id", "persona_id", "false"))
@@ -138,10 +147,13 @@ def extend_history(history: DataFrame, added: DataFrame) -> DataFrame:
         .agg(F.max("persona_id").alias("newest_id"), F.bool_or("is_added").alias("is_touched"))
         .where("is_touched")
     )
+    stored = pushed_down(live, newest, "member_id").withColumn("is_new", F.lit(False))
+    rows = stored.unionByName(added.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
     return (
-        lookup(rows, newest, "member_id", "left", spread_by="persona_id")
-        .withColumn("is_current", F.expr("coalesce(persona_id = newest_id, is_current)"))
-        .select(*history.columns)
+        lookup(rows, newest, "member_id", spread_by="persona_id")
+        .withColumn("is_current", F.expr("persona_id = newest_id"))
+        .where("is_new OR NOT is_current")
+        .select(*stored.columns)
     )
 
 
@@ -175,12 +187,10 @@ def opened_runs(run_ids: DataFrame, model_name: str, prompt_version: str, now: d
 
 
 def close_runs(runs: DataFrame, tallies: DataFrame) -> DataFrame:
-    """The ledger with every run in ``tallies`` (``run_id, enriched, failed``) completed."""
+    """The ledger rows of the runs in ``tallies`` (``run_id, enriched, failed``), completed."""
     closing = {
         "records_processed": F.col("enriched"),
         "status": F.lit(vocabulary.COMPLETED),
         "notes": F.format_string(RUN_NOTES, "enriched", "failed"),
     }
-    closes = F.col("enriched").isNotNull()
-    updates = {name: F.when(closes, value).otherwise(F.col(name)) for name, value in closing.items()}
-    return runs.join(tallies, "run_id", "left").withColumns(updates).select(*runs.columns)
+    return runs.join(tallies, "run_id").withColumns(closing).select(*runs.columns)

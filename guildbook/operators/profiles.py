@@ -5,10 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from guildbook.operators.joins import fits_broadcast, lookup
+from guildbook.operators.joins import fits_broadcast, key_filter, lookup, size_in_bytes
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
+# A dictionary up to this size is broadcast even where other tables are not, so that links stay in their buckets.
+DICTIONARY_SETTING, DICTIONARY_BYTES = "spark.guildbook.dictionary.broadcastBytes", 8 << 20
+
 _PERSONA_COLUMNS = ["persona_type", "confidence_score", "reasoning", "enrichment_version"]
 
 
@@ -26,14 +29,16 @@ def narrowed(store: Store, candidates: DataFrame) -> Store | Cohort:
     """Tables that hold at least the members in ``candidates``, for a search to apply its filters to.
 
     If the candidates are few enough to broadcast, everyone else's rows are dropped as they are scanned,
-    and a selective search shuffles next to nothing. Otherwise, or if the store is small, it is used whole.
+    or skipped unread, and a selective search shuffles next to nothing. Otherwise, or if the store is small, it is used
+    whole.
     """
     if fits_broadcast(store.members):
         return store
     ids = stage(candidates.select("member_id"))
     if not fits_broadcast(ids):
         return store
-    per_member = (store.members, store.flagged_personas, store.links)
+    is_listed = key_filter(ids, "member_id")
+    per_member = (rows.where(is_listed) for rows in (store.members, store.flagged_personas, store.links))
     return Cohort(*(rows.join(F.broadcast(ids), "member_id", "left_semi") for rows in per_member), store.skills)
 
 
@@ -53,7 +58,10 @@ def classified_members(store: Store | Cohort) -> DataFrame:
 
 def named_links(links: DataFrame, skills: DataFrame) -> DataFrame:
     """The links whose skill is among ``skills``, with its ``skill_name``."""
-    return lookup(links, skills.select("skill_id", "skill_name"), "skill_id", spread_by="member_id")
+    names = skills.select("skill_id", "skill_name")
+    if size_in_bytes(names) <= int(links.sparkSession.conf.get(DICTIONARY_SETTING, str(DICTIONARY_BYTES))):
+        return links.join(F.broadcast(names), "skill_id")
+    return lookup(links, names, "skill_id", spread_by="member_id")
 
 
 def skill_sets(links: DataFrame, skills: DataFrame, per_version: bool = False) -> DataFrame:

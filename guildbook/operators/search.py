@@ -10,8 +10,11 @@ from guildbook import vocabulary
 from guildbook.functions import filters
 from guildbook.functions.dates import days_since, resolve_now, whole_days_since
 from guildbook.functions.ranking import ScoreWeights, ranking_score
+from guildbook.operators.joins import fits_broadcast, pushed_down
 from guildbook.operators.ordering import with_position
-from guildbook.operators.profiles import Cohort, classified_members, narrowed, skill_sets, with_skill_text, with_skills
+from guildbook.operators.places import members_in_place
+from guildbook.operators.profiles import Cohort, classified_members, named_links, narrowed, with_skill_text, with_skills
+from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
 PROFILE = ["member_id", "member_name", "bio_or_comment", "last_active_date", "persona_type", "confidence_score"]
@@ -69,7 +72,7 @@ def find_mentors(
     if required_skills:
         store = narrowed(store, _skill_matches(store, required_skills, match_all=True))
     elif location or recency_days:
-        store = narrowed(store, store.members.where(is_recent & in_place))
+        store = narrowed(store, (members_in_place(store, location) if location else store.members).where(is_recent))
     else:
         store = _narrowed_to(store, filters.has_persona(vocabulary.MENTOR, min_confidence))
 
@@ -127,14 +130,18 @@ def members_by_persona(store: Store, persona: str, limit: int = 10) -> DataFrame
     return with_position(with_skills(chosen(cohort), cohort), order)
 
 
-def requested_dictionary(store: Store | Cohort, names: Sequence[str]) -> DataFrame:
-    """The dictionary rows for the requested names, which are lower-cased but not trimmed."""
-    return store.skills.where(F.col("skill_name").isin([name.lower() for name in names]))
+def links_to(store: Store, names: Sequence[str]) -> DataFrame:
+    """The links to the requested skills, with their ``skill_name``. Names are lower-cased but not trimmed.
+
+    The skills' ids reach the scan, so a compacted store skips the row groups of all other skills.
+    """
+    requested = store.skills.where(F.col("skill_name").isin([name.lower() for name in names]))
+    return named_links(pushed_down(store.links, requested, "skill_id"), requested)
 
 
-def _skill_matches(store: Store | Cohort, names: Sequence[str], match_all: bool) -> DataFrame:
+def _skill_matches(store: Store, names: Sequence[str], match_all: bool) -> DataFrame:
     """Each ``member_id`` with any or all of the requested skills, and the ``skills`` that matched."""
-    matches = skill_sets(store.links, requested_dictionary(store, names))
+    matches = links_to(store, names).groupBy("member_id").agg(F.expr("sort_array(collect_set(skill_name)) AS skills"))
     return matches.where(F.array_size("skills") == len({name.lower() for name in names})) if match_all else matches
 
 
@@ -143,8 +150,9 @@ def members_by_skills(store: Store, skills: Sequence[str], match_all: bool = Tru
 
     With ``match_all`` the most confident come first; otherwise those with most ``matching_skills``.
     """
-    cohort = narrowed(store, _skill_matches(store, skills, match_all))
-    found = classified_members(cohort).select(*PROFILE).join(_skill_matches(cohort, skills, match_all), "member_id")
+    matches = _skill_matches(store, skills, match_all)
+    matches = matches if fits_broadcast(store.members) else stage(matches)
+    found = classified_members(narrowed(store, matches)).select(*PROFILE).join(matches, "member_id")
     order = [F.desc("confidence_score"), "member_id"]
     if match_all:
         return with_position(found, order)

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.functions.dates import DATE_FORMATS
-from guildbook.jobs import repairs
-from guildbook.plans.setting import working_copy
-from guildbook.sources.tables import MODEL_REPLIES
+from guildbook.jobs import recovery, repairs
+from guildbook.plans.setting import NOW, working_copy
+from guildbook.sources.scratch import scratch_path
+from guildbook.sources.store import Store
+from guildbook.sources.tables import MODEL_REPLIES, QUARANTINES
 
 # Ways of typing a date that loads do not read, in the order in which a backfill tries them.
 FURTHER_DATE_FORMATS = ("%d/%m/%Y", "%m/%d/%Y", "%m/%d/%y", "%d.%m.%Y", "%b %d, %Y")
@@ -13,7 +15,7 @@ FURTHER_DATE_FORMATS = ("%d/%m/%Y", "%m/%d/%Y", "%m/%d/%y", "%d.%m.%Y", "%b %d,
 
 def repair_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set orphaned rows aside and correct the current flags; returns each row that this touched."""
-    return repairs.repair_store(working_copy(spark, data_dir))
+    return repairs.repair_store(working_copy(spark, data_dir), NOW)
 
 
 def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +37,15 @@ def backfill_activity_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover unread activity dates by five further formats; returns each attempt."""
     formats = (*DATE_FORMATS, *FURTHER_DATE_FORMATS)
     return repairs.backfill_activity_dates(spark, working_copy(spark, data_dir).path, formats)
+
+
+def reattach_misfiled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give rows that lie under a wrong member id to the member whom the audit log names; returns the moves."""
+    return recovery.reattach_misfiled_rows(working_copy(spark, data_dir))
+
+
+def restore_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put back the rows that earlier repairs set aside, where they can be; returns the verdict on each."""
+    quarantine = Store.open(spark, data_dir, imported=list(QUARANTINES.values()))
+    copy = quarantine.copy_to(scratch_path(spark, "quarantine"))
+    return recovery.restore_quarantined_rows(spark, working_copy(spark, data_dir).path, copy.path)

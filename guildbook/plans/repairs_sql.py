@@ -105,3 +105,62 @@ SELECT member_id, raw_date, list_any_value(days) AS last_active_date,
        list_position(list_transform(days, lambda day: day IS NOT NULL), true) AS format_position
 FROM (SELECT member_id, raw_date, {single_spaced('raw_date')} AS typed, [{_BACKFILL_DAYS}] AS days
       FROM members WHERE last_active_date IS NULL AND {present('raw_date')} IS NOT NULL)"""
+
+
+def _named_rows(personas: str, links: str, log: str) -> str:
+    """The rows of three such tables, one below the other, with their ``table_name`` and ``row_key``."""
+    return f"""
+    SELECT 'member_personas' AS table_name, persona_id::VARCHAR AS row_key, * FROM {personas}
+    UNION ALL BY NAME
+    SELECT 'member_skills' AS table_name, concat_ws('/', member_id, skill_id, enrichment_version) AS row_key, *
+    FROM {links}
+    UNION ALL BY NAME
+    SELECT 'processing_log' AS table_name, log_id::VARCHAR AS row_key, * FROM {log}"""
+
+
+_STORED_ROWS = _named_rows("member_personas", "member_skills", "processing_log")
+
+REATTACH_MISFILED_ROWS = f"""
+WITH owners AS (SELECT member_name, min(member_id) AS owner FROM members GROUP BY member_name HAVING count(*) = 1),
+witnesses AS (FROM processing_log LEFT JOIN owners USING (member_name) WHERE processing_stage = 'enrichment'),
+placed AS (
+    SELECT r.*, coalesce(o.owner, w.owner, r.member_id) AS new_member_id
+    FROM ({_STORED_ROWS}) r LEFT JOIN owners o USING (member_name)
+    LEFT JOIN witnesses w
+        ON w.member_id = r.member_id AND epoch_us(w.logged_at) - epoch_us(r.created_at) BETWEEN 0 AND 1000000
+    QUALIFY row_number() OVER (PARTITION BY table_name, row_key ORDER BY w.logged_at, w.log_id) = 1
+)
+SELECT table_name, row_key, member_id AS old_member_id, new_member_id,
+       skill_id IS NULL OR 1 = row_number() OVER (
+           PARTITION BY new_member_id, skill_id, enrichment_version ORDER BY created_at DESC, member_id DESC
+       ) AS kept,
+       persona_id = max(persona_id) OVER (PARTITION BY new_member_id) AS is_current
+FROM placed QUALIFY member_id != new_member_id"""
+
+RESTORE_QUARANTINED_ROWS = f"""
+WITH stored AS ({_STORED_ROWS}),
+checked AS (
+    SELECT * EXCLUDE (reasons), list_filter([
+        if(member_id NOT IN (SELECT member_id FROM members) AND member_id IS NOT NULL,
+           CASE table_name WHEN 'member_personas' THEN 'persona' WHEN 'member_skills' THEN 'link' ELSE 'log' END
+           || '_without_member', NULL),
+        if(skill_id NOT IN (SELECT skill_id FROM skills) AND skill_id IS NOT NULL, 'link_without_skill', NULL),
+        if(enrichment_version NOT IN (SELECT run_id FROM enrichment_runs) AND persona_id IS NOT NULL,
+           'persona_without_run', NULL)
+    ], lambda reason: reason IS NOT NULL) AS reasons
+    FROM ({_named_rows("quarantined_personas", "quarantined_links", "quarantined_log")})
+),
+judged AS (
+    SELECT c.*, CASE WHEN s.row_key IS NOT NULL
+                          OR quarantine_id < max(quarantine_id) OVER (PARTITION BY c.table_name, c.row_key)
+                     THEN 'superseded' WHEN reasons != [] THEN 'waiting' ELSE 'restored' END AS action
+    FROM checked c LEFT JOIN stored s ON s.table_name = c.table_name AND s.row_key = c.row_key
+),
+in_force AS (
+    SELECT member_id,
+           if(count(action) > 0, max(persona_id), max(persona_id) FILTER (is_current)) AS current_persona_id
+    FROM (FROM stored UNION ALL BY NAME FROM judged WHERE action = 'restored')
+    WHERE persona_id IS NOT NULL GROUP BY member_id
+)
+SELECT table_name, quarantine_id, row_key, member_id, action, reasons, current_persona_id
+FROM judged LEFT JOIN in_force USING (member_id)"""

@@ -1,15 +1,19 @@
-"""Finding members: the mentor search, the dashboard, lookups by persona and skill, and exports."""
+"""Finding members: the mentor search, the dashboard, lookups by name, date, place, persona and skill, and exports."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook import vocabulary
-from guildbook.jobs import exports
+from guildbook.jobs import exports, submissions, upkeep
 from guildbook.operators import search, statistics
+from guildbook.operators.lookups import look_up_members
+from guildbook.operators.places import members_in_place
 from guildbook.operators.saved_searches import answer_searches
-from guildbook.plans.setting import NOW
+from guildbook.plans.setting import NOW, submitted_records, working_copy
 from guildbook.sources.scratch import scratch_path
 from guildbook.sources.store import Store
-from guildbook.sources.tables import SAVED_SEARCHES
+from guildbook.sources.tables import RAW_PROFILES, SAVED_SEARCHES
 
 
 def find_mentors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,28 @@ def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.review_queue(Store.open(spark, data_dir))
 
 
+def look_up_member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every name that was submitted, each classification of its member, with its run's model, prompt and skills."""
+    return look_up_members(spark, data_dir, RAW_PROFILES.read(spark, data_dir))
+
+
+def look_up_by_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same history for the members who were last active in the first week of June 2025."""
+    return look_up_members(spark, data_dir, active_from=date(2025, 6, 1), active_to=date(2025, 6, 7))
+
+
+def rank_mentors_from_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a copy of the store into buckets of members, and rank every mentor there by joins without a shuffle."""
+    return search.find_mentors(upkeep.compact(working_copy(spark, data_dir)), now=NOW)
+
+
+def find_place_by_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index a copy of the store, load the submitted profiles on top, and find who now mentions ``port%chapter``."""
+    indexed = upkeep.index_places(working_copy(spark, data_dir))
+    loaded = submissions.load_members(indexed, submitted_records(spark, data_dir), NOW)
+    return members_in_place(loaded, "port%chapter").select("member_id", "member_name", "bio_or_comment")
+
+
 def export_profiles_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member with persona and skills, as read back from the JSON export."""
     return exports.export_profiles(spark, data_dir, scratch_path(spark, "profiles"))

@@ -1,6 +1,7 @@
 """What the queries in ``plans.search`` should return."""
 
-from guildbook.plans.shared_sql import PROFILE_COLUMNS, PROFILES, score
+from guildbook.plans.shared_sql import PROFILE_COLUMNS, PROFILES, present, score, titled
+from guildbook.plans.writes_sql import UPSERT_MEMBERS
 
 _RANKING = f"""
 WITH {PROFILES}
@@ -76,3 +77,33 @@ SELECT member_id, member_name, bio_or_comment, persona_type, confidence_score, r
 FROM profiles WHERE confidence_score < 0.5"""
 
 EXPORT_PROFILES_JSON = f"WITH {PROFILES} SELECT {PROFILE_COLUMNS}, reasoning, skills FROM profiles"
+
+# Follows a subquery named found, with member_name, member_id and last_active_date.
+_HISTORIES = """
+versions AS (
+    SELECT member_id, enrichment_version, list_sort(list(DISTINCT skill_name)) AS names
+    FROM member_skills JOIN skills USING (skill_id) GROUP BY ALL
+)
+SELECT member_name, count(persona_id) OVER (PARTITION BY member_name ORDER BY persona_id) AS seq, member_id,
+       last_active_date, persona_id, persona_type, confidence_score, reasoning, enrichment_version,
+       coalesce(persona_id = max(persona_id) FILTER (is_current) OVER (PARTITION BY member_name), false) AS in_force,
+       model_name, prompt_version, coalesce(names, []) AS skills
+FROM found LEFT JOIN member_personas USING (member_id) LEFT JOIN enrichment_runs ON run_id = enrichment_version
+LEFT JOIN versions USING (member_id, enrichment_version)"""
+
+_FIRST_OF_A_NAME = "QUALIFY row_number() OVER (PARTITION BY member_name ORDER BY member_id) = 1"
+
+LOOK_UP_MEMBER_HISTORY = f"""
+WITH asked AS (SELECT DISTINCT {titled(present('r.member_name'))} AS member_name FROM raw_profiles r),
+found AS (FROM asked LEFT JOIN members USING (member_name) WHERE member_name IS NOT NULL {_FIRST_OF_A_NAME}),
+{_HISTORIES}"""
+
+LOOK_UP_BY_ACTIVITY = f"""
+WITH found AS (FROM members WHERE last_active_date BETWEEN '2025-06-01' AND '2025-06-07' {_FIRST_OF_A_NAME}),
+{_HISTORIES}"""
+
+RANK_MENTORS_FROM_BUCKETS = RANK_ALL_MENTORS
+
+FIND_PLACE_BY_TRIGRAMS = f"""
+SELECT member_id, member_name, bio_or_comment FROM ({UPSERT_MEMBERS})
+WHERE bio_or_comment ILIKE '%port%chapter%' OR member_name ILIKE '%port%chapter%'"""

@@ -7,6 +7,7 @@ from guildbook import vocabulary
 from guildbook.functions import filters
 from guildbook.functions.dates import days_since, whole_days_since
 from guildbook.operators import profiles, search
+from guildbook.operators.places import members_in_place
 from guildbook.plans.setting import NOW
 from guildbook.sources.store import Store
 
@@ -28,8 +29,8 @@ def persona_confidence_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members whose bio or name matches the wildcard place ``port%chapter``."""
-    in_place = filters.mentions_place(filters.place_pattern(F.lit("port%chapter")))
-    return Store.open(spark, data_dir).members.where(in_place).select("member_id", "member_name", "bio_or_comment")
+    in_place = members_in_place(Store.open(spark, data_dir), "port%chapter")
+    return in_place.select("member_id", "member_name", "bio_or_comment")
 
 
 def recency_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def left_join_member_skills(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_matching_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links, of all versions, to Python or SQL."""
     store = Store.open(spark, data_dir)
-    links = profiles.named_links(store.links, search.requested_dictionary(store, ["Python", "SQL"]))
+    links = search.links_to(store, ["Python", "SQL"])
     return links.select("member_id", "skill_name", "enrichment_version")
 
 

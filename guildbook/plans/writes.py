@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.jobs import runs, submissions, upkeep
+from guildbook.jobs import change_feed, runs, submissions, upkeep
 from guildbook.operators import profiles, statistics
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.joins import lookup, union_all
@@ -51,6 +51,13 @@ def rerun_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def member_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the uploads with one run per day and compact the store; returns the feed of what each day changed."""
+    path, enricher = working_copy(spark, data_dir).path, replay_enricher(spark, data_dir, "v1.0")
+    loaded = change_feed.load_day_by_day(spark, CSV_UPLOADS.path_in(data_dir), path, enricher, NOW)
+    return change_feed.read_feed(upkeep.compact(loaded)).drop("member_id", "run_id")
+
+
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the runs that stopped midway; returns the members they had not reached, with their results."""
     return runs.resume_stopped_runs(working_copy(spark, data_dir), replay_enricher(spark, data_dir, "v1.0"), NOW)

@@ -177,3 +177,33 @@ UNION ALL SELECT 'skills', count(*), NULL FROM skills
 UNION ALL SELECT 'member_skills', count(*), NULL FROM member_skills
 UNION ALL SELECT 'enrichment_runs', count(*), NULL FROM enrichment_runs
 UNION ALL SELECT 'processing_log', count(*), NULL FROM processing_log"""
+
+MEMBER_CHANGE_FEED = f"""
+WITH {UPLOADED_RECORDS}, {ENRICHED_RECORDS}, {PROFILES},
+days AS (SELECT file_id, DATE '1970-01-01' + floor(epoch(received_at) / 86400)::INT AS load_date FROM csv_uploads),
+stored AS (FROM profiles QUALIFY member_id = min(member_id) OVER (PARTITION BY member_name)),
+states(member_name, load_date, bio, active, persona, confidence) AS (
+    SELECT member_name, NULL, bio_or_comment, last_active_date, persona_type, confidence_score FROM stored
+    UNION ALL
+    SELECT member_name, load_date, arg_max(bio_or_comment, record_id), arg_max_null(last_active_date, record_id),
+           arg_max(persona, record_id), arg_max(confidence_score, record_id)
+    FROM enriched JOIN days USING (file_id) GROUP BY member_name, load_date
+),
+first_mentions AS (
+    SELECT member_name, skill_name, min(load_date) AS load_date
+    FROM record_skills JOIN days USING (file_id)
+    ANTI JOIN (SELECT member_name, unnest(skills) AS skill_name FROM stored) USING (member_name, skill_name)
+    GROUP BY member_name, skill_name
+),
+gains AS (SELECT member_name, load_date, list(skill_name ORDER BY skill_name) AS names FROM first_mentions GROUP BY ALL)
+SELECT load_date, member_name, if(row_number() OVER so_far = 1, 'insert', 'update') AS change,
+       lag(bio) OVER so_far AS old_bio, bio AS new_bio, lag(active) OVER so_far AS old_date, active AS new_date,
+       lag(persona IGNORE NULLS) OVER so_far AS old_persona, coalesce(persona, old_persona) AS new_persona,
+       lag(confidence IGNORE NULLS) OVER so_far AS old_confidence,
+       coalesce(confidence, old_confidence) AS new_confidence, coalesce(names, []) AS added_skills
+FROM states LEFT JOIN gains USING (member_name, load_date)
+WINDOW so_far AS (PARTITION BY member_name ORDER BY load_date NULLS FIRST)
+QUALIFY load_date IS NOT NULL AND (
+    names IS NOT NULL OR old_bio IS DISTINCT FROM bio OR old_date IS DISTINCT FROM active
+    OR old_persona IS DISTINCT FROM new_persona OR old_confidence IS DISTINCT FROM new_confidence
+)"""

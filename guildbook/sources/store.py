@@ -2,47 +2,56 @@
 
 A job writes its output to new folders and then publishes the next list in one rename. Readers
 therefore see all of a job's tables or none of them, and a job that stops leaves the store as it was.
+
+Changing a row writes that row alone. A reader takes the last one written for each key, until the table is compacted.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
-from dataclasses import dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, fields, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from guildbook.operators.joins import fits_broadcast, union_all
 from guildbook.parallelism import side_by_side
-from guildbook.sources import filesystem, tables
+from guildbook.sources import filesystem, layout, tables
 from guildbook.sources.json_files import read_json, write_json
 from guildbook.sources.tables import Table
 
+# The part that holds rows which take the place of earlier ones.
+_CHANGED = "changed"
+
 
 @dataclass(frozen=True)
 class Changes:
     """What one commit does.
 
-    ``append`` adds rows and ``replace`` swaps whole tables. ``revise`` names some parts of a table and
-    swaps only what ``Store.read`` returns for them. ``marks`` are small notes of progress, published
-    with the rows, by which a restarted job knows what it has already done.
+    ``append`` adds rows and ``replace`` swaps whole tables. ``upsert`` puts each row in the place of the one with its
+    key, if there is one; a column ``is_new`` may say that there is not, which spares readers the check. ``revise``
+    names some parts of a table without a key and swaps only what ``Store.read`` returns for them. ``adopt`` swaps a
+    table for folders that the job has written itself. ``marks`` are small notes of progress, published with the rows,
+    by which a restarted job knows what it has already done.
     """
 
     append: dict[Table, DataFrame] = field(default_factory=dict)
     replace: dict[Table, DataFrame] = field(default_factory=dict)
+    upsert: dict[Table, DataFrame] = field(default_factory=dict)
     revise: dict[Table, tuple[Collection[str], DataFrame]] = field(default_factory=dict)
+    adopt: dict[Table, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def __post_init__(self):
+        if any(table.key for table in self.revise) or not all(table.key for table in self.upsert):
+            raise ValueError("A table is changed by rows if it has a key, and by parts only if it has none")
+
     def __or__(self, other: Changes) -> Changes:
-        return Changes(
-            self.append | other.append,
-            self.replace | other.replace,
-            self.revise | other.revise,
-            self.marks | other.marks,
-        )
+        return Changes(*(getattr(self, kind.name) | getattr(other, kind.name) for kind in fields(self)))
 
 
 @dataclass(frozen=True)
@@ -56,8 +65,10 @@ class Store:
     marks: dict[str, Any]
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str, missing_ok: bool = False) -> Store:
-        """The newest version at ``path``. A plain folder of ``NAME.parquet`` tables counts as version 0.
+    def open(
+        cls, spark: SparkSession, path: str, missing_ok: bool = False, imported: Sequence[Table] = tables.STORED_TABLES
+    ) -> Store:
+        """The newest version at ``path``. A plain folder with the ``imported`` tables as ``NAME.parquet`` is version 0.
 
         If there is neither, raises ``FileNotFoundError``, or with ``missing_ok`` gives an empty store.
         """
@@ -66,19 +77,39 @@ class Store:
         if version:
             listing = json.loads(filesystem.read_text(spark, _version_file(path, version)))
             return cls(spark, path, version, listing["folders"], listing["marks"])
-        present = [table for table in tables.STORED_TABLES if filesystem.exists(spark, table.path_in(path))]
+        present = [table for table in imported if filesystem.exists(spark, table.path_in(path))]
         if not present and not missing_ok:
             raise FileNotFoundError(f"No store at {path}")
         return cls(spark, path, 0, {table.name: [table.path_in(".")] for table in present}, {})
 
     def read(self, table: Table, parts: Collection[str] | None = None) -> DataFrame:
         """All rows of a table, or those in some of its parts. Imported rows, not yet in parts, are always included."""
-        return self._load(table, [folder for folder in self.folders.get(table.name, []) if _may_hold(folder, parts)])
+        folders = [folder for folder in self.folders.get(table.name, []) if _may_hold(folder, parts)]
+        changed = [folder for folder in folders if _part_of(folder) == _CHANGED]
+        bucketed = [folder for folder in folders if layout.buckets_of(folder)]
+        plain = [folder for folder in folders if _part_of(folder) != _CHANGED and not layout.buckets_of(folder)]
+
+        layers = [layout.read_buckets(self.spark, table.schema, self.locate(folder)) for folder in bucketed]
+        layers += [self._load(table, plain)] if plain or not layers else []
+        if changed:
+            keys, last_rows = self._changed_rows(table, changed)
+            unchanged = (rows.join(keys, list(table.key), "left_anti").select(*table.columns) for rows in layers)
+            layers = [*unchanged, last_rows]
+        if bucketed and layers[1:] and fits_broadcast(later := union_all(layers[1:])):
+            # A few later rows are dealt into the same buckets, so that the bulk is still joined where it lies. Spark
+            # sees that a union keeps the buckets only if the columns of its first side are named anew.
+            dealt = later.repartition(layout.buckets_of(bucketed[0]), layout.BUCKET_COLUMN)
+            layers = [layers[0].toDF(*table.columns), dealt]
+        return union_all(layers)
 
     def read_except(self, table: Table, known_folders: Collection[str]) -> DataFrame:
-        """The rows of a table that lie outside the given ``folders``, which were taken from an earlier version."""
+        """All rows written to a table outside some folders of an earlier version, even those changed again since."""
         return self._load(table, [folder for folder in self.folders.get(table.name, []) if folder not in known_folders])
 
+    def parts(self, table: Table) -> set[str]:
+        """The parts in which a table has rows."""
+        return {_part_of(folder) for folder in self.folders.get(table.name, [])} - {None, _CHANGED}
+
     @property
     def members(self) -> DataFrame:
         return self.read(tables.MEMBERS)
@@ -95,10 +126,16 @@ class Store:
     def personas(self) -> DataFrame:
         return self.read(tables.MEMBER_PERSONAS)
 
+    @property
+    def live_personas(self) -> DataFrame:
+        """The persona rows whose flag is true or null, read without opening the superseded history."""
+        live = self.read(tables.MEMBER_PERSONAS, self.parts(tables.MEMBER_PERSONAS) - {tables.SUPERSEDED})
+        return live.where("is_current OR is_current IS NULL")
+
     @property
     def flagged_personas(self) -> DataFrame:
-        """The persona rows flagged as current, read without opening the superseded history."""
-        return self.read(tables.MEMBER_PERSONAS, tables.LIVE_PARTS).where("is_current")
+        """The persona rows flagged as current."""
+        return self.live_personas.where("is_current")
 
     @property
     def runs(self) -> DataFrame:
@@ -113,41 +150,63 @@ class Store:
 
         Raises ``FileExistsError``, having changed nothing, if another writer got there first.
         """
-        folders = dict(self.folders)
-        for table in changes.replace:
-            folders[table.name] = []
-        outputs = [*changes.replace.items(), *changes.append.items()]
+        return replace(self.draft(changes), version=self.version + 1)._publish()
+
+    def draft(self, changes: Changes) -> Store:
+        """Write the changes without publishing them. Only the result shows them, until it commits further ones."""
+        folders = self.folders | {table.name: [] for table in changes.replace}
+        folders |= {table.name: adopted for table, adopted in changes.adopt.items()}
+        outputs = [(table, rows, False) for table, rows in (*changes.replace.items(), *changes.append.items())]
+        outputs += [(table, rows, True) for table, rows in changes.upsert.items()]
         for table, (parts, rows) in changes.revise.items():
             folders[table.name] = [folder for folder in folders.get(table.name, []) if not _may_hold(folder, parts)]
-            outputs.append((table, rows))
-        written = side_by_side(self.spark, *(partial(self._write, table, rows) for table, rows in outputs))
-        for (table, _), new_folders in zip(outputs, written):
+            outputs.append((table, rows, False))
+        written = side_by_side(self.spark, *(partial(self._write, *output) for output in outputs))
+        for (table, *_), new_folders in zip(outputs, written):
             folders[table.name] = folders.get(table.name, []) + new_folders
-        return Store(self.spark, self.path, self.version + 1, folders, self.marks | changes.marks)._publish()
+        return replace(self, folders=folders, marks=self.marks | changes.marks)
 
     def copy_to(self, path: str) -> Store:
         """A new store that starts from this version. It shares the files written so far, which never change."""
-        folders = {table: [self._locate(name) for name in names] for table, names in self.folders.items()}
+        folders = {table: [self.locate(name) for name in names] for table, names in self.folders.items()}
         return Store(self.spark, filesystem.qualified(self.spark, path), 1, folders, self.marks)._publish()
 
-    def _locate(self, folder: str) -> str:
+    def new_folder(self, table: Table) -> str:
+        """A name for a folder of the next version that nothing uses yet."""
+        return f"./{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
+
+    def locate(self, folder: str) -> str:
+        """The full path of one of the store's folders."""
         return self.path + folder[1:] if folder.startswith("./") else folder
 
     def _load(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        paths = [filesystem.literal(self._locate(folder)) for folder in folders]
+        paths = [filesystem.literal(self.locate(folder)) for folder in folders]
         if table.format == "json":
             return read_json(self.spark, paths, table.schema)
         return self.spark.read.schema(table.schema).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = f"./{table.name}/{self.version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        path, rows = self._locate(folder), table.conform(rows)
-        if table.part:
-            parted = rows.withColumn("part", F.expr(table.part)).hint("rebalance", "part")
+    def _changed_rows(self, table: Table, folders: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The keys that have been changed, and the last row written for each."""
+        rows = self._load(replace(table, columns=table.columns | {"turn": "int"}), folders)
+        if len(folders) == 1:
+            return rows.select(*table.key), rows.drop("turn")
+        age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("turn")))
+        return rows.select(*table.key), rows.withColumn("age", age).where("age = 1").drop("turn", "age")
+
+    def _write(self, table: Table, rows: DataFrame, is_upsert: bool) -> list[str]:
+        folder, part, extra = self.new_folder(table), table.part, []
+        if is_upsert:
+            extra.append(f"{len(self.folders.get(table.name, []))} AS turn")
+            is_new = "is_new" if "is_new" in rows.columns else "false"
+            part = f"if({is_new}, {part or repr('new')}, '{_CHANGED}')"
+        path = self.locate(folder)
+        if part:
+            parted = table.conform(rows, *extra, f"{part} AS part").hint("rebalance", "part")
             parted.write.parquet(path, partitionBy="part")
             return [f"{folder}/{name}" for name in filesystem.names_in(self.spark, path) if name.startswith("part=")]
+        rows = table.conform(rows)
         if table.format == "json":
             write_json(rows, path)
         else:
@@ -160,9 +219,13 @@ class Store:
         return self
 
 
-def _may_hold(folder: str, parts: Collection[str] | None) -> bool:
+def _part_of(folder: str) -> str | None:
     name = folder.rpartition("/")[2]
-    return parts is None or not name.startswith("part=") or name.removeprefix("part=") in parts
+    return name.removeprefix("part=") if name.startswith("part=") else None
+
+
+def _may_hold(folder: str, parts: Collection[str] | None) -> bool:
+    return parts is None or _part_of(folder) in (None, _CHANGED) or _part_of(folder) in parts
 
 
 def _version_file(path: str, version: int) -> str:

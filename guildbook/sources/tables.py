@@ -9,7 +9,6 @@ from guildbook.sources import filesystem
 # Ranges of ids take turns over this many parts, which bounds the folders of a table however sparse its ids are.
 MOST_PARTS = 1024
 MEMBERS_PER_PART = 1 << 20
-VERSIONS_PER_PART = 1 << 14
 MEMBER_RANGE = f"pmod(member_id DIV {MEMBERS_PER_PART}, {MOST_PARTS})"
 
 
@@ -18,13 +17,14 @@ class Table:
     """A table's name, its columns with their SQL types, and how it is laid out on disk.
 
     ``part`` is a SQL expression by which the store partitions the table, so that a job can read and
-    rewrite some parts without touching the others.
+    rewrite some parts without touching the others. A table with a unique ``key`` is changed row by row instead.
     """
 
     name: str
     columns: dict[str, str]
     format: str = "parquet"
     part: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def schema(self) -> str:
@@ -38,9 +38,9 @@ class Table:
         """Read the table from a plain folder of tables, whose path is taken literally, not as a pattern."""
         return spark.read.schema(self.schema).format(self.format).load(filesystem.literal(self.path_in(folder)))
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Exactly the table's columns of ``rows``, in its order and types."""
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+    def conform(self, rows: DataFrame, *further: str) -> DataFrame:
+        """Exactly the table's columns of ``rows``, in its order and types, and any ``further`` SQL expressions."""
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()), *further)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts in which rows like these lie. They need only the columns that ``part`` uses."""
@@ -131,7 +131,7 @@ MEMBERS = Table(
         "created_at": "timestamp",
         "updated_at": "timestamp",
     },
-    part=MEMBER_RANGE,
+    key=("member_id",),
 )
 SKILLS = Table(
     "skills",
@@ -146,10 +146,10 @@ MEMBER_SKILLS = Table(
         "confidence": "double",
         "created_at": "timestamp",
     },
-    part=f"pmod(enrichment_version DIV {VERSIONS_PER_PART}, {MOST_PARTS})",
+    key=("member_id", "skill_id", "enrichment_version"),
 )
-# The parts of the persona history that can still change: all rows that have not been superseded.
-LIVE_PARTS = frozenset(f"live-{number}" for number in range(MOST_PARTS))
+# The history keeps the rows that a later one has superseded apart from those that can still be current.
+LIVE, SUPERSEDED = "live", "superseded"
 MEMBER_PERSONAS = Table(
     "member_personas",
     {
@@ -162,7 +162,8 @@ MEMBER_PERSONAS = Table(
         "is_current": "boolean",
         "created_at": "timestamp",
     },
-    part=f"if(is_current IS FALSE, 'superseded', 'live-' || {MEMBER_RANGE})",
+    part=f"if(is_current IS FALSE, '{SUPERSEDED}', '{LIVE}')",
+    key=("persona_id",),
 )
 ENRICHMENT_RUNS = Table(
     "enrichment_runs",
@@ -175,6 +176,7 @@ ENRICHMENT_RUNS = Table(
         "status": "string",
         "notes": "string",
     },
+    key=("run_id",),
 )
 PROCESSING_LOG = Table(
     "processing_log",
@@ -187,7 +189,15 @@ PROCESSING_LOG = Table(
         "error_message": "string",
         "logged_at": "timestamp",
     },
+    key=("log_id",),
 )
 
-INPUT_TABLES = (CSV_UPLOADS, RAW_PROFILES, MODEL_REPLIES, PROMPT_CONFIGS, SAVED_SEARCHES)
+# The rows that repairs have set aside from a stored table, whole, numbered in that order and with their reasons.
+_SET_ASIDE = {"reasons": "array<string>", "quarantined_at": "timestamp"}
+QUARANTINES = {
+    table: Table(f"quarantined_{name}", {"quarantine_id": "bigint"} | table.columns | _SET_ASIDE)
+    for name, table in {"personas": MEMBER_PERSONAS, "links": MEMBER_SKILLS, "log": PROCESSING_LOG}.items()
+}
+
+INPUT_TABLES = (CSV_UPLOADS, RAW_PROFILES, MODEL_REPLIES, PROMPT_CONFIGS, SAVED_SEARCHES, *QUARANTINES.values())
 STORED_TABLES = (MEMBERS, SKILLS, MEMBER_SKILLS, MEMBER_PERSONAS, ENRICHMENT_RUNS, PROCESSING_LOG)

@@ -8,10 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook.functions.dates import resolve_now
 from guildbook.jobs.ingest import with_verdict, write_checked_rows
-from guildbook.jobs.updates import BOTH_STAGES, Update, in_record_order, reply_journal, with_member_ids
+from guildbook.jobs.updates import Update, enrich_or_halt, in_record_order, with_member_ids
 from guildbook.operators import cleaning, merges
 from guildbook.operators.enrichment import Enricher
-from guildbook.operators.joins import prefiltered, replace_by_key, union_all
+from guildbook.operators.joins import prefiltered, union_all
 from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
 from guildbook.sources.scratch import stage
@@ -25,7 +25,7 @@ REJECTED_PROFILES = Table("rejected_profiles", tables.RAW_PROFILES.columns | {"e
 LAST_RECORDS = Table(
     "last_records",
     {"member_id": "bigint", "member_name": "string", "last_record_id": "bigint"},
-    part=tables.MEMBER_RANGE,
+    key=("member_id",),
 )
 
 
@@ -71,7 +71,7 @@ def upsert_members(profiles: DataFrame, store_path: str, now: datetime | None =
     def apply_batch(store: Store, batch: DataFrame) -> Changes:
         update = Update(store, resolve_now(now))
         _, changes = _merge_members(update, cleaning.clean_profiles(batch, update.now))
-        return changes | _quarantine(batch) | update.noted_ids()
+        return changes | _quarantine(batch)
 
     return into_store(profiles, store_path, "members", apply_batch)
 
@@ -98,18 +98,17 @@ def enrich_profiles(
 
 
 def _run(update: Update, records: DataFrame, enricher: Enricher) -> Changes:
-    run_id = update.next_run_id
-    journal = reply_journal(update.store, f"run-{run_id}")
+    run_id, named_bios = update.next_run_id, records.select("record_id", "member_name", "bio_or_comment")
     enriched, (member_ids, member_changes) = side_by_side(
         records.sparkSession,
-        lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment"), journal),
+        lambda: enrich_or_halt(update.store, enricher, named_bios, run_id),
         lambda: _merge_members(update, records),
     )
     enriched = in_record_order(with_member_ids(enriched, records, member_ids), run_id)
     tallies = enriched.groupBy(F.col("enrichment_version").alias("run_id")).agg(*merges.outcome_tallies())
     opened = merges.opened_runs(tallies.select("run_id"), enricher.model.name, enricher.prompt.version, update.now)
     ledger = Changes(append={tables.ENRICHMENT_RUNS: merges.close_runs(opened, tallies)})
-    return member_changes | update.enrichments(enriched, run_id, BOTH_STAGES, persona_id=F.col("record_id")) | ledger
+    return member_changes | update.enrichments(enriched, run_id, F.col("record_id")) | update.log(enriched) | ledger
 
 
 def _quarantine(profiles: DataFrame) -> Changes:
@@ -125,7 +124,7 @@ def _merge_members(update: Update, records: DataFrame) -> tuple[DataFrame, Chang
     touched, changes = update.members(newer)
     passed_over = compared.where("record_id <= last_record_id").select("member_name", "member_id")
 
-    parts, _ = changes.revise[tables.MEMBERS]
-    last_records = touched.join(newer.selectExpr("member_name", "record_id AS last_record_id"), "member_name")
-    now_seen = replace_by_key(update.store.read(LAST_RECORDS, parts), last_records, ["member_id"])
-    return touched.unionByName(passed_over), changes | Changes(revise={LAST_RECORDS: (parts, now_seen)})
+    last_records = touched.join(compared.drop("member_id"), "member_name").selectExpr(
+        "member_id", "member_name", "last_record_id IS NULL AS is_new", "record_id AS last_record_id"
+    )
+    return touched.unionByName(passed_over), changes | Changes(upsert={LAST_RECORDS: last_records})

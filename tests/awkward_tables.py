@@ -69,12 +69,12 @@ UNREAD_DATES = ["nan", "03/04/2025", " 12/25/24", "2023-02-29", " ", "dEc  5, 20
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
-    """Write all eleven tables; the same seed gives the same rows."""
+    """Write all the tables; the same seed gives the same rows."""
     draw = random.Random(seed)
     tables = _stored_tables(draw) | _input_tables(draw)
     for rows in tables.values():
         draw.shuffle(rows)
-    return write_tables(folder, **tables)
+    return write_tables(folder, **tables, **_quarantines(draw, tables))
 
 
 def _instant(draw: random.Random):
@@ -152,6 +152,17 @@ def _stored_tables(draw: random.Random) -> dict[str, list]:
     }
 
 
+def _quarantines(draw: random.Random, tables: dict[str, list]) -> dict[str, list]:
+    """Stored rows as if they had been set aside: some under their own key, and some under others, which recur."""
+
+    def set_aside(rows: list[tuple]) -> list[tuple]:
+        shifted = [(key + draw.choice([0, 1, 5, 5001]), *rest) for key, *rest in draw.choices(rows[:60], k=120)]
+        return [(number, *row, draw.choice([None, ["outdated"]]), _instant(draw)) for number, row in enumerate(shifted)]
+
+    stored = {"personas": "member_personas", "links": "member_skills", "log": "processing_log"}
+    return {f"quarantined_{name}": set_aside(tables[table]) for name, table in stored.items()}
+
+
 def _input_tables(draw: random.Random) -> dict[str, list]:
     def cells() -> tuple:
         bio = draw.choice([BIOS[0]] * 3 + [_bio(draw), _bio(draw), _bio(draw), f"\u2003{_bio(draw)}\n", "NULL", None])

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from guildbook import build_session
+from guildbook.jobs import upkeep
+from guildbook.sources.store import Store
 from tests.awkward_tables import write_awkward_tables
 from tests.support import LARGE_CLUSTER, settings, write_tables
 
@@ -18,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -34,6 +37,13 @@ def large_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
 
 
+@pytest.fixture(scope="session")
+def compacted(spark, large_dir, tmp_path_factory) -> Store:
+    """The large tables, compacted into many small row groups. A test that writes works on a copy of it."""
+    copy = Store.open(spark, large_dir).copy_to(str(tmp_path_factory.mktemp("compacted") / "it's [a] store"))
+    return upkeep.compact(copy, buckets=4, group_rows=200)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from guildbook.operators.profiles import DICTIONARY_SETTING
 from guildbook.sources import tables
 from guildbook.sources.store import Store
 from guildbook.sources.tables import Table
@@ -23,6 +24,7 @@ ALL_TABLES = (*tables.INPUT_TABLES, *tables.STORED_TABLES)
 
 LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    DICTIONARY_SETTING: "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
 }
@@ -41,14 +43,16 @@ _ARROW_TYPES = {
 
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]):
-    before = {key: spark.conf.get(key) for key in changed}
+    before = {key: spark.conf.get(key, None) for key in changed}
     for key, value in changed.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 @contextmanager
@@ -76,20 +80,47 @@ def lose_executors(spark: SparkSession) -> None:
         cached.unpersist(True)
 
 
-def executed_plans(spark, query, data_dir: str) -> str:
-    """The plans of all the actions that a query takes, including its intermediate writes."""
-    history = spark._jsparkSession.sharedState().statusStore()
+def _executions(spark: SparkSession, query: Callable[[], DataFrame]) -> list:
+    """Spark's records of all the actions that a query takes, including its intermediate writes."""
 
-    def executions() -> list:
+    def recorded() -> list:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        recent = history.executionsList().takeRight(100)
+        recent = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(100)
         return [recent.apply(index) for index in range(recent.size())]
 
-    before = max((execution.executionId() for execution in executions()), default=-1)
-    query(spark, data_dir).write.format("noop").mode("overwrite").save()
-    return "\n".join(
-        execution.physicalPlanDescription() for execution in executions() if execution.executionId() > before
-    )
+    before = max((execution.executionId() for execution in recorded()), default=-1)
+    query().write.format("noop").mode("overwrite").save()
+    return [execution for execution in recorded() if execution.executionId() > before]
+
+
+def executed_plans(spark, query, data_dir: str) -> str:
+    """The plans of all the actions that a query takes."""
+    return "\n".join(run.physicalPlanDescription() for run in _executions(spark, lambda: query(spark, data_dir)))
+
+
+def rows_read(spark: SparkSession, query: Callable[[], DataFrame], table: Table) -> int:
+    """The rows that all scans of a stored table have delivered for a query, before any filter or join."""
+    history, total = spark._jsparkSession.sharedState().statusStore(), 0
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        executions = _executions(spark, query)
+    for number in (execution.executionId() for execution in executions):
+        scans = [node for node in as_java(history.planGraph(number).allNodes()) if node.name().startswith("Scan")]
+        metrics = [metric for node in scans if f"/{table.name}/" in node.desc() for metric in as_java(node.metrics())]
+        counters = {metric.accumulatorId() for metric in metrics if metric.name() == "number of output rows"}
+        values = as_java(history.executionMetrics(number).toList()) if counters else []
+        total += sum(int(pair._2().replace(",", "")) for pair in values if pair._1() in counters)
+    return total
+
+
+def rows_written(before: Store, after: Store) -> dict[str, int]:
+    """For each table, the rows in the files that a later version of a store has and an earlier one has not."""
+    counts = {}
+    for name, folders in after.folders.items():
+        added = {*map(after.locate, folders)} - {*map(before.locate, before.folders.get(name, []))}
+        files = (file for folder in added for file in Path(folder.removeprefix("file:")).glob("*.parquet"))
+        counts[name] = sum(pq.read_metadata(file).num_rows for file in files)
+    return {name: count for name, count in counts.items() if count}
 
 
 def at(text: str) -> datetime:

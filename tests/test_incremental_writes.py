@@ -1,4 +1,4 @@
-"""A small batch rewrites only its own parts of the store. Members, calls and log rows are made up."""
+"""A small batch writes only its own rows, or its own parts of a live view. Members, calls and log rows are made up."""
 
 from datetime import timedelta
 from functools import partial
@@ -6,19 +6,20 @@ from functools import partial
 import pyarrow.parquet as pq
 import pytest
 
-from guildbook.jobs import runs, upkeep
+from guildbook.jobs import runs, submissions, upkeep
 from guildbook.models import KeywordModel
+from guildbook.operators.cleaning import clean_profiles
 from guildbook.operators.enrichment import Enricher
 from guildbook.plans.setting import NOW, working_copy
 from guildbook.sources import tables
 from guildbook.sources.store import Store
 from guildbook.streaming import intake, monitors
 from guildbook.streaming.sink import catch_up, read_stream
-from tests.support import at, to_arrow, tuples_of, write_tables
+from tests.support import at, frame, rows_read, rows_written, settings, to_arrow, tuples_of, write_tables
 
 THEN = at("2025-01-01")
 IDS = {name: place * tables.MEMBERS_PER_PART + 1 for place, name in enumerate(["Ann", "Bo", "Cy", "Di"])}
-VERSIONS = [place * tables.VERSIONS_PER_PART + 1 for place in range(3)]
+VERSIONS = [1, 20, 300]
 
 
 def changed_parts(before: Store, after: Store, table: tables.Table) -> set[str]:
@@ -29,7 +30,7 @@ def changed_parts(before: Store, after: Store, table: tables.Table) -> set[str]:
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
-    """Four members and three runs, each in a part of its own. The second run stopped before it reached Bo."""
+    """Four members, far apart in their ids, and three runs. The second run stopped before it reached Bo."""
     statuses = ["completed", "in_progress", "completed"]
     data_dir = write_tables(
         tmp_path / "given",
@@ -60,19 +61,57 @@ def feed(spark, tmp_path):
     return deliver
 
 
-def test_a_load_rewrites_only_the_parts_of_its_members(spark, store, tmp_path):
-    (tmp_path / "few.csv").write_text("member_name,bio_or_comment\nbo,Happy to teach SQL\nEd,Hello\n")
-    after = runs.enrich_uploads(spark, str(tmp_path / "few.csv"), store.path, Enricher(KeywordModel()), NOW).store
-    assert changed_parts(store, after, tables.MEMBERS) == {"1", "3"}
-    assert changed_parts(store, after, tables.MEMBER_PERSONAS) == {"live-1", "live-3", "superseded"}
-    assert set(store.links.inputFiles()) < set(after.links.inputFiles())
-    assert (after.members.count(), after.flagged_personas.count(), after.personas.count()) == (5, 5, 6)
+@pytest.fixture
+def scattered_names(compacted) -> list[str]:
+    """Twenty of the many thousand members, from all over the store, who have one current persona each."""
+    regular = compacted.live_personas.groupBy("member_id").count().where("count = 1")
+    names = [name for _, name in tuples_of(compacted.members.join(regular, "member_id"), "member_id", "member_name")]
+    assert len(names) > 20_000
+    return names[:: len(names) // 20][:20]
+
+
+def test_a_load_of_twenty_members_writes_about_twenty_rows_per_table(spark, compacted, scattered_names, tmp_path):
+    before = compacted.copy_to(str(tmp_path / "store"))
+    lines = [f'"{name}",Happy to teach SQL' for name in [*scattered_names, "A Newcomer"]]
+    (tmp_path / "few.csv").write_text("\n".join(["member_name,bio_or_comment", *lines]), "utf-8")
+    for _ in range(2):
+        after = runs.enrich_uploads(spark, str(tmp_path / "few.csv"), before.path, Enricher(KeywordModel()), NOW).store
+        superseded = 20 if before.version == 1 else 21
+        assert rows_written(before, after) == {
+            "members": 21,
+            "member_skills": 21,
+            "member_personas": 21 + superseded,
+            "enrichment_runs": 2,
+            "processing_log": 2 * 21,
+        }
+        before = after
+
+    changed = after.members.exceptAll(compacted.members).join(after.flagged_personas, "member_id")
+    assert tuples_of(changed, "member_name", "bio_or_comment", "persona_type") == sorted(
+        (name, "Happy to teach SQL", "Mentor Material") for name in [*scattered_names, "A Newcomer"]
+    )
+    folded = upkeep.compact(after, [tables.MEMBERS, tables.MEMBER_PERSONAS])
+    for table, added in ((tables.MEMBERS, 1), (tables.MEMBER_PERSONAS, 42)):
+        assert after.read(table).count() == folded.read(table).count() == compacted.read(table).count() + added
+        assert after.read(table).exceptAll(folded.read(table)).isEmpty()
+        assert not any("changed" in folder for folder in folded.folders[table.name])
+
+
+def test_a_small_load_finds_its_members_without_reading_the_others(spark, compacted, scattered_names, tmp_path):
+    def load(store: Store, names: list[str]) -> Store:
+        profiles = [(key, 1, name, "new", None, None) for key, name in enumerate(names)]
+        return submissions.load_members(store, clean_profiles(frame(spark, tables.RAW_PROFILES, profiles), NOW), NOW)
+
+    loaded = load(compacted.copy_to(str(tmp_path / "store")), scattered_names[:3])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50000"}):
+        read = rows_read(spark, lambda: load(loaded, scattered_names[3:6]).runs, tables.MEMBERS)
+    assert 3 <= read < compacted.members.count() / 10
 
 
-def test_resuming_rewrites_only_the_links_of_its_own_versions(spark, store):
+def test_resuming_writes_only_the_links_that_it_finds(spark, store):
     runs.resume_stopped_runs(store, Enricher(KeywordModel()), NOW)
     after = Store.open(spark, store.path)
-    assert changed_parts(store, after, tables.MEMBER_SKILLS) == {"1"}
+    assert rows_written(store, after)["member_skills"] == 2
     assert tuples_of(after.links.exceptAll(store.links)) == [
         (IDS["Bo"], skill, VERSIONS[1], 0.4, NOW) for skill in (1, 2)
     ]
@@ -83,7 +122,7 @@ def test_the_member_stream(store, feed):
     deliver = partial(feed, intake.upsert_members, tables.RAW_PROFILES, store_path=store.path)
     before = deliver([(10 + place, 1, name, "first", None, None) for place, name in enumerate(IDS)])
     after = deliver([(20, 1, "Cy", "second", None, None), (1, 1, "Ann", "very late", None, None)])
-    assert changed_parts(before, after, tables.MEMBERS) == changed_parts(before, after, intake.LAST_RECORDS) == {"2"}
+    assert rows_written(before, after) == {"members": 1, "last_records": 1}
     assert tuples_of(after.members.where("bio_or_comment != 'first'"), "member_name") == [("Cy",)]
 
 

@@ -41,6 +41,14 @@ def test_small_batches_prefilter_large_tables(spark, sample_dir, name):
     assert_same_rows(written, run_sql(getattr(writes_sql, name.upper()), sample_dir))
 
 
+def test_a_run_takes_its_counts_while_it_writes(spark, awkward_dir):
+    plans = executed_plans(spark, writes.rerun_uploads, awkward_dir)
+    counted = re.findall(r"\) CollectMetrics\n.*\nArguments: (.*)", plans)
+    assert any("AS accepted" in counts for counts in counted) and any("AS enriched" in counts for counts in counted)
+    aggregates = re.findall(r"Aggregate.*\n.*\nKeys.*\nFunctions.*", plans)
+    assert aggregates and not any(re.search("verdict|unstorable", aggregate) for aggregate in aggregates)
+
+
 def test_filters_reach_the_scans(spark, awkward_dir):
     pushed = re.findall("PushedFilters: (.*)", executed_plans(spark, search.find_mentors_by_location, awkward_dir))
     assert any("GreaterThanOrEqual(last_active_date,2025-01-02)" in filters for filters in pushed)

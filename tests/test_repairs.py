@@ -81,8 +81,8 @@ def test_a_repair_sets_orphans_aside_once_even_after_a_stop(store):
     ]
     assert tuples_of(audits.integrity_violations(after), "check_name") == [("log_name_mismatch",)]
     final = Store.open(store.spark, store.path)
-    for table, quarantine in repairs.QUARANTINES.items():
-        assert tuples_of(final.read(quarantine).drop("reasons")) == tuples_of(store.read(table).where("member_id = 9"))
+    for table, quarantine in tables.QUARANTINES.items():
+        assert tuples_of(final.read(quarantine), *table.columns) == tuples_of(store.read(table).where("member_id = 9"))
 
 
 def test_the_first_duplicate_survives_with_the_latest_profile(store):

@@ -1,6 +1,8 @@
 """The store's versions, and the scratch folder."""
 
+import random
 import sys
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from zipfile import ZipFile
@@ -72,13 +74,35 @@ def test_a_copy_changes_on_its_own(spark, store, tmp_path):
 def test_superseded_personas_are_neither_read_nor_rewritten(spark, store):
     def personas(*flags: tuple[int, bool | None]):
         rows = [(key, 1, "Passive", 0.5, None, 1, flag, at("2025-01-01")) for key, flag in flags]
-        return Changes(revise={tables.MEMBER_PERSONAS: (tables.LIVE_PARTS, frame(spark, tables.MEMBER_PERSONAS, rows))})
+        return {tables.MEMBER_PERSONAS: frame(spark, tables.MEMBER_PERSONAS, rows)}
 
-    first = store.commit(personas((1, False), (2, True), (3, None)))
-    assert tuples_of(first.read(tables.MEMBER_PERSONAS, tables.LIVE_PARTS), "persona_id") == [(2,), (3,)]
-    second = first.commit(personas((2, False), (3, False), (4, True)))
+    first = store.commit(Changes(append=personas((1, False), (2, True), (3, None))))
+    assert tuples_of(first.live_personas, "persona_id") == [(2,), (3,)]
+    second = first.commit(Changes(upsert=personas((2, False), (3, False), (4, True))))
     assert tuples_of(second.personas, "persona_id", "is_current") == [(1, False), (2, False), (3, False), (4, True)]
-    assert all("part=live" in file for file in second.flagged_personas.inputFiles())
+    assert not any(f"part={tables.SUPERSEDED}" in file for file in second.flagged_personas.inputFiles())
+    assert tuples_of(second.commit(Changes(upsert=personas((1, True)))).flagged_personas, "persona_id") == [(1,), (4,)]
+
+
+def test_the_last_row_written_for_a_key_counts_through_copies_and_replacements(spark, store, tmp_path):
+    table, draw, expected = tables.Table("pairs", {"id": "int", "value": "int"}, key=("id",)), random.Random(0), {}
+    for step in range(9):
+        keys = draw.sample(range(30), 8)
+        rows = [(key, draw.choice([step, None]), key not in expected and key % 2 == 0) for key in keys]
+        store = store.commit(Changes(upsert={table: frame(spark, "id int, value int, is_new boolean", rows)}))
+        expected |= {key: value for key, value, _ in rows}
+        assert tuples_of(store.read(table)) == sorted(expected.items())
+        assert store.read(table).where("value = 0").count() == list(expected.values()).count(0)
+        store = store.copy_to(str(tmp_path / "copy")) if step == 3 else store
+        store = store.commit(Changes(replace={table: store.read(table)})) if step == 6 else store
+    with pytest.raises(ValueError, match="key"):
+        Changes(upsert={NUMBERS: spark.range(1)})
+
+
+def test_a_draft_is_seen_by_no_one_else_until_it_commits(spark, store):
+    draft = store.draft(Changes(append={NUMBERS: spark.range(3)}))
+    assert draft.read(NUMBERS).count() == 5 and Store.open(spark, store.path) == store
+    assert draft.commit(Changes()) == Store.open(spark, store.path) == replace(draft, version=store.version + 1)
 
 
 def test_scratch_tables_go_to_the_configured_folder(spark):

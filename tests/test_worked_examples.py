@@ -1,5 +1,6 @@
 """Reports on a store that is small enough to work them out by hand. Its members are made up."""
 
+import json
 from datetime import date
 
 import pytest
@@ -81,6 +82,19 @@ def test_frequent_skill_sets(spark, data_dir):
     assert found == {"ab": [2, 6, 6 / 7], "ac": [2, 5, 5 / 7], "bc": [2, 5, 5 / 7], "abc": [3, 5, 5 / 7]}
 
 
+def test_model_agreement(spark, tmp_path):
+    """Of ten bios the models agree on seven. One says mentor five times and the other six, so chance gives five."""
+    said = {"a": [MENTOR] * 5 + [PASSIVE] * 5, "b": [MENTOR] * 4 + [PASSIVE] * 4 + [MENTOR] * 2}
+    rest = {"a": {"skills": ["x", "y"], "confidence_score": 75}, "b": {"skills": [" X"], "confidence_score": 50}}
+    answers = [(str(bio), model, persona) for model, personas in said.items() for bio, persona in enumerate(personas)]
+    replies = [
+        (key, bio, 1, model, 200, json.dumps({"persona": persona} | rest[model]), 1, MARCH)
+        for key, (bio, model, persona) in enumerate(answers)
+    ]
+    agreement = enrichment.model_agreement(spark, write_tables(tmp_path, model_replies=replies))
+    assert tuples_of(agreement) == [("a", "b", 10, 7, (7 - 5) / (10 - 5), 0.5, 0.25)]
+
+
 def test_enrich_profiles(spark, data_dir):
     enriched = enrichment.enrich_profiles(spark, data_dir).drop("reasoning", "raw_response")
     assert tuples_of(enriched) == [(1, "Ann", ["sql"], MENTOR, 0.6)]
