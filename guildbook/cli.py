@@ -95,9 +95,11 @@ def _preflight(spark: SparkSession, args: Namespace) -> DataFrame:
     return _check(spark, args).where("status != 'ok'")
 
 
-def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Clean CSV files into a folder of records, rejects and unreadable files."""
-    ingest.ingest_csv(spark, args.input, args.folder, args.now, encoding=args.encoding)
+def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean CSV files into a folder of records and rejects, and list the files that could not be read."""
+    if args.show:
+        return ingest.ingest_and_show(spark, args.input, args.folder, args.now, args.encoding)
+    return ingest.ingest_csv(spark, args.input, args.folder, args.now, encoding=args.encoding).unreadable
 
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -232,7 +234,9 @@ def _backfill_dates(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold in the changed rows, and rewrite each table sorted and, where it helps joins, in buckets."""
-    return statistics.table_sizes(upkeep.compact(Store.open(spark, args.store), buckets=args.buckets))
+    store = Store.open(spark, args.store)
+    of_streams = [intake.LAST_RECORDS] if intake.LAST_RECORDS.name in store.folders else []
+    return statistics.table_sizes(upkeep.compact(store, [*tables.STORED_TABLES, *of_streams], args.buckets))
 
 
 def _index_places(spark: SparkSession, args: Namespace) -> None:
@@ -308,7 +312,8 @@ def _parser() -> ArgumentParser:
 
     with_encoding(command(_check, "input"))
     with_model(with_encoding(command(_preflight, "input")))
-    with_encoding(command(_ingest, "input", "folder"))
+    cleaning = with_encoding(command(_ingest, "input", "folder"))
+    cleaning.add_argument("--show", action="store_true", help="list every file, with its text as it was decoded")
     load = with_model(with_encoding(command(_run, "input", "store")))
     load.add_argument("--load-key", help="skip the load if a run used this key")
     with_model(command(_run_daily, "input", "store"))

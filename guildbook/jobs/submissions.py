@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from guildbook.functions.dates import resolve_now
 from guildbook.functions.text import normalize_skill
-from guildbook.jobs.updates import Update, in_record_order, with_member_ids
+from guildbook.jobs.updates import RunHalted, Update, in_record_order, with_member_ids
 from guildbook.operators import merges
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.ordering import with_position
+from guildbook.operators.outages import enrich_until_outage
 from guildbook.parallelism import side_by_side
 from guildbook.sources import tables
-from guildbook.sources.scratch import stage
+from guildbook.sources.scratch import scratch_path, stage
 from guildbook.sources.store import Changes, Store
 
 UPLOAD_RUNS = tables.Table("upload_runs", {"run_id": "bigint", "upload_id": "bigint"})
@@ -103,10 +104,13 @@ def opening_of_runs(update: Update, records: DataFrame, enricher: Enricher) -> t
 def _enrich_members(update: Update, records: DataFrame, enricher: Enricher) -> tuple[DataFrame, Changes]:
     """The enriched records under the next version, and the upsert that gives them their member ids."""
     enricher.model.check()
-    records = stage(records)
-    enriched, (member_ids, changes) = side_by_side(
+    records = stage(records.withColumn("run_id", F.lit(update.next_run_id)))
+    named_bios = records.select("run_id", "record_id", "member_name", "bio_or_comment")
+    (enriched, halts), (member_ids, changes) = side_by_side(
         records.sparkSession,
-        lambda: enricher.enrich(records.select("record_id", "member_name", "bio_or_comment")),
+        lambda: enrich_until_outage(enricher, named_bios, scratch_path(records.sparkSession, "replies")),
         lambda: update.members(merges.latest_per_name(records)),
     )
+    if not halts.isEmpty():
+        raise RunHalted("The model kept failing, so nothing has been stored; start the job again when it is back")
     return in_record_order(with_member_ids(enriched, records, member_ids), update.next_run_id), changes

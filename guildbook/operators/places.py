@@ -34,7 +34,8 @@ def place_candidates(store: Store, place: str) -> DataFrame | None:
         return None
     holders = store.read(PLACE_TRIGRAMS).where(F.col("trigram").isin(sorted(wanted))).groupBy("member_id").count()
     unindexed = store.read_except(MEMBERS, set(store.marks[INDEXED_FOLDERS])).select("member_id")
-    return stage(holders.where(F.col("count") == len(wanted)).select("member_id").union(unindexed).distinct())
+    candidates = holders.where(F.col("count") == len(wanted)).select("member_id").union(unindexed).distinct()
+    return stage(candidates.withColumn("is_candidate", F.lit(True)))
 
 
 def members_in_place(store: Store, place: str) -> DataFrame:
@@ -45,8 +46,8 @@ def members_in_place(store: Store, place: str) -> DataFrame:
         return members.where(in_place)
     nearby = prefiltered(pushed_down(members, candidates, "member_id"), candidates, "member_id")
     # As a condition on both sides, the test runs behind the join; Spark would move a plain filter ahead of it.
-    is_candidate = F.col("member_id") == F.col("candidate")
-    return nearby.join(candidates.toDF("candidate"), is_candidate & in_place.eqNullSafe(is_candidate), "left_semi")
+    is_confirmed = (F.col("member_id") == F.col("candidate")) & in_place.eqNullSafe(F.col("is_candidate"))
+    return nearby.join(candidates.withColumnRenamed("member_id", "candidate"), is_confirmed, "left_semi")
 
 
 def _trigrams(text: Column) -> Column:

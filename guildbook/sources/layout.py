@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,8 +56,9 @@ def buckets_of(folder: str) -> int | None:
     return int(named[1]) if named else None
 
 
+@lru_cache(maxsize=16)
 def read_buckets(spark: SparkSession, schema: str, path: str) -> DataFrame:
-    """The rows of such a folder, which Spark knows to be partitioned by ``BUCKET_COLUMN``."""
+    """The rows of such a folder, known to Spark as partitioned by ``BUCKET_COLUMN``. The folder must never change."""
     location = path.replace("\\", "\\\\").replace("'", "\\'")
     with _passing_table(spark) as name:
         spark.sql(

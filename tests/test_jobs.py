@@ -292,7 +292,12 @@ def test_command_line(spark, awkward_dir, tmp_path, capsys):
     assert printed("low-confidence", store, "--output", str(tmp_path / "queue")) == []
     assert [member["member_name"] for member in read_json_lines(tmp_path / "queue")] == ["Bob"]
     assert printed("stats", store)[0]["top_skills"] == [{"name": "python", "count": 1}]
+    assert printed("index-places", store) == [] != printed("compact", store, "--buckets", "2")
+    assert [row["model_name"] for row in printed("look-up", store, "--names", " ANN")] == ["keyword"]
+    assert printed("ingest", str(file), str(tmp_path / "load"), "--show")[0]["member_names"] == ["Ann", "Bob"]
     assert printed("query", "total_members", store) == [{"total_members": 2}]
     assert printed("follow", f"{awkward_dir}/raw_profiles.parquet", store, "--job", "members") == []
     assert "Guest Account" in {member["member_name"] for member in printed("export", store)}
+    submitted = f"{awkward_dir}/raw_profiles.parquet"
+    assert printed("run-uploads", submitted, store, "--keyword", "--halt-at", "5", "10") == []
     assert main(["stats", str(tmp_path / "absent")]) == 1

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field, replace
 import pytest
 from pyspark.sql import DataFrame
 
-from guildbook.jobs import runs, upload_runs
+from guildbook.jobs import runs, submissions, upload_runs
 from guildbook.jobs.updates import RunHalted, highest_ids
 from guildbook.models import CallPolicy, CircuitBreaker
 from guildbook.operators import audits
@@ -103,6 +103,8 @@ def test_upload_runs_end_as_if_there_had_been_no_outage(spark, tmp_path):
     rows = [(key, upload, name, bio, None, None) for key, (upload, name, bio) in enumerate(submitted)]
     records = clean_profiles(frame(spark, tables.RAW_PROFILES, rows), NOW)
     empty, recovered = Store.open(spark, str(tmp_path / "store"), missing_ok=True), enricher_of()
+    with pytest.raises(RunHalted):
+        submissions.append_history(empty, records, enricher_of("down"), NOW)
     opened = upload_runs.open_runs(empty, records, recovered, NOW)
     undisturbed = upload_runs.finish_runs(opened.copy_to(str(tmp_path / "undisturbed")), enricher_of(breaker=None), NOW)
 
