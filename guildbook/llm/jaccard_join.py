@@ -289,16 +289,21 @@ def _links_across_subtrees(members: DataFrame, texts: DataFrame, similarity: Sim
 def _split_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Split the trees in which many components would all have to meet, for as long as that halves the meetings.
 
-    Adds ``unshared``: so many of a set's shingles are missing from every set that it must meet in that tree.
+    A split that makes more meetings, as it can where no shingle is rare, is undone. Adds ``unshared``: so many of a
+    set's shingles are missing from every set that it must meet in that tree.
     """
-    members, settled, earlier_cost = members.withColumn("unshared", F.lit(0)), [], math.inf
+    members = unsplit = members.withColumn("unshared", F.lit(0))
+    settled, earlier_cost = [], math.inf
     while True:
         loads = members.groupBy("tree", "component").agg(F.sum(similarity.load).alias("load"))
         trees = loads.groupBy("tree").agg(F.sum("load").alias("load"), F.expr("sum(load) - max(load) AS strays"))
         crowds = trees.where(F.col("strays") > _SUBTREES_WORTH_COUNTING * similarity.subtree_shingles)
         cost = crowds.agg(F.expr("sum(double(load) * strays)")).first()[0] or 0
+        if cost > earlier_cost:
+            return unsplit
+        unsplit = union_all([*settled, members])
         if not 0 < cost <= earlier_cost / 2:
-            return union_all([*settled, members])
+            return unsplit
         crowds = stage(crowds.select("tree"))
         settled.append(lookup(members, crowds, "tree", "left_anti", spread_by="node"))
         crowded = lookup(members, crowds, "tree", "left_semi", spread_by="node")
