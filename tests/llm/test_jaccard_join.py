@@ -137,6 +137,16 @@ def test_texts_from_one_template_do_not_all_meet(spark, traversed, similarity, b
     assert sum(traversed) < 12 * len(rows) < len(rows) ** 2 / similarity.subtree_sets / 7
 
 
+def test_a_split_that_makes_more_meetings_is_undone(spark, monkeypatch):
+    def into_two_full_trees(members, *_):
+        return members.union(members.withColumn("tree", members["tree"] + 1))
+
+    monkeypatch.setattr(jaccard_join, "_plant_by_rarity", into_two_full_trees)
+    crowd = spark.range(50).selectExpr("7L AS tree", "id AS node", "9L AS n_shingles", "id AS component")
+    split = jaccard_join._split_crowds(crowd, None, Similarity(subtree_sets=4))
+    assert tuples_of(split) == [(*member, 0) for member in tuples_of(crowd)]
+
+
 def test_a_passage_that_all_documents_share_does_not_make_them_all_meet(spark, traversed):
     rows = [(key, f"{prose(0, 150)} {prose(key, 45)}") for key in range(1, 1500)]
     rows += [(-key, f"{text} Fin.") for key, text in rows[:40]]
