@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from guildbook import vocabulary
 from guildbook.functions.encodings import ENCODINGS
-from guildbook.jobs import change_feed, exports, ingest, recovery, repairs, runs, upkeep, upload_runs
+from guildbook.jobs import change_feed, erasure, exports, ingest, recovery, repairs, replica, runs, upkeep, upload_runs
 from guildbook.models import DEFAULT_PROMPT, CallPolicy, KeywordModel, ModelUnavailable, ReplayModel, hosted_model
 from guildbook.models.base import LIVE_WAVE_SIZE, CircuitBreaker
 from guildbook.models.prompt import prompt_from_file
@@ -118,6 +118,13 @@ def _changes(spark: SparkSession, args: Namespace) -> DataFrame:
     return change_feed.read_feed(Store.open(spark, args.store), args.since).orderBy("run_id", "member_id")
 
 
+def _replicate(spark: SparkSession, args: Namespace) -> None:
+    """Bring a downstream copy of the profiles up to date from the feed."""
+    copy = replica.follow_feed(Store.open(spark, args.store), args.copy)
+    if args.compact:
+        upkeep.compact(copy, [replica.PROFILE_COPIES])
+
+
 def _run_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     """Enrich a Parquet table of submitted profiles with one run per upload, and list the runs that are left open."""
     filesystem.require(spark, args.input)
@@ -197,6 +204,11 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     return upkeep.purge_inactive(Store.open(spark, args.store), args.before)
 
 
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Remove named people from every table, the quarantines, the feed and the place index, and count what went."""
+    return erasure.erase_members(Store.open(spark, args.store), args.names, args.now)
+
+
 def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
     """Set aside rows with dangling ids, and correct wrong current flags."""
     return repairs.repair_store(Store.open(spark, args.store), args.now)
@@ -318,6 +330,7 @@ def _parser() -> ArgumentParser:
     load.add_argument("--load-key", help="skip the load if a run used this key")
     with_model(command(_run_daily, "input", "store"))
     command(_changes, "store").add_argument("--since", type=date.fromisoformat, default=date.min, help="first day")
+    command(_replicate, "store", "copy").add_argument("--compact", action="store_true", help="then fold the changes in")
     with_model(command(_run_uploads, "input", "store"))
     with_model(command(_resume, "store"))
     for doubtful in (with_model(command(_reenrich, "store")), command(_low_confidence, "store")):
@@ -340,6 +353,7 @@ def _parser() -> ArgumentParser:
     command(_export, "store")
     command(_audit, "store", "folder")
     command(_purge, "store").add_argument("--before", type=date.fromisoformat, required=True)
+    command(_erase, "store").add_argument("names", nargs="+", help="as typed, in any case")
     command(_repair, "store")
     command(_restore, "store").add_argument("--quarantine", metavar="PATH", help="if it is not in the store itself")
     command(_reattach, "store")

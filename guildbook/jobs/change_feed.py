@@ -9,7 +9,7 @@ from guildbook.jobs.runs import enrich_blocks
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.member_changes import FED_FILES, MEMBER_CHANGES
 from guildbook.sources.scratch import stage, temporary_scratch
-from guildbook.sources.store import Store
+from guildbook.sources.store import Changes, Store
 from guildbook.sources.uploads import archive_blocks, read_archive
 
 
@@ -33,6 +33,14 @@ def load_day_by_day(
     return store
 
 
+def start_feed(store: Store) -> Store:
+    """Give a store an empty feed ahead of its first daily load, so that it can be followed from now on."""
+    return store if MEMBER_CHANGES.name in store.folders else store.commit(Changes(adopt={MEMBER_CHANGES: []}))
+
+
 def read_feed(store: Store, since: date = date.min) -> DataFrame:
-    """The changes of the loads from a day on; earlier days are not opened. Apply them in the order of ``run_id``."""
+    """The changes from a day on; earlier days are not opened.
+
+    Apply them in the order of ``run_id``. A ``delete`` has none: it is final, and the only entry left of its member.
+    """
     return store.read(MEMBER_CHANGES, {part for part in store.parts(MEMBER_CHANGES) if part >= since.isoformat()})

@@ -41,12 +41,17 @@ def look_up_members(
     if names is None:
         return _histories(store, by_name(members, "last_active_date"))
 
+    asked = asked_names(spark, names)
+    named = prefiltered(pushed_down(members, asked, "member_name"), asked, "member_name")
+    return _histories(store, asked.join(by_name(named, "last_active_date"), "member_name", "left"))
+
+
+def asked_names(spark: SparkSession, names: DataFrame | Sequence[str]) -> DataFrame:
+    """A written table of each distinct ``member_name`` that some typed names stand for."""
     if not isinstance(names, DataFrame):
         listed = F.explode(F.lit(list(names)).cast("array<string>"))
         names = spark.range(1, numPartitions=1).select(listed.alias("member_name"))
-    asked = stage(names.select(normalize_name(value_of(F.col("member_name"))).alias("member_name")).dropna().distinct())
-    named = prefiltered(pushed_down(members, asked, "member_name"), asked, "member_name")
-    return _histories(store, asked.join(by_name(named, "last_active_date"), "member_name", "left"))
+    return stage(names.select(normalize_name(value_of(F.col("member_name"))).alias("member_name")).dropna().distinct())
 
 
 def _histories(store: Store, found: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from guildbook.sources.store import Store
 from guildbook.sources.tables import Table
 
 # The values that are followed: what the feed calls each, its column in a profile, and its type.
-_FOLLOWED = {
+FOLLOWED = {
     "bio": ("bio_or_comment", "string"),
     "date": ("last_active_date", "date"),
     "persona": ("persona_type", "string"),
@@ -18,10 +18,12 @@ _FOLLOWED = {
 MEMBER_CHANGES = Table(
     "member_changes",
     {"load_date": "date", "member_name": "string", "change": "string"}
-    | {f"{age}_{name}": kind for name, (_, kind) in _FOLLOWED.items() for age in ("old", "new")}
+    | {f"{age}_{name}": kind for name, (_, kind) in FOLLOWED.items() for age in ("old", "new")}
     | {"added_skills": "array<string>", "member_id": "bigint", "run_id": "bigint"},
     part="load_date",
 )
+# The change of a member who has been erased. It has a day and an id, but no run and no values.
+DELETE = "delete"
 FED_FILES = Table("fed_files", {"file_id": "bigint"})
 
 
@@ -39,10 +41,10 @@ def member_changes(before: Store, after: Store, touched: DataFrame) -> DataFrame
             "member_id",
             F.col("member_name").alias(f"{age}_name"),
             F.col("skills").alias(f"{age}_skills"),
-            *(F.col(column).alias(f"{age}_{name}") for name, (column, _) in _FOLLOWED.items()),
+            *(F.col(column).alias(f"{age}_{name}") for name, (column, _) in FOLLOWED.items()),
         )
 
-    is_same = " AND ".join(f"old_{name} <=> new_{name}" for name in ("name", *_FOLLOWED))
+    is_same = " AND ".join(f"old_{name} <=> new_{name}" for name in ("name", *FOLLOWED))
     return (
         profiles(after, "new")
         .join(profiles(before, "old"), "member_id", "left")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from guildbook.functions.dates import DATE_FORMATS
-from guildbook.jobs import recovery, repairs
+from guildbook.jobs import erasure, recovery, repairs
 from guildbook.plans.setting import NOW, working_copy
 from guildbook.sources.scratch import scratch_path
 from guildbook.sources.store import Store
-from guildbook.sources.tables import MODEL_REPLIES, QUARANTINES
+from guildbook.sources.tables import MODEL_REPLIES, QUARANTINES, RAW_PROFILES, STORED_TABLES
 
 # Ways of typing a date that loads do not read, in the order in which a backfill tries them.
 FURTHER_DATE_FORMATS = ("%d/%m/%Y", "%m/%d/%Y", "%m/%d/%y", "%d.%m.%Y", "%b %d, %Y")
@@ -49,3 +49,9 @@ def restore_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = Store.open(spark, data_dir, imported=list(QUARANTINES.values()))
     copy = quarantine.copy_to(scratch_path(spark, "quarantine"))
     return recovery.restore_quarantined_rows(spark, working_copy(spark, data_dir).path, copy.path)
+
+
+def erase_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase everyone whom the submitted profiles name, quarantines included; returns the rows that each table lost."""
+    given = Store.open(spark, data_dir, imported=[*STORED_TABLES, *QUARANTINES.values()])
+    return erasure.erase_members(given.copy_to(scratch_path(spark, "store")), RAW_PROFILES.read(spark, data_dir), NOW)

@@ -1,7 +1,7 @@
 """What the queries in ``plans.repairs`` should return."""
 
 from guildbook.plans.reports_sql import DUPLICATE_MEMBER_GROUPS
-from guildbook.plans.shared_sql import DATE_SHAPES, present, single_spaced
+from guildbook.plans.shared_sql import DATE_SHAPES, present, single_spaced, titled
 from guildbook.plans.skills_sql import SKILL_SPELLING_CLUSTERS
 
 REPAIR_STORE = """
@@ -164,3 +164,18 @@ in_force AS (
 )
 SELECT table_name, quarantine_id, row_key, member_id, action, reasons, current_persona_id
 FROM judged LEFT JOIN in_force USING (member_id)"""
+
+ERASE_MEMBERS = f"""
+WITH asked AS (SELECT DISTINCT {titled(present('r.member_name'))} AS member_name FROM raw_profiles r),
+ids AS (SELECT member_id FROM members SEMI JOIN asked USING (member_name)),
+personal AS (
+    SELECT 'members' AS table_name, member_id, member_name FROM members
+    UNION ALL SELECT 'member_personas', member_id, NULL FROM member_personas
+    UNION ALL SELECT 'member_skills', member_id, NULL FROM member_skills
+    UNION ALL SELECT 'processing_log', member_id, member_name FROM processing_log
+    UNION ALL SELECT 'quarantined_personas', member_id, NULL FROM quarantined_personas
+    UNION ALL SELECT 'quarantined_links', member_id, NULL FROM quarantined_links
+    UNION ALL SELECT 'quarantined_log', member_id, member_name FROM quarantined_log
+)
+SELECT table_name, member_id, count(*) AS erased_rows FROM personal
+WHERE member_id IN (FROM ids) OR member_name IN (FROM asked) GROUP BY table_name, member_id"""

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from guildbook.jobs import change_feed, runs, submissions, upkeep
+from guildbook.jobs import change_feed, replica, runs, submissions, upkeep
 from guildbook.operators import profiles, statistics
 from guildbook.operators.enrichment import Enricher
 from guildbook.operators.joins import lookup, union_all
@@ -14,6 +14,7 @@ from guildbook.sources.json_files import write_json
 from guildbook.sources.scratch import scratch_path
 from guildbook.sources.store import Store
 from guildbook.sources.tables import CSV_UPLOADS
+from guildbook.sources.uploads import read_uploads
 
 
 def _run_uploads(spark: SparkSession, data_dir: str, store_path: str, load_key: str = "first") -> runs.RunReport:
@@ -58,6 +59,15 @@ def member_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed.read_feed(upkeep.compact(loaded)).drop("member_id", "run_id")
 
 
+def apply_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the profiles, load the uploads, and bring the copy up to date from the feed alone; returns the copy."""
+    store, copy_path = change_feed.start_feed(working_copy(spark, data_dir)), scratch_path(spark, "replica")
+    replica.follow_feed(store, copy_path)
+    archive, enricher = CSV_UPLOADS.path_in(data_dir), replay_enricher(spark, data_dir, "v1.0")
+    loaded = runs.enrich_blocks(store, read_uploads(spark, archive), archive, enricher, NOW, feed_date=NOW.date()).store
+    return replica.follow_feed(loaded, copy_path).read(replica.PROFILE_COPIES).drop("member_id")
+
+
 def resume_stopped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the runs that stopped midway; returns the members they had not reached, with their results."""
     return runs.resume_stopped_runs(working_copy(spark, data_dir), replay_enricher(spark, data_dir, "v1.0"), NOW)

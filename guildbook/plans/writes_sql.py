@@ -178,6 +178,8 @@ UNION ALL SELECT 'member_skills', count(*), NULL FROM member_skills
 UNION ALL SELECT 'enrichment_runs', count(*), NULL FROM enrichment_runs
 UNION ALL SELECT 'processing_log', count(*), NULL FROM processing_log"""
 
+APPLY_CHANGE_FEED = f"SELECT * EXCLUDE (persona_rows) FROM ({FULL_ENRICHMENT_RUN})"
+
 MEMBER_CHANGE_FEED = f"""
 WITH {UPLOADED_RECORDS}, {ENRICHED_RECORDS}, {PROFILES},
 days AS (SELECT file_id, DATE '1970-01-01' + floor(epoch(received_at) / 86400)::INT AS load_date FROM csv_uploads),
