@@ -1,6 +1,6 @@
 """Suggest skills that a member probably has, from the skills that go together among other members."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from guildbook.learning.features import HOLD_OUT_EVERY, is_held_out
@@ -8,7 +8,7 @@ from guildbook.operators.joins import lookup, union_all
 from guildbook.operators.ordering import top_per_key, with_position, with_position_in
 from guildbook.operators.profiles import named_links
 from guildbook.operators.skill_reports import shared_combinations, skill_holders
-from guildbook.parallelism import spread
+from guildbook.parallelism import shuffle_width, work_width
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Store
 
@@ -43,7 +43,8 @@ def recommend_skills(sets: DataFrame, per_member: int = 5) -> DataFrame:
     that no rule fills, go to the more popular skill.
 
     Every rule counts, but few are looked at (the threshold algorithm; Fagin, Lotem and Naor, PODS 2001). Only the
-    strongest rules of each skill propose candidates, and more of them do until the rest cannot beat the last place.
+    strongest rules of each skill are added up, and more of them until the rest cannot lift a further skill into the
+    last place. The other rules are then looked up just for the candidates that can still place.
     """
     sets = stage(sets)
     skills = stage(with_position(skill_holders(sets), [F.desc("holders"), "skill_name"], "rank"))
@@ -51,17 +52,18 @@ def recommend_skills(sets: DataFrame, per_member: int = 5) -> DataFrame:
     distinct = stage(sets.groupBy("skills").agg(F.min("member_id").alias("set_id")))
     holdings = distinct.select("set_id", F.explode("skills").alias("skill_name"))
     ranked = lookup(holdings, skills, "skill_name", spread_by="set_id")
-    open_sets = stage(ranked.groupBy("set_id").agg(F.collect_list("rank").alias("owned")))
-
-    answers, depth, skill_count = [], 3 * per_member, skills.count()
-    while not answers or not open_sets.isEmpty():
-        proposals = stage(_proposals(open_sets, rules, depth))
-        best = stage(_best_candidates(proposals, rules, per_member, skill_count))
-        beaten = best.where(f"position = {per_member} AND unseen_points >= greatest(points, 1)").select("set_id")
-        answers.append(best.join(beaten, "set_id", "left_anti"))
-        open_sets, depth = stage(open_sets.join(beaten, "set_id")), depth * _DEEPENING
-
-    named = stage(lookup(union_all(answers), skills, "rank", spread_by="set_id"))
+    owned = stage(ranked.groupBy("set_id").agg(F.collect_list("rank").alias("owned")))
+
+    settled, open_sets, depth, skill_count = [], owned, 3 * per_member, skills.count()
+    while not settled or not open_sets.isEmpty():
+        contenders = stage(_contenders(open_sets, rules, depth, per_member, skill_count))
+        settled.append(contenders.where("is_settled"))
+        open_sets = stage(open_sets.join(contenders.where("NOT is_settled"), "set_id", "left_semi"))
+        depth *= _DEEPENING
+
+    scored = _scored(union_all(settled), owned, rules, skill_count)
+    best = top_per_key(scored, ["set_id"], [F.desc("points"), "rank"], per_member)
+    named = stage(lookup(stage(best), skills, "rank", spread_by="set_id"))
     members = lookup(sets, distinct, "skills", spread_by="member_id")
     suggested = lookup(members, named, "set_id", spread_by="member_id")
     return suggested.selectExpr("member_id", "position", "skill_name", f"points / {_POINTS} AS score")
@@ -79,40 +81,55 @@ def _rules(sets: DataFrame, skills: DataFrame) -> DataFrame:
     )
 
 
-def _proposals(sets: DataFrame, rules: DataFrame, depth: int) -> DataFrame:
-    """Add the skills ``proposed`` by each owned skill's first ``depth`` rules, and the most any other can score."""
+def _contenders(sets: DataFrame, rules: DataFrame, depth: int, limit: int, skill_count: int) -> DataFrame:
+    """The skills that may be among a set's best, going by the first ``depth`` rules of each skill that it owns.
+
+    Each has the ``points`` of those rules, and the most that the ``unread`` ones can add. A set ``is_settled`` if no
+    other skill can place; if not, it has a single row.
+    """
+    is_read = F.col("depth") <= depth
     heads = (
         rules.where(F.col("depth") <= depth + 1)
         .groupBy("given")
         .agg(
-            F.collect_list(F.when(F.col("depth") <= depth, F.col("rank"))).alias("proposed"),
-            F.max(F.when(F.col("depth") > depth, F.col("points")).otherwise(0)).alias("next_points"),
+            F.collect_list(F.when(is_read, F.struct("rank", "points"))).alias("read"),
+            F.max(F.when(is_read, 0).otherwise(F.col("points"))).alias("next_points"),
         )
     )
     holdings = sets.select("set_id", F.explode("owned").alias("given"))
+    held = lookup(holdings, stage(heads), "given", spread_by="set_id")
+    # A rule without points stands for the owned skill itself. The most popular others start from nothing.
+    own = "array_append(read, struct(given AS rank, bigint(NULL) AS points)) AS read"
+    popular = f"slice(array_except(sequence(1L, least(size(owned) + {limit}, {skill_count})), owned), 1, {limit})"
+    fillers = f"transform({popular}, rank -> named_struct('rank', rank, 'points', 0L)) AS read"
+    lists = held.selectExpr("set_id", "next_points", own).union(sets.selectExpr("set_id", "0L", fillers))
+
+    by_points = Window.partitionBy("set_id").orderBy("is_owned", F.desc("points"), "rank")
+    whole_set = by_points.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_place = F.nth_value(F.expr("IF(is_owned, 0, points)"), limit).over(whole_set)
     return (
-        lookup(holdings, stage(heads), "given", "left", spread_by="set_id")
-        .groupBy("set_id")
+        lists.repartition(max(work_width(sets), shuffle_width(sets)), "set_id")
+        .select("set_id", "next_points", F.inline("read"))
+        .groupBy("set_id", "rank")
         .agg(
-            F.collect_list("given").alias("owned"),
-            F.array_distinct(F.flatten(F.collect_list("proposed"))).alias("proposed"),
-            F.coalesce(F.sum("next_points"), F.lit(0)).alias("unseen_points"),
+            F.bool_or(F.isnull("points")).alias("is_owned"),
+            F.sum("points").alias("points"),
+            F.sum("next_points").alias("ruled_out"),
+            F.sum(F.expr("IF(points IS NULL, next_points, 0)")).alias("own_next_points"),
         )
+        .withColumn("unseen_points", F.sum("own_next_points").over(whole_set))
+        .withColumns({"needed": F.coalesce(last_place, F.lit(0)), "place": F.row_number().over(by_points)})
+        .selectExpr("*", "unseen_points - ruled_out AS unread", "unseen_points < greatest(needed, 1) AS is_settled")
+        .where("NOT is_owned AND IF(is_settled, points + unread >= needed, place = 1)")
+        .select("set_id", "rank", "points", "unread", "is_settled")
     )
 
 
-def _best_candidates(proposals: DataFrame, rules: DataFrame, limit: int, skill_count: int) -> DataFrame:
-    """Each set's best among the proposed and the most popular skills, scored by all rules."""
-    popular = f"sequence(1L, least(size(owned) + {limit}, {skill_count}))"
-    wanted = (
-        spread(proposals)
-        .withColumn("rank", F.explode(F.expr(f"array_except(array_union(proposed, {popular}), owned)")))
-        .select("set_id", "unseen_points", "rank", F.explode("owned").alias("given"))
-    )
+def _scored(contenders: DataFrame, sets: DataFrame, rules: DataFrame, skill_count: int) -> DataFrame:
+    """The contenders with their ``points`` by all rules."""
+    unsure = contenders.where("unread > 0").join(sets, "set_id")
+    wanted = unsure.select("set_id", "rank", F.explode("owned").alias("given"))
     rule = F.expr(f"given * {skill_count} + rank AS rule")
-    scored = (
-        lookup(wanted.select("*", rule), rules.select(rule, "points"), "rule", "left", spread_by="set_id")
-        .groupBy("set_id", "unseen_points", "rank")
-        .agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
-    )
-    return top_per_key(scored, ["set_id"], [F.desc("points"), "rank"], limit)
+    found = lookup(wanted.select("*", rule), rules.select(rule, "points"), "rule", spread_by="set_id")
+    completed = found.groupBy("set_id", "rank").agg(F.sum("points").alias("points"))
+    return completed.unionByName(contenders.where("unread = 0").select(*completed.columns))

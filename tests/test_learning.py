@@ -1,6 +1,7 @@
 """The learned models: their shape on odd and empty tables, and their accuracy on held-out members."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -8,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from guildbook.learning import recommender
 from guildbook.learning.personas import classify_bios, learn_personas
 from guildbook.learning.recommender import recommend_skills, visible_skill_sets
 from guildbook.learning.segments import segment_members
@@ -16,7 +18,7 @@ from guildbook.plans.setting import working_copy
 from guildbook.plans.shared_sql import LISTED, PROFILES
 from guildbook.sources import tables
 from guildbook.sources.store import Changes, Store
-from tests.support import LARGE_CLUSTER, at, settings, sql_tuples, tuples_of, write_tables
+from tests.support import LARGE_CLUSTER, at, frame, settings, sql_tuples, tuples_of, write_tables
 
 ENOUGH_TO_LEARN_FROM = 1_000
 
@@ -144,7 +146,24 @@ def test_recommendations(spark, data_dir):
 
 @pytest.mark.parametrize("fixture", ["sample_dir", "awkward_dir"])
 def test_recommendations_equal_those_of_all_rules(spark, request, fixture):
-    sets = visible_skill_sets(Store.open(spark, request.getfixturevalue(fixture)))
+    assert_recommended_by_all_rules(visible_skill_sets(Store.open(spark, request.getfixturevalue(fixture))))
+
+
+def test_a_member_with_very_many_skills_has_few_candidates_looked_up(spark, monkeypatch):
+    draw, names = random.Random(0), [f"skill {number}" for number in range(400)]
+    sets = [(member, draw.sample(names, 200 if member == 0 else 6)) for member in range(300)]
+    looked_up, score = Counter(), recommender._scored
+
+    def counting(contenders, *others):
+        looked_up.update(tuples_of(contenders.where("unread > 0"), "set_id"))
+        return score(contenders, *others)
+
+    monkeypatch.setattr(recommender, "_scored", counting)
+    assert_recommended_by_all_rules(frame(spark, "member_id bigint, skills array<string>", sets))
+    assert looked_up and looked_up[(0,)] <= 20
+
+
+def assert_recommended_by_all_rules(sets):
     visible = dict(tuples_of(sets))
     holders = Counter(name for names in visible.values() for name in names)
     together = defaultdict(Counter)
