@@ -12,7 +12,7 @@ from guildbook.llm import queries
 from guildbook.llm.identifiers import has_identifier, identifiers_in
 from guildbook.llm.privacy import Disclosure, sanitise
 from tests.llm.support import ODD_ROWS, documents, in_any_order, sample_rows, with_clashing_columns
-from tests.support import evaluate, rows_of, tuples_of
+from tests.support import evaluate, frame, rows_of, tuples_of
 
 CARD = "4111 1111 1111 1111"
 TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
@@ -149,5 +149,11 @@ def test_odd_rows(spark):
     assert in_any_order(tuples_of(sanitised, "doc_id", "sanitised_text")) == in_any_order(expected)
 
 
+def test_a_clean_row_survives_beside_a_personal_one_with_its_id(spark):
+    rows = [(key, text) for key in (1, None) for text in ("ann@example.org", "nothing here")]
+    sanitised = tuples_of(sanitise(frame(spark, "doc_id bigint, text string", rows)), "doc_id", "sanitised_text")
+    assert sanitised == [(key, text) for key in (None, 1) for text in ("[EMAIL]", "nothing here")]
+
+
 def test_no_documents(no_docs):
     assert sanitise(no_docs).isEmpty()
