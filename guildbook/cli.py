@@ -125,6 +125,11 @@ def _replicate(spark: SparkSession, args: Namespace) -> None:
         upkeep.compact(copy, [replica.PROFILE_COPIES])
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Compare a downstream copy with the store, correct it, and list the members about whom it was wrong."""
+    return replica.reconcile(Store.open(spark, args.store), args.copy, args.dry_run)
+
+
 def _run_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
     """Enrich a Parquet table of submitted profiles with one run per upload, and list the runs that are left open."""
     filesystem.require(spark, args.input)
@@ -331,6 +336,7 @@ def _parser() -> ArgumentParser:
     with_model(command(_run_daily, "input", "store"))
     command(_changes, "store").add_argument("--since", type=date.fromisoformat, default=date.min, help="first day")
     command(_replicate, "store", "copy").add_argument("--compact", action="store_true", help="then fold the changes in")
+    command(_reconcile, "store", "copy").add_argument("--dry-run", action="store_true", help="only list them")
     with_model(command(_run_uploads, "input", "store"))
     with_model(command(_resume, "store"))
     for doubtful in (with_model(command(_reenrich, "store")), command(_low_confidence, "store")):

@@ -1,11 +1,12 @@
-"""Keep a downstream copy of the members' profiles up to date from the change feed, without reading the store again."""
+"""Keep a downstream copy of the members' profiles up to date: cheaply from the feed, or by comparing it in full."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from guildbook.operators.drift import MISSING, SURPLUS, profile_drift
 from guildbook.operators.joins import prefiltered, pushed_down, union_all
 from guildbook.operators.member_changes import DELETE, FOLLOWED, MEMBER_CHANGES
-from guildbook.operators.profiles import full_profiles
+from guildbook.operators.profiles import full_profiles, narrowed
 from guildbook.sources.scratch import stage
 from guildbook.sources.store import Changes, Store
 from guildbook.sources.tables import Table
@@ -27,24 +28,53 @@ def follow_feed(source: Store, replica_path: str) -> Store:
     the copy is rewritten without them. Rows and position are published together, so a call that stops, or is repeated,
     neither loses nor doubles a change.
 
-    The feed tells of daily loads and erasures. After any other job has changed profiles, start a new copy.
+    The feed tells of daily loads and erasures. After any other job has changed profiles, call ``reconcile``.
     Raises ``ValueError`` if the copy follows another store, or a later version of this one.
     """
+    replica, position = _open_copy(source, replica_path)
+    if position["version"] == source.version:
+        return replica
+    unseen, caught_up = _unseen_feed(source, position)
+    had_feed = position["folders"] is not None
+    changes = _applied(replica, unseen) if had_feed else Changes(replace={PROFILE_COPIES: full_profiles(source)})
+    return replica.commit(changes | caught_up)
+
+
+def reconcile(source: Store, replica_path: str, dry_run: bool = False) -> DataFrame:
+    """Make the copy at ``replica_path`` equal to ``source``, whatever has parted them; returns the ``profile_drift``.
+
+    Purges, roll-backs, merges, repairs and runs outside the daily load change profiles without telling the feed. This
+    compares every member, and then writes only those who differ, unless some have to go. The same commit moves the copy
+    to the end of the feed, so ``follow_feed`` goes on from there and applies no older change over a repaired row.
+
+    A second call finds and writes nothing, and a ``dry_run`` only reports. Raises as ``follow_feed`` does.
+    """
+    replica, position = _open_copy(source, replica_path)
+    copies = replica.read(PROFILE_COPIES)
+    drift = stage(profile_drift(source, copies))
+    if not dry_run and (position["version"] < source.version or not drift.isEmpty()):
+        _, caught_up = _unseen_feed(source, position)
+        replica.commit(_repaired(source, copies, drift) | caught_up)
+    return drift
+
+
+def _open_copy(source: Store, replica_path: str) -> tuple[Store, dict]:
+    """The copy, empty if it is new, and its position in the feed."""
     replica = Store.open(source.spark, replica_path, missing_ok=True)
     position = replica.marks.get(_POSITION, {"source": source.path, "version": -1, "folders": None, "runs": []})
     if position["source"] != source.path or position["version"] > source.version:
         raise ValueError(f"{replica_path} is a copy of version {position['version']} of {position['source']}")
-    if position["version"] == source.version:
-        return replica
+    return replica, position
 
+
+def _unseen_feed(source: Store, position: dict) -> tuple[DataFrame, Changes]:
+    """The feed behind a position, and the mark that says it has been taken in."""
     # An erasure moves the whole feed to new folders, so the runs are remembered too: about one for each day.
     unseen = source.read_except(MEMBER_CHANGES, set(position["folders"] or []))
     unseen = unseen.where(F.isnull("run_id") | ~F.col("run_id").isin(position["runs"]))
     runs = sorted(position["runs"] + [run_id for (run_id,) in unseen.select("run_id").dropna().distinct().collect()])
     reached = {"version": source.version, "folders": source.folders.get(MEMBER_CHANGES.name), "runs": runs}
-    had_feed = position["folders"] is not None
-    changes = _applied(replica, unseen) if had_feed else Changes(replace={PROFILE_COPIES: full_profiles(source)})
-    return replica.commit(changes | Changes(marks={_POSITION: position | reached}))
+    return unseen, Changes(marks={_POSITION: position | reached})
 
 
 def net_changes(feed: DataFrame) -> DataFrame:
@@ -71,3 +101,12 @@ def _applied(replica: Store, feed: DataFrame) -> Changes:
     if net.where("is_deleted").join(held, "member_id", "left_semi").isEmpty():
         return Changes(upsert={PROFILE_COPIES: updated})
     return Changes(replace={PROFILE_COPIES: union_all([copies.join(net, "member_id", "left_anti"), updated])})
+
+
+def _repaired(source: Store, copies: DataFrame, drift: DataFrame) -> Changes:
+    if drift.isEmpty():
+        return Changes()
+    current = full_profiles(narrowed(source, drift)).join(drift.select("member_id", "drift"), "member_id")
+    if drift.where(F.col("drift") == SURPLUS).isEmpty():
+        return Changes(upsert={PROFILE_COPIES: current.withColumn("is_new", F.col("drift") == MISSING)})
+    return Changes(replace={PROFILE_COPIES: union_all([copies.join(drift, "member_id", "left_anti"), current])})

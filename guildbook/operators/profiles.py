@@ -102,7 +102,7 @@ def with_skill_text(profiles: DataFrame, store: Store | Cohort) -> DataFrame:
     )
 
 
-def full_profiles(store: Store) -> DataFrame:
+def full_profiles(store: Store | Cohort) -> DataFrame:
     """Every member, classified or not, with current persona and skills."""
     return with_skills(store.members.join(current_personas(store), "member_id", "left"), store).select(
         "member_id",
