@@ -31,7 +31,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, *, max_rows: int = 2
     """
     ship_library(docs.sparkSession)
     usable = labels.select(doc_id(), F.col("quality").cast("double")).where("doc_id IS NOT NULL AND quality IN (0, 1)")
-    drawn = _draw(stage(usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))), max_rows)
+    per_id = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    drawn = _draw(stage(per_id.join(docs.select(doc_id()).distinct().hint("merge"), "doc_id")), max_rows)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):

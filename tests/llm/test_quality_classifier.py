@@ -125,3 +125,14 @@ def test_no_documents_no_labels_or_one_class(spark, no_docs, odd_docs):
     one_sided = train_quality_model(odd_docs, labels)
     assert all(0.5 < score < 1 for (score,) in tuples_of(score_quality(odd_docs, one_sided), "score"))
     assert score_quality(no_docs, one_sided).isEmpty()
+
+
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    texts = ["$$$ BUY ### now !!!", "The river rose in the night, and the ferry stayed at its mooring."]
+    docs = frame(spark, "doc_id bigint, text string", [(key, texts[key % 2]) for key in range(200)])
+    labels = spark.range(100_000).selectExpr("id AS doc_id", "id % 2 AS quality")
+    among_many, alone = (
+        tuples_of(score_quality(docs, train_quality_model(docs, given, max_rows=200)), "doc_id", "score")
+        for given in (labels, labels.where("doc_id < 200"))
+    )
+    assert among_many == alone and all(round(score) == key % 2 for key, score in alone)
