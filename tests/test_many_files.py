@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from guildbook.jobs.ingest import ingest_and_show
 from guildbook.parallelism import shuffle_width
 from guildbook.sources import filesystem
 from guildbook.sources.text_files import HIDDEN, OTHER_NAME, UNDECODABLE, decode_files
@@ -59,3 +60,23 @@ def test_small_large_and_refused_files_are_numbered_together(spark, tmp_path, as
         (5, None, None, OTHER_NAME, True, None),
         (6, 1, "UTF-8", None, True, "y"),
     ]
+
+
+def test_many_files_in_mixed_encodings_are_shown_from_few_scratch_files(spark, tmp_path):
+    inbox, cores, expected = tmp_path / "inbox", spark.sparkContext.defaultParallelism, []
+    inbox.mkdir()
+    for number in range(30 * cores):
+        text, kind = f"member_name,bio_or_comment\nZoë,{number} €\n", number % 3
+        wide = f"\N{BYTE ORDER MARK}{text}".encode("utf-16-le")
+        # Every third file loses its last byte on purpose.
+        content = [text.encode("cp1252"), wide, wide[:-1]][kind]
+        path = inbox / f"{number:05d}.csv"
+        path.write_bytes(content)
+        outcome = ("undecodable", UNDECODABLE, None, []) if kind == 2 else ("ok", None, text, ["Zoë"])
+        expected.append((f"file:{path}", len(content), "UTF-16LE" if kind else "windows-1252", *outcome))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        shown = ingest_and_show(spark, str(inbox), str(tmp_path / "load"), encoding="cp1252")
+        assert tuples_of(shown) == expected
+    # The texts, the clean records and the refusals: each is a table with at most one file per task.
+    assert 0 < len(shown.inputFiles()) <= 3 * max(cores, shuffle_width(shown))
