@@ -1,5 +1,7 @@
 """What a folder of many small files costs. All files are made up."""
 
+import bz2
+import gzip
 from pathlib import Path
 
 from guildbook.jobs.ingest import ingest_and_show
@@ -46,6 +48,32 @@ def test_small_files_share_their_tasks(spark, tmp_path):
     assert 0 < widest <= max(context.defaultParallelism, shuffle_width(blocks))
 
 
+def test_plain_files_are_read_without_looking_up_codecs(spark, tmp_path):
+    texts = write_uploads(tmp_path, 3)
+    (tmp_path / "notes.gz").write_bytes(gzip.compress(b"x"))
+
+    # No such class exists, so a reader that looks up the codecs for a file fails.
+    with settings(spark, {"io.compression.codecs": "example.AbsentCodec"}):
+        blocks = decode_files(spark, str(tmp_path), None, CSV_NAMES, BLOCK_BYTES)
+        assert tuples_of(blocks, "file_id", "text") == list(enumerate([*texts, None], start=1))
+
+
+def test_plain_and_packed_files_of_one_folder_are_each_read_once(spark, tmp_path):
+    contents = {
+        "a [1] 5%+é.CSV": b"a",
+        "b.csv.gz": gzip.compress(b"b"),
+        "c.txt.bz2": bz2.compress("c".encode("utf-16")),
+        "d.gz.tsv": "d".encode("utf-8-sig"),
+        "e.export": b"e",
+        "f": b"f",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    blocks = decode_files(spark, str(tmp_path), None, "", BLOCK_BYTES)
+    expected = [(number, len(contents[name]), name[0]) for number, name in enumerate(contents, start=1)]
+    assert tuples_of(blocks, "file_id", "byte_count", "text") == expected
+
+
 def test_small_large_and_refused_files_are_numbered_together(spark, tmp_path, as_if_large):
     # c.csv is corrupted on purpose.
     contents = {"_a.csv": b"x", "a.csv": b"x" * 30, "b.csv": b"", "c.csv": b"\xff", "d.txt": b"x" * 30, "e.csv": b"y"}
