op1: drop harmless words before they are shuffled

Symptom: Sanitising personal data shuffled 675 MB for 0.51 GB of documents.
Evidence: Every word of each exposed document was shuffled twice (final step 277 MB), the entity and term pairs three times (98 MB), and the whole vocabulary again to join them (90 MB).
Fix: Compare a document's words in place with its entities' few disclosing terms, make pairs distinct within their document, and keep counts only for terms that can reach the threshold; no new broadcast is forced.
Effect: at 0.6 GB of input CPU 701 -> 741 s, shuffle 0.53 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.93 GB, longest task 26 -> 23 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 4657 -> 4356 s, shuffle 4.17 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 19.88 -> 19.24 GB, longest task 51 -> 57 s, peak JVM execution memory of a task 201 -> 136 MB; with hot keys, at 0.6 GB of input CPU 515 -> 415 s, shuffle 0.31 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.59 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -27,13 +27,17 @@ from guildbook.llm.identifiers import (
     named_entities,
 )
 from guildbook.operators.joins import lookup
-from guildbook.parallelism import spread
+from guildbook.operators.ordering import top_per_key
+from guildbook.parallelism import shuffle_width, spread
 from guildbook.sources.scratch import stage
 
 GENERALISED, REMOVED = "generalised", "removed"
 
 _TERM = f"{LETTER}++"
 _CUT_TERMS = rf"\A{_TERM}|(?<!{LETTER}){_TERM}\z"
+# A document's words are compared in place with up to this many terms that disclose its entities; else by a join.
+_MOST_SUSPECTS = 100
+_ROUNDING = 1e-9
 
 
 def first_letters(term: Column) -> Column:
@@ -82,12 +86,11 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure(), protected:
 def _disclosing_terms(texts: DataFrame, personal: DataFrame, disclosure: Disclosure) -> DataFrame:
     """The pairs of ``entity`` and ``term``, generalisations included, whose ``disclosed`` share is too high."""
     n_docs = float(texts.count())
-    terms = texts.select(F.explode(_terms_of(F.col("text"), disclosure)).alias("term"))
-    with_term = stage(terms.groupBy("term").agg(F.count("*").alias("n_term")))
     with_entity = stage(_entities_by_row(personal).groupBy("entity").agg(F.count("*").alias("n_entity")))
     with_both = stage(_cooccurrences(personal, disclosure))
-    counts = lookup(with_both, with_entity, "entity", spread_by="term")
-    counts = lookup(counts, with_term, "term", spread_by="entity", keys=with_both)
+    with_term = stage(_candidate_terms(texts, with_both, n_docs, disclosure))
+    counts = stage(lookup(with_both, with_term, "term", spread_by="entity"))
+    counts = lookup(counts, with_entity, "entity", spread_by="term")
 
     information = F.log(n_docs / F.col("n_entity"))
     mutual_information = F.log(F.col("n_both") / F.col("n_term")) + information
@@ -95,6 +98,23 @@ def _disclosing_terms(texts: DataFrame, personal: DataFrame, disclosure: Disclos
     return scored.where(F.col("disclosed") >= disclosure.threshold)
 
 
+def _candidate_terms(texts: DataFrame, with_both: DataFrame, n_docs: float, disclosure: Disclosure) -> DataFrame:
+    """``n_term``: the number of documents that hold a ``term``, for the terms that could disclose an entity.
+
+    The share disclosed is 1 + log(n_both / n_term) / IC, and no IC exceeds log(n_docs). That rules out every term
+    which stands beside no entity, or in too small a part of its documents.
+    """
+    terms = texts.select(F.explode(_terms_of(F.col("text"), disclosure)).alias("term"))
+    counts = (
+        terms.selectExpr("term", "1L AS n_term", "0L AS n_both")
+        .union(with_both.selectExpr("term", "0L", "n_both"))
+        .groupBy("term")
+        .agg(F.sum("n_term").alias("n_term"), F.max("n_both").alias("most_both"))
+    )
+    least = (min(disclosure.threshold, 1) - 1) * F.log(F.lit(n_docs)) - _ROUNDING
+    return counts.where(F.log("most_both") - F.log("n_term") >= least).drop("most_both")
+
+
 def _cooccurrences(personal: DataFrame, disclosure: Disclosure) -> DataFrame:
     """``n_both``: the number of documents in which a ``term`` stands near an ``entity``."""
 
@@ -111,8 +131,11 @@ def _cooccurrences(personal: DataFrame, disclosure: Disclosure) -> DataFrame:
     described = personal.select("row", F.xxhash64("text").alias("content"), let(padded, contexts).alias("mentions"))
     # The outer form, because for the inner one Spark would compute the contexts once more to filter out empty lists.
     mentions = described.select("row", "content", F.inline_outer("mentions"))
+    # Dealt by row while a mention is still one record, so that its many pairs are made distinct without a shuffle.
+    mentions = mentions.repartition(shuffle_width(personal), "row")
     meetings = mentions.select("row", "content", "entity", F.explode("terms").alias("term")).distinct()
-    pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"), F.count_distinct("content").alias("n"))
+    n_texts = F.count_distinct("content") if disclosure.min_texts > 1 else F.lit(1)
+    pairs = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"), n_texts.alias("n"))
     return pairs.where(F.col("n") >= disclosure.min_texts).drop("n")
 
 
@@ -136,11 +159,16 @@ def _entities_by_row(personal: DataFrame) -> DataFrame:
 
 def _disclosing_occurrences(personal: DataFrame, risks: DataFrame, disclosure: Disclosure) -> DataFrame:
     """A span for each occurrence of a term that discloses one of its own document's entities."""
-    endangered = stage(risks.select("entity").distinct())
-    exposed = stage(lookup(_entities_by_row(personal), endangered, "entity", "left_semi", spread_by="row"))
+    first_terms = top_per_key(risks.select("entity", "term"), ["entity"], ["term"], _MOST_SUSPECTS + 1)
+    endangered = stage(first_terms.groupBy("entity").agg(F.collect_list("term").alias("terms")))
+    exposed = stage(lookup(_entities_by_row(personal), endangered, "entity", spread_by="row"))
+    # A list that has been cut short is over the limit, so its documents get no suspects and keep all their words.
+    terms = F.flatten(F.collect_list("terms"))
+    suspects = exposed.groupBy("row").agg(F.when(F.size(terms) <= _MOST_SUSPECTS, terms).alias("suspects"))
     words = stage(
-        personal.join(exposed.select("row").hint("merge"), "row", "left_semi")
-        .select("row", F.inline(matches_in(F.col("text"), _TERM)))
+        personal.join(suspects.hint("merge"), "row")
+        .select("row", "suspects", F.inline(matches_in(F.col("text"), _TERM)))
+        .where(F.isnull("suspects") | F.array_contains("suspects", F.lower("value")))
         .groupBy("row", F.lower("value").alias("term"))
         .agg(F.collect_list(F.struct("start", "end")).alias("places"))
     )

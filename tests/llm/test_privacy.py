@@ -6,13 +6,14 @@ import re
 from collections import Counter
 from hashlib import sha256
 
+import pytest
 import regex
 
 from guildbook.llm import queries
 from guildbook.llm.identifiers import has_identifier, identifiers_in
 from guildbook.llm.privacy import Disclosure, sanitise
 from tests.llm.support import ODD_ROWS, documents, in_any_order, sample_rows, with_clashing_columns
-from tests.support import evaluate, frame, rows_of, tuples_of
+from tests.support import evaluate, frame, records_shuffled, rows_of, tuples_of
 
 CARD = "4111 1111 1111 1111"
 TERM = regex.compile(r"[\p{L}\p{M}\p{N}]+")
@@ -129,6 +130,27 @@ def test_copies_are_no_further_evidence(spark):
     ]
 
 
+@pytest.mark.parametrize("threshold", [0.6, 1])
+def test_an_entity_with_very_many_disclosing_terms_loses_none(spark, as_if_large, threshold):
+    far = " and so on" * 20
+    texts = [f"Ask own{key} at desk@mail.example{far} or own{key}, not own{key + 1}" for key in range(0, 300, 2)]
+    texts += [f"Ask own{key} at 10.0.0.{key}{far} OWN{key} own0" for key in range(1, 20, 2)] * 2
+    texts += ["Ask at home, and so on.", "", None] * 100
+    disclosure = Disclosure(threshold)
+    sanitised = sanitise(documents(spark, enumerate(texts)), disclosure).orderBy("doc_id")
+    spans = ({(span["kind"], span["start"], span["end"]) for span in row["spans"]} for row in rows_of(sanitised))
+    texts = [text or "" for text in texts]
+    terms = term_spans_by_brute_force(texts, disclosure)
+    assert any(terms)
+    assert list(spans) == [{*identifiers_by_brute_force(text), *own} for text, own in zip(texts, terms)]
+
+
+def test_harmless_words_are_not_shuffled_one_by_one(spark, as_if_large):
+    filler = " ".join(f"word{key}" for key in range(1000))
+    docs = documents(spark, [(key, f"Ask own{key} at 10.0.0.{key}{' ' * 99}{filler}") for key in range(100)])
+    assert records_shuffled(spark, lambda: sanitise(docs)) < 100 * 1000 / 4
+
+
 def test_the_report_on_the_sample(spark, sample_dir):
     rows = sorted(sample_rows(sample_dir), key=lambda row: row["doc_id"])
     added = term_spans_by_brute_force([row["text"] for row in rows], Disclosure())

@@ -113,6 +113,18 @@ def rows_read(spark: SparkSession, query: Callable[[], DataFrame], table: Table)
     return total
 
 
+def records_shuffled(spark: SparkSession, query: Callable[[], DataFrame]) -> int:
+    """The records that all exchanges of a query have written."""
+    history, total = spark._jsparkSession.sharedState().statusStore(), 0
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    for execution in _executions(spark, query):
+        metrics = as_java(execution.metrics())
+        counters = {metric.accumulatorId() for metric in metrics if metric.name() == "shuffle records written"}
+        values = as_java(history.executionMetrics(execution.executionId()).toList())
+        total += sum(int(pair._2().replace(",", "")) for pair in values if pair._1() in counters)
+    return total
+
+
 def rows_written(before: Store, after: Store) -> dict[str, int]:
     """For each table, the rows in the files that a later version of a store has and an earlier one has not."""
     counts = {}
